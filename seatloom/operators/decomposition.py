@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import all_present, quoted
-from seatloom.operators.dependencies import Dependency, closure, examine, stack_projections
+from seatloom.operators.dependencies import Dependency, closure, examine, minimal_key, stack_projections
 from seatloom.operators.discovery import minimal_dependencies
 from seatloom.operators.relational import lookup, lookup_null_safe, require_columns, union_all
 from seatloom.scratch import materialize
@@ -117,22 +117,14 @@ def _split(design: list[Part], source: Part, dependency: Dependency) -> tuple[Pa
 
 def _split_until_normal(design: list[Part], part: Part, dependencies: Sequence[Dependency]) -> None:
     """Split `part` until the left side of each dependency is a superkey, and give each result a minimal key."""
-
-    def is_superkey(columns: Sequence[str]) -> bool:
-        return closure(columns, dependencies).issuperset(part.columns)
-
     implied = (Dependency(item.lhs, tuple(closure(item.lhs, dependencies))) for item in dependencies)
-    violations = [item for item in implied if _moved(part, item) and not is_superkey(item.lhs)]
+    violations = [item for item in implied if _moved(part, item) and not set(part.columns) <= set(item.rhs)]
     if violations:
         most_telling = min(violations, key=lambda item: (len(item.lhs), -len(_moved(part, item))))
         for half in _split(design, part, most_telling):
             _split_until_normal(design, half, dependencies)
-        return
-    key = part.key
-    for column in reversed(part.key):
-        without = tuple(name for name in key if name != column)
-        key = without if is_superkey(without) else key
-    design[design.index(part)] = replace(part, key=key)
+    else:
+        design[design.index(part)] = replace(part, key=minimal_key(part.key, part.columns, dependencies))
 
 
 def check_splits(relation: DataFrame, proposals: Mapping[str, Dependency]) -> DataFrame:

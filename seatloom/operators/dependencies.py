@@ -65,6 +65,36 @@ def closure(columns: Iterable[str], dependencies: Sequence[Dependency]) -> froze
     return known if implied == known else closure(implied, dependencies)
 
 
+def non_key_dependencies(columns: Sequence[str], dependencies: Sequence[Dependency]) -> list[Dependency]:
+    """The dependencies whose left side does not imply all of `columns`; these are the ones to split along."""
+    return [item for item in dependencies if not closure(item.lhs, dependencies).issuperset(columns)]
+
+
+def minimal_key(superkey: Sequence[str], columns: Sequence[str], dependencies: Sequence[Dependency]) -> tuple[str, ...]:
+    """`superkey` without the columns, tried from the last, that it does not need to imply all of `columns`."""
+    key = tuple(superkey)
+    for column in reversed(superkey):
+        shorter = tuple(name for name in key if name != column)
+        if closure(shorter, dependencies).issuperset(columns):
+            key = shorter
+    return key
+
+
+def implied_keys(columns: Sequence[str], dependencies: Sequence[Dependency]) -> list[tuple[str, ...]]:
+    """All candidate keys that follow from `dependencies` alone.
+
+    Trading a right side in a known key for its left side leads to every other key, so no subsets need to be
+    tried (Lucchesi and Osborn, "Candidate keys for relations", 1978).
+    """
+    keys = [minimal_key(columns, columns, dependencies)]
+    for key in keys:
+        for item in dependencies:
+            traded = [name for name in columns if name in item.lhs or (name in key and name not in item.rhs)]
+            if not any(set(known).issubset(traded) for known in keys):
+                keys.append(minimal_key(traded, columns, dependencies))
+    return keys
+
+
 def as_delimited_text(rows: DataFrame) -> DataFrame:
     """The columns as `c0`, `c1` and so on, in a text form that stays unambiguous when values are joined.
 
@@ -165,6 +195,20 @@ def compare_closures(rows: DataFrame, dependencies: Sequence[Dependency]) -> Dat
     )
 
 
+def verify_implied_keys(rows: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
+    """Per key of `implied_keys`: its distinct values, the rows beyond one per value, and whether it `holds`."""
+    _require_names(rows, (), dependencies)
+    keys = [Dependency(key) for key in implied_keys(rows.columns, dependencies)]
+    return small_frame(
+        rows.sparkSession,
+        [
+            (key.label, len(key.lhs), found.n_groups, found.n_rows - found.n_groups, found.max_group_rows <= 1)
+            for key, found in zip(keys, examine(rows, keys))
+        ],
+        "key_columns string, n_columns int, n_values bigint, n_extra_rows bigint, holds boolean",
+    )
+
+
 def partial_dependencies(rows: DataFrame, key: Sequence[str], dependencies: Sequence[Dependency]) -> DataFrame:
     """Second normal form: attributes declared to depend on a piece of `key`; see `redundancy`."""
     _require_names(rows, key, dependencies)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatloom.plans.table_changes import delete_rows, insert_rows, update_rows
 from seatloom.schema import TableSpec
@@ -101,11 +102,13 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
 
 def _read(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> Outcome:
     answer = spark.sql(statement)
-    # Files cannot hold two columns of one name, as a join's result may.
-    rows = materialize(answer.toDF(*(f"c{index}" for index in range(len(answer.columns))))).toDF(*answer.columns)
+    # Files keep no order, and cannot hold two columns of one name as a join's result may.
+    numbered = answer.toDF(*(f"c{index}" for index in range(len(answer.columns))))
+    saved = materialize(numbered.withColumn("position", F.monotonically_increasing_id()))
+    rows = saved.orderBy("position").drop("position").toDF(*answer.columns)
     named = (name.lower() for name in re.findall(r"(?i)\bFROM\s+`?(\w+)", statement))
     source = next((tables[name] for name in named if name in tables), None)
-    return Outcome("select", rows.count(), source and source.read().count(), rows)
+    return Outcome("select", saved.count(), source and source.read().count(), rows)
 
 
 def _change(tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
@@ -117,13 +120,14 @@ def _change(tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
     if table is None:
         raise ValueError(f"No such table: {clauses['table']}")
 
-    where = clauses.get("where", "true")
+    # In parentheses, a stray word after an expression is an error rather than an alias.
+    where = f"({clauses.get('where', 'true')})"
     if kind == "insert":
         changed = insert_rows(table, _offered_rows(table, clauses["rows"]))
     elif kind == "update":
         pairs = (assignment.partition("=") for assignment in _split(clauses["assignments"], ","))
         spelling = {name.lower(): name for name in table.spec.columns}
-        assignments = {spelling.get(name.strip().strip("`").lower(), name): value for name, _, value in pairs}
+        assignments = {spelling.get(name.strip().strip("`").lower(), name): f"({value})" for name, _, value in pairs}
         changed = update_rows(table, assignments, where)
     else:
         changed = delete_rows(table, where).deleted

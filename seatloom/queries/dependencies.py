@@ -63,6 +63,13 @@ def attribute_closures(
     return dependencies.compare_closures(load(spark, data_dir, SEAT_EXPORT), declared)
 
 
+def verify_declared_keys(
+    spark: SparkSession, data_dir: str, declared: Sequence[Dependency] = ASSUMED_DEPENDENCIES
+) -> DataFrame:
+    """The candidate keys that follow from the dependencies alone, and whether the rows bear each one out."""
+    return dependencies.verify_implied_keys(_relation(spark, data_dir), declared)
+
+
 def partial_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second normal form: the attributes that depend on a piece of a seat's place, and their redundant copies."""
     return dependencies.partial_dependencies(_relation(spark, data_dir), PLACE, PLACE_DEPENDENCIES)

@@ -20,11 +20,15 @@ def read_by_position(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     Surplus fields are ignored, and missing or unreadable ones are null. `file_id` and `position` sort the
     records into the order of the files.
     """
-    texts = ", ".join(f"_{index} string" for index in range(len(spec.fields)))
-    records = spark.read.options(**_DIALECT).schema(texts).csv(path, header=True)
+    texts = ", ".join(f"_{index} string" for index in range(len(spec.fields) + 1))
+    # Left to detect line ends, Spark would go by a file's first line and rewrite quoted line breaks. So lines end
+    # at LF, a line that starts with CR is blank, and the CR after a record's last field is removed here.
+    records = spark.read.options(**_DIALECT).schema(texts).csv(path, header=True, lineSep="\n", comment="\r")
 
     def value(index: int) -> Column:
         field, text = spec.fields[index], F.col(f"_{index}")
+        is_last = F.coalesce(*records.columns[index + 1 :]).isNull()
+        text = F.when(is_last, F.regexp_replace(text, r"\r\z", "")).otherwise(text)
         if field.name == "booking_secs":
             # Some exporters write a time of day as a duration.
             text = F.regexp_replace(text, r"\A0 days ", "")

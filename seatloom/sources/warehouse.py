@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import quoted, sql_text
-from seatloom.schema import Field, TableSpec
+from seatloom.schema import NORMALIZED_TABLES, OPERATIONAL_TABLES, Field, TableSpec
 from seatloom.scratch import scratch_path
 from seatloom.session import map_concurrently, small_frame
 from seatloom.sources.folders import Folder
@@ -120,6 +120,15 @@ class Table:
             self.replace(build())
         return reused
 
+    def create_statement(self) -> str:
+        """The SQL that declares the current version to a catalog, as an external table with its defaults."""
+        columns = ", ".join(
+            f"{quoted(field.name)} {field.type}" + ("" if field.default is None else f" DEFAULT {field.default}")
+            for field in self.spec.fields
+        )
+        name = self.catalog_name or quoted(self.spec.name)
+        return f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_text(self.location())}"
+
     def _versions(self) -> list[int]:
         return [int(match[1]) for match in map(_VERSION.fullmatch, self._folder.names()) if match]
 
@@ -128,15 +137,9 @@ class Table:
         writer.save(location, self._format, mode, self._partition_by or None)
 
     def _register(self) -> None:
-        if self.catalog_name is None:
-            return
-        columns = ", ".join(
-            f"{quoted(field.name)} {field.type}" + ("" if field.default is None else f" DEFAULT {field.default}")
-            for field in self.spec.fields
-        )
-        location = sql_text(self.location())
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
-        self.spark.sql(f"CREATE TABLE {self.catalog_name} ({columns}) USING parquet LOCATION {location}")
+        if self.catalog_name:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
+            self.spark.sql(self.create_statement())
 
 
 class Warehouse:
@@ -165,6 +168,13 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def stored_specs(self) -> list[TableSpec]:
+        """The definitions of all finished Parquet tables. The airline's own tables come with their defaults."""
+        declared = {(spec.name, spec.ddl): spec for spec in (*OPERATIONAL_TABLES, *NORMALIZED_TABLES)}
+        locations = {name: self.table(TableSpec(name, ())).location() for name in Folder(self.spark, self.root).names()}
+        found = (spec_of(name, self.spark.read.parquet(path)) for name, path in locations.items() if path)
+        return [declared.get((spec.name, spec.ddl), spec) for spec in found]
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows`, whatever their columns, and return them as stored."""
         table = self.table(spec_of(name, rows))
