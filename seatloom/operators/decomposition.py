@@ -1,5 +1,6 @@
 """Splitting any wide table into smaller ones without loss, and proving that nothing was lost."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import all_present, quoted
-from seatloom.operators.dependencies import Dependency, closure, examine, minimal_key, stack_projections
+from seatloom.operators.dependencies import Dependency, closure, examine, implied_keys, minimal_key, stack_projections
 from seatloom.operators.discovery import minimal_dependencies
 from seatloom.operators.relational import lookup, lookup_null_safe, require_columns, union_all
 from seatloom.scratch import materialize
@@ -79,6 +80,32 @@ def design_from_declared(rows: DataFrame, dependencies: Sequence[Dependency]) ->
     return design
 
 
+def design_in_one_pass(columns: Sequence[str], key: Sequence[str], dependencies: Sequence[Dependency]) -> list[Part]:
+    """The common shortcut: a table per left side other than `key`, and a remainder of `key` and what is unused.
+
+    It trusts the dependencies and takes the left sides out of the remainder too, so its tables need not join
+    back. A part whose key the remainder does not lead to has no `parent`.
+    """
+    candidate_keys = [set(found) for found in implied_keys(columns, dependencies)]
+    moved = defaultdict(set)
+    for item in dependencies:
+        if set(item.lhs) not in candidate_keys:
+            moved[item.lhs].update(item.rhs)
+        elif set(item.lhs) != set(key):
+            moved[item.lhs].update(set(item.rhs) - set(key))
+    tables = {lhs: rhs.union(lhs) for lhs, rhs in moved.items() if rhs}
+    remainder = set(columns).difference(*tables.values()).union(key)
+
+    design = [Part(REMAINDER, tuple(sorted(remainder, key=columns.index)), tuple(key))]
+    while tables:
+        connected = [part for part in design if part.parent or part.name == REMAINDER]
+        holders = ((lhs, part.name) for lhs in tables for part in connected if set(lhs) <= set(part.columns))
+        lhs, parent = next(holders, (next(iter(tables)), None))
+        members = tuple(sorted(tables.pop(lhs), key=columns.index))
+        design.append(Part("_".join(["by", *lhs]), members, lhs, parent, tuple(zip(lhs, lhs))))
+    return design
+
+
 def design_bcnf(rows: DataFrame) -> list[Part]:
     """A lossless design in Boyce-Codd normal form, judged by all dependencies that hold in the rows.
 

@@ -7,6 +7,7 @@ scan and one shuffle, and large groups shrink before that shuffle.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,14 +117,25 @@ def stack_projections(rows: DataFrame, projections: Sequence[dict[str, Sequence[
     are equal exactly if all their values are.
     """
     require_columns(rows, (name for parts in projections for columns in parts.values() for name in columns))
-    slot = {name: f"c{index}" for index, name in enumerate(rows.columns)}
-
-    def packed(no: int, parts: dict[str, Sequence[str]]) -> str:
-        texts = (f"concat({', '.join(map(slot.get, columns))}) AS {alias}" for alias, columns in parts.items())
-        return f"struct({no} AS no, {', '.join(texts)})"
-
-    structs = ", ".join(packed(no, parts) for no, parts in enumerate(projections))
-    return as_delimited_text(spread(rows)).selectExpr(f"inline(array({structs}))")
+    widths = {alias: max(len(parts[alias]) for parts in projections) for alias in projections[0]}
+
+    # The projections are rows of column positions, not expressions, so the generated code stays small enough
+    # for the JVM to compile however many there are. The position after the last column holds empty text.
+    def positions(no: int, parts: dict[str, Sequence[str]]) -> str:
+        picks = (
+            f"{rows.columns.index(name) if name else len(rows.columns)} AS {alias}_{at}"
+            for alias, width in widths.items()
+            for at, name in zip_longest(range(width), parts[alias])
+        )
+        return f"struct({', '.join([f'{no} AS no', *picks])})"
+
+    plan = ", ".join(positions(no, parts) for no, parts in enumerate(projections))
+    texts = (
+        f"concat({', '.join(f'get(cells, {alias}_{at})' for at in range(width))}) AS {alias}"
+        for alias, width in widths.items()
+    )
+    cells = as_delimited_text(spread(rows)).selectExpr("array(*, '') AS cells")
+    return cells.selectExpr("cells", f"inline(array({plan}))").selectExpr("no", *texts)
 
 
 def stack_dependencies(rows: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
@@ -167,14 +179,7 @@ def examine(rows: DataFrame, dependencies: Sequence[Dependency]) -> list[Finding
 
 def validate(rows: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     """Per dependency, numbered from 1: its groups, the groups and rows that contradict it, and if it `holds`."""
-    return small_frame(
-        rows.sparkSession,
-        [
-            (number, found.n_groups, found.n_bad_groups, found.n_bad_rows, found.n_bad_groups == 0)
-            for number, found in enumerate(examine(rows, dependencies), 1)
-        ],
-        "fd_no int, n_groups bigint, n_bad_groups bigint, n_bad_rows bigint, holds boolean",
-    )
+    return _validation_report(rows, examine(rows, dependencies))
 
 
 def compare_closures(rows: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
@@ -260,7 +265,33 @@ def normal_forms(rows: DataFrame, key: Sequence[str], dependencies: Sequence[Dep
     `n_confirmed` those that hold in the rows. For 1NF both count list and map columns. A form `passes` if
     nothing is confirmed against it or a lower form.
     """
-    of_key, *findings = examine(rows, [Dependency(tuple(key)), *dependencies])
+    return validate_with_normal_forms(rows, key, dependencies)[1]
+
+
+def validate_with_normal_forms(
+    rows: DataFrame, key: Sequence[str], dependencies: Sequence[Dependency]
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `validate` and of `normal_forms` from a single pass over the rows."""
+    key_is_covered = any(set(item.lhs) == set(key) for item in dependencies)
+    findings = examine(rows, dependencies if key_is_covered else [*dependencies, Dependency(tuple(key))])
+    of_key = next(found for found in findings if set(found.dependency.lhs) == set(key))
+    declared = findings[: len(dependencies)]
+    return _validation_report(rows, declared), _normal_form_report(rows, of_key, declared)
+
+
+def _validation_report(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
+    return small_frame(
+        rows.sparkSession,
+        [
+            (number, found.n_groups, found.n_bad_groups, found.n_bad_rows, found.n_bad_groups == 0)
+            for number, found in enumerate(findings, 1)
+        ],
+        "fd_no int, n_groups bigint, n_bad_groups bigint, n_bad_rows bigint, holds boolean",
+    )
+
+
+def _normal_form_report(rows: DataFrame, of_key: Finding, findings: Sequence[Finding]) -> DataFrame:
+    key = of_key.dependency.lhs
 
     def tally(suspects: Iterable[Finding], exempt: Sequence[str] = ()) -> tuple[int, int]:
         holding = [

@@ -1,13 +1,14 @@
-"""Connected groups and shortest paths, as rounds of joins over shrinking tables."""
-
-from itertools import count
+"""Connected groups and shortest paths, as passes of joins over shrinking tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.operators.relational import lookup, union_all
+from seatloom.operators.relational import lookup
 from seatloom.scratch import materialize
 
+# Most of a hub network is this close, and there longer strides would only multiply the candidates.
+SINGLE_LEG_PASSES = 4
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Group the nodes that share a key, directly or over a chain of any length.
@@ -20,18 +21,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
     analysis" (2020). Finished groups drop out.
     """
     merges = []
-    for pass_no in count():
-
-        def first(node: str, seed: int = pass_no) -> Column:
-            return F.min_by(node, F.xxhash64(F.lit(seed), node))
-
-        keys = links.groupBy("key").agg(first("node").alias("anchor"), (F.min("node") < F.max("node")).alias("shared"))
-        anchors = materialize(keys.where("shared").drop("shared"))
+    while True:
+        shared = (F.min("node") < F.max("node")).alias("shared")
+        keys = links.groupBy("key").agg(_first("node", len(merges)).alias("anchor"), shared).where("shared")
+        anchors = materialize(keys.select("key", "anchor"))
         if merges and anchors.isEmpty():
             break
-        anchored = materialize(lookup(links, anchors, ["key"]).distinct())
-        merges.append(anchored.groupBy("node").agg(first("anchor").alias("group")))
-        links = lookup(anchored, merges[-1], ["node"]).select(F.col("group").alias("node"), "key")
+        anchored = materialize(lookup(links, anchors, ["key"]).drop("key").distinct())
+        merges.append(anchored.groupBy("node").agg(_first("anchor", len(merges)).alias("group")))
+        # Keys with one anchor are connected through it, so from here on the anchor stands for them all.
+        links = lookup(anchored, merges[-1], ["node"]).select("group", "anchor").toDF("node", "key")
 
     groups = merges.pop()
     for earlier in reversed(merges):
@@ -44,17 +43,30 @@ def shortest_trips(flights: DataFrame) -> DataFrame:
     """For each origin and each other airport it can reach: the fewest legs, and the `first_stop` of such a trip.
 
     Of equally short trips, the one with the lowest first stop counts. This is a breadth-first search from all
-    airports at once, in which only the pairs found last are extended.
+    airports at once, in which only the farthest pairs are extended. After the first few legs they are extended
+    by whole known trips, so even a long chain of airports takes few passes.
     """
     pair = ["origin", "destination"]
-    legs = materialize(flights.select(pair).where("origin <> destination").distinct())
-    levels = [legs.withColumns({"n_legs": F.lit(1), "first_stop": F.col("destination")})]
-    while not levels[-1].isEmpty():
+    legs = flights.select(pair).where("origin <> destination").distinct()
+    frontier = known = materialize(legs.withColumns({"n_legs": F.lit(1), "first_stop": F.col("destination")}))
+    radius = 1
+    while not frontier.isEmpty():
+        stride = max(1, radius - SINGLE_LEG_PASSES + 1)
+        onward = known.where(F.col("n_legs") <= stride).select(*pair, "n_legs").toDF("via", "destination", "more")
+        trip = F.struct((F.col("more") + radius).alias("n_legs"), "first_stop")
         longer = (
-            lookup(levels[-1].withColumnRenamed("destination", "via"), legs.toDF("via", "destination"), ["via"])
+            lookup(frontier.withColumnRenamed("destination", "via"), onward, ["via"])
             .where("origin <> destination")
             .groupBy(pair)
-            .agg(F.lit(len(levels) + 1).alias("n_legs"), F.min("first_stop").alias("first_stop"))
+            .agg(F.min(trip).alias("best"))
+            .select(*pair, "best.*")
         )
-        levels.append(materialize(longer.join(union_all(levels), pair, "left_anti")))
-    return union_all(levels)
+        new = materialize(longer.join(known, pair, "left_anti"))
+        radius += stride
+        frontier, known = new.where(F.col("n_legs") == radius), known.union(new)
+    return known
+
+
+def _first(node: str, seed: int) -> Column:
+    """The group's first node in the random order that `seed` stands for. Different nodes never tie."""
+    return F.min_by(node, F.xxhash64(F.lit(seed), node))

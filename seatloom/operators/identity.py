@@ -29,9 +29,11 @@ def link_households(bookings: DataFrame) -> DataFrame:
     case of A-Z and surrounding spaces. A household is whatever such links connect.
     """
     first, last, address = (empty_to_null(ascii_lower(F.trim(name))) for name in ("firstname", "lastname", "address"))
-    keys = F.array(F.array(last, address), F.array(first, last, F.col("age").cast("string")))
+    # `concat` is null if a part is. The length keeps "ab" + "c" apart from "a" + "bc".
+    family = F.concat(F.length(last), F.lit(":"), last)
+    keys = F.array(F.concat(F.lit("at "), family, address), F.concat(F.col("age"), F.lit(" "), family, first))
     links = spread(bookings).select(F.col("passenger_id").alias("node"), F.explode(keys).alias("key"))
-    groups = connected_groups(links.where(F.forall("key", F.isnotnull)))
+    groups = connected_groups(links.where(F.isnotnull("key")))
     return _name_groups(bookings, groups.withColumnRenamed("node", "passenger_id"), "household_id")
 
 

@@ -10,7 +10,7 @@ so `materialize` one that is costly to compute.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import all_of, quoted
@@ -70,8 +70,8 @@ def queue_head(
         ranked = queue.withColumn("demand_ahead", F.sum(size).over(so_far) - size)
         return ranked.where(F.col("demand_ahead") < room)
 
-    n_lanes = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    return head(head(rows, *within, F.pmod(F.xxhash64(*order_by), F.lit(n_lanes))), *within)
+    lane = F.pmod(F.xxhash64(*order_by), F.lit(_n_ranges(rows.sparkSession)))
+    return head(head(rows, *within, lane), *within)
 
 
 def _add(earlier: int | None, later: int | None) -> int:
@@ -88,12 +88,13 @@ class _Ranges:
         self._n_ranges = len(points) + 1
         self._within = within
 
-        def bisect(low: Column, step: Column) -> Column:
-            passed = F.get(self._points, low + step - 1) <= F.struct(*keys.columns)
-            return F.when(passed, low + step).otherwise(low)
-
-        steps = F.lit([1 << bit for bit in reversed(range(self._n_ranges.bit_length()))])
-        self._rows = rows.withColumn("_range", F.aggregate(steps, F.lit(0), bisect))
+        # A binary search with one projection per level of the search tree, so that it stays in generated code.
+        ranged, stride = rows.withColumns({"_key": F.struct(*keys.columns), "_range": F.lit(0)}), self._n_ranges
+        while stride > 1:
+            pivot = F.get(_constant_rows(points[stride // 2 - 1 :: stride], keys.dtypes), "_range")
+            ranged = ranged.withColumn("_range", F.col("_range") * 2 + (pivot <= F.col("_key")).cast("int"))
+            stride //= 2
+        self._rows = ranged.drop("_key")
         self.window = Window.partitionBy("_range", *within).orderBy(*order_by)
         self.earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -128,14 +129,22 @@ class _Ranges:
         return all_of(point[name].eqNullSafe(F.col(name)) for name in self._within)
 
 
+def _n_ranges(spark: SparkSession) -> int:
+    """A power of two, at least 2."""
+    return 1 << (min(RANGES_PER_PARTITION * shuffle_partitions(spark), MAX_RANGES) - 1).bit_length()
+
+
 def _split_points(keys: DataFrame) -> list[Sequence[str | None]]:
-    """Sorted keys, as text, that cut the rows into ranges of similar size."""
-    n_ranges = min(RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), MAX_RANGES)
+    """Sorted keys, as text, that cut the rows into `_n_ranges` ranges of similar size. Keys may repeat."""
+    n_ranges = _n_ranges(keys.sparkSession)
     fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(keys.count(), 1))
-    sample = F.sort_array(F.collect_list(F.struct(*keys.columns)))
-    points = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
-    as_text = F.transform(points, lambda point: F.array(*(point[name].cast("string") for name in keys.columns)))
-    return keys.sample(fraction, seed=0).agg(as_text).collect()[0][0]
+    sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("keys"))
+
+    def point(number: Column) -> Column:
+        key = F.get("keys", (number / n_ranges * F.size("keys")).cast("int"))
+        return F.array(*(key[name].cast("string") for name in keys.columns))
+
+    return sample.select(F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), point)).collect()[0][0]
 
 
 def _constant_rows(rows: Sequence[Sequence], dtypes: Sequence[tuple[str, str]]) -> Column:

@@ -24,11 +24,11 @@ def row_counts(tables: Mapping[str, DataFrame], filters: Mapping[str, Column] |
     )
 
 
-def preview(rows: DataFrame, order_by: str, n: int) -> DataFrame:
-    """The `n` lowest rows by `order_by`, numbered from 1 as `row_no`."""
-    row = F.struct(quoted(order_by), F.struct("*").alias("_row"))
-    lowest = rows.orderBy(quoted(order_by)).limit(n).agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    return lowest.select(F.posexplode("rows._row")).select((F.col("pos") + 1).alias("row_no"), "col.*")
+def preview(rows: DataFrame, n: int) -> DataFrame:
+    """The `n` lowest rows, compared from the first column on, and numbered from 1 as `row_no`."""
+    lowest = rows.orderBy(*map(quoted, rows.columns)).limit(n)
+    in_order = lowest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
+    return in_order.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("row_no"), "col.*")
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from seatloom.session import shuffle_partitions
 
 # Keys below this share are left to adaptive execution, which keeps the list of salted keys short.
 MIN_HOT_SHARE = 0.001
-# Above this size a scan has enough splits of its own.
-SPREAD_BYTES_PER_CORE = 32 << 20
+# Spark makes no split smaller than this, so a scan of less per core leaves cores idle.
+MIN_SPLIT_BYTES = 4 << 20
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -37,7 +37,8 @@ def flag_members(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give a table of a few small files one partition per core, ahead of work that is costly per row."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if _estimated_bytes(rows) < n_cores * SPREAD_BYTES_PER_CORE else rows
+    few_splits = _estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES and len(rows.inputFiles()) < n_cores
+    return rows.repartition(n_cores) if few_splits else rows
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -64,9 +65,9 @@ def in_hot_group(rows: DataFrame, key: Sequence[str], share: float) -> Column:
 
     It costs one pass with a frequent-items sketch, which keeps at most 1 / `share` key hashes.
     """
-    key_hash = F.xxhash64(*map(quoted, key))
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    return F.expr(f"xxhash64({', '.join(map(quoted, key))}) IN ({', '.join(f'{h}L' for h in hot or [0])})")
+    key_hash = f"xxhash64({', '.join(map(quoted, key))})"
+    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).collect()[0][0]
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatloom.operators import dependencies
+from seatloom.operators.dependencies import validate_with_normal_forms
 from seatloom.operators.profiling import describe_columns
-from seatloom.operators.relational import first_per_key
+from seatloom.operators.relational import first_per_key, spread
 from seatloom.operators.wide_table import DECLARED_DEPENDENCIES, DECLARED_KEY, denormalize, normalized_rows
 from seatloom.schema import FLIGHTS, NORMALIZED_TABLES, PASSENGERS, RESERVATIONS, SEAT_EXPORT, SEATS, TableSpec
 from seatloom.scratch import materialize
@@ -33,13 +33,10 @@ def run_normalization_job(spark: SparkSession, tables_dir: str, output: str, dat
     export = export_wide_table(warehouse, load_all(spark, tables_dir, *SOURCE_TABLES))
     outputs = [kind(spec) for spec in NORMALIZED_TABLES for kind in (warehouse.csv_table, warehouse.table)]
     if not all(table.is_filled() for table in outputs):
-        wide = materialize(export)
-        reports = {
-            "export_columns": lambda: describe_columns(wide),
-            "dependency_checks": lambda: dependencies.validate(wide, DECLARED_DEPENDENCIES),
-            "normal_forms": lambda: dependencies.normal_forms(wide, DECLARED_KEY, DECLARED_DEPENDENCIES),
-        }
-        map_concurrently(spark, lambda name: warehouse.store(name, reports[name]()), reports)
+        # The export has no repeated rows. Its Parquet copy spares five scans from parsing all of the CSV.
+        wide = materialize(spread(export))
+        checks, forms = validate_with_normal_forms(wide, DECLARED_KEY, DECLARED_DEPENDENCIES)
+        warehouse.store_all({"export_columns": describe_columns(wide), "dependency_checks": checks, "normal_forms": forms})
         split_export(warehouse, wide)
     load_split(warehouse)
     return warehouse

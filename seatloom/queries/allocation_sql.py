@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `allocation`."""
 
-from seatloom.queries.shared_sql import CHANGED_PASSENGERS, LATEST_CHANGES, SEAT_PLAN, allocation, servable, standard_allocation, tickets
+from seatloom.queries.shared_sql import CHANGED_PASSENGERS, LATEST_CHANGES, SEAT_PLAN, UNSOLD_SEATS, allocation, servable, standard_allocation, tickets
 
 _FLIGHTS_IN_USE = """
     SELECT origin AS source, destination AS dest, * FROM flights
@@ -94,12 +94,7 @@ _WAITING_QUEUE = f"""
 """
 
 RESERVE_OPEN_SEATS = f"""
-    WITH unsold AS (
-        SELECT flight_id, seat_class, seat_number, min(seat_id) AS seat_id,
-               row_number() OVER (PARTITION BY flight_id, seat_class ORDER BY min(seat_id)) AS seat_rank
-        FROM seats ANTI JOIN reservations USING (flight_id, seat_class, seat_number)
-        WHERE NOT is_reserved AND flight_id || seat_class || seat_number IS NOT NULL
-        GROUP BY flight_id, seat_class, seat_number)
+    WITH unsold AS ({UNSOLD_SEATS})
     SELECT ticket_no + (SELECT coalesce(max(reservation_id), 0) FROM reservations) AS reservation_id,
            passenger_id, flight_id, seat_class, seat_number, seat_id
     FROM ({tickets(allocation(_WAITING_QUEUE))}) JOIN unsold USING (flight_id, seat_class, seat_rank)

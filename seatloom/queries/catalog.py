@@ -13,6 +13,7 @@ from seatloom.queries import (
     intake,
     inventory,
     normalization,
+    repairs,
     reports,
     streams,
     travellers,
@@ -20,7 +21,19 @@ from seatloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (intake, inventory, allocation, changes, audits, reports, travellers, dependencies, normalization, streams)
+TOPICS = (
+    intake,
+    inventory,
+    allocation,
+    changes,
+    audits,
+    repairs,
+    reports,
+    travellers,
+    dependencies,
+    normalization,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -66,6 +66,22 @@ ATTRIBUTE_CLOSURES = f"""{RELATION}
     FROM ({_pairs([(lhs, ",".join(SEAT_EXPORT.columns)) for lhs, _ in _DECLARED])})
 """
 
+_IMPLIED_KEYS = [
+    "seat_id",
+    "reservation_id",
+    "flight_id,seat_class,seat_number",
+    "flight_id,seat_number,passenger_id",
+    "origin,travel_date,seat_class,seat_number",
+    "origin,travel_date,seat_number,passenger_id",
+]
+
+VERIFY_DECLARED_KEYS = RELATION + union(
+    f"""SELECT '{key}' AS key_columns, {key.count(",") + 1} AS n_columns, count(DISTINCT row({key})) AS n_values,
+               count(*) - n_values AS n_extra_rows, n_extra_rows = 0 AS holds
+        FROM relation"""
+    for key in _IMPLIED_KEYS
+)
+
 PARTIAL_DEPENDENCIES = f"""{RELATION}
     SELECT lhs, attribute, holds, n_redundant FROM ({_pairs([_FLIGHT, ("flight_id,seat_number", "is_reserved")])})
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatloom.operators import inventory
 from seatloom.operators.relational import flag_members
 from seatloom.plans import booking_job, maintenance
-from seatloom.schema import BOOKED_FLIGHT, CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS, STORED_FLIGHT
+from seatloom.schema import BOOKED_FLIGHT, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS, STORED_FLIGHT
 from seatloom.sources.datasets import load, working_copy
 from seatloom.sources.warehouse import Warehouse
 
@@ -46,6 +46,6 @@ def mark_reserved_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_members(warehouse.read(SEATS), changed, "changed")
 
 
-def merge_repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per flight that remains when repeats are merged: the rows merged into it and those that now point at it."""
-    return maintenance.merge_repeated_flights(working_copy(spark, data_dir, FLIGHTS, SEATS, RESERVATIONS, CHECKINS))
+def mark_reserved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags as a system would set them that matches a sale by flight and label, overlooking the class."""
+    return inventory.flag_reserved(load(spark, data_dir, SEATS), load(spark, data_dir, RESERVATIONS), any_class=True)

@@ -35,24 +35,12 @@ OPEN_MISSING_SEATS = f"""
     ANTI JOIN seats USING (flight_id, seat_class, seat_number)
 """
 
-MARK_RESERVED_SEATS = """
+_FLAGGED_SEATS = """
     SELECT seat_id, flight_id, seat_class, seat_number, IF(sold, true, s.is_reserved) AS is_reserved,
            sold IS TRUE AND s.is_reserved IS NOT TRUE AS changed
-    FROM seats s LEFT JOIN (SELECT DISTINCT flight_id, seat_class, seat_number, true AS sold FROM reservations)
-    USING (flight_id, seat_class, seat_number)
+    FROM seats s LEFT JOIN (SELECT DISTINCT {key}, true AS sold FROM reservations) USING ({key})
 """
 
-MERGE_REPEATED_FLIGHTS = """
-    WITH merged AS (
-        SELECT flight_id, IF(origin || destination || travel_date IS NULL, flight_id,
-                             max(flight_id) OVER (PARTITION BY origin, destination, travel_date)) AS survivor
-        FROM flights
-    ), children AS (
-        SELECT flight_id, 'seat' AS kind FROM seats UNION ALL SELECT flight_id, 'reservation' FROM reservations
-        UNION ALL SELECT flight_id, 'checkin' FROM checkins)
-    SELECT survivor AS flight_id, count(DISTINCT merged.flight_id) - 1 AS n_merged,
-           count(*) FILTER (kind = 'seat') AS n_seats, count(*) FILTER (kind = 'reservation') AS n_reservations,
-           count(*) FILTER (kind = 'checkin') AS n_checkins,
-           count(kind) FILTER (merged.flight_id <> survivor) AS n_repointed
-    FROM merged LEFT JOIN children USING (flight_id) GROUP BY survivor
-"""
+MARK_RESERVED_SEATS = _FLAGGED_SEATS.format(key="flight_id, seat_class, seat_number")
+
+MARK_RESERVED_LABELS = _FLAGGED_SEATS.format(key="flight_id, seat_number")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatloom.operators import decomposition, wide_table
 from seatloom.operators.dependencies import Dependency, as_relation
 from seatloom.operators.relational import union_all
-from seatloom.operators.wide_table import FLIGHT_DEPENDENCY, PASSENGER_DEPENDENCY, RESERVATION_DEPENDENCY
+from seatloom.operators.wide_table import DECLARED_DEPENDENCIES, DECLARED_KEY, FLIGHT_DEPENDENCY, PASSENGER_DEPENDENCY, RESERVATION_DEPENDENCY
 from seatloom.plans import booking_job, normalization_job, restructuring, sql
 from seatloom.schema import (
     BOOKING_WORKBOOKS,
@@ -20,6 +20,7 @@ from seatloom.schema import (
     RESERVATIONS_NORM,
     SEAT_EXPORT,
 )
+from seatloom.session import small_frame
 from seatloom.sources import archives
 from seatloom.sources.datasets import load, load_all
 from seatloom.sources.warehouse import Warehouse
@@ -33,12 +34,17 @@ SPLIT_PROPOSALS = {
 }
 
 ROUTE_OCCUPANCY = """
+    WITH cabins AS (
+        SELECT flight_id, seat_class, count(*) AS seats, count_if(is_reserved) AS reserved
+        FROM seats_norm
+        GROUP BY flight_id, seat_class
+    )
     SELECT origin, destination, seat_class,
            count(DISTINCT flight_id) AS n_flights,
-           count(*) AS n_seats,
-           count_if(is_reserved) AS n_reserved,
-           count_if(is_reserved) / count(*) AS occupancy
-    FROM seats_norm JOIN flights_norm USING (flight_id)
+           sum(seats) AS n_seats,
+           sum(reserved) AS n_reserved,
+           sum(reserved) / sum(seats) AS occupancy
+    FROM cabins JOIN flights_norm USING (flight_id)
     GROUP BY origin, destination, seat_class
 """
 
@@ -123,6 +129,21 @@ def decompose_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_and_describe(wide, design).drop("key_columns", "parent_table")
 
 
+def decompose_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that the declared dependencies suggest on paper, tested on the rows.
+
+    `key_holds` tells whether a table's key is unique, and `reachable` whether it can be joined to a seat.
+    """
+    design = decomposition.design_in_one_pass(SEAT_EXPORT.columns, DECLARED_KEY, DECLARED_DEPENDENCIES)
+    outline = small_frame(
+        spark,
+        [(part.name, ",".join(part.columns), part is design[0] or part.parent is not None) for part in design],
+        "table_name string, column_names string, reachable boolean",
+    )
+    tables = decomposition.project(load(spark, data_dir, SEAT_EXPORT), design)
+    return outline.join(decomposition.key_report(tables, design), "table_name")
+
+
 def discover_bcnf_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables of a Boyce-Codd design found from the rows alone, with their keys and where they split off."""
     wide = load(spark, data_dir, SEAT_EXPORT)

@@ -99,3 +99,16 @@ DECOMPOSE_EXPORT = f"""
            (SELECT count(DISTINCT row({_KEPT_VALUES})) FROM seat_export) AS n_rows, true AS lossless
     FROM parts
 """
+
+DECOMPOSE_IN_ONE_PASS = union(
+    f"""SELECT '{name}' AS table_name, replace('{key},{others}', ' ', '') AS column_names,
+               table_name = 'remainder' AS reachable, count(DISTINCT row({key}, {others})) AS n_rows,
+               count(DISTINCT row({key})) AS n_keys, n_keys = n_rows AS key_holds
+        FROM seat_export"""
+    for name, key, others in [
+        ("remainder", "seat_id", "seat_class, seat_number, is_reserved"),
+        ("by_flight_id", "flight_id", "origin, destination, travel_date"),
+        ("by_passenger_id", "passenger_id", _PERSON),
+        ("by_reservation_id", "reservation_id", "passenger_id"),
+    ]
+)

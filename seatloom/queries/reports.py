@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatloom.functions.columns import all_present
 from seatloom.operators import graphs, profiling, reports, sketches
-from seatloom.schema import BOOKED_FLIGHT, CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS
+from seatloom.schema import BOOKED_FLIGHT, CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEAT_EXPORT, SEATS
 from seatloom.sources.datasets import load, load_all
 from seatloom.sources.warehouse import Warehouse
 
@@ -17,7 +17,12 @@ HEAVY_FLIGHT_SHARE = 0.01
 
 def preview_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten reservations with the lowest ids, as a quick look at a finished load."""
-    return profiling.preview(load(spark, data_dir, RESERVATIONS), RESERVATIONS.key, PREVIEW_ROWS)
+    return profiling.preview(load(spark, data_dir, RESERVATIONS), PREVIEW_ROWS)
+
+
+def preview_reserved_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten flagged seats of the wide table, whose free seats have little to show."""
+    return profiling.preview(load(spark, data_dir, SEAT_EXPORT).where("is_reserved"), PREVIEW_ROWS)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,11 @@ PREVIEW_RESERVATIONS = """
     SELECT (row_number() OVER (ORDER BY reservation_id))::INT AS row_no, * FROM reservations QUALIFY row_no <= 10
 """
 
+PREVIEW_RESERVED_SEATS = """
+    SELECT (row_number() OVER ())::INT AS row_no, *
+    FROM (FROM seat_export WHERE is_reserved ORDER BY ALL NULLS FIRST LIMIT 10)
+"""
+
 TABLE_ROW_COUNTS = union(
     f"SELECT '{table}' AS table_name, count(*) AS n_rows, count(*) FILTER ({passes}) AS n_matching FROM {table}"
     for table, passes in [

@@ -3,6 +3,8 @@
 The statements say what a query returns in the plainest way, without regard to scale.
 """
 
+from collections.abc import Iterable
+
 CLASSES = "('economy', 'business', 'first')"
 BOOKING_FIELDS = "firstname, lastname, address, age, source, dest, travel_date, requested_class, booking_secs, npass"
 
@@ -20,6 +22,14 @@ SEAT_PLAN = """
          unnest(range(1, n_rows + 1)) AS seat_rows(row_no), unnest(split(letters, '')) AS seat_letters(letter)
 """
 
+UNSOLD_SEATS = """
+    SELECT flight_id, seat_class, seat_number, min(seat_id) AS seat_id,
+           row_number() OVER (PARTITION BY flight_id, seat_class ORDER BY min(seat_id)) AS seat_rank
+    FROM seats ANTI JOIN reservations USING (flight_id, seat_class, seat_number)
+    WHERE NOT is_reserved AND flight_id || seat_class || seat_number IS NOT NULL
+    GROUP BY flight_id, seat_class, seat_number
+"""
+
 KNOWN_CHANGES = """
     SELECT DISTINCT * REPLACE (lower(change_kind) AS change_kind) FROM passenger_changes
     WHERE lower(change_kind) IN ('insert', 'update', 'delete')
@@ -113,6 +123,6 @@ def tickets(allocated: str) -> str:
     """
 
 
-def union(statements) -> str:
+def union(statements: Iterable[str]) -> str:
     """The rows of all `statements`."""
     return " UNION ALL ".join(f"({statement})" for statement in statements)

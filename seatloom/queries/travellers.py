@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatloom.operators import identity, models
 from seatloom.schema import CHECKINS, PASSENGERS
+from seatloom.session import small_frame
 from seatloom.sources.datasets import load
+from seatloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -38,5 +40,9 @@ def forecast_flight_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(title: str, predictions: models.Predictions) -> DataFrame:
-    logger.info("%s on held-out rows: %s", title, predictions.quality)
+    """Log a model's quality, keep it as the table `model_quality`, and return the predictions."""
+    spark = predictions.rows.sparkSession
+    warehouse = Warehouse.temporary(spark)
+    warehouse.store("model_quality", small_frame(spark, predictions.quality.items(), "measure string, value double"))
+    logger.info("%s on held-out rows: %s (stored in %s)", title, predictions.quality, warehouse.root)
     return predictions.rows

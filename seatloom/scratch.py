@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatloom.sources.folders import Folder
 
-_RUN_FOLDER = f"seatloom-{uuid.uuid4().hex}"
+_RUN_ID = uuid.uuid4().hex
 
 
 @cache
@@ -23,7 +23,7 @@ def _run_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         shared = _local_space().name
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return f"{shared.rstrip('/')}/seatloom-{_RUN_ID}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -31,6 +31,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_database() -> str:
+    """An unused name for a catalog database whose tables lie in the working space."""
+    return f"seatloom_{_RUN_ID}_{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from a written copy.
 
@@ -43,5 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the working files that this process made. DataFrames that read them become unusable."""
+    """Remove the working files and databases that this process made. DataFrames that read them stop working."""
+    for (database,) in spark.sql(f"SHOW DATABASES LIKE 'seatloom_{_RUN_ID}_*'").collect():
+        spark.sql(f"DROP DATABASE {database} CASCADE")
     Folder(spark, _run_folder(spark)).remove()

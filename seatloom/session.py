@@ -1,8 +1,8 @@
 """Spark session settings, and small helpers for working with a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 8
 
 SETTINGS = {
@@ -45,6 +42,25 @@ def fork_session(spark: SparkSession) -> SparkSession:
     return fork
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core in a `with` block. Spark's default is one task per path."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return changed_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,7 +73,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def map_concurrently(
+def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one independent Spark action per item side by side, so that short jobs share the cluster."""

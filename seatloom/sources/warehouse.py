@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from seatloom.functions.columns import quoted, sql_text
 from seatloom.schema import NORMALIZED_TABLES, OPERATIONAL_TABLES, Field, TableSpec
-from seatloom.scratch import scratch_path
-from seatloom.session import map_concurrently, small_frame
+from seatloom.scratch import scratch_database, scratch_path
+from seatloom.session import listing_per_core, map_concurrently, shuffle_partitions, small_frame
 from seatloom.sources.folders import Folder
 
 _VERSION = re.compile(r"v([0-9]+)")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # CSV that returns every value unchanged, except that empty text comes back null. A file with quoted line
 # breaks cannot be split among tasks, so files are kept short.
@@ -133,7 +132,12 @@ class Table:
         return [int(match[1]) for match in map(_VERSION.fullmatch, self._folder.names()) if match]
 
     def _write(self, rows: DataFrame, location: str, mode: str) -> None:
-        writer = conform(rows, self.spec).write.options(**_FORMAT_OPTIONS[self._format], **_MARK_SUCCESS)
+        commit = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            # Under the usual id 0, the commit would also adopt the files that a killed append left pending.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
+        writer = conform(rows, self.spec).write.options(**_FORMAT_OPTIONS[self._format], **commit)
         writer.save(location, self._format, mode, self._partition_by or None)
 
     def _register(self) -> None:
@@ -150,12 +154,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+            home = Folder(spark, f"{self.root}/_database").uri
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(home)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
         """An empty warehouse in the working space, for trying a job without touching real tables."""
-        database = f"seatloom_{uuid.uuid4().hex}" if in_catalog else None
+        database = scratch_database() if in_catalog else None
         return cls(spark, scratch_path(spark, "warehouse"), database)
 
     def table(self, spec: TableSpec) -> Table:
@@ -192,5 +197,7 @@ class Warehouse:
         Rows are shuffled by range, so a small folder gets one file and a large one is shared among tasks.
         """
         table = Table(self.spark, f"{self.root}/{name}", spec_of(name, rows), partition_by=[folder_by])
-        table.replace(rows.repartitionByRange(folder_by, *order_by).sortWithinPartitions(folder_by, *order_by))
-        return table.read()
+        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), folder_by, *order_by)
+        table.replace(ranges.sortWithinPartitions(folder_by, *order_by))
+        with listing_per_core(self.spark):
+            return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.scratch import scratch_path
+from seatloom.session import listing_per_core
 from seatloom.sources.archives import restore_workbooks
 from seatloom.sources.datasets import stream
 from seatloom.sources.warehouse import spec_of
@@ -44,5 +45,6 @@ def _replay(
     delivery_no = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries))
     for number in range(n_deliveries):
         deliver(rows.where(delivery_no == number), f"{inbox}/{number}")
-        job.catch_up(watch(inbox))
+        with listing_per_core(rows.sparkSession):
+            job.catch_up(watch(inbox))
     return job.result()

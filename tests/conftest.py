@@ -1,12 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from seatloom.scratch import release_scratch
-from seatloom.session import build_session
+from seatloom.session import build_session, changed_settings
 from seatloom.sources.warehouse import Warehouse
 from tests import made_up
 
@@ -32,19 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def settings(spark):
     """`with settings({...})` changes SQL settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture

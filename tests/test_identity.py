@@ -70,7 +70,7 @@ def test_every_booking_has_one_traveller_and_equal_people_share_it(spark, data_d
 
 
 def test_trips_around_a_long_ring(spark):
-    size = 9
+    size = 60
     legs = small_frame(spark, [(str(at), str((at + 1) % size)) for at in range(size)], "origin string, destination string")
     expected = [(str(at), str((at + n) % size), n, str((at + 1) % size)) for at in range(size) for n in range(1, size)]
     assert_rows(shortest_trips(legs), expected)

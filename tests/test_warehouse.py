@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -24,7 +25,7 @@ def seats(spark, warehouse):
 
 
 def local(location: str) -> Path:
-    return Path(location.removeprefix("file:"))
+    return Path(unquote(location).removeprefix("file:"))
 
 
 def session_stub(master: str, shared: str | None):
@@ -67,6 +68,13 @@ def test_an_unfinished_version_is_not_read(spark, seats):
     assert_rows(seats.read(), STORED_SEATS[1:2])
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, seats):
+    pending = local(seats.location()) / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    seats.read().write.parquet(str(pending))
+    seats.append(frame(spark, SEATS, [{"seat_id": 4}]))
+    assert_rows(seats.read(), [*STORED_SEATS, (4, None, None, None, None)])
+
+
 def test_catalog_tables_follow_their_files_and_have_defaults(spark, warehouse):
     flights = Warehouse(spark, warehouse.root, "airline").table(FLIGHTS)
     flights.replace(spark.range(5).toDF("flight_id"))
