@@ -68,7 +68,8 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> int:
         _show("Partial dependencies", dependencies.partial_dependencies(relation, key, declared), args)
         _show("Transitive dependencies", dependencies.transitive_dependencies(relation, key, declared), args)
         _show("Normal forms", dependencies.normal_forms(relation, key, declared), args)
-        design = decomposition.design_from_declared(relation, dependencies.non_key_dependencies(relation.columns, declared))
+        splitting = dependencies.non_key_dependencies(relation.columns, declared)
+        design = decomposition.design_from_declared(relation, splitting)
     else:
         print("Candidate keys:", "; ".join(", ".join(key) for key in discovery.candidate_keys(relation)))
         design = decomposition.design_bcnf(relation)

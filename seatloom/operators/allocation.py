@@ -164,7 +164,11 @@ def _with_takes(queue: DataFrame, layout: Layout) -> DataFrame:
 
 def _turns(items: Column, free: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Fold `step` over an array and give one row per `item`, with the state `free` that it met."""
-    history = F.aggregate(items, F.array(free), lambda past, item: F.array_append(past, step(F.element_at(past, -1), item)))
+
+    def extend(history: Column, item: Column) -> Column:
+        return F.array_append(history, step(F.element_at(history, -1), item))
+
+    history = F.aggregate(items, F.array(free), extend)
     return F.inline(F.arrays_zip(items, F.slice(history, 1, F.size(items)))).alias("item", "free")
 
 
@@ -181,10 +185,13 @@ def _fold(queue: DataFrame, layout: Layout) -> DataFrame:
     def serve(free: Column, party: Column) -> Column:
         return _serve(free, party, layout)
 
+    def serve_block(free: Column, block: Column) -> Column:
+        return F.aggregate(block, free, serve)
+
     starts = F.sequence(F.lit(1), F.size("parties"), F.lit(BLOCK_SIZE))
     blocks = F.transform(starts, lambda start: F.slice("parties", start, BLOCK_SIZE))
     turns = (
-        flights.select(*BOOKED_FLIGHT, _turns(blocks, F.array(*left), lambda free, block: F.aggregate(block, free, serve)))
+        flights.select(*BOOKED_FLIGHT, _turns(blocks, F.array(*left), serve_block))
         .select(*BOOKED_FLIGHT, _turns(F.col("item"), F.col("free"), serve))
         .select(*BOOKED_FLIGHT, "item.*", *(F.col("free")[level].alias(name) for level, name in enumerate(left)))
     )

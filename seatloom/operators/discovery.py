@@ -154,9 +154,8 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         for position in range(len(columns)):
             codes = codes[np.argsort(codes[:, position], kind="stable")]
             same = codes[1:] == codes[:-1]
-            as_bytes = pa.FixedSizeBinaryArray.from_buffers(pa.binary(len(columns)), len(same), [None, pa.py_buffer(same.tobytes())])
-            patterns.update(as_bytes.unique().to_pylist())
-        agreed = [[position for position, same in enumerate(pattern) if same] for pattern in patterns]
+            patterns.update(same.view(f"V{len(columns)}").ravel().tolist())
+        agreed = [[position for position, equal in enumerate(pattern) if equal] for pattern in patterns]
         yield pa.record_batch({"agreed": pa.array(agreed, pa.list_(pa.int32()))})
 
 
@@ -167,14 +166,16 @@ def _counterexamples(rows: DataFrame, claims: list[Dependency], claims_are_keys:
     suspects. The rows of those groups are then compared by value and at full width.
     """
     group = F.xxhash64("no", "key").alias("group")
-    narrow = stack_projections(rows, [{"key": claim.lhs, "value": () if claims_are_keys else claim.rhs} for claim in claims])
+    projections = [{"key": claim.lhs, "value": () if claims_are_keys else claim.rhs} for claim in claims]
+    narrow = stack_projections(rows, projections)
     mixed = F.count("*") > 1 if claims_are_keys else F.min("value") != F.max("value")
     suspects = materialize(narrow.groupBy(group).agg(mixed.alias("mixed")).where("mixed").select("group"))
     if suspects.isEmpty():
         return set()
 
     wide = stack_dependencies(rows, [Dependency(claim.lhs, tuple(rows.columns)) for claim in claims])
-    groups = group_by_determinant(lookup(wide.withColumn("group", group), suspects, ["group"], "left_semi").drop("group"))
+    suspected = lookup(wide.withColumn("group", group), suspects, ["group"], "left_semi")
+    groups = group_by_determinant(suspected.drop("group"))
     failures = groups.select("no", "varying", F.explode("varying").alias("position"))
     narrowest = failures.groupBy("no", "position").agg(F.min_by("varying", F.size("varying")).alias("varying"))
     everything = (1 << len(rows.columns)) - 1

@@ -57,8 +57,8 @@ def match_travellers(bookings: DataFrame) -> DataFrame:
         profiles.where(all_present([*full_name, "age"])).select("node", F.array(*full_name, "age").alias("key")),
         _links_despite(profiles, "firstname", ["lastname", "address", "age"], _misspellings),
         _links_despite(profiles, "lastname", ["firstname", "address", "age"], _misspellings),
-        _links_despite(profiles, "age", [*full_name, "address"], lambda age: F.array(age, (age.cast("int") + 1).cast("string"))),
-        _links_despite(profiles, "age", full_name, lambda age: F.array(age)),
+        _links_despite(profiles, "age", [*full_name, "address"], _now_and_next_year),
+        _links_despite(profiles, "age", full_name, F.array),
     ]
     links = union_all(rule.withColumn("key", F.array_prepend("key", str(number))) for number, rule in enumerate(rules))
     grouped = profiles.join(connected_groups(materialize(links)), "node", "left")
@@ -100,6 +100,10 @@ def _misspellings(name: Column) -> Column:
     return F.when(length >= MIN_FUZZY_LENGTH, F.array_distinct(shortened)).otherwise(F.array(name))
 
 
+def _now_and_next_year(age: Column) -> Column:
+    return F.array(age, (age.cast("int") + 1).cast("string"))
+
+
 def _links_despite(
     profiles: DataFrame, trait: str, agreeing: Sequence[str], variants: Callable[[Column], Column]
 ) -> DataFrame:

@@ -39,7 +39,8 @@ class Predictions:
 
 def predict_checkin(bookings: DataFrame, checkins: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Predictions:
     """For each booking with check-in rows: the `label` (most of them checked in) and its predicted `probability`."""
-    labels = checkins.groupBy("passenger_id").agg((2 * F.count_if("check_in") > F.count("*")).cast("int").alias("label"))
+    mostly_in = 2 * F.count_if("check_in") > F.count("*")
+    labels = checkins.groupBy("passenger_id").agg(mostly_in.cast("int").alias("label"))
     traits = _booking_traits() | {"class_level": _class_level(layout)}
     examples = _examples(bookings.join(labels, "passenger_id"), traits)
     model, tested = _fit_classifier(examples, list(traits), n_labels=2)
@@ -47,12 +48,8 @@ def predict_checkin(bookings: DataFrame, checkins: DataFrame, layout: Layout = S
     evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
     n_by_label = dict(tested.groupBy("label").sum("count").collect())
     area = evaluator.evaluate(tested) if len(n_by_label) == 2 else None
-    rows = model.transform(examples).select(
-        "passenger_id",
-        "held_out",
-        F.col("label").cast("boolean"),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
-    )
+    probability = F.col("chances")[1].alias("probability")
+    rows = _score(model, examples).select("passenger_id", "held_out", F.col("label").cast("boolean"), probability)
     return Predictions(rows, {"n_held_out": sum(n_by_label.values()), "area_under_roc": area})
 
 
@@ -62,23 +59,15 @@ def impute_class(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Predi
     examples = _examples(bookings.withColumn("label", _class_level(layout)), traits)
     model, tested = _fit_classifier(examples.where(F.isnotnull("label")), list(traits), len(layout.classes))
 
-    chances = vector_to_array(F.col("probability"))
-    losses = tested.groupBy("label").agg(F.sum("count"), F.sum(-F.log(chances[F.col("label")]) * F.col("count"))).collect()
-    n_tested = sum(n for _, n, _ in losses)
-    quality = {
-        "n_held_out": n_tested,
-        "log_loss": sum(loss for _, _, loss in losses) / n_tested if losses else None,
-        "log_loss_of_class_shares": sum(n * math.log(n_tested / n) for _, n, _ in losses) / n_tested if losses else None,
-    }
     role = F.when(F.isnull("label"), "unknown").when(F.col("held_out"), "test").otherwise("train")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    rows = model.transform(examples).withColumn("chances", chances).select(
+    rows = _score(model, examples).select(
         "passenger_id",
         role.alias("role"),
         *(F.col("chances")[level].alias(f"p_{name}") for level, name in enumerate(layout.classes)),
         F.element_at(F.lit(layout.classes), likeliest).alias("predicted_class"),
     )
-    return Predictions(rows, quality)
+    return Predictions(rows, _log_losses(tested))
 
 
 def forecast_demand(bookings: DataFrame, horizon_days: int = FORECAST_DAYS) -> Predictions:
@@ -102,8 +91,12 @@ def forecast_demand(bookings: DataFrame, horizon_days: int = FORECAST_DAYS) -> P
     routes = history.groupBy(*_ROUTE, "regular").agg(
         _median(F.log("n_bookings") - season).alias("level"), F.count("*").alias("n_flights")
     )
-    newcomers = (_median(F.when((F.col("n_flights") == 1) & (F.col("regular") == flag), F.col("level"))) for flag in (True, False))
-    if_regular, if_not, overall = routes.agg(*newcomers, _median(F.col("level"))).first()
+    seen_once = F.when(F.col("n_flights") == 1, F.col("level"))
+    if_regular, if_not, overall = routes.agg(
+        _median(F.when(F.col("regular"), seen_once)),
+        _median(F.when(~F.col("regular"), seen_once)),
+        _median(F.col("level")),
+    ).first()
     level = F.coalesce("level", F.when(F.col("regular"), if_regular).otherwise(if_not), F.lit(overall or 0.0))
     rows = materialize(
         flights.join(routes, [*_ROUTE, "regular"], "left").select(
@@ -130,7 +123,10 @@ def _seasonal_effect(history: DataFrame) -> Column:
     """The learned effect of `travel_date` on log demand: a flight's usual distance from its route's median."""
     usual = history.groupBy(_ROUTE).agg(F.median(F.log("n_bookings")).alias("usual"), F.count("*").alias("n"))
     distances = history.join(usual.where("n > 1"), _ROUTE).withColumn("distance", F.log("n_bookings") - F.col("usual"))
-    periods = [F.concat(F.lit("weekday "), F.dayofweek("travel_date")), F.concat(F.lit("month "), F.month("travel_date"))]
+    periods = [
+        F.concat(F.lit("weekday "), F.dayofweek("travel_date")),
+        F.concat(F.lit("month "), F.month("travel_date")),
+    ]
     effects = (
         distances.where(F.abs("distance") < OUTLIER_DISTANCE)
         .select(F.explode(F.array(*periods)).alias("period"), "distance")
@@ -177,4 +173,23 @@ def _fit_classifier(examples: DataFrame, traits: list[str], n_labels: int) -> tu
         LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(union_all([cells.where("NOT held_out"), prior]))
-    return model, model.transform(cells.where("held_out"))
+    return model, _score(model, cells.where("held_out"))
+
+
+def _score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Add `chances`, the probability of each label."""
+    return model.transform(examples).withColumn("chances", vector_to_array(F.col("probability")))
+
+
+def _log_losses(tested: DataFrame) -> dict[str, float | None]:
+    """The model's log loss on weighted examples, next to that of always predicting their class shares."""
+    loss = -F.log(F.get("chances", "label")) * F.col("count")
+    per_class = tested.groupBy("label").agg(F.sum("count").alias("n"), F.sum(loss).alias("loss")).collect()
+    n_tested = sum(row.n for row in per_class)
+    if not n_tested:
+        return {"n_held_out": 0, "log_loss": None, "log_loss_of_class_shares": None}
+    return {
+        "n_held_out": n_tested,
+        "log_loss": sum(row.loss for row in per_class) / n_tested,
+        "log_loss_of_class_shares": sum(row.n * math.log(n_tested / row.n) for row in per_class) / n_tested,
+    }

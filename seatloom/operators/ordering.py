@@ -19,6 +19,7 @@ from seatloom.session import shuffle_partitions
 # Several ranges per task even out the hashing of ranges to tasks.
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
+MIN_RANGE_ROWS = 256
 SAMPLES_PER_RANGE = 16
 
 
@@ -70,7 +71,7 @@ def queue_head(
         ranked = queue.withColumn("demand_ahead", F.sum(size).over(so_far) - size)
         return ranked.where(F.col("demand_ahead") < room)
 
-    lane = F.pmod(F.xxhash64(*order_by), F.lit(_n_ranges(rows.sparkSession)))
+    lane = F.pmod(F.xxhash64(*order_by), F.lit(_max_ranges(rows.sparkSession)))
     return head(head(rows, *within, lane), *within)
 
 
@@ -129,15 +130,16 @@ class _Ranges:
         return all_of(point[name].eqNullSafe(F.col(name)) for name in self._within)
 
 
-def _n_ranges(spark: SparkSession) -> int:
-    """A power of two, at least 2."""
-    return 1 << (min(RANGES_PER_PARTITION * shuffle_partitions(spark), MAX_RANGES) - 1).bit_length()
+def _max_ranges(spark: SparkSession) -> int:
+    return min(RANGES_PER_PARTITION * shuffle_partitions(spark), MAX_RANGES)
 
 
 def _split_points(keys: DataFrame) -> list[Sequence[str | None]]:
-    """Sorted keys, as text, that cut the rows into `_n_ranges` ranges of similar size. Keys may repeat."""
-    n_ranges = _n_ranges(keys.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(keys.count(), 1))
+    """Sorted keys, as text, that cut the rows into ranges of similar size. The ranges number a power of two."""
+    n_rows = max(keys.count(), 1)
+    wanted = max(min(_max_ranges(keys.sparkSession), n_rows // MIN_RANGE_ROWS), 2)
+    n_ranges = 1 << (wanted - 1).bit_length()
+    fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("keys"))
 
     def point(number: Column) -> Column:

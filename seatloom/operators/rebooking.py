@@ -5,6 +5,7 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seatloom.cabins import STANDARD_LAYOUT, Layout
 from seatloom.operators.allocation import QUEUE_ORDER, seat_requests, seats_granted
@@ -41,7 +42,7 @@ def rebook(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
             flights.where("spare > 0").select(*BOOKED_FLIGHT, "flight_no", "spare"),
         ]
     )
-    moves = events.groupBy(*_ROUTE).applyInArrow(_settle_route, "passenger_id bigint, new_travel_date date, round_no int")
+    moves = events.groupBy(*_ROUTE).applyInArrow(_settle_route, from_arrow_schema(_MOVES))
     return unseated.select("passenger_id", "travel_date").join(moves, "passenger_id", "left")
 
 

@@ -10,12 +10,13 @@ from seatloom.functions.columns import is_true
 from seatloom.functions.parsing import parse_field
 from seatloom.functions.text import empty_to_null
 from seatloom.operators.ordering import number_rows
-from seatloom.schema import PASSENGERS, RECORD_COLUMNS
+from seatloom.schema import BOOKING_FIELDS, RECORD_COLUMNS, Field
 
 # Nine digits always fit an int.
 MAX_DIGITS = 9
+PROBLEMS = Field("problems", "array<struct<field_name: string, problem: string, raw_value: string>>")
 
-_FIELDS = dict(zip(RECORD_COLUMNS, PASSENGERS.fields[1:], strict=True))
+_FIELDS = dict(zip(RECORD_COLUMNS, BOOKING_FIELDS, strict=True))
 
 
 def typed_value(column: str) -> Column:

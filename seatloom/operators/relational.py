@@ -10,6 +10,8 @@ from seatloom.session import shuffle_partitions
 
 # Keys below this share are left to adaptive execution, which keeps the list of salted keys short.
 MIN_HOT_SHARE = 0.001
+# The sample only decides how rows are spread over tasks; it never changes a result.
+HOT_KEY_SAMPLE = 0.01
 # Spark makes no split smaller than this, so a scan of less per core leaves cores idle.
 MIN_SPLIT_BYTES = 4 << 20
 
@@ -60,14 +62,14 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], p
     return rows.groupBy(*key).agg(picked).select(*key, "_picked.*").select(*map(quoted, rows.columns))
 
 
-def in_hot_group(rows: DataFrame, key: Sequence[str], share: float) -> Column:
-    """A condition that is true for every key holding more than `share` of the rows, and for a few others.
-
-    It costs one pass with a frequent-items sketch, which keeps at most 1 / `share` key hashes.
-    """
+def _is_hot(rows: DataFrame, key: Sequence[str], share: float) -> Column:
+    """A condition that is true for the keys, at most 1 / `share`, that hold that share of a sample of the rows."""
     key_hash = f"xxhash64({', '.join(map(quoted, key))})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).collect()[0][0]
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
+    threshold = max(share * largest.pop(None, 0), 2)
+    hot = [str(found) for found, count in largest.items() if count >= threshold]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -89,7 +91,7 @@ def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(key), how)
     n_salts = shuffle_partitions(rows.sparkSession)
-    hot = in_hot_group(rows, key, max(0.25 / n_salts, MIN_HOT_SHARE))
+    hot = _is_hot(rows, key, max(0.25 / n_salts, MIN_HOT_SHARE))
     salt = F.when(hot, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(n_salts))).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).join(details.withColumn("_salt", all_salts), [*key, "_salt"], how)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatloom.cabins import STANDARD_LAYOUT, Layout
 from seatloom.functions.columns import add_up, all_present
 from seatloom.functions.seats import label_order, per_cabin
-from seatloom.operators.allocation import cabin_shares, seat_requests
+from seatloom.operators.allocation import cabin_shares, seat_requests, take_columns
 from seatloom.operators.inventory import match_flights
 from seatloom.operators.ordering import number_rows
 from seatloom.operators.relational import flag_members, lookup, union_all
@@ -40,7 +40,7 @@ def flight_sales(
     """Per stored flight: its bookings, the seats `allocation` sold per class, and the seats it could not give."""
     sold = [f"sold_{name}" for name in layout.classes]
     demand = match_flights(flight_demand(bookings, layout), flights).select("flight_id", "n_bookings", "seats_wanted")
-    sales = allocation.groupBy("flight_id").agg(*(F.sum(f"take_{name}").alias(f"sold_{name}") for name in layout.classes))
+    sales = allocation.groupBy("flight_id").sum(*take_columns(layout)).toDF("flight_id", *sold)
     totals = flights.select("flight_id").join(demand, "flight_id", "left").join(sales, "flight_id", "left").fillna(0)
     n_unseated = F.col("seats_wanted") - add_up(map(F.col, sold))
     return totals.select("flight_id", "n_bookings", *sold, n_unseated.alias("n_unseated"))
@@ -84,7 +84,8 @@ def top_routes(bookings: DataFrame, n: int) -> DataFrame:
     ranking = Window.partitionBy("travel_month").orderBy(F.desc("seats_wanted"), "source", "dest")
     leaders = demand.withColumn("route_rank", F.row_number().over(ranking)).where(F.col("route_rank") <= n)
     share = (F.col("seats_wanted") / F.col("month_total")).alias("share")
-    return leaders.join(months, "travel_month").select("travel_month", "route_rank", "source", "dest", "seats_wanted", share)
+    ranked = leaders.join(months, "travel_month")
+    return ranked.select("travel_month", "route_rank", "source", "dest", "seats_wanted", share)
 
 
 def cabin_load_factors(
@@ -143,7 +144,9 @@ def flight_manifests(
 
 def checkin_rates(checkins: DataFrame, flights: DataFrame) -> DataFrame:
     """Per origin and travel month: check-in rows, the share checked in, and those dated before or after travel."""
-    daily = checkins.groupBy("flight_id", "check_in_date").agg(F.count("*").alias("n"), F.count_if("check_in").alias("n_in"))
+    daily = checkins.groupBy("flight_id", "check_in_date").agg(
+        F.count("*").alias("n"), F.count_if("check_in").alias("n_in")
+    )
 
     def checked_in(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("n_in")).otherwise(0))

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import all_present, quoted, sql_text
-from seatloom.operators.relational import in_hot_group, spread
+from seatloom.operators.relational import spread
 from seatloom.operators.reports import roll_up_routes
 
-# HyperLogLog with 2^15 registers: a standard error of 0.6%.
-HLL_BITS = 15
+# HyperLogLog with 2^14 registers: a standard error of 0.8%.
+HLL_BITS = 14
+# The sketches of a large scan are too many for one task, so this many merge them first.
+MERGE_TASKS = 512
+COUNT_BUCKETS = 4_096
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY of a group's rows.
 QUANTILE_ACCURACY = 1_000
 
@@ -31,7 +34,8 @@ def route_travellers(bookings: DataFrame) -> DataFrame:
 def quantiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
     """Per `key` and `pct`: the group's exact size `n_rows`, and the `estimate`, which is one of its values."""
     estimates = F.percentile_approx(value, [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-    groups = rows.where(all_present([key, value])).groupBy(key).agg(F.count("*").alias("n_rows"), estimates.alias("all"))
+    complete = rows.where(all_present([key, value]))
+    groups = complete.groupBy(key).agg(F.count("*").alias("n_rows"), estimates.alias("all"))
     per_percent = F.inline(F.arrays_zip(F.lit(list(percents)), "all")).alias("pct", "estimate")
     return groups.select(key, "n_rows", per_percent).select(key, "pct", "n_rows", "estimate")
 
@@ -39,12 +43,14 @@ def quantiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) ->
 def heavy_groups(rows: DataFrame, key: Sequence[str], share: float) -> DataFrame:
     """The keys that hold at least `share` of the rows, with `n_rows`.
 
-    A sketch names a short list of suspects and a second pass counts only those, so the many light keys are
-    never shuffled.
+    A first pass counts rows in a fixed number of hash buckets. A heavy key lies in a heavy bucket, so the second
+    pass counts only the keys of those few buckets, and the many light keys are never shuffled.
     """
-    suspects = rows.where(in_hot_group(rows, key, share / 2))
-    counted = suspects.groupBy(*key).agg(F.count("*").alias("n_rows"))
-    return counted.where(F.col("n_rows") / max(rows.count(), 1) >= share)
+    bucket = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(COUNT_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = max(sum(sizes.values()), 1)
+    suspects = rows.where(bucket.isin([number for number, size in sizes.items() if size / total >= share]))
+    return suspects.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") / total >= share)
 
 
 def screen_keys(rows: DataFrame, max_columns: int = 2, key_percent: int = 90) -> DataFrame:
@@ -58,13 +64,18 @@ def screen_keys(rows: DataFrame, max_columns: int = 2, key_percent: int = 90) ->
     hashed = spread(rows).selectExpr(
         *(f"xxhash64(isnull({quoted(name)}), {quoted(name)}) AS h{index}" for index, name in enumerate(names))
     )
-
-    def estimate(members: Sequence[int]) -> str:
-        label = sql_text(",".join(names[index] for index in members))
-        sketch = f"hll_sketch_agg(xxhash64({', '.join(f'h{index}' for index in members)}), {HLL_BITS})"
-        return f"struct({label} AS column_names, hll_sketch_estimate({sketch}) AS estimate)"
-
-    totals = hashed.selectExpr("count(*) AS n_rows", f"array({', '.join(map(estimate, sets))}) AS estimates")
+    sketches = (
+        f"hll_sketch_agg(xxhash64({', '.join(f'h{index}' for index in members)}), {HLL_BITS})" for members in sets
+    )
+    partial = hashed.groupBy(F.spark_partition_id() % MERGE_TASKS).agg(
+        F.count("*").alias("n"), F.expr(f"array({', '.join(sketches)}) AS sketches")
+    )
+    estimates = (
+        f"struct({sql_text(','.join(names[index] for index in members))} AS column_names,"
+        f" hll_sketch_estimate(hll_union_agg(sketches[{number}])) AS estimate)"
+        for number, members in enumerate(sets)
+    )
+    totals = partial.selectExpr("coalesce(sum(n), 0) AS n_rows", f"array({', '.join(estimates)}) AS estimates")
     approx_distinct = F.least("estimate", "n_rows")
     return totals.select("n_rows", F.inline("estimates")).select(
         "column_names",

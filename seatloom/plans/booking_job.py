@@ -43,6 +43,11 @@ def book_and_normalize(
     return run_normalization_job(spark, output, output, database)
 
 
+def book_feed(warehouse: Warehouse, feed: DataFrame, airports: DataFrame | None = None) -> list[str]:
+    """`book_records` for feed records, of which one that was delivered twice counts once."""
+    return book_records(warehouse, feed.distinct(), ["record_id"], airports)
+
+
 def book_records(
     warehouse: Warehouse,
     records: DataFrame,
@@ -52,7 +57,7 @@ def book_records(
 ) -> list[str]:
     """Run the stages that follow staging, and return the names of the tables that were reused.
 
-    `order_by` identifies a record and sets the order of booking ids; a record delivered twice counts once.
+    `order_by` must identify a record. It sets the order of the booking ids.
     """
     read = warehouse.read
 
@@ -62,7 +67,7 @@ def book_records(
     # Seats come after reservations, so that the largest table is written once, with its final flags.
     stages = {
         **({} if airports is None else {AIRPORTS: lambda: airports}),
-        PASSENGERS: lambda: number_bookings(materialize(records.distinct()), order_by),
+        PASSENGERS: lambda: number_bookings(materialize(records), order_by),
         FLIGHTS: lambda: derive_flights(read(PASSENGERS), layout),
         RESERVATIONS: reservations,
         SEATS: lambda: flag_reserved(full_cabins(read(FLIGHTS), layout), read(RESERVATIONS)),

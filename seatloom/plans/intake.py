@@ -12,13 +12,14 @@ from seatloom.plans.table_changes import append_missing, highest_key, insert_row
 from seatloom.schema import (
     AIRPORTS,
     BOOKED_FLIGHT,
+    BOOKING_FIELDS,
     FLIGHTS,
     OPERATIONAL_TABLES,
     PASSENGERS,
     STAGED_RECORDS,
     STORED_FLIGHT,
-    Field,
     TableSpec,
+    fields,
 )
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently
@@ -26,13 +27,12 @@ from seatloom.sources.code_lists import read_airport_codes
 from seatloom.sources.warehouse import Warehouse
 from seatloom.sources.workbooks import booking_records, malformed_workbooks, read_workbooks
 
-_PASSENGER_ID, *_BOOKING_FIELDS = PASSENGERS.fields
-_RECORD_ID = Field("record_id", "bigint")
+_IDS = fields(passenger_id="bigint", record_id="bigint")
 
 # The passengers table of a warehouse that is filled from the feed alone: each booking names its record.
-FED_PASSENGERS = TableSpec(PASSENGERS.name, (_PASSENGER_ID, _RECORD_ID, *_BOOKING_FIELDS))
+FED_PASSENGERS = TableSpec(PASSENGERS.name, _IDS + BOOKING_FIELDS)
 # Which record became which booking, where the passengers table does not say.
-DELIVERED_RECORDS = TableSpec("delivered_records", (_PASSENGER_ID, _RECORD_ID))
+DELIVERED_RECORDS = TableSpec("delivered_records", _IDS)
 
 
 def load_airports(warehouse: Warehouse, path: str) -> DataFrame:
@@ -104,7 +104,8 @@ def append_delivery(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     bookings = materialize(type_records(records).join(delivered.read(), "record_id"))
     passengers.append(bookings.join(passengers.read(), "passenger_id", "left_anti"))
     added = add_missing_flights(warehouse, bookings).select("flight_id", F.lit(True).alias("added"))
-    matched = match_flights(bookings.select("record_id", "passenger_id", *BOOKED_FLIGHT), warehouse.read(FLIGHTS), "left")
+    routes = bookings.select("record_id", "passenger_id", *BOOKED_FLIGHT)
+    matched = match_flights(routes, warehouse.read(FLIGHTS), "left")
     new_flight = F.when(F.isnotnull("flight_id"), F.isnotnull("added")).alias("new_flight")
     return lookup(matched, added, ["flight_id"], "left").select("record_id", "passenger_id", "flight_id", new_flight)
 

@@ -3,6 +3,7 @@
 Every output is skipped if it is finished and has rows, so a job that broke off is simply run again.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from seatloom.sources.datasets import load_all
 from seatloom.sources.folders import Folder
 from seatloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 SOURCE_TABLES = (SEATS, FLIGHTS, RESERVATIONS, PASSENGERS)
 
 
@@ -36,7 +39,8 @@ def run_normalization_job(spark: SparkSession, tables_dir: str, output: str, dat
         # The export has no repeated rows. Its Parquet copy spares five scans from parsing all of the CSV.
         wide = materialize(spread(export))
         checks, forms = validate_with_normal_forms(wide, DECLARED_KEY, DECLARED_DEPENDENCIES)
-        warehouse.store_all({"export_columns": describe_columns(wide), "dependency_checks": checks, "normal_forms": forms})
+        reports = {"export_columns": describe_columns(wide), "dependency_checks": checks, "normal_forms": forms}
+        warehouse.store_all(reports)
         split_export(warehouse, wide)
     load_split(warehouse)
     return warehouse
@@ -94,4 +98,6 @@ def load_received_csv(warehouse: Warehouse, folder: str) -> None:
         return spec.name, n_loaded, records.count() - n_loaded
 
     counts = map_concurrently(spark, load, NORMALIZED_TABLES)
+    for count in counts:
+        logger.info("%s: %d records loaded, %d skipped", *count)
     warehouse.store("load_report", small_frame(spark, counts, "table_name string, n_loaded bigint, n_skipped bigint"))

@@ -77,7 +77,10 @@ def run_statements(warehouse: Warehouse, specs: Sequence[TableSpec], statements:
             # A projection, unlike a bare file scan, cannot be written to behind the table's back.
             table.read().select("*").createOrReplaceTempView(name)
         try:
-            outcomes.append(_read(private.spark, tables, statement) if kind == "select" else _change(tables, kind, statement))
+            if kind == "select":
+                outcomes.append(_read(private.spark, tables, statement))
+            else:
+                outcomes.append(_change(tables, kind, statement))
         except (PySparkException, Py4JJavaError, ValueError) as error:
             message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
             logger.warning("Statement %d failed: %s", number, message)

@@ -1,6 +1,15 @@
 """DuckDB statements of the queries in `allocation`."""
 
-from seatloom.queries.shared_sql import CHANGED_PASSENGERS, LATEST_CHANGES, SEAT_PLAN, UNSOLD_SEATS, allocation, servable, standard_allocation, tickets
+from seatloom.queries.shared_sql import (
+    CHANGED_PASSENGERS,
+    LATEST_CHANGES,
+    SEAT_PLAN,
+    UNSOLD_SEATS,
+    allocation,
+    servable,
+    standard_allocation,
+    tickets,
+)
 
 _FLIGHTS_IN_USE = """
     SELECT origin AS source, destination AS dest, * FROM flights

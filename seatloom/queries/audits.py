@@ -48,7 +48,8 @@ def find_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport codes in bookings that the code file does not list."""
-    return audits.unknown_airports(load(spark, data_dir, PASSENGERS), airport_codes(load(spark, data_dir, AIRPORT_LINES)))
+    airports = airport_codes(load(spark, data_dir, AIRPORT_LINES))
+    return audits.unknown_airports(load(spark, data_dir, PASSENGERS), airports)
 
 
 def seat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

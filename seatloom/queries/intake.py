@@ -43,7 +43,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports table as loaded from the code file: its distinct lines without surrounding white space."""
-    return intake.load_airports(Warehouse.temporary(spark), archives.restore_lines(load(spark, data_dir, AIRPORT_LINES)))
+    folder = archives.restore_lines(load(spark, data_dir, AIRPORT_LINES))
+    return intake.load_airports(Warehouse.temporary(spark), folder)
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def create_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = load_all(spark, data_dir, *(spec for spec in OPERATIONAL_TABLES if spec != AIRPORTS))
     dump[AIRPORTS.name] = code_lists.airport_codes(load(spark, data_dir, AIRPORT_LINES))
     intake.restore_dump(warehouse, dump)
-    return union_all(default_usage(spark.table(warehouse.table(spec).catalog_name), spec) for spec in OPERATIONAL_TABLES)
+    tables = map(warehouse.table, OPERATIONAL_TABLES)
+    return union_all(default_usage(spark.table(table.catalog_name), table.spec) for table in tables)
 
 
 def booking_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,5 +65,7 @@ def _column_summary(table: str, number: int, name: str) -> str:
 
 
 CREATE_OPERATIONAL_TABLES = f"WITH airports AS ({AIRPORT_CODES}) " + union(
-    _column_summary(spec.name, number, name) for spec in OPERATIONAL_TABLES for number, name in enumerate(spec.columns, 1)
+    _column_summary(spec.name, number, name)
+    for spec in OPERATIONAL_TABLES
+    for number, name in enumerate(spec.columns, 1)
 )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from seatloom.operators import decomposition, wide_table
 from seatloom.operators.dependencies import Dependency, as_relation
 from seatloom.operators.relational import union_all
-from seatloom.operators.wide_table import DECLARED_DEPENDENCIES, DECLARED_KEY, FLIGHT_DEPENDENCY, PASSENGER_DEPENDENCY, RESERVATION_DEPENDENCY
+from seatloom.operators.wide_table import (
+    DECLARED_DEPENDENCIES,
+    DECLARED_KEY,
+    FLIGHT_DEPENDENCY,
+    PASSENGER_DEPENDENCY,
+    RESERVATION_DEPENDENCY,
+)
 from seatloom.plans import booking_job, normalization_job, restructuring, sql
 from seatloom.schema import (
     BOOKING_WORKBOOKS,
@@ -66,7 +72,8 @@ def normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four normalized tables as loaded from received CSV files, with `table_name` and `row_key`."""
     warehouse = Warehouse.temporary(spark, in_catalog=True)
-    normalization_job.load_received_csv(warehouse, archives.restore_csv_files(load(spark, data_dir, CSV_FILES), by_target=True))
+    folder = archives.restore_csv_files(load(spark, data_dir, CSV_FILES), by_target=True)
+    normalization_job.load_received_csv(warehouse, folder)
     parts = (
         warehouse.read(spec).withColumns({"table_name": F.lit(spec.name), "row_key": F.col(spec.key)})
         for spec in NORMALIZED_TABLES
@@ -107,8 +114,8 @@ def sql_route_occupancy(spark: SparkSession, data_dir: str, question: str = ROUT
 
 def split_multivalued_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child table that takes the comma-separated items of each address out of the bookings."""
-    bookings = load(spark, data_dir, PASSENGERS)
-    return restructuring.move_to_child_table(Warehouse.temporary(spark), PASSENGERS.name, bookings, PASSENGERS.key, "address")
+    warehouse, bookings = Warehouse.temporary(spark), load(spark, data_dir, PASSENGERS)
+    return restructuring.move_to_child_table(warehouse, PASSENGERS.name, bookings, PASSENGERS.key, "address")
 
 
 def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:

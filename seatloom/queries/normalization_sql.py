@@ -7,7 +7,8 @@ from seatloom.schema import SEAT_EXPORT
 _PERSON = "firstname, lastname, address, age, booking_secs, npass, requested_class"
 _EXPORT_COLUMNS = ", ".join(SEAT_EXPORT.columns)
 _WITHOUT_EMPTY_TEXT = ", ".join(
-    f"nullif({field.name}, '') AS {field.name}" if field.type == "string" else field.name for field in SEAT_EXPORT.fields
+    f"nullif({field.name}, '') AS {field.name}" if field.type == "string" else field.name
+    for field in SEAT_EXPORT.fields
 )
 
 EXPORT_WIDE_TABLE = f"""

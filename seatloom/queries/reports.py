@@ -76,4 +76,5 @@ def approx_booking_time_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_heavy_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that draw at least one percent of all bookings."""
     bookings = load(spark, data_dir, PASSENGERS).where(all_present(BOOKED_FLIGHT))
-    return sketches.heavy_groups(bookings, BOOKED_FLIGHT, HEAVY_FLIGHT_SHARE).withColumnRenamed("n_rows", "approx_bookings")
+    heavy = sketches.heavy_groups(bookings, BOOKED_FLIGHT, HEAVY_FLIGHT_SHARE)
+    return heavy.withColumnRenamed("n_rows", "approx_bookings")

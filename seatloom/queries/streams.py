@@ -55,7 +55,8 @@ def stream_passenger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_checkin_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight, the reserved seats that have checked in and those that are outstanding."""
-    job = CheckinProgress(Warehouse.temporary(spark), load(spark, data_dir, RESERVATIONS), load(spark, data_dir, FLIGHTS))
+    reservations, flights = load(spark, data_dir, RESERVATIONS), load(spark, data_dir, FLIGHTS)
+    job = CheckinProgress(Warehouse.temporary(spark), reservations, flights)
     return replay_rows(job, load(spark, data_dir, CHECKINS))
 
 

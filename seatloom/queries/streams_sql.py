@@ -1,7 +1,14 @@
 """DuckDB statements of the final results of the queries in `streams`."""
 
 from seatloom.operators.wide_table import DECLARED_DEPENDENCIES
-from seatloom.queries.shared_sql import CHANGED_PASSENGERS, FEED_AS_PASSENGERS, TYPED_FEED, servable, standard_allocation, union
+from seatloom.queries.shared_sql import (
+    CHANGED_PASSENGERS,
+    FEED_AS_PASSENGERS,
+    TYPED_FEED,
+    servable,
+    standard_allocation,
+    union,
+)
 
 STREAM_LOAD_BOOKINGS = servable(f"({TYPED_FEED})")
 

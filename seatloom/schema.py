@@ -34,11 +34,16 @@ class TableSpec:
 
     def project(self, name: str, *columns: str) -> "TableSpec":
         """The definition of a table that holds some of this table's columns."""
-        fields = {field.name: field for field in self.fields}
-        return TableSpec(name, tuple(fields[column] for column in columns))
+        by_name = {field.name: field for field in self.fields}
+        return TableSpec(name, tuple(by_name[column] for column in columns))
 
 
-_BOOKING_FIELDS = (
+def fields(**types: str) -> tuple[Field, ...]:
+    """Plain columns, given as name and type."""
+    return tuple(Field(name, sql_type) for name, sql_type in types.items())
+
+
+BOOKING_FIELDS = (
     Field("firstname", length=50),
     Field("lastname", length=50),
     Field("address", length=255),
@@ -51,7 +56,7 @@ _BOOKING_FIELDS = (
     Field("npass", "int"),
 )
 
-BOOKING_COLUMNS = [field.name for field in _BOOKING_FIELDS]
+BOOKING_COLUMNS = [field.name for field in BOOKING_FIELDS]
 # A staged record is a booking as text. Its time is still a clock reading, not seconds since midnight.
 RECORD_COLUMNS = [name.replace("booking_secs", "booking_time") for name in BOOKING_COLUMNS]
 
@@ -62,7 +67,7 @@ STORED_FLIGHT = ["origin", "destination", "travel_date"]
 PLACE = ["flight_id", "seat_class", "seat_number"]
 
 AIRPORTS = TableSpec("airports", (Field("iata_code"),))
-PASSENGERS = TableSpec("passengers", (Field("passenger_id", "bigint"), *_BOOKING_FIELDS))
+PASSENGERS = TableSpec("passengers", (Field("passenger_id", "bigint"), *BOOKING_FIELDS))
 FLIGHTS = TableSpec(
     "flights",
     (
@@ -147,22 +152,17 @@ RESERVATIONS_NORM = SEAT_EXPORT.project("reservations_norm", "reservation_id", "
 SEATS_NORM = SEAT_EXPORT.project("seats_norm", "seat_id", *PLACE, "is_reserved")
 NORMALIZED_TABLES = (FLIGHTS_NORM, PASSENGERS_NORM, RESERVATIONS_NORM, SEATS_NORM)
 
-BOOKING_FEED = TableSpec(
-    "booking_feed",
-    (Field("record_id", "bigint"), Field("sent_at", "timestamp_ntz"), *map(Field, RECORD_COLUMNS)),
-)
-STAGED_RECORDS = TableSpec(
-    "staged_records", (Field("file_id", "bigint"), Field("row_no", "int"), *map(Field, RECORD_COLUMNS))
-)
+RECORD_FIELDS = tuple(map(Field, RECORD_COLUMNS))
+BOOKING_FEED = TableSpec("booking_feed", fields(record_id="bigint", sent_at="timestamp_ntz") + RECORD_FIELDS)
+STAGED_RECORDS = TableSpec("staged_records", fields(file_id="bigint", row_no="int") + RECORD_FIELDS)
 PASSENGER_CHANGES = TableSpec(
     "passenger_changes",
-    (Field("change_id", "bigint"), Field("changed_at", "timestamp_ntz"), Field("change_kind"), *PASSENGERS.fields),
+    fields(change_id="bigint", changed_at="timestamp_ntz", change_kind="string") + PASSENGERS.fields,
 )
 
 # Archives of received files, with one file or one line per row.
 BOOKING_WORKBOOKS = TableSpec(
-    "booking_workbooks",
-    (Field("file_id", "bigint"), Field("file_name"), Field("received_at", "timestamp_ntz"), Field("content")),
+    "booking_workbooks", fields(file_id="bigint", file_name="string", received_at="timestamp_ntz", content="string")
 )
-CSV_FILES = TableSpec("csv_files", (Field("file_id", "bigint"), Field("target"), Field("content")))
-AIRPORT_LINES = TableSpec("airport_lines", (Field("line_no", "bigint"), Field("line")))
+CSV_FILES = TableSpec("csv_files", fields(file_id="bigint", target="string", content="string"))
+AIRPORT_LINES = TableSpec("airport_lines", fields(line_no="bigint", line="string"))

@@ -9,6 +9,7 @@ from seatloom.sources.file_names import file_id
 
 _DIALECT = {"escape": '"', "multiLine": True, "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
 
+# A field is a quoted part, if it starts with a quote, and then anything up to a comma or a line end.
 _FIELD = r'(?:"[^"]*+"?)*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _TYPE_NAMES = ["empty", "integer", "decimal", "text"]
@@ -50,12 +51,7 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     The types are empty, integer, decimal and text. Spark's CSV reader needs one width for all files, so here
     records and fields are cut out with patterns, which also keeps names exactly as written.
     """
-    files = spark.read.text(path, wholetext=True)
-    records = files.select(file_id(), F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("line", "record"))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    cells = records.select("file_id", "line", F.posexplode(fields).alias("index", "field"))
-    cells = cells.select("file_id", (F.col("index") + 1).alias("column_no"), "line", _unquote(F.col("field")).alias("text"))
-
+    cells = _read_cells(spark, path)
     text, in_body = F.col("text"), F.col("line") > 0
     type_no = (
         F.when(~in_body | (text == ""), 0)
@@ -77,6 +73,18 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     return named.select("file_id", "column_no", "column_name", "n_records", n_missing, "inferred_type")
 
 
+def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Every field's `text`, with its `file_id`, its `column_no` from 1 and its record's `line` from 0."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("line", "record")
+    fields = F.posexplode(F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(file_id(), records)
+        .select("file_id", "line", fields.alias("index", "field"))
+        .select("file_id", "line", (F.col("index") + 1).alias("column_no"), _unquote(F.col("field")).alias("text"))
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

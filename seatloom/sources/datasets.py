@@ -9,9 +9,10 @@ from seatloom.sources.warehouse import Warehouse
 
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One input table with its declared schema."""
-    stored = Warehouse(spark, data_dir).table(spec)
-    if stored.location():
-        return stored.read()
+    warehouse = Warehouse(spark, data_dir)
+    for stored in (warehouse.table(spec), warehouse.csv_table(spec)):
+        if stored.location():
+            return stored.read()
     return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
 
 

@@ -14,15 +14,25 @@ from seatloom.functions.columns import is_true
 from seatloom.functions.seats import per_cabin
 from seatloom.operators.allocation import allocate, is_servable, seat_requests, seats_taken, take_columns
 from seatloom.operators.ordering import queue_head
-from seatloom.operators.records import type_records, typed_value, with_problems
+from seatloom.operators.records import PROBLEMS, type_records, typed_value, with_problems
 from seatloom.operators.relational import union_all
-from seatloom.schema import BOOKED_FLIGHT, BOOKING_COLUMNS, BOOKING_FEED, PASSENGERS
-from seatloom.scratch import materialize
+from seatloom.schema import BOOKED_FLIGHT, BOOKING_FEED, BOOKING_FIELDS, TableSpec, fields
+from seatloom.scratch import cached, materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import KeyedTable, StreamJob
 
-_FLIGHT = "source string, dest string, travel_date date"
 _CABIN = [*BOOKED_FLIGHT, "requested_class"]
+_FLIGHT_FIELDS = fields(source="string", dest="string", travel_date="date")
+_CABIN_FIELDS = _FLIGHT_FIELDS + fields(requested_class="string")
+_ENVELOPE_FIELDS = fields(record_id="bigint", sent_at="timestamp_ntz")
+
+LOADED_BOOKINGS = TableSpec("loaded_bookings", _ENVELOPE_FIELDS + BOOKING_FIELDS)
+QUARANTINED_RECORDS = TableSpec("quarantined_records", (*BOOKING_FEED.fields, PROBLEMS))
+BOOKING_WINDOWS = TableSpec(
+    "booking_windows", fields(window_start="timestamp_ntz", source="string", n_bookings="bigint", seats_wanted="bigint")
+)
+CABIN_QUEUE_HEADS = TableSpec("cabin_queue_heads", _CABIN_FIELDS + _ENVELOPE_FIELDS + fields(npass="int"))
+SELLOUT_ALERTS = TableSpec("sellout_alerts", _CABIN_FIELDS + _ENVELOPE_FIELDS + fields(seats_wanted="bigint"))
 
 
 def servable_bookings(records: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -35,23 +45,24 @@ class BookingLoader(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         typed = type_records(stream.withColumn("record", F.struct("*")))
-        outputs = {
-            "loaded_bookings": servable_bookings(stream),
-            "quarantined_records": with_problems(typed.where(~is_true(is_servable())).select("record.*")),
-        }
+        rejected = with_problems(typed.where(~is_true(is_servable())).select("record.*"))
         return {
-            name: rows.dropDuplicates(["record_id"]).writeStream.format("parquet").option("path", f"{self.warehouse.root}/{name}")
-            for name, rows in outputs.items()
+            spec.name: rows.dropDuplicates(["record_id"]).writeStream.format("parquet").option("path", self._path(spec))
+            for spec, rows in [(LOADED_BOOKINGS, servable_bookings(stream)), (QUARANTINED_RECORDS, rejected)]
         }
 
     def result(self) -> DataFrame:
-        schema = f"record_id bigint, sent_at timestamp_ntz, {PASSENGERS.project('booking', *BOOKING_COLUMNS).ddl}"
-        return self.warehouse.spark.read.schema(schema).parquet(f"{self.warehouse.root}/loaded_bookings")
+        return self._read(LOADED_BOOKINGS)
 
     def quarantine(self) -> DataFrame:
         """The records that cannot be served, as they arrived, with their `problems`."""
-        schema = f"{BOOKING_FEED.ddl}, problems array<struct<field_name: string, problem: string, raw_value: string>>"
-        return self.warehouse.spark.read.schema(schema).parquet(f"{self.warehouse.root}/quarantined_records")
+        return self._read(QUARANTINED_RECORDS)
+
+    def _path(self, spec: TableSpec) -> str:
+        return f"{self.warehouse.root}/{spec.name}"
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        return self.warehouse.spark.read.schema(spec.ddl).parquet(self._path(spec))
 
 
 class FlightDemand(StreamJob):
@@ -59,23 +70,33 @@ class FlightDemand(StreamJob):
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
-        wants = ", ".join(f"want_{name} bigint" for name in layout.classes)
-        schema = f"{_FLIGHT}, n_bookings bigint, {wants}, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, oversold boolean"
-        self._flights = KeyedTable(warehouse, "flight_demand", schema, BOOKED_FLIGHT)
+        measures = fields(
+            n_bookings="bigint",
+            **{f"want_{name}": "bigint" for name in layout.classes},
+            first_sent_at="timestamp_ntz",
+            last_sent_at="timestamp_ntz",
+            oversold="boolean",
+        )
+        self._flights = KeyedTable(warehouse, TableSpec("flight_demand", _FLIGHT_FIELDS + measures), BOOKED_FLIGHT)
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        bookings = servable_bookings(stream, self._layout).select("record_id", "sent_at", *_CABIN, "npass")
         wants = (
             F.sum(F.when(F.col("requested_class") == name, F.col("npass")).otherwise(0)).alias(f"want_{name}")
             for name in self._layout.classes
         )
-        demand = bookings.dropDuplicates(["record_id"]).groupBy(BOOKED_FLIGHT).agg(
-            F.count("*").alias("n_bookings"),
-            *wants,
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-            (F.sum("npass") > self._layout.seats).alias("oversold"),
+        demand = (
+            servable_bookings(stream, self._layout)
+            .select("record_id", "sent_at", *_CABIN, "npass")
+            .dropDuplicates(["record_id"])
+            .groupBy(BOOKED_FLIGHT)
+            .agg(
+                F.count("*").alias("n_bookings"),
+                *wants,
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+                (F.sum("npass") > self._layout.seats).alias("oversold"),
+            )
         )
         return {"flight_demand": demand.writeStream.outputMode("update").foreachBatch(self._flights.upsert)}
 
@@ -88,8 +109,7 @@ class BookingWindows(StreamJob):
 
     def __init__(self, warehouse: Warehouse, days: int = 7):
         super().__init__(warehouse)
-        schema = "window_start timestamp_ntz, source string, n_bookings bigint, seats_wanted bigint"
-        self._windows = KeyedTable(warehouse, "booking_windows", schema, ["window_start", "source"])
+        self._windows = KeyedTable(warehouse, BOOKING_WINDOWS, ["window_start", "source"])
         self._days = days
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -101,7 +121,7 @@ class BookingWindows(StreamJob):
             .agg(F.count("*").alias("n_bookings"), F.sum(F.greatest("npass", F.lit(0))).alias("seats_wanted"))
             .withColumn("window_start", F.col("window.start"))
         )
-        return {"booking_windows": volumes.writeStream.outputMode("update").foreachBatch(self._windows.upsert)}
+        return {BOOKING_WINDOWS.name: volumes.writeStream.outputMode("update").foreachBatch(self._windows.upsert)}
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -116,9 +136,9 @@ class SeatAllocator(StreamJob):
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
-        takes = ", ".join(f"{name} int" for name in take_columns(layout))
-        schema = f"record_id bigint, {_FLIGHT}, booking_secs int, npass int, requested_class string, {takes}"
-        self._allocations = KeyedTable(warehouse, "allocations", schema, ["record_id"])
+        request = fields(record_id="bigint", booking_secs="int", npass="int") + _CABIN_FIELDS
+        spec = TableSpec("allocations", request + fields(**dict.fromkeys(take_columns(layout), "int")))
+        self._allocations = KeyedTable(warehouse, spec, ["record_id"], cluster_by="travel_date")
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -128,15 +148,15 @@ class SeatAllocator(StreamJob):
     def result(self) -> DataFrame:
         return self._allocations.read().select("record_id", *take_columns(self._layout))
 
-    def _revise(self, requests: DataFrame, batch_id: int) -> None:
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
         takes = take_columns(self._layout)
-        once_seated = self._allocations.history().where(seats_taken(self._layout) > 0)
-        rivals = once_seated.join(requests.select(BOOKED_FLIGHT).distinct(), BOOKED_FLIGHT, "left_semi")
-        rivals = rivals.withColumnRenamed("record_id", "passenger_id").select(requests.columns)
-        queue = materialize(requests.union(rivals).distinct())
-        served = allocate(queue, self._layout).select("passenger_id", *takes)
-        decided = queue.join(served, "passenger_id", "left").fillna(0, takes)
-        self._allocations.upsert(decided.withColumnRenamed("passenger_id", "record_id"), batch_id)
+        with cached(batch) as requests:
+            rivals = self._allocations.matching(requests, BOOKED_FLIGHT).where(seats_taken(self._layout) > 0)
+            rivals = rivals.withColumnRenamed("record_id", "passenger_id").select(requests.columns)
+            queue = requests.union(rivals).distinct()
+            served = allocate(queue, self._layout).select("passenger_id", *takes)
+            decided = queue.join(served, "passenger_id", "left").fillna(0, takes)
+            self._allocations.upsert(decided.withColumnRenamed("passenger_id", "record_id"), batch_id)
 
 
 class SelloutAlerts(StreamJob):
@@ -147,26 +167,26 @@ class SelloutAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
-        record = f"{_FLIGHT}, requested_class string, record_id bigint, sent_at timestamp_ntz"
-        self._heads = KeyedTable(warehouse, "cabin_queue_heads", f"{record}, npass int", ["record_id"])
-        self._alerts = KeyedTable(warehouse, "sellout_alerts", f"{record}, seats_wanted bigint", _CABIN)
+        self._heads = KeyedTable(warehouse, CABIN_QUEUE_HEADS, ["record_id"], cluster_by="travel_date")
+        self._alerts = KeyedTable(warehouse, SELLOUT_ALERTS, _CABIN)
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        records = servable_bookings(stream, self._layout).select(*_CABIN, "record_id", "sent_at", "npass")
-        return {"sellout_alerts": records.writeStream.foreachBatch(self._revise)}
+        records = servable_bookings(stream, self._layout).select(CABIN_QUEUE_HEADS.columns)
+        return {SELLOUT_ALERTS.name: records.writeStream.foreachBatch(self._revise)}
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _revise(self, records: DataFrame, batch_id: int) -> None:
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
         seats = per_cabin(F.col("requested_class"), self._layout, lambda cabin: cabin.seats)
-        earlier = self._heads.history().join(records.select(_CABIN).distinct(), _CABIN, "left_semi")
-        queue = records.unionByName(earlier).distinct()
-        heads = materialize(queue_head(queue, F.col("npass"), seats + 1, ["sent_at", "record_id"], _CABIN))
-
-        totals = heads.withColumn("seats_wanted", F.col("demand_ahead") + F.col("npass"))
-        self._alerts.upsert(totals.where(F.col("seats_wanted") > seats), batch_id)
-        joined = heads.join(earlier, "record_id", "left_anti").withColumn("_deleted", F.lit(False))
-        pushed_out = earlier.join(heads, "record_id", "left_anti").distinct().withColumn("_deleted", F.lit(True))
-        self._heads.upsert(union_all([joined, pushed_out]), batch_id)
+        with cached(batch) as records:
+            earlier = self._heads.matching(records, _CABIN)
+            queue = records.unionByName(earlier).distinct()
+            heads = materialize(queue_head(queue, F.col("npass"), seats + 1, ["sent_at", "record_id"], _CABIN))
+
+            totals = heads.withColumn("seats_wanted", F.col("demand_ahead") + F.col("npass"))
+            self._alerts.upsert(totals.where(F.col("seats_wanted") > seats), batch_id)
+            joined = heads.join(earlier, "record_id", "left_anti").withColumn("_deleted", F.lit(False))
+            pushed_out = earlier.join(heads, "record_id", "left_anti").distinct().withColumn("_deleted", F.lit(True))
+            self._heads.upsert(union_all([joined, pushed_out]), batch_id)

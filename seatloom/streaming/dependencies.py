@@ -9,11 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from seatloom.functions.columns import quoted
 from seatloom.operators.dependencies import Dependency
 from seatloom.operators.relational import lookup, require_columns
+from seatloom.schema import TableSpec, fields
 from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import KeyedTable, StreamJob
 
 _ID = ["lhs", "lhs_value"]
+_ID_FIELDS = fields(lhs="string", lhs_value="bigint")
+
+SEEN_VERSIONS = TableSpec("seen_versions", _ID_FIELDS + fields(version="array<string>"))
+DEPENDENCY_CONFLICTS = TableSpec("dependency_conflicts", _ID_FIELDS + fields(attribute="string", n_values="bigint"))
 
 
 class DependencyMonitor(StreamJob):
@@ -32,31 +37,30 @@ class DependencyMonitor(StreamJob):
                 raise ValueError(f"Expected one id column on the left, got {dependency.label!r}")
             known = self._attributes.setdefault(dependency.label, [])
             known.extend(name for name in dependency.rhs if name not in known)
-        ids = "lhs string, lhs_value bigint"
-        self._versions = KeyedTable(warehouse, "seen_versions", f"{ids}, version array<string>", [*_ID, "version"])
-        self._conflicts = KeyedTable(warehouse, "dependency_conflicts", f"{ids}, attribute string, n_values bigint", [*_ID, "attribute"])
+        self._versions = KeyedTable(warehouse, SEEN_VERSIONS, SEEN_VERSIONS.columns, cluster_by="lhs_value")
+        self._conflicts = KeyedTable(warehouse, DEPENDENCY_CONFLICTS, [*_ID, "attribute"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         require_columns(stream, (name for lhs, rhs in self._attributes.items() for name in (lhs, *rhs)))
 
         def sighting(lhs: str) -> Column:
             version = F.array(*(F.col(quoted(name)).cast("string") for name in self._attributes[lhs]))
-            return F.struct(F.lit(lhs).alias("lhs"), F.col(quoted(lhs)).cast("bigint").alias("lhs_value"), version.alias("version"))
+            lhs_value = F.col(quoted(lhs)).cast("bigint")
+            return F.struct(F.lit(lhs).alias("lhs"), lhs_value.alias("lhs_value"), version.alias("version"))
 
         sightings = stream.select(F.inline(F.array(*map(sighting, self._attributes)))).where(F.isnotnull("lhs_value"))
-        return {"dependency_conflicts": sightings.writeStream.foreachBatch(self._revise)}
+        return {DEPENDENCY_CONFLICTS.name: sightings.writeStream.foreachBatch(self._revise)}
 
     def result(self) -> DataFrame:
         return self._conflicts.read()
 
     def _revise(self, sightings: DataFrame, batch_id: int) -> None:
         self._versions.upsert(sightings.distinct(), batch_id)
-        versions = self._versions.history()
-        touched = lookup(versions, self._versions.written_by(batch_id).select(_ID).distinct(), _ID, "left_semi")
+        touched = self._versions.matching(self._versions.written_by(batch_id), _ID)
         mixed = touched.groupBy(_ID).agg((F.min("version") != F.max("version")).alias("mixed")).where("mixed")
 
         names = F.coalesce(*(F.when(F.col("lhs") == lhs, F.lit(rhs)) for lhs, rhs in self._attributes.items()))
-        values = lookup(versions, materialize(mixed), _ID, "left_semi").select(
+        values = lookup(touched, materialize(mixed), _ID, "left_semi").select(
             *_ID, F.inline(F.arrays_zip(names, "version")).alias("attribute", "value")
         )
         counts = values.distinct().groupBy(*_ID, "attribute").agg(F.count("*").alias("n_values"))

@@ -6,11 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seatloom.operators.audits import link_checkins
 from seatloom.operators.changes import is_kind, latest_changes
-from seatloom.schema import PASSENGERS
+from seatloom.schema import PASSENGERS, TableSpec, fields
 from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import KeyedTable, StreamJob
 
+CURRENT_PASSENGERS = TableSpec("current_passengers", PASSENGERS.fields + fields(changed_at="timestamp_ntz"))
+CHECKIN_PROGRESS = TableSpec(
+    "checkin_progress",
+    fields(**dict.fromkeys(["flight_id", "n_reserved", "n_checked_in", "n_unmatched", "n_outstanding"], "bigint")),
+)
+
 
 class PassengerMirror(StreamJob):
     """Keeps a copy of `bookings` current, with the time of each row's last change as `changed_at`.
@@ -21,13 +27,12 @@ class PassengerMirror(StreamJob):
 
     def __init__(self, warehouse: Warehouse, bookings: DataFrame):
         super().__init__(warehouse)
-        schema = f"{PASSENGERS.ddl}, changed_at timestamp_ntz"
-        self._passengers = KeyedTable(warehouse, "current_passengers", schema, [PASSENGERS.key])
+        self._passengers = KeyedTable(warehouse, CURRENT_PASSENGERS, [PASSENGERS.key])
         self._passengers.seed(bookings)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         winners = latest_changes(stream).withColumn("_deleted", is_kind("delete"))
-        return {"current_passengers": winners.writeStream.outputMode("update").foreachBatch(self._passengers.upsert)}
+        return {CURRENT_PASSENGERS.name: winners.writeStream.outputMode("update").foreachBatch(self._passengers.upsert)}
 
     def result(self) -> DataFrame:
         return self._passengers.read()
@@ -41,8 +46,7 @@ class CheckinProgress(StreamJob):
 
     def __init__(self, warehouse: Warehouse, reservations: DataFrame, flights: DataFrame):
         super().__init__(warehouse)
-        schema = "flight_id bigint, n_reserved bigint, n_checked_in bigint, n_unmatched bigint, n_outstanding bigint"
-        self._progress = KeyedTable(warehouse, "checkin_progress", schema, ["flight_id"])
+        self._progress = KeyedTable(warehouse, CHECKIN_PROGRESS, ["flight_id"])
         self._reservations = reservations
         sold = reservations.groupBy("flight_id").agg(F.count("*").alias("n_reserved"))
         self._flights = materialize(flights.select("flight_id").join(sold, "flight_id", "left").fillna(0))
@@ -52,7 +56,7 @@ class CheckinProgress(StreamJob):
             F.count_if(F.col("linked") & F.col("check_in")).alias("n_checked_in"),
             F.count_if(~F.col("linked")).alias("n_unmatched"),
         )
-        return {"checkin_progress": counts.writeStream.outputMode("update").foreachBatch(self._publish)}
+        return {CHECKIN_PROGRESS.name: counts.writeStream.outputMode("update").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
         return self._progress.read()
@@ -60,4 +64,5 @@ class CheckinProgress(StreamJob):
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
         # Written first, because a join may skip its input and the state store needs every task to run.
         progress = materialize(counts).join(self._flights, "flight_id")
-        self._progress.upsert(progress.withColumn("n_outstanding", F.col("n_reserved") - F.col("n_checked_in")), batch_id)
+        n_outstanding = F.col("n_reserved") - F.col("n_checked_in")
+        self._progress.upsert(progress.withColumn("n_outstanding", n_outstanding), batch_id)

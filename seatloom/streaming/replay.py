@@ -1,6 +1,7 @@
 """Backfills: feeding a table that is already complete through a streaming job."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def replay_rows(job: StreamJob, rows: DataFrame, n_deliveries: int = N_DELIVERIE
 
 def replay_workbooks(job: StreamJob, archive: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """`replay_rows` for an archive of workbooks, which are delivered as XML files."""
-    return _replay(job, archive, n_deliveries, restore_workbooks, lambda inbox: stream_workbooks(archive.sparkSession, inbox))
+    return _replay(job, archive, n_deliveries, restore_workbooks, partial(stream_workbooks, archive.sparkSession))
 
 
 def _replay(

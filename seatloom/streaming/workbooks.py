@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seatloom.operators.relational import first_per_key, lookup
-from seatloom.schema import RECORD_COLUMNS, STAGED_RECORDS
+from seatloom.schema import RECORD_FIELDS, STAGED_RECORDS, TableSpec, fields
 from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.sources.workbooks import booking_records, is_booking, is_short
@@ -13,6 +13,13 @@ from seatloom.streaming.base import KeyedTable, StreamJob
 
 _COUNTS = ["n_short", "n_blank", "n_bookings"]
 
+WORKBOOK_RECEIPTS = TableSpec(
+    "workbook_receipts",
+    fields(file_id="bigint", received_at="timestamp_ntz", path="string", digest="string", defect="string")
+    + fields(**dict.fromkeys(_COUNTS, "bigint")),
+)
+WORKBOOK_RECORDS = TableSpec("workbook_records", fields(digest="string", row_no="int") + RECORD_FIELDS)
+
 
 class WorkbookIntake(StreamJob):
     """Stages the bookings of each distinct workbook once, and keeps a ledger of all files.
@@ -24,11 +31,8 @@ class WorkbookIntake(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        receipt = "file_id bigint, received_at timestamp_ntz, path string, digest string, defect string"
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        record = STAGED_RECORDS.project("record", "row_no", *RECORD_COLUMNS).ddl
-        self._receipts = KeyedTable(warehouse, "workbook_receipts", f"{receipt}, {counts}", ["file_id"])
-        self._records = KeyedTable(warehouse, "workbook_records", f"digest string, {record}", ["digest", "row_no"])
+        self._receipts = KeyedTable(warehouse, WORKBOOK_RECEIPTS, ["file_id"])
+        self._records = KeyedTable(warehouse, WORKBOOK_RECORDS, ["digest", "row_no"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"workbook_intake": stream.writeStream.foreachBatch(self._take_in)}
@@ -54,7 +58,8 @@ class WorkbookIntake(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         files = materialize(batch)
-        unseen = files.groupBy("digest").agg(F.min("file_id").alias("file_id")).join(self._originals(), "digest", "left_anti")
+        contents = files.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+        unseen = contents.join(self._originals(), "digest", "left_anti")
         # Records go first: a receipt is the promise that its file's records are stored.
         self._records.upsert(booking_records(files.join(unseen, "file_id", "left_semi"), "digest"), batch_id)
 

@@ -174,7 +174,7 @@ def ledger(files: list[dict]) -> list[tuple]:
     for file in sorted(files, key=lambda file: (file["received_at"], file["file_id"])):
         rows = workbook_rows(file["content"])
         if rows and file["content"] not in seen:
-            kinds = Counter("short" if len(cells) < 10 else "booking" if any(cells[:10]) else "blank" for cells in rows[1:])
+            kinds = Counter("short" if len(row) < 10 else "booking" if any(row[:10]) else "blank" for row in rows[1:])
             entries.append((file["file_id"], "staged", kinds["short"], kinds["blank"], kinds["booking"]))
         else:
             entries.append((file["file_id"], "malformed" if rows is None else "resent" if rows else "no_rows", 0, 0, 0))
@@ -247,8 +247,9 @@ def loaded_rows(files: list[dict], spec) -> dict[int, dict]:
             return seconds(text.removeprefix("0 days "))
         if field.type == "string":
             return cut(text, field.length)
-        readers = {"bigint": lambda t: number(t, 64), "int": number, "date": day, "boolean": {"0": False, "1": True}.get}
-        return readers[field.type](text)
+        if field.type == "boolean":
+            return {"0": False, "1": True}.get(text)
+        return day(text) if field.type == "date" else number(text, 64 if field.type == "bigint" else 32)
 
     rows = {}
     for file in sorted(files, key=lambda file: file["file_id"]):

@@ -30,11 +30,11 @@ ARROW_TYPES = {
 ODD_TEXT = [
     *(None, "", " ", "NA", "null", "-", "1:a", "\\N", "# note", " padded ", "x" * 300),
     *('"', '""', 'say "hi", go', "back\\", '\\"', "a,b, ,c", ",", "it's; <b>&"),
-    *("two\nlines", "cr\rlf\r\nend", "\n", "tab\t", " ", " ", "é", "é", "\U0001f3e0" * 60),
+    *("two\nlines", "cr\rlf\r\nend", "\n", "tab\t", "\u00a0", "\u2028", "\u00e9", "e\u0301", "\U0001f3e0" * 60),
 ]
-ODD_CODES = [None, "", "aaa", " AA", "AA", "\U0001f3e0", "ＡAA", "AA\n"]
+ODD_CODES = [None, "", "aaa", " AA", "AA", "\U0001f3e0", "\uff21AA", "AA\n"]
 ODD_CLASSES = [None, "", "Economy", "FIRST", " first", "business ", "biz"]
-ODD_NUMBERS = [None, "", "2.0", "2.5", "two", " 2", "+3", "-1", "0", "007", "2\n", "999999999", "9999999999", "٣"]
+ODD_NUMBERS = [None, "", "2.0", "2.5", "two", " 2", "+3", "-1", "0", "007", "2\n", "999999999", "9999999999", "\u0663"]
 ODD_DATES = [None, "", "2024-02-30", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "0000-00-00", "1582-10-10"]
 ODD_TIMES = [None, "", "24:00:00", "8:15:00", "08:15", "08:15:60", "08:15:00\n", "0 days 08:15:00"]
 CLASSES = ["economy", "business", "first"]
@@ -90,17 +90,23 @@ class _Maker(random.Random):
         return self.mostly(self.hot(rows)[0], [None, 10**12])
 
     def moment(self) -> datetime:
-        return START + timedelta(days=self.randrange(4) * 5, minutes=30 * self.randrange(5), microseconds=self.randrange(2))
+        days, minutes = 5 * self.randrange(4), 30 * self.randrange(5)
+        return START + timedelta(days=days, minutes=minutes, microseconds=self.randrange(2))
 
     def with_copies(self, rows: list[tuple]) -> list[tuple]:
         return rows + [self.hot(rows) for _ in range(len(rows) // 5)]
 
     def route(self) -> tuple:
         source, dest, day = self.hot([(source, dest, day) for source, dest in zip(CODES, CODES[1:]) for day in DAYS])
-        return self.mostly(source, ODD_CODES, 0.02), self.mostly(dest, [*ODD_CODES, *CODES], 0.02), self.mostly(day, [None], 0.02)
+        return (
+            self.mostly(source, ODD_CODES, 0.02),
+            self.mostly(dest, [*ODD_CODES, *CODES], 0.02),
+            self.mostly(day, [None], 0.02),
+        )
 
     def booking(self) -> tuple:
-        names = (self.mostly(f"{kind}{self.randrange(n)}", ODD_TEXT) for kind, n in [("Ann", 30), ("Lee", 30), ("Elm, ", 50)])
+        stems = {"Ann": 30, "Lee": 30, "Elm, ": 50}
+        names = (self.mostly(f"{stem}{self.randrange(n)}", ODD_TEXT) for stem, n in stems.items())
         return (
             *names,
             self.mostly(self.randrange(30, 33), [None, -1, 999]),
@@ -129,11 +135,15 @@ class _Maker(random.Random):
         label = self.mostly(f"{self.randrange(1, 12)}{self.choice('ABC')}", [None, "", "01A", "1a", "100A", "1A\n"])
         return self.reference(flights), self.mostly(self.choice(CLASSES), ODD_CLASSES), label
 
+    def checkin(self, key: int, holder: int | None, flight: int | None) -> tuple:
+        flight, check_in = self.mostly(flight or 0, [1]), self.random() < 0.5
+        return key, holder or 0, flight, check_in, self.mostly(self.choice(DAYS), [None])
+
     def workbook(self) -> str:
         order = self.mostly(range(10), [self.sample(range(10), 10)], 0.3)
         header = [self.mostly(HEADER_NAMES[at], ["Age", None, "source"], 0.01) for at in order] + ["npass"]
         records = ([self.record()[at] for at in order] for _ in range(self.hot([150, 0, 5, 9, 14])))
-        rows = [self.mostly(cells, [[], cells[:9], [*cells, "surplus"], [None] * 10 + ["surplus"]]) for cells in records]
+        rows = [self.mostly(row, [[], row[:9], [*row, "surplus"], [None] * 10 + ["surplus"]]) for row in records]
         text = workbook([[header, *rows[3:]], [header, *rows[:3]]], self.choice(["", "ss", "s"]))
         return self.mostly(text, ["", text[:-9], text.replace(SPREADSHEET, "urn:example:other"), workbook([])], 0.3)
 
@@ -160,18 +170,21 @@ class _Maker(random.Random):
             "string": lambda value: self.mostly(value, ODD_TEXT),
         }
         out = io.StringIO()
-        quoting, endings = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), self.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
+        quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        endings = self.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
         records = [[self.mostly(name, ODD_TEXT[1:]) for name in spec.columns]]
         for row in self.sample(wide, self.hot([40, 0, 3, 12])):
             values = dict(zip(schema.SEAT_EXPORT.columns, row))
             fields = [spellings[field.type](values[field.name]) for field in spec.fields]
-            records.append(self.mostly(fields, [[], [" "], fields[:-1], [*fields, "surplus"], [""] * len(fields)], 0.15))
+            misshapen = [[], [" "], fields[:-1], [*fields, "surplus"], [""] * len(fields)]
+            records.append(self.mostly(fields, misshapen, 0.15))
         for fields in records:
             line = io.StringIO()
             csv.writer(line, quoting=quoting).writerow(fields)
             out.write(line.getvalue().removesuffix("\r\n") + self.choice(endings))
         text = out.getvalue()
-        return self.mostly(spec.name, ["../elsewhere", "SEATS"]), self.mostly(text, ["", "\n", "\r\n" + text, text.rstrip("\r\n")], 0.2)
+        target = self.mostly(spec.name, ["../elsewhere", "SEATS"])
+        return target, self.mostly(text, ["", "\n", "\r\n" + text, text.rstrip("\r\n")], 0.2)
 
     def tables(self) -> dict[schema.TableSpec, list[tuple]]:
         bookings = self.with_copies([self.booking() for _ in range(1_300)])
@@ -180,20 +193,21 @@ class _Maker(random.Random):
         flights = [(key, *self.route(), *(self.mostly(n, sizes, 0.3) for n in (50, 100, 150))) for key in self.ids(24)]
         flights.sort(key=lambda flight: -flight[0])
         reservations = [(key, self.reference(passengers), *self.place(flights)) for key in self.ids(400)]
-        checkins = [
-            (key, holder or 0, self.mostly(flight or 0, [1]), self.random() < 0.5, self.mostly(self.choice(DAYS), [None]))
-            for key, holder, flight, *_ in self.sample(reservations, 350)
-        ]
+        checkins = [self.checkin(*reservation[:3]) for reservation in self.sample(reservations, 350)]
         changed = passengers[:80] + [(10**9 + number,) for number in range(20)]
         kinds = ["insert", "update", "delete"] * 3 + ["INSERT", "Delete", "merge", " update"]
-        changes = [(key, self.moment(), self.choice(kinds), self.hot(changed)[0], *self.booking()) for key in self.ids(300)]
+        changes = [
+            (key, self.moment(), self.choice(kinds), self.hot(changed)[0], *self.booking()) for key in self.ids(300)
+        ]
         documents = self.with_copies([self.workbook() for _ in range(20)])
         wide = self.wide_rows()
-        lines = ["AAA", " BBB\r", "\tBBB", "CCC ", "　aa ", "", " ", "# codes", "A A", "A\rB"]
+        lines = ["AAA", " BBB\r", "\tBBB", "CCC\u00a0", "\u3000aa\u2028", "", " ", "# codes", "A A", "A\rB"]
         return {
             schema.PASSENGERS: passengers,
             schema.FLIGHTS: flights,
-            schema.SEATS: [(key, *self.place(flights), self.mostly(False, [True, True, None], 0.3)) for key in self.ids(1_200)],
+            schema.SEATS: [
+                (key, *self.place(flights), self.mostly(False, [True, True, None], 0.3)) for key in self.ids(1_200)
+            ],
             schema.RESERVATIONS: reservations,
             schema.CHECKINS: checkins,
             schema.PASSENGER_CHANGES: self.with_copies(changes),

@@ -51,7 +51,8 @@ def random_bookings(seed: int, n_routes: int, n_days: int, counts: list[int], si
     flights = [(f"R{route}", DAY + timedelta(day)) for route in range(n_routes) for day in range(n_days)]
     slots = [flight for flight in flights for _ in range(draw.choice(counts))]
     return [
-        booking(key, draw.choice(sizes), draw.choice(CLASSES), dest=dest, travel_date=day, booking_secs=draw.choice([None, 1, 2, 3]))
+        booking(key, draw.choice(sizes), draw.choice(CLASSES), dest=dest, travel_date=day)
+        | {"booking_secs": draw.choice([None, 1, 2, 3])}
         for key, (dest, day) in enumerate(slots)
     ]
 
@@ -67,8 +68,11 @@ def test_every_branch_of_the_rule(traced):
 
 def test_a_split_party_gets_the_last_labels_lowest_class_first(traced):
     seats = assign_seats(allocate(traced)).where("passenger_id = 8").orderBy("reservation_id")
-    expected = ["economy 25E", "economy 25F", "business 20B", "business 20C", "business 20D", "business 20E", "first 10C"]
-    assert tuples(seats.selectExpr("reservation_id", "seat_class || ' ' || seat_number")) == list(enumerate(expected, 292))
+    labels = {"economy": ["25E", "25F"], "business": ["20B", "20C", "20D", "20E"], "first": ["10C"]}
+    expected = [(name, label) for name in labels for label in labels[name]]
+    assert tuples(seats.select("reservation_id", "seat_class", "seat_number")) == [
+        (key, *seat) for key, seat in enumerate(expected, 292)
+    ]
 
 
 def test_random_flights_match_serving_one_by_one(spark):
@@ -143,11 +147,15 @@ def test_seating_together_changes_labels_only_and_unites_most_parties(spark, dat
 
 def test_checkin_draws_are_fair_and_ignore_other_rows(spark, delivered):
     reservations, flights = (load(spark, delivered(0.01), spec) for spec in (RESERVATIONS, FLIGHTS))
-    drawn = dict(tuples(sample_checkins(reservations, flights).select("reservation_id", "hours_before")))
-    hours, n = Counter(drawn.values()), len(drawn)
+
+    def draws(rows, **options) -> set[tuple]:
+        return set(tuples(sample_checkins(rows, flights, **options).select("reservation_id", "hours_before")))
+
+    drawn = draws(reservations)
+    hours, n = Counter(hours for _, hours in drawn), len(drawn)
     assert abs(hours[None] - n / 2) <= 2.5 * math.sqrt(n)
     assert all(abs(hours[value] - n / 8) <= 2 * math.sqrt(n) for value in (1, 2, 3, 4))
 
     some = reservations.where("seat_class = 'first'").repartition(3)
-    assert set(tuples(sample_checkins(some, flights).select("reservation_id", "hours_before"))) < drawn.items()
-    assert not set(tuples(sample_checkins(some, flights, seed=1).select("reservation_id", "hours_before"))) < drawn.items()
+    assert draws(some) < drawn
+    assert not draws(some, seed=1) < drawn

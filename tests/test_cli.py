@@ -16,7 +16,8 @@ def test_from_one_workbook_to_sql_and_reports(spark, warehouse, tmp_path, capsys
     party = ["Ada", "Vane", "1 Elm Way", "30", "AAA", "BBB", "2025-06-01", "First", "08:15:00", "3"]
     (tmp_path / "sales.xml").write_text(workbook([[HEADER_NAMES, party]]))
     (tmp_path / "codes.txt").write_text("AAA\nBBB\n")
-    assert main(["book", f"{tmp_path}/sales.xml", warehouse.root, "--airports", f"{tmp_path}/codes.txt", "--normalize"]) == 0
+    options = ["--airports", f"{tmp_path}/codes.txt", "--normalize"]
+    assert main(["book", f"{tmp_path}/sales.xml", warehouse.root, *options]) == 0
 
     script = tmp_path / "script.sql"
     script.write_text("DELETE FROM Seats_norm WHERE NOT is_reserved; SELECT lastname FROM passengers_norm")

@@ -69,7 +69,7 @@ def test_null_is_a_value_and_joined_texts_are_not_confused(spark):
 def test_nested_columns_and_odd_names(spark):
     rows = spark.range(4).selectExpr("id AS `the.id`", "array(id % 2) AS `a list`", "map(1, id % 2) AS pairs")
     report = dependencies.normal_forms(dependencies.as_relation(rows), ["the.id"], [Dependency.of("a list -> pairs")])
-    assert_rows(report.drop("key_is_unique"), [("1NF", 2, 2, False), ("2NF", 0, 0, False), ("3NF", 1, 1, False), ("BCNF", 1, 1, False)])
+    assert_rows(report, [(form, n, n, False, True) for form, n in {"1NF": 2, "2NF": 0, "3NF": 1, "BCNF": 1}.items()])
 
 
 def test_a_partial_dependency_fails_second_normal_form(spark):
@@ -96,7 +96,8 @@ def test_discovery_is_exact_with_or_without_a_head_start(spark, monkeypatch, row
     width = len(relation.columns)
     assert sorted(discovery.candidate_keys(relation)) == sorted(map(spelled, by_hand.candidate_keys(rows, width)))
     found = [(item.lhs, name) for item in discovery.minimal_dependencies(relation.union(relation)) for name in item.rhs]
-    assert sorted(found) == sorted((spelled(lhs), NAMES[at]) for lhs, at in by_hand.dependencies(rows, width, width - 1))
+    expected = by_hand.dependencies(rows, width, width - 1)
+    assert sorted(found) == sorted((spelled(lhs), NAMES[at]) for lhs, at in expected)
 
 
 def test_keys_and_dependencies_of_the_wide_table(spark, data_dir):
@@ -114,7 +115,8 @@ def test_discovered_design_of_the_wide_table_is_lossless_and_normal(spark, data_
     design = discover_bcnf_schema(spark, data_dir).collect()
     assert {name for part in design for name in part.column_names.split(",")} == set(SEAT_EXPORT.columns)
     for part in design:
-        columns, key = (list(map(SEAT_EXPORT.columns.index, text.split(","))) for text in (part.column_names, part.key_columns))
+        columns = [SEAT_EXPORT.columns.index(name) for name in part.column_names.split(",")]
+        key = [SEAT_EXPORT.columns.index(name) for name in part.key_columns.split(",")]
         assert part.lossless and part.n_rows == by_hand.n_distinct(rows, columns) == by_hand.n_distinct(rows, key)
         assert_bcnf(rows, columns)
 
@@ -144,7 +146,8 @@ def test_a_lossy_design_is_noticed(spark, warehouse):
 
 
 def test_repair_sets_the_outvoted_rows_aside(spark, warehouse):
-    rows = table(spark, [("1", "x", "p"), ("2", "x", "p"), ("3", "x", None), ("4", "y", "p"), ("5", "y", None), ("6", None, "q")])
+    versions = [("x", "p"), ("x", "p"), ("x", None), ("y", "p"), ("y", None), (None, "q")]
+    rows = table(spark, [(str(number), *version) for number, version in enumerate(versions, 1)])
     assert_rows(repair_table(warehouse, "people", rows, Dependency.of("b -> c")), [("x", "p", 2, 1), ("y", None, 2, 1)])
     outvoted = next(spec for spec in warehouse.stored_specs() if spec.name == "people_outvoted")
     assert sorted(tuples(warehouse.read(outvoted))) == [("3", "x", None), ("4", "y", "p")]

@@ -60,16 +60,18 @@ def test_key_screen(spark, larger_dir):
 
 
 def test_checkin_model_ranks_held_out_bookings(spark, delivered):
-    predictions = models.predict_checkin(load(spark, delivered(0.01), PASSENGERS), load(spark, delivered(0.01), CHECKINS))
+    predictions = models.predict_checkin(*(load(spark, delivered(0.01), spec) for spec in (PASSENGERS, CHECKINS)))
     scored = tuples(predictions.rows.where("held_out").select("label", "probability"))
     absent = sorted(chance for label, chance in scored if not label)
-    area = fmean((bisect_left(absent, chance) + bisect_right(absent, chance)) / 2 for label, chance in scored if label) / len(absent)
+    outranked = ((bisect_left(absent, chance) + bisect_right(absent, chance)) / 2 for label, chance in scored if label)
+    area = fmean(outranked) / len(absent)
     assert area > 0.65
     assert predictions.quality == {"n_held_out": len(scored), "area_under_roc": pytest.approx(area)}
 
 
 def test_class_model_beats_the_class_shares(spark, delivered):
-    stated = {row["passenger_id"]: (row["requested_class"] or "").lower() for row in records(delivered(0.01), PASSENGERS)}
+    bookings = records(delivered(0.01), PASSENGERS)
+    stated = {row["passenger_id"]: (row["requested_class"] or "").lower() for row in bookings}
     predictions = models.impute_class(load(spark, delivered(0.01), PASSENGERS))
     scored = predictions.rows.collect()
     trained = Counter(stated[row.passenger_id] for row in scored if row.role == "train")
@@ -89,14 +91,17 @@ def test_forecast_beats_the_median(spark, delivered):
 
 
 def test_held_out_rows_do_not_influence_the_models(spark, awkward_dir):
+    def chances(rows) -> dict:
+        return dict(tuples(models.impute_class(rows).rows.select("passenger_id", "p_first")))
+
+    def forecasts(rows) -> dict:
+        return {row[:3]: row.forecast for row in models.forecast_demand(rows).rows.collect()}
+
     bookings = load(spark, awkward_dir, PASSENGERS)
     relabelled = bookings.withColumn("requested_class", F.expr("IF(passenger_id % 5 = 0, 'first', requested_class)"))
-    before, after = (dict(tuples(models.impute_class(rows).rows.select("passenger_id", "p_first"))) for rows in (bookings, relabelled))
-    assert after == pytest.approx(before)
-
+    assert chances(relabelled) == pytest.approx(chances(bookings))
     busier = bookings.union(bookings.where("travel_date > DATE '2024-06-01'"))
-    before, after = ({row[:3]: row[5] for row in tuples(models.forecast_demand(rows).rows)} for rows in (bookings, busier))
-    assert after == pytest.approx(before)
+    assert forecasts(busier) == pytest.approx(forecasts(bookings))
 
 
 def test_odd_rows_are_scored_too(spark, awkward_dir):

@@ -25,17 +25,17 @@ TRICKY_WORKBOOK = f"""<x:Workbook xmlns:x="{SPREADSHEET}" xmlns="urn:example:oth
 
 def test_cell_text_ignores_comments_nested_markup_and_foreign_tags(spark, tmp_path):
     (tmp_path / "5.xml").write_text(TRICKY_WORKBOOK)
-    expected = [(1, 1, " a & <b>é "), (1, 2, None), (1, 3, "before"), (1, 4, None), (2, 0, None)]
+    expected = [(1, 1, " a & <b>\u00e9 "), (1, 2, None), (1, 3, "before"), (1, 4, None), (2, 0, None)]
     assert_rows(workbook_cells(read_workbooks(spark, str(tmp_path))), [(5, *cell) for cell in expected])
 
 
 def test_files_may_have_any_name_and_their_own_encoding(spark, tmp_path):
-    document = workbook([[["café"]]])
+    document = workbook([[["caf\u00e9"]]])
     (tmp_path / "march sales.xml").write_bytes(document.replace("UTF-8", "ISO-8859-1").encode("latin-1"))
     (tmp_path / "april.xml").write_bytes(document.replace("UTF-8", "UTF-16").encode("utf-16"))
     (tmp_path / "9.xml").write_text(document.replace("UTF-8", "no-such-encoding"))
     workbooks = read_workbooks(spark, str(tmp_path))
-    assert list(dict(tuples(workbook_cells(workbooks).select("file_id", "cell_text"))).values()) == ["café"] * 2
+    assert list(dict(tuples(workbook_cells(workbooks).select("file_id", "cell_text"))).values()) == ["caf\u00e9"] * 2
     assert_rows(malformed_workbooks(workbooks), [(9, f"file:{tmp_path}/9.xml")])
 
 
@@ -59,7 +59,12 @@ def test_inferred_types(spark, data_dir):
 
 @pytest.mark.parametrize(
     "content",
-    ["a,,a,\n1,2.0,x\n", '\r\n"a""b"\r\n""\r\n5"\r\n-3,surplus', "n\n" + '"' + 'x""' * 50_000 + '"\n', ",".join("h" * 3_000)],
+    [
+        "a,,a,\n1,2.0,x\n",
+        '\r\n"a""b"\r\n""\r\n5"\r\n-3,surplus',
+        'n\n"' + 'x""' * 50_000 + '"\n',
+        ",".join("h" * 3_000),
+    ],
     ids=["unnamed columns", "stray quotes", "long field", "wide header"],
 )
 def test_inferred_types_of_odd_files(spark, tmp_path, content):

@@ -15,8 +15,8 @@ from tests.support import assert_rows, booking, frame, records, tuples
 # Each list holds the bookings of one person: first name, last name, address and age.
 PEOPLE = [
     [
-        ("Renée", "O'Marlow", "1 Elm Way, Tarby", 40),
-        (" RENÉE", "OMarlow", "1 Elm Way,\nTarby", 40),
+        ("Ren\u00e9e", "O'Marlow", "1 Elm Way, Tarby", 40),
+        (" REN\u00c9E", "OMarlow", "1 Elm Way,\nTarby", 40),
         ("Renee", "O'Marlow", "9 Oak Road, Wick", 40),
         ("Renee", "O'Malrow", "9 Oak Road, Wick", 40),
         ("Renee", "O'Marlow", "9 Oak Road, Wick", 41),
@@ -24,7 +24,11 @@ PEOPLE = [
         ("Renee", "O'Marlow", "1 Elm Way, Tarby", 999),
     ],
     [("Renee", "O'Marlow", "5 Ash Lane, Dale", 72)],
-    [("Tobias", "Quill", "1 Elm Way, Tarby", 9), ("Tobais", "Quill", "1 Elm Way, Tarby", 9), ("Tobias", "Quill", None, None)],
+    [
+        ("Tobias", "Quill", "1 Elm Way, Tarby", 9),
+        ("Tobais", "Quill", "1 Elm Way, Tarby", 9),
+        ("Tobias", "Quill", None, None),
+    ],
     [("Marta", "Quill", "1 Elm Way, Tarby", 9)],
     [(None, "Quill", "1 Elm Way, Tarby", 9)],
     [("Jorin", "Vask", "c/o Sun Travel, 2 Fir Court", 30)],
@@ -59,11 +63,12 @@ def test_travellers_are_recognized_but_not_confused(spark):
 def test_every_booking_has_one_traveller_and_equal_people_share_it(spark, data_dir):
     matched, bookings = tuples(travellers.match_travellers(spark, data_dir)), records(data_dir, PASSENGERS)
     assert sorted(key for key, *_ in matched) == sorted(row["passenger_id"] for row in bookings)
-    members, traveller_of, by_person = defaultdict(list), {key: traveller for key, traveller, _ in matched}, defaultdict(set)
+    traveller_of = {key: traveller for key, traveller, _ in matched}
+    members, by_person = defaultdict(list), defaultdict(set)
     for row in bookings:
         members[traveller_of[row["passenger_id"]]].append(row["passenger_id"])
         by_person[row["firstname"], row["lastname"], row["age"]].add(traveller_of[row["passenger_id"]])
-    assert all((traveller, size) == (min(members[traveller]), len(members[traveller])) for _, traveller, size in matched)
+    assert {row[1:] for row in matched} == {(min(keys), len(keys)) for keys in members.values()}
     for (first, last, age), found in by_person.items():
         if all(name and name.isalnum() and name.istitle() for name in (first, last)) and 0 < (age or 0) <= 120:
             assert len(found) == 1
@@ -71,6 +76,7 @@ def test_every_booking_has_one_traveller_and_equal_people_share_it(spark, data_d
 
 def test_trips_around_a_long_ring(spark):
     size = 60
-    legs = small_frame(spark, [(str(at), str((at + 1) % size)) for at in range(size)], "origin string, destination string")
+    ring = [(str(at), str((at + 1) % size)) for at in range(size)]
+    legs = small_frame(spark, ring, "origin string, destination string")
     expected = [(str(at), str((at + n) % size), n, str((at + 1) % size)) for at in range(size) for n in range(1, size)]
     assert_rows(shortest_trips(legs), expected)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from seatloom.plans import booking_job, intake, maintenance, normalization_job
+from seatloom.plans import booking_job, intake, maintenance, normalization_job, repairs
 from seatloom.queries import intake as intake_queries
 from seatloom.queries import normalization as normalization_queries
 from seatloom.schema import (
@@ -68,14 +68,15 @@ def test_both_jobs_in_sequence(spark, data_dir):
     assert_rows(normalization_queries.workbooks_to_normalized(spark, data_dir), expected)
 
 
-def test_booking_job_resumes_after_a_failure_and_then_has_nothing_to_do(spark, given, awkward_dir, tmp_path, monkeypatch):
+def test_booking_job_resumes_after_a_failure(spark, given, awkward_dir, tmp_path, monkeypatch):
     inputs = archives.restore_workbooks(given(BOOKING_WORKBOOKS)), archives.restore_lines(given(AIRPORT_LINES))
     unbroken = booking_job.run_booking_job(spark, *inputs, str(tmp_path / "unbroken"))
 
-    replace = Table.replace
+    def replace_but_fail_on_seats(table, rows, replace=Table.replace):
+        replace(table, rows.where("IF(seat_id = 400, raise_error('power cut'), true)") if table.spec == SEATS else rows)
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        failing = "IF(seat_id = 400, raise_error('power cut'), true)"
-        patch.setattr(Table, "replace", lambda table, rows: replace(table, rows.where(failing) if table.spec == SEATS else rows))
+        patch.setattr(Table, "replace", replace_but_fail_on_seats)
         booking_job.run_booking_job(spark, *inputs, str(tmp_path / "broken"))
     finished = locations(Warehouse(spark, str(tmp_path / "broken")))
     assert "flights" in finished and "seats" not in finished
@@ -105,7 +106,8 @@ def test_staged_records_are_reused_unless_overwritten(given, warehouse):
 def test_normalization_job_leaves_reports_and_skips_finished_outputs(spark, awkward_dir, warehouse):
     first = locations(normalization_job.run_normalization_job(spark, awkward_dir, warehouse.root))
     assert stored(warehouse, "export_columns").count() == 17
-    assert dict(tuples(stored(warehouse, "dependency_checks").select("fd_no", "holds"))) == {1: False, 2: True, 3: True, 4: True}
+    checks = stored(warehouse, "dependency_checks").select("fd_no", "holds")
+    assert_rows(checks, [(1, False), (2, True), (3, True), (4, True)])
     assert_rows(stored(warehouse, "normal_forms").where("passes").select("normal_form"), [("1NF",), ("2NF",)])
     assert locations(normalization_job.run_normalization_job(spark, awkward_dir, warehouse.root)) == first
 
@@ -138,7 +140,10 @@ CHANGING_JOBS = {
     "reserve_open_seats": lambda db, given: maintenance.reserve_open_seats(db, given(PASSENGERS), given(FLIGHTS)),
     "cancel_bookings": lambda db, given: maintenance.cancel_bookings(db, given(PASSENGER_CHANGES)),
     "upsert_passengers": lambda db, given: maintenance.upsert_passengers(db, given(PASSENGER_CHANGES)),
-    "merge_repeated_flights": lambda db, given: maintenance.merge_repeated_flights(db),
+    "merge_repeated_flights": lambda db, given: repairs.merge_repeated_flights(db),
+    "merge_repeated_bookings": lambda db, given: repairs.merge_repeated_bookings(db),
+    "reseat_double_sales": lambda db, given: repairs.reseat_double_sales(db),
+    "relink_checkins": lambda db, given: repairs.relink_checkins(db, given(RESERVATIONS)),
 }
 
 
@@ -157,7 +162,8 @@ def test_cancelling_removes_bookings_with_all_that_points_at_them(database, give
     gone = given(PASSENGERS).join(database.read(PASSENGERS), "passenger_id", "left_anti")
     assert gone.count() > 0
     for spec in (RESERVATIONS, CHECKINS):
-        assert_rows(database.read(spec), tuples(given(spec).join(gone, "passenger_id", "left_anti").select(spec.columns)))
+        remaining = given(spec).join(gone, "passenger_id", "left_anti").select(spec.columns)
+        assert_rows(database.read(spec), tuples(remaining))
 
 
 def test_new_reservations_flag_exactly_their_own_places(database, given):
@@ -176,4 +182,5 @@ def test_rejected_records_and_changes_are_set_aside(database, given):
     judged = maintenance.replay_changes(database, changes)
     assert stored(database, "refused_changes").count() == judged.where("NOT applied").count() > 0
     maintenance.upsert_passengers(database, changes)
-    assert_rows(stored(database, "unknown_changes"), tuples(changes.where("change_kind IN ('merge', ' update')").distinct()))
+    unknown = changes.where("change_kind IN ('merge', ' update')").distinct()
+    assert_rows(stored(database, "unknown_changes"), tuples(unknown))

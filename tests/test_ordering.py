@@ -33,7 +33,10 @@ def test_results_equal_those_of_plain_windows(rows, within):
     window = Window.partitionBy(*within).orderBy(*ORDER)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     value = F.col("value")
-    assert_rows(number_rows(rows, "n", ORDER, within, after=7), tuples(rows.select("*", F.row_number().over(window) + 7)))
+    assert_rows(
+        number_rows(rows, "n", ORDER, within, after=7),
+        tuples(rows.select("*", F.row_number().over(window) + 7)),
+    )
     assert_rows(
         totals_ahead(rows, {"n": value}, ORDER, within),
         tuples(rows.select("*", F.coalesce(F.sum(value).over(earlier), F.lit(0)))),

@@ -16,6 +16,8 @@ from seatloom.schema import (
     PASSENGERS,
     RESERVATIONS,
     SEAT_EXPORT,
+    TableSpec,
+    fields,
 )
 from seatloom.session import small_frame
 from seatloom.sources.datasets import load, stream
@@ -59,7 +61,8 @@ def failing_once(monkeypatch):
 @pytest.mark.parametrize("kind", JOBS)
 def test_repeats_and_failures_do_not_show_in_the_result(spark, awkward_dir, warehouse, tmp_path, failing_once, kind):
     spec, still, statement = JOBS[kind]
-    arguments = [DECLARED_DEPENDENCIES] if kind is DependencyMonitor else [load(spark, awkward_dir, table) for table in still]
+    tables = [load(spark, awkward_dir, table) for table in still]
+    arguments = [DECLARED_DEPENDENCIES] if kind is DependencyMonitor else tables
     rows, inbox = [tuple(row.values()) for row in records(awkward_dir, spec)], tmp_path / "inbox"
     for number in range(3):
         (inbox / str(number)).mkdir(parents=True)
@@ -93,11 +96,19 @@ def test_each_distinct_workbook_is_staged_once(spark, awkward_dir, warehouse):
 
 
 def test_keyed_table_across_compactions(spark, warehouse):
-    table = KeyedTable(warehouse, "prices", "item string, price int", ["item"], compact_every=2)
+    spec = TableSpec("prices", fields(item="string", price="int"))
+    table = KeyedTable(warehouse, spec, ["item"], cluster_by="item", compact_every=2)
     table.seed(small_frame(spark, [("a", 1), ("b", 1), ("c", 1)], "item string, price int"))
-    batches = [[("a", 2, False)], [("b", None, True), ("d", 4, False)], [("a", 3, False), ("c", None, True)], [("b", 5, False)]]
+    batches = [
+        [("a", 2, False)],
+        [("b", None, True), ("d", 4, False)],
+        [("a", 3, False), ("c", None, True)],
+        [("b", 5, False)],
+    ]
     for batch_id in (0, 1, 2, 2, 3):
         table.upsert(small_frame(spark, batches[batch_id], "item string, price int, _deleted boolean"), batch_id)
     assert_rows(table.read(), [("a", 3), ("b", 5), ("d", 4)])
     table.compact()
     assert_rows(table.history(), [("a", 3), ("b", 5), ("d", 4)])
+    wanted = small_frame(spark, [("b",), ("c",), ("b",)], "item string")
+    assert_rows(table.matching(wanted, ["item"]), [("b", 5)])

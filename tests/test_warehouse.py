@@ -43,7 +43,7 @@ def test_working_space_is_the_shared_folder_and_never_local_on_a_cluster():
 
 def test_csv_returns_every_text_unchanged_except_the_empty_one(spark, warehouse):
     spec = TableSpec("notes", (Field("left"), Field("id", "int"), Field("right")))
-    texts = [*ODD_TEXT, "\r", "end\r", "\r\n", "﻿mark", "nul\0", "\0", '"a', 'a"', '" "', " \n ", "\x85"]
+    texts = [*ODD_TEXT, "\r", "end\r", "\r\n", "\ufeffmark", "nul\0", "\0", '"a', 'a"', '" "', " \n ", "\x85"]
     table = warehouse.csv_table(spec)
     table.replace(frame(spark, spec, [(text, number, text) for number, text in enumerate(texts)]))
     assert_rows(table.read(), [(text or None, number, text or None) for number, text in enumerate(texts)])
