@@ -16,8 +16,8 @@ from seatloom.scratch import materialize
 # What people type into a field that they cannot fill, in simplified form.
 PLACEHOLDERS = ["", "na", "none", "null", "unknown"]
 PLAUSIBLE_AGES = (1, 120)
-# Shorter names differ by one letter too often to be taken for typing errors.
-MIN_FUZZY_LENGTH = 5
+# Shorter names differ by one letter too often to be taken for typing errors, and longer texts are not names.
+FUZZY_LENGTHS = (5, 100)
 
 _TRAITS = ["firstname", "lastname", "address", "age"]
 
@@ -97,7 +97,7 @@ def _misspellings(name: Column) -> Column:
     """The name and its forms with one letter left out. Names one typing error apart share such a form."""
     length = F.length(name)
     shortened = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
-    return F.when(length >= MIN_FUZZY_LENGTH, F.array_distinct(shortened)).otherwise(F.array(name))
+    return F.when(length.between(*FUZZY_LENGTHS), F.array_distinct(shortened)).otherwise(F.array(name))
 
 
 def _now_and_next_year(age: Column) -> Column:

@@ -39,7 +39,7 @@ def flag_members(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give a table of a few small files one partition per core, ahead of work that is costly per row."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_splits = _estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES and len(rows.inputFiles()) < n_cores
+    few_splits = estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES and len(rows.inputFiles()) < n_cores
     return rows.repartition(n_cores) if few_splits else rows
 
 
@@ -74,10 +74,11 @@ def _is_hot(rows: DataFrame, key: Sequence[str], share: float) -> Column:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`. It starts from file sizes and runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 

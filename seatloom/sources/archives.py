@@ -17,12 +17,16 @@ from seatloom.scratch import scratch_path
 from seatloom.sources.file_names import compose_name
 from seatloom.sources.folders import Folder
 
+_OTHER_ENCODING = r"""\A(<\?xml\s[^>]*?encoding\s*=\s*["'])(?!(?i:utf-8)["'])[A-Za-z][\w.-]*"""
+
 
 def restore_workbooks(workbooks: DataFrame, folder: str | None = None) -> str:
     """Write each row of a workbook archive as one XML file in `folder`."""
     name = compose_name(F.col("file_id"), "xml", F.col("received_at"))
+    # The archive holds decoded text and the file will be UTF-8, whatever the original declared.
+    content = F.regexp_replace("content", _OTHER_ENCODING, "$1UTF-8")
     # Spark does not list files of length 0. A line break is just as malformed, and gets reported.
-    content = F.when(F.col("content") == "", "\n").otherwise(F.col("content"))
+    content = F.when(F.col("content") == "", "\n").otherwise(content)
     return _write_files(workbooks.select(name, content), folder)
 
 

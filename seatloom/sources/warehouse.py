@@ -141,9 +141,13 @@ class Table:
         writer.save(location, self._format, mode, self._partition_by or None)
 
     def _register(self) -> None:
-        if self.catalog_name:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
-            self.spark.sql(self.create_statement())
+        if not self.catalog_name:
+            return
+        if self.spark.catalog.tableExists(self.catalog_name):
+            if self.spark.catalog.getTable(self.catalog_name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.catalog_name} is not an external table; dropping it could delete its data")
+            self.spark.sql(f"DROP TABLE {self.catalog_name}")
+        self.spark.sql(self.create_statement())
 
 
 class Warehouse:

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatloom.operators.relational import estimated_bytes
 from seatloom.scratch import scratch_path
-from seatloom.session import listing_per_core
+from seatloom.session import changed_settings, listing_per_core, shuffle_partitions
 from seatloom.sources.archives import restore_workbooks
 from seatloom.sources.datasets import stream
 from seatloom.sources.warehouse import spec_of
@@ -15,10 +16,11 @@ from seatloom.sources.workbooks import stream_workbooks
 from seatloom.streaming.base import StreamJob
 
 N_DELIVERIES = 3
+BYTES_PER_STATE_STORE = 16 << 20
 
 
 def replay_rows(job: StreamJob, rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
-    """Deliver `rows` to `job` as Parquet files, in several batches and out of order; returns its result."""
+    """Deliver all of `rows` to `job` as Parquet files, in several batches and out of order; returns its result."""
     spark = rows.sparkSession
     return _replay(
         job,
@@ -42,10 +44,14 @@ def _replay(
     watch: Callable[[str], DataFrame],
 ) -> DataFrame:
     """The job stops after each delivery and resumes from its checkpoint, as it would under a scheduler."""
-    inbox = scratch_path(rows.sparkSession, "inbox")
+    spark = rows.sparkSession
+    inbox = scratch_path(spark, "inbox")
     delivery_no = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries))
-    for number in range(n_deliveries):
-        deliver(rows.where(delivery_no == number), f"{inbox}/{number}")
-        with listing_per_core(rows.sparkSession):
+    # A stream keeps a state store per shuffle partition and never merges small ones, so size them here.
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_STATE_STORE)
+    partitions = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), needed))}
+    with changed_settings(spark, partitions), listing_per_core(spark):
+        for number in range(n_deliveries):
+            deliver(rows.where(delivery_no == number), f"{inbox}/{number}")
             job.catch_up(watch(inbox))
     return job.result()

@@ -4,11 +4,12 @@ import pytest
 
 from seatloom.queries import intake, normalization
 from seatloom.schema import BOOKING_WORKBOOKS, CSV_FILES, NORMALIZED_TABLES, SEAT_EXPORT
+from seatloom.sources.archives import restore_workbooks
 from seatloom.sources.csv_files import infer_column_types, read_with_header
 from seatloom.sources.workbooks import malformed_workbooks, read_workbooks, workbook_cells
 from tests import by_hand
-from tests.made_up import SPREADSHEET, workbook
-from tests.support import assert_rows, records, tuples
+from tests.made_up import SPREADSHEET, START, workbook
+from tests.support import assert_rows, frame, records, tuples
 
 TRICKY_WORKBOOK = f"""<x:Workbook xmlns:x="{SPREADSHEET}" xmlns="urn:example:other">
   <!-- <x:Row><x:Cell><x:Data>commented out</x:Data></x:Cell></x:Row> -->
@@ -39,6 +40,14 @@ def test_files_may_have_any_name_and_their_own_encoding(spark, tmp_path):
     assert_rows(malformed_workbooks(workbooks), [(9, f"file:{tmp_path}/9.xml")])
 
 
+def test_an_archived_workbook_keeps_its_text_whatever_encoding_it_declared(spark):
+    document = workbook([[["caf\u00e9"]]])
+    archive = [(key, "a.xml", START, document.replace("UTF-8", name)) for key, name in enumerate(["UTF-16", "latin1"])]
+    workbooks = read_workbooks(spark, restore_workbooks(frame(spark, BOOKING_WORKBOOKS, archive)))
+    assert_rows(workbook_cells(workbooks), [(key, 1, 1, "caf\u00e9") for key in (0, 1)])
+    assert_rows(workbooks.select("received_at"), [(START,)] * 2)
+
+
 def test_cells_of_archived_workbooks(spark, data_dir):
     expected = [
         (file["file_id"], row_no, cell_no, text)

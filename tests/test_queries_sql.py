@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement returns what that statement returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from seatloom.queries.catalog import all_queries
+from seatloom.session import changed_settings
 from tests.support import assert_matches_sql
 
 
@@ -14,14 +16,25 @@ def statement_of(query) -> str | None:
     return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_of(query)]
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_delivered_tables(spark, delivered, query):
-    assert_matches_sql(query(spark, delivered(0.001)), statement_of(query), delivered(0.001))
+@pytest.fixture(scope="module", params=["delivered", "awkward with salted joins"])
+def comparisons(request, spark, delivered, awkward_dir) -> dict[str, Future]:
+    """The finished comparisons of the selected queries. Each keeps few cores busy, so they run side by side."""
+    if request.param == "delivered":
+        data_dir, settings = delivered(0.001), {}
+    else:
+        data_dir, settings = awkward_dir, {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_awkward_tables_with_salted_joins(spark, awkward_dir, no_broadcast, query):
-    assert_matches_sql(query(spark, awkward_dir), statement_of(query), awkward_dir)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with changed_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

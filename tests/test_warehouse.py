@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatloom.plans.table_changes import KeyViolation, append_missing, delete_rows, insert_rows, update_rows
 from seatloom.schema import FLIGHTS, SEATS, Field, TableSpec
-from seatloom.scratch import scratch_path
+from seatloom.scratch import release_scratch, scratch_path
 from seatloom.session import small_frame
 from seatloom.sources.warehouse import Warehouse
 from tests.made_up import ODD_TEXT
@@ -87,6 +87,23 @@ def test_catalog_tables_follow_their_files_and_have_defaults(spark, warehouse):
     assert_rows(flights.read(), expected)
 
 
+def test_somebody_elses_table_is_never_dropped(spark, warehouse):
+    seats = Warehouse(spark, warehouse.root, "shared").table(SEATS)
+    spark.range(3).write.saveAsTable("shared.seats")
+    with pytest.raises(ValueError, match="not an external table"):
+        seats.replace(frame(spark, SEATS, STORED_SEATS))
+    assert_rows(spark.table("shared.seats"), [(0,), (1,), (2,)])
+
+
+def test_releasing_the_working_space_leaves_other_files_alone(spark, seats):
+    temporary = Warehouse.temporary(spark, in_catalog=True)
+    temporary.store("copy", seats.read())
+    release_scratch(spark)
+    assert not local(temporary.root).exists() and not spark.catalog.databaseExists(temporary.database)
+    assert local(temporary.root).parents[1].exists()
+    assert_rows(seats.read(), STORED_SEATS)
+
+
 def test_publishing_makes_one_folder_per_value_and_replaces_the_last_edition(spark, warehouse):
     warehouse.publish("lists", spark.range(6).selectExpr("string(id % 3) AS day", "id"), "day", ["id"])
     rows = spark.range(2).selectExpr("IF(id = 0, NULL, 'x') AS day", "id")
