@@ -8,17 +8,18 @@ import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.plans.table_changes import delete_rows, insert_rows, update_rows
 from seatloom.schema import TableSpec
 from seatloom.scratch import materialize, scratch_path
-from seatloom.session import fork_session, small_frame
+from seatloom.session import changed_settings, fork_session, small_frame
 from seatloom.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ _CHANGES = {
     "update": rf"UPDATE\s+(?P<table>\w+)\s+SET\b(?P<assignments>.+?){_WHERE}",
     "delete": rf"DELETE\s+FROM\s+(?P<table>\w+)\s*{_WHERE}",
 }
+_SPELLED_TYPES = {"date", "timestamp", "timestamp_ntz", "boolean"}
 _READS = {"select", "with", "values", "table", "from", "show", "describe", "explain"}
 
 
@@ -77,10 +79,7 @@ def run_statements(warehouse: Warehouse, specs: Sequence[TableSpec], statements:
             # A projection, unlike a bare file scan, cannot be written to behind the table's back.
             table.read().select("*").createOrReplaceTempView(name)
         try:
-            if kind == "select":
-                outcomes.append(_read(private.spark, tables, statement))
-            else:
-                outcomes.append(_change(tables, kind, statement))
+            outcomes.append(_execute(private.spark, tables, kind, statement))
         except (PySparkException, Py4JJavaError, ValueError) as error:
             message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
             logger.warning("Statement %d failed: %s", number, message)
@@ -103,6 +102,18 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
     )
 
 
+def _execute(spark: SparkSession, tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
+    """Run one statement. People write `is_reserved = 1`, which only Spark's lenient mode understands."""
+    run = partial(_read, spark, tables) if kind == "select" else partial(_change, tables, kind)
+    try:
+        return run(statement)
+    except AnalysisException as error:
+        if error.getCondition() != "DATATYPE_MISMATCH.BINARY_OP_DIFF_TYPES":
+            raise
+    with changed_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        return run(statement)
+
+
 def _read(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> Outcome:
     answer = spark.sql(statement)
     # Files keep no order, and cannot hold two columns of one name as a join's result may.
@@ -138,9 +149,14 @@ def _change(tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
 
 
 def _offered_rows(table: Table, rows_clause: str) -> DataFrame:
-    """Let Spark run the insert on an empty twin of `table`, which applies column lists, casts and defaults."""
+    """Let Spark run the insert on an empty twin of `table`, which applies the column list and the defaults.
+
+    The twin keeps dates and flags as text, because Spark would refuse '2025-06-01' or 0 for them.
+    """
     spark = table.spark
-    twin = Table(spark, scratch_path(spark, "insert"), table.spec, catalog_name=f"insert_{uuid.uuid4().hex}")
+    columns = (replace(field, type="string") if field.type in _SPELLED_TYPES else field for field in table.spec.fields)
+    spec = TableSpec(table.spec.name, tuple(columns))
+    twin = Table(spark, scratch_path(spark, "insert"), spec, catalog_name=f"insert_{uuid.uuid4().hex}")
     twin.replace(twin.read())
     try:
         spark.sql(f"INSERT INTO {twin.catalog_name} {rows_clause}")

@@ -41,6 +41,22 @@ def test_each_statement_sees_the_earlier_ones(run, warehouse):
     assert_rows(warehouse.read(FLIGHTS), [STORED_FLIGHTS[0], *changed])
 
 
+def test_flags_may_be_written_as_numbers_and_dates_as_text(run, warehouse):
+    outcomes = run(
+        """
+        INSERT INTO flights VALUES (3, 'CCC', 'DDD', '2025-06-01', 1, 2, DEFAULT);
+        INSERT INTO seats VALUES (3, 3, 'first', '1A', 1);
+        INSERT INTO seats (seat_id) VALUES (4);
+        UPDATE seats SET is_reserved = 0 WHERE is_reserved = 1 AND seat_id = 1;
+        SELECT COUNT(*) FROM Seats WHERE is_reserved = 1
+        """
+    )
+    assert [outcome.error for outcome in outcomes] == [None] * 5
+    assert_rows(outcomes[-1].rows, [(1,)])
+    assert_rows(warehouse.read(FLIGHTS), [*STORED_FLIGHTS, (3, "CCC", "DDD", DAY, 1, 2, 150)])
+    assert_rows(warehouse.read(SEATS).select("seat_id", "is_reserved"), [(1, False), (2, None), (3, True), (4, False)])
+
+
 def test_results_keep_their_order(run, settings):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         (outcome,) = run("SELECT id, repeat(md5(string(id)), int(id)) FROM range(200) ORDER BY id")
@@ -51,6 +67,7 @@ def test_failed_statements_change_nothing_and_stop_nothing(spark, run, warehouse
     *failed, last = run(
         """
         INSERT INTO flights (flight_id) VALUES (5), (1);
+        INSERT INTO flights (flight_id, travel_date) VALUES (5, 'some day');
         INSERT OVERWRITE flights SELECT * FROM flights LIMIT 0;
         WITH f AS (SELECT * FROM flights) INSERT INTO flights SELECT * FROM f;
         UPDATE flights SET first_class_seats = 1 / (flight_id - 2);
