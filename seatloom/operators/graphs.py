@@ -30,7 +30,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         anchored = materialize(lookup(links, anchors, ["key"]).drop("key").distinct())
         merges.append(anchored.groupBy("node").agg(_first("anchor", len(merges)).alias("group")))
         # Keys with one anchor are connected through it, so from here on the anchor stands for them all.
-        links = lookup(anchored, merges[-1], ["node"]).select("group", "anchor").toDF("node", "key")
+        links = lookup(anchored, merges[-1], ["node"]).select("group", "anchor").toDF("node", "key").distinct()
 
     groups = merges.pop()
     for earlier in reversed(merges):

@@ -8,12 +8,13 @@ split point carries its subtotal into the next range. Results do not depend on w
 so `materialize` one that is costly to compute.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatloom.functions.columns import all_of, quoted
+from seatloom.functions.columns import quoted
 from seatloom.session import shuffle_partitions
 
 # Several ranges per task even out the hashing of ranges to tasks.
@@ -71,7 +72,7 @@ def queue_head(
         ranked = queue.withColumn("demand_ahead", F.sum(size).over(so_far) - size)
         return ranked.where(F.col("demand_ahead") < room)
 
-    lane = F.pmod(F.xxhash64(*order_by), F.lit(_max_ranges(rows.sparkSession)))
+    lane = F.pmod(F.xxhash64(*order_by), F.lit(shuffle_partitions(rows.sparkSession)))
     return head(head(rows, *within, lane), *within)
 
 
@@ -85,9 +86,9 @@ class _Ranges:
     def __init__(self, rows: DataFrame, within: Sequence[str], order_by: Sequence[str]):
         keys = rows.select(*within, *order_by)
         points = _split_points(keys)
-        self._points = _constant_rows(points, keys.dtypes)
-        self._n_ranges = len(points) + 1
         self._within = within
+        self._n_ranges = len(points) + 1
+        self._point_groups = _constant_rows(points, keys.dtypes[: len(within)])
 
         # A binary search with one projection per level of the search tree, so that it stays in generated code.
         ranged, stride = rows.withColumns({"_key": F.struct(*keys.columns), "_range": F.lit(0)}), self._n_ranges
@@ -105,10 +106,8 @@ class _Ranges:
         Only a group that holds a split point can cross it, so at most two subtotals per range are collected.
         """
         names = [f"_subtotal{index}" for index in range(len(aggregates))]
-        points = self._rows.sparkSession.range(1, numPartitions=1).select(F.explode(self._points).alias("_point"))
-        crossing = self._rows.join(F.broadcast(points), self._in_group_of(F.col("_point")), "left_semi")
         subtotals = (
-            (crossing if self._within else self._rows)
+            self._crossing_rows()
             .groupBy("_range", *self._within)
             .agg(*(aggregate.alias(name) for aggregate, name in zip(aggregates, names)))
             .select("_range", F.struct(*(F.col(name).cast("string") for name in self._within)), *names)
@@ -119,26 +118,29 @@ class _Ranges:
                 carried[range_no] = running[group]
                 values = list(map(combine, running[group], values))
             running[group] = values
-        continued = self._in_group_of(F.get(self._points, F.col("_range") - 1))
-        inherited = F.when(continued, F.get(_constant_rows(carried, subtotals.dtypes[2:]), "_range"))
+
+        inherited = F.get(_constant_rows(carried, subtotals.dtypes[2:]), "_range")
+        if self._within:
+            inherited = F.when(F.get(self._point_groups, F.col("_range") - 1) == F.struct(*self._within), inherited)
         return [inherited[name] for name in names]
 
     def select(self, columns: dict[str, Column]) -> DataFrame:
+        """The original rows with `columns` added."""
         return self._rows.withColumns(columns).drop("_range")
 
-    def _in_group_of(self, point: Column) -> Column:
-        return all_of(point[name].eqNullSafe(F.col(name)) for name in self._within)
-
-
-def _max_ranges(spark: SparkSession) -> int:
-    return min(RANGES_PER_PARTITION * shuffle_partitions(spark), MAX_RANGES)
+    def _crossing_rows(self) -> DataFrame:
+        if not self._within:
+            return self._rows
+        one_row = self._rows.sparkSession.range(1, numPartitions=1)
+        groups = one_row.select(F.explode(self._point_groups).alias("_group"))
+        return self._rows.join(F.broadcast(groups), F.struct(*self._within) == F.col("_group"), "left_semi")
 
 
 def _split_points(keys: DataFrame) -> list[Sequence[str | None]]:
     """Sorted keys, as text, that cut the rows into ranges of similar size. The ranges number a power of two."""
     n_rows = max(keys.count(), 1)
-    wanted = max(min(_max_ranges(keys.sparkSession), n_rows // MIN_RANGE_ROWS), 2)
-    n_ranges = 1 << (wanted - 1).bit_length()
+    wanted = min(RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), n_rows // MIN_RANGE_ROWS, MAX_RANGES)
+    n_ranges = 1 << (max(wanted, 2) - 1).bit_length()
     fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("keys"))
 
@@ -150,11 +152,11 @@ def _split_points(keys: DataFrame) -> list[Sequence[str | None]]:
 
 
 def _constant_rows(rows: Sequence[Sequence], dtypes: Sequence[tuple[str, str]]) -> Column:
-    """A constant array of structs. Values pass through text, hex-encoded so that nothing needs escaping."""
-
-    def literal(value) -> str:
-        return "STRING(NULL)" if value is None else f"STRING(X'{str(value).encode().hex()}')"
+    """`rows` as a constant array of structs.
 
-    structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
-    fields = ", ".join(f"{quoted(name)}: {sql_type}" for name, sql_type in dtypes)
-    return F.expr(f"CAST(array({structs}) AS array<struct<{fields}>>)")
+    The optimizer folds `parse_json` into a literal. It would run `from_json` on every row, and thousands of
+    separate literals would take most of a minute to plan.
+    """
+    text = json.dumps([{name: value for (name, _), value in zip(dtypes, row)} for row in rows])
+    struct = ", ".join(f"{quoted(name)}: {sql_type}" for name, sql_type in dtypes)
+    return F.parse_json(F.lit(text)).cast(f"array<struct<{struct}>>")
