@@ -1,6 +1,6 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
     return _one_per_key(rows, key, order_by, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
     others = [quoted(name) for name in rows.columns if name not in key]
     if not others:
         return rows.distinct()
@@ -63,13 +63,15 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], p
 
 
 def _is_hot(rows: DataFrame, key: Sequence[str], share: float) -> Column:
-    """A condition that is true for the keys, at most 1 / `share`, that hold that share of a sample of the rows."""
-    key_hash = f"xxhash64({', '.join(map(quoted, key))})"
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    """A condition that is true for the keys, at most 1 / `share`, that hold that share of a sample of the rows.
+
+    It also holds for those keys in a table that stores them in a wider or narrower type.
+    """
+    key_hash = F.xxhash64(*(F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in key))
+    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
-    threshold = max(share * largest.pop(None, 0), 2)
-    hot = [str(found) for found, count in largest.items() if count >= threshold]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)
+    n_sampled = largest.pop(None, 0)
+    return key_hash.isin([found for found, count in largest.items() if count >= max(share * n_sampled, 2)])
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -87,7 +89,8 @@ def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "
 
     `how` is inner, left, left_semi or left_anti. Small details are broadcast. Otherwise the rows of hot keys,
     null included, are spread over all partitions by a hash of their content, and only the details of those
-    keys are repeated. A hash, unlike a random number, sends a row the same way when its task is retried.
+    keys are repeated. A hash, unlike a random number, sends a row the same way when its task is retried. It
+    cannot part equal rows, so give `rows` an id or aggregate them first.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(key), how)

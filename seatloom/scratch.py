@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatloom.sources.folders import Folder
 
 _RUN_ID = uuid.uuid4().hex
+_own_folders: set[str] = set()
 
 
 @cache
@@ -18,19 +19,21 @@ def _local_space() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="seatloom-", ignore_cleanup_errors=True)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        shared = _local_space().name
-    return f"{shared.rstrip('/')}/seatloom-{_RUN_ID}"
+    if shared:
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return _local_space().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the folder named in `spark.checkpoint.dir`."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this process's own subfolder of the folder named in `spark.checkpoint.dir`."""
+    own_folder = f"{_shared_folder(spark)}/seatloom-{_RUN_ID}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_database() -> str:
@@ -62,4 +65,5 @@ def release_scratch(spark: SparkSession) -> None:
     """Remove the working files and databases that this process made. DataFrames that read them stop working."""
     for (database,) in spark.sql(f"SHOW DATABASES LIKE 'seatloom_{_RUN_ID}_*'").collect():
         spark.sql(f"DROP DATABASE {database} CASCADE")
-    Folder(spark, _run_folder(spark)).remove()
+    while _own_folders:
+        Folder(spark, _own_folders.pop()).remove()

@@ -1,6 +1,7 @@
 """Restoring received files from the tables in which they are archived, so that a job can be run on them again.
 
-Each function writes to `folder`, by default a new one in the working space, and returns that folder.
+Each function writes to `folder`, by default a new one in the working space, and returns that folder. Whole files
+are written by the tasks through Arrow, so the executors' Arrow must be able to reach that file system.
 """
 
 import uuid
@@ -17,6 +18,8 @@ from seatloom.scratch import scratch_path
 from seatloom.sources.file_names import compose_name
 from seatloom.sources.folders import Folder
 
+# File systems that Arrow knows by another name than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3"}
 _OTHER_ENCODING = r"""\A(<\?xml\s[^>]*?encoding\s*=\s*["'])(?!(?i:utf-8)["'])[A-Za-z][\w.-]*"""
 
 
@@ -58,10 +61,11 @@ def _write_files(files: DataFrame, folder: str | None) -> str:
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file appears whole, by a rename from a hidden name, so a lost or repeated task does no harm."""
-    if uri.startswith("file:"):
-        system, root = fs.LocalFileSystem(), uri.removeprefix("file:")
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        system, root = fs.LocalFileSystem(), path
     else:
-        system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{path}")
     for batch in batches:
         for name, text in zip(*(column.to_pylist() for column in batch.columns)):
             final, pending = f"{root}/{name}", f"{root}/.{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import quoted, sql_text
@@ -46,7 +46,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """`rows` with exactly the table's columns and types. Omitted columns take their default, or null."""
     given = dict(rows.dtypes)
 
-    def column(field: Field):
+    def column(field: Field) -> Column | str:
         if given.get(field.name) == field.type:
             return quoted(field.name)
         value = F.col(quoted(field.name)) if field.name in given else F.lit(field.default)
@@ -85,6 +85,7 @@ class Table:
         return f"{self._folder.uri}/v{max(self._versions(), default=0) + 1:06d}"
 
     def is_filled(self) -> bool:
+        """Whether there is a finished version with at least one row."""
         return self.location() is not None and not self.read().isEmpty()
 
     def read(self) -> DataFrame:
@@ -168,13 +169,16 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), database)
 
     def table(self, spec: TableSpec) -> Table:
+        """The Parquet table of that name, whether or not it has been written yet."""
         catalog_name = self.database and f"{quoted(self.database)}.{quoted(spec.name)}"
         return Table(self.spark, f"{self.root}/{spec.name}", spec, catalog_name=catalog_name)
 
     def csv_table(self, spec: TableSpec) -> Table:
+        """The CSV folder of that name. It lies below `csv`, so a Parquet table may have the same name."""
         return Table(self.spark, f"{self.root}/csv/{spec.name}", spec, "csv")
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a Parquet table."""
         return self.table(spec).read()
 
     def stored_specs(self) -> list[TableSpec]:

@@ -137,6 +137,21 @@ def test_a_later_dependency_splits_the_table_that_its_columns_moved_to(spark, wa
     assert store_design(warehouse, rows, design).lossless
 
 
+@pytest.mark.parametrize(
+    ("key", "declared", "tables", "unreachable"),
+    [
+        ("ab", "a, b -> c; a -> d", ["abc", "ad"], []),
+        ("a", "a -> b, d; b -> c", ["ad", "bc"], ["bc"]),
+        ("a", "a -> b, d; b -> a, c", ["ad", "bc"], ["bc"]),
+        ("ab", "a -> c; c -> d", ["ab", "ac", "cd"], []),
+    ],
+)
+def test_one_pass_designs(key, declared, tables, unreachable):
+    design = decomposition.design_in_one_pass("abcd", key, [Dependency.of(text) for text in declared.split(";")])
+    assert ["".join(part.columns) for part in design] == tables
+    assert ["".join(part.columns) for part in design[1:] if part.parent is None] == unreachable
+
+
 def test_a_lossy_design_is_noticed(spark, warehouse):
     rows = table(spark, [("1", "x", "p"), ("2", "x", "q")])
     design = [Part("left", ("a", "b"), ("a",)), Part("right", ("b", "c"), ("b",), "left", (("b", "b"),))]

@@ -27,7 +27,7 @@ from seatloom.sources import archives
 from seatloom.sources.datasets import load, working_copy
 from seatloom.sources.warehouse import Table, Warehouse
 from tests import by_hand
-from tests.support import assert_rows, records, tuples
+from tests.support import assert_rows, frame, records, tuples
 
 
 def locations(warehouse: Warehouse) -> dict[str, str]:
@@ -127,6 +127,13 @@ def test_received_csv_is_loaded_once_and_skips_are_counted(given, awkward_dir, w
     assert locations(warehouse) == first
 
 
+def test_loading_reports_the_values_that_it_cut_or_could_not_type(spark, warehouse):
+    record = {"record_id": 7, "firstname": "", "age": "two", "source": "AAAA", "dest": "BBB", "npass": "2.0"}
+    loaded = intake.load_passengers(warehouse, frame(spark, BOOKING_FEED, [record, record, {"record_id": 3}]))
+    assert_rows(loaded, [(1, 7, None, None, None, None, "AAA", "BBB", None, None, None, 2)])
+    assert_rows(stored(warehouse, "coerced_values"), [(7, "age", "untyped", "two"), (7, "source", "cut", "AAAA")])
+
+
 FILLING_JOBS = {
     "load_airports": lambda db, given: intake.load_airports(db, archives.restore_lines(given(AIRPORT_LINES))),
     "load_passengers": lambda db, given: intake.load_passengers(db, given(BOOKING_FEED)),

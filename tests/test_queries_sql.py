@@ -8,6 +8,7 @@ import pytest
 
 from seatloom.queries.catalog import all_queries
 from seatloom.session import changed_settings
+from tests.made_up import write_tables
 from tests.support import assert_matches_sql
 
 
@@ -19,11 +20,13 @@ def statement_of(query) -> str | None:
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-@pytest.fixture(scope="module", params=["delivered", "awkward with salted joins"])
-def comparisons(request, spark, delivered, awkward_dir) -> dict[str, Future]:
+@pytest.fixture(scope="module", params=["delivered", "empty", "awkward with salted joins"])
+def comparisons(request, spark, delivered, awkward_dir, tmp_path_factory) -> dict[str, Future]:
     """The finished comparisons of the selected queries. Each keeps few cores busy, so they run side by side."""
     if request.param == "delivered":
         data_dir, settings = delivered(0.001), {}
+    elif request.param == "empty":
+        data_dir, settings = write_tables(tmp_path_factory.mktemp("empty"), empty=True), {}
     else:
         data_dir, settings = awkward_dir, {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -21,6 +21,11 @@ def test_salted_lookup_equals_a_plain_join(facts, details, no_broadcast, how):
     assert_rows(lookup(facts, details, ["key"], how), tuples(facts.join(details, "key", how)))
 
 
+def test_salting_survives_keys_of_different_types(facts, details, no_broadcast):
+    narrow = details.withColumn("key", F.col("key").cast("int"))
+    assert_rows(lookup(facts, narrow, ["key"]), tuples(facts.join(narrow, "key")))
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(facts, details, no_broadcast, settings):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup(facts, details, ["key"], "left")

@@ -33,7 +33,8 @@ def session_stub(master: str, shared: str | None):
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": shared})
 
 
-def test_working_space_is_the_shared_folder_and_never_local_on_a_cluster():
+def test_working_space_is_the_shared_folder_and_never_local_on_a_cluster(monkeypatch):
+    monkeypatch.setattr("seatloom.scratch._own_folders", set())
     assert scratch_path(session_stub("yarn", "hdfs://nn/shared/"), "step").startswith("hdfs://nn/shared/seatloom-")
     assert Path(scratch_path(session_stub("local[2]", None), "step")).is_absolute()
     for master in ("yarn", "local-cluster[2,1,1024]"):
