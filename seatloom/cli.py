@@ -13,7 +13,7 @@ from seatloom.operators import decomposition, dependencies, discovery, profiling
 from seatloom.operators.dependencies import Dependency
 from seatloom.plans import booking_job, normalization_job, restructuring, sql
 from seatloom.queries.catalog import all_queries
-from seatloom.scratch import release_scratch
+from seatloom.scratch import materialize, release_scratch
 from seatloom.session import build_session
 from seatloom.sources.csv_files import read_with_header
 from seatloom.sources.warehouse import Warehouse, spec_of
@@ -57,7 +57,7 @@ def _normalize(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> int:
     table = read_with_header(spark, args.table) if args.csv else spark.read.parquet(args.table)
-    relation = dependencies.as_relation(table)
+    relation = materialize(dependencies.as_relation(table))
     _show("Columns", profiling.profile(table), args)
     if args.dependencies:
         declared = [Dependency.of(text) for text in args.dependencies.split(";") if text.strip()]

@@ -166,18 +166,20 @@ def check_splits(relation: DataFrame, proposals: Mapping[str, Dependency]) -> Da
         for own in (split.rhs, [name for name in relation.columns if name not in split.lhs + split.rhs])
     ]
     is_left = F.col("no") % 2 == 0
+    n_pairs = F.col("n_left").cast("decimal(19, 0)") * F.col("n_right")
     sizes = (
         stack_projections(relation, sides)
-        .distinct()
+        .groupBy("no", "shared", "own")
+        .agg(F.count_if(is_left).alias("n"))
         .groupBy(F.shiftright("no", 1).alias("proposal"), "shared")
-        .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
+        .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"), F.sum("n").alias("n"))
         .groupBy("proposal")
-        .agg(F.sum("n_left"), F.sum("n_right"), F.sum(F.col("n_left").cast("decimal(19, 0)") * F.col("n_right")))
+        .agg(F.sum("n_left"), F.sum("n_right"), F.sum(n_pairs), F.sum("n"))
     )
-    counted, n_rows = {number: counts for number, *counts in sizes.collect()}, relation.count()
+    counted = {number: counts for number, *counts in sizes.collect()}
 
     def report(number: int, name: str) -> tuple:
-        n_left, n_right, n_joined = map(int, counted.get(number, (0, 0, 0)))
+        n_left, n_right, n_joined, n_rows = map(int, counted.get(number, (0, 0, 0, 0)))
         joined = (n_joined, n_joined - n_rows) if n_joined <= _MAX_BIGINT else (None, None)
         return name, n_left, n_right, *joined, n_joined == n_rows
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType, AtomicType, MapType, StructField
 
 from seatloom.functions.columns import quoted
 from seatloom.operators.relational import require_columns, spread
-from seatloom.scratch import materialize
 from seatloom.session import small_frame
 
 
@@ -53,10 +52,10 @@ class Finding:
 
 
 def as_relation(rows: DataFrame) -> DataFrame:
-    """The distinct rows, computed once. Maps, which Spark cannot compare, become sorted lists of entries."""
+    """The distinct rows. Maps, which Spark cannot compare, become sorted lists of entries."""
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
     comparable = rows.withColumns({name: F.sort_array(F.map_entries(quoted(name))) for name in maps})
-    return materialize(comparable.distinct())
+    return comparable.distinct()
 
 
 def closure(columns: Iterable[str], dependencies: Sequence[Dependency]) -> frozenset[str]:

@@ -39,6 +39,7 @@ BATCHES_PER_BLOCK = 10
 
 def candidate_keys(relation: DataFrame) -> list[tuple[str, ...]]:
     """All minimal non-empty sets of columns on which no two rows agree. `relation` must not repeat rows."""
+    relation = materialize(relation)
     everything = (1 << len(relation.columns)) - 1
 
     def propose(agreements: set[int]) -> dict[int, int]:
@@ -68,6 +69,7 @@ def near_dependencies(relation: DataFrame, tolerance_percent: int = 1) -> DataFr
 
     `error` is their share of the table. The `verdict` is exact, near (within the tolerance) or none.
     """
+    relation = materialize(relation)
     names, n_rows = relation.columns, relation.count()
     pairs = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in combinations_with_replacement(range(len(names)), 2))
     # Each left value keeps one row for free, so only combinations that repeat matter, and one count of them

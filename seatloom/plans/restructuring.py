@@ -9,6 +9,7 @@ from seatloom.functions.columns import quoted
 from seatloom.operators.decomposition import Part, majority_versions, outvoted_rows, project, rejoin, same_rows
 from seatloom.operators.dependencies import Dependency
 from seatloom.operators.profiling import unpack_column
+from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 
 
@@ -29,6 +30,7 @@ def store_design(warehouse: Warehouse, wide: DataFrame, design: Sequence[Part])
 
 def repair_table(warehouse: Warehouse, name: str, relation: DataFrame, dependency: Dependency) -> DataFrame:
     """Store and return the `majority_versions` as `name`. The rows that lost are kept in `<name>_outvoted`."""
+    relation = materialize(relation)
     versions = warehouse.store(name, majority_versions(relation, dependency))
     warehouse.store(f"{name}_outvoted", outvoted_rows(relation, versions, dependency))
     return versions
