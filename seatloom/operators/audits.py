@@ -44,7 +44,7 @@ def seat_conflicts(seats: DataFrame, reservations: DataFrame) -> DataFrame:
         .when(F.col("label_sold"), "flagged_by_label")
         .otherwise("flagged_unsold")
     )
-    return lookup(suspects, sold_labels, label, "left").select(
+    return lookup(suspects, sold_labels, label, "left", keys_from=seats).select(
         *PLACE, "n_seat_rows", "n_reservations", problem.alias("problem")
     )
 

@@ -44,7 +44,8 @@ def rejoin(tables: Mapping[str, DataFrame], design: Sequence[Part]) -> DataFrame
     joined = dict(tables)
     for part in reversed(design[1:]):
         keyed = joined[part.name].withColumns({theirs: F.col(quoted(ours)) for theirs, ours in part.link})
-        joined[part.parent] = lookup_null_safe(joined[part.parent], keyed, [theirs for theirs, _ in part.link])
+        key = [theirs for theirs, _ in part.link]
+        joined[part.parent] = lookup_null_safe(joined[part.parent], keyed, key)
     return joined[design[0].name]
 
 

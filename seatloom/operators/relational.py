@@ -62,18 +62,6 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], p
     return rows.groupBy(*key).agg(picked).select(*key, "_picked.*").select(*map(quoted, rows.columns))
 
 
-def _is_hot(rows: DataFrame, key: Sequence[str], share: float) -> Column:
-    """A condition that is true for the keys, at most 1 / `share`, that hold that share of a sample of the rows.
-
-    It also holds for those keys in a table that stores them in a wider or narrower type.
-    """
-    key_hash = F.xxhash64(*(F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in key))
-    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
-    n_sampled = largest.pop(None, 0)
-    return key_hash.isin([found for found, count in largest.items() if count >= max(share * n_sampled, 2)])
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -84,26 +72,59 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to `details`, in which keys are few or unique.
 
     `how` is inner, left, left_semi or left_anti. Small details are broadcast. Otherwise the rows of hot keys,
     null included, are spread over all partitions by a hash of their content, and only the details of those
     keys are repeated. A hash, unlike a random number, sends a row the same way when its task is retried. It
     cannot part equal rows, so give `rows` an id or aggregate them first.
+
+    Hot keys are looked for in `rows`. If those are costly to compute, name the table that their keys come
+    from as `keys_from`.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(key), how)
-    n_salts = shuffle_partitions(rows.sparkSession)
-    hot = _is_hot(rows, key, max(0.25 / n_salts, MIN_HOT_SHARE))
-    salt = F.when(hot, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(n_salts))).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(details.withColumn("_salt", all_salts), [*key, "_salt"], how)
-    return salted.drop("_salt")
+    hot, never = _is_hot(rows if keys_from is None else keys_from, key), F.lit(False)
+    return _salted(rows, hot, never).join(_salted(details, never, hot), [*key, "_salt"], how).drop("_salt")
 
 
-def lookup_null_safe(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """`lookup` in which null matches null, as it does in a grouping."""
+def lookup_null_safe(rows: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in which null matches null, as it does in a grouping."""
     packed = F.struct(*map(quoted, key))
-    details = details.withColumn("_key", packed).drop(*key)
-    return lookup(rows.withColumn("_key", packed), details, ["_key"], how).drop("_key")
+    return lookup(rows.withColumn("_key", packed), details.withColumn("_key", packed).drop(*key), ["_key"]).drop("_key")
+
+
+def match_all(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be very frequent on either side; see `lookup`."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(key))
+    hot_left = _is_hot(left, key)
+    hot_right = _is_hot(right, key) & ~hot_left
+    return _salted(left, hot_left, hot_right).join(_salted(right, hot_right, hot_left), [*key, "_salt"]).drop("_salt")
+
+
+def _is_hot(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A condition that is true for the keys that would, judging by a sample, fill a quarter of a partition.
+
+    It also holds for those keys in a table that stores them in a wider or narrower type.
+    """
+    share = max(0.25 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
+    key_hash = F.xxhash64(*(F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in key))
+    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
+    n_sampled = largest.pop(None, 0)
+    return key_hash.isin([found for found, count in largest.items() if count >= max(share * n_sampled, 2)])
+
+
+def _salted(rows: DataFrame, scattered: Column, repeated: Column) -> DataFrame:
+    """Add `_salt`: a hashed one where `scattered`, a copy of the row for each one where `repeated`, else 0."""
+    n_salts = shuffle_partitions(rows.sparkSession)
+    salts = (
+        F.when(scattered, F.array(F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(n_salts))))
+        .when(repeated, F.sequence(F.lit(0), F.lit(n_salts - 1)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return rows.withColumn("_salt", F.explode(salts))

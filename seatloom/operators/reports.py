@@ -123,7 +123,8 @@ def flight_manifests(
     """Each flight's reserved seats with names and check-in state, numbered from nose to tail as `line_no`."""
     checked_in = checkins.where("check_in").select("reservation_id", "passenger_id", "flight_id")
     dated = lookup(reservations, flights.select("flight_id", "travel_date"), ["flight_id"])
-    named = lookup(dated, bookings.select("passenger_id", "firstname", "lastname"), ["passenger_id"])
+    names = bookings.select("passenger_id", "firstname", "lastname")
+    named = lookup(dated, names, ["passenger_id"], keys_from=reservations)
     lines = materialize(flag_members(named, checked_in, "checked_in"))
 
     cabin_no = F.coalesce(per_cabin(F.col("seat_class"), layout, layout.cabins.index), F.lit(len(layout.cabins)))

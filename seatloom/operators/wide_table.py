@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import all_present
 from seatloom.functions.text import empty_to_null
 from seatloom.operators.dependencies import Dependency
-from seatloom.operators.relational import lookup
+from seatloom.operators.relational import lookup, match_all, union_all
 from seatloom.schema import PERSON_COLUMNS, PLACE, RESERVATIONS_NORM, SEAT_EXPORT, STORED_FLIGHT, TableSpec
+from seatloom.scratch import materialize
 
 SEAT_DEPENDENCY = Dependency(("seat_id",), (*PLACE, "is_reserved", "reservation_id"))
 FLIGHT_DEPENDENCY = Dependency(("flight_id",), tuple(STORED_FLIGHT))
@@ -26,13 +27,14 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame, p
     """
     people = passengers.select(F.col("passenger_id").alias("holder_id"), "passenger_id", *PERSON_COLUMNS)
     sales = reservations.withColumnRenamed("passenger_id", "holder_id")
-    placed = lookup(seats, flights.select("flight_id", *STORED_FLIGHT), ["flight_id"])
+    routes = flights.select("flight_id", *STORED_FLIGHT)
     # Sold and unsold seats are joined apart, so that the unsold ones do not meet under one null booking id,
     # and a seat that was sold very often can be spread over tasks.
-    sold = lookup(lookup(sales, seats, PLACE), flights.select("flight_id", *STORED_FLIGHT), ["flight_id"])
-    unsold = lookup(placed, reservations.select(*PLACE).distinct(), PLACE, "left_anti")
-    wide = lookup(sold, people, ["holder_id"], "left").unionByName(unsold, allowMissingColumns=True)
-    return wide.select(SEAT_EXPORT.columns)
+    sold = materialize(match_all(seats, sales, PLACE))
+    sold = lookup(lookup(sold, routes, ["flight_id"]), people, ["holder_id"], "left", keys_from=sold)
+    unsold = lookup(seats, sales.select(PLACE).distinct(), PLACE, "left_anti")
+    unsold = lookup(unsold, routes, ["flight_id"], keys_from=seats)
+    return union_all([sold, unsold]).select(SEAT_EXPORT.columns)
 
 
 def without_empty_text(rows: DataFrame) -> DataFrame:

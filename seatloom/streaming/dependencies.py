@@ -56,11 +56,12 @@ class DependencyMonitor(StreamJob):
 
     def _revise(self, sightings: DataFrame, batch_id: int) -> None:
         self._versions.upsert(sightings.distinct(), batch_id)
-        touched = self._versions.matching(self._versions.written_by(batch_id), _ID)
+        arrived = self._versions.written_by(batch_id)
+        touched = self._versions.matching(arrived, _ID)
         mixed = touched.groupBy(_ID).agg((F.min("version") != F.max("version")).alias("mixed")).where("mixed")
 
         names = F.coalesce(*(F.when(F.col("lhs") == lhs, F.lit(rhs)) for lhs, rhs in self._attributes.items()))
-        values = lookup(touched, materialize(mixed), _ID, "left_semi").select(
+        values = lookup(touched, materialize(mixed), _ID, "left_semi", keys_from=arrived).select(
             *_ID, F.inline(F.arrays_zip(names, "version")).alias("attribute", "value")
         )
         counts = values.distinct().groupBy(*_ID, "attribute").agg(F.count("*").alias("n_values"))

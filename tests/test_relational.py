@@ -1,7 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seatloom.operators.relational import first_per_key, fits_broadcast, last_per_key, lookup, lookup_null_safe
+from seatloom.operators.relational import (
+    first_per_key,
+    fits_broadcast,
+    last_per_key,
+    lookup,
+    lookup_null_safe,
+    match_all,
+)
 from seatloom.session import small_frame
 from tests.support import assert_rows, tuples
 
@@ -33,6 +40,15 @@ def test_hot_and_null_keys_are_spread_over_tasks(facts, details, no_broadcast, s
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_hot_key_on_the_right_is_spread_too(spark, facts, no_broadcast, settings):
+    left = spark.range(9_000).selectExpr("IF(id % 3 = 0, 4, id) AS key", "id AS left_id")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = match_all(left, facts, ["key"])
+        sizes = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 3
+    assert_rows(joined, tuples(left.join(facts, "key")))
+
+
 def test_only_small_tables_are_broadcast(spark, details):
     assert fits_broadcast(details)
     assert not fits_broadcast(spark.range(10**9))
