@@ -4,6 +4,7 @@ The log-odds are a sum of lookup tables, one per feature and one per chosen pair
 by cyclic boosting: each in turn gets a small step from a shallow tree that may split only on its own features.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -74,17 +75,17 @@ def fit_additive_model(values: np.ndarray, labels: np.ndarray, boosting: Boostin
         sums = [np.bincount(cells, weights, term.table.size) for weights in (labels - chance, chance * (1 - chance))]
         return np.reshape(sums, (2, *term.table.shape))
 
-    def boost(terms: list[Term], n_cycles: int) -> list[Term]:
+    def boost(terms: list[Term], grow: Callable, n_cycles: int) -> list[Term]:
         for term, cells in [(term, term.cells(values)) for term in terms] * n_cycles:
-            step = boosting.learning_rate * _tree(histogram(term, cells), boosting.tree_depth, boosting)
+            step = boosting.learning_rate * grow(histogram(term, cells), boosting.tree_depth, boosting)
             term.table[...] += step
             log_odds[...] += step.ravel()[cells]
         return terms
 
-    singles = boost(blank_terms(1, boosting.n_bins), boosting.n_cycles)
+    singles = boost(blank_terms(1, boosting.n_bins), _tree, boosting.n_cycles)
     pairs = blank_terms(2, boosting.n_pair_bins)
-    pairs.sort(key=lambda term: -_best_quadrants(histogram(term, term.cells(values)), boosting.l2))
-    return AdditiveModel(intercept, (*singles, *boost(pairs[: boosting.n_pairs], boosting.n_pair_cycles)))
+    pairs.sort(key=lambda term: -_cross_gains(histogram(term, term.cells(values)), boosting.l2).max())
+    return AdditiveModel(intercept, (*singles, *boost(pairs[: boosting.n_pairs], _pair_tree, boosting.n_pair_cycles)))
 
 
 def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
@@ -112,12 +113,18 @@ def _tree(histogram: np.ndarray, depth: int, boosting: Boosting) -> np.ndarray:
     return np.concatenate([_tree(side, depth - 1, boosting) for side in np.split(histogram, [cut], axis)], axis - 1)
 
 
-def _best_quadrants(histogram: np.ndarray, l2: float) -> float:
-    """How much of the residual the best cross of two cuts explains, which ranks the pairs."""
+def _pair_tree(histogram: np.ndarray, depth: int, boosting: Boosting) -> np.ndarray:
+    """A `_tree` whose first cut is that of the best cross. A pure interaction shows in no single cut."""
+    cut = int(_cross_gains(histogram, boosting.l2).max(axis=1).argmax()) + 1
+    return np.concatenate([_tree(side, depth - 1, boosting) for side in np.split(histogram, [cut], 1) if side.size])
+
+
+def _cross_gains(histogram: np.ndarray, l2: float) -> np.ndarray:
+    """For each cell, how much of the residual the four quadrants that meet after it explain."""
     corner = histogram.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
     quadrants = (corner, rows - corner, columns - corner, total - rows - columns + corner)
-    return float(sum(_fit(quadrant, l2) for quadrant in quadrants).max())
+    return sum(_fit(quadrant, l2) for quadrant in quadrants)
 
 
 def _fit(sums: np.ndarray, l2: float) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.scratch import materialize
+from seatloom.session import shuffle_partitions
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 _COPIES_PER_RUN = 1 << 16
@@ -29,9 +30,12 @@ def drop_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_copy_numbers(counted: DataFrame) -> DataFrame:
-    """Repeat each row `n_copies` times, with a `copy_no` from 0. Two steps keep the arrays short for any count."""
+    """Repeat each row `n_copies` times, with a `copy_no` from 0. Very many copies are made by several tasks."""
     last = F.col("n_copies") - 1
-    runs = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+    starts = F.explode(F.sequence(F.lit(_COPIES_PER_RUN), last, F.lit(_COPIES_PER_RUN)))
+    later_runs = counted.where(last >= _COPIES_PER_RUN).withColumn("copy_no", starts)
+    later_runs = later_runs.repartition(shuffle_partitions(counted.sparkSession), "copy_no")
+    runs = counted.withColumn("copy_no", F.lit(0)).union(later_runs)
     numbers = F.sequence("copy_no", F.least(F.col("copy_no") + _COPIES_PER_RUN - 1, last))
     return runs.withColumn("copy_no", F.explode(numbers)).drop("n_copies")
 

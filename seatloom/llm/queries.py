@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from seatloom.llm.additive_model import AdditiveModel
 from seatloom.llm.decontamination import find_contamination
 from seatloom.llm.documents import is_held_out, read_table
+from seatloom.llm.licenses import scan_licenses
+from seatloom.llm.lm_scoring import score_language
 from seatloom.llm.packing import pack_documents
 from seatloom.llm.quality import score_quality, train_quality_model
+from seatloom.llm.search import quantize, top_inner_products
 from seatloom.llm.simhash import near_duplicate_groups
+from seatloom.llm.token_output import write_packed_ids
 from seatloom.llm.tokenizer import Tokenizer
+from seatloom.scratch import scratch_path
 
 QUALITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+QUERY_ID_STEP = 100
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +26,29 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer(spark))
 
 
+def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as packed rows of 2,048 token ids, written to the working space and read from there."""
+    return write_packed_ids(read_table(spark, data_dir, "documents"), Tokenizer(spark), scratch_path(spark, "packed"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the highest inner product in units of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), k=10)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a context-mixing and a unigram model. The `held_out` tenth is not learnt from."""
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
+    scores = score_language(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how far they restrict its use."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word quotations of the benchmark, and from which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -29,7 +59,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
     )
 
 
