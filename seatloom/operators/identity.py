@@ -16,8 +16,8 @@ from seatloom.scratch import materialize
 # What people type into a field that they cannot fill, in simplified form.
 PLACEHOLDERS = ["", "na", "none", "null", "unknown"]
 PLAUSIBLE_AGES = (1, 120)
-# Shorter names differ by one letter too often to be taken for typing errors, and longer texts are not names.
-FUZZY_LENGTHS = (5, 100)
+# Shorter names, such as Jon and Jan, differ by one letter too often for that to be taken as a typing error.
+MIN_FUZZY_LENGTH = 5
 
 _TRAITS = ["firstname", "lastname", "address", "age"]
 
@@ -44,7 +44,8 @@ def match_travellers(bookings: DataFrame) -> DataFrame:
     ("c/o") addresses count as missing. Two bookings are by the same person if they have
 
     - the same names and age, at any address;
-    - the same address, and differ by one typing error in one name or by one year of age;
+    - the same address, and differ by one year of age or by one typing error in one name, where in a name of
+      fewer than five letters only two swapped neighbours count as one;
     - or, where one lacks a name or the age, nobody else fits its other fields.
 
     Every rule is an equality of derived keys, so bookings are never compared in pairs.
@@ -94,10 +95,19 @@ def _comparable_traits(bookings: DataFrame) -> DataFrame:
 
 
 def _misspellings(name: Column) -> Column:
-    """The name and its forms with one letter left out. Names one typing error apart share such a form."""
-    length = F.length(name)
-    shortened = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
-    return F.when(length.between(*FUZZY_LENGTHS), F.array_distinct(shortened)).otherwise(F.array(name))
+    """Hashes of forms of the name, of which names one typing error apart share at least one.
+
+    The forms are the name itself and the name with one letter left out, or, if it is short, with two
+    neighbouring letters marked and put in order.
+    """
+
+    def form(at: Column) -> Column:
+        pair = F.substring(name, at, 2)
+        unordered = F.overlay(name, F.concat(F.lit("~"), F.least(pair, F.reverse(pair))), at, 2)
+        return F.when(F.length(name) < MIN_FUZZY_LENGTH, unordered).otherwise(F.overlay(name, F.lit(""), at, 1))
+
+    forms = F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: F.xxhash64(form(at)))
+    return F.array_distinct(F.array_append(forms, F.xxhash64(name))).cast("array<string>")
 
 
 def _now_and_next_year(age: Column) -> Column:

@@ -29,6 +29,9 @@ PEOPLE = [
         ("Tobais", "Quill", "1 Elm Way, Tarby", 9),
         ("Tobias", "Quill", None, None),
     ],
+    [("John", "Ode", "3 Yew Row", 50), ("Jhon", "Ode", "3 Yew Row", 50)],
+    [("Joan", "Ode", "3 Yew Row", 50)],
+    [("Ilsa", "ab" * 51, "3 Yew Row", 20), ("Ilsa", "ab" * 25 + "xb" + "ab" * 25, "3 Yew Row", 20)],
     [("Marta", "Quill", "1 Elm Way, Tarby", 9)],
     [(None, "Quill", "1 Elm Way, Tarby", 9)],
     [("Jorin", "Vask", "c/o Sun Travel, 2 Fir Court", 30)],
