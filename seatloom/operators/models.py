@@ -43,7 +43,8 @@ def predict_checkin(bookings: DataFrame, checkins: DataFrame, layout: Layout = S
     labels = checkins.groupBy("passenger_id").agg(mostly_in.cast("int").alias("label"))
     traits = _booking_traits() | {"class_level": _class_level(layout)}
     examples = _examples(bookings.join(labels, "passenger_id"), traits)
-    model, tested = _fit_classifier(examples, list(traits), n_labels=2)
+    model, scored = _fit_classifier(examples, list(traits), n_labels=2)
+    tested = scored.where("held_out")
 
     evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
     n_by_label = dict(tested.groupBy("label").sum("count").collect())
@@ -57,7 +58,7 @@ def impute_class(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Predi
     """For each booking: its `role` (train, test or unknown), `p_<class>` per class, and the likeliest class."""
     traits = _booking_traits()
     examples = _examples(bookings.withColumn("label", _class_level(layout)), traits)
-    model, tested = _fit_classifier(examples.where(F.isnotnull("label")), list(traits), len(layout.classes))
+    model, scored = _fit_classifier(examples.where(F.isnotnull("label")), list(traits), len(layout.classes))
 
     role = F.when(F.isnull("label"), "unknown").when(F.col("held_out"), "test").otherwise("train")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
@@ -67,7 +68,7 @@ def impute_class(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Predi
         *(F.col("chances")[level].alias(f"p_{name}") for level, name in enumerate(layout.classes)),
         F.element_at(F.lit(layout.classes), likeliest).alias("predicted_class"),
     )
-    return Predictions(rows, _log_losses(tested))
+    return Predictions(rows, _log_losses(scored))
 
 
 def forecast_demand(bookings: DataFrame, horizon_days: int = FORECAST_DAYS) -> Predictions:
@@ -160,7 +161,7 @@ def _examples(labelled: DataFrame, traits: dict[str, Column]) -> DataFrame:
 
 
 def _fit_classifier(examples: DataFrame, traits: list[str], n_labels: int) -> tuple[PipelineModel, DataFrame]:
-    """A logistic regression on the examples that are not held out, and its scores for those that are.
+    """A logistic regression on the examples that are not held out, and its scores for all of them.
 
     Equal examples are first merged into one with a weight, `count`. The table is thus scanned once, and the
     solver's iterations cost the same at any scale.
@@ -173,7 +174,7 @@ def _fit_classifier(examples: DataFrame, traits: list[str], n_labels: int) -> tu
         LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(union_all([cells.where("NOT held_out"), prior]))
-    return model, _score(model, cells.where("held_out"))
+    return model, _score(model, cells)
 
 
 def _score(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -181,15 +182,18 @@ def _score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).withColumn("chances", vector_to_array(F.col("probability")))
 
 
-def _log_losses(tested: DataFrame) -> dict[str, float | None]:
-    """The model's log loss on weighted examples, next to that of always predicting their class shares."""
+def _log_losses(scored: DataFrame) -> dict[str, float | None]:
+    """The log loss on the held-out examples, next to that of always predicting the class shares of the others."""
     loss = -F.log(F.get("chances", "label")) * F.col("count")
-    per_class = tested.groupBy("label").agg(F.sum("count").alias("n"), F.sum(loss).alias("loss")).collect()
-    n_tested = sum(row.n for row in per_class)
+    per_class = scored.groupBy("held_out", "label").agg(F.sum("count").alias("n"), F.sum(loss).alias("loss")).collect()
+    tested = [row for row in per_class if row.held_out]
+    n_trained = {row.label: row.n for row in per_class if not row.held_out}
+    surprise = {label: math.log(sum(n_trained.values()) / n) for label, n in n_trained.items()}
+    n_tested = sum(row.n for row in tested)
     if not n_tested:
         return {"n_held_out": 0, "log_loss": None, "log_loss_of_class_shares": None}
     return {
         "n_held_out": n_tested,
-        "log_loss": sum(row.loss for row in per_class) / n_tested,
-        "log_loss_of_class_shares": sum(row.n * math.log(n_tested / row.n) for row in per_class) / n_tested,
+        "log_loss": sum(row.loss for row in tested) / n_tested,
+        "log_loss_of_class_shares": sum(row.n * surprise.get(row.label, math.inf) for row in tested) / n_tested,
     }
