@@ -11,11 +11,11 @@ Sets of columns are bit masks here. Only those, never rows, leave the executors.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, combinations_with_replacement, permutations
+from itertools import batched, chain, count, permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.operators.dependencies import (
@@ -31,6 +31,8 @@ from seatloom.session import small_frame
 
 # Claims tested in one pass over the table; the rest wait for the next pass.
 CLAIMS_PER_PASS = 48
+# Suspect groups that are compared by value per claim and pass. A claim stays open while it has any.
+WITNESSES_PER_CLAIM = 256
 # Agreements taken from neighbouring rows. More would only save passes, not change the result.
 MAX_INITIAL_AGREEMENTS = 5_000
 # Arrow batches whose rows are compared with each other.
@@ -69,27 +71,10 @@ def near_dependencies(relation: DataFrame, tolerance_percent: int = 1) -> DataFr
 
     `error` is their share of the table. The `verdict` is exact, near (within the tolerance) or none.
     """
-    relation = materialize(relation)
-    names, n_rows = relation.columns, relation.count()
-    pairs = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in combinations_with_replacement(range(len(names)), 2))
-    # Each left value keeps one row for free, so only combinations that repeat matter, and one count of them
-    # serves both directions. A column paired with itself gives the most that could be kept.
-    repeated = (
-        as_delimited_text(spread(relation))
-        .selectExpr("array(*) AS cells")
-        .selectExpr("cells", f"inline(array({pairs}))")
-        .groupBy("i", "j", F.expr("cells[i] AS left"), F.expr("cells[j] AS right"))
-        .count()
-        .where("count > 1")
-    )
-    kept = (
-        repeated.selectExpr("stack(2, i, j, left, j, i, right) AS (lhs, rhs, value)", "count")
-        .groupBy("lhs", "rhs", "value")
-        .agg((F.max("count") - 1).alias("further_rows"))
-        .groupBy("lhs", "rhs")
-        .sum("further_rows")
-    )
-    further_rows = defaultdict(int, {(lhs, rhs): total for lhs, rhs, total in kept.collect()})
+    texts = as_delimited_text(spread(relation)).select(F.array("*").alias("cells"))
+    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    names, n_rows = relation.columns, numbered.count()
+    further_rows = _further_rows(numbered, len(names))
 
     def report(lhs: int, rhs: int) -> tuple:
         n_to_remove = further_rows[lhs, lhs] - further_rows[lhs, rhs]
@@ -104,24 +89,63 @@ def near_dependencies(relation: DataFrame, tolerance_percent: int = 1) -> DataFr
     )
 
 
+def _further_rows(numbered: DataFrame, n_columns: int) -> dict[tuple[int, int], int]:
+    """Per pair of column positions, the most rows beyond one per left value that agree on the right value.
+
+    A column paired with itself gives the most that could be kept. Only combinations that repeat matter, and one
+    count of them serves both directions. So values that occur once are dropped before pairs are formed, and each
+    other value is replaced by the number of its first row.
+    """
+    cells = numbered.select("row", F.posexplode("cells").alias("i", "value"))
+    values = cells.groupBy("i", "value").agg(F.count("*").alias("n"), F.min("row").alias("code"))
+    values = materialize(values.where("n > 1"))
+
+    coded = lookup(cells, values.drop("n"), ["i", "value"]).groupBy("row")
+    coded = coded.agg(F.array(*(F.max(F.expr(f"IF(i = {i}, code, NULL)")) for i in range(n_columns))))
+    repeated = (
+        coded.toDF("row", "codes")
+        .select("codes", F.posexplode("codes").alias("i", "left"))
+        .where("left IS NOT NULL")
+        .select("i", "left", F.posexplode("codes").alias("j", "right"))
+        .where("i < j AND right IS NOT NULL")
+        .groupBy("i", "j", "left", "right")
+        .count()
+        .where("count > 1")
+    )
+    kept = (
+        repeated.selectExpr("stack(2, i, j, left, j, i, right) AS (lhs, rhs, code)", "count")
+        .groupBy("lhs", "rhs", "code")
+        .agg(F.max("count").alias("n"))
+        .union(values.select("i", "i", "code", "n"))
+        .groupBy("lhs", "rhs")
+        .agg(F.sum(F.col("n") - 1))
+    )
+    return defaultdict(int, {(lhs, rhs): total for lhs, rhs, total in kept.collect()})
+
+
 def _search(
     rows: DataFrame, propose: Callable[[set[int]], dict[int, int]], claims_are_keys: bool
 ) -> list[Dependency]:
-    """Alternate between proposing claims, as left mask to right mask, and testing those that are new."""
+    """Alternate between proposing claims, as left mask to right mask, and testing those not yet proven."""
     names = rows.columns
 
     def spell(lhs: int, rhs: int) -> Dependency:
         return Dependency(*(tuple(names[bit.bit_length() - 1] for bit in _members(mask)) for mask in (lhs, rhs)))
 
-    agreements, tested = _neighbour_agreements(rows), defaultdict(int)
-    while True:
+    agreements, proven = _neighbour_agreements(rows), defaultdict(int)
+    for pass_no in count():
         claims = sorted(propose(agreements).items(), key=lambda claim: (claim[0].bit_count(), claim[0]))
-        untested = [(lhs, rhs) for lhs, rhs in claims if rhs & ~tested[lhs]][:CLAIMS_PER_PASS]
-        if not untested:
+        still_open = [(lhs, rhs & ~proven[lhs]) for lhs, rhs in claims if rhs & ~proven[lhs]][:CLAIMS_PER_PASS]
+        if not still_open:
             return [spell(*claim) for claim in claims]
-        agreements |= _counterexamples(rows, [spell(*claim) for claim in untested], claims_are_keys)
-        for lhs, rhs in untested:
-            tested[lhs] |= rhs
+        # A new hash in every pass, so that a collision cannot keep a true claim open.
+        group, spelt = F.xxhash64(F.lit(pass_no), "no", "key"), [spell(*claim) for claim in still_open]
+        suspects = _suspects(rows, spelt, claims_are_keys, group)
+        if suspects:
+            agreements |= _counterexamples(rows, spelt, group, [*chain.from_iterable(suspects.values())])
+        for no, (lhs, rhs) in enumerate(still_open):
+            if no not in suspects:
+                proven[lhs] |= rhs
 
 
 def _members(mask: int) -> list[int]:
@@ -161,23 +185,30 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch({"agreed": pa.array(agreed, pa.list_(pa.int32()))})
 
 
-def _counterexamples(rows: DataFrame, claims: list[Dependency], claims_are_keys: bool) -> set[int]:
-    """For each claim and each column on which it fails, the widest agreement that shows the failure.
+def _suspects(rows: DataFrame, claims: list[Dependency], claims_are_keys: bool, group: Column) -> dict[int, list[int]]:
+    """For each claim that may fail, by its position, up to WITNESSES_PER_CLAIM groups that may hold a contradiction.
 
-    A narrow pass finds the groups that may hold a contradiction. It groups by a hash, which can only add
-    suspects. The rows of those groups are then compared by value and at full width.
+    Only the claim's own columns are shuffled. `group` is a hash, which can only add suspects, so a claim that has
+    none is proven.
     """
-    group = F.xxhash64("no", "key").alias("group")
     projections = [{"key": claim.lhs, "value": () if claims_are_keys else claim.rhs} for claim in claims]
-    narrow = stack_projections(rows, projections)
     mixed = F.count("*") > 1 if claims_are_keys else F.min("value") != F.max("value")
-    suspects = materialize(narrow.groupBy(group).agg(mixed.alias("mixed")).where("mixed").select("group"))
-    if suspects.isEmpty():
-        return set()
+    groups = stack_projections(rows, projections).groupBy("no", group.alias("group")).agg(mixed.alias("mixed"))
+    chosen = groups.where("mixed").groupBy("no", F.pmod("group", F.lit(WITNESSES_PER_CLAIM))).agg(F.min("group"))
+    suspects = defaultdict(list)
+    for no, _, witness in chosen.collect():
+        suspects[no].append(witness)
+    return suspects
+
 
+def _counterexamples(rows: DataFrame, claims: list[Dependency], group: Column, witnesses: list[int]) -> set[int]:
+    """For each claim and each column on which the `witnesses` refute it, the widest agreement that shows this.
+
+    The rows of those few groups are picked out in the scan, and only they are compared by value at full width.
+    """
     wide = stack_dependencies(rows, [Dependency(claim.lhs, tuple(rows.columns)) for claim in claims])
-    suspected = lookup(wide.withColumn("group", group), suspects, ["group"], "left_semi")
-    groups = group_by_determinant(suspected.drop("group"))
+    wanted = small_frame(rows.sparkSession, zip(witnesses), "witness bigint")
+    groups = group_by_determinant(wide.join(F.broadcast(wanted), group == F.col("witness"), "left_semi"))
     failures = groups.select("no", "varying", F.explode("varying").alias("position"))
     narrowest = failures.groupBy("no", "position").agg(F.min_by("varying", F.size("varying")).alias("varying"))
     everything = (1 << len(rows.columns)) - 1
