@@ -50,14 +50,15 @@ def seats_taken(layout: Layout = STANDARD_LAYOUT) -> Column:
     return add_up(map(F.col, take_columns(layout)))
 
 
-def allocate(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def allocate(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT, rescan: bool = True) -> DataFrame:
     """The bookings that get a seat when every booked flight starts with empty cabins.
 
     Besides the columns of `seat_requests`, each row has per class `take_<class>`, the party's seats, and
-    `left_<class>`, the seats that were free just before its turn.
+    `left_<class>`, the seats that were free just before its turn. Turn `rescan` off for bookings that are costly
+    to compute; see `queue_head`.
     """
     empty = {f"left_{cabin.name}": F.lit(cabin.seats).cast("bigint") for cabin in layout.cabins}
-    return _fold(seat_requests(bookings, layout).withColumns(empty), layout)
+    return _fold(seat_requests(bookings, layout).withColumns(empty), layout, rescan)
 
 
 def allocate_free_seats(
@@ -172,12 +173,12 @@ def _turns(items: Column, free: Column, step: Callable[[Column, Column], Column]
     return F.inline(F.arrays_zip(items, F.slice(history, 1, F.size(items)))).alias("item", "free")
 
 
-def _fold(queue: DataFrame, layout: Layout) -> DataFrame:
+def _fold(queue: DataFrame, layout: Layout, rescan: bool = False) -> DataFrame:
     """Serve each flight in one row, which holds no more bookings than the flight has free seats."""
     left = [f"left_{name}" for name in layout.classes]
     others = [name for name in queue.columns if name not in (*BOOKED_FLIGHT, *QUEUE_ORDER, *left)]
     flights = (
-        queue_head(queue, F.col("npass"), _room(layout), QUEUE_ORDER, BOOKED_FLIGHT)
+        queue_head(queue, F.col("npass"), _room(layout), QUEUE_ORDER, BOOKED_FLIGHT, rescan)
         .groupBy(*BOOKED_FLIGHT, *left)
         .agg(F.sort_array(F.collect_list(F.struct(*QUEUE_ORDER, *others))).alias("parties"))
     )

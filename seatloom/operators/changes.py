@@ -80,7 +80,8 @@ def reallocation_effects(bookings: DataFrame, changes: DataFrame, layout: Layout
     old, new = ([f"{when}_{name}" for name in layout.classes] for when in ("old", "new"))
 
     def seats(rows: DataFrame, names: list[str]) -> DataFrame:
-        return allocate(rows, layout).select("passenger_id", *take_columns(layout)).toDF("passenger_id", *names)
+        served = allocate(rows, layout, rescan=False)
+        return served.select("passenger_id", *take_columns(layout)).toDF("passenger_id", *names)
 
     compared = seats(before, old).join(seats(after, new), "passenger_id", "full").fillna(0, old + new)
     changed_itself = latest.select("passenger_id", F.lit(False).alias("knock_on"))

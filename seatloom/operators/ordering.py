@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import quoted
+from seatloom.operators.relational import HOT_KEY_SAMPLE, MIN_SPLIT_BYTES, estimated_bytes
 from seatloom.session import shuffle_partitions
 
 # Several ranges per task even out the hashing of ranges to tasks.
@@ -22,6 +23,8 @@ RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
 MIN_RANGE_ROWS = 256
 SAMPLES_PER_RANGE = 16
+# Any further queue holds less than one in this many of the rows.
+MAX_CUT_QUEUES = 20_000
 
 
 def number_rows(
@@ -59,21 +62,35 @@ def last_value_ahead(
 
 
 def queue_head(
-    rows: DataFrame, size: Column, room: Column, order_by: Sequence[str], within: Sequence[str]
+    rows: DataFrame, size: Column, room: Column, order_by: Sequence[str], within: Sequence[str], rescan: bool = False
 ) -> DataFrame:
     """The rows of each queue that have less than `room` ahead of them, with that total as `demand_ahead`.
 
-    Sizes must be positive. The queue is first thinned in hashed lanes: a row that already finds no room
-    among the rows of its lane finds none in the whole queue. At most `room` rows per lane then meet in a task.
+    Sizes must be positive. A row that finds no room among some rows of its queue finds none in the whole queue,
+    which gives two exact ways to keep a long queue out of one task:
+
+    - Queues are first thinned in hashed lanes, so that at most `room` rows per lane meet. That shuffles twice.
+    - With `rescan`, for rows that are cheap to read again, a sample shows by which row each of the longest queues
+      is full at the latest. Later rows are dropped in the scan, and the rest is shuffled once.
     """
+    lane = F.pmod(F.xxhash64(*order_by), F.lit(shuffle_partitions(rows.sparkSession)))
 
     def head(queue: DataFrame, *groups: Column | str) -> DataFrame:
         so_far = Window.partitionBy(*groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
         ranked = queue.withColumn("demand_ahead", F.sum(size).over(so_far) - size)
         return ranked.where(F.col("demand_ahead") < room)
 
-    lane = F.pmod(F.xxhash64(*order_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    return head(head(rows, *within, lane), *within)
+    if not rescan:
+        return head(head(rows, *within, lane), *within)
+    if estimated_bytes(rows) < MIN_SPLIT_BYTES:
+        return head(rows, *within)
+
+    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).withColumn("_lane", lane)
+    sample = sample.withColumn("_length", F.count("*").over(Window.partitionBy(*within, "_lane")))
+    fillers = head(head(sample, *within, "_lane"), *within).where(F.col("demand_ahead") + size >= room)
+    ends = fillers.orderBy(F.desc("_length")).limit(MAX_CUT_QUEUES).select(*within, F.struct(*order_by).alias("_end"))
+    cut = rows.join(F.broadcast(rows.sparkSession.createDataFrame(ends.toArrow(), ends.schema)), list(within), "left")
+    return head(cut.where(F.isnull("_end") | (F.struct(*order_by) <= F.col("_end"))).drop("_end"), *within)
 
 
 def _add(earlier: int | None, later: int | None) -> int:

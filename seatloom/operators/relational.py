@@ -1,6 +1,7 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +73,39 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+class HotKeys:
+    """The frequent values of some `keys` of a table. One sampling scan serves them all, and runs only if needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = [list(key) for key in keys]
+
+    def is_hot(self, key: Sequence[str]) -> Column:
+        """A condition that is true for the values of `key` that would fill a quarter of a partition.
+
+        It also holds for those values in a table that stores them in a wider or narrower type.
+        """
+        return self._hash(key).isin(self._hot_hashes)
+
+    def _hash(self, key: Sequence[str]) -> Column:
+        typed = (F.col(quoted(name)).try_cast(self._rows.schema[name].dataType) for name in key)
+        return F.xxhash64(F.lit(self._keys.index(list(key))), *typed)
+
+    @cached_property
+    def _hot_hashes(self) -> list[int]:
+        share = max(0.25 / shuffle_partitions(self._rows.sparkSession), MIN_HOT_SHARE) / len(self._keys)
+        hashes = self._rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(F.array(*map(self._hash, self._keys))))
+        largest = dict(hashes.rollup("col").count().orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
+        n_sampled = largest.pop(None, 0)
+        return [found for found, count in largest.items() if count >= max(share * n_sampled, 2)]
+
+
 def lookup(
-    rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to `details`, in which keys are few or unique.
 
@@ -83,7 +115,7 @@ def lookup(
     cannot part equal rows, so give `rows` an id or aggregate them first.
 
     Hot keys are looked for in `rows`. If those are costly to compute, name the table that their keys come
-    from as `keys_from`.
+    from as `keys_from`. Several joins of one table can share its `HotKeys`.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(key), how)
@@ -97,26 +129,19 @@ def lookup_null_safe(rows: DataFrame, details: DataFrame, key: Sequence[str]) ->
     return lookup(rows.withColumn("_key", packed), details.withColumn("_key", packed).drop(*key), ["_key"]).drop("_key")
 
 
-def match_all(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def match_all(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_keys: HotKeys | None = None
+) -> DataFrame:
     """An inner join in which a key may be very frequent on either side; see `lookup`."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(key))
-    hot_left = _is_hot(left, key)
+    hot_left = _is_hot(left_keys or left, key)
     hot_right = _is_hot(right, key) & ~hot_left
     return _salted(left, hot_left, hot_right).join(_salted(right, hot_right, hot_left), [*key, "_salt"]).drop("_salt")
 
 
-def _is_hot(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A condition that is true for the keys that would, judging by a sample, fill a quarter of a partition.
-
-    It also holds for those keys in a table that stores them in a wider or narrower type.
-    """
-    share = max(0.25 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
-    key_hash = F.xxhash64(*(F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in key))
-    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
-    n_sampled = largest.pop(None, 0)
-    return key_hash.isin([found for found, count in largest.items() if count >= max(share * n_sampled, 2)])
+def _is_hot(source: DataFrame | HotKeys, key: Sequence[str]) -> Column:
+    return (source if isinstance(source, HotKeys) else HotKeys(source, key)).is_hot(key)
 
 
 def _salted(rows: DataFrame, scattered: Column, repeated: Column) -> DataFrame:

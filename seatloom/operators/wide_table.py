@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import all_present
 from seatloom.functions.text import empty_to_null
 from seatloom.operators.dependencies import Dependency
-from seatloom.operators.relational import lookup, match_all, union_all
+from seatloom.operators.relational import HotKeys, lookup, match_all, union_all
 from seatloom.schema import PERSON_COLUMNS, PLACE, RESERVATIONS_NORM, SEAT_EXPORT, STORED_FLIGHT, TableSpec
 from seatloom.scratch import materialize
 
@@ -30,10 +30,13 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame, p
     routes = flights.select("flight_id", *STORED_FLIGHT)
     # Sold and unsold seats are joined apart, so that the unsold ones do not meet under one null booking id,
     # and a seat that was sold very often can be spread over tasks.
-    sold = materialize(match_all(seats, sales, PLACE))
-    sold = lookup(lookup(sold, routes, ["flight_id"]), people, ["holder_id"], "left", keys_from=sold)
-    unsold = lookup(seats, sales.select(PLACE).distinct(), PLACE, "left_anti")
-    unsold = lookup(unsold, routes, ["flight_id"], keys_from=seats)
+    of_seats = HotKeys(seats, PLACE, ["flight_id"])
+    sold = materialize(match_all(seats, sales, PLACE, of_seats))
+    of_sold = HotKeys(sold, ["flight_id"], ["holder_id"])
+    sold = lookup(sold, routes, ["flight_id"], keys_from=of_sold)
+    sold = lookup(sold, people, ["holder_id"], "left", keys_from=of_sold)
+    unsold = lookup(seats, sales.select(PLACE).distinct(), PLACE, "left_anti", keys_from=of_seats)
+    unsold = lookup(unsold, routes, ["flight_id"], keys_from=of_seats)
     return union_all([sold, unsold]).select(SEAT_EXPORT.columns)
 
 

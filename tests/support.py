@@ -1,5 +1,6 @@
 """Building and comparing small tables."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
@@ -37,6 +38,13 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run `rows`, and give the number of rows in each of its shuffles."""
+    rows.toArrow()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([^)]+)", plan)]
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows, equally often, in any order."""
     got, wanted = Counter(tuples(actual)), Counter(map(tuple, expected))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from seatloom.operators.ordering import last_value_ahead, number_rows, queue_head, totals_ahead
 from seatloom.session import small_frame
 from tests.made_up import ODD_TEXT, START
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_rows, tuples
 
 ORDER = ["label", "moment", "id"]
 
@@ -67,3 +67,13 @@ def test_queue_head_keeps_exactly_the_rows_that_find_room(rows):
     ahead = F.sum(size).over(Window.partitionBy("team").orderBy(*ORDER)) - size
     expected = rows.withColumn("ahead", ahead).where("ahead < 40")
     assert_rows(queue_head(rows, size, F.lit(40), ORDER, ["team"]), tuples(expected))
+
+
+def test_a_sample_cuts_a_hot_queue_before_its_only_shuffle(spark):
+    team = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9_000)
+    rows = spark.range(300_000).withColumns({"team": team, "time": F.nullif(F.hash("id") % 1_000, F.lit(0))})
+    arguments = F.col("id") % 5 + 1, F.lit(400), ["time", "id"], ["team"]
+    heads = queue_head(rows, *arguments, rescan=True)
+    assert_rows(heads.select(*rows.columns, "demand_ahead"), tuples(queue_head(rows, *arguments)))
+    (n_shuffled,) = shuffled_rows(heads)
+    assert n_shuffled < 230_000

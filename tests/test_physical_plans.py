@@ -28,4 +28,4 @@ def test_allocation_scans_once_and_only_what_it_needs(plan_of):
 
 
 def test_the_fold_reuses_the_partitioning_of_the_queue(plan_of):
-    assert len(re.findall(r"^\(\d+\) Exchange", plan_of("seat_parties_together"), re.MULTILINE)) == 2
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of("seat_parties_together"), re.MULTILINE)) == 1
