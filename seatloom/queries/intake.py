@@ -17,12 +17,18 @@ from seatloom.schema import (
     OPERATIONAL_TABLES,
     PASSENGERS,
     RESERVATIONS,
+    SEAT_EXPORT,
     STORED_FLIGHT,
 )
 from seatloom.sources import archives, code_lists, csv_files, workbooks
 from seatloom.sources.datasets import load, load_all, working_copy
 from seatloom.sources.warehouse import Warehouse
 
+# The columns of the wide table as text, each with the header names that stand for it.
+_OTHER_SPELLINGS = {"travel_date": ["travelDate"], "booking_time": ["bookingTime", "booking_secs"]}
+_TEXT_COLUMNS = [name.replace("booking_secs", "booking_time") for name in SEAT_EXPORT.columns]
+CSV_HEADERS = {name: [name, *_OTHER_SPELLINGS.get(name, [])] for name in _TEXT_COLUMNS}
+
 
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every well-formed workbook, with its position, whatever the header and the width."""
@@ -41,6 +47,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.infer_column_types(spark, archives.restore_csv_files(load(spark, data_dir, CSV_FILES)))
 
 
+def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all received CSV files as text in the wide table's columns, matched by header name."""
+    return csv_files.read_by_header(spark, archives.restore_csv_files(load(spark, data_dir, CSV_FILES)), CSV_HEADERS)
+
+
 def load_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports table as loaded from the code file: its distinct lines without surrounding white space."""
     folder = archives.restore_lines(load(spark, data_dir, AIRPORT_LINES))

@@ -1,9 +1,12 @@
 """CSV files from other systems: doubled quotes, quoted line breaks, LF or CRLF, and no backslash escapes."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatloom.functions.parsing import parse_field
+from seatloom.functions.text import empty_to_null
 from seatloom.schema import TableSpec
 from seatloom.sources.file_names import file_id
 
@@ -21,23 +24,41 @@ def read_by_position(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     Surplus fields are ignored, and missing or unreadable ones are null. `file_id` and `position` sort the
     records into the order of the files.
     """
-    texts = ", ".join(f"_{index} string" for index in range(len(spec.fields) + 1))
-    # Left to detect line ends, Spark would go by a file's first line and rewrite quoted line breaks. So lines end
-    # at LF, a line that starts with CR is blank, and the CR after a record's last field is removed here.
-    records = spark.read.options(**_DIALECT).schema(texts).csv(path, header=True, lineSep="\n", comment="\r")
 
     def value(index: int) -> Column:
-        field, text = spec.fields[index], F.col(f"_{index}")
-        is_last = F.coalesce(*records.columns[index + 1 :]).isNull()
-        text = F.when(is_last, F.regexp_replace(text, r"\r\z", "")).otherwise(text)
+        field, text = spec.fields[index], F.get("fields", index)
         if field.name == "booking_secs":
             # Some exporters write a time of day as a duration.
             text = F.regexp_replace(text, r"\A0 days ", "")
         return parse_field(text, field).alias(field.name)
 
-    # One task reads a file from start to end, so these ids rise within it, also when the task is retried.
-    position = F.monotonically_increasing_id().alias("position")
-    return records.select(*map(value, range(len(spec.fields))), file_id(), position)
+    # Spark's CSV reader cannot tell a quoted carriage return from that of a line end, so patterns cut the fields.
+    records = _read_files(spark, path).select("file_id", F.posexplode(_records("value")).alias("position", "record"))
+    records = records.where("position > 0").withColumn("fields", _fields(F.col("record")))
+    return records.select(*map(value, range(len(spec.fields))), "file_id", "position")
+
+
+def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The records of files with differing headers as one table of text, with `file_id` and `record_no` from 1.
+
+    `columns` maps each column to the exact header names that stand for it, of which a file's first counts. A column
+    that a header lacks, and an absent or empty field, is null. Values are unquoted but otherwise unchanged.
+    """
+
+    def position(names: Sequence[str]) -> Column:
+        return F.array_position(F.transform("header", lambda name: name.isin(*names)), True).cast("int") - 1
+
+    header = _fields(F.regexp_extract("value", _RECORD, 0))
+    records = (
+        _read_files(spark, path)
+        .withColumn("header", header)
+        .withColumn("positions", F.array(*map(position, columns.values())))
+        .select("file_id", "positions", F.posexplode(_records("value")).alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("fields", _fields(F.col("record")))
+    )
+    values = (empty_to_null(F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(columns))
+    return records.select("file_id", F.col("record_no").cast("bigint"), *values)
 
 
 def read_with_header(spark: SparkSession, path: str) -> DataFrame:
@@ -75,16 +96,26 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
     """Every field's `text`, with its `file_id`, its `column_no` from 1 and its record's `line` from 0."""
-    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("line", "record")
-    fields = F.posexplode(F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1))
     return (
-        spark.read.text(path, wholetext=True)
-        .select(file_id(), records)
-        .select("file_id", "line", fields.alias("index", "field"))
-        .select("file_id", "line", (F.col("index") + 1).alias("column_no"), _unquote(F.col("field")).alias("text"))
+        _read_files(spark, path)
+        .select("file_id", F.posexplode(_records("value")).alias("line", "record"))
+        .select("file_id", "line", F.posexplode(_fields(F.col("record"))).alias("index", "text"))
+        .select("file_id", "line", (F.col("index") + 1).alias("column_no"), "text")
     )
 
 
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select(file_id(spark, path), "value")
+
+
+def _records(content: str) -> Column:
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+
+
+def _fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,11 +1,15 @@
 """What a received file's name says: `<file id>.<ext>`, or `<file id>@<time of receipt>.<ext>`."""
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.functions.text import empty_to_null
+from seatloom.sources.folders import Folder
 
 _NAME = r"\A(-?[0-9]+)(?:@([0-9]{8}T[0-9]{6}\.[0-9]{6}))?\.[a-z]+\z"
+_SCHEME_AND_HOST = r"\A[^:]+:(//[^/]*)?"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 
@@ -18,9 +22,16 @@ def compose_name(file_id: Column, extension: str, received_at: Column | None = N
     return F.concat(file_id, F.lit("@"), stamp, F.lit(f".{extension}"))
 
 
-def file_id() -> Column:
-    """The id in the name of the file being read. A file with any other name gets a hash of that name."""
-    return F.coalesce(_name_part(1).try_cast("bigint"), F.xxhash64("_metadata.file_name")).alias("file_id")
+def file_id(spark: SparkSession, root: str) -> Column:
+    """The id in the name of the file being read. Any other file gets a hash of its path below `root`.
+
+    So files of one name in two subfolders differ, and moving the whole input changes no id.
+    """
+    fixed_part = re.sub(r"/[^/]*[*?\[{].*", "", re.sub(_SCHEME_AND_HOST, "", Folder(spark, root).uri))
+    depth = fixed_part.rstrip("/").count("/")
+    below_root = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/?", "")
+    hashed = F.xxhash64(F.coalesce(empty_to_null(below_root), "_metadata.file_name"))
+    return F.coalesce(_name_part(1).try_cast("bigint"), hashed).alias("file_id")
 
 
 def time_of_receipt() -> Column:

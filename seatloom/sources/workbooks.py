@@ -41,13 +41,13 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     `rows` lists the cell texts of every row of every worksheet, null for an empty cell. It is itself null if
     the file is not well-formed.
     """
-    return _decode(spark.read.format("binaryFile").load(path))
+    return _decode(spark.read.format("binaryFile").load(path), path)
 
 
 def stream_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """`read_workbooks` for the files that arrive anywhere below `folder`."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _decode(files.options(**WATCH_OPTIONS).load(folder))
+    return _decode(files.options(**WATCH_OPTIONS).load(folder), folder)
 
 
 def malformed_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -93,19 +93,31 @@ def booking_records(workbooks: DataFrame, *keep: str) -> DataFrame:
     return bookings.select("file_id", (F.col("row_index") + 1).alias("row_no"), *fields, *keep)
 
 
-def _decode(files: DataFrame) -> DataFrame:
+def _decode(files: DataFrame, root: str) -> DataFrame:
     # Marked nondeterministic only so that the optimizer does not copy it into filters and parse twice.
     cell_texts = F.arrow_udf(_cell_texts, "array<array<string>>").asNondeterministic()
     digest = F.sha2("content", 256).alias("digest")
-    return files.select(file_id(), time_of_receipt(), "path", digest, cell_texts("content").alias("rows"))
+    rows = cell_texts("content").alias("rows")
+    return files.select(file_id(files.sparkSession, root), time_of_receipt(), "path", digest, rows)
 
 
 def _cell_texts(documents: pa.Array) -> pa.Array:
-    def rows_of(document: bytes) -> list[list[str | None]] | None:
-        try:
-            root = ElementTree.fromstring(document)
-        except (ElementTree.ParseError, LookupError, ValueError):
-            return None
-        return [[cell.findtext(_DATA) or None for cell in row.findall(_CELL)] for row in root.iter(_ROW)]
-
-    return pa.array([rows_of(document.as_py()) for document in documents], pa.list_(pa.list_(pa.string())))
+    return pa.array([_rows_of(document.as_buffer()) for document in documents], pa.list_(pa.list_(pa.string())))
+
+
+def _rows_of(document: pa.Buffer) -> list[list[str | None]] | None:
+    """Each row's elements are freed as soon as it is read, since a whole tree takes many times the file's size."""
+    rows, open_rows = [], []
+    try:
+        for event, element in ElementTree.iterparse(pa.BufferReader(document), ("start", "end")):
+            if element.tag != _ROW:
+                continue
+            if event == "start":
+                rows.append([])
+                open_rows.append(rows[-1])
+            else:
+                open_rows.pop().extend(cell.findtext(_DATA) or None for cell in element.findall(_CELL))
+                element.clear()
+    except (ElementTree.ParseError, LookupError, ValueError):
+        return None
+    return rows

@@ -3,9 +3,9 @@
 import pytest
 
 from seatloom.queries import intake, normalization
-from seatloom.schema import BOOKING_WORKBOOKS, CSV_FILES, NORMALIZED_TABLES, SEAT_EXPORT
+from seatloom.schema import BOOKING_WORKBOOKS, CSV_FILES, NORMALIZED_TABLES, PASSENGERS_NORM, SEAT_EXPORT
 from seatloom.sources.archives import restore_workbooks
-from seatloom.sources.csv_files import infer_column_types, read_with_header
+from seatloom.sources.csv_files import infer_column_types, read_by_header, read_by_position, read_with_header
 from seatloom.sources.workbooks import malformed_workbooks, read_workbooks, workbook_cells
 from tests import by_hand
 from tests.made_up import SPREADSHEET, START, workbook
@@ -95,3 +95,30 @@ def test_reading_by_header(spark, tmp_path):
     table = read_with_header(spark, str(tmp_path))
     assert table.dtypes == [("id", "int"), ("note", "string")]
     assert_rows(table, [(1, 'a "b"\nc'), (2, None)])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_survives_and_that_of_a_line_end_does_not(spark, tmp_path, end):
+    lines = ["header", '1,a,b,"addr\r",,,,', '2,a,b,c,,,,"eco\r"', "3,a,b,c,,,,eco", '4,a,b,"x\r\ny"']
+    (tmp_path / "1.csv").write_bytes("".join(line + end for line in lines).encode())
+    loaded = read_by_position(spark, str(tmp_path), PASSENGERS_NORM)
+    loaded = loaded.select("passenger_id", "address", "requested_class")
+    assert_rows(loaded, [(1, "addr\r", None), (2, "c", "eco\r"), (3, "c", "eco"), (4, "x\r\ny", None)])
+
+
+def test_fields_are_found_by_the_first_header_name_that_fits(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'\r\n"b",A,a,other\r\n1," x\r",3\r\n\r\n,""\r\n5,6,7,8,9')
+    (tmp_path / "2.csv").write_bytes(b"a\nNA\n")
+    found = read_by_header(spark, str(tmp_path), {"a": ["a", "A"], "b": ["b"]})
+    assert_rows(found, [(1, 1, " x\r", "1"), (1, 2, None, None), (1, 3, "6", "5"), (2, 1, "NA", None)])
+
+
+def test_received_files_are_read_by_header(spark, data_dir):
+    expected = []
+    for file in records(data_dir, CSV_FILES):
+        header, *body = by_hand.csv_records(file["content"]) or [[]]
+        spellings = intake.CSV_HEADERS.values()
+        places = [next((at for at, name in enumerate(header) if name in names), None) for names in spellings]
+        for number, fields in enumerate(body, 1):
+            expected.append((file["file_id"], number, *(dict(enumerate(fields)).get(at) or None for at in places)))
+    assert_rows(intake.read_csv_by_header(spark, data_dir), expected)
