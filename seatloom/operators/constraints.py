@@ -2,14 +2,22 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.functions.columns import all_present
+from seatloom.functions.columns import all_present, quoted
+from seatloom.operators.dependencies import as_delimited_text
 from seatloom.operators.relational import lookup, lookup_null_safe, require_columns, union_all
 from seatloom.schema import TableSpec
 from seatloom.scratch import materialize
+from seatloom.session import map_concurrently, small_frame
+
+_REFERENCE_REPORT = """
+    child_table string, child_column string, parent_table string, parent_column string,
+    n_values bigint, n_missing bigint, n_orphan_rows bigint, coverage double, verdict string
+"""
 
 
 @dataclass(frozen=True)
@@ -70,3 +78,52 @@ def find_copies(rows: DataFrame, key: str) -> DataFrame:
     groups = suspects.groupBy(*content).agg(F.min(key).alias("original_id"), F.count("*").alias("n_copies"))
     copies = lookup_null_safe(suspects, groups, content).where(F.col(key) > F.col("original_id"))
     return copies.select(key, "original_id", "n_copies")
+
+
+def discover_references(tables: Mapping[str, DataFrame], tolerance_percent: int = 1) -> DataFrame:
+    """Test every column against each key of the same type in another table. A key has rows, no null and no repeat.
+
+    Counts the child's distinct values, those that the key lacks and their rows, and the share of the key in use.
+    The `verdict` is empty, exact, near (orphan rows within the tolerance) or none. All pairs are decided together:
+    values are counted per column before the shuffle, and then each value meets the columns that hold it.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(table, name, sql_type) for table, rows in tables.items() for name, sql_type in rows.dtypes]
+
+    def filled_columns(table: str) -> set[tuple[str, str]]:
+        names = tables[table].columns
+        n_rows, *n_filled = tables[table].agg(F.count("*"), *(F.count(quoted(name)) for name in names)).first()
+        return {(table, name) for name, count in zip(names, n_filled) if count == n_rows > 0}
+
+    def comparable(one: int, other: int) -> bool:
+        return columns[one][0] != columns[other][0] and columns[one][2] == columns[other][2]
+
+    filled = set().union(*map_concurrently(spark, filled_columns, tables))
+    pairs = [pair for pair in permutations(range(len(columns)), 2) if comparable(*pair)]
+    pairs = [(child, parent) for child, parent in pairs if columns[parent][:2] in filled]
+    involved = sorted(set().union(*pairs))
+    if not involved:
+        return small_frame(spark, [], _REFERENCE_REPORT)
+
+    def cells(number: int) -> DataFrame:
+        table, name, _ = columns[number]
+        return as_delimited_text(tables[table].select(quoted(name)).where(F.isnotnull(quoted(name)))).toDF("value")
+
+    stacked = union_all(cells(number).withColumn("column", F.lit(number)) for number in involved)
+    values = materialize(stacked.groupBy("column", "value").agg(F.count("*").alias("n")))
+    sizes = {number: counts for number, *counts in values.groupBy("column").agg(F.count("*"), F.sum("n")).collect()}
+    keys = {parent for _, parent in pairs if len(set(sizes[parent])) == 1}
+    holders = values.where(F.col("column").isin(*keys) if keys else F.lit(False)).toDF("parent", "value", "once")
+    shared = values.join(holders, "value").groupBy("column", "parent").agg(F.count("*"), F.sum("n"))
+    shared = {(child, parent): counts for child, parent, *counts in shared.collect()}
+
+    def report(child: int, parent: int) -> tuple:
+        (n_values, n_rows), (n_found, n_found_rows) = sizes.get(child, (0, 0)), shared.get((child, parent), (0, 0))
+        n_orphans = n_rows - n_found_rows
+        tolerable = 100 * n_orphans <= tolerance_percent * n_rows
+        verdicts = {"empty": not n_values, "exact": not n_orphans, "near": tolerable}
+        verdict = next((name for name, applies in verdicts.items() if applies), "none")
+        counts = n_values, n_values - n_found, n_orphans, n_found / sizes[parent][0]
+        return *columns[child][:2], *columns[parent][:2], *counts, verdict
+
+    return small_frame(spark, [report(*pair) for pair in pairs if pair[1] in keys], _REFERENCE_REPORT)

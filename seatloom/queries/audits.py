@@ -41,6 +41,12 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.find_orphans(tables, FOREIGN_KEYS)
 
 
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every column of the five operational tables, how well it would refer to each key of another table."""
+    tables = load_all(spark, data_dir, PASSENGERS, FLIGHTS, SEATS, RESERVATIONS, CHECKINS)
+    return constraints.discover_references(tables)
+
+
 def find_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that repeat one with a lower id in all ten fields."""
     return constraints.find_copies(load(spark, data_dir, PASSENGERS), PASSENGERS.key)

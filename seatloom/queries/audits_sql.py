@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in `audits`."""
 
 from seatloom.queries.shared_sql import AIRPORT_CODES, BOOKING_FIELDS, union
+from seatloom.schema import CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS
 
 
 def _rule(table: str, name: str, columns: str, unique: bool = True) -> str:
@@ -92,3 +93,25 @@ BOOKING_FULFILMENT = """
                 WHEN n_seats < npass THEN 'short' WHEN n_seats = npass THEN 'full' ELSE 'excess' END AS status
     FROM passengers LEFT JOIN reservations USING (passenger_id) GROUP BY passenger_id, npass
 """
+
+_TABLES = (PASSENGERS, FLIGHTS, SEATS, RESERVATIONS, CHECKINS)
+_COLUMNS = [(spec.name, field) for spec in _TABLES for field in spec.fields]
+
+DISCOVER_FOREIGN_KEYS = f"""
+    WITH described (tab, col, kind) AS (
+        {union(f"SELECT '{table}', '{field.name}', '{field.type}'" for table, field in _COLUMNS)}
+    ), cells (tab, col, cell) AS (
+        {union(f"SELECT '{table}', '{field.name}', {field.name}::VARCHAR FROM {table}" for table, field in _COLUMNS)}
+    ), parents AS (
+        SELECT tab, col, kind, count(*) AS n FROM cells JOIN described USING (tab, col)
+        GROUP BY ALL HAVING count(DISTINCT cell) = count(*))
+    SELECT c.tab AS child_table, c.col AS child_column, p.tab AS parent_table, p.col AS parent_column,
+           count(DISTINCT v.cell) AS n_values, n_values - count(DISTINCT k.cell) AS n_missing,
+           count(v.cell) - count(k.cell) AS n_orphan_rows, count(DISTINCT k.cell) / p.n AS coverage,
+           CASE WHEN n_values = 0 THEN 'empty' WHEN n_missing = 0 THEN 'exact'
+                WHEN 100 * n_orphan_rows <= count(v.cell) THEN 'near' ELSE 'none' END AS verdict
+    FROM described c JOIN parents p ON c.kind = p.kind AND c.tab <> p.tab
+    LEFT JOIN cells v ON v.tab = c.tab AND v.col = c.col
+    LEFT JOIN cells k ON k.tab = p.tab AND k.col = p.col AND k.cell = v.cell
+    GROUP BY c.tab, c.col, p.tab, p.col, p.n
+"""
