@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatloom.operators import decomposition, dependencies, discovery, profiling
 from seatloom.operators.dependencies import Dependency
-from seatloom.plans import booking_job, normalization_job, restructuring, sql
+from seatloom.plans import booking_job, normalization_job, repair_job, restructuring, sql
 from seatloom.queries.catalog import all_queries
 from seatloom.scratch import materialize, release_scratch
 from seatloom.session import build_session
 from seatloom.sources.csv_files import read_with_header
-from seatloom.sources.warehouse import Warehouse, spec_of
+from seatloom.sources.tables import spec_of
+from seatloom.sources.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,12 +47,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _book(spark: SparkSession, args: argparse.Namespace) -> int:
     job = booking_job.book_and_normalize if args.normalize else booking_job.run_booking_job
-    _show_sizes(job(spark, args.workbooks, args.airports, args.warehouse, args.database), args)
+    warehouse = job(spark, args.workbooks, args.airports, args.warehouse, args.database, overwrite=args.overwrite)
+    _show_sizes(warehouse, args)
     return 0
 
 
 def _normalize(spark: SparkSession, args: argparse.Namespace) -> int:
-    _show_sizes(normalization_job.run_normalization_job(spark, args.data_dir, args.warehouse, args.database), args)
+    job = normalization_job.run_normalization_job
+    _show_sizes(job(spark, args.data_dir, args.warehouse, args.database, args.overwrite), args)
+    return 0
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    _show_sizes(repair_job.run_repair_job(spark, args.data_dir, args.warehouse, args.database), args)
     return 0
 
 
@@ -123,13 +131,20 @@ def _parser() -> argparse.ArgumentParser:
     book.add_argument("warehouse", help="the folder for the tables")
     book.add_argument("--airports", help="a text file with one airport code per line")
     book.add_argument("--normalize", action="store_true", help="run the normalization job afterwards")
+    book.add_argument("--overwrite", action="store_true", help="read the workbooks again and rebuild finished tables")
     book.set_defaults(run=_book)
 
     normalize = commands.add_parser("normalize", help="export the wide table and split it into four tables")
     normalize.add_argument("data_dir", help="a folder of <table>.parquet, or a warehouse")
     normalize.add_argument("warehouse", help="the folder for the exports and tables")
+    normalize.add_argument("--overwrite", action="store_true", help="rebuild finished exports and tables")
     normalize.set_defaults(run=_normalize)
 
+    repair = commands.add_parser("repair", help="turn a damaged dump into tables whose keys and references hold")
+    repair.add_argument("data_dir", help="a folder of <table>.parquet, or a warehouse")
+    repair.add_argument("warehouse", help="the folder for the repaired tables and the rows set aside")
+    repair.set_defaults(run=_repair)
+
     analyze = commands.add_parser("analyze", help="find the keys and normal forms of any table, and decompose it")
     analyze.add_argument("table", help="a Parquet file or folder")
     analyze.add_argument("--csv", action="store_true", help="the table is CSV with a header")

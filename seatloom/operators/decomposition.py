@@ -1,5 +1,6 @@
 """Splitting any wide table into smaller ones without loss, and proving that nothing was lost."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -14,8 +15,9 @@ from seatloom.operators.relational import lookup, lookup_null_safe, require_colu
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
 
+logger = logging.getLogger(__name__)
+
 REMAINDER = "remainder"
-_MAX_BIGINT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -159,7 +161,7 @@ def check_splits(relation: DataFrame, proposals: Mapping[str, Dependency]) -> Da
     """Count the spurious rows that each proposed split would produce, without storing or joining anything.
 
     A proposal moves its `rhs` to a table of its own and keeps its `lhs` in both. The size of their join is the
-    sum, over the shared values, of left rows times right rows. A size beyond bigint is reported as null.
+    sum, over the shared values, of left rows times right rows. It can exceed a bigint, so it is a decimal.
     """
     sides = [
         {"shared": split.lhs, "own": own}
@@ -181,16 +183,25 @@ def check_splits(relation: DataFrame, proposals: Mapping[str, Dependency]) -> Da
 
     def report(number: int, name: str) -> tuple:
         n_left, n_right, n_joined, n_rows = map(int, counted.get(number, (0, 0, 0, 0)))
-        joined = (n_joined, n_joined - n_rows) if n_joined <= _MAX_BIGINT else (None, None)
-        return name, n_left, n_right, *joined, n_joined == n_rows
+        return name, n_left, n_right, n_joined, n_joined - n_rows, n_joined == n_rows
 
     return small_frame(
         relation.sparkSession,
         [report(number, name) for number, name in enumerate(proposals)],
-        "proposal string, n_left bigint, n_right bigint, n_joined bigint, n_spurious bigint, lossless boolean",
+        "proposal string, n_left bigint, n_right bigint, "
+        "n_joined decimal(38, 0), n_spurious decimal(38, 0), lossless boolean",
     )
 
 
+def narrowed_sizes(report: DataFrame) -> DataFrame:
+    """A report of `check_splits` with bigint sizes if they all fit. Otherwise they stay exact decimals."""
+    sizes = ["n_joined", "n_spurious"]
+    if report.where(F.isnull(F.col("n_joined").try_cast("bigint"))).isEmpty():
+        return report.withColumns({name: F.col(name).cast("bigint") for name in sizes})
+    logger.warning("A join size exceeds the bigint range, so %s are decimals", " and ".join(sizes))
+    return report
+
+
 def majority_versions(relation: DataFrame, dependency: Dependency) -> DataFrame:
     """Make `dependency` true by vote: per complete left value, the right side that most rows hold.
 

@@ -92,10 +92,13 @@ def missing_seats(
     return new.select(seat_id.alias("seat_id"), "flight_id", "col.*", F.lit(False).alias("is_reserved"))
 
 
-def flag_reserved(seats: DataFrame, reservations: DataFrame, any_class: bool = False) -> DataFrame:
+def flag_reserved(
+    seats: DataFrame, reservations: DataFrame, any_class: bool = False, all_distinct: bool = False
+) -> DataFrame:
     """Set `is_reserved` on the seats that a reservation names, and add `changed`. Other flags stay.
 
     With `any_class` a reservation also flags its label in the other classes, as some older systems do.
+    `all_distinct` promises that no seat repeats, which saves the search for hot ones.
     """
     key = ["flight_id", "seat_number"] if any_class else PLACE
     sold = reservations.select(*key).distinct().withColumn("_sold", F.lit(True))
@@ -103,7 +106,8 @@ def flag_reserved(seats: DataFrame, reservations: DataFrame, any_class: bool = F
         "changed": is_true(F.col("_sold")) & ~is_true(F.col("is_reserved")),
         "is_reserved": F.coalesce("_sold", "is_reserved"),
     }
-    return lookup(seats, sold, key, "left").withColumns(flags).select(*seats.columns, "changed")
+    joined = seats.join(sold, key, "left") if all_distinct else lookup(seats, sold, key, "left")
+    return joined.withColumns(flags).select(*seats.columns, "changed")
 
 
 def unsold_seats(seats: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.functions.columns import quoted
+from seatloom.functions.columns import add_up, quoted
 from seatloom.functions.text import list_items
 from seatloom.operators.relational import union_all
 from seatloom.schema import Field, TableSpec
@@ -95,3 +95,11 @@ def unpack_column(rows: DataFrame, key: str, column: str, separator: str = ",")
     """The child table for a multivalued column: `key`, `item_no` from 1, and `item`."""
     items = rows.select(quoted(key), F.posexplode(list_items(quoted(column), separator)).alias("item_no", "item"))
     return items.withColumn("item_no", F.col("item_no") + 1)
+
+
+def content_sizes(rows: DataFrame) -> DataFrame:
+    """One row with the number of rows, of null cells, and of code points in all text cells."""
+    n_nulls = add_up(F.isnull(quoted(name)).cast("bigint") for name in rows.columns)
+    texts = (quoted(name) for name, sql_type in rows.dtypes if sql_type == "string")
+    sizes = rows.agg(F.count("*"), F.sum(n_nulls), F.sum(F.length(F.concat_ws("", *texts))))
+    return sizes.toDF("table_rows", "n_nulls", "text_length").fillna(0)

@@ -36,8 +36,8 @@ def type_records(records: DataFrame) -> DataFrame:
 
 
 def number_bookings(records: DataFrame, order_by: Sequence[str], after: int = 0) -> DataFrame:
-    """The records that are not blank as typed bookings, with a `passenger_id` counting on from `after`."""
-    return type_records(number_rows(records.where(has_content()), "passenger_id", order_by, after=after))
+    """The records as typed bookings, with a `passenger_id` counting on from `after`."""
+    return type_records(number_rows(records, "passenger_id", order_by, after=after))
 
 
 def coercions(records: DataFrame, key: Sequence[str]) -> DataFrame:

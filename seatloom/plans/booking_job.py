@@ -4,20 +4,26 @@ Each stage writes one table and is skipped if that table is finished and has row
 input, so a stage that is rebuilt after a stop fits the stages that were kept.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatloom.cabins import STANDARD_LAYOUT, Layout
 from seatloom.operators.allocation import allocate
 from seatloom.operators.inventory import derive_flights, flag_reserved, full_cabins, match_flights
-from seatloom.operators.records import number_bookings
+from seatloom.operators.records import has_content, number_bookings
+from seatloom.operators.relational import union_all
 from seatloom.operators.seating import assign_seats, sample_checkins
 from seatloom.plans.intake import stage_workbooks
 from seatloom.plans.normalization_job import run_normalization_job
-from seatloom.schema import AIRPORTS, CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS
+from seatloom.schema import AIRPORTS, BOOKED_FLIGHT, CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS, STORED_FLIGHT
 from seatloom.scratch import materialize
 from seatloom.sources.code_lists import read_airport_codes
 from seatloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def run_booking_job(
     spark: SparkSession,
@@ -26,26 +32,37 @@ def run_booking_job(
     output: str,
     database: str | None = None,
     layout: Layout = STANDARD_LAYOUT,
+    overwrite: bool = False,
 ) -> Warehouse:
-    """Run every stage on XML workbooks and an optional airport list; returns the warehouse at `output`."""
+    """Run every stage on XML workbooks and an optional airport list; returns the warehouse at `output`.
+
+    With `overwrite`, the workbooks are read again and every table is rebuilt, as is needed after a correction.
+    If such a run breaks off, repeat it with `overwrite`: the later tables are still those of the old input.
+    """
     warehouse = Warehouse(spark, output, database)
-    records = stage_workbooks(warehouse, workbooks_path)
+    records = stage_workbooks(warehouse, workbooks_path, overwrite)
     airports = read_airport_codes(spark, airports_path) if airports_path else None
-    book_records(warehouse, records, ["file_id", "row_no"], airports, layout)
+    if reused := book_records(warehouse, records, ["file_id", "row_no"], airports, layout, overwrite):
+        logger.warning("Reused the finished tables %s; overwrite rebuilds them", ", ".join(reused))
     return warehouse
 
 
 def book_and_normalize(
-    spark: SparkSession, workbooks_path: str, airports_path: str | None, output: str, database: str | None = None
+    spark: SparkSession,
+    workbooks_path: str,
+    airports_path: str | None,
+    output: str,
+    database: str | None = None,
+    overwrite: bool = False,
 ) -> Warehouse:
     """Run the booking job, then the normalization job on its tables, both into the warehouse at `output`."""
-    run_booking_job(spark, workbooks_path, airports_path, output, database)
-    return run_normalization_job(spark, output, output, database)
+    run_booking_job(spark, workbooks_path, airports_path, output, database, overwrite=overwrite)
+    return run_normalization_job(spark, output, output, database, overwrite)
 
 
 def book_feed(warehouse: Warehouse, feed: DataFrame, airports: DataFrame | None = None) -> list[str]:
-    """`book_records` for feed records, of which one that was delivered twice counts once."""
-    return book_records(warehouse, feed.distinct(), ["record_id"], airports)
+    """`book_records` for feed records, of which one that was delivered twice counts once and a blank one not."""
+    return book_records(warehouse, feed.where(has_content()).distinct(), ["record_id"], airports)
 
 
 def book_records(
@@ -54,6 +71,7 @@ def book_records(
     order_by: list[str],
     airports: DataFrame | None = None,
     layout: Layout = STANDARD_LAYOUT,
+    overwrite: bool = False,
 ) -> list[str]:
     """Run the stages that follow staging, and return the names of the tables that were reused.
 
@@ -70,12 +88,12 @@ def book_records(
         PASSENGERS: lambda: number_bookings(materialize(records), order_by),
         FLIGHTS: lambda: derive_flights(read(PASSENGERS), layout),
         RESERVATIONS: reservations,
-        SEATS: lambda: flag_reserved(full_cabins(read(FLIGHTS), layout), read(RESERVATIONS)),
+        SEATS: lambda: flag_reserved(full_cabins(read(FLIGHTS), layout), read(RESERVATIONS), all_distinct=True),
         CHECKINS: lambda: sample_checkins(read(RESERVATIONS), read(FLIGHTS)),
     }
     reused = []
     for spec, build in stages.items():
-        if warehouse.table(spec).ensure(build):
+        if warehouse.table(spec).ensure(build, overwrite):
             reused.append(spec.name)
     return reused
 
@@ -84,3 +102,17 @@ def build_inventory(warehouse: Warehouse, bookings: DataFrame, layout: Layout =
     """Store the flights that `bookings` name and an empty aircraft for each, unless they are stored already."""
     warehouse.table(FLIGHTS).ensure(lambda: derive_flights(bookings, layout))
     warehouse.table(SEATS).ensure(lambda: full_cabins(warehouse.read(FLIGHTS), layout))
+
+
+def flight_totals(warehouse: Warehouse) -> DataFrame:
+    """Per stored flight, its bookings, reservations, flagged seats and check-in rows. The last three should agree."""
+    mentions = {
+        "n_bookings": match_flights(warehouse.read(PASSENGERS), warehouse.read(FLIGHTS)),
+        "n_reservations": warehouse.read(RESERVATIONS),
+        "n_flagged": warehouse.read(SEATS).where("is_reserved"),
+        "n_checkins": warehouse.read(CHECKINS),
+    }
+    stacked = union_all(rows.select("flight_id", F.lit(True).alias(name)) for name, rows in mentions.items())
+    counts = stacked.groupBy("flight_id").agg(*(F.count(name).alias(name) for name in mentions))
+    flights = warehouse.read(FLIGHTS).select("flight_id", *STORED_FLIGHT).toDF("flight_id", *BOOKED_FLIGHT)
+    return flights.join(counts, "flight_id", "left").fillna(0).drop("flight_id")

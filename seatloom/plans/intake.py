@@ -1,12 +1,14 @@
 """Getting received files, feeds and dumps into the warehouse. Every job here can be run twice."""
 
+import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.operators.inventory import booked_flights, match_flights, number_flights
-from seatloom.operators.records import coercions, number_bookings, type_records, with_problems
+from seatloom.operators.records import coercions, has_content, number_bookings, type_records, with_problems
 from seatloom.operators.relational import lookup, union_all
 from seatloom.plans.table_changes import append_missing, highest_key, insert_rows
 from seatloom.schema import (
@@ -27,6 +29,8 @@ from seatloom.sources.code_lists import read_airport_codes
 from seatloom.sources.warehouse import Warehouse
 from seatloom.sources.workbooks import booking_records, malformed_workbooks, read_workbooks
 
+logger = logging.getLogger(__name__)
+
 _IDS = fields(passenger_id="bigint", record_id="bigint")
 
 # The passengers table of a warehouse that is filled from the feed alone: each booking names its record.
@@ -55,7 +59,8 @@ def stage_workbooks(warehouse: Warehouse, path: str, overwrite: bool = False) ->
         return booking_records(workbooks)
 
     staged = warehouse.csv_table(STAGED_RECORDS)
-    staged.ensure(extract, overwrite)
+    if staged.ensure(extract, overwrite):
+        logger.warning("Reused the staged records without reading %s; overwrite reads it again", path)
     return staged.read()
 
 
@@ -78,14 +83,15 @@ def load_passengers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     passengers = warehouse.table(FED_PASSENGERS)
     records = materialize(feed.distinct())
     warehouse.store("coerced_values", coercions(records, ["record_id"]))
-    new = records.join(passengers.read(), "record_id", "left_anti")
+    new = records.where(has_content()).join(passengers.read(), "record_id", "left_anti")
     passengers.append(number_bookings(new, ["record_id"], after=highest_key(passengers)))
     return passengers.read()
 
 
 def add_missing_flights(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
     """Insert the flights that `bookings` name and the flights table lacks, and return them as stored."""
-    flights = warehouse.table(FLIGHTS)
+    # Codes are taken as the bookings hold them, whatever their length, or the flight would not match.
+    flights = warehouse.table(TableSpec(FLIGHTS.name, tuple(replace(field, length=None) for field in FLIGHTS.fields)))
     missing = booked_flights(bookings).join(flights.read().select(STORED_FLIGHT).distinct(), STORED_FLIGHT, "left_anti")
     return insert_rows(flights, number_flights(missing, after=highest_key(flights)))
 
@@ -98,7 +104,7 @@ def append_delivery(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     passengers, delivered = warehouse.table(PASSENGERS), warehouse.table(DELIVERED_RECORDS)
     records = materialize(feed.distinct())
-    unseen = records.join(delivered.read(), "record_id", "left_anti")
+    unseen = records.where(has_content()).join(delivered.read(), "record_id", "left_anti")
     delivered.append(number_bookings(unseen, ["record_id"], after=_last_booking_id(warehouse)))
 
     bookings = materialize(type_records(records).join(delivered.read(), "record_id"))

@@ -9,11 +9,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatloom.functions.parsing import parse_field
+from seatloom.operators.changes import is_kind, latest_changes
 from seatloom.operators.dependencies import validate_with_normal_forms
 from seatloom.operators.profiling import describe_columns
-from seatloom.operators.relational import first_per_key, spread
+from seatloom.operators.relational import first_per_key, lookup, spread, union_all
 from seatloom.operators.wide_table import DECLARED_DEPENDENCIES, DECLARED_KEY, denormalize, normalized_rows
-from seatloom.schema import FLIGHTS, NORMALIZED_TABLES, PASSENGERS, RESERVATIONS, SEAT_EXPORT, SEATS, TableSpec
+from seatloom.plans.table_changes import apply_differences
+from seatloom.schema import (
+    FLIGHTS,
+    NORMALIZED_TABLES,
+    PASSENGERS,
+    PASSENGERS_NORM,
+    PLACE,
+    RESERVATIONS,
+    RESERVATIONS_NORM,
+    SEAT_EXPORT,
+    SEATS,
+    TableSpec,
+)
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
 from seatloom.sources.csv_files import read_by_position
@@ -26,57 +40,93 @@ logger = logging.getLogger(__name__)
 SOURCE_TABLES = (SEATS, FLIGHTS, RESERVATIONS, PASSENGERS)
 
 
-def run_normalization_job(spark: SparkSession, tables_dir: str, output: str, database: str | None = None) -> Warehouse:
+def run_normalization_job(
+    spark: SparkSession, tables_dir: str, output: str, database: str | None = None, overwrite: bool = False
+) -> Warehouse:
     """Normalize the operational tables in `tables_dir`; returns the warehouse at `output`.
 
     Beside the data it leaves three reports on the wide table: `export_columns`, `dependency_checks` and
-    `normal_forms`.
+    `normal_forms`. With `overwrite`, finished outputs are rebuilt too.
     """
     warehouse = Warehouse(spark, output, database)
-    export = export_wide_table(warehouse, load_all(spark, tables_dir, *SOURCE_TABLES))
+    export = export_wide_table(warehouse, load_all(spark, tables_dir, *SOURCE_TABLES), overwrite)
     outputs = [kind(spec) for spec in NORMALIZED_TABLES for kind in (warehouse.csv_table, warehouse.table)]
-    if not all(table.is_filled() for table in outputs):
+    if overwrite or not all(table.is_filled() for table in outputs):
         # The export has no repeated rows. Its Parquet copy spares five scans from parsing all of the CSV.
         wide = materialize(spread(export))
         checks, forms = validate_with_normal_forms(wide, DECLARED_KEY, DECLARED_DEPENDENCIES)
         reports = {"export_columns": describe_columns(wide), "dependency_checks": checks, "normal_forms": forms}
         warehouse.store_all(reports)
-        split_export(warehouse, wide)
-    load_split(warehouse)
+        split_export(warehouse, wide, overwrite=overwrite)
+    load_split(warehouse, overwrite)
     return warehouse
 
 
-def export_wide_table(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+def export_wide_table(warehouse: Warehouse, tables: Mapping[str, DataFrame], overwrite: bool = False) -> DataFrame:
     """Export the wide table as CSV, unless that was done, and return it as read back."""
     export = warehouse.csv_table(SEAT_EXPORT)
-    export.ensure(lambda: denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)))
+    export.ensure(lambda: denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), overwrite)
     return export.read()
 
 
 def split_export(
-    warehouse: Warehouse, wide: DataFrame, specs: Sequence[TableSpec] = NORMALIZED_TABLES
+    warehouse: Warehouse, wide: DataFrame, specs: Sequence[TableSpec] = NORMALIZED_TABLES, overwrite: bool = False
 ) -> dict[str, bool]:
     """Write the CSV folder of each normalized table. Returns per table whether its folder was reused."""
 
     def write(spec: TableSpec) -> tuple[str, bool]:
-        return spec.name, warehouse.csv_table(spec).ensure(lambda: normalized_rows(wide, spec))
+        return spec.name, warehouse.csv_table(spec).ensure(lambda: normalized_rows(wide, spec), overwrite)
 
     return dict(map_concurrently(warehouse.spark, write, specs))
 
 
-def load_split(warehouse: Warehouse) -> dict[str, bool]:
+def load_split(warehouse: Warehouse, overwrite: bool = False) -> dict[str, bool]:
     """Load each normalized table from its CSV folder, keeping the smallest row of a key that has several.
 
     Returns per table whether the load was skipped.
     """
 
     def load(spec: TableSpec) -> tuple[str, bool]:
-        records = warehouse.csv_table(spec).read()
-        return spec.name, warehouse.table(spec).ensure(lambda: first_per_key(records, [spec.key], spec.columns))
+        records, table = warehouse.csv_table(spec).read(), warehouse.table(spec)
+        return spec.name, table.ensure(lambda: first_per_key(records, [spec.key], spec.columns), overwrite)
 
     return dict(map_concurrently(warehouse.spark, load, NORMALIZED_TABLES))
 
 
+def store_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Store the four normalized tables straight from the operational `tables`, without CSV exports or reports."""
+    wide = materialize(_as_loaded(denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), SEAT_EXPORT))
+    warehouse.store_all({spec.name: normalized_rows(wide, spec) for spec in NORMALIZED_TABLES})
+
+
+def refresh_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """Bring the stored normalized tables up to date with `changes` to the bookings, and list the rows that differ.
+
+    `tables` are the unchanged seats, flights and reservations. Only the rows of changed bookings are derived and
+    compared, and the tables of flights and seats are not touched. A second call finds no difference.
+    """
+    latest = materialize(latest_changes(changes))
+    present = latest.where(~is_kind("delete"))
+    held = lookup(tables[RESERVATIONS.name], present.select("passenger_id"), ["passenger_id"], "left_semi")
+    held = lookup(materialize(held), tables[FLIGHTS.name].select("flight_id"), ["flight_id"], "left_semi")
+    held = materialize(lookup(held, tables[SEATS.name].select(PLACE).distinct(), PLACE, "left_semi"))
+    people = _as_loaded(present.join(held.select("passenger_id").distinct(), "passenger_id"), PASSENGERS_NORM)
+
+    def refresh(spec: TableSpec) -> DataFrame:
+        table, new = warehouse.table(spec), held if spec == RESERVATIONS_NORM else people
+        old = lookup(table.read(), latest.select("passenger_id"), ["passenger_id"], "left_semi")
+        named = F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key")
+        return apply_differences(table, old, new).select(*named, "*")
+
+    return union_all(map_concurrently(warehouse.spark, refresh, [RESERVATIONS_NORM, PASSENGERS_NORM]))
+
+
+def _as_loaded(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """`rows` as a load from CSV would store them in `spec`: long text is cut and empty text is null."""
+    texts = (field for field in spec.fields if field.type == "string")
+    return rows.withColumns({field.name: parse_field(F.col(field.name), field) for field in texts})
+
+
 def load_received_csv(warehouse: Warehouse, folder: str) -> None:
     """Recreate the normalized tables from another office's CSV files in `folder`/<table name>.
 

@@ -101,9 +101,18 @@ def relink_checkins(warehouse: Warehouse, reservations: DataFrame) -> DataFrame:
     still lack one are not checked in, and rows left over are added to `surplus_checkins`. Returns the new rows
     with the `former_id` of each.
     """
-    checkins, party = warehouse.table(CHECKINS), ["passenger_id", "flight_id"]
+    checkins = warehouse.table(CHECKINS)
+    rebuilt, surplus = pair_checkins(checkins.read(), reservations)
+    append_missing(warehouse.table(TableSpec("surplus_checkins", CHECKINS.fields)), surplus)
+    checkins.replace(rebuilt)
+    return rebuilt
+
+
+def pair_checkins(checkins: DataFrame, reservations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new rows and the rows left over of `relink_checkins`, without storing either."""
+    party = ["passenger_id", "flight_id"]
     ticket = ["reservation_id", *party]
-    stored = checkins.read().withColumn("former_id", F.col("reservation_id"))
+    stored = checkins.withColumn("former_id", F.col("reservation_id"))
     tickets = reservations.select(ticket).dropna()
 
     def unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -112,9 +121,5 @@ def relink_checkins(warehouse: Warehouse, reservations: DataFrame) -> DataFrame:
     stray = unmatched(stored, tickets).drop("reservation_id")
     paired = materialize(unmatched(tickets, stored).join(stray, [*party, "turn"], "full"))
     surplus = paired.where(F.isnull("reservation_id")).withColumn("reservation_id", F.col("former_id"))
-    append_missing(warehouse.table(TableSpec("surplus_checkins", CHECKINS.fields)), surplus)
-
     renumbered = paired.where(F.isnotnull("reservation_id")).fillna({"check_in": False}).drop("turn")
-    rebuilt = stored.join(tickets, ticket, "left_semi").unionByName(renumbered)
-    checkins.replace(rebuilt)
-    return rebuilt
+    return stored.join(tickets, ticket, "left_semi").unionByName(renumbered), surplus

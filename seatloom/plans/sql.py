@@ -16,16 +16,19 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatloom.operators.profiling import content_sizes
 from seatloom.plans.table_changes import delete_rows, insert_rows, update_rows
 from seatloom.schema import TableSpec
 from seatloom.scratch import materialize, scratch_path
 from seatloom.session import changed_settings, fork_session, small_frame
-from seatloom.sources.warehouse import Table, Warehouse
+from seatloom.sources.tables import Table
+from seatloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
+_COMPARED_WITH_BIT = r"`?\b(?P<column>\w+)`?\s*(?:==?|<=?>|!=)\s*[01](?![\w.])"
 _WHERE = r"(?:\bWHERE\b(?P<where>.+))?"
 _CHANGES = {
     "insert": r"INSERT\s+INTO\s+(?P<table>\w+)(?P<rows>\W.*)",
@@ -70,9 +73,11 @@ def run_statements(warehouse: Warehouse, specs: Sequence[TableSpec], statements:
     """
     # Its own session keeps the views from hiding, or being hidden by, the caller's.
     private = Warehouse(fork_session(warehouse.spark), warehouse.root, warehouse.database)
+    private.spark.conf.set("spark.sql.ansi.enabled", "true")
+    private.spark.conf.set("spark.sql.storeAssignmentPolicy", "ANSI")
     tables = {spec.name.lower(): private.table(spec) for spec in specs}
     outcomes = []
-    for number, statement in enumerate(map(_without_comments, statements), 1):
+    for statement in map(_without_comments, statements):
         first_word = re.match(r"[\s(]*(\w*)", statement)[1].lower()
         kind = "select" if first_word in _READS else first_word
         for name, table in tables.items():
@@ -81,8 +86,8 @@ def run_statements(warehouse: Warehouse, specs: Sequence[TableSpec], statements:
         try:
             outcomes.append(_execute(private.spark, tables, kind, statement))
         except (PySparkException, Py4JJavaError, ValueError) as error:
-            message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-            logger.warning("Statement %d failed: %s", number, message)
+            message = _first_line(error)
+            logger.warning("Statement %.60r failed: %s", statement, message)
             outcomes.append(Outcome(kind, error=message))
     for table in tables.values():
         if table.catalog_name and warehouse.spark.catalog.tableExists(table.catalog_name):
@@ -90,6 +95,22 @@ def run_statements(warehouse: Warehouse, specs: Sequence[TableSpec], statements:
     return outcomes
 
 
+def audit_changes(warehouse: Warehouse, specs: Sequence[TableSpec], statements: Iterable[str]) -> DataFrame:
+    """Run changes like `run_statements`, and after each one, refused or not, measure its table as stored.
+
+    Besides `status` and `n_rows`, a row has the table's `table_rows`, its `n_nulls` and the `text_length` of all
+    its text. These are null for a statement that changes no known table.
+    """
+    by_name, report = {spec.name.lower(): spec for spec in specs}, []
+    for number, statement in enumerate(statements, 1):
+        (outcome,) = run_statements(warehouse, specs, [statement])
+        spec = by_name.get(_clauses(outcome.kind, _without_comments(statement)).get("table"))
+        sizes = content_sizes(warehouse.read(spec)).first() if spec else (None, None, None)
+        report.append((number, "error" if outcome.error else "ok", outcome.n_rows, *sizes))
+    counts = ", ".join(f"{name} bigint" for name in ("n_rows", "table_rows", "n_nulls", "text_length"))
+    return small_frame(warehouse.spark, report, f"statement_no int, status string, {counts}")
+
+
 def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
     """One row per statement, numbered from 1, with its kind, its status (ok or error) and its counts."""
     return small_frame(
@@ -103,17 +124,33 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
 
 
 def _execute(spark: SparkSession, tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
-    """Run one statement. People write `is_reserved = 1`, which only Spark's lenient mode understands."""
+    """Run one statement. People write `is_reserved = 1`, which Spark refuses in ANSI mode.
+
+    A read is then tried in lenient mode. A change never is, because bad casts and overflows would be stored.
+    """
     run = partial(_read, spark, tables) if kind == "select" else partial(_change, tables, kind)
     try:
         return run(statement)
     except AnalysisException as error:
         if error.getCondition() != "DATATYPE_MISMATCH.BINARY_OP_DIFF_TYPES":
             raise
+    if kind != "select":
+        return run(_with_flag_literals(statement, tables.values()))
     with changed_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         return run(statement)
 
 
+def _with_flag_literals(statement: str, tables: Iterable[Table]) -> str:
+    """`statement` with true and false in place of the 1 and 0 that boolean columns are compared with."""
+    flags = {field.name.lower() for table in tables for field in table.spec.fields if field.type == "boolean"}
+
+    def spelt(found: re.Match) -> str:
+        is_flag = (found["column"] or "").lower() in flags
+        return f"{found[0][:-1]} {found[0].endswith('1')}" if is_flag else found[0]
+
+    return re.sub(f"{_COMPARED_WITH_BIT}|{_QUOTED}", spelt, statement, flags=re.DOTALL)
+
+
 def _read(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> Outcome:
     answer = spark.sql(statement)
     # Files keep no order, and cannot hold two columns of one name as a join's result may.
@@ -125,12 +162,20 @@ def _read(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> O
     return Outcome("select", saved.count(), source and source.read().count(), rows)
 
 
-def _change(tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
+def _clauses(kind: str, statement: str) -> dict[str, str]:
+    """The parts of a change by name, with its table in lower case; none if the statement is no change."""
     match = kind in _CHANGES and re.fullmatch(_CHANGES[kind], _outline(statement), re.IGNORECASE | re.DOTALL)
     if not match:
-        raise ValueError("Expected a query, or an INSERT INTO, UPDATE or DELETE FROM on one table")
+        return {}
     clauses = {name: statement[slice(*match.span(name))] for name, found in match.groupdict().items() if found}
-    table = tables.get(clauses["table"].strip("`").lower())
+    return clauses | {"table": clauses["table"].strip("`").lower()}
+
+
+def _change(tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
+    clauses = _clauses(kind, statement)
+    if not clauses:
+        raise ValueError("Expected a query, or an INSERT INTO, UPDATE or DELETE FROM on one table")
+    table = tables.get(clauses["table"])
     if table is None:
         raise ValueError(f"No such table: {clauses['table']}")
 
@@ -165,6 +210,14 @@ def _offered_rows(table: Table, rows_clause: str) -> DataFrame:
     return twin.read()
 
 
+def _first_line(error: Exception) -> str:
+    """What went wrong at the bottom: a failed write says only that a task failed."""
+    cause = getattr(error, "java_exception", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    return str(error if cause is None else cause).strip().partition("\n")[0]
+
+
 def _without_comments(text: str) -> str:
     return re.sub(f"({_QUOTED})|{_COMMENT}", lambda found: found[1] or " ", text, flags=re.DOTALL).strip(" \t\r\n;")
 

@@ -1,7 +1,8 @@
 """Insert, update and delete for any stored table, with the guarantees of a primary key.
 
 Inserts only add files. Updates and deletes write a new version, so one that fails changes nothing. Conditions
-and values are columns or SQL expressions, and a condition that is null counts as false.
+and values are columns or SQL expressions, and a condition that is null counts as false. A value that is too
+long for its column, or that the column's type cannot hold, fails the whole insert or update in any session.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from seatloom.functions.columns import is_true, quoted
 from seatloom.operators.relational import first_per_key, require_columns, union_all
+from seatloom.schema import Field
 from seatloom.scratch import materialize
-from seatloom.sources.warehouse import Table, conform
+from seatloom.sources.tables import Table, conform
 
 
 class KeyViolation(ValueError):
@@ -49,7 +51,9 @@ def insert_rows(table: Table, rows: DataFrame) -> DataFrame:
     """Append all of `rows` and return them as stored, or raise KeyViolation and append none."""
     stored, key = table.read(), table.spec.key
     require_columns(stored, rows.columns)
-    new = materialize(conform(rows, table.spec))
+    given = (field for field in table.spec.fields if field.name in rows.columns)
+    checked = rows.withColumns({field.name: _strictly(F.col(quoted(field.name)), field) for field in given})
+    new = materialize(conform(checked, table.spec))
     _require_key(table, new.select(key).union(stored.select(key).join(new, key, "left_semi")))
     table.append(new)
     return new
@@ -62,11 +66,11 @@ def update_rows(table: Table, assignments: Mapping[str, Column | str], where: Co
     """
     stored, chosen = table.read().alias(table.spec.name), is_true(where)
     require_columns(stored, assignments)
-    types = dict(stored.dtypes)
+    fields = {field.name: field for field in table.spec.fields}
 
     def assigned(name: str, value: Column | str) -> Column:
         value = F.expr(value) if isinstance(value, str) else value
-        return F.when(chosen, value.cast(types[name])).otherwise(F.col(quoted(name)))
+        return F.when(chosen, _strictly(value, fields[name])).otherwise(F.col(quoted(name)))
 
     updated = stored.withColumns({name: assigned(name, value) for name, value in assignments.items()})
     if table.spec.key in assignments:
@@ -87,6 +91,32 @@ def delete_rows(table: Table, where: Column | str = "true", referenced_by: Seque
     return Deletion(doomed.select(key).join(protected, key, "left_anti"), protected.select(key))
 
 
+def apply_differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Make `new` stand where the table holds its rows `old`, and return the rows that this changes.
+
+    Each has its `action` (insert, update or delete) and its new values, or its old ones if it is deleted. The table
+    is written only if there are any.
+    """
+    key = table.spec.key
+    before, after = (rows.select(key, F.struct(*table.spec.columns)) for rows in (old, new))
+    pairs = before.toDF(key, "old").join(after.toDF(key, "new"), key, "full").where("NOT (old <=> new)")
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("action")
+    differences = materialize(pairs.select(action, F.coalesce("new", "old").alias("row")).select("action", "row.*"))
+    if not differences.isEmpty():
+        written = differences.where("action <> 'delete'").drop("action")
+        table.replace(table.read().join(differences, key, "left_anti").unionByName(written))
+    return differences
+
+
+def _strictly(value: Column, field: Field) -> Column:
+    """`value` in the column's type. It raises where it does not fit, whether or not the session is in ANSI mode."""
+    typed = value.try_cast(field.type)
+    fits = typed.isNotNull() if field.length is None else F.length(typed) <= field.length
+    limit = field.type if field.length is None else f"text of up to {field.length} characters"
+    message = F.concat(F.lit(f"{field.name} takes {limit}, not: "), value.cast("string"))
+    return F.when(value.isNull() | fits, typed).otherwise(F.raise_error(message))
+
+
 def _require_key(table: Table, rows: DataFrame) -> None:
     key = table.spec.key
     offending = rows.groupBy(F.col(key).alias("key")).count().where("key IS NULL OR count > 1").first()

@@ -7,7 +7,7 @@ from seatloom.cabins import STANDARD_LAYOUT
 from seatloom.operators.changes import CHANGE_ORDER, is_kind, replay_summary
 from seatloom.operators.relational import flag_members
 from seatloom.plans import maintenance, sql, table_changes
-from seatloom.schema import CHECKINS, PASSENGER_CHANGES, PASSENGERS, RESERVATIONS, SEATS
+from seatloom.schema import BOOKING_FEED, CHECKINS, PASSENGER_CHANGES, PASSENGERS, RESERVATIONS, SEATS
 from seatloom.sources.datasets import load, working_copy
 
 IMPOSSIBLE_BOOKING = "npass <= 0 OR age > 120"
@@ -27,6 +27,24 @@ CHECKIN_CLEANUP = (
     "SELECT * FROM seats WHERE NOT is_reserved",
 )
 
+_INSERT_FEED = """
+    INSERT INTO passengers (passenger_id, lastname, address)
+    SELECT DISTINCT
+        record_id - (SELECT min(record_id) FROM booking_feed)
+            + (SELECT coalesce(max(passenger_id), 0) + 1 FROM passengers),
+        lastname, address
+    FROM booking_feed
+"""
+# Changes that come near the length or the type of a column. Most go beyond it, and must then be refused as a whole.
+BORDERLINE_CHANGES = (
+    "UPDATE seats SET seat_number = concat(seat_class, seat_number) WHERE is_reserved",
+    "UPDATE seats SET flight_id = 'abc' WHERE is_reserved = 1",
+    "UPDATE seats SET seat_number = concat(left(seat_class, 1), seat_number) WHERE is_reserved",
+    "UPDATE passengers SET booking_secs = booking_secs * 100000",
+    _INSERT_FEED,
+    f"{_INSERT_FEED} WHERE coalesce(length(lastname), 0) <= 50 AND coalesce(length(address), 0) <= 255",
+)
+
 
 def append_new_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings after the pending inserts are `appended`; an insert on a stored id is skipped."""
@@ -78,3 +96,11 @@ def run_sql_script(spark: SparkSession, data_dir: str, statements: tuple[str, ..
     """The outcome of each of some SQL reads and changes on seats, reservations and check-ins."""
     tables = (SEATS, RESERVATIONS, CHECKINS)
     return sql.outcome_report(spark, sql.run_statements(working_copy(spark, data_dir, *tables), tables, statements))
+
+
+def enforce_column_limits(
+    spark: SparkSession, data_dir: str, statements: tuple[str, ...] = BORDERLINE_CHANGES
+) -> DataFrame:
+    """Whether each change to seats or passengers fits its columns, and the size of its table afterwards."""
+    tables = (SEATS, PASSENGERS, BOOKING_FEED)
+    return sql.audit_changes(working_copy(spark, data_dir, *tables), tables, statements)

@@ -1,6 +1,13 @@
 """DuckDB statements of the queries in `changes`."""
 
-from seatloom.queries.shared_sql import BOOKING_FIELDS, CHANGED_PASSENGERS, CLASSES, KNOWN_CHANGES, LATEST_CHANGES
+from seatloom.queries.shared_sql import (
+    BOOKING_FIELDS,
+    CHANGED_PASSENGERS,
+    CLASSES,
+    KNOWN_CHANGES,
+    LATEST_CHANGES,
+    union,
+)
 
 APPEND_NEW_PASSENGERS = f"""
     SELECT *, false AS appended FROM passengers
@@ -70,3 +77,45 @@ RUN_SQL_SCRIPT = """
            unnest([n_seats, n_checkins + n_new, n_seats, NULL, n_in, n_seats]) AS table_rows
     FROM counts
 """
+
+
+def _measured(number: int, refused: str, n_rows: str, table: str, texts: str) -> str:
+    return f"""
+        SELECT {number} AS statement_no, IF({refused}, 'error', 'ok') AS status,
+               IF({refused}, NULL, {n_rows}) AS n_rows,
+               count(*) AS table_rows, coalesce(sum(n_nulls), 0)::BIGINT AS n_nulls,
+               coalesce(sum(length(concat({texts}))), 0)::BIGINT AS text_length
+        FROM (SELECT *, len([cell FOR cell IN json_type(to_json(t), '$.*') IF cell = 'NULL']) AS n_nulls FROM {table} t)
+    """
+
+
+_N_RESERVED = "(SELECT count(*) FROM seats WHERE is_reserved)"
+_SEAT_TEXTS, _BOOKING_TEXTS = "seat_class, seat_number", "firstname, lastname, address, source, dest, requested_class"
+
+ENFORCE_COLUMN_LIMITS = """
+    WITH bad1 AS (FROM seats WHERE is_reserved AND length(seat_class || seat_number) > 5),
+    after1 AS (
+        SELECT * REPLACE (
+            IF(is_reserved AND NOT EXISTS (FROM bad1), seat_class || seat_number, seat_number) AS seat_number)
+        FROM seats),
+    bad3 AS (FROM after1 WHERE is_reserved AND length(left(seat_class, 1) || seat_number) > 5),
+    after3 AS (
+        SELECT * REPLACE (
+            IF(is_reserved AND NOT EXISTS (FROM bad3), left(seat_class, 1) || seat_number, seat_number) AS seat_number)
+        FROM after1),
+    bad4 AS (FROM passengers WHERE abs(booking_secs::BIGINT) * 100000 > 2147483647),
+    records AS (SELECT DISTINCT record_id AS passenger_id, lastname, address FROM booking_feed),
+    bad5 AS (FROM records WHERE length(lastname) > 50 OR length(address) > 255),
+    after5 AS (FROM passengers UNION ALL BY NAME FROM records WHERE NOT EXISTS (FROM bad5)),
+    fitting AS (FROM records EXCEPT FROM bad5),
+    after6 AS (FROM after5 UNION ALL BY NAME FROM fitting)
+""" + union(
+    [
+        _measured(1, "EXISTS (FROM bad1)", _N_RESERVED, "after1", _SEAT_TEXTS),
+        _measured(2, f"{_N_RESERVED} > 0", _N_RESERVED, "after1", _SEAT_TEXTS),
+        _measured(3, "EXISTS (FROM bad3)", _N_RESERVED, "after3", _SEAT_TEXTS),
+        _measured(4, "EXISTS (FROM bad4)", "count(*)", "passengers", _BOOKING_TEXTS),
+        _measured(5, "EXISTS (FROM bad5)", "(SELECT count(*) FROM records)", "after5", _BOOKING_TEXTS),
+        _measured(6, "false", "(SELECT count(*) FROM fitting)", "after6", _BOOKING_TEXTS),
+    ]
+)

@@ -20,6 +20,7 @@ from seatloom.schema import (
     BOOKING_WORKBOOKS,
     CSV_FILES,
     NORMALIZED_TABLES,
+    PASSENGER_CHANGES,
     PASSENGERS,
     PASSENGERS_NORM,
     PERSON_COLUMNS,
@@ -106,6 +107,13 @@ def workbooks_to_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.join(seats, "passenger_id")
 
 
+def refresh_normalized_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the stored normalized tables that the pending booking changes insert, update or delete."""
+    warehouse, tables = Warehouse.temporary(spark), load_all(spark, data_dir, *normalization_job.SOURCE_TABLES)
+    normalization_job.store_normalized(warehouse, tables)
+    return normalization_job.refresh_normalized(warehouse, tables, load(spark, data_dir, PASSENGER_CHANGES))
+
+
 def sql_route_occupancy(spark: SparkSession, data_dir: str, question: str = ROUTE_OCCUPANCY) -> DataFrame:
     """The answer to a SQL question about the normalized tables; by default, reserved seats by route and class."""
     wide = load(spark, data_dir, SEAT_EXPORT)
@@ -120,7 +128,8 @@ def split_multivalued_addresses(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spurious rows that each proposed split of the wide table would produce when joined again."""
-    return decomposition.check_splits(as_relation(load(spark, data_dir, SEAT_EXPORT)), SPLIT_PROPOSALS)
+    relation = as_relation(load(spark, data_dir, SEAT_EXPORT))
+    return decomposition.narrowed_sizes(decomposition.check_splits(relation, SPLIT_PROPOSALS))
 
 
 def repair_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +142,7 @@ def decompose_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables of a split along those declared dependencies that the rows confirm."""
     wide = load(spark, data_dir, SEAT_EXPORT)
     design = decomposition.design_from_declared(wide, [FLIGHT_DEPENDENCY, PASSENGER_DEPENDENCY, RESERVATION_DEPENDENCY])
-    return _store_and_describe(wide, design).drop("key_columns", "parent_table")
+    return _store_and_describe(wide, design).drop("key_columns", "parent_table", "join_step", "join_columns")
 
 
 def decompose_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +161,11 @@ def decompose_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_bcnf_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tables of a Boyce-Codd design found from the rows alone, with their keys and where they split off."""
+    """The stored tables of a Boyce-Codd design found from the rows alone, with their keys and how to rejoin them.
+
+    In the order of `join_step`, each table is joined on `join_columns` into its `parent_table`, which by then
+    includes the tables that were joined into it earlier.
+    """
     wide = load(spark, data_dir, SEAT_EXPORT)
     return _store_and_describe(wide, decomposition.design_bcnf(wide))
 
@@ -165,8 +178,10 @@ def _store_and_describe(wide: DataFrame, design: Sequence[decomposition.Part]) -
             F.lit(",".join(part.columns)).alias("column_names"),
             F.lit(",".join(part.key)).alias("key_columns"),
             F.lit(part.parent).cast("string").alias("parent_table"),
+            F.lit(part.parent and len(design) - position).cast("int").alias("join_step"),
+            F.lit(part.parent and ",".join(ours for _, ours in part.link)).cast("string").alias("join_columns"),
             F.count("*").alias("n_rows"),
             F.lit(stored.lossless).alias("lossless"),
         )
-        for part in design
+        for position, part in enumerate(design)
     )

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in `normalization` that need no file reader and no search."""
 
 from seatloom.queries.dependencies_sql import RELATION, TRANSITIVE_DEPENDENCIES
-from seatloom.queries.shared_sql import union
+from seatloom.queries.shared_sql import CHANGED_PASSENGERS, union
 from seatloom.schema import SEAT_EXPORT
 
 _PERSON = "firstname, lastname, address, age, booking_secs, npass, requested_class"
@@ -113,3 +113,30 @@ DECOMPOSE_IN_ONE_PASS = union(
         ("by_reservation_id", "reservation_id", "passenger_id"),
     ]
 )
+
+
+def _booking_tables(bookings: str) -> str:
+    return f"""
+        SELECT 'reservations_norm' AS table_name, reservation_id AS row_key, reservation_id, passenger_id
+        FROM held SEMI JOIN {bookings} USING (passenger_id)
+        UNION ALL BY NAME
+        SELECT 'passengers_norm' AS table_name, passenger_id AS row_key, passenger_id,
+               nullif(left(firstname, 50), '') AS firstname, nullif(left(lastname, 50), '') AS lastname,
+               nullif(left(address, 255), '') AS address, age, booking_secs, npass,
+               nullif(left(requested_class, 20), '') AS requested_class
+        FROM {bookings} SEMI JOIN held USING (passenger_id)
+    """
+
+
+REFRESH_NORMALIZED_TABLES = f"""
+    WITH held AS (
+        FROM reservations SEMI JOIN seats USING (flight_id, seat_class, seat_number) SEMI JOIN flights USING (flight_id)
+    ), changed AS ({CHANGED_PASSENGERS}),
+    earlier AS ({_booking_tables("passengers")}), later AS ({_booking_tables("changed")})
+    SELECT table_name, row_key, IF(earlier.row_key IS NULL, 'insert', 'update') AS action,
+           written.* EXCLUDE (table_name, row_key)
+    FROM (FROM later EXCEPT FROM earlier) written LEFT JOIN earlier USING (table_name, row_key)
+    UNION ALL
+    SELECT table_name, row_key, 'delete', * EXCLUDE (table_name, row_key)
+    FROM earlier ANTI JOIN later USING (table_name, row_key)
+"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatloom.plans import repairs
+from seatloom.plans import repair_job, repairs
 from seatloom.schema import CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS
+from seatloom.scratch import scratch_path
 from seatloom.sources.datasets import load, working_copy
 
 
@@ -23,5 +24,10 @@ def reseat_double_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relink_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check-in table rebuilt so that every reservation has exactly one row, under its own id."""
+    """The check-in table rebuilt with one row, under its id, per reservation that names a booking and a flight."""
     return repairs.relink_checkins(working_copy(spark, data_dir, CHECKINS), load(spark, data_dir, RESERVATIONS))
+
+
+def repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the whole repair job makes of each reservation, with its booking, flight and seat as then stored."""
+    return repair_job.run_repair_job(spark, data_dir, scratch_path(spark, "repaired")).read(repair_job.REPAIR_OUTCOMES)

@@ -1,0 +1,174 @@
+"""Tables that a stream keeps current, at a cost that follows the batch and not the table."""
+
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seatloom.operators.relational import last_per_key, lookup
+from seatloom.schema import Field, TableSpec
+from seatloom.session import small_frame
+from seatloom.sources.folders import Folder
+from seatloom.sources.tables import StreamTable, conform, spec_of
+
+COMPACT_EVERY = 20
+DAYS_PER_RANGE = 32
+ID_BITS_PER_RANGE = 24
+# Ranges are hashed to this many partitions, so that stray dates and sparse ids cannot make countless folders.
+N_PARTS = 4096
+
+DEFINITION = "definition"
+_WRITE = re.compile(r"w([0-9]+)-(?:whole|batch([0-9]+))")
+_BOOKKEEPING = (Field("_write", "bigint"), Field("_deleted", "boolean", default=False))
+
+
+def date_range(name: str) -> Column:
+    return F.floor(F.unix_date(F.col(name).cast("date")) / DAYS_PER_RANGE)
+
+
+def id_range(name: str) -> Column:
+    return F.shiftright(F.col(name).cast("bigint"), ID_BITS_PER_RANGE)
+
+
+class KeyedTable(StreamTable):
+    """A stored table in which a later batch's row replaces an earlier one with the same non-null key.
+
+    Each write is a new folder with a subfolder per partition, and counts once Spark has marked it finished.
+    Readers pick the newest row of each key, so a batch that is written twice after a failure changes nothing. A
+    partition that has been written `compact_every` times is merged into one write; the others are left alone.
+
+    `part_by` are ranges of values that advance with the stream and never change for a key, such as `date_range`
+    and `id_range`. They must stay the same for the life of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        key: Sequence[str],
+        part_by: Sequence[Column] = (),
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path, spec)
+        self._stored = TableSpec(spec.name, spec.fields + _BOOKKEEPING)
+        self._key = list(key)
+        self._part = F.pmod(F.xxhash64(F.lit(0), *part_by), F.lit(N_PARTS))
+        self._compact_every = compact_every
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str, name: str) -> Self | None:
+        """The keyed table at `path`, if there is one, for reading with the columns and the key that it recorded."""
+        if not Folder(spark, path).contains(f"{DEFINITION}/_SUCCESS"):
+            return None
+        definition = spark.read.parquet(f"{path}/{DEFINITION}")
+        key = [field.name for field in definition.schema if field.metadata.get("key")]
+        return cls(spark, path, spec_of(name, definition), key)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._list_layers().values())
+
+    def matching(self, batch: DataFrame, on: Sequence[str], with_replaced: bool = False) -> DataFrame:
+        """The current rows that agree with a row of `batch` in the columns `on`, read from the batch's partitions.
+
+        `on` must hold the columns of `part_by`, and none that changes for a key. `with_replaced` saves picking the
+        newest rows where old ones do no harm.
+        """
+        layers = []
+        if self._layers:
+            parts = (part for (part,) in batch.select(self._part).distinct().collect())
+            layers = [self._layers[part] for part in parts if part in self._layers]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return lookup(rows, batch.select(*on).distinct(), on, "left_semi") if layers else rows
+
+        if with_replaced:
+            return wanted(self._scan(path for paths in layers for path in paths)).select(self.spec.columns)
+        return self._current(layers, wanted)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table with `rows`, unless it has been written before."""
+        if not self._finished_writes():
+            self._add(rows, "whole")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of at most one row per key, and return it as stored. `_deleted` rows remove their key."""
+        written = self._add(rows, f"batch{batch_id}")
+        if crowded := [self._layers[part] for part in written if len(self._layers[part]) > self._compact_every]:
+            self._add(self._current(crowded), "whole")
+        return self._scan(written.values()).select(self.spec.columns)
+
+    def last_batch(self) -> int | None:
+        """The id of the newest stored batch, by which a job that adds things up can tell a repeated batch."""
+        newest_first = (write for write in reversed(self._writes()) if write[2] and self._is_finished(write))
+        return next((int(write[2]) for write in newest_first), None)
+
+    def replaced_locations(self) -> list[str]:
+        written = [path for write in self._finished_writes() for path in self._parts_of(write[0]).values()]
+        current = {path for paths in self._list_layers().values() for path in paths}
+        return [path for path in written if path not in current]
+
+    @cached_property
+    def _layers(self) -> dict[int, list[str]]:
+        """`_list_layers` as the table's one writer keeps it, so that a batch lists only its own folder."""
+        return self._list_layers()
+
+    def _list_layers(self) -> dict[int, list[str]]:
+        """The folders that make up each partition, oldest first."""
+        layers = defaultdict(list)
+        for write in self._finished_writes():
+            self._stack(layers, write[0])
+        return layers
+
+    def _stack(self, layers: dict[int, list[str]], write: str) -> dict[int, str]:
+        parts = self._parts_of(write)
+        for part, path in parts.items():
+            layers[part] = [path] if write.endswith("whole") else [*layers[part], path]
+        return parts
+
+    def _parts_of(self, write: str) -> dict[int, str]:
+        folder = f"{self._folder.uri}/{write}"
+        names = (name for name in Folder(self.spark, folder).names() if name.startswith("_part="))
+        return {int(name.removeprefix("_part=")): f"{folder}/{name}" for name in names}
+
+    def _writes(self) -> list[re.Match]:
+        return sorted(filter(None, map(_WRITE.fullmatch, self._folder.names())), key=lambda write: int(write[1]))
+
+    def _is_finished(self, write: re.Match) -> bool:
+        return self._folder.contains(f"{write[0]}/_SUCCESS")
+
+    def _finished_writes(self) -> list[re.Match]:
+        return list(filter(self._is_finished, self._writes()))
+
+    def _add(self, rows: DataFrame, kind: str) -> dict[int, str]:
+        if not self._folder.contains(f"{DEFINITION}/_SUCCESS"):
+            columns = (F.col(name).alias(name, metadata={"key": name in self._key}) for name in self.spec.columns)
+            self._scan([]).select(*columns).write.parquet(f"{self._folder.uri}/{DEFINITION}", mode="append")
+        layers, number = self._layers, max((int(write[1]) for write in self._writes()), default=0) + 1
+        write = f"w{number:06d}-{kind}"
+        parted = conform(rows.withColumn("_write", F.lit(number)), self._stored).withColumn("_part", self._part)
+        parted = parted.hint("rebalance", "_part") if kind == "whole" else parted
+        writer = parted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder.uri}/{write}", partitionBy="_part")
+        written = self._stack(layers, write)
+        self._note_written(written.values())
+        return written
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        if not paths:
+            return small_frame(self.spark, [], self._stored.ddl)
+        return self.spark.read.schema(self._stored.ddl).parquet(*paths)
+
+    def _current(self, layers: Collection[list[str]], restrict: Callable = lambda rows: rows) -> DataFrame:
+        """No key repeats within a layer, so only the rows above each partition's oldest have to be compared."""
+        rows = restrict(self._scan(paths[0] for paths in layers))
+        if later := [path for paths in layers for path in paths[1:]]:
+            newest = last_per_key(restrict(self._scan(later)), self._key, ["_write"])
+            rows = rows.join(newest, self._key, "left_anti").unionByName(newest)
+        return rows.where("NOT _deleted").select(self.spec.columns)

@@ -1,21 +1,12 @@
-"""What all streaming jobs share: how they are run, and the keyed tables that they keep up to date."""
+"""What all streaming jobs share: how they are started, resumed and read."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seatloom.operators.relational import last_per_key, lookup
-from seatloom.schema import Field, TableSpec
 from seatloom.sources.warehouse import Warehouse
 
-COMPACT_EVERY = 20
-
-# `_batch` is null on the rows that a compaction wrote.
-_BOOKKEEPING = (Field("_batch", "bigint"), Field("_deleted", "boolean", default=False))
-
 
 class StreamJob(ABC):
     """A job that keeps tables of a warehouse current. Its progress is stored there too, so a new run resumes."""
@@ -48,70 +39,3 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-
-
-class KeyedTable:
-    """A stored table in which a later batch's row replaces an earlier one with the same non-null key.
-
-    A batch only appends its rows, so its cost does not grow with the table; readers pick the newest row of
-    each key. Writing a batch twice, as Spark does after a failure, therefore changes nothing. Every
-    `compact_every` batches the table is rewritten without the replaced rows.
-
-    `cluster_by` names a non-null column that advances with the stream, such as a date; see `matching`.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        spec: TableSpec,
-        key: Sequence[str],
-        cluster_by: str | None = None,
-        compact_every: int = COMPACT_EVERY,
-    ):
-        self._log = warehouse.table(TableSpec(spec.name, spec.fields + _BOOKKEEPING))
-        self._columns = spec.columns
-        self._key = list(key)
-        self._cluster_by = cluster_by
-        self._compact_every = compact_every
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table with `rows`, unless it has been written before."""
-        if self._log.location() is None:
-            self._log.replace(rows)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch, with at most one row per key. A row whose `_deleted` is true removes its key."""
-        if batch_id > 0 and batch_id % self._compact_every == 0:
-            self.compact()
-        self._log.append(rows.withColumn("_batch", F.lit(batch_id)))
-
-    def compact(self) -> None:
-        """Rewrite the table so that its files hold exactly the current rows."""
-        self._log.replace(self.read().orderBy(self._cluster_by, *self._key) if self._cluster_by else self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows. Only those written since the last compaction have to be compared."""
-        log = self._log.read()
-        recent = last_per_key(log.where(F.isnotnull("_batch")), self._key, ["_batch"])
-        settled = log.where(F.isnull("_batch")).join(recent, self._key, "left_anti")
-        return settled.unionByName(recent.where("NOT _deleted")).select(self._columns)
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that `batch_id`, the latest batch, stored."""
-        return self._log.read().where(F.col("_batch") == batch_id).select(self._columns)
-
-    def history(self) -> DataFrame:
-        """The current rows along with some that were replaced or removed: a plain scan, cheaper than `read`."""
-        return self._log.read().select(self._columns)
-
-    def matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows of `history` that agree with a row of `batch` in the columns `on`.
-
-        If these include `cluster_by`, files outside the batch's range of that column are not read.
-        """
-        stored = self.history()
-        if self._cluster_by in on:
-            column, sql_type = F.col(self._cluster_by), stored.schema[self._cluster_by].dataType
-            bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()[0]
-            stored = stored.where(column.between(*(F.lit(bound).cast(sql_type) for bound in bounds)))
-        return lookup(stored, batch.select(*on).distinct(), on, "left_semi")

@@ -18,8 +18,9 @@ from seatloom.operators.records import PROBLEMS, type_records, typed_value, with
 from seatloom.operators.relational import union_all
 from seatloom.schema import BOOKED_FLIGHT, BOOKING_FEED, BOOKING_FIELDS, TableSpec, fields
 from seatloom.scratch import cached, materialize
+from seatloom.sources.keyed_tables import date_range, id_range
 from seatloom.sources.warehouse import Warehouse
-from seatloom.streaming.base import KeyedTable, StreamJob
+from seatloom.streaming.base import StreamJob
 
 _CABIN = [*BOOKED_FLIGHT, "requested_class"]
 _FLIGHT_FIELDS = fields(source="string", dest="string", travel_date="date")
@@ -77,7 +78,8 @@ class FlightDemand(StreamJob):
             last_sent_at="timestamp_ntz",
             oversold="boolean",
         )
-        self._flights = KeyedTable(warehouse, TableSpec("flight_demand", _FLIGHT_FIELDS + measures), BOOKED_FLIGHT)
+        spec = TableSpec("flight_demand", _FLIGHT_FIELDS + measures)
+        self._flights = warehouse.keyed_table(spec, BOOKED_FLIGHT, date_range("travel_date"))
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -109,7 +111,7 @@ class BookingWindows(StreamJob):
 
     def __init__(self, warehouse: Warehouse, days: int = 7):
         super().__init__(warehouse)
-        self._windows = KeyedTable(warehouse, BOOKING_WINDOWS, ["window_start", "source"])
+        self._windows = warehouse.keyed_table(BOOKING_WINDOWS, ["window_start", "source"], date_range("window_start"))
         self._days = days
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -131,14 +133,17 @@ class SeatAllocator(StreamJob):
     """Keeps every servable record's seats per class, as if all records so far had been allocated at once.
 
     A new booking can only push others back, so one without a seat never gets one. Each batch is therefore
-    allocated together with just the parties that its flights have seated before.
+    allocated together with just the parties that its flights have seated before, and only what changes is stored.
     """
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
         request = fields(record_id="bigint", booking_secs="int", npass="int") + _CABIN_FIELDS
-        spec = TableSpec("allocations", request + fields(**dict.fromkeys(take_columns(layout), "int")))
-        self._allocations = KeyedTable(warehouse, spec, ["record_id"], cluster_by="travel_date")
+        takes = fields(**dict.fromkeys(take_columns(layout), "int"))
+        seated = TableSpec("seated_parties", request + takes)
+        allocations = seated.project("allocations", "record_id", *take_columns(layout))
+        self._seated = warehouse.keyed_table(seated, ["record_id"], date_range("travel_date"))
+        self._allocations = warehouse.keyed_table(allocations, ["record_id"], id_range("record_id"))
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -146,17 +151,22 @@ class SeatAllocator(StreamJob):
         return {"allocations": requests.writeStream.foreachBatch(self._revise)}
 
     def result(self) -> DataFrame:
-        return self._allocations.read().select("record_id", *take_columns(self._layout))
+        return self._allocations.read()
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        takes = take_columns(self._layout)
+        takes, unseated = take_columns(self._layout), seats_taken(self._layout) == 0
         with cached(batch) as requests:
-            rivals = self._allocations.matching(requests, BOOKED_FLIGHT).where(seats_taken(self._layout) > 0)
-            rivals = rivals.withColumnRenamed("record_id", "passenger_id").select(requests.columns)
-            queue = requests.union(rivals).distinct()
-            served = allocate(queue, self._layout).select("passenger_id", *takes)
+            rivals = self._seated.matching(requests, BOOKED_FLIGHT).withColumnRenamed("record_id", "passenger_id")
+            queue = union_all([requests, rivals]).groupBy(requests.columns)
+            queue = queue.agg(F.array(*map(F.max, takes)).alias("before"))
+            served = allocate(queue, self._layout, rescan=False).select("passenger_id", *takes)
             decided = queue.join(served, "passenger_id", "left").fillna(0, takes)
-            self._allocations.upsert(decided.withColumnRenamed("passenger_id", "record_id"), batch_id)
+            changed = decided.where(F.array(*takes) != F.col("before")).withColumnRenamed("passenger_id", "record_id")
+            changed = materialize(changed)
+        # The seated parties go last. Until they are stored, a repeated batch finds the same changes again.
+        self._allocations.upsert(changed, batch_id)
+        moved = changed.where(~unseated | F.isnotnull(F.col("before")[0]))
+        self._seated.upsert(moved.withColumn("_deleted", unseated), batch_id)
 
 
 class SelloutAlerts(StreamJob):
@@ -167,8 +177,8 @@ class SelloutAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
-        self._heads = KeyedTable(warehouse, CABIN_QUEUE_HEADS, ["record_id"], cluster_by="travel_date")
-        self._alerts = KeyedTable(warehouse, SELLOUT_ALERTS, _CABIN)
+        self._heads = warehouse.keyed_table(CABIN_QUEUE_HEADS, ["record_id"], date_range("travel_date"))
+        self._alerts = warehouse.keyed_table(SELLOUT_ALERTS, _CABIN, date_range("travel_date"))
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -181,12 +191,12 @@ class SelloutAlerts(StreamJob):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         seats = per_cabin(F.col("requested_class"), self._layout, lambda cabin: cabin.seats)
         with cached(batch) as records:
-            earlier = self._heads.matching(records, _CABIN)
+            earlier = materialize(self._heads.matching(records, _CABIN))
             queue = records.unionByName(earlier).distinct()
             heads = materialize(queue_head(queue, F.col("npass"), seats + 1, ["sent_at", "record_id"], _CABIN))
 
             totals = heads.withColumn("seats_wanted", F.col("demand_ahead") + F.col("npass"))
             self._alerts.upsert(totals.where(F.col("seats_wanted") > seats), batch_id)
             joined = heads.join(earlier, "record_id", "left_anti").withColumn("_deleted", F.lit(False))
-            pushed_out = earlier.join(heads, "record_id", "left_anti").distinct().withColumn("_deleted", F.lit(True))
+            pushed_out = earlier.join(heads, "record_id", "left_anti").withColumn("_deleted", F.lit(True))
             self._heads.upsert(union_all([joined, pushed_out]), batch_id)

@@ -11,8 +11,9 @@ from seatloom.operators.dependencies import Dependency
 from seatloom.operators.relational import lookup, require_columns
 from seatloom.schema import TableSpec, fields
 from seatloom.scratch import materialize
+from seatloom.sources.keyed_tables import id_range
 from seatloom.sources.warehouse import Warehouse
-from seatloom.streaming.base import KeyedTable, StreamJob
+from seatloom.streaming.base import StreamJob
 
 _ID = ["lhs", "lhs_value"]
 _ID_FIELDS = fields(lhs="string", lhs_value="bigint")
@@ -37,8 +38,9 @@ class DependencyMonitor(StreamJob):
                 raise ValueError(f"Expected one id column on the left, got {dependency.label!r}")
             known = self._attributes.setdefault(dependency.label, [])
             known.extend(name for name in dependency.rhs if name not in known)
-        self._versions = KeyedTable(warehouse, SEEN_VERSIONS, SEEN_VERSIONS.columns, cluster_by="lhs_value")
-        self._conflicts = KeyedTable(warehouse, DEPENDENCY_CONFLICTS, [*_ID, "attribute"])
+        part_by = F.col("lhs"), id_range("lhs_value")
+        self._versions = warehouse.keyed_table(SEEN_VERSIONS, SEEN_VERSIONS.columns, *part_by)
+        self._conflicts = warehouse.keyed_table(DEPENDENCY_CONFLICTS, [*_ID, "attribute"], *part_by)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         require_columns(stream, (name for lhs, rhs in self._attributes.items() for name in (lhs, *rhs)))
@@ -55,13 +57,12 @@ class DependencyMonitor(StreamJob):
         return self._conflicts.read()
 
     def _revise(self, sightings: DataFrame, batch_id: int) -> None:
-        self._versions.upsert(sightings.distinct(), batch_id)
-        arrived = self._versions.written_by(batch_id)
-        touched = self._versions.matching(arrived, _ID)
+        arrived = self._versions.upsert(sightings.distinct(), batch_id)
+        touched = materialize(self._versions.matching(arrived, _ID, with_replaced=True))
         mixed = touched.groupBy(_ID).agg((F.min("version") != F.max("version")).alias("mixed")).where("mixed")
 
         names = F.coalesce(*(F.when(F.col("lhs") == lhs, F.lit(rhs)) for lhs, rhs in self._attributes.items()))
-        values = lookup(touched, materialize(mixed), _ID, "left_semi", keys_from=arrived).select(
+        values = lookup(touched, mixed, _ID, "left_semi").select(
             *_ID, F.inline(F.arrays_zip(names, "version")).alias("attribute", "value")
         )
         counts = values.distinct().groupBy(*_ID, "attribute").agg(F.count("*").alias("n_values"))

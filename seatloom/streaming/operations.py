@@ -6,16 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seatloom.operators.audits import link_checkins
 from seatloom.operators.changes import is_kind, latest_changes
-from seatloom.schema import PASSENGERS, TableSpec, fields
-from seatloom.scratch import materialize
+from seatloom.schema import PASSENGERS, RESERVATIONS, TableSpec, fields
+from seatloom.scratch import cached, materialize
+from seatloom.sources.keyed_tables import id_range
 from seatloom.sources.warehouse import Warehouse
-from seatloom.streaming.base import KeyedTable, StreamJob
+from seatloom.streaming.base import StreamJob
 
 CURRENT_PASSENGERS = TableSpec("current_passengers", PASSENGERS.fields + fields(changed_at="timestamp_ntz"))
 CHECKIN_PROGRESS = TableSpec(
     "checkin_progress",
     fields(**dict.fromkeys(["flight_id", "n_reserved", "n_checked_in", "n_unmatched", "n_outstanding"], "bigint")),
 )
+_TICKETS = RESERVATIONS.project("tickets", "reservation_id", "passenger_id", "flight_id")
+_SOLD_SEATS = CHECKIN_PROGRESS.project("sold_seats", "flight_id", "n_reserved")
 
 
 class PassengerMirror(StreamJob):
@@ -27,7 +30,7 @@ class PassengerMirror(StreamJob):
 
     def __init__(self, warehouse: Warehouse, bookings: DataFrame):
         super().__init__(warehouse)
-        self._passengers = KeyedTable(warehouse, CURRENT_PASSENGERS, [PASSENGERS.key])
+        self._passengers = warehouse.keyed_table(CURRENT_PASSENGERS, [PASSENGERS.key], id_range(PASSENGERS.key))
         self._passengers.seed(bookings)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -41,28 +44,35 @@ class PassengerMirror(StreamJob):
 class CheckinProgress(StreamJob):
     """Keeps, per known flight with check-in rows, its reserved seats and how many of them have checked in.
 
-    Rows that match no reservation are counted apart as `n_unmatched`.
+    Rows that match no reservation are counted apart as `n_unmatched`. Narrow copies of `reservations` and `flights`
+    are stored by id range when the job is made, and a batch reads only the ranges that it names.
     """
 
     def __init__(self, warehouse: Warehouse, reservations: DataFrame, flights: DataFrame):
         super().__init__(warehouse)
-        self._progress = KeyedTable(warehouse, CHECKIN_PROGRESS, ["flight_id"])
-        self._reservations = reservations
+        copies = Warehouse.temporary(warehouse.spark)
+        self._progress = warehouse.keyed_table(CHECKIN_PROGRESS, ["flight_id"], id_range("flight_id"))
+        self._tickets = copies.keyed_table(_TICKETS, ["reservation_id"], id_range("reservation_id"))
+        self._flights = copies.keyed_table(_SOLD_SEATS, ["flight_id"], id_range("flight_id"))
         sold = reservations.groupBy("flight_id").agg(F.count("*").alias("n_reserved"))
-        self._flights = materialize(flights.select("flight_id").join(sold, "flight_id", "left").fillna(0))
+        self._tickets.seed(reservations)
+        self._flights.seed(flights.select("flight_id").join(sold, "flight_id", "left").fillna(0))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = link_checkins(stream, self._reservations).groupBy("flight_id").agg(
-            F.count_if(F.col("linked") & F.col("check_in")).alias("n_checked_in"),
-            F.count_if(~F.col("linked")).alias("n_unmatched"),
-        )
-        return {CHECKIN_PROGRESS.name: counts.writeStream.outputMode("update").foreachBatch(self._publish)}
+        return {CHECKIN_PROGRESS.name: stream.select(*_TICKETS.columns, "check_in").writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
         return self._progress.read()
 
-    def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        # Written first, because a join may skip its input and the state store needs every task to run.
-        progress = materialize(counts).join(self._flights, "flight_id")
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == self._progress.last_batch():
+            return
+        tallies = {"n_checked_in": F.col("linked") & F.col("check_in"), "n_unmatched": ~F.col("linked")}
+        with cached(batch) as checkins:
+            linked = link_checkins(checkins, self._tickets.matching(checkins, ["reservation_id"]))
+            new = materialize(linked.groupBy("flight_id").agg(*(F.count_if(c).alias(n) for n, c in tallies.items())))
+        so_far = self._progress.matching(new, ["flight_id"]).select(new.columns)
+        totals = new.union(so_far).groupBy("flight_id").agg(*(F.sum(name).alias(name) for name in tallies))
+        progress = totals.join(self._flights.matching(new, ["flight_id"]), "flight_id")
         n_outstanding = F.col("n_reserved") - F.col("n_checked_in")
         self._progress.upsert(progress.withColumn("n_outstanding", n_outstanding), batch_id)

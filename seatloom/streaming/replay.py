@@ -1,17 +1,16 @@
 """Backfills: feeding a table that is already complete through a streaming job."""
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.operators.relational import estimated_bytes
 from seatloom.scratch import scratch_path
-from seatloom.session import changed_settings, listing_per_core, shuffle_partitions
+from seatloom.session import fork_session, listing_per_core, shuffle_partitions
 from seatloom.sources.archives import restore_workbooks
 from seatloom.sources.datasets import stream
-from seatloom.sources.warehouse import spec_of
+from seatloom.sources.tables import spec_of
 from seatloom.sources.workbooks import stream_workbooks
 from seatloom.streaming.base import StreamJob
 
@@ -21,19 +20,18 @@ BYTES_PER_STATE_STORE = 16 << 20
 
 def replay_rows(job: StreamJob, rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Deliver all of `rows` to `job` as Parquet files, in several batches and out of order; returns its result."""
-    spark = rows.sparkSession
     return _replay(
         job,
         rows,
         n_deliveries,
         deliver=lambda part, folder: part.write.parquet(folder),
-        watch=lambda inbox: stream(spark, inbox, spec_of("deliveries", rows)),
+        watch=lambda spark, inbox: stream(spark, inbox, spec_of("deliveries", rows)),
     )
 
 
 def replay_workbooks(job: StreamJob, archive: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """`replay_rows` for an archive of workbooks, which are delivered as XML files."""
-    return _replay(job, archive, n_deliveries, restore_workbooks, partial(stream_workbooks, archive.sparkSession))
+    return _replay(job, archive, n_deliveries, restore_workbooks, stream_workbooks)
 
 
 def _replay(
@@ -41,17 +39,17 @@ def _replay(
     rows: DataFrame,
     n_deliveries: int,
     deliver: Callable[[DataFrame, str], object],
-    watch: Callable[[str], DataFrame],
+    watch: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
     """The job stops after each delivery and resumes from its checkpoint, as it would under a scheduler."""
-    spark = rows.sparkSession
+    spark = fork_session(rows.sparkSession)
     inbox = scratch_path(spark, "inbox")
     delivery_no = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries))
     # A stream keeps a state store per shuffle partition and never merges small ones, so size them here.
     needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_STATE_STORE)
-    partitions = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), needed))}
-    with changed_settings(spark, partitions), listing_per_core(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), needed))
+    with listing_per_core(spark):
         for number in range(n_deliveries):
             deliver(rows.where(delivery_no == number), f"{inbox}/{number}")
-            job.catch_up(watch(inbox))
+            job.catch_up(watch(spark, inbox))
     return job.result()

@@ -9,8 +9,10 @@ from seatloom.schema import RECORD_FIELDS, STAGED_RECORDS, TableSpec, fields
 from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.sources.workbooks import booking_records, is_booking, is_short
-from seatloom.streaming.base import KeyedTable, StreamJob
+from seatloom.streaming.base import StreamJob
 
+# Staged records never change, so they are partitioned by arrival and old ones are not rewritten.
+BATCHES_PER_PERIOD = 100
 _COUNTS = ["n_short", "n_blank", "n_bookings"]
 
 WORKBOOK_RECEIPTS = TableSpec(
@@ -18,7 +20,9 @@ WORKBOOK_RECEIPTS = TableSpec(
     fields(file_id="bigint", received_at="timestamp_ntz", path="string", digest="string", defect="string")
     + fields(**dict.fromkeys(_COUNTS, "bigint")),
 )
-WORKBOOK_RECORDS = TableSpec("workbook_records", fields(digest="string", row_no="int") + RECORD_FIELDS)
+WORKBOOK_RECORDS = TableSpec(
+    "workbook_records", fields(period="bigint", digest="string", row_no="int") + RECORD_FIELDS
+)
 
 
 class WorkbookIntake(StreamJob):
@@ -31,8 +35,8 @@ class WorkbookIntake(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._receipts = KeyedTable(warehouse, WORKBOOK_RECEIPTS, ["file_id"])
-        self._records = KeyedTable(warehouse, WORKBOOK_RECORDS, ["digest", "row_no"])
+        self._receipts = warehouse.keyed_table(WORKBOOK_RECEIPTS, ["file_id"])
+        self._records = warehouse.keyed_table(WORKBOOK_RECORDS, ["digest", "row_no"], F.col("period"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"workbook_intake": stream.writeStream.foreachBatch(self._take_in)}
@@ -53,7 +57,7 @@ class WorkbookIntake(StreamJob):
         return self._receipts.read().where("defect = 'malformed'").select("file_id", "path")
 
     def _originals(self) -> DataFrame:
-        receipts = self._receipts.history().select("digest", "received_at", "file_id")
+        receipts = self._receipts.read().select("digest", "received_at", "file_id")
         return first_per_key(receipts, ["digest"], ["received_at", "file_id"]).drop("received_at")
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +65,8 @@ class WorkbookIntake(StreamJob):
         contents = files.groupBy("digest").agg(F.min("file_id").alias("file_id"))
         unseen = contents.join(self._originals(), "digest", "left_anti")
         # Records go first: a receipt is the promise that its file's records are stored.
-        self._records.upsert(booking_records(files.join(unseen, "file_id", "left_semi"), "digest"), batch_id)
+        records = booking_records(files.join(unseen, "file_id", "left_semi"), "digest")
+        self._records.upsert(records.withColumn("period", F.lit(batch_id // BATCHES_PER_PERIOD)), batch_id)
 
         body = F.filter("rows", lambda _, index: index > 0)
         n_short, n_bookings = F.size(F.filter(body, is_short)), F.size(F.filter(body, is_booking))

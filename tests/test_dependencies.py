@@ -166,3 +166,24 @@ def test_repair_sets_the_outvoted_rows_aside(spark, warehouse):
     assert_rows(repair_table(warehouse, "people", rows, Dependency.of("b -> c")), [("x", "p", 2, 1), ("y", None, 2, 1)])
     outvoted = next(spec for spec in warehouse.stored_specs() if spec.name == "people_outvoted")
     assert sorted(tuples(warehouse.read(outvoted))) == [("3", "x", None), ("4", "y", "p")]
+
+
+def test_join_sizes_beyond_bigint_are_reported_exactly(spark, monkeypatch):
+    rows, proposals = table(spark, [("a", "b", "c")]), {"unlinked": Dependency((), ("a",))}
+    report = decomposition.check_splits(rows, proposals)
+    assert dict(decomposition.narrowed_sizes(report).dtypes)["n_joined"] == "bigint"
+    # No test can hold the rows, so the counts of four billion a side are put in.
+    n = 4_000_000_001
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", lambda _: [(0, n, n, n * n, n)])
+        report = decomposition.check_splits(rows, proposals)
+    assert_rows(decomposition.narrowed_sizes(report), [("unlinked", n, n, n * n, n * n - n, False)])
+
+
+def test_a_single_witness_per_claim_still_gives_the_exact_dependencies(spark, monkeypatch, no_broadcast):
+    draw = random.Random(5)
+    rows = [(str(i), str(i // 2), str(i % 7), str(i // 4 + (i == 77)), str(draw.randrange(3))) for i in range(120)]
+    monkeypatch.setattr(discovery, "WITNESSES_PER_CLAIM", 1)
+    monkeypatch.setattr(discovery, "MAX_INITIAL_AGREEMENTS", 0)
+    found = {(item.lhs, name) for item in discovery.minimal_dependencies(table(spark, rows)) for name in item.rhs}
+    assert found == {(spelled(lhs), NAMES[rhs]) for lhs, rhs in by_hand.dependencies(rows, 5, 5)}

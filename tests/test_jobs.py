@@ -18,6 +18,7 @@ from seatloom.schema import (
     OPERATIONAL_TABLES,
     PASSENGER_CHANGES,
     PASSENGERS,
+    PASSENGERS_NORM,
     PLACE,
     RESERVATIONS,
     SEATS,
@@ -25,8 +26,11 @@ from seatloom.schema import (
 )
 from seatloom.sources import archives
 from seatloom.sources.datasets import load, working_copy
-from seatloom.sources.warehouse import Table, Warehouse
+from seatloom.sources.tables import Table
+from seatloom.sources.warehouse import Warehouse
+from seatloom.sources.workbooks import HEADER_NAMES
 from tests import by_hand
+from tests.made_up import workbook
 from tests.support import assert_rows, frame, records, tuples
 
 
@@ -191,3 +195,46 @@ def test_rejected_records_and_changes_are_set_aside(database, given):
     maintenance.upsert_passengers(database, changes)
     unknown = changes.where("change_kind IN ('merge', ' update')").distinct()
     assert_rows(stored(database, "unknown_changes"), tuples(unknown))
+
+
+def made_up_booking(lastname: str, npass: int) -> list[str]:
+    return ["Ann", lastname, "1 Elm Way", "30", "AAA", "BBB", "2025-06-01", "economy", "08:00:00", str(npass)]
+
+
+def test_rows_whose_text_lies_under_no_known_header_still_take_an_id(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    misspelt = [["fristname", *HEADER_NAMES[1:]], ["Ann", *[None] * 9], made_up_booking("Good", 1)]
+    titled = [["Bookings of June"], HEADER_NAMES, made_up_booking("Lost", 1)]
+    sheets = [misspelt, titled, [HEADER_NAMES, made_up_booking("Last", 1)]]
+    files = [{"file_id": number, "content": workbook([sheet])} for number, sheet in enumerate(sheets)]
+    for file in files:
+        (inbox / f"{file['file_id']}.xml").write_text(file["content"])
+    stored = booking_job.run_booking_job(spark, str(inbox), None, str(tmp_path / "out")).read(PASSENGERS)
+    expected = [(row["passenger_id"], row["lastname"]) for row in by_hand.workbook_bookings(files)]
+    assert {(2, "Good"), (5, "Last")} < set(expected)
+    assert_rows(stored.select("passenger_id", "lastname"), expected)
+
+
+def test_a_corrected_workbook_changes_the_tables_only_with_overwrite(spark, tmp_path, caplog):
+    def run(lastname: str, npass: int, **options) -> tuple:
+        (tmp_path / "june.xml").write_text(workbook([[HEADER_NAMES, made_up_booking(lastname, npass)]]))
+        out = booking_job.book_and_normalize(spark, str(tmp_path / "june.xml"), None, str(tmp_path / "out"), **options)
+        return out.read(PASSENGERS_NORM).first().lastname, *booking_job.flight_totals(out).first()[3:]
+
+    assert run("Wrong", 5) == run("Right", 2) == ("Wrong", 1, 5, 5, 5)
+    assert "Reused the finished tables passengers, flights" in caplog.text
+    assert run("Right", 2, overwrite=True) == ("Right", 1, 2, 2, 2)
+
+
+def test_refreshed_normalized_tables_equal_a_fresh_build(spark, awkward_dir, given, warehouse):
+    tables = {spec.name: given(spec) for spec in normalization_job.SOURCE_TABLES}
+    normalization_job.store_normalized(warehouse, tables)
+    assert not normalization_job.refresh_normalized(warehouse, tables, given(PASSENGER_CHANGES)).isEmpty()
+    assert normalization_job.refresh_normalized(warehouse, tables, given(PASSENGER_CHANGES)).isEmpty()
+    assert [warehouse.table(spec).location()[-1] for spec in NORMALIZED_TABLES] == ["1", "2", "2", "1"]
+
+    fresh = working_copy(spark, awkward_dir, PASSENGERS)
+    maintenance.upsert_passengers(fresh, given(PASSENGER_CHANGES))
+    normalization_job.store_normalized(fresh, tables | {PASSENGERS.name: fresh.read(PASSENGERS)})
+    for spec in NORMALIZED_TABLES:
+        assert_rows(warehouse.read(spec), tuples(fresh.read(spec)))

@@ -23,7 +23,8 @@ def test_each_statement_sees_the_earlier_ones(run, warehouse):
     outcomes = run(
         """
         insert into Flights(flight_id, origin) values (3, 'CCC');
-        UPDATE `flights` SET Destination = concat('a, b', ' where '), first_class_seats = if(origin = 'x', 0, 1)
+        UPDATE `flights` SET Destination = substr(concat('a, b', ' where '), 4, 3),
+            first_class_seats = if(origin = 'x', 0, 1)
         WHERE flight_id NOT IN (SELECT flight_id FROM seats WHERE is_reserved);
         DELETE FROM seats WHERE NOT EXISTS (SELECT 1 FROM flights f WHERE f.flight_id = seats.flight_id);
         WITH f AS (SELECT * FROM flights) SELECT * FROM f JOIN seats s ON f.flight_id = s.flight_id;
@@ -37,7 +38,7 @@ def test_each_statement_sees_the_earlier_ones(run, warehouse):
         ("select", 1, 3, None),
         ("delete", 1, 0, None),
     ]
-    changed = [(2, "BBB", "a, b where ", None, 1, None, None), (3, "CCC", "a, b where ", None, 1, 100, 150)]
+    changed = [(2, "BBB", "b w", None, 1, None, None), (3, "CCC", "b w", None, 1, 100, 150)]
     assert_rows(warehouse.read(FLIGHTS), [STORED_FLIGHTS[0], *changed])
 
 
@@ -86,3 +87,31 @@ def test_failed_statements_change_nothing_and_stop_nothing(spark, run, warehouse
     assert_rows(last.rows, STORED_FLIGHTS)
     assert_rows(warehouse.read(FLIGHTS), STORED_FLIGHTS)
     assert not spark.catalog.tableExists("flights")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_values_that_do_not_fit_fail_however_the_condition_is_spelt(run, warehouse, settings, ansi):
+    before = tuples(warehouse.read(SEATS))
+    misfits = ["flight_id = 'abc'", "flight_id = flight_id + 9223372036854775807", "seat_number = '1A    '"]
+    script = [f"UPDATE seats SET {misfit} WHERE is_reserved{spelling}" for misfit in misfits for spelling in ("", "=1")]
+    script += [
+        "INSERT INTO seats SELECT 7, cast('abc' AS int), 'first', '1A', true FROM seats WHERE is_reserved = 1",
+        "INSERT INTO seats (seat_id, flight_id) VALUES (7, 1e30)",
+        "INSERT INTO seats (seat_id, seat_number) VALUES (7, '1A'), (8, '123456789')",
+    ]
+    with settings({"spark.sql.ansi.enabled": ansi}):
+        outcomes = run(";".join(script))
+    assert all(outcome.error for outcome in outcomes)
+    assert "seat_number takes text of up to 5 characters, not: 123456789" in outcomes[-1].error
+    assert_rows(warehouse.read(SEATS), before)
+
+
+def test_only_written_values_are_checked_and_quoted_text_is_left_alone(run, warehouse):
+    outcomes = run(
+        """
+        UPDATE seats SET flight_id = 'abc' WHERE seat_id = 99;
+        UPDATE seats SET seat_number = right('is_reserved = 1', 5), seat_class = NULL WHERE `is_reserved` <> 0
+        """
+    )
+    assert [(outcome.error, outcome.n_rows) for outcome in outcomes] == [(None, 0), (None, 1)]
+    assert_rows(warehouse.read(SEATS).where("seat_id = 1"), [(1, 1, None, "d = 1", True)])

@@ -1,11 +1,14 @@
 """Streaming jobs give the batch answer whatever is delivered twice, late, or in the middle of a failure."""
 
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from seatloom.operators.wide_table import DECLARED_DEPENDENCIES
+from seatloom.plans.sql import run_statements
 from seatloom.queries import streams, streams_sql
 from seatloom.schema import (
     BOOKING_FEED,
@@ -21,14 +24,15 @@ from seatloom.schema import (
 )
 from seatloom.session import small_frame
 from seatloom.sources.datasets import load, stream
-from seatloom.streaming.base import KeyedTable
+from seatloom.sources.keyed_tables import ID_BITS_PER_RANGE, KeyedTable, id_range
+from seatloom.sources.workbooks import HEADER_NAMES, stream_workbooks
 from seatloom.streaming.bookings import BookingLoader, BookingWindows, FlightDemand, SeatAllocator, SelloutAlerts
 from seatloom.streaming.dependencies import DependencyMonitor
 from seatloom.streaming.operations import CheckinProgress, PassengerMirror
 from seatloom.streaming.replay import replay_rows, replay_workbooks
 from seatloom.streaming.workbooks import WorkbookIntake
 from tests import by_hand
-from tests.made_up import write_table
+from tests.made_up import START, workbook, write_table
 from tests.support import assert_matches_sql, assert_rows, records, tuples
 
 # Per job: its stream, the tables that it also takes, and the statement of its result.
@@ -50,10 +54,11 @@ def failing_once(monkeypatch):
     upsert, failed = KeyedTable.upsert, set()
 
     def upsert_then_fail(table, rows, batch_id):
-        upsert(table, rows, batch_id)
-        if batch_id == 1 and tuple(rows.columns) not in failed:
-            failed.add(tuple(rows.columns))
+        stored = upsert(table, rows, batch_id)
+        if batch_id == 1 and table.spec.name not in failed:
+            failed.add(table.spec.name)
             raise RuntimeError("power cut")
+        return stored
 
     monkeypatch.setattr(KeyedTable, "upsert", upsert_then_fail)
 
@@ -72,6 +77,8 @@ def test_repeats_and_failures_do_not_show_in_the_result(spark, awkward_dir, ware
     job = kind(warehouse, *arguments)
     job.catch_up(stream(spark, str(inbox), spec))
     assert_matches_sql(job.result(), statement, awkward_dir)
+    (stored,) = (spec for spec in warehouse.stored_specs() if spec.columns == job.result().columns)
+    assert_matches_sql(run_statements(warehouse, [stored], [f"TABLE {stored.name}"])[0].rows, statement, awkward_dir)
 
 
 def test_every_record_is_either_loaded_or_quarantined(spark, awkward_dir, warehouse):
@@ -95,10 +102,37 @@ def test_each_distinct_workbook_is_staged_once(spark, awkward_dir, warehouse):
     assert_rows(job.malformed_files().select("file_id"), [(key,) for key in status if status[key] == "malformed"])
 
 
+def test_files_of_one_name_in_two_folders_are_two_files(spark, warehouse, tmp_path):
+    for day in ("mon", "tue"):
+        (folder := tmp_path / "in box" / day).mkdir(parents=True)
+        (folder / "bookings.xml").write_text(workbook([[HEADER_NAMES, [day] * 10]]))
+    job = WorkbookIntake(warehouse)
+    job.catch_up(stream_workbooks(spark, str(tmp_path / "in box")))
+    ids = spark.sql("SELECT xxhash64('mon/bookings.xml'), xxhash64('tue/bookings.xml')").first()
+    assert_rows(job.result(), [(file_id, "staged", 0, 0, 1) for file_id in ids])
+    assert_rows(job.staged_records().select("file_id", "firstname"), zip(ids, ("mon", "tue")))
+
+
+def test_a_small_batch_stores_only_the_allocations_that_change(spark, warehouse, tmp_path):
+    def record(record_id: int, time: str, npass: int) -> tuple:
+        return record_id, START, "Ann", "Ode", "", "30", "AAA", "BBB", "2025-06-01", "first", time, str(npass)
+
+    deliveries = [[record(1, "08:00:00", 20), record(2, "10:00:00", 20)], [record(3, "09:00:00", 20)]]
+    for number, rows in enumerate(deliveries):
+        (folder := tmp_path / "inbox" / str(number)).mkdir(parents=True)
+        write_table(folder, BOOKING_FEED, rows)
+        SeatAllocator(warehouse).catch_up(stream(spark, str(folder.parent), BOOKING_FEED))
+    written = spark.read.parquet(f"{warehouse.root}/allocations/w000002-batch1").select("record_id", "take_first")
+    assert_rows(written, [(2, 0), (3, 20)])
+
+
 def test_keyed_table_across_compactions(spark, warehouse):
     spec = TableSpec("prices", fields(item="string", price="int"))
-    table = KeyedTable(warehouse, spec, ["item"], cluster_by="item", compact_every=2)
-    table.seed(small_frame(spark, [("a", 1), ("b", 1), ("c", 1)], "item string, price int"))
+
+    def table() -> KeyedTable:
+        return KeyedTable(spark, f"{warehouse.root}/prices", spec, ["item"], [F.col("item") < "c"], compact_every=2)
+
+    table().seed(small_frame(spark, [("a", 1), ("b", 1), ("c", 1)], "item string, price int"))
     batches = [
         [("a", 2, False)],
         [("b", None, True), ("d", 4, False)],
@@ -106,9 +140,25 @@ def test_keyed_table_across_compactions(spark, warehouse):
         [("b", 5, False)],
     ]
     for batch_id in (0, 1, 2, 2, 3):
-        table.upsert(small_frame(spark, batches[batch_id], "item string, price int, _deleted boolean"), batch_id)
-    assert_rows(table.read(), [("a", 3), ("b", 5), ("d", 4)])
-    table.compact()
-    assert_rows(table.history(), [("a", 3), ("b", 5), ("d", 4)])
+        table().upsert(small_frame(spark, batches[batch_id], "item string, price int, _deleted boolean"), batch_id)
+    assert_rows(warehouse.read(spec), [("a", 3), ("b", 5), ("d", 4)])
     wanted = small_frame(spark, [("b",), ("c",), ("b",)], "item string")
-    assert_rows(table.matching(wanted, ["item"]), [("b", 5)])
+    assert_rows(table().matching(wanted, ["item"]), [("b", 5)])
+    (refused,) = run_statements(warehouse, warehouse.stored_specs(), ["DELETE FROM prices"])
+    assert "kept by a streaming job" in refused.error and table().last_batch() == 3
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, warehouse):
+    spec, root = TableSpec("counters", fields(id="bigint", n="int")), Path(warehouse.root, "counters")
+    table = KeyedTable(spark, str(root), spec, ["id"], [id_range("id")], compact_every=3)
+    ids = [(part << ID_BITS_PER_RANGE) + offset for part in range(5) for offset in range(10)]
+    table.seed(small_frame(spark, [(key, -1) for key in ids], spec.ddl))
+    for batch_id in range(4):
+        batch = small_frame(spark, [(ids[12], batch_id)], spec.ddl)
+        table.upsert(batch, batch_id)
+
+    (own,) = {Path(file).parent.name for file in table.matching(batch, ["id"]).inputFiles()}
+    assert len(list(root.glob("*-whole"))) == 2
+    assert {part.name for part in root.glob("*/_part=*") if part.parent.name != "w000001-whole"} == {own}
+    assert warehouse.expire_replaced() == [] and len(list(root.glob("*/_part=*"))) == 6
+    assert_rows(warehouse.read(spec), [(key, 3 if key == ids[12] else -1) for key in ids])

@@ -10,6 +10,7 @@ from seatloom.plans.table_changes import KeyViolation, append_missing, delete_ro
 from seatloom.schema import FLIGHTS, SEATS, Field, TableSpec
 from seatloom.scratch import release_scratch, scratch_path
 from seatloom.session import small_frame
+from seatloom.sources.folders import Folder
 from seatloom.sources.warehouse import Warehouse
 from tests.made_up import ODD_TEXT
 from tests.support import assert_rows, frame
@@ -153,3 +154,11 @@ def test_a_delete_spares_referenced_rows_and_unknown_conditions(spark, seats):
     assert_rows(deletion.deleted, [(2,)])
     assert_rows(deletion.protected, [(1,)])
     assert_rows(seats.read(), [STORED_SEATS[0], STORED_SEATS[2]])
+
+
+def test_only_replaced_versions_of_this_process_are_expired(spark, warehouse):
+    spark.range(1).write.parquet(f"{warehouse.root}/numbers/v000001")
+    warehouse.store("numbers", spark.range(2))
+    current = warehouse.store("numbers", spark.range(3))
+    assert [location[-7:] for location in warehouse.expire_replaced()] == ["v000001"]
+    assert Folder(spark, f"{warehouse.root}/numbers").names() == ["v000001", "v000003"] and current.count() == 3
