@@ -74,7 +74,8 @@ class TopSearch:
             self._offer(asking, ball.rows, self._exact_scores(asking, ball))
             return
         left, right = ball.children
-        left_bounds, right_bounds = (side.bound(self._directions[asking], self._norms[asking]) for side in (left, right))
+        directions, norms = self._directions[asking], self._norms[asking]
+        left_bounds, right_bounds = left.bound(directions, norms), right.bound(directions, norms)
         left_first = left_bounds >= right_bounds
         self._visit(left, asking[left_first], left_bounds[left_first])
         self._visit(right, asking, right_bounds)

@@ -80,9 +80,10 @@ def format_chats(
         return F.struct((end + len(template.end)).alias("at"), spans.alias("spans"))
 
     beginning = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
+    escaped = F.transform("turns", lambda one: turn(template.escape(one.role), template.escape(one.text)))
     return (
         canonical_turns(records, keep, layouts)
-        .withColumn("turns", F.transform("turns", lambda one: turn(template.escape(one.role), template.escape(one.text))))
+        .withColumn("turns", escaped)
         .withColumn("formatted", F.array_join(F.transform("turns", spelt), ""))
         .withColumn("loss_spans", F.aggregate("turns", beginning, advance).spans)
         .drop("turns")
@@ -104,7 +105,8 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
         numbered = number_rows(rows, "place", order, ["conv_id"], after=-1)
         rows = numbered.withColumn("part", F.floor(F.col("place") / turns_per_part))
     ordered = F.sort_array(F.collect_list(F.struct(*order, "text")))
-    return rows.groupBy("conv_id", "part").agg(F.transform(ordered, lambda row: turn(row.role, row.text)).alias("turns"))
+    turns = F.transform(ordered, lambda row: turn(row.role, row.text))
+    return rows.groupBy("conv_id", "part").agg(turns.alias("turns"))
 
 
 def message_records(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -122,12 +124,13 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
     so unlike formatting, this needs each conversation to fit in one row.
     """
     turns, line_break = F.col("turns"), F.lit("\n")
+    spoken = F.transform(turns, lambda one: F.concat(one.role, line_break, one.text, line_break))
     parts = formatted.withColumn("turns", template.parse("formatted")).select(
         "conv_id",
         "part",
         F.size(turns).alias("n_turns"),
         F.length("formatted").alias("n_chars"),
-        F.array_join(F.transform(turns, lambda t: F.concat(t.role, line_break, t.text, line_break)), "").alias("spoken"),
+        F.array_join(spoken, "").alias("spoken"),
         F.array_join(template.masked_texts("formatted", "loss_spans"), "").alias("trained"),
     )
     whole = F.sort_array(F.collect_list(F.struct("part", "spoken", "trained")))

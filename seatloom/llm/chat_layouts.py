@@ -109,7 +109,7 @@ def canonical_turns(
     vocabulary = sorted(set().union(*by_shape))
     names = F.create_map(*(c for shape, name in by_shape.items() for c in (_fingerprint(F.lit([*shape])), F.lit(name))))
     record, layout = F.col("_parsed"), F.col("layout")
-    turns = (F.when(layout == name, F.concat(*(part.turns(record) for part in parts))) for name, parts in layouts.items())
+    turns = (F.when(layout == name, F.concat(*(part.turns(record) for part in layouts[name]))) for name in layouts)
     keep = [quoted(name) for name in keep]
     return (
         records.select(*keep, F.try_parse_json("record").alias("_parsed"))

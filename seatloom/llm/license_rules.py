@@ -34,7 +34,7 @@ SENTENCES = {
     "MitKeepNotice": "the above copyright notice and this permission notice (?:\\S+ ){0,6}?shall be included",
     "AsIs": "the software is provided as is without warranty of any kind",
     "NoLiability": "in no event (?:shall|will) (?:\\S+ ){1,12}?be (?:held )?liable",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "IscKeepNotice": "provided that the above copyright notice and this permission notice appear in all copies",
     "IscAsIs": "the software is provided as is and (?:\\S+ ){1,4}?disclaims? all warranties",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
@@ -68,10 +68,10 @@ SENTENCES = {
     "CcByNc": _NOTICE + rf"{_BY} {_NC}(?! (?:{_SA}|{_ND})\b)" + _NUMBERED,
     "CcByNcSa": _NOTICE + f"{_BY} {_NC} {_SA}" + _NUMBERED,
     "CcByNcNd": _NOTICE + f"{_BY} {_NC} {_ND}" + _NUMBERED,
-    "PublicDomain": "(?<!not )(?:released into|dedicated to|placed in(?:to)?|(?:work|file|code) is in) the public domain",
+    "PublicDomain": "(?<!not )(?:released into|dedicated to|placed in|(?:work|file|code) is in) the public domain",
 }
 # A sentence that sets terms but is none of the above gets the identifier `Unknown`.
-UNKNOWN_TERMS = _UNDER + r"(?:\S+ ){0,8}?license|spdx license identifier|permission is (?:hereby )?granted|redistributions"
+UNKNOWN_TERMS = _UNDER + r"(?:\S+ ){0,8}?license|spdx license|permission is (?:hereby )?granted|redistributions"
 # These say nothing about the licence on their own.
 NEUTRAL_SENTENCES = ("Copyright", "AsIs", "IscAsIs", "BsdAsIs", "NoLiability", "OrLater")
 

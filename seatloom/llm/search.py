@@ -63,7 +63,8 @@ def top_inner_products(
 
     def wave(shards: range, asking: DataFrame) -> DataFrame:
         held = sharded.where(F.col("shard").between(shards[0], shards[-1])).withColumn("block", _each(range(n_blocks)))
-        asked = asking.withColumn("block", F.pmod(F.xxhash64(*query), F.lit(n_blocks))).withColumn("shard", _each(shards))
+        asked = asking.withColumn("block", F.pmod(F.xxhash64(*query), F.lit(n_blocks)))
+        asked = asked.withColumn("shard", _each(shards))
         tiles = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         return tiles.applyInArrow(search_shard, ", ".join(f"{name} long" for name in _FOUND_COLUMNS))
 

@@ -48,11 +48,12 @@ def unigram_scores(
 
     scanned = texts.select("doc_id", *beside, F.arrow_udf(score_common, _PART_SCHEMA)("text").alias("common"))
     scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+    n_train = F.col("n_train")
     rare = (
         scanned.select("row_id", F.explode("common.rare").alias("word"))
         .join(vocabulary.where(~is_common), "word")
         .groupBy("row_id")
-        .agg(F.count_if(F.col("n_train") > 0).alias("n_known"), F.sum(F.log10(F.col("n_train") + SMOOTHING)).alias("logs"))
+        .agg(F.count_if(n_train > 0).alias("n_known"), F.sum(F.log10(n_train + SMOOTHING)).alias("logs"))
     )
     log_counts = F.col("common.log_counts") + F.coalesce("logs", F.lit(0.0))
     log_total = F.log10(F.lit(train_tokens + SMOOTHING * (n_distinct + 1)))

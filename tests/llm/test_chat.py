@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import astuple
 from hashlib import sha256
 
 import pytest
@@ -65,12 +66,12 @@ def test_a_new_layout_is_only_declared(spark):
 @pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|sep|>\n", "<|end|>\n")])
 def test_any_text_survives_the_round_trip_and_forges_no_turn(spark, template):
     draw = random.Random(0)
-    parts = [template.start, template.middle, template.end, "<", "&", "lt;", "amp;", "\\", "$1", "\n", "🙂", "é", "/turn>"]
+    parts = [*astuple(template), "<", "&", "lt;", "amp;", "\\", "$1", "\n", "🙂", "é", "/turn>"]
 
     def text():
         return "".join(draw.choices(parts, k=draw.randrange(7)))
 
-    chats = [[(draw.choice(["user", "assistant", text()]), text()) for _ in range(draw.randrange(6))] for _ in range(300)]
+    chats = [[(draw.choice(["user", "assistant", text()]), text()) for _ in range(number % 6)] for number in range(300)]
     chats.append([("assistant", "long 🙂 " * 300_000)])
     spelt = [json.dumps({"messages": [{"role": role, "content": said} for role, said in chat]}) for chat in chats]
     formatted = format_chats(records(spark, spelt), template=template).orderBy("conv_id")

@@ -38,7 +38,7 @@ CASES = [
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak_copyleft"),
     (GNU.format("Affero ", 3), ["AGPL-3.0-or-later"], "copyleft"),
     (ISC + ISC_AS_IS, ["0BSD"], "permissive"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("This Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
     ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"], "copyleft"),
     ("released under GPLv2. Licence: BSD-3-Clause", ["BSD-3-Clause", "GPL-2.0"], "copyleft"),

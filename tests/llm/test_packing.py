@@ -39,7 +39,8 @@ def assert_sound(plan):
             sequences[row.sequence_id].append((row.sequence_offset, row.n_tokens, row.capacity))
     for pieces in sequences.values():
         offsets, sizes, capacities = zip(*sorted(pieces))
-        assert list(offsets) == [0, *np.cumsum(sizes)[:-1]] and len(set(capacities)) == 1 and sum(sizes) <= capacities[0]
+        assert list(offsets) == [0, *np.cumsum(sizes)[:-1]]
+        assert len(set(capacities)) == 1 and sum(sizes) <= capacities[0]
     return sum(row.n_tokens for row in plan), sum(pieces[0][2] for pieces in sequences.values())
 
 

@@ -21,7 +21,8 @@ def write_tables(folder, documents, labels, benchmark):
 
 def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     rows = [(i, made_up_text(i)) for i in range(300)]
-    rows += [(301, made_up_text(1)), (302, made_up_text(2).replace("K", "k")), (303, f"{prose(303, 90)} {prose(777, 12)}")]
+    rows += [(301, made_up_text(1)), (302, made_up_text(2).replace("K", "k"))]
+    rows += [(303, f"{prose(303, 90)} {prose(777, 12)}")]
     folder = write_tables(tmp_path, rows, [(i, int(i % 4 > 0)) for i in range(250)], [(1, prose(777, 30))])
     docs, removed = with_clashing(read_table(spark, folder, "documents")), []
     for _, stage in corpus_pipeline.STAGES:

@@ -17,7 +17,7 @@ def frame(spark, rows):
 
 def by_hand(rows, asking, k):
     def usable(given):
-        return [(i, tuple(vector)) for i, vector in given if i is not None and vector is not None and None not in vector]
+        return [(i, tuple(vector)) for i, vector in given if None not in (i, vector) and None not in vector]
 
     for query_id, query in set(usable(asking)):
         scored = [(max(LOWEST, min(HIGHEST, sum(a * b for a, b in zip(query, v)))), i) for i, v in usable(rows)]
@@ -40,7 +40,8 @@ def test_search_matches_brute_force_with_ties_and_odd_rows(spark, sizes):
 def test_fewer_rows_than_k_and_empty_sides(spark):
     rows = [(1, [1, 0]), (2, [0, 1]), (3, [-(2**63), 0])]
     asking = [(1, [2, 0])]
-    assert_rows(top_inner_products(frame(spark, rows), frame(spark, asking), rows_per_shard=1), by_hand(rows, asking, 10))
+    found = top_inner_products(frame(spark, rows), frame(spark, asking), rows_per_shard=1)
+    assert_rows(found, by_hand(rows, asking, 10))
     assert top_inner_products(frame(spark, []), frame(spark, rows)).isEmpty()
     assert top_inner_products(frame(spark, rows), frame(spark, [])).isEmpty()
 
@@ -66,4 +67,5 @@ def test_quantize_floors_and_refuses_what_is_not_finite(spark):
 
 
 def test_query_matches_sql(spark, delivered):
-    assert_matches_sql(queries.nearest_embeddings(spark, delivered(0.1)), queries_sql.NEAREST_EMBEDDINGS, delivered(0.1))
+    folder = delivered(0.1)
+    assert_matches_sql(queries.nearest_embeddings(spark, folder), queries_sql.NEAREST_EMBEDDINGS, folder)

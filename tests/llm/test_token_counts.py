@@ -31,7 +31,7 @@ def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, dtype, ids_per_bloc
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, dtype).tobytes())
     (tmp_path / "stray byte.bin").write_bytes(b"\x01")
-    expected = [(f"file:{tmp_path}/{name}", i, *found) for name in files for i, found in enumerate(by_hand(files[name]))]
+    expected = [(f"file:{tmp_path}/{name}", i, *row) for name in files for i, row in enumerate(by_hand(files[name]))]
     assert_rows(count_tokens(spark, str(tmp_path), SEPARATOR, dtype, ids_per_block), expected)
 
 

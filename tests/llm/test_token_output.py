@@ -33,7 +33,11 @@ def test_written_files_hold_every_token_once(spark, tmp_path, name):
     write_packed_ids(documents(spark, rows), tokenizer, path, sequence_length=64, bytes_per_shard=50_000)
     encoded = [ids.tolist() for ids in tokenizer.encoder()(pa.array([text for _, text in rows]))]
     assert all(ids.index(tokenizer.end_id) == len(ids) - 1 for ids in encoded)
-    expected = [(row[0], at, tuple(ids[at : at + 64])) for row, ids in zip(rows, encoded) for at in range(0, len(ids), 64)]
+    expected = [
+        (doc_id, at, tuple(ids[at : at + 64]))
+        for (doc_id, _), ids in zip(rows, encoded)
+        for at in range(0, len(ids), 64)
+    ]
     assert Counter(segments(pq.read_table(path), 64, tokenizer.end_id)) == Counter(expected)
 
 
