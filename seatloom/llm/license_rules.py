@@ -19,8 +19,12 @@ LEGAL_WORDS = (
 
 # The patterns are for normalised sentences: lower-case words and version numbers with single spaces between.
 _VERBS = "licensed|released|distributed|published|provided|available|shared|offered|modify it"
-_UNDER = rf"(?<!not )(?<!never )(?<!no longer )(?:(?:{_VERBS}) (?:to you )?under|subject to|spdx license identifier) "
-_NOTICE = _UNDER + r"(?:(?:\S+ ){1,8}?(?:or|and) )??(?:either |the terms (?:and conditions )?of |the |an? ){0,3}"
+_GRANTED = f"(?:{_VERBS}) (?:to you )?under|subject to the terms of|spdx license identifier"
+_UNDER = f"(?<!not )(?<!never )(?<!no longer )(?:{_GRANTED}) "
+_THE = "(?:either |the terms (?:and conditions )?of |the |an? ){0,3}"
+# In a dual licence, the second name follows a first one.
+_FIRST_OF_TWO = r"(?:mit|isc|bsd|apache|gnu|[al]?gpl\S*|mpl|mozilla|cc0?|creative|unlicense) (?:\S+ ){0,6}?(?:or|and) "
+_NOTICE = f"{_UNDER}{_THE}(?:{_FIRST_OF_TWO}{_THE})??"
 _VERSION = r"(?: (?:international |public ){0,2}license)?(?: as published by (?:\S+ ){1,6}?version| version)? ?v? ?"
 _NUMBERED = rf"(?:{_VERSION}([1-4](?:\.\d)?))?"
 _BY = "(?:cc by|creative commons (?:attribution|by|cc by))"

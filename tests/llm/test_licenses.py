@@ -47,6 +47,7 @@ CASES = [
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
     ("© 2020 Nobody\nAll Rights Reserved", ["All-Rights-Reserved"], "proprietary"),
     ("Licensed under the Invented Pickle License.", ["Unknown"], "unknown"),
+    ("Funds were provided under a grant from Harvard and MIT, subject to MIT rules.", [], "none"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("We compared the MIT License with the GPL. My driving licence expired. Copyright 2020 Nobody.", [], "none"),
     (prose(1, 200_000) + " Released under the MIT License.", ["MIT"], "permissive"),
