@@ -14,7 +14,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.operators.relational import lookup, union_all
+from seatloom.operators.relational import lookup, match_all, union_all
 from seatloom.scratch import materialize
 
 N_BITS = 64
@@ -61,7 +61,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, n_segments: int) ->
         pairs = [union_all(pairs).join(fingerprints.select(fingerprint.alias("other")), "other", "left_semi")]
 
     members = table.withColumnRenamed("fingerprint", "other")
-    pairs.append(lookup(hits.where(~crowded), members, bucket_key).select("fingerprint", "other"))
+    pairs.append(match_all(hits.where(~crowded), members, bucket_key).select("fingerprint", "other"))
     verified = union_all(pairs).where(F.bit_count(fingerprint.bitwiseXOR(F.col("other"))).between(1, max_distance))
     ends = ["fingerprint", "other"]
     return verified.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
