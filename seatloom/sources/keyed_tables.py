@@ -61,13 +61,13 @@ class KeyedTable(StreamTable):
         self._compact_every = compact_every
 
     @classmethod
-    def find(cls, spark: SparkSession, path: str, name: str) -> Self | None:
-        """The keyed table at `path`, if there is one, for reading with the columns and the key that it recorded."""
-        if not Folder(spark, path).contains(f"{DEFINITION}/_SUCCESS"):
+    def find(cls, spark: SparkSession, folder: Folder, name: str) -> Self | None:
+        """The keyed table in `folder`, if there is one, for reading with the columns and the key that it recorded."""
+        if not folder.contains(f"{DEFINITION}/_SUCCESS"):
             return None
-        definition = spark.read.parquet(f"{path}/{DEFINITION}")
+        definition = spark.read.parquet(f"{folder.uri}/{DEFINITION}")
         key = [field.name for field in definition.schema if field.metadata.get("key")]
-        return cls(spark, path, spec_of(name, definition), key)
+        return cls(spark, folder.uri, spec_of(name, definition), key)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -105,7 +105,7 @@ class KeyedTable(StreamTable):
 
     def last_batch(self) -> int | None:
         """The id of the newest stored batch, by which a job that adds things up can tell a repeated batch."""
-        newest_first = (write for write in reversed(self._writes()) if write[2] and self._is_finished(write))
+        newest_first = (write for write in reversed(self._writes) if write[2] and self._is_finished(write))
         return next((int(write[2]) for write in newest_first), None)
 
     def replaced_locations(self) -> list[str]:
@@ -136,21 +136,27 @@ class KeyedTable(StreamTable):
         names = (name for name in Folder(self.spark, folder).names() if name.startswith("_part="))
         return {int(name.removeprefix("_part=")): f"{folder}/{name}" for name in names}
 
+    @cached_property
     def _writes(self) -> list[re.Match]:
+        """`_list_writes` as the table's one writer keeps it."""
+        return self._list_writes()
+
+    def _list_writes(self) -> list[re.Match]:
         return sorted(filter(None, map(_WRITE.fullmatch, self._folder.names())), key=lambda write: int(write[1]))
 
     def _is_finished(self, write: re.Match) -> bool:
         return self._folder.contains(f"{write[0]}/_SUCCESS")
 
     def _finished_writes(self) -> list[re.Match]:
-        return list(filter(self._is_finished, self._writes()))
+        return list(filter(self._is_finished, self._list_writes()))
 
     def _add(self, rows: DataFrame, kind: str) -> dict[int, str]:
         if not self._folder.contains(f"{DEFINITION}/_SUCCESS"):
             columns = (F.col(name).alias(name, metadata={"key": name in self._key}) for name in self.spec.columns)
             self._scan([]).select(*columns).write.parquet(f"{self._folder.uri}/{DEFINITION}", mode="append")
-        layers, number = self._layers, max((int(write[1]) for write in self._writes()), default=0) + 1
+        layers, number = self._layers, int(self._writes[-1][1]) + 1 if self._writes else 1
         write = f"w{number:06d}-{kind}"
+        self._writes.append(_WRITE.fullmatch(write))
         parted = conform(rows.withColumn("_write", F.lit(number)), self._stored).withColumn("_part", self._part)
         parted = parted.hint("rebalance", "_part") if kind == "whole" else parted
         writer = parted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -19,6 +19,7 @@ from seatloom.session import small_frame
 from seatloom.sources.folders import Folder
 
 _VERSION = re.compile(r"v([0-9]+)")
+_SINK_LOG = "_spark_metadata"
 # Only what this process wrote may be removed by it.
 _own_locations: set[str] = set()
 
@@ -181,11 +182,11 @@ class StreamTable(Table):
     """A table that only its streaming job may change. By default it is the folder of a Parquet file sink."""
 
     @classmethod
-    def find(cls, spark: SparkSession, path: str, name: str) -> Self | None:
-        """The table at `path` with its stored columns, if a stream has written one there."""
-        if not Folder(spark, f"{path}/_spark_metadata").names():
+    def find(cls, spark: SparkSession, folder: Folder, name: str) -> Self | None:
+        """The table in `folder` with its stored columns, if a stream has written one there."""
+        if not (folder.contains(_SINK_LOG) and Folder(spark, f"{folder.uri}/{_SINK_LOG}").names()):
             return None
-        return cls(spark, path, spec_of(name, spark.read.parquet(path)))
+        return cls(spark, folder.uri, spec_of(name, spark.read.parquet(folder.uri)))
 
     def location(self) -> str | None:
         return self._folder.uri

@@ -33,7 +33,8 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The Parquet table of that name, whether or not it has been written yet. A stream's table is read-only."""
         path = f"{self.root}/{spec.name}"
-        if kept := KeyedTable.find(self.spark, path, spec.name) or StreamTable.find(self.spark, path, spec.name):
+        folder = Folder(self.spark, path)
+        if kept := KeyedTable.find(self.spark, folder, spec.name) or StreamTable.find(self.spark, folder, spec.name):
             return kept
         catalog_name = self.database and f"{quoted(self.database)}.{quoted(spec.name)}"
         return Table(self.spark, path, spec, catalog_name=catalog_name)
