@@ -11,7 +11,7 @@ from seatloom.llm.batches import lists_of, split_words, utf8_bytes
 
 END, SPACE = b"\n "
 HISTORY = 8
-# From the most general to the most specific: how many bytes a context looks back, and whether a space stops it.
+# For each context: how many bytes it looks back, and whether a space stops it.
 CONTEXTS = ((2, False), (4, False), (5, True), (HISTORY, True))
 # The odd constant of Fibonacci hashing, 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

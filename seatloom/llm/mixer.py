@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 # A prediction is one signed byte: log-odds in eighths in the upper seven bits, and "trusted" in the lowest.
 LOG_ODDS_UNIT = 1 / 8
 MIN_TRUSTED_COUNT = 12
-PRIOR_COUNT = 0.4
+PRIOR_COUNT = 0.1
 MAX_LOG_ODDS = 12
 N_MAP_CELLS = 2 * MAX_LOG_ODDS + 1
 
@@ -26,9 +26,8 @@ def predictions_from(counts: np.ndarray) -> np.ndarray:
 
 
 def initial_weights(n_inputs: int) -> np.ndarray:
-    """Weights by input and gate that add up to one and back off to the most specific trusted input."""
-    inputs = np.arange(n_inputs)[:, None]
-    shares = np.where(np.arange(1 << n_inputs) >> inputs & 1, 3.0**inputs, 0.5)
+    """Weights by input and gate that add up to one, with a trusted input counting twice."""
+    shares = 1 + (np.arange(1 << n_inputs) >> np.arange(n_inputs)[:, None] & 1)
     return (shares / shares.sum(axis=0)).astype(np.float32)
 
 
