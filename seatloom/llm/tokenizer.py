@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from seatloom.llm.batches import text_slices
-
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE vocabularies cut a text before merging. Rank files do not record it.
@@ -38,13 +36,17 @@ class Tokenizer:
         self._content = spark.sparkContext.broadcast(content)
 
     def encoder(self) -> Callable[[pa.Array], list[np.ndarray]]:
-        """A function from texts to their ids, each with the end id. Null is the empty text. Make one per task."""
+        """A function from texts to their ids, each with the end id. Make one per task.
+
+        Null is the empty text, and bytes that are not UTF-8 are read as the replacement character.
+        """
         encode, _, _ = self._load(self._content.value)
 
-        def ids_of(text: str) -> np.ndarray:
-            return np.append(encode(text), self.end_id).astype(self.dtype)
+        def ids_of(text: pa.Scalar) -> np.ndarray:
+            decoded = str(text.as_buffer() or b"", "utf-8", errors="replace")
+            return np.append(encode(decoded), self.end_id).astype(self.dtype)
 
-        return lambda texts: [ids_of(text) for piece in text_slices(texts) for text in piece.to_pylist()]
+        return lambda texts: [*map(ids_of, texts)]
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of ids of a text, the end id included."""

@@ -38,5 +38,13 @@ def test_odd_rows_pass_through_without_labels_or_benchmark(spark, tmp_path):
     assert plan.count() == len(set(ODD_DOCUMENTS)) - 3  # the four texts without words are one group
 
 
+def test_a_text_that_is_not_utf8_stops_no_stage(spark, tmp_path):
+    folder = write_tables(tmp_path, [], [], [(1, "absent")])
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'4F6B20FFC3206F6B') AS text")  # made-up corrupted text
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.count() == 1
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).isEmpty()
