@@ -61,7 +61,9 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4) -> DataFrame:
     """The rows of `documents`, with all their columns, in which `find_contamination` finds nothing."""
-    quotations = _quotations(documents, benchmark, window, gram, MAX_BROADCAST_BYTES)
+    # Without their ids, any number of items that share a window match a document only once.
+    anonymous = benchmark.select(F.lit(0).alias("item_id"), "text")
+    quotations = _quotations(documents, anonymous, window, gram, MAX_BROADCAST_BYTES)
     return drop_documents(documents, quotations.select("key").distinct())
 
 
