@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from seatloom.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, turn
 from seatloom.llm.documents import or_empty
 from seatloom.operators.ordering import number_rows
+from seatloom.operators.relational import lookup
+from seatloom.scratch import materialize
 
 TURNS_PER_PART = 256
+PART_COLUMNS = ("conv_id", "part", "is_whole")
 
 
 @dataclass(frozen=True)
@@ -91,53 +94,63 @@ def format_chats(
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part` and at most `turns_per_part` ordered `turns`.
+    """Rows of `conv_id`, `turn`, `role` and `text` as the PART_COLUMNS and up to `turns_per_part` ordered `turns`.
 
     A long conversation has several parts, whose formatted texts join up in the order of `part`. Every row is a turn,
     repeated ones too. Rows without a number come first, and ties go by role and then by a hash of the text. Rows
-    without a `conv_id` form one conversation. A null role or text is empty.
+    without a `conv_id` form one conversation. A null role or text is empty. `is_whole` marks a part that is known
+    to be its conversation's only one.
     """
     order = ["turn", "role", "text_hash"]
     rows = rows.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     rows = rows.withColumns({"text_hash": F.xxhash64("text"), "part": F.floor(F.col("turn") / turns_per_part)})
+    sizes = rows.groupBy("conv_id", "part").count().groupBy("conv_id")
+    sizes = sizes.agg(F.count("*").alias("n_parts"), (F.max("count") > turns_per_part).alias("crowded"))
+    long = materialize(sizes.where("n_parts > 1 OR crowded"))
     # Turn numbers cut the parts for free, unless so many of them tie that the rows have to be counted.
-    if not rows.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_part).isEmpty():
+    if not long.where("crowded").isEmpty():
         numbered = number_rows(rows, "place", order, ["conv_id"], after=-1)
         rows = numbered.withColumn("part", F.floor(F.col("place") / turns_per_part))
     ordered = F.sort_array(F.collect_list(F.struct(*order, "text")))
     turns = F.transform(ordered, lambda row: turn(row.role, row.text))
-    return rows.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    parts = lookup(rows.groupBy("conv_id", "part").agg(turns.alias("turns")), long, ["conv_id"], "left", keys_from=rows)
+    return parts.withColumn("is_whole", F.isnotnull("conv_id") & F.isnull("crowded")).select(*PART_COLUMNS, "turns")
 
 
 def message_records(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The parts of `gather_turns` as input for `format_chats`: `conv_id`, `part` and a JSON `record`."""
+    """The parts of `gather_turns` as input for `format_chats`: the PART_COLUMNS and a JSON `record`."""
     messages = F.transform("turns", lambda one: F.struct(one.role.alias("role"), one.text.alias("content")))
     record = F.to_json(F.struct(messages.alias("messages")))
-    return gather_turns(rows, turns_per_part).select("conv_id", "part", record.alias("record"))
+    return gather_turns(rows, turns_per_part).select(*PART_COLUMNS, record.alias("record"))
 
 
 def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Read formatted parts (`conv_id`, `part`) back, and give each conversation's sizes and SHA-256 digests.
+    """Read formatted parts back, with their PART_COLUMNS, and give each conversation's sizes and digests.
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` all text under the
     mask. Compare them with the source to prove that formatting lost nothing. SHA-256 cannot be computed in pieces,
-    so unlike formatting, this needs each conversation to fit in one row.
+    so unlike formatting, this needs each conversation to fit in one row. Whole ones are digested in place.
     """
-    turns, line_break = F.col("turns"), F.lit("\n")
+
+    def joined(texts: Column, as_digest: Column) -> Column:
+        return F.when(as_digest, F.sha2(F.array_join(texts, ""), 256)).otherwise(F.array_join(texts, ""))
+
+    turns, line_break, is_whole = F.col("turns"), F.lit("\n"), F.col("is_whole")
     spoken = F.transform(turns, lambda one: F.concat(one.role, line_break, one.text, line_break))
-    parts = formatted.withColumn("turns", template.parse("formatted")).select(
-        "conv_id",
-        "part",
+    read_back = {"turns": template.parse("formatted"), "masked": template.masked_texts("formatted", "loss_spans")}
+    parts = formatted.withColumns(read_back).select(
+        *PART_COLUMNS,
         F.size(turns).alias("n_turns"),
         F.length("formatted").alias("n_chars"),
-        F.array_join(spoken, "").alias("spoken"),
-        F.array_join(template.masked_texts("formatted", "loss_spans"), "").alias("trained"),
+        joined(spoken, is_whole).alias("spoken"),
+        joined(F.col("masked"), is_whole).alias("trained"),
+        F.length(F.array_join("masked", "")).alias("loss_chars"),
     )
-    whole = F.sort_array(F.collect_list(F.struct("part", "spoken", "trained")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "spoken", "trained")))
     return parts.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
-        F.sha2(F.array_join(whole["spoken"], ""), 256).alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        F.sha2(F.array_join(whole["trained"], ""), 256).alias("loss_sha256"),
+        joined(in_order["spoken"], ~F.bool_and(is_whole)).alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        joined(in_order["trained"], ~F.bool_and(is_whole)).alias("loss_sha256"),
         F.sum("n_chars").alias("formatted_chars"),
     )

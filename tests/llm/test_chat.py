@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from seatloom.llm.chat import Template, audit_chats, format_chats, gather_turns, message_records
+from seatloom.llm.chat import PART_COLUMNS, Template, audit_chats, format_chats, gather_turns, message_records
 from seatloom.llm.chat_layouts import LAYOUTS, Single, canonical_turns
 from seatloom.session import small_frame
 from tests.llm.made_up import runs_python, with_clashing
@@ -90,15 +90,16 @@ def test_markers_that_could_not_be_escaped_are_refused():
 def test_long_conversations_are_formatted_in_parts_that_join_up(spark):
     rows = [(1, 3 * i - 20, ["user", "assistant"][i % 2], f"é{i}") for i in range(40)]
     rows += [(2, None, None, None), (2, 0, "assistant", "twice"), (2, 0, "assistant", "twice"), (None, 0, "user", "")]
+    rows += [(3, 0, "user", "in one"), (3, 1, "assistant", "part")]
     parts = message_records(turn_rows(spark, rows[::-1]), turns_per_part=16)
     expected = []
-    for conv_id in (1, 2, None):
+    for conv_id in (1, 2, 3, None):
         turns = [(role or "", text or "") for owner, _, role, text in rows if owner == conv_id]
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (spoken, trained)]
         expected.append((conv_id, len(turns), digests[0], len(trained), digests[1], len(spoken) + 17 * len(turns)))
-    assert_rows(audit_chats(format_chats(parts, keep=["conv_id", "part"])), expected)
+    assert_rows(audit_chats(format_chats(parts, keep=PART_COLUMNS)), expected)
 
 
 def test_parts_stay_small_when_all_turn_numbers_tie(spark):
@@ -107,4 +108,4 @@ def test_parts_stay_small_when_all_turn_numbers_tie(spark):
 
 
 def test_an_empty_table(spark):
-    assert audit_chats(format_chats(message_records(turn_rows(spark, [])), keep=["conv_id", "part"])).isEmpty()
+    assert audit_chats(format_chats(message_records(turn_rows(spark, [])), keep=PART_COLUMNS)).isEmpty()
