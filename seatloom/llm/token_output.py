@@ -12,13 +12,16 @@ from seatloom.llm.best_fit import best_fit_decreasing
 from seatloom.llm.documents import or_empty, with_copy_numbers
 from seatloom.llm.tokenizer import Tokenizer
 from seatloom.scratch import materialize
+from seatloom.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 BYTES_PER_SHARD = 8 << 20
+# Tokenizing is slow per byte, so it gets more tasks than a shuffle usually has.
+TASKS_PER_PARTITION = 4
 # At most this many rows are repeated so often that their copies have to be dealt out.
 MAX_HOT_ROWS = 10_000
 SEQUENCE_SCHEMA = """
-    shard long, row_no long, n_tokens long, input_ids binary, position_ids binary,
+    shard int, row_no long, n_tokens long, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>
 """
 _ROW_OVERHEAD_BYTES = 64
@@ -91,8 +94,11 @@ def _sharded(documents: DataFrame, bytes_per_shard: int) -> DataFrame:
     if hot := [row.content for row in heavy.collect()]:
         counted = texts.where(content.isin(hot)).groupBy("doc_id", "text").agg(F.count("*").alias("n_copies"))
         rows = rows.where(~content.isin(hot)).unionByName(with_copy_numbers(materialize(counted)))
-    shard = F.pmod(F.xxhash64(content, "copy_no"), F.lit(max(math.ceil(total / bytes_per_shard), 1)))
-    return rows.select("doc_id", "text", shard.alias("shard"))
+    n_shards = max(math.ceil(total / bytes_per_shard), 1)
+    shard = F.pmod(F.xxhash64(content, "copy_no"), F.lit(n_shards)).cast("int").alias("shard")
+    # Shards are dealt to tasks in turn. Hashing them again would give some tasks several and others none.
+    n_tasks = min(n_shards, TASKS_PER_PARTITION * shuffle_partitions(documents.sparkSession))
+    return rows.select("doc_id", "text", shard).repartitionById(n_tasks, "shard")
 
 
 def _pack(doc_ids: pa.Array, token_ids: list[np.ndarray], length: int, tokenizer: Tokenizer) -> pa.Table:
