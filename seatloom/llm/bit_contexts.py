@@ -11,18 +11,20 @@ from seatloom.llm.batches import lists_of, split_words, utf8_bytes
 
 END, SPACE = b"\n "
 HISTORY = 8
+N_PAIRS = 1 << 16
 # For each context: how many bytes it looks back, and whether a space stops it.
-CONTEXTS = ((2, False), (4, False), (5, True), (HISTORY, True))
+CONTEXTS = ((2, False), (5, True), (4, False), (HISTORY, True))
 # The odd constant of Fibonacci hashing, 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ByteCode:
-    """A Huffman tree over bytes. Prose then takes about half as many decisions as its bytes have bits.
+    """A Huffman tree over bytes for each preceding byte. Prose then takes about three decisions a byte, not eight.
 
-    The way to byte `b` is `lengths[b]` entries of `nodes` and `bits` from `starts[b]`. Nodes are numbered from
-    the most visited, so that the slots of one context lie close together.
+    The way to the second byte of pair `p` is `lengths[p]` entries of `nodes` and `bits` from `starts[p]`. Nodes are
+    numbered from the most visited, so that the slots of one context lie close together. Every context includes the
+    preceding byte, so within it a node always stands for the same decision.
     """
 
     lengths: np.ndarray
@@ -32,28 +34,40 @@ class ByteCode:
 
     @staticmethod
     def from_counts(counts: np.ndarray) -> "ByteCode":
-        """The tree for 256 byte counts. A floor on the counts keeps the ways to rare bytes short."""
-        trees = [(int(count), [byte]) for byte, count in enumerate(counts + 1 + counts.sum() // 16_384)]
-        heapq.heapify(trees)
-        ways = [[] for _ in trees]
-        for node in reversed(range(len(trees) - 1)):
-            sides = heapq.heappop(trees), heapq.heappop(trees)
-            for bit, (_, members) in enumerate(sides):
-                for byte in members:
-                    ways[byte].insert(0, (node, bit))
-            heapq.heappush(trees, (sides[0][0] + sides[1][0], sides[0][1] + sides[1][1]))
-        lengths = np.array([len(way) for way in ways])
-        nodes, bits = np.concatenate(ways).T
-        return ByteCode(lengths, np.cumsum(lengths) - lengths, nodes.astype(np.uint8), bits.astype(np.int8))
-
-    def decisions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of decisions for each byte of `data`, and the node and outcome of each decision."""
-        lengths = self.lengths.take(data)
-        steps = np.repeat(self.starts.take(data) - (np.cumsum(lengths) - lengths), lengths)
+        """The trees for the counts of all N_PAIRS `byte_pairs`."""
+        ways = [way for following in counts.reshape(256, 256) for way in _huffman_ways(following)]
+        lengths = np.array([len(way) // 2 for way in ways])
+        nodes, bits = np.frombuffer(b"".join(ways), np.uint8).reshape(-1, 2).T
+        return ByteCode(lengths, np.cumsum(lengths) - lengths, nodes.copy(), bits.astype(np.int8))
+
+    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of decisions for each of some `byte_pairs`, and the node and outcome of each decision."""
+        lengths = self.lengths.take(pairs)
+        steps = np.repeat(self.starts.take(pairs) - (np.cumsum(lengths) - lengths), lengths)
         steps += np.arange(len(steps))
         return lengths, self.nodes.take(steps), self.bits.take(steps)
 
 
+def _huffman_ways(counts: np.ndarray) -> list[bytes]:
+    """For each byte, the nodes and bits from the root in turn. A floor on the counts keeps all ways short."""
+    trees = sorted(zip((counts + 1 + counts.sum() // 16_384).tolist(), range(256)))
+    forks = []
+    while len(trees) > 1:
+        (light, zero), (heavy, one) = heapq.heappop(trees), heapq.heappop(trees)
+        heapq.heappush(trees, (light + heavy, 256 + len(forks)))
+        forks.append((zero, one))
+    root = trees[0][1]
+    ways = {root: b""}
+    for node, sides in enumerate(reversed(forks)):
+        ways.update((side, ways[root - node] + bytes([node, bit])) for bit, side in enumerate(sides))
+    return [ways[byte] for byte in range(256)]
+
+
+def byte_pairs(window: np.ndarray) -> np.ndarray:
+    """For each byte of `window` but the HISTORY bytes that lead in, 256 times the byte before it plus itself."""
+    return window[HISTORY - 1 : -1].astype(np.int64) << 8 | window[HISTORY:]
+
+
 def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The modelled bytes of all texts, after a lead-in of HISTORY ends, and how many of them each text has.
 

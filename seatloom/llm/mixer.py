@@ -1,6 +1,6 @@
 """Online logistic mixing of bit predictors, after Mahoney, "Adaptive weighing of context models" (2005).
 
-Each predictor gives log-odds. A gate, the pattern of predictors that rest on enough evidence, selects the weights
+Each predictor gives log-odds. A gate, which of the last two predictors rest on enough evidence, selects the weights
 with which they are added. An adaptive map over the sum then refines it. Weights and map learn by gradient descent
 while a text is read, and every decision is charged before anything is learnt from it.
 """
@@ -15,6 +15,7 @@ LOG_ODDS_UNIT = 1 / 8
 MIN_TRUSTED_COUNT = 12
 PRIOR_COUNT = 0.1
 MAX_LOG_ODDS = 12
+N_GATES = 4
 N_MAP_CELLS = 2 * MAX_LOG_ODDS + 1
 
 
@@ -25,12 +26,6 @@ def predictions_from(counts: np.ndarray) -> np.ndarray:
     return (2 * steps + (counts.sum(axis=1) >= MIN_TRUSTED_COUNT)).astype(np.int8)
 
 
-def initial_weights(n_inputs: int) -> np.ndarray:
-    """Weights by input and gate that add up to one, with a trusted input counting twice."""
-    shares = 1 + (np.arange(1 << n_inputs) >> np.arange(n_inputs)[:, None] & 1)
-    return (shares / shares.sum(axis=0)).astype(np.float32)
-
-
 @dataclass(frozen=True)
 class Mixer:
     """How fast and how often the weights and the map learn."""
@@ -48,33 +43,37 @@ class Mixer:
         `predictions` has one row per input. All lanes advance together, longest first, one step at a time.
         """
         n_inputs, n_lanes = len(predictions), len(lengths)
-        gates = sum((row & 1) << number for number, row in enumerate(predictions))
-        columns = np.pad(np.vstack([predictions >> 1, gates, 2 * outcomes - 1]), ((0, 0), (0, self.step)))
-        steps_from = sliding_window_view(columns, self.step, axis=1)
+        columns = np.zeros((n_inputs + 2, len(outcomes) + self.step), np.int8)
+        columns[:n_inputs, : len(outcomes)] = predictions >> 1
+        columns[n_inputs:, : len(outcomes)] = 2 * (predictions[-1] & 1) + (predictions[-2] & 1), 2 * outcomes - 1
+        steps_from = sliding_window_view(columns, self.step, axis=1).swapaxes(0, 1)
         order = np.argsort(-lengths)
-        starts, lengths, lanes = (np.cumsum(lengths) - lengths)[order], lengths[order], np.arange(n_lanes)[:, None]
+        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
 
-        weights = np.tile(initial_weights(n_inputs), n_lanes)
+        gates, places = np.arange(N_GATES, dtype=np.int8)[:, None], np.arange(self.step, dtype=np.int32)
+        first_cells = N_MAP_CELLS * np.arange(n_lanes)[:, None]
+        weights = np.full((n_lanes, N_GATES, n_inputs), 1 / n_inputs, np.float32)
         corrections, bits = np.zeros(n_lanes * N_MAP_CELLS, np.float32), np.zeros(n_lanes)
         for done in range(0, lengths[0], self.step):
             n_live = np.count_nonzero(lengths > done)
-            *inputs, gate, sign = steps_from[:, starts[:n_live] + done]
-            inputs = [values * np.float32(LOG_ODDS_UNIT) for values in inputs]
-            inside = np.arange(self.step) < lengths[:n_live, None] - done
+            block = steps_from[starts[:n_live] + done]
+            inputs, chosen = block[:, :n_inputs].astype(np.float32), (block[:, -2:-1] == gates).astype(np.float32)
+            # Past its end a lane has the sign 0, which teaches nothing and costs exactly one bit.
+            sign = (block[:, -1] * (places < (lengths[:n_live, None] - done).astype(np.int32))).astype(np.float32)
 
-            weight_set = (lanes[:n_live] << n_inputs) + gate
-            mixed = sum(row.take(weight_set) * values for row, values in zip(weights, inputs))
+            mixed = np.einsum("lgd,lgd->ld", (LOG_ODDS_UNIT * weights[:n_live]) @ inputs, chosen)
             mixed = mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-            map_cell = lanes[:n_live] * N_MAP_CELLS + (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.int8)
-            chance = 1 / (1 + np.exp(-sign * (mixed + corrections.take(map_cell))))
-            bits[order[:n_live]] -= (np.log2(chance) * inside).sum(axis=1)
-
-            error = sign * (1 - chance) * inside
-            self._learn(corrections, map_cell, error, self.map_rate)
-            for row, values in zip(weights, inputs):
-                self._learn(row, weight_set, error * values, self.weight_rate)
-        return bits
-
-    def _learn(self, parameters: np.ndarray, used: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        change = rate * np.bincount(used.ravel(), gradients.ravel())
-        parameters[: len(change)] += change.clip(-self.max_change, self.max_change)
+            cells = (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.int64) + first_cells[:n_live]
+            chance = 1 / (1 + np.exp(-sign * (mixed + corrections.take(cells))))
+            bits[:n_live] -= np.log2(chance).sum(axis=1, dtype=np.float64)
+
+            error = sign * (1 - chance)
+            chosen *= error[:, None]
+            weights[:n_live] += self._limited(self.weight_rate * LOG_ODDS_UNIT * (chosen @ inputs.swapaxes(1, 2)))
+            by_cell = np.bincount(cells.ravel(), error.ravel())
+            corrections[: len(by_cell)] += self._limited(self.map_rate * by_cell)
+        n_padded = -lengths % self.step
+        return (bits - n_padded)[np.argsort(order)]
+
+    def _limited(self, changes: np.ndarray) -> np.ndarray:
+        return changes.clip(-self.max_change, self.max_change)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatloom.llm import mixer, queries
-from seatloom.llm.bit_contexts import HISTORY, ByteCode, byte_stream, context_slots
+from seatloom.llm.bit_contexts import N_PAIRS, ByteCode, byte_pairs, byte_stream, context_slots
 from seatloom.llm.context_mixing import train_context_mixing
 from seatloom.llm.lm_scoring import score_language
 from seatloom.llm.unigram import unigram_scores
@@ -54,14 +54,14 @@ def test_the_mixer_matches_a_version_that_takes_one_decision_at_a_time():
     outcomes = draw.integers(0, 2, lengths.sum()).astype(np.int8)
     expected = []
     for lane in np.split(np.arange(lengths.sum()), lengths.cumsum()[:-1]):
-        weights, corrections, bits = mixer.initial_weights(4).astype(float), np.zeros(mixer.N_MAP_CELLS), 0.0
+        weights, corrections, bits = np.full((4, 4), 0.25), np.zeros(mixer.N_MAP_CELLS), 0.0
         weight_changes, correction_changes = np.zeros_like(weights), np.zeros_like(corrections)
         for number, at in enumerate(lane):
             if number % settings.step == 0:
                 for values, changes in (weights, weight_changes), (corrections, correction_changes):
                     values += changes.clip(-settings.max_change, settings.max_change)
                     changes[:] = 0
-            inputs, gate = predictions[:, at] // 2 / 8, int(predictions[:, at] % 2 @ [1, 2, 4, 8])
+            inputs, gate = predictions[:, at] // 2 / 8, int(predictions[:, at] % 2 @ [0, 0, 1, 2])
             mixed = weights[:, gate] @ inputs
             cell = math.floor(mixed + mixer.MAX_LOG_ODDS + 0.5 + 1e-6)
             chance_of_one = 1 / (1 + math.exp(-mixed - corrections[cell]))
@@ -73,8 +73,10 @@ def test_the_mixer_matches_a_version_that_takes_one_decision_at_a_time():
 
 
 def test_the_byte_code_is_complete_and_short_for_frequent_bytes():
-    code = ByteCode.from_counts(np.bincount(list(prose(1, 9000).encode()), minlength=256))
-    assert (0.5**code.lengths).sum() == 1 and code.lengths[ord(" ")] <= 3 and code.lengths.max() <= 16
+    pairs = byte_pairs(byte_stream(pa.array([prose(1, 9000)]))[0])
+    code = ByteCode.from_counts(np.bincount(pairs, minlength=N_PAIRS))
+    assert ((0.5**code.lengths).reshape(256, 256).sum(axis=1) == 1).all()
+    assert code.lengths[pairs].mean() <= 3 and code.lengths.max() <= 16
 
 
 @pytest.mark.parametrize("n_partitions", ["2", "16"])
@@ -85,7 +87,7 @@ def test_distributed_counts_equal_those_of_one_text_at_a_time(spark, settings, n
     counts = np.zeros((len(model.predictions.value), 2))
     for _, text in rows:
         stream, _ = byte_stream(pa.array([text or ""]))
-        lengths, nodes, outcomes = model.code.decisions(stream[HISTORY:])
+        lengths, nodes, outcomes = model.code.decisions(byte_pairs(stream))
         for first in context_slots(stream, 16):
             np.add.at(counts, (np.repeat(first, lengths) + nodes, outcomes), 1)
     assert np.array_equal(model.predictions.value, mixer.predictions_from(counts))
