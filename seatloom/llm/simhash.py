@@ -63,9 +63,12 @@ def drop_near_duplicates(
     _, components = _components(documents, shingle, max_distance, n_segments)
     keys = components.select(F.struct("first.doc_id", "first.text_hash").alias("key")).distinct()
     others = [quoted(name) for name in documents.columns if name != "text"]
-    packed = documents.select(document_key(), F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("tie"))
+    # Texts are shuffled once only if the join reuses the grouping's partitions. That takes keys of exactly one type,
+    # and an inner join, since the optimizer would move a semi-join below the grouping.
+    key = document_key().cast(KEY_TYPE).alias("key")
+    packed = documents.select(key, F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("tie"))
     once = packed.groupBy("key").agg(F.min_by("row", "tie").alias("row"))
-    return once.join(keys, "key", "left_semi").select("row.*")
+    return once.join(keys, "key").select("row.*")
 
 
 def _components(documents: DataFrame, shingle: int, max_distance: int, n_segments: int) -> tuple[DataFrame, DataFrame]:
