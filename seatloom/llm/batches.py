@@ -18,8 +18,10 @@ def runs_of(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """`texts` in slices of about `budget` bytes, which bounds working memory. Null becomes the empty text."""
-    texts = texts.fill_null("")
-    return (texts[run] for run in runs_of(byte_lengths(texts) + 1, budget))
+    for run in runs_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, budget):
+        yield texts[run].fill_null("")
+        # Arrow's allocator would keep what the slice used, and numpy could not use it.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
