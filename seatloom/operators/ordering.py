@@ -9,7 +9,7 @@ so `materialize` one that is costly to compute.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
 MIN_RANGE_ROWS = 256
 SAMPLES_PER_RANGE = 16
+# The number of rows is first guessed from their stored size. A sample is used if the guess was within this factor.
+GUESSED_BYTES_PER_KEY = 8
+GUESS_TOLERANCE = 4
 # Any further queue holds less than one in this many of the rows.
 MAX_CUT_QUEUES = 20_000
 
@@ -32,7 +35,7 @@ def number_rows(
 ) -> DataFrame:
     """Add the bigint column `name`, counting the rows of each group from `after` + 1 without gaps."""
     ranges = _Ranges(rows, within, order_by)
-    (carried,) = ranges.carry([F.count("*")], _add)
+    (carried,) = ranges.carry([F.count("*")])
     position = F.row_number().over(ranges.window) + F.coalesce(carried, F.lit(0)) + after
     return ranges.select({name: position})
 
@@ -41,24 +44,34 @@ def totals_ahead(
     rows: DataFrame, values: Mapping[str, Column], order_by: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add one bigint column per entry of `values`: its sum over the earlier rows of the group, or 0."""
-    ranges = _Ranges(rows, within, order_by)
-    sums = [F.sum(value) for value in values.values()]
-    return ranges.select(
-        {
-            name: F.coalesce(total.over(ranges.earlier), F.lit(0)) + F.coalesce(carried, F.lit(0))
-            for name, total, carried in zip(values, sums, ranges.carry(sums, _add))
-        }
-    )
+    return prefix_scan(rows, values, {}, order_by, within)
 
 
 def last_value_ahead(
     rows: DataFrame, name: str, value: Column, order_by: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the column `name`: the last non-null `value` (number, flag or text) on an earlier row of the group."""
+    return prefix_scan(rows, {}, {name: value}, order_by, within)
+
+
+def prefix_scan(
+    rows: DataFrame,
+    totals: Mapping[str, Column],
+    last_values: Mapping[str, Column],
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add the `totals_ahead` of each of `totals` and the `last_value_ahead` of each of `last_values` in one shuffle."""
     ranges = _Ranges(rows, within, order_by)
-    latest = F.max_by(value, F.when(value.isNotNull(), F.struct(*order_by)))
-    (carried,) = ranges.carry([latest], lambda earlier, later: earlier if later is None else later)
-    return ranges.select({name: F.coalesce(F.last(value, ignorenulls=True).over(ranges.earlier), carried)})
+    sums = [F.sum(value) for value in totals.values()]
+    lasts = [F.max_by(value, F.when(value.isNotNull(), F.struct(*order_by))) for value in last_values.values()]
+    carried = dict(zip([*totals, *last_values], ranges.carry(sums, lasts)))
+    columns = {}
+    for name, total in zip(totals, sums):
+        columns[name] = F.coalesce(total.over(ranges.earlier), F.lit(0)) + F.coalesce(carried[name], F.lit(0))
+    for name, value in last_values.items():
+        columns[name] = F.coalesce(F.last(value, ignorenulls=True).over(ranges.earlier), carried[name])
+    return ranges.select(columns)
 
 
 def queue_head(
@@ -97,6 +110,10 @@ def _add(earlier: int | None, later: int | None) -> int:
     return (earlier or 0) + (later or 0)
 
 
+def _last_present[Value](earlier: Value | None, later: Value | None) -> Value | None:
+    return earlier if later is None else later
+
+
 class _Ranges:
     """Rows labelled with the range of the sort order that they fall in."""
 
@@ -117,11 +134,12 @@ class _Ranges:
         self.window = Window.partitionBy("_range", *within).orderBy(*order_by)
         self.earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
 
-    def carry(self, aggregates: Sequence[Column], combine: Callable) -> list[Column]:
-        """For each aggregate, its value over the rows that a row's group has in earlier ranges.
+    def carry(self, sums: Sequence[Column], lasts: Sequence[Column] = ()) -> list[Column]:
+        """For each aggregate in `sums` and `lasts`, its value over the rows that a row's group has in earlier ranges.
 
         Only a group that holds a split point can cross it, so at most two subtotals per range are collected.
         """
+        aggregates, combiners = [*sums, *lasts], [_add] * len(sums) + [_last_present] * len(lasts)
         names = [f"_subtotal{index}" for index in range(len(aggregates))]
         subtotals = (
             self._crossing_rows()
@@ -133,7 +151,7 @@ class _Ranges:
         for range_no, group, *values in sorted(subtotals.collect(), key=lambda row: row[0]):
             if group in running:
                 carried[range_no] = running[group]
-                values = list(map(combine, running[group], values))
+                values = [combine(*pair) for combine, *pair in zip(combiners, running[group], values)]
             running[group] = values
 
         inherited = F.get(_constant_rows(carried, subtotals.dtypes[2:]), "_range")
@@ -154,18 +172,33 @@ class _Ranges:
 
 
 def _split_points(keys: DataFrame) -> list[Sequence[str | None]]:
-    """Sorted keys, as text, that cut the rows into ranges of similar size. The ranges number a power of two."""
-    n_rows = max(keys.count(), 1)
-    wanted = min(RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), n_rows // MIN_RANGE_ROWS, MAX_RANGES)
+    """Sorted keys, as text, that cut the rows into ranges of similar size. The ranges number a power of two.
+
+    One scan both samples and counts the rows. Only a guess of their number that proves far off costs a second one.
+    """
+    guess = max(estimated_bytes(keys) // GUESSED_BYTES_PER_KEY, MIN_RANGE_ROWS)
+    n_rows, points = _count_and_cut(keys, guess)
+    if max(guess, n_rows) > GUESS_TOLERANCE * min(guess, n_rows):
+        _, points = _count_and_cut(keys, n_rows)
+    return points
+
+
+def _count_and_cut(keys: DataFrame, n_expected: int) -> tuple[int, list[Sequence[str | None]]]:
+    """About how many rows there are, but at least MIN_RANGE_ROWS, and split points that suit `n_expected` rows."""
+    wanted = min(RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), n_expected // MIN_RANGE_ROWS, MAX_RANGES)
     n_ranges = 1 << (max(wanted, 2) - 1).bit_length()
-    fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows)
-    sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("keys"))
+    n_samples = SAMPLES_PER_RANGE * n_ranges
+    drawn = F.when(F.rand(0) < n_samples / n_expected, F.struct(*keys.columns)).alias("key")
+    # The rows not drawn are counted under null. That sorts first, so it outlasts the bound on an oversized sample.
+    sample = keys.select(drawn).groupBy("key").count().orderBy("key").limit((GUESS_TOLERANCE + 1) * n_samples)
+    sample = sample.agg(F.sum("count").alias("n_rows"), F.sort_array(F.collect_list("key")).alias("keys"))
 
     def point(number: Column) -> Column:
         key = F.get("keys", (number / n_ranges * F.size("keys")).cast("int"))
         return F.array(*(key[name].cast("string") for name in keys.columns))
 
-    return sample.select(F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), point)).collect()[0][0]
+    points = F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), point)
+    return tuple(sample.select(F.greatest("n_rows", F.lit(MIN_RANGE_ROWS)), points).collect()[0])
 
 
 def _constant_rows(rows: Sequence[Sequence], dtypes: Sequence[tuple[str, str]]) -> Column:

@@ -1,10 +1,12 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatloom.operators.ordering import last_value_ahead, number_rows, queue_head, totals_ahead
+from seatloom.operators import ordering
+from seatloom.operators.ordering import last_value_ahead, number_rows, prefix_scan, queue_head, totals_ahead
 from seatloom.session import small_frame
 from tests.made_up import ODD_TEXT, START
 from tests.support import assert_rows, shuffled_rows, tuples
@@ -47,12 +49,25 @@ def test_results_equal_those_of_plain_windows(rows, within):
     )
 
 
+def test_totals_and_last_values_share_one_shuffle(rows):
+    earlier = Window.partitionBy("team").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    value = F.col("value")
+    scanned = prefix_scan(rows, {"total": value}, {"last": value}, ORDER, ["team"])
+    total, last = F.coalesce(F.sum(value).over(earlier), F.lit(0)), F.last(value, ignorenulls=True).over(earlier)
+    assert_rows(scanned, tuples(rows.select("*", total, last)))
+    assert shuffled_rows(scanned) == [3_000]
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 16, 17])
 def test_tiny_tables(spark, n_rows):
     assert_rows(number_rows(spark.range(n_rows), "n", ["id"]), [(number, number + 1) for number in range(n_rows)])
 
 
-def test_one_large_group_is_shared_among_tasks(spark, settings):
+@pytest.mark.parametrize(("estimate", "n_scans"), [(320_000, 1), (0, 2), (10**40, 2)], ids=["near", "low", "high"])
+def test_one_large_group_is_shared_among_tasks_at_any_size_estimate(spark, settings, monkeypatch, estimate, n_scans):
+    scan = Mock(wraps=ordering._count_and_cut)
+    monkeypatch.setattr(ordering, "_count_and_cut", scan)
+    monkeypatch.setattr(ordering, "estimated_bytes", lambda rows: estimate)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = spark.range(40_000).withColumns({"team": F.lit("hot"), "tied": F.lit(0)})
         numbered = number_rows(rows, "n", ["tied", "id"], ["team"])
@@ -60,6 +75,7 @@ def test_one_large_group_is_shared_among_tasks(spark, settings):
         sizes = [count for _, count in tuples(per_task)]
     assert sum(sizes) == 40_000
     assert max(sizes) < 12_000
+    assert scan.call_count == n_scans
 
 
 def test_queue_head_keeps_exactly_the_rows_that_find_room(rows):
