@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.llm.batches import lists_of
-from seatloom.operators.ordering import last_value_ahead, totals_ahead
+from seatloom.operators.ordering import prefix_scan
 from seatloom.scratch import materialize
 from seatloom.session import shuffle_partitions
 
@@ -56,8 +56,7 @@ def count_tokens(
     ends = F.col("ends")
     found = blocks.mapInArrow(scan, "file string, n_ids long, first long, ends array<long>").where(F.size(ends) > 0)
     found = materialize(found.withColumns({"n_ends": F.size(ends), "last_end": F.element_at(ends, -1)}))
-    stitched = totals_ahead(found, {"n_before": F.col("n_ends")}, ["first"], ["file"])
-    stitched = last_value_ahead(stitched, "end_before", F.col("last_end"), ["first"], ["file"])
+    stitched = prefix_scan(found, {"n_before": F.col("n_ends")}, {"end_before": F.col("last_end")}, ["first"], ["file"])
 
     previous = F.concat(F.array(F.coalesce("end_before", F.lit(-1))), F.slice(ends, 1, F.col("n_ends") - 1))
     spans = F.arrays_zip(previous.alias("previous"), ends.alias("end"))
