@@ -1,5 +1,6 @@
 """Tables that a stream keeps current, at a cost that follows the batch and not the table."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatloom.operators.relational import last_per_key, lookup
 from seatloom.schema import Field, TableSpec
-from seatloom.session import small_frame
+from seatloom.session import shuffle_partitions, small_frame
 from seatloom.sources.folders import Folder
 from seatloom.sources.tables import StreamTable, conform, spec_of
 
@@ -20,6 +21,8 @@ DAYS_PER_RANGE = 32
 ID_BITS_PER_RANGE = 24
 # Ranges are hashed to this many partitions, so that stray dates and sparse ids cannot make countless folders.
 N_PARTS = 4096
+# Where Spark cannot size files itself, a write gives a partition one file for this many shuffle tasks.
+TASKS_PER_FILE = 16
 
 DEFINITION = "definition"
 _WRITE = re.compile(r"w([0-9]+)-(?:whole|batch([0-9]+))")
@@ -158,13 +161,21 @@ class KeyedTable(StreamTable):
         write = f"w{number:06d}-{kind}"
         self._writes.append(_WRITE.fullmatch(write))
         parted = conform(rows.withColumn("_write", F.lit(number)), self._stored).withColumn("_part", self._part)
-        parted = parted.hint("rebalance", "_part") if kind == "whole" else parted
-        writer = parted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = self._gathered(parted).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder.uri}/{write}", partitionBy="_part")
         written = self._stack(layers, write)
         self._note_written(written.values())
         return written
 
+    def _gathered(self, parted: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, as otherwise every task writes a small file into every partition."""
+        spark = parted.sparkSession
+        if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+            return parted.hint("rebalance", "_part")
+        # Stateful streams run without adaptive execution, so a fixed number of lanes has to split a large partition.
+        n_lanes = math.ceil(shuffle_partitions(spark) / TASKS_PER_FILE)
+        return parted.repartition("_part", F.pmod(F.xxhash64(*self._key), F.lit(n_lanes)))
+
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         paths = list(paths)
         if not paths:

@@ -162,3 +162,12 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, warehous
     assert {part.name for part in root.glob("*/_part=*") if part.parent.name != "w000001-whole"} == {own}
     assert warehouse.expire_replaced() == [] and len(list(root.glob("*/_part=*"))) == 6
     assert_rows(warehouse.read(spec), [(key, 3 if key == ids[12] else -1) for key in ids])
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_batch_from_many_tasks_is_stored_as_one_file_per_partition(spark, warehouse, settings, adaptive):
+    table = warehouse.keyed_table(TableSpec("counters", fields(id="bigint")), ["id"], id_range("id"))
+    batch = spark.range(400, numPartitions=8).selectExpr(f"shiftleft(id % 5, {ID_BITS_PER_RANGE}) + id AS id")
+    with settings({"spark.sql.adaptive.enabled": adaptive}):
+        stored = table.upsert(batch, 0)
+    assert len(stored.inputFiles()) == 5 and stored.count() == 400
