@@ -66,7 +66,7 @@ def pack_token_ids(
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        token_ids = tokenizer.encoder()(shard["text"].combine_chunks())
+        token_ids = tokenizer.encoder(slice_bytes=bytes_per_shard * 3 // 2)(shard["text"].combine_chunks())
         rows = _pack(shard["doc_id"].combine_chunks(), token_ids, sequence_length, tokenizer)
         return rows.add_column(0, "shard", pa.repeat(shard["shard"][0], rows.num_rows))
 

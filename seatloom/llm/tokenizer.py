@@ -2,7 +2,9 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from seatloom.llm.batches import text_slices, utf8_bytes
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE vocabularies cut a text before merging. Rank files do not record it.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_BYTES = 4 << 20
+# The bytes in which a white space character can end. Unicode has none after the ideographic space.
+_ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
-type Encode = Callable[[str], Sequence[int]]
+type Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
 
 class Tokenizer:
@@ -35,18 +42,21 @@ class Tokenizer:
         self.dtype = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
         self._content = spark.sparkContext.broadcast(content)
 
-    def encoder(self) -> Callable[[pa.Array], list[np.ndarray]]:
+    def encoder(self, slice_bytes: int = SLICE_BYTES) -> Callable[[pa.Array], list[np.ndarray]]:
         """A function from texts to their ids, each with the end id. Make one per task.
 
-        Null is the empty text, and bytes that are not UTF-8 are read as the replacement character.
+        Null is the empty text, and bytes that are not UTF-8 are read as the replacement character. Texts are encoded
+        `slice_bytes` at a time. Longer slices take more memory but less time, as more of their words repeat.
         """
         encode, _, _ = self._load(self._content.value)
+        end = np.array([self.end_id], self.dtype)
 
-        def ids_of(text: pa.Scalar) -> np.ndarray:
-            decoded = str(text.as_buffer() or b"", "utf-8", errors="replace")
-            return np.append(encode(decoded), self.end_id).astype(self.dtype)
+        def ids_of(texts: pa.Array) -> Iterator[np.ndarray]:
+            for piece in text_slices(texts, slice_bytes):
+                for ids in encode([str(text.as_buffer() or b"", "utf-8", errors="replace") for text in piece]):
+                    yield np.append(np.asarray(ids, self.dtype), end)
 
-        return lambda texts: [*map(ids_of, texts)]
+        return lambda texts: [*ids_of(texts)]
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of ids of a text, the end id included."""
@@ -59,12 +69,43 @@ class Tokenizer:
         return F.arrow_udf(counts, "long")(text)
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 `data`, its end included, whether a space or line feed follows other text there.
+
+    BYTE_BPE_PATTERN always cuts at such a place, and what it matches on one side does not depend on the other.
+    """
+    before = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[before + 1] = ~_ENDS_SPACE[data[before]]
+    return is_end
+
+
+def _encode_by_word(encode: Callable[[str], np.ndarray], token_bytes: np.ndarray, texts: list[str]) -> list[np.ndarray]:
+    """What `encode` gives for each text, but encoding each distinct word once. `token_bytes` is each id's length."""
+    data, offsets = utf8_bytes(pa.array(texts, pa.large_string()))
+    is_bound = _word_ends(data)
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    words = words.dictionary_encode()
+
+    # A call per word would cost more than it saves, so distinct words go end to end wherever they cannot merge.
+    spelt, starts = utf8_bytes(words.dictionary)
+    runs = pairwise(starts[~_word_ends(spelt)[starts]])
+    ids = np.concatenate([encode(""), *(encode(str(spelt[start:stop], "utf-8")) for start, stop in runs)])
+    first_ids = np.searchsorted(np.cumsum(token_bytes[ids]), starts, side="right")
+    in_order = pa.LargeListArray.from_arrays(first_ids, ids).take(words.indices)
+    return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(bounds, offsets[1:-1])])
+
+
 def _load_ranks(content: bytes) -> tuple[Encode, int, int]:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("vocabulary", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()), len(ranks), len(ranks) + 1
+    token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
+    encode = partial(encoding.encode_to_numpy, disallowed_special=())
+    return partial(_encode_by_word, encode, token_bytes), len(ranks), len(ranks) + 1
 
 
 def _load_json(content: bytes) -> tuple[Encode, int, int]:
@@ -78,11 +119,11 @@ def _load_json(content: bytes) -> tuple[Encode, int, int]:
     # Some vocabularies also use their end token for unknown text, and then a new id has to mark the end.
     if end_id is None or getattr(loaded.model, "unk_token", None) == END_OF_TEXT:
         end_id, n_ids = n_ids, n_ids + 1
-    return lambda text: loaded.encode(text, add_special_tokens=False).ids, end_id, n_ids
+    return lambda texts: (loaded.encode(text, add_special_tokens=False).ids for text in texts), end_id, n_ids
 
 
 def _load_pieces(content: bytes) -> tuple[Encode, int, int]:
     import sentencepiece
 
     loaded = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return loaded.encode, loaded.eos_id(), loaded.vocab_size()
+    return partial(map, loaded.encode), loaded.eos_id(), loaded.vocab_size()
