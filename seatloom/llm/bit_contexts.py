@@ -1,17 +1,19 @@
-"""Turns texts into binary decisions, and finds the table slots from which hashed contexts predict them."""
+"""Turns texts into binary decisions, and finds the keys of the contexts that predict them."""
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from seatloom.llm.batches import lists_of, split_words, utf8_bytes
+from seatloom.llm.batches import lists_of, split_words, text_slices, utf8_bytes
 
 END, SPACE = b"\n "
 HISTORY = 8
 N_PAIRS = 1 << 16
+WINDOW_BYTES = 1 << 19
 # For each context: how many bytes it looks back, and whether a space stops it.
 CONTEXTS = ((2, False), (5, True), (4, False), (HISTORY, True))
 # The odd constant of Fibonacci hashing, 2**64 divided by the golden ratio.
@@ -23,7 +25,7 @@ class ByteCode:
     """A Huffman tree over bytes for each preceding byte. Prose then takes about three decisions a byte, not eight.
 
     The way to the second byte of pair `p` is `lengths[p]` entries of `nodes` and `bits` from `starts[p]`. Nodes are
-    numbered from the most visited, so that the slots of one context lie close together. Every context includes the
+    numbered from the most visited, so that most contexts need only the first few. Every context includes the
     preceding byte, so within it a node always stands for the same decision.
     """
 
@@ -79,10 +81,23 @@ def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.append(np.full(HISTORY, END, np.uint8), data), np.diff(offsets)
 
 
-def context_slots(window: np.ndarray, table_bits: int) -> list[np.ndarray]:
-    """For each of CONTEXTS, the first slot of each byte of `window` but the HISTORY bytes that lead in.
+def text_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The `byte_stream` of every `text` in `batches`, in windows of WINDOW_BYTES."""
+    for batch in batches:
+        for piece in text_slices(batch["text"]):
+            yield from cut_windows(byte_stream(piece)[0], WINDOW_BYTES)
 
-    A decision's slot is the first slot plus its node. No context reaches past an END into another text.
+
+def cut_windows(stream: np.ndarray, n_bytes: int) -> Iterator[np.ndarray]:
+    """Consecutive windows of `n_bytes`, each led in by the HISTORY bytes before it."""
+    return (stream[start - HISTORY : start + n_bytes] for start in range(HISTORY, len(stream), n_bytes))
+
+
+def context_keys(window: np.ndarray) -> list[np.ndarray]:
+    """For each of CONTEXTS, the key of the context of each byte of `window` but the HISTORY bytes that lead in.
+
+    No two contexts share a key: the bytes out of reach are replaced by one that UTF-8 never uses, another for each
+    of CONTEXTS, and the result is scrambled reversibly. No context reaches past an END into another text.
     """
     n_bytes = len(window) - HISTORY
     history = np.ndarray(n_bytes, "<u8", window, strides=1).copy()
@@ -94,12 +109,13 @@ def context_slots(window: np.ndarray, table_bits: int) -> list[np.ndarray]:
         return nearest
 
     reaches = {False: reach(window == END), True: reach((window == END) | (window == SPACE))}
-    slots = []
+    keys = []
     for number, (order, within_word) in enumerate(CONTEXTS):
-        seen = history >> 8 * (HISTORY - np.minimum(reaches[within_word], order))
+        n_bits = 8 * np.minimum(reaches[within_word], order)
+        seen = history >> 8 * HISTORY - n_bits
+        seen |= np.uint64(int.from_bytes([0xFF - number] * HISTORY)) << n_bits
         seen *= _MULTIPLIER
-        seen += np.uint64(number + 1)
+        seen ^= seen >> 32
         seen *= _MULTIPLIER
-        seen >>= 64 - table_bits
-        slots.append(seen.view(np.int64))
-    return slots
+        keys.append(seen.view(np.int64))
+    return keys

@@ -21,7 +21,7 @@ def score_language(documents: DataFrame, is_training: Column, table_bits: int =
     """
     documents = documents.select("doc_id", "text")
     model = train_context_mixing(documents.where(is_training), table_bits)
-    scores = unigram_scores(documents, is_training, beside=[model.cost("text").alias("cost")])
+    scores = unigram_scores(documents, is_training, beside=model.with_cost)
     bits, n_bytes = F.col("cost.bits"), F.col("cost.n_bytes")
     added = {"score": -bits * math.log10(2), "n_bytes": n_bytes, "bits_per_byte": bits / n_bytes}
     return scores.withColumns(added).drop("cost")

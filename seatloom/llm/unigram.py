@@ -1,6 +1,6 @@
 """An exact add-k unigram model with a vocabulary of any size, as a yardstick for stronger models."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,15 @@ _PART_SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<strin
 
 
 def unigram_scores(
-    documents: DataFrame, is_training: Column, beside: Sequence[Column] = (), common_word_bytes: int = COMMON_WORD_BYTES
+    documents: DataFrame,
+    is_training: Column,
+    beside: Callable[[DataFrame], DataFrame] = lambda texts: texts,
+    common_word_bytes: int = COMMON_WORD_BYTES,
 ) -> DataFrame:
     """Score each row of `documents` by the token counts of those where `is_training`, a condition on id and text.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and then one end. The result has `doc_id`,
-    the columns `beside`, which are computed in the same scan, `n_tokens`, `n_known` (tokens seen in training),
+    the columns that `beside` adds to the texts in the same scan, `n_tokens`, `n_known` (tokens seen in training),
     `train_tokens` and `base_score`, the log10 probability.
     """
     texts = spread(documents.select("doc_id", "text"))
@@ -46,7 +49,7 @@ def unigram_scores(
     def score_common(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_score_common(piece, common.value) for piece in text_slices(texts, _SLICE_BYTES)])
 
-    scanned = texts.select("doc_id", *beside, F.arrow_udf(score_common, _PART_SCHEMA)("text").alias("common"))
+    scanned = beside(texts).withColumn("common", F.arrow_udf(score_common, _PART_SCHEMA)("text")).drop("text")
     scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     n_train = F.col("n_train")
     rare = (
@@ -58,7 +61,7 @@ def unigram_scores(
     log_counts = F.col("common.log_counts") + F.coalesce("logs", F.lit(0.0))
     log_total = F.log10(F.lit(train_tokens + SMOOTHING * (n_distinct + 1)))
     return scanned.join(rare, "row_id", "left").select(
-        *scanned.columns[: 1 + len(beside)],
+        *scanned.drop("common", "row_id").columns,
         "common.n_tokens",
         (F.col("common.n_known") + F.coalesce("n_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),

@@ -3,7 +3,7 @@ import random
 import re
 import string
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatloom.llm import mixer, queries
-from seatloom.llm.bit_contexts import N_PAIRS, ByteCode, byte_pairs, byte_stream, context_slots
-from seatloom.llm.context_mixing import train_context_mixing
+from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, byte_stream, context_keys
+from seatloom.llm.context_mixing import LANE_BYTES, train_context_mixing
 from seatloom.llm.lm_scoring import score_language
 from seatloom.llm.unigram import unigram_scores
 from tests.llm.made_up import ASCII_LOWER, ODD_DOCUMENTS, documents, prose
@@ -84,20 +84,62 @@ def test_distributed_counts_equal_those_of_one_text_at_a_time(spark, settings, n
     rows = CORPUS[:10] + ODD_DOCUMENTS
     with settings({"spark.sql.shuffle.partitions": n_partitions}):
         model = train_context_mixing(documents(spark, rows), table_bits=16)
-    counts = np.zeros((len(model.predictions.value), 2))
+    counts = defaultdict(lambda: np.zeros((256, 2)))
     for _, text in rows:
         stream, _ = byte_stream(pa.array([text or ""]))
         lengths, nodes, outcomes = model.code.decisions(byte_pairs(stream))
-        for first in context_slots(stream, 16):
-            np.add.at(counts, (np.repeat(first, lengths) + nodes, outcomes), 1)
-    assert np.array_equal(model.predictions.value, mixer.predictions_from(counts))
+        for keys in context_keys(stream):
+            events = Counter(zip(np.repeat(keys, lengths).tolist(), nodes.tolist(), outcomes.tolist()))
+            for (key, node, outcome), times in events.items():
+                counts[key][node, outcome] += times
+    common = model.common.value
+    stored = [*zip(common.keys[:-1].tolist(), np.split(common.cells, common.offsets[1:])), *model.rare.collect()]
+    expected = [(key, mixer.predictions_from(tallies).tobytes()) for key, tallies in counts.items()]
+    assert sorted((key, bytes(cells).ljust(256, b"\0")) for key, cells in stored) == sorted(expected)
+    assert 0 < sum(part.nbytes for part in (common.keys, common.offsets, common.cells, common.buckets)) <= 1 << 16
+
+
+def spelt_decisions(text, code):
+    """For each byte of a text, its contexts as plain bytes, and the node and outcome of each of its decisions."""
+    stream, _ = byte_stream(pa.array([text or ""]))
+    data, found = stream.tobytes(), []
+    for at, pair in enumerate(byte_pairs(stream), 8):
+        contexts = []
+        for number, (order, within_word) in enumerate(CONTEXTS):
+            before = data[at - order : at]
+            contexts.append((number, before[max(0, before.rfind(b"\n"), before.rfind(b" ") * within_word) :]))
+        found.append((contexts, [*zip(*(part.tolist() for part in code.decisions(np.array([pair]))[1:]))]))
+    return found
+
+
+@pytest.mark.parametrize("table_bits", [4, 16, 23])
+def test_scores_are_those_of_exact_counts_however_few_contexts_are_broadcast(spark, table_bits):
+    corrupted = "a\0 a\0\0b \0\0\0\0\0\0\0\0\0 é🙂 zq#7"  # made up for the test
+    learnt = [*CORPUS[:6], CORPUS[0], (6, corrupted), (7, None)]
+    rows = [*learnt, (100, prose(999, 2000)), (101, corrupted[::-1]), (None, "")]
+    pairs = byte_pairs(byte_stream(pa.array([text or "" for _, text in learnt]))[0])
+    code, counts = ByteCode.from_counts(np.bincount(pairs, minlength=N_PAIRS)), Counter()
+    for _, text in learnt:
+        counts.update((one, *step) for contexts, way in spelt_decisions(text, code) for one in contexts for step in way)
+    expected = {}
+    for doc_id, text in rows:
+        spelt = spelt_decisions(text, code)
+        steps = [(contexts, *step) for contexts, way in spelt for step in way]
+        tallies = [(counts[one, node, 0], counts[one, node, 1]) for contexts, node, _ in steps for one in contexts]
+        predictions = mixer.predictions_from(np.array(tallies)).reshape(-1, len(CONTEXTS)).T
+        lanes = np.add.reduceat([len(way) for _, way in spelt], range(0, len(spelt), LANE_BYTES))
+        bits = mixer.Mixer().code_lengths(predictions, np.array([step[2] for step in steps]), lanes).sum()
+        expected[doc_id] = bits / len(spelt)
+    scored = score_language(documents(spark, rows), F.col("doc_id") < 100, table_bits).collect()
+    assert len(scored) == len(rows)
+    assert [row.bits_per_byte for row in scored] == pytest.approx([expected[row.doc_id] for row in scored], rel=1e-6)
 
 
 def test_the_chances_of_all_short_texts_add_up_to_nearly_one(spark):
     letters = "abc"
     model = train_context_mixing(documents(spark, [(1, letter) for letter in letters * 2000]), table_bits=16)
     texts = ["", *string.ascii_lowercase, *(first + second for first in letters for second in letters)]
-    costs = documents(spark, list(enumerate(texts))).select(model.cost().bits)
+    costs = model.with_cost(documents(spark, list(enumerate(texts)))).select("cost.bits")
     assert 0.97 < sum(2**-bits for (bits,) in tuples(costs)) <= 1
 
 
