@@ -14,7 +14,9 @@ LEGAL_WORDS = (
     "liable",
     "domain",
     "advertising",
+    "endorse",
     "under",
+    "terms",
 )
 
 # The patterns are for normalised sentences: lower-case words and version numbers with single spaces between.

@@ -5,7 +5,6 @@ The method is that of German, Manabe and Inoue, "A sentence-matching method for
 sequence of identifiers, so that licences which differ in one clause are told apart.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,14 +62,19 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The identifiers of a normalised sentence, by position: lines without a final stop run several together."""
 
     def match(name: str, pattern: str) -> Column:
-        whole_words, identifier = F.lit(rf"\b(?:{pattern})\b"), F.lit(name)
-        if re.search(r"\((?!\?)", pattern):
-            version = F.regexp_replace(F.regexp_extract_all(sentence, whole_words, 1)[0], r"^\d$", "$0.0")
-            identifier = F.concat(identifier, F.regexp_replace(version, "^.", "-$0"))
-        found = F.struct(F.regexp_instr(sentence, whole_words).alias("at"), identifier.alias("identifier"))
-        return F.when(F.rlike(sentence, whole_words), found)
-
-    matches = F.sort_array(F.array_compact(F.array(*(match(*entry) for entry in sentences.items()))))
+        def found(at: Column, version: Column) -> Column:
+            suffix = F.regexp_replace(F.regexp_replace(version, r"^\d$", "$0.0"), "^.", "-$0")
+            return F.struct(at.alias("at"), F.concat(F.lit(name), suffix).alias("identifier"))
+
+        # The empty group stands in for the version where the pattern has none.
+        whole_words = F.lit(rf"\b(?:{pattern})\b()")
+        # A normalised sentence holds no #, so one can mark each word at which a match begins.
+        words = F.split(F.regexp_replace(sentence, whole_words, F.lit("#$0")), "[ .]")
+        places = F.array_compact(F.transform(words, lambda word, at: F.when(word.contains("#"), at)))
+        versions = F.regexp_extract_all(sentence, whole_words, 1)
+        return F.when(F.rlike(sentence, whole_words), F.zip_with(places, versions, found))
+
+    matches = F.sort_array(F.flatten(F.array_compact(F.array(*(match(*entry) for entry in sentences.items())))))
     otherwise = F.when(sentence.rlike(rf"\b(?:{known.UNKNOWN_TERMS})\b"), F.array(F.lit(UNKNOWN))).otherwise(F.array())
     return let(matches["identifier"], lambda found: F.when(F.size(found) > 0, found).otherwise(otherwise))
 

@@ -41,6 +41,8 @@ CASES = [
     ("This Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
     ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"], "copyleft"),
+    ("SPDX-License-Identifier: GPL-2.0\nSPDX-License-Identifier: GPL-3.0", ["GPL-2.0", "GPL-3.0"], "copyleft"),
+    ("Licence: GPL-2.0-or-later\nLicence: LGPL-2.1-or-later", ["GPL-2.0-or-later", "LGPL-2.1-or-later"], "copyleft"),
     ("released under GPLv2. Licence: BSD-3-Clause", ["BSD-3-Clause", "GPL-2.0"], "copyleft"),
     ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"], "restricted"),
     ("Licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"], "permissive"),
@@ -69,6 +71,13 @@ def test_sentences_are_listed_in_order(scanned):
     assert scanned[0][2] == ["Copyright", "AllRightsReserved", "BsdGrant", "BsdSource", "BsdBinary", "BsdAsIs"]
 
 
+def test_every_form_of_a_grant_is_examined(spark):
+    grants = [f"{verb} {whom}under" for verb in license_rules._VERBS.split("|") for whom in ("", "to you ")]
+    grants += ["subject to the terms of", "SPDX-License-Identifier:"]
+    found = scan_licenses(documents(spark, [*enumerate(f"This file is {grant} the GPL v3." for grant in grants)]))
+    assert tuples(found.select("licenses", "category")) == [(["GPL-3.0"], "copyleft")] * len(grants)
+
+
 def test_rules_name_known_sentences_and_categories():
     for rule in license_rules.RULES:
         assert {name.rstrip("?") for name in rule.sentences.split()} <= license_rules.SENTENCES.keys()
