@@ -1,12 +1,20 @@
-"""Formats conversations as training text with a loss mask, and reads them back, with built-in functions only."""
+"""Formats conversations as training text with a loss mask, and reads them back.
+
+Built-in functions do all of it, except for the digests of conversations that are too large for one row.
+"""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from itertools import permutations
+from hashlib import sha256
+from itertools import groupby, permutations
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seatloom.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, turn
 from seatloom.llm.documents import or_empty
@@ -15,6 +23,8 @@ from seatloom.operators.relational import lookup
 from seatloom.scratch import materialize
 
 TURNS_PER_PART = 256
+# A conversation with more text than this is digested part by part.
+MAX_ROW_BYTES = 32 << 20
 PART_COLUMNS = ("conv_id", "part", "is_whole")
 
 
@@ -124,17 +134,13 @@ def message_records(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Da
     return gather_turns(rows, turns_per_part).select(*PART_COLUMNS, record.alias("record"))
 
 
-def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+def audit_chats(formatted: DataFrame, template: Template = Template(), max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """Read formatted parts back, with their PART_COLUMNS, and give each conversation's sizes and digests.
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` all text under the
-    mask. Compare them with the source to prove that formatting lost nothing. SHA-256 cannot be computed in pieces,
-    so unlike formatting, this needs each conversation to fit in one row. Whole ones are digested in place.
+    mask. Compare them with the source to prove that formatting lost nothing. Whole conversations are digested in
+    place, those of up to `max_row_bytes` are gathered into one row, and larger ones are streamed part by part.
     """
-
-    def joined(texts: Column, as_digest: Column) -> Column:
-        return F.when(as_digest, F.sha2(F.array_join(texts, ""), 256)).otherwise(F.array_join(texts, ""))
-
     turns, line_break, is_whole = F.col("turns"), F.lit("\n"), F.col("is_whole")
     spoken = F.transform(turns, lambda one: F.concat(one.role, line_break, one.text, line_break))
     read_back = {"turns": template.parse("formatted"), "masked": template.masked_texts("formatted", "loss_spans")}
@@ -142,15 +148,51 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
         *PART_COLUMNS,
         F.size(turns).alias("n_turns"),
         F.length("formatted").alias("n_chars"),
-        joined(spoken, is_whole).alias("spoken"),
-        joined(F.col("masked"), is_whole).alias("trained"),
+        _joined(spoken, is_whole).alias("spoken"),
+        _joined(F.col("masked"), is_whole).alias("trained"),
         F.length(F.array_join("masked", "")).alias("loss_chars"),
     )
+    parts = materialize(parts)
+    n_bytes = F.sum(F.octet_length("spoken").cast("long") + F.octet_length("trained")).alias("n_bytes")
+    sizes = parts.where(~is_whole).groupBy(F.col("conv_id").alias("large_id")).agg(n_bytes)
+    large = materialize(sizes.where(F.col("n_bytes") > max_row_bytes))
+    if large.isEmpty():
+        return _digest_gathered(parts)
+    is_large = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    gathered = _digest_gathered(parts.join(large, is_large, "left_anti"))
+    return gathered.unionByName(_digest_streamed(parts.join(large, is_large, "left_semi"), gathered.schema))
+
+
+def _joined(texts: Column, as_digest: Column) -> Column:
+    return F.when(as_digest, F.sha2(F.array_join(texts, ""), 256)).otherwise(F.array_join(texts, ""))
+
+
+def _digest_gathered(parts: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("part", "spoken", "trained")))
     return parts.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
-        joined(in_order["spoken"], ~F.bool_and(is_whole)).alias("turns_sha256"),
+        _joined(in_order["spoken"], ~F.bool_and("is_whole")).alias("turns_sha256"),
         F.sum("loss_chars").alias("loss_chars"),
-        joined(in_order["trained"], ~F.bool_and(is_whole)).alias("loss_sha256"),
+        _joined(in_order["trained"], ~F.bool_and("is_whole")).alias("loss_sha256"),
         F.sum("n_chars").alias("formatted_chars"),
     )
+
+
+def _digest_streamed(parts: DataFrame, schema: StructType) -> DataFrame:
+    """The result of `_digest_gathered`, holding one batch of parts at a time. Spark's sha2 takes whole values only."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for conv_id, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
+            spoken, trained, n_turns, loss_chars, n_chars = sha256(), sha256(), 0, 0, 0
+            for row in rows:
+                spoken.update((row["spoken"] or "").encode())
+                trained.update((row["trained"] or "").encode())
+                n_turns += row["n_turns"] or 0
+                loss_chars += row["loss_chars"] or 0
+                n_chars += row["n_chars"] or 0
+            values = conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), n_chars
+            yield pa.record_batch([[value] for value in values], schema=arrow_schema)
+
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "spoken", "trained")
+    return in_order.mapInArrow(digest, schema)

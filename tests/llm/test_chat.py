@@ -102,6 +102,22 @@ def test_long_conversations_are_formatted_in_parts_that_join_up(spark):
     assert_rows(audit_chats(format_chats(parts, keep=PART_COLUMNS)), expected)
 
 
+def test_conversations_too_large_for_a_row_are_digested_part_by_part(spark, settings):
+    sizes = {1: 200, None: 150, 2: 20, 3: 2}
+    rows = [(owner, i, ["user", "assistant"][i % 2], f"é{i}") for owner, size in sizes.items() for i in range(size)]
+    formatted = format_chats(message_records(turn_rows(spark, rows[::-1]), turns_per_part=16), keep=PART_COLUMNS)
+    expected = []
+    for conv_id, size in sizes.items():
+        spoken = "".join(f"{role}\n{text}\n" for owner, _, role, text in rows if owner == conv_id)
+        trained = "".join(f"é{i}" for i in range(1, size, 2))
+        digests = [sha256(text.encode()).hexdigest() for text in (spoken, trained)]
+        expected.append((conv_id, size, digests[0], len(trained), digests[1], len(spoken) + 17 * size))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        audit = audit_chats(formatted, max_row_bytes=1000)
+        assert runs_python(audit)
+        assert_rows(audit, expected)
+
+
 def test_parts_stay_small_when_all_turn_numbers_tie(spark):
     parts = gather_turns(turn_rows(spark, [(None, None, "user", str(i % 50)) for i in range(900)]), turns_per_part=16)
     assert tuple(parts.agg(F.max(F.size("turns")), F.sum(F.size("turns"))).first()) == (16, 900)
