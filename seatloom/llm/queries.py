@@ -14,6 +14,8 @@ from seatloom.llm.search import quantize, top_inner_products
 from seatloom.llm.simhash import near_duplicate_groups
 from seatloom.llm.token_output import write_packed_ids
 from seatloom.llm.tokenizer import Tokenizer
+from seatloom.llm.warc import write_warc
+from seatloom.llm.warc_index import index_warc, resolve_revisits
 from seatloom.scratch import scratch_path
 
 QUALITY_FOLDS = 5
@@ -68,6 +70,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives in the working space, with its place in the merged capture index."""
+    archives = scratch_path(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), archives)
+    return resolve_revisits(index_warc(spark, archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position"
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document. The labels of the `held_out` fifth are not learnt from."""
     documents = read_table(spark, data_dir, "documents")
