@@ -1,7 +1,7 @@
 """Getting received files, feeds and dumps into the warehouse. Every job here can be run twice."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -18,16 +18,17 @@ from seatloom.schema import (
     FLIGHTS,
     OPERATIONAL_TABLES,
     PASSENGERS,
+    POSITIONAL_RECORDS,
     STAGED_RECORDS,
     STORED_FLIGHT,
     TableSpec,
     fields,
 )
-from seatloom.scratch import materialize
+from seatloom.scratch import materialize, observing
 from seatloom.session import map_concurrently
 from seatloom.sources.code_lists import read_airport_codes
 from seatloom.sources.warehouse import Warehouse
-from seatloom.sources.workbooks import booking_records, malformed_workbooks, read_workbooks
+from seatloom.sources.workbooks import booking_records, malformed_workbooks, positional_records, read_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -52,13 +53,30 @@ def stage_workbooks(warehouse: Warehouse, path: str, overwrite: bool = False) ->
     Files that are not well-formed are listed in `malformed_workbooks`. Records that are already staged are
     reused without looking at the files, unless `overwrite` is set.
     """
+    return _stage(warehouse, path, STAGED_RECORDS, booking_records, overwrite)
+
+
+def stage_by_position(warehouse: Warehouse, path: str, overwrite: bool = False) -> DataFrame:
+    """`stage_workbooks` for a workbook whose header cannot be relied on: fields are staged in the order of the cells.
+
+    The file may have any size, and every record keeps its row number in it. If it is cut off or malformed anywhere,
+    nothing of it is staged.
+    """
+    return _stage(warehouse, path, POSITIONAL_RECORDS, positional_records, overwrite)
 
-    def extract() -> DataFrame:
-        workbooks = materialize(read_workbooks(warehouse.spark, path).select("file_id", "path", "rows"))
-        warehouse.store("malformed_workbooks", malformed_workbooks(workbooks))
-        return booking_records(workbooks)
 
-    staged = warehouse.csv_table(STAGED_RECORDS)
+def _stage(
+    warehouse: Warehouse, path: str, spec: TableSpec, records_of: Callable[[DataFrame], DataFrame], overwrite: bool
+) -> DataFrame:
+    def extract() -> DataFrame:
+        workbooks = read_workbooks(warehouse.spark, path)
+        malformed, seen = observing(malformed_workbooks(workbooks), n_files=F.count("*"), example=F.min("path"))
+        warehouse.store("malformed_workbooks", malformed)
+        if seen.get["n_files"]:
+            logger.warning("Staged nothing from %(n_files)d malformed workbooks, such as %(example)s", seen.get)
+        return records_of(workbooks)
+
+    staged = warehouse.csv_table(spec)
     if staged.ensure(extract, overwrite):
         logger.warning("Reused the staged records without reading %s; overwrite reads it again", path)
     return staged.read()

@@ -1,6 +1,6 @@
 """Received files and records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.operators.profiling import default_usage
@@ -33,13 +33,13 @@ CSV_HEADERS = {name: [name, *_OTHER_SPELLINGS.get(name, [])] for name in _TEXT_C
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every well-formed workbook, with its position, whatever the header and the width."""
     folder = archives.restore_workbooks(load(spark, data_dir, BOOKING_WORKBOOKS))
-    return workbooks.workbook_cells(workbooks.read_workbooks(spark, folder))
+    return workbooks.workbook_cells(workbooks.read_workbooks(spark, folder)).withColumn("row_no", _short_row_no())
 
 
 def stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking records of all well-formed workbooks, as read back from the staged CSV."""
     folder = archives.restore_workbooks(load(spark, data_dir, BOOKING_WORKBOOKS))
-    return intake.stage_workbooks(Warehouse.temporary(spark), folder)
+    return intake.stage_workbooks(Warehouse.temporary(spark), folder).withColumn("row_no", _short_row_no())
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +101,8 @@ def booking_run(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = warehouse.read(FLIGHTS).withColumnsRenamed(dict(zip(STORED_FLIGHT, BOOKED_FLIGHT)))
     seats = warehouse.read(RESERVATIONS).join(flights, "flight_id")
     return seats.select(*BOOKED_FLIGHT, "seat_class", "seat_number", "passenger_id")
+
+
+def _short_row_no() -> Column:
+    """An archived workbook is one value of at most 2 GB, so its row numbers fit an int."""
+    return F.col("row_no").cast("int")

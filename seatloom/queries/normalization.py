@@ -15,7 +15,7 @@ from seatloom.operators.wide_table import (
     PASSENGER_DEPENDENCY,
     RESERVATION_DEPENDENCY,
 )
-from seatloom.plans import booking_job, normalization_job, restructuring, sql
+from seatloom.plans import booking_job, csv_loads, normalization_job, restructuring, sql
 from seatloom.schema import (
     BOOKING_WORKBOOKS,
     CSV_FILES,
@@ -74,7 +74,7 @@ def load_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four normalized tables as loaded from received CSV files, with `table_name` and `row_key`."""
     warehouse = Warehouse.temporary(spark, in_catalog=True)
     folder = archives.restore_csv_files(load(spark, data_dir, CSV_FILES), by_target=True)
-    normalization_job.load_received_csv(warehouse, folder)
+    csv_loads.load_received_csv(warehouse, folder)
     parts = (
         warehouse.read(spec).withColumns({"table_name": F.lit(spec.name), "row_key": F.col(spec.key)})
         for spec in NORMALIZED_TABLES

@@ -154,7 +154,12 @@ NORMALIZED_TABLES = (FLIGHTS_NORM, PASSENGERS_NORM, RESERVATIONS_NORM, SEATS_NOR
 
 RECORD_FIELDS = tuple(map(Field, RECORD_COLUMNS))
 BOOKING_FEED = TableSpec("booking_feed", fields(record_id="bigint", sent_at="timestamp_ntz") + RECORD_FIELDS)
-STAGED_RECORDS = TableSpec("staged_records", fields(file_id="bigint", row_no="int") + RECORD_FIELDS)
+STAGED_RECORDS = TableSpec("staged_records", fields(file_id="bigint", row_no="bigint") + RECORD_FIELDS)
+POSITIONAL_RECORDS = TableSpec(
+    "positional_records",
+    fields(file_id="bigint", row_no="bigint", n_cells="int")
+    + tuple(Field(f"field_{number}") for number in range(1, len(RECORD_FIELDS) + 1)),
+)
 PASSENGER_CHANGES = TableSpec(
     "passenger_changes",
     fields(change_id="bigint", changed_at="timestamp_ntz", change_kind="string") + PASSENGERS.fields,

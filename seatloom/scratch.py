@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from seatloom.sources.folders import Folder
 
@@ -52,6 +52,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that will hold the aggregates `figures` once they are written, at no further scan.
+
+    Observe after the last shuffle: only there does Spark count a task once if it has to run it again.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, together with the aggregates `figures` of the rows written."""
+    rows, observation = observing(rows, **figures)
+    return materialize(rows), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a `with` block. Lost blocks are computed again."""

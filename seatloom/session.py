@@ -58,7 +58,10 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:

@@ -4,22 +4,18 @@ Each function writes to `folder`, by default a new one in the working space, and
 are written by the tasks through Arrow, so the executors' Arrow must be able to reach that file system.
 """
 
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from posixpath import dirname
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.scratch import scratch_path
 from seatloom.sources.file_names import compose_name
 from seatloom.sources.folders import Folder
+from seatloom.sources.task_files import whole_file
 
-# File systems that Arrow knows by another name than Hadoop does.
-_ARROW_SCHEMES = {"s3a": "s3"}
 _OTHER_ENCODING = r"""\A(<\?xml\s[^>]*?encoding\s*=\s*["'])(?!(?i:utf-8)["'])[A-Za-z][\w.-]*"""
 
 
@@ -39,7 +35,8 @@ def restore_csv_files(files: DataFrame, folder: str | None = None, by_target: bo
     if by_target:
         plain_target = F.when(F.col("target").rlike(r"\A\w{1,128}\z"), F.col("target")).otherwise("other-targets")
         name = F.concat_ws("/", plain_target, name)
-    return _write_files(files.select(name, "content"), folder)
+    # The archive holds decoded text. A first character that looks like a byte order mark needs one before it.
+    return _write_files(files.select(name, F.regexp_replace("content", "\\A\ufeff", "$0$0")), folder)
 
 
 def restore_lines(lines: DataFrame, folder: str | None = None) -> str:
@@ -60,17 +57,8 @@ def _write_files(files: DataFrame, folder: str | None) -> str:
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file appears whole, by a rename from a hidden name, so a lost or repeated task does no harm."""
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        system, root = fs.LocalFileSystem(), path
-    else:
-        system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{path}")
     for batch in batches:
         for name, text in zip(*(column.to_pylist() for column in batch.columns)):
-            final, pending = f"{root}/{name}", f"{root}/.{uuid.uuid4().hex}"
-            system.create_dir(dirname(final))
-            with system.open_output_stream(pending) as stream:
+            with whole_file(f"{uri}/{name}") as stream:
                 stream.write(text.encode())
-            system.move(pending, final)
         yield pa.record_batch({"n_files": [batch.num_rows]})

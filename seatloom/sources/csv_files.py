@@ -1,4 +1,4 @@
-"""CSV files from other systems: doubled quotes, quoted line breaks, LF or CRLF, and no backslash escapes."""
+"""CSV files from other systems, of any size, as tables. See `csv_records` for the dialect."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,22 +7,19 @@ from pyspark.sql import functions as F
 
 from seatloom.functions.parsing import parse_field
 from seatloom.functions.text import empty_to_null
+from seatloom.operators.relational import lookup
 from seatloom.schema import TableSpec
-from seatloom.sources.file_names import file_id
+from seatloom.scratch import materialize
+from seatloom.sources.csv_records import read_records
 
 _DIALECT = {"escape": '"', "multiLine": True, "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
-
-# A field is a quoted part, if it starts with a quote, and then anything up to a comma or a line end.
-_FIELD = r'(?:"[^"]*+"?)*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _TYPE_NAMES = ["empty", "integer", "decimal", "text"]
 
 
 def read_by_position(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The records below each file's header as rows of `spec`, whatever the header says.
 
-    Surplus fields are ignored, and missing or unreadable ones are null. `file_id` and `position` sort the
-    records into the order of the files.
+    Surplus fields are ignored, and missing or unreadable ones are null. The columns of `read_records` follow.
     """
 
     def value(index: int) -> Column:
@@ -32,10 +29,7 @@ def read_by_position(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
             text = F.regexp_replace(text, r"\A0 days ", "")
         return parse_field(text, field).alias(field.name)
 
-    # Spark's CSV reader cannot tell a quoted carriage return from that of a line end, so patterns cut the fields.
-    records = _read_files(spark, path).select("file_id", F.posexplode(_records("value")).alias("position", "record"))
-    records = records.where("position > 0").withColumn("fields", _fields(F.col("record")))
-    return records.select(*map(value, range(len(spec.fields))), "file_id", "position")
+    return read_records(spark, path).where("record_no > 0").select(*map(value, range(len(spec.fields))), "*")
 
 
 def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -46,19 +40,12 @@ def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, Sequenc
     """
 
     def position(names: Sequence[str]) -> Column:
-        return F.array_position(F.transform("header", lambda name: name.isin(*names)), True).cast("int") - 1
-
-    header = _fields(F.regexp_extract("value", _RECORD, 0))
-    records = (
-        _read_files(spark, path)
-        .withColumn("header", header)
-        .withColumn("positions", F.array(*map(position, columns.values())))
-        .select("file_id", "positions", F.posexplode(_records("value")).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("fields", _fields(F.col("record")))
-    )
+        return F.array_position(F.transform("fields", lambda name: name.isin(*names)), True).cast("int") - 1
+
+    records, positions = read_records(spark, path), F.array(*map(position, columns.values())).alias("positions")
+    headers = materialize(records.where("record_no = 0").select("file_id", positions))
     values = (empty_to_null(F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(columns))
-    return records.select("file_id", F.col("record_no").cast("bigint"), *values)
+    return lookup(records.where("record_no > 0"), headers, ["file_id"]).select("file_id", "record_no", *values)
 
 
 def read_with_header(spark: SparkSession, path: str) -> DataFrame:
@@ -69,11 +56,11 @@ def read_with_header(spark: SparkSession, path: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     """For every header field of every file: its name, the records that lack it, and the narrowest fitting type.
 
-    The types are empty, integer, decimal and text. Spark's CSV reader needs one width for all files, so here
-    records and fields are cut out with patterns, which also keeps names exactly as written.
+    The types are empty, integer, decimal and text. Names are kept exactly as written.
     """
-    cells = _read_cells(spark, path)
-    text, in_body = F.col("text"), F.col("line") > 0
+    cells = read_records(spark, path).select("file_id", "record_no", F.posexplode("fields").alias("index", "text"))
+    cells = cells.withColumn("column_no", F.col("index") + 1)
+    text, in_body = F.col("text"), F.col("record_no") > 0
     type_no = (
         F.when(~in_body | (text == ""), 0)
         .when(text.rlike(r"\A-?[0-9]+\z"), 1)
@@ -81,41 +68,14 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(3)
     )
     tallies = cells.groupBy("file_id", "column_no", F.when(~in_body, text).alias("name"), type_no.alias("type_no")).agg(
-        F.count("*").alias("n"), F.max("line").alias("last_line")
+        F.count("*").alias("n"), F.max("record_no").alias("last_record")
     )
     columns = tallies.groupBy("file_id", "column_no").agg(
         F.max("name").alias("column_name"),
-        F.max(F.max("last_line")).over(Window.partitionBy("file_id")).cast("bigint").alias("n_records"),
+        F.max(F.max("last_record")).over(Window.partitionBy("file_id")).alias("n_records"),
         F.sum(F.when(F.col("type_no") > 0, F.col("n")).otherwise(0)).alias("n_present"),
         F.get(F.lit(_TYPE_NAMES), F.max("type_no")).alias("inferred_type"),
     )
     n_missing = (F.col("n_records") - F.col("n_present")).alias("n_missing")
     named = columns.where(F.isnotnull("column_name"))
     return named.select("file_id", "column_no", "column_name", "n_records", n_missing, "inferred_type")
-
-
-def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every field's `text`, with its `file_id`, its `column_no` from 1 and its record's `line` from 0."""
-    return (
-        _read_files(spark, path)
-        .select("file_id", F.posexplode(_records("value")).alias("line", "record"))
-        .select("file_id", "line", F.posexplode(_fields(F.col("record"))).alias("index", "text"))
-        .select("file_id", "line", (F.col("index") + 1).alias("column_no"), "text")
-    )
-
-
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(file_id(spark, path), "value")
-
-
-def _records(content: str) -> Column:
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
-
-
-def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,6 +1,10 @@
-"""What a received file's name says: `<file id>.<ext>`, or `<file id>@<time of receipt>.<ext>`."""
+"""What a received file's name says: `<file id>.<ext>`, or `<file id>@<time of receipt>.<ext>`.
+
+Paths are columns of URIs, as `_metadata.file_path` gives them.
+"""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from seatloom.functions.text import empty_to_null
 from seatloom.sources.folders import Folder
 
-_NAME = r"\A(-?[0-9]+)(?:@([0-9]{8}T[0-9]{6}\.[0-9]{6}))?\.[a-z]+\z"
+_NAME = r"(-?[0-9]+)(?:@([0-9]{8}T[0-9]{6}\.[0-9]{6}))?\.[a-z]+"
 _SCHEME_AND_HOST = r"\A[^:]+:(//[^/]*)?"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
@@ -22,23 +26,43 @@ def compose_name(file_id: Column, extension: str, received_at: Column | None = N
     return F.concat(file_id, F.lit("@"), stamp, F.lit(f".{extension}"))
 
 
-def file_id(spark: SparkSession, root: str) -> Column:
-    """The id in the name of the file being read. Any other file gets a hash of its path below `root`.
+def file_id(spark: SparkSession, root: str, path: str = "path") -> Column:
+    """The id in the name of a file that lies directly in `root`. Any other file gets a hash of its path below `root`.
 
     So files of one name in two subfolders differ, and moving the whole input changes no id.
     """
+    below_root = F.coalesce(empty_to_null(F.regexp_replace(path, _root_pattern(spark, root), "")), _file_name(path))
+    return F.coalesce(_name_part(below_root, 1).try_cast("bigint"), F.xxhash64(below_root)).alias("file_id")
+
+
+def require_distinct_ids(spark: SparkSession, root: str, paths: Iterable[str]) -> None:
+    """Raise ValueError if two of the files below `root` state the same `file_id`, as `1.xml` and `01.xml` do."""
+    root_pattern, owners = re.compile(_root_pattern(spark, root)), {}
+    for path in paths:
+        named = re.fullmatch(_NAME, root_pattern.sub("", path))
+        if named and (owner := owners.setdefault(int(named[1]), path)) != path:
+            raise ValueError(f"{owner} and {path} state the same file id")
+
+
+def time_of_receipt(path: str = "path", modified: str = "modified") -> Column:
+    """The time in the name of a file, or else the time at which it was last modified."""
+    stated = F.to_timestamp_ntz(_name_part(_file_name(path), 2), F.lit(_TIME_FORMAT))
+    return F.coalesce(stated, F.col(modified).cast("timestamp_ntz")).alias("received_at")
+
+
+def plain_path(path: str = "path") -> Column:
+    """The path without the escapes of a URI."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _root_pattern(spark: SparkSession, root: str) -> str:
     fixed_part = re.sub(r"/[^/]*[*?\[{].*", "", re.sub(_SCHEME_AND_HOST, "", Folder(spark, root).uri))
-    depth = fixed_part.rstrip("/").count("/")
-    below_root = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/?", "")
-    hashed = F.xxhash64(F.coalesce(empty_to_null(below_root), "_metadata.file_name"))
-    return F.coalesce(_name_part(1).try_cast("bigint"), hashed).alias("file_id")
+    return f"{_SCHEME_AND_HOST}(/[^/]+){{{fixed_part.rstrip('/').count('/')}}}/?"
 
 
-def time_of_receipt() -> Column:
-    """The time in the name of the file being read, or else the time at which the file was last modified."""
-    stated = F.to_timestamp_ntz(_name_part(2), F.lit(_TIME_FORMAT))
-    return F.coalesce(stated, F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("received_at")
+def _file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
 
 
-def _name_part(group: int) -> Column:
-    return empty_to_null(F.regexp_extract("_metadata.file_name", _NAME, group))
+def _name_part(name: Column, group: int) -> Column:
+    return empty_to_null(F.regexp_extract(name, rf"\A{_NAME}\z", group))

@@ -1,8 +1,8 @@
 """Spreadsheet XML workbooks.
 
-Spark's XML source matches tags by their spelling and salvages rows from broken files. Workbooks need the
-opposite: any prefix for the right namespace, and nothing from a file that was cut off. So each file is
-decoded by the standard XML library inside a task, and everything after that is left to Spark.
+Spark's XML source matches tags by their spelling, salvages rows from broken files and gives a file to one task.
+Workbooks need the opposite: any prefix for the right namespace, nothing from a file that was cut off, and many tasks
+for a large one. So sections of the files are decoded by the standard XML library, and the rest is left to Spark.
 """
 
 from xml.etree import ElementTree
@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.schema import RECORD_COLUMNS
-from seatloom.sources.file_names import file_id, time_of_receipt
+from seatloom.sources.file_names import file_id, plain_path, time_of_receipt
 from seatloom.sources.folders import WATCH_OPTIONS
+from seatloom.sources.xml_records import XmlRecords
 
 _NAMESPACE = "{urn:schemas-microsoft-com:office:spreadsheet}"
 _ROW, _CELL, _DATA = (_NAMESPACE + tag for tag in ("Row", "Cell", "Data"))
+_CELLS = pa.list_(pa.string())
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # How a workbook's header spells the fields of a booking record, in the order of RECORD_COLUMNS.
@@ -36,18 +38,32 @@ RECORD_WIDTH = len(HEADER_NAMES)
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per XML file at `path`: `file_id`, `received_at`, `path`, a `digest` of its bytes, and `rows`.
+    """The XML files at `path`, of any size, as runs of consecutive `rows` across all worksheets.
 
-    `rows` lists the cell texts of every row of every worksheet, null for an empty cell. It is itself null if
-    the file is not well-formed.
+    A row lists its cell texts, null for an empty cell. A run has `n_before` rows before it, and the `file_id`,
+    `received_at`, `path` and `header` row of its file. A file that is not well-formed gives one run of null `rows`.
     """
-    return _decode(spark.read.format("binaryFile").load(path), path)
+    runs = XmlRecords("Row", _rows_of, _CELLS).read(spark, path)
+    content = F.col("n_before"), F.col("first").alias("header"), F.col("records").alias("rows")
+    return runs.select(file_id(spark, path), time_of_receipt(), plain_path(), *content)
 
 
 def stream_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_workbooks` for the files that arrive anywhere below `folder`."""
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _decode(files.options(**WATCH_OPTIONS).load(folder), folder)
+    """`read_workbooks` for the files that arrive anywhere below `folder`, each with a `digest` of its bytes.
+
+    The digest needs a whole file, so here each is one run and must fit the memory of a task.
+    """
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**WATCH_OPTIONS).load(folder)
+    # Marked nondeterministic only so that the optimizer does not copy it into filters and parse twice.
+    cell_texts = F.arrow_udf(_cell_texts, "array<array<string>>").asNondeterministic()
+    decoded = files.select(
+        file_id(spark, folder, "_metadata.file_path"),
+        time_of_receipt("_metadata.file_path", "modificationTime"),
+        "path",
+        F.sha2("content", 256).alias("digest"),
+        cell_texts("content").alias("rows"),
+    )
+    return decoded.withColumns({"n_before": F.lit(0).cast("long"), "header": F.get("rows", 0)})
 
 
 def malformed_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -55,16 +71,16 @@ def malformed_workbooks(workbooks: DataFrame) -> DataFrame:
     return workbooks.where(F.isnull("rows")).select("file_id", "path")
 
 
+def workbook_rows(workbooks: DataFrame, *keep: str) -> DataFrame:
+    """The `cells` of every row, with its `file_id`, its `row_no` from 1 and the workbook columns listed in `keep`."""
+    rows = workbooks.select("file_id", "n_before", *keep, F.posexplode("rows").alias("index", "cells"))
+    return rows.select("file_id", (F.col("n_before") + F.col("index") + 1).alias("row_no"), "cells", *keep)
+
+
 def workbook_cells(workbooks: DataFrame) -> DataFrame:
     """Every cell with its `row_no` and `cell_no`, counted from 1. A row without cells shows as cell 0."""
-    rows = workbooks.select("file_id", F.posexplode("rows").alias("row_index", "cells"))
-    cells = rows.select("file_id", "row_index", F.posexplode_outer("cells").alias("cell_index", "cell_text"))
-    return cells.select(
-        "file_id",
-        (F.col("row_index") + 1).alias("row_no"),
-        F.coalesce(F.col("cell_index") + 1, F.lit(0)).alias("cell_no"),
-        "cell_text",
-    )
+    cells = workbook_rows(workbooks).select("*", F.posexplode_outer("cells").alias("index", "cell_text"))
+    return cells.select("file_id", "row_no", F.coalesce(F.col("index") + 1, F.lit(0)).alias("cell_no"), "cell_text")
 
 
 def is_short(cells: Column) -> Column:
@@ -83,29 +99,28 @@ def booking_records(workbooks: DataFrame, *keep: str) -> DataFrame:
     Fields are found by name among the header's first ten cells; one that is not named there is null. The
     workbook columns listed in `keep` are passed on.
     """
-    header = F.slice(F.get("rows", 0), 1, RECORD_WIDTH)
+    header = F.slice("header", 1, RECORD_WIDTH)
     positions = F.transform(F.lit(HEADER_NAMES), lambda name: F.array_position(header, name).cast("int") - 1)
-    rows = workbooks.withColumn("positions", positions).select(
-        "file_id", *keep, "positions", F.posexplode("rows").alias("row_index", "cells")
-    )
+    bookings = _booking_rows(workbooks.withColumn("positions", positions), "positions", *keep)
     fields = (F.get("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(RECORD_COLUMNS))
-    bookings = rows.where((F.col("row_index") > 0) & is_booking(F.col("cells")))
-    return bookings.select("file_id", (F.col("row_index") + 1).alias("row_no"), *fields, *keep)
+    return bookings.select("file_id", "row_no", *fields, *keep)
 
 
-def _decode(files: DataFrame, root: str) -> DataFrame:
-    # Marked nondeterministic only so that the optimizer does not copy it into filters and parse twice.
-    cell_texts = F.arrow_udf(_cell_texts, "array<array<string>>").asNondeterministic()
-    digest = F.sha2("content", 256).alias("digest")
-    rows = cell_texts("content").alias("rows")
-    return files.select(file_id(files.sparkSession, root), time_of_receipt(), "path", digest, rows)
+def positional_records(workbooks: DataFrame) -> DataFrame:
+    """The same rows as `booking_records`, with `n_cells` and `field_1` to `field_10`, whatever the header says."""
+    fields = (F.get("cells", index).alias(f"field_{index + 1}") for index in range(RECORD_WIDTH))
+    return _booking_rows(workbooks).select("file_id", "row_no", F.size("cells").alias("n_cells"), *fields)
+
+
+def _booking_rows(workbooks: DataFrame, *keep: str) -> DataFrame:
+    return workbook_rows(workbooks, *keep).where((F.col("row_no") > 1) & is_booking(F.col("cells")))
 
 
 def _cell_texts(documents: pa.Array) -> pa.Array:
-    return pa.array([_rows_of(document.as_buffer()) for document in documents], pa.list_(pa.list_(pa.string())))
+    return pa.array([_rows_of(document.as_buffer()) for document in documents], pa.list_(_CELLS))
 
 
-def _rows_of(document: pa.Buffer) -> list[list[str | None]] | None:
+def _rows_of(document: pa.Buffer | bytes) -> list[list[str | None]] | None:
     """Each row's elements are freed as soon as it is read, since a whole tree takes many times the file's size."""
     rows, open_rows = [], []
     try:

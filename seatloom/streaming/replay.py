@@ -24,7 +24,7 @@ def replay_rows(job: StreamJob, rows: DataFrame, n_deliveries: int = N_DELIVERIE
         job,
         rows,
         n_deliveries,
-        deliver=lambda part, folder: part.write.parquet(folder),
+        deliver=lambda part, inbox: part.write.parquet(inbox, mode="append"),
         watch=lambda spark, inbox: stream(spark, inbox, spec_of("deliveries", rows)),
     )
 
@@ -50,6 +50,6 @@ def _replay(
     spark.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), needed))
     with listing_per_core(spark):
         for number in range(n_deliveries):
-            deliver(rows.where(delivery_no == number), f"{inbox}/{number}")
+            deliver(rows.where(delivery_no == number), inbox)
             job.catch_up(watch(spark, inbox))
     return job.result()

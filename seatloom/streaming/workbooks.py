@@ -21,7 +21,7 @@ WORKBOOK_RECEIPTS = TableSpec(
     + fields(**dict.fromkeys(_COUNTS, "bigint")),
 )
 WORKBOOK_RECORDS = TableSpec(
-    "workbook_records", fields(period="bigint", digest="string", row_no="int") + RECORD_FIELDS
+    "workbook_records", fields(period="bigint", digest="string", row_no="bigint") + RECORD_FIELDS
 )
 
 

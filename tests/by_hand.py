@@ -169,6 +169,11 @@ def staged_records(files: list[dict]) -> list[tuple]:
     return records
 
 
+def positional_records(rows: list[list[str | None]]) -> list[tuple]:
+    numbered = enumerate(rows[1:], 2)
+    return [(row_no, len(cells), *cells[:10]) for row_no, cells in numbered if len(cells) >= 10 and any(cells[:10])]
+
+
 def ledger(files: list[dict]) -> list[tuple]:
     seen, entries = set(), []
     for file in sorted(files, key=lambda file: (file["received_at"], file["file_id"])):
@@ -227,6 +232,27 @@ def csv_records(content: str) -> list[list[str]]:
     return [fields for fields in csv.reader(io.StringIO(content, newline="")) if fields]
 
 
+def numbered_csv_records(content: str) -> list[tuple[int, int, list[str]]]:
+    """The number from 0, the first line and the fields of each record. A lone carriage return ends no line."""
+    reader = csv.reader(io.StringIO(re.sub("\r(?!\n)", "\ue000", content), newline=""))
+    found, line_no = [], 1
+    for fields in reader:
+        if fields:
+            found.append((len(found), line_no, [field.replace("\ue000", "\r") for field in fields]))
+        line_no = reader.line_num + 1
+    return found
+
+
+def csv_ledger(content: str) -> list[tuple]:
+    entries, seen = [], set()
+    for record_no, line_no, fields in numbered_csv_records(content)[1:]:
+        key = number(fields[0], bits=64)
+        status = "bad_key" if key is None else "repeated" if key in seen else "loaded"
+        entries.append((record_no, line_no, len(fields), sum(map(len, fields)), key, status))
+        seen.add(key)
+    return entries
+
+
 def csv_columns(files: list[dict]) -> list[tuple]:
     columns = []
     for file in files:

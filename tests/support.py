@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatloom.schema import PASSENGERS, TableSpec
 from seatloom.session import small_frame
+from seatloom.sources.warehouse import Warehouse
 
 DAY = date(2025, 6, 1)
 
@@ -34,6 +35,11 @@ def records(data_dir: str, spec: TableSpec) -> list[dict]:
     return pq.read_table(f"{data_dir}/{spec.name}.parquet").to_pylist()
 
 
+def stored(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored table, whatever its columns."""
+    return warehouse.read(warehouse.table(TableSpec(name, ())).stored_spec())
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 

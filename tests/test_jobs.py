@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from seatloom.plans import booking_job, intake, maintenance, normalization_job, repairs
+from seatloom.plans import booking_job, csv_loads, intake, maintenance, normalization_job, repairs
 from seatloom.queries import intake as intake_queries
 from seatloom.queries import normalization as normalization_queries
 from seatloom.schema import (
@@ -31,17 +31,13 @@ from seatloom.sources.warehouse import Warehouse
 from seatloom.sources.workbooks import HEADER_NAMES
 from tests import by_hand
 from tests.made_up import workbook
-from tests.support import assert_rows, frame, records, tuples
+from tests.support import assert_rows, frame, records, stored, tuples
 
 
 def locations(warehouse: Warehouse) -> dict[str, str]:
     return {spec.name: warehouse.table(spec).location() for spec in warehouse.stored_specs()}
 
 
-def stored(warehouse: Warehouse, name: str):
-    return warehouse.spark.read.parquet(warehouse.table(TableSpec(name, ())).location())
-
-
 def contents(warehouse: Warehouse) -> dict[str, Counter]:
     return {spec.name: Counter(tuples(warehouse.read(spec))) for spec in warehouse.stored_specs()}
 
@@ -118,7 +114,7 @@ def test_normalization_job_leaves_reports_and_skips_finished_outputs(spark, awkw
 
 def test_received_csv_is_loaded_once_and_skips_are_counted(given, awkward_dir, warehouse):
     folder, files = archives.restore_csv_files(given(CSV_FILES), by_target=True), records(awkward_dir, CSV_FILES)
-    normalization_job.load_received_csv(warehouse, folder)
+    csv_loads.load_received_csv(warehouse, folder)
 
     def counts(spec: TableSpec) -> tuple:
         n_records = sum(len(by_hand.csv_records(file["content"])[1:]) for file in files if file["target"] == spec.name)
@@ -127,7 +123,7 @@ def test_received_csv_is_loaded_once_and_skips_are_counted(given, awkward_dir, w
 
     assert_rows(stored(warehouse, "load_report"), map(counts, NORMALIZED_TABLES))
     first = locations(warehouse)
-    normalization_job.load_received_csv(warehouse, folder)
+    csv_loads.load_received_csv(warehouse, folder)
     assert locations(warehouse) == first
 
 

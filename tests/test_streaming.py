@@ -102,15 +102,17 @@ def test_each_distinct_workbook_is_staged_once(spark, awkward_dir, warehouse):
     assert_rows(job.malformed_files().select("file_id"), [(key,) for key in status if status[key] == "malformed"])
 
 
-def test_files_of_one_name_in_two_folders_are_two_files(spark, warehouse, tmp_path):
-    for day in ("mon", "tue"):
+@pytest.mark.parametrize("name", ["bookings.xml", "1.xml"])
+def test_files_of_one_name_in_several_folders_all_keep_their_bookings(spark, warehouse, tmp_path, name):
+    job, days = WorkbookIntake(warehouse), ("mon", "tue", "wed")
+    for day in days:
         (folder := tmp_path / "in box" / day).mkdir(parents=True)
-        (folder / "bookings.xml").write_text(workbook([[HEADER_NAMES, [day] * 10]]))
-    job = WorkbookIntake(warehouse)
-    job.catch_up(stream_workbooks(spark, str(tmp_path / "in box")))
-    ids = spark.sql("SELECT xxhash64('mon/bookings.xml'), xxhash64('tue/bookings.xml')").first()
+        (folder / name).write_text(workbook([[HEADER_NAMES, [day] * 10]]))
+        if day != "mon":
+            job.catch_up(stream_workbooks(spark, str(tmp_path / "in box")))
+    ids = spark.range(1).select(*(F.xxhash64(F.lit(f"{day}/{name}")) for day in days)).first()
     assert_rows(job.result(), [(file_id, "staged", 0, 0, 1) for file_id in ids])
-    assert_rows(job.staged_records().select("file_id", "firstname"), zip(ids, ("mon", "tue")))
+    assert_rows(job.staged_records().select("file_id", "firstname"), zip(ids, days))
 
 
 def test_a_small_batch_stores_only_the_allocations_that_change(spark, warehouse, tmp_path):
