@@ -16,6 +16,7 @@ from seatloom.queries.catalog import all_queries
 from seatloom.scratch import materialize, release_scratch
 from seatloom.session import build_session
 from seatloom.sources.csv_files import read_with_header
+from seatloom.sources.partitioned import Partitioning
 from seatloom.sources.tables import spec_of
 from seatloom.sources.warehouse import Warehouse
 
@@ -63,6 +64,14 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _partition(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    specs = {spec.name: spec for spec in warehouse.stored_specs()}
+    for spec in map(specs.__getitem__, args.tables):
+        warehouse.store_partitioned(spec, warehouse.read(spec), args.by_month and Partitioning(args.by_month))
+    return 0
+
+
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> int:
     table = read_with_header(spark, args.table) if args.csv else spark.read.parquet(args.table)
     relation = materialize(dependencies.as_relation(table))
@@ -88,7 +97,7 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse, args.database)
     stored = restructuring.store_design(warehouse, relation, design)
     for name, rows in stored.tables.items():
-        print(f"{warehouse.table(spec_of(name, rows)).create_statement()};")
+        print(*warehouse.table(spec_of(name, rows)).create_statements(), sep=";\n", end=";\n")
     return 0 if stored.lossless else 1
 
 
@@ -145,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("warehouse", help="the folder for the repaired tables and the rows set aside")
     repair.set_defaults(run=_repair)
 
+    partition = commands.add_parser("partition", help="store tables so that a change rewrites only what it touches")
+    partition.add_argument("warehouse")
+    partition.add_argument("tables", nargs="+", metavar="table")
+    partition.add_argument("--by-month", metavar="COLUMN", help="by the month of this date, not in hashed buckets")
+    partition.set_defaults(run=_partition)
+
     analyze = commands.add_parser("analyze", help="find the keys and normal forms of any table, and decompose it")
     analyze.add_argument("table", help="a Parquet file or folder")
     analyze.add_argument("--csv", action="store_true", help="the table is CSV with a header")

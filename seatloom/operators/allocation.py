@@ -182,6 +182,16 @@ def _fold(queue: DataFrame, layout: Layout, rescan: bool = False) -> DataFrame:
         .groupBy(*BOOKED_FLIGHT, *left)
         .agg(F.sort_array(F.collect_list(F.struct(*QUEUE_ORDER, *others))).alias("parties"))
     )
+    return serve_in_order(flights, layout)
+
+
+def serve_in_order(queues: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Serve each row's array of `parties` from its `left_<class>` seats, and give a row per party as `allocate` does.
+
+    A party has at least `npass` and `requested_class`. The row's other columns are passed on.
+    """
+    left = [f"left_{name}" for name in layout.classes]
+    others = [name for name in queues.columns if name not in (*left, "parties")]
 
     def serve(free: Column, party: Column) -> Column:
         return _serve(free, party, layout)
@@ -192,9 +202,9 @@ def _fold(queue: DataFrame, layout: Layout, rescan: bool = False) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("parties"), F.lit(BLOCK_SIZE))
     blocks = F.transform(starts, lambda start: F.slice("parties", start, BLOCK_SIZE))
     turns = (
-        flights.select(*BOOKED_FLIGHT, _turns(blocks, F.array(*left), serve_block))
-        .select(*BOOKED_FLIGHT, _turns(F.col("item"), F.col("free"), serve))
-        .select(*BOOKED_FLIGHT, "item.*", *(F.col("free")[level].alias(name) for level, name in enumerate(left)))
+        queues.select(*others, _turns(blocks, F.array(*left), serve_block))
+        .select(*others, _turns(F.col("item"), F.col("free"), serve))
+        .select(*others, "item.*", *(F.col("free")[level].alias(name) for level, name in enumerate(left)))
     )
     return _with_takes(turns, layout)
 

@@ -32,12 +32,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes.where(is_known_kind()), ["passenger_id"], CHANGE_ORDER)
 
 
-def merge_changes(bookings: DataFrame, latest: DataFrame) -> DataFrame:
-    """`bookings` after `latest_changes`: a delete removes the row, any other change stores its own."""
-    untouched = bookings.join(latest, "passenger_id", "left_anti")
-    return untouched.unionByName(latest.where(~is_kind("delete")).select(bookings.columns))
-
-
 def judge_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """Each known change once, with `applied`: whether a table with a primary key would accept it in its turn.
 

@@ -31,9 +31,9 @@ def preview(rows: DataFrame, n: int) -> DataFrame:
     return in_order.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("row_no"), "col.*")
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its position and type, and the shape of the table."""
-    shape = (rows.count(), len(rows.columns))
+def describe_columns(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """One row per column with its position and type, and the shape of the table. Known `n_rows` spare counting."""
+    shape = (rows.count() if n_rows is None else n_rows, len(rows.columns))
     return small_frame(
         rows.sparkSession,
         [(name, number, sql_type, *shape) for number, (name, sql_type) in enumerate(rows.dtypes, 1)],

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import quoted
-from seatloom.session import shuffle_partitions
+from seatloom.schema import TableSpec
+from seatloom.scratch import materialize, materialize_observing
+from seatloom.session import shuffle_partitions, with_settings
 
 # Keys below this share are left to adaptive execution, which keeps the list of salted keys short.
 MIN_HOT_SHARE = 0.001
@@ -15,9 +17,12 @@ MIN_HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
 # Spark makes no split smaller than this, so a scan of less per core leaves cores idle.
 MIN_SPLIT_BYTES = 4 << 20
+# A Bloom filter is sent to every task, so its size is bounded.
+BLOOM_BITS_PER_KEY = 32
+MIN_BLOOM_KEYS, MAX_BLOOM_BITS = 1 << 16, 1 << 29
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+def require_columns(rows: DataFrame | TableSpec, names: Iterable[str]) -> None:
     """Raise ValueError if one of `names` is not a column of `rows`."""
     unknown = sorted(set(names) - set(rows.columns))
     if unknown:
@@ -73,6 +78,32 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, distinct: bool = False) -> DataFrame:
+    """The rows of a large stored table, or the `distinct` ones, that have one of the values of the column `keys`."""
+    return materialize(join_keys(rows, keys, distinct), rows.sparkSession)
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, distinct: bool) -> DataFrame:
+    """The plan of `rows_with_keys`. Unless the keys are broadcast, a runtime Bloom filter thins the scan by them."""
+    (key,) = keys.columns
+    column = F.col(quoted(key))
+    keys, seen = materialize_observing(keys.distinct(), n=F.count(column), least=F.min(column).cast("string"))
+    n_keys = max(seen["n"], MIN_BLOOM_KEYS)
+    n_bits = min(BLOOM_BITS_PER_KEY * n_keys, MAX_BLOOM_BITS)
+    # By default Spark builds such a filter only from a side of up to 10 MB for a scan of at least 10 GB.
+    bloom_filter = {
+        "enabled": n_keys < n_bits // 2,
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": 2**63 - 1,
+        **dict.fromkeys(["expectedNumItems", "maxNumItems"], n_keys),
+        **dict.fromkeys(["numBits", "maxNumBits"], n_bits),
+    }
+    rows = with_settings(rows, {f"spark.sql.optimizer.runtime.bloomFilter.{n}": v for n, v in bloom_filter.items()})
+    # It also wants a comparison on that side. This one drops no key, and lets the scan skip row groups below them.
+    keys = keys.where(column >= F.lit(seen["least"]).cast(keys.schema[0].dataType))
+    return (rows.distinct() if distinct else rows).join(keys, key).select(*map(quoted, rows.columns))
+
+
 class HotKeys:
     """The frequent values of some `keys` of a table. One sampling scan serves them all, and runs only if needed."""
 
@@ -85,19 +116,23 @@ class HotKeys:
 
         It also holds for those values in a table that stores them in a wider or narrower type.
         """
-        return self._hash(key).isin(self._hot_hashes)
+        return self._hash(key).isin(self._hot_hashes[self._keys.index(list(key))])
+
+    def has_hot(self, key: Sequence[str]) -> bool:
+        """Whether any value of `key` is hot."""
+        return bool(self._hot_hashes[self._keys.index(list(key))])
 
     def _hash(self, key: Sequence[str]) -> Column:
-        typed = (F.col(quoted(name)).try_cast(self._rows.schema[name].dataType) for name in key)
-        return F.xxhash64(F.lit(self._keys.index(list(key))), *typed)
+        return F.xxhash64(*(F.col(quoted(name)).try_cast(self._rows.schema[name].dataType) for name in key))
 
     @cached_property
-    def _hot_hashes(self) -> list[int]:
+    def _hot_hashes(self) -> list[list[int]]:
         share = max(0.25 / shuffle_partitions(self._rows.sparkSession), MIN_HOT_SHARE) / len(self._keys)
-        hashes = self._rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(F.array(*map(self._hash, self._keys))))
-        largest = dict(hashes.rollup("col").count().orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
-        n_sampled = largest.pop(None, 0)
-        return [found for found, count in largest.items() if count >= max(share * n_sampled, 2)]
+        hashes = self._rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.posexplode(F.array(*map(self._hash, self._keys))))
+        counts = hashes.groupingSets([["pos", "col"], []], "pos", "col").count()
+        largest = counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect()
+        least = max(share * max((count for *_, count in largest), default=0), 2)
+        return [[found for no, found, n in largest if no == own and n >= least] for own in range(len(self._keys))]
 
 
 def lookup(
@@ -115,11 +150,15 @@ def lookup(
     cannot part equal rows, so give `rows` an id or aggregate them first.
 
     Hot keys are looked for in `rows`. If those are costly to compute, name the table that their keys come
-    from as `keys_from`. Several joins of one table can share its `HotKeys`.
+    from as `keys_from`. Several joins of one table can share its `HotKeys`. Without hot keys the join is a plain
+    one, which keeps the benefit of tables that are stored in buckets.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), list(key), how)
-    hot, never = _is_hot(rows if keys_from is None else keys_from, key), F.lit(False)
+    hot_keys = _hot_keys(rows if keys_from is None else keys_from, key)
+    if not hot_keys.has_hot(key):
+        return rows.join(details, list(key), how)
+    hot, never = hot_keys.is_hot(key), F.lit(False)
     return _salted(rows, hot, never).join(_salted(details, never, hot), [*key, "_salt"], how).drop("_salt")
 
 
@@ -135,13 +174,16 @@ def match_all(
     """An inner join in which a key may be very frequent on either side; see `lookup`."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(key))
-    hot_left = _is_hot(left_keys or left, key)
-    hot_right = _is_hot(right, key) & ~hot_left
+    left_keys, right_keys = _hot_keys(left_keys or left, key), HotKeys(right, key)
+    if not left_keys.has_hot(key) and not right_keys.has_hot(key):
+        return left.join(right, list(key))
+    hot_left = left_keys.is_hot(key)
+    hot_right = right_keys.is_hot(key) & ~hot_left
     return _salted(left, hot_left, hot_right).join(_salted(right, hot_right, hot_left), [*key, "_salt"]).drop("_salt")
 
 
-def _is_hot(source: DataFrame | HotKeys, key: Sequence[str]) -> Column:
-    return (source if isinstance(source, HotKeys) else HotKeys(source, key)).is_hot(key)
+def _hot_keys(source: DataFrame | HotKeys, key: Sequence[str]) -> HotKeys:
+    return source if isinstance(source, HotKeys) else HotKeys(source, key)
 
 
 def _salted(rows: DataFrame, scattered: Column, repeated: Column) -> DataFrame:

@@ -31,15 +31,22 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame, p
     # Sold and unsold seats are joined apart, so that the unsold ones do not meet under one null booking id,
     # and a seat that was sold very often can be spread over tasks.
     of_seats = HotKeys(seats, PLACE, ["flight_id"])
-    sold = materialize(match_all(seats, sales, PLACE, of_seats))
+    sold, unsold = sold_and_unsold(seats, sales, of_seats)
+    sold = materialize(sold)
     of_sold = HotKeys(sold, ["flight_id"], ["holder_id"])
     sold = lookup(sold, routes, ["flight_id"], keys_from=of_sold)
     sold = lookup(sold, people, ["holder_id"], "left", keys_from=of_sold)
-    unsold = lookup(seats, sales.select(PLACE).distinct(), PLACE, "left_anti", keys_from=of_seats)
     unsold = lookup(unsold, routes, ["flight_id"], keys_from=of_seats)
     return union_all([sold, unsold]).select(SEAT_EXPORT.columns)
 
 
+def sold_and_unsold(seats: DataFrame, sales: DataFrame, of_seats: HotKeys | None = None) -> tuple[DataFrame, DataFrame]:
+    """The seats with each sale that names them, and those without. Tables in buckets of PLACE are not shuffled."""
+    of_seats = of_seats or HotKeys(seats, PLACE)
+    unsold = lookup(seats, sales.select(PLACE).distinct(), PLACE, "left_anti", keys_from=of_seats)
+    return match_all(seats, sales, PLACE, of_seats), unsold
+
+
 def without_empty_text(rows: DataFrame) -> DataFrame:
     """`rows` as CSV would return them: with null in place of empty text."""
     return rows.withColumns({name: empty_to_null(name) for name, sql_type in rows.dtypes if sql_type == "string"})

@@ -1,7 +1,7 @@
 """The booking job: from workbooks to stored passengers, flights, reservations, seats and check-ins.
 
-Each stage writes one table and is skipped if that table is finished and has rows. All ids follow from the
-input, so a stage that is rebuilt after a stop fits the stages that were kept.
+Each stage writes one table, and notes which builds of the earlier tables it read. It is skipped if its table is
+finished, has rows, and none of those has been rebuilt since. Rows that are edited later make no stage stale.
 """
 
 import logging
@@ -17,8 +17,19 @@ from seatloom.operators.relational import union_all
 from seatloom.operators.seating import assign_seats, sample_checkins
 from seatloom.plans.intake import stage_workbooks
 from seatloom.plans.normalization_job import run_normalization_job
-from seatloom.schema import AIRPORTS, BOOKED_FLIGHT, CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS, STORED_FLIGHT
+from seatloom.schema import (
+    AIRPORTS,
+    BOOKED_FLIGHT,
+    CHECKINS,
+    FLIGHTS,
+    PASSENGERS,
+    RESERVATIONS,
+    SEATS,
+    STAGED_RECORDS,
+    STORED_FLIGHT,
+)
 from seatloom.scratch import materialize
+from seatloom.sources.builds import Inputs
 from seatloom.sources.code_lists import read_airport_codes
 from seatloom.sources.warehouse import Warehouse
 
@@ -37,12 +48,13 @@ def run_booking_job(
     """Run every stage on XML workbooks and an optional airport list; returns the warehouse at `output`.
 
     With `overwrite`, the workbooks are read again and every table is rebuilt, as is needed after a correction.
-    If such a run breaks off, repeat it with `overwrite`: the later tables are still those of the old input.
+    If such a run breaks off, a plain rerun finishes it.
     """
     warehouse = Warehouse(spark, output, database)
     records = stage_workbooks(warehouse, workbooks_path, overwrite)
     airports = read_airport_codes(spark, airports_path) if airports_path else None
-    if reused := book_records(warehouse, records, ["file_id", "row_no"], airports, layout, overwrite):
+    staged = {STAGED_RECORDS.name: warehouse.csv_table(STAGED_RECORDS).build_id()}
+    if reused := book_records(warehouse, records, ["file_id", "row_no"], airports, layout, overwrite, staged):
         logger.warning("Reused the finished tables %s; overwrite rebuilds them", ", ".join(reused))
     return warehouse
 
@@ -72,36 +84,44 @@ def book_records(
     airports: DataFrame | None = None,
     layout: Layout = STANDARD_LAYOUT,
     overwrite: bool = False,
+    origin: Inputs | None = None,
 ) -> list[str]:
     """Run the stages that follow staging, and return the names of the tables that were reused.
 
-    `order_by` must identify a record. It sets the order of the booking ids.
+    `order_by` must identify a record. It sets the order of the booking ids. `origin` is the build of `records`.
     """
     read = warehouse.read
 
     def reservations() -> DataFrame:
         return match_flights(assign_seats(allocate(read(PASSENGERS), layout), layout), read(FLIGHTS))
 
+    def seats() -> DataFrame:
+        return flag_reserved(full_cabins(read(FLIGHTS), layout), read(RESERVATIONS), all_distinct=True)
+
     # Seats come after reservations, so that the largest table is written once, with its final flags.
     stages = {
-        **({} if airports is None else {AIRPORTS: lambda: airports}),
-        PASSENGERS: lambda: number_bookings(materialize(records), order_by),
-        FLIGHTS: lambda: derive_flights(read(PASSENGERS), layout),
-        RESERVATIONS: reservations,
-        SEATS: lambda: flag_reserved(full_cabins(read(FLIGHTS), layout), read(RESERVATIONS), all_distinct=True),
-        CHECKINS: lambda: sample_checkins(read(RESERVATIONS), read(FLIGHTS)),
+        **({} if airports is None else {AIRPORTS: (lambda: airports, [])}),
+        PASSENGERS: (lambda: number_bookings(materialize(records), order_by), []),
+        FLIGHTS: (lambda: derive_flights(read(PASSENGERS), layout), [PASSENGERS]),
+        RESERVATIONS: (reservations, [PASSENGERS, FLIGHTS]),
+        SEATS: (seats, [FLIGHTS, RESERVATIONS]),
+        CHECKINS: (lambda: sample_checkins(read(RESERVATIONS), read(FLIGHTS)), [RESERVATIONS, FLIGHTS]),
     }
-    reused = []
-    for spec, build in stages.items():
-        if warehouse.table(spec).ensure(build, overwrite):
+    reused, builds = [], {}
+    for spec, (build, sources) in stages.items():
+        table = warehouse.table(spec)
+        if table.ensure(build, overwrite, {source.name: builds[source] for source in sources} or origin):
             reused.append(spec.name)
+        builds[spec] = table.build_id()
     return reused
 
 
 def build_inventory(warehouse: Warehouse, bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) -> None:
     """Store the flights that `bookings` name and an empty aircraft for each, unless they are stored already."""
-    warehouse.table(FLIGHTS).ensure(lambda: derive_flights(bookings, layout))
-    warehouse.table(SEATS).ensure(lambda: full_cabins(warehouse.read(FLIGHTS), layout))
+    flights = warehouse.table(FLIGHTS)
+    flights.ensure(lambda: derive_flights(bookings, layout))
+    inputs = {FLIGHTS.name: flights.build_id()}
+    warehouse.table(SEATS).ensure(lambda: full_cabins(flights.read(), layout), inputs=inputs)
 
 
 def flight_totals(warehouse: Warehouse) -> DataFrame:

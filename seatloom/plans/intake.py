@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatloom.operators.inventory import booked_flights, match_flights, number_flights
 from seatloom.operators.records import coercions, has_content, number_bookings, type_records, with_problems
 from seatloom.operators.relational import lookup, union_all
-from seatloom.plans.table_changes import append_missing, highest_key, insert_rows
+from seatloom.plans.table_changes import append_missing, highest_key, insert_rows, stored_rows
 from seatloom.schema import (
     AIRPORTS,
     BOOKED_FLIGHT,
@@ -126,7 +126,7 @@ def append_delivery(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     delivered.append(number_bookings(unseen, ["record_id"], after=_last_booking_id(warehouse)))
 
     bookings = materialize(type_records(records).join(delivered.read(), "record_id"))
-    passengers.append(bookings.join(passengers.read(), "passenger_id", "left_anti"))
+    passengers.append(bookings.join(stored_rows(passengers, bookings, ["passenger_id"]), "passenger_id", "left_anti"))
     added = add_missing_flights(warehouse, bookings).select("flight_id", F.lit(True).alias("added"))
     routes = bookings.select("record_id", "passenger_id", *BOOKED_FLIGHT)
     matched = match_flights(routes, warehouse.read(FLIGHTS), "left")

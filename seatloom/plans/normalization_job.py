@@ -1,8 +1,10 @@
 """The normalization job: operational tables, one wide export, four CSV folders, four keyed tables.
 
-Every output is skipped if it is finished and has rows, so a job that broke off is simply run again.
+Every output notes the versions of the stored tables that it was made from, and is skipped if it is finished and they
+are still the same. So a job that broke off, or whose tables have changed, is simply run again.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,14 @@ from seatloom.schema import (
     SEATS,
     TableSpec,
 )
-from seatloom.scratch import materialize
+from seatloom.scratch import materialize, materialize_observing, observing
 from seatloom.session import map_concurrently
+from seatloom.sources.builds import Inputs
 from seatloom.sources.datasets import load_all
 from seatloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 SOURCE_TABLES = (SEATS, FLIGHTS, RESERVATIONS, PASSENGERS)
 
 
@@ -44,54 +49,79 @@ def run_normalization_job(
     `normal_forms`. With `overwrite`, finished outputs are rebuilt too.
     """
     warehouse = Warehouse(spark, output, database)
-    export = export_wide_table(warehouse, load_all(spark, tables_dir, *SOURCE_TABLES), overwrite)
-    outputs = [kind(spec) for spec in NORMALIZED_TABLES for kind in (warehouse.csv_table, warehouse.table)]
-    if overwrite or not all(table.is_filled() for table in outputs):
+    source = Warehouse(spark, tables_dir)
+    versions = {spec.name: source.table(spec).content_id() for spec in SOURCE_TABLES}
+    wide = export_wide_table(warehouse, load_all(spark, tables_dir, *SOURCE_TABLES), overwrite, versions)
+    origin = {SEAT_EXPORT.name: warehouse.csv_table(SEAT_EXPORT).build_id()}
+    if not all(warehouse.csv_table(spec).is_current(origin) for spec in NORMALIZED_TABLES):
         # The export has no repeated rows. Its Parquet copy spares five scans from parsing all of the CSV.
-        wide = materialize(spread(export))
+        wide, seen = materialize_observing(spread(wide), n_rows=F.count("*"))
         checks, forms = validate_with_normal_forms(wide, DECLARED_KEY, DECLARED_DEPENDENCIES)
-        reports = {"export_columns": describe_columns(wide), "dependency_checks": checks, "normal_forms": forms}
-        warehouse.store_all(reports)
-        split_export(warehouse, wide, overwrite=overwrite)
-    load_split(warehouse, overwrite)
+        columns = describe_columns(wide, seen["n_rows"])
+        warehouse.store_all({"export_columns": columns, "dependency_checks": checks, "normal_forms": forms})
+        split_export(warehouse, wide, origin=origin)
+    load_split(warehouse)
     return warehouse
 
 
-def export_wide_table(warehouse: Warehouse, tables: Mapping[str, DataFrame], overwrite: bool = False) -> DataFrame:
-    """Export the wide table as CSV, unless that was done, and return it as read back."""
+def export_wide_table(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], overwrite: bool = False, versions: Inputs | None = None
+) -> DataFrame:
+    """Export the wide table as CSV, unless that was done for these `versions` of `tables`; returns it as read back."""
     export = warehouse.csv_table(SEAT_EXPORT)
-    export.ensure(lambda: denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), overwrite)
+    export.ensure(lambda: denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), overwrite, versions)
     return export.read()
 
 
+def bucket_by_place(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`tables` with seats and reservations stored in the same buckets, so that no export has to shuffle to pair them.
+
+    Buckets go by flight, class and label together, which spreads even a flight that holds a third of the rows.
+    """
+    return {**tables, **warehouse.store_bucketed({spec: tables[spec.name] for spec in (SEATS, RESERVATIONS)}, PLACE)}
+
+
 def split_export(
-    warehouse: Warehouse, wide: DataFrame, specs: Sequence[TableSpec] = NORMALIZED_TABLES, overwrite: bool = False
+    warehouse: Warehouse, wide: DataFrame, specs: Sequence[TableSpec] = NORMALIZED_TABLES, origin: Inputs | None = None
 ) -> dict[str, bool]:
-    """Write the CSV folder of each normalized table. Returns per table whether its folder was reused."""
+    """Write the CSV folder of each normalized table. Returns per table whether its folder was reused.
+
+    A finished folder from the same `origin` is reused even if it holds only a header.
+    """
 
     def write(spec: TableSpec) -> tuple[str, bool]:
-        return spec.name, warehouse.csv_table(spec).ensure(lambda: normalized_rows(wide, spec), overwrite)
+        folder = warehouse.csv_table(spec)
+        return spec.name, folder.ensure(lambda: normalized_rows(wide, spec), inputs=origin, keep_empty=True)
 
     return dict(map_concurrently(warehouse.spark, write, specs))
 
 
-def load_split(warehouse: Warehouse, overwrite: bool = False) -> dict[str, bool]:
+def load_split(warehouse: Warehouse) -> dict[str, bool]:
     """Load each normalized table from its CSV folder, keeping the smallest row of a key that has several.
 
-    Returns per table whether the load was skipped.
+    Text that is too long for its column is cut. Returns per table whether the load was skipped.
     """
 
     def load(spec: TableSpec) -> tuple[str, bool]:
-        records, table = warehouse.csv_table(spec).read(), warehouse.table(spec)
-        return spec.name, table.ensure(lambda: first_per_key(records, [spec.key], spec.columns), overwrite)
+        folder = warehouse.csv_table(spec)
+        rows = _as_loaded(first_per_key(folder.read(), [spec.key], spec.columns), spec)
+        rows, seen = observing(rows, n_rows=F.count("*"))
+        skipped = warehouse.table(spec).ensure(lambda: rows, inputs={spec.name: folder.build_id()})
+        if not skipped:
+            logger.info("%s: %d rows loaded", spec.name, seen.get["n_rows"])
+        return spec.name, skipped
 
     return dict(map_concurrently(warehouse.spark, load, NORMALIZED_TABLES))
 
 
 def store_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Store the four normalized tables straight from the operational `tables`, without CSV exports or reports."""
+    """Store the four normalized tables in partitions, straight from the operational `tables`, without any CSV."""
     wide = materialize(_as_loaded(denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), SEAT_EXPORT))
-    warehouse.store_all({spec.name: normalized_rows(wide, spec) for spec in NORMALIZED_TABLES})
+
+    def store(spec: TableSpec) -> None:
+        warehouse.store_partitioned(spec, normalized_rows(wide, spec))
+
+    map_concurrently(warehouse.spark, store, NORMALIZED_TABLES)
 
 
 def refresh_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
@@ -109,9 +139,11 @@ def refresh_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame], ch
 
     def refresh(spec: TableSpec) -> DataFrame:
         table, new = warehouse.table(spec), held if spec == RESERVATIONS_NORM else people
-        old = lookup(table.read(), latest.select("passenger_id"), ["passenger_id"], "left_semi")
+        changed = latest.select("passenger_id")
+        old = lookup(table.read_near(changed), changed, ["passenger_id"], "left_semi")
+        differences = apply_differences(table, old, new)
         named = F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key")
-        return apply_differences(table, old, new).select(*named, "*")
+        return differences.withColumn("row", F.coalesce("new", "old")).select(*named, "action", "row.*")
 
     return union_all(map_concurrently(warehouse.spark, refresh, [RESERVATIONS_NORM, PASSENGERS_NORM]))
 

@@ -1,7 +1,7 @@
 """Ad-hoc Spark SQL over stored tables, including the changes that Parquet tables refuse.
 
-Spark parses and evaluates every query, condition and value. This module only finds where the clauses of an
-INSERT, UPDATE or DELETE begin, and hands them to the matching operation of `table_changes`.
+Spark parses every statement and evaluates it in ANSI mode. The table, the assignments and the condition of a change
+are taken from Spark's parse tree, and handed to the matching operation of `table_changes`.
 """
 
 import logging
@@ -9,18 +9,19 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatloom.functions.columns import quoted
 from seatloom.operators.profiling import content_sizes
-from seatloom.plans.table_changes import delete_rows, insert_rows, update_rows
+from seatloom.plans.table_changes import View, as_stored, delete_rows, insert_rows, update_rows
 from seatloom.schema import TableSpec
 from seatloom.scratch import materialize, scratch_path
-from seatloom.session import changed_settings, fork_session, small_frame
+from seatloom.session import fork_session, small_frame
 from seatloom.sources.tables import Table
 from seatloom.sources.warehouse import Warehouse
 
@@ -28,14 +29,11 @@ logger = logging.getLogger(__name__)
 
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
-_COMPARED_WITH_BIT = r"`?\b(?P<column>\w+)`?\s*(?:==?|<=?>|!=)\s*[01](?![\w.])"
-_WHERE = r"(?:\bWHERE\b(?P<where>.+))?"
-_CHANGES = {
-    "insert": r"INSERT\s+INTO\s+(?P<table>\w+)(?P<rows>\W.*)",
-    "update": rf"UPDATE\s+(?P<table>\w+)\s+SET\b(?P<assignments>.+?){_WHERE}",
-    "delete": rf"DELETE\s+FROM\s+(?P<table>\w+)\s*{_WHERE}",
-}
-_SPELLED_TYPES = {"date", "timestamp", "timestamp_ntz", "boolean"}
+# The types in which offered values are taken in. Spark would refuse '2025-06-01' as a date and 0 as a flag, and would
+# cut the fraction off a number without a word.
+_OFFERED_TYPES = dict.fromkeys(["date", "timestamp", "timestamp_ntz", "boolean"], "string")
+_OFFERED_TYPES |= dict.fromkeys(["tinyint", "smallint", "int", "bigint"], "decimal(38,18)")
+_CHANGES = {"InsertIntoStatement", "UpdateTable", "DeleteFromTable"}
 _READS = {"select", "with", "values", "table", "from", "show", "describe", "explain"}
 
 
@@ -44,7 +42,7 @@ class Outcome:
     """What one statement did.
 
     `n_rows` counts the rows returned or changed, and `table_rows` those of the statement's table afterwards.
-    A read has its result in `rows`. A failed statement has only its `error`.
+    A read has its result in `rows`, and a change names its `table`. A failed statement has an `error` and no counts.
     """
 
     kind: str
@@ -52,6 +50,7 @@ class Outcome:
     table_rows: int | None = None
     rows: DataFrame | None = None
     error: str | None = None
+    table: str | None = None
 
 
 def ask(spark: SparkSession, question: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,32 +62,22 @@ def ask(spark: SparkSession, question: str, tables: Mapping[str, DataFrame]) ->
 
 def split_script(script: str) -> list[str]:
     """The statements of a script, which are separated by semicolons."""
-    return [statement for statement in _split(_without_comments(script), ";") if statement]
+    statements = re.findall(f"(?:{_QUOTED}|[^;])+", _without_comments(script), re.DOTALL)
+    return [statement for statement in map(str.strip, statements) if statement]
 
 
 def run_statements(warehouse: Warehouse, specs: Sequence[TableSpec], statements: Iterable[str]) -> list[Outcome]:
     """Run `statements` in order on the tables `specs`, storing each change before the next statement starts.
 
-    A statement that fails is logged, changes nothing and stops nothing. Keys are enforced, references are not.
+    A statement that fails is logged, changes nothing and stops nothing. Keys are enforced, references are not. A
+    statement may treat boolean columns as booleans or as the numbers 0 and 1, but not as both.
     """
     # Its own session keeps the views from hiding, or being hidden by, the caller's.
     private = Warehouse(fork_session(warehouse.spark), warehouse.root, warehouse.database)
     private.spark.conf.set("spark.sql.ansi.enabled", "true")
     private.spark.conf.set("spark.sql.storeAssignmentPolicy", "ANSI")
     tables = {spec.name.lower(): private.table(spec) for spec in specs}
-    outcomes = []
-    for statement in map(_without_comments, statements):
-        first_word = re.match(r"[\s(]*(\w*)", statement)[1].lower()
-        kind = "select" if first_word in _READS else first_word
-        for name, table in tables.items():
-            # A projection, unlike a bare file scan, cannot be written to behind the table's back.
-            table.read().select("*").createOrReplaceTempView(name)
-        try:
-            outcomes.append(_execute(private.spark, tables, kind, statement))
-        except (PySparkException, Py4JJavaError, ValueError) as error:
-            message = _first_line(error)
-            logger.warning("Statement %.60r failed: %s", statement, message)
-            outcomes.append(Outcome(kind, error=message))
+    outcomes = [_run(private.spark, tables, _without_comments(statement)) for statement in statements]
     for table in tables.values():
         if table.catalog_name and warehouse.spark.catalog.tableExists(table.catalog_name):
             warehouse.spark.catalog.refreshTable(table.catalog_name)
@@ -104,7 +93,7 @@ def audit_changes(warehouse: Warehouse, specs: Sequence[TableSpec], statements:
     by_name, report = {spec.name.lower(): spec for spec in specs}, []
     for number, statement in enumerate(statements, 1):
         (outcome,) = run_statements(warehouse, specs, [statement])
-        spec = by_name.get(_clauses(outcome.kind, _without_comments(statement)).get("table"))
+        spec = by_name.get(outcome.table)
         sizes = content_sizes(warehouse.read(spec)).first() if spec else (None, None, None)
         report.append((number, "error" if outcome.error else "ok", outcome.n_rows, *sizes))
     counts = ", ".join(f"{name} bigint" for name in ("n_rows", "table_rows", "n_nulls", "text_length"))
@@ -123,32 +112,36 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
     )
 
 
-def _execute(spark: SparkSession, tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
-    """Run one statement. People write `is_reserved = 1`, which Spark refuses in ANSI mode.
+def flags_as_numbers(rows: DataFrame) -> DataFrame:
+    """The View in which boolean columns are 0 and 1, for statements such as `... WHERE is_reserved = 1`."""
+    flags = (name for name, sql_type in rows.dtypes if sql_type == "boolean")
+    return rows.withColumns({name: F.col(quoted(name)).cast("tinyint") for name in flags})
 
-    A read is then tried in lenient mode. A change never is, because bad casts and overflows would be stored.
-    """
-    run = partial(_read, spark, tables) if kind == "select" else partial(_change, tables, kind)
-    try:
-        return run(statement)
-    except AnalysisException as error:
-        if error.getCondition() != "DATATYPE_MISMATCH.BINARY_OP_DIFF_TYPES":
-            raise
-    if kind != "select":
-        return run(_with_flag_literals(statement, tables.values()))
-    with changed_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        return run(statement)
 
+def _run(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> Outcome:
+    first_word, change = re.match(r"[\s(]*(\w*)", statement)[1].lower(), None
+    kind = "select" if first_word in _READS else first_word
 
-def _with_flag_literals(statement: str, tables: Iterable[Table]) -> str:
-    """`statement` with true and false in place of the 1 and 0 that boolean columns are compared with."""
-    flags = {field.name.lower() for table in tables for field in table.spec.fields if field.type == "boolean"}
-
-    def spelt(found: re.Match) -> str:
-        is_flag = (found["column"] or "").lower() in flags
-        return f"{found[0][:-1]} {found[0].endswith('1')}" if is_flag else found[0]
+    def attempt(view: View) -> Outcome:
+        for name, table in tables.items():
+            # A projection, unlike a bare file scan, cannot be written to behind the table's back.
+            view(table.read()).select("*").createOrReplaceTempView(name)
+        if change is None:
+            return _read(spark, tables, statement)
+        return Outcome(kind, change.apply(view).count(), change.table.read().count(), table=change.name)
 
-    return re.sub(f"{_COMPARED_WITH_BIT}|{_QUOTED}", spelt, statement, flags=re.DOTALL)
+    try:
+        change = None if kind == "select" else _Change(spark, tables, statement)
+        try:
+            return attempt(as_stored)
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith("DATATYPE_MISMATCH"):
+                raise
+        return attempt(flags_as_numbers)
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        message = _first_line(error)
+        logger.warning("Statement %.60r failed: %s", statement, message)
+        return Outcome(kind, error=message, table=change and change.name)
 
 
 def _read(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> Outcome:
@@ -162,52 +155,62 @@ def _read(spark: SparkSession, tables: Mapping[str, Table], statement: str) -> O
     return Outcome("select", saved.count(), source and source.read().count(), rows)
 
 
-def _clauses(kind: str, statement: str) -> dict[str, str]:
-    """The parts of a change by name, with its table in lower case; none if the statement is no change."""
-    match = kind in _CHANGES and re.fullmatch(_CHANGES[kind], _outline(statement), re.IGNORECASE | re.DOTALL)
-    if not match:
-        return {}
-    clauses = {name: statement[slice(*match.span(name))] for name, found in match.groupdict().items() if found}
-    return clauses | {"table": clauses["table"].strip("`").lower()}
-
-
-def _change(tables: Mapping[str, Table], kind: str, statement: str) -> Outcome:
-    clauses = _clauses(kind, statement)
-    if not clauses:
-        raise ValueError("Expected a query, or an INSERT INTO, UPDATE or DELETE FROM on one table")
-    table = tables.get(clauses["table"])
-    if table is None:
-        raise ValueError(f"No such table: {clauses['table']}")
-
-    # In parentheses, a stray word after an expression is an error rather than an alias.
-    where = f"({clauses.get('where', 'true')})"
-    if kind == "insert":
-        changed = insert_rows(table, _offered_rows(table, clauses["rows"]))
-    elif kind == "update":
-        pairs = (assignment.partition("=") for assignment in _split(clauses["assignments"], ","))
+class _Change:
+    """An INSERT INTO, UPDATE or DELETE FROM on one of `tables`, as Spark parses it."""
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, Table], statement: str):
+        self._statement, self._tree = statement, _parse(spark, statement)
+        kind = self._tree.nodeName()
+        # An alias is refused because Spark would take the last word of `DELETE FROM seats WHERE` for one.
+        is_plain = kind in _CHANGES and self._tree.table().nodeName() == "UnresolvedRelation"
+        if not is_plain or kind == "InsertIntoStatement" and self._tree.overwrite():
+            raise ValueError("Expected a query, or an INSERT INTO, UPDATE or DELETE FROM on one table")
+        self.name = self._tree.table().name().lower()
+        if self.name not in tables:
+            raise ValueError(f"No such table: {self.name}")
+        self.table = tables[self.name]
+
+    def apply(self, view: View) -> DataFrame:
+        """Store the change, and return a row for each one that it inserts, matches or deletes."""
+        tree, table = self._tree, self.table
+        if tree.nodeName() == "InsertIntoStatement":
+            return insert_rows(table, self._offered_rows())
+        if tree.nodeName() == "DeleteFromTable":
+            return delete_rows(table, self._column(tree.condition()), view=view).deleted
         spelling = {name.lower(): name for name in table.spec.columns}
-        assignments = {spelling.get(name.strip().strip("`").lower(), name): f"({value})" for name, _, value in pairs}
-        changed = update_rows(table, assignments, where)
-    else:
-        changed = delete_rows(table, where).deleted
-    return Outcome(kind, changed.count(), table.read().count())
-
+        pairs = (tree.assignments().apply(index) for index in range(tree.assignments().size()))
+        named = ((pair.key().nameParts().mkString("."), self._column(pair.value())) for pair in pairs)
+        assignments = {spelling.get(name.lower(), name): value for name, value in named}
+        where = self._column(tree.condition().get()) if tree.condition().isDefined() else "true"
+        return update_rows(table, assignments, where, view)
+
+    def _column(self, expression: JavaObject) -> Column:
+        return Column(self.table.spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(expression))
+
+    def _offered_rows(self) -> DataFrame:
+        """Let Spark run the insert on an empty twin of the table, which applies the column list and the defaults."""
+        spark, spec, named_at = self.table.spark, self.table.spec, self._tree.table().origin()
+        columns = tuple(replace(field, type=_OFFERED_TYPES.get(field.type, field.type)) for field in spec.fields)
+        name = f"insert_{uuid.uuid4().hex}"
+        twin = Table(spark, scratch_path(spark, "insert"), TableSpec(spec.name, columns), catalog_name=name)
+        twin.replace(twin.read())
+        start, end = named_at.startIndex().get(), named_at.stopIndex().get() + 1
+        try:
+            spark.sql(f"{self._statement[:start]} {name} {self._statement[end:]}")
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+        return twin.read()
 
-def _offered_rows(table: Table, rows_clause: str) -> DataFrame:
-    """Let Spark run the insert on an empty twin of `table`, which applies the column list and the defaults.
 
-    The twin keeps dates and flags as text, because Spark would refuse '2025-06-01' or 0 for them.
-    """
-    spark = table.spark
-    columns = (replace(field, type="string") if field.type in _SPELLED_TYPES else field for field in table.spec.fields)
-    spec = TableSpec(table.spec.name, tuple(columns))
-    twin = Table(spark, scratch_path(spark, "insert"), spec, catalog_name=f"insert_{uuid.uuid4().hex}")
-    twin.replace(twin.read())
+def _parse(spark: SparkSession, statement: str) -> JavaObject:
+    """Casts and arithmetic take their ANSI mode from the session that is active while they are parsed."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    active = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
     try:
-        spark.sql(f"INSERT INTO {twin.catalog_name} {rows_clause}")
+        return spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
     finally:
-        spark.sql(f"DROP TABLE {twin.catalog_name}")
-    return twin.read()
+        sessions.setActiveSession(active.get() if active.isDefined() else None)
 
 
 def _first_line(error: Exception) -> str:
@@ -220,16 +223,3 @@ def _first_line(error: Exception) -> str:
 
 def _without_comments(text: str) -> str:
     return re.sub(f"({_QUOTED})|{_COMMENT}", lambda found: found[1] or " ", text, flags=re.DOTALL).strip(" \t\r\n;")
-
-
-def _outline(text: str) -> str:
-    """`text` at the same length, with everything in quotes or parentheses blanked out."""
-    text, n_found = re.sub(_QUOTED, lambda found: "_" * len(found[0]), text, flags=re.DOTALL), 1
-    while n_found:
-        text, n_found = re.subn(r"\([^()]*\)", lambda found: "#" * len(found[0]), text)
-    return text
-
-
-def _split(text: str, separator: str) -> list[str]:
-    pieces = re.finditer(f"[^{separator}]+", _outline(text))
-    return [text[slice(*piece.span())].strip() for piece in pieces]

@@ -1,22 +1,29 @@
 """Insert, update and delete for any stored table, with the guarantees of a primary key.
 
-Inserts only add files. Updates and deletes write a new version, so one that fails changes nothing. Conditions
-and values are columns or SQL expressions, and a condition that is null counts as false. A value that is too
-long for its column, or that the column's type cannot hold, fails the whole insert or update in any session.
+Inserts only add files. Updates and deletes write anew the partitions that they touch, so one that fails changes
+nothing. Conditions and values are columns or SQL expressions, and a condition that is null counts as false. They are
+evaluated in ANSI mode in any session, and a value that its column cannot hold exactly fails the whole change.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from seatloom.functions.columns import is_true, quoted
-from seatloom.operators.relational import first_per_key, require_columns, union_all
+from seatloom.operators.relational import first_per_key, require_columns, rows_with_keys, union_all
 from seatloom.schema import Field
 from seatloom.scratch import materialize
+from seatloom.session import with_settings
 from seatloom.sources.tables import Table, conform
 
+type View = Callable[[DataFrame], DataFrame]
+
+_STRICT = {"spark.sql.ansi.enabled": "true"}
+_APPROXIMATE_TYPES = ("float", "double")
+
 
 class KeyViolation(ValueError):
     """A change was refused as a whole because it would leave a key null or repeated."""
@@ -30,11 +37,22 @@ class Deletion:
     protected: DataFrame
 
 
+def as_stored(rows: DataFrame) -> DataFrame:
+    """The View in which conditions and values see every column with its stored type."""
+    return rows
+
+
 def highest_key(table: Table) -> int:
     """The id after which new rows are numbered: the highest one stored, or 0."""
     return table.read().agg(F.max(table.spec.key)).collect()[0][0] or 0
 
 
+def stored_rows(table: Table, keys: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The stored rows, or just their `columns`, whose key is in `keys`. What is shuffled follows the size of `keys`."""
+    keys = keys.select(table.spec.key)
+    return rows_with_keys(table.read_near(keys).select(*map(quoted, columns or table.spec.columns)), keys)
+
+
 def append_missing(table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose key is new, skip the others, and return those appended.
 
@@ -42,76 +60,97 @@ def append_missing(table: Table, rows: DataFrame, order_by: Sequence[str] = ())
     """
     key = table.spec.key
     offered = first_per_key(rows.where(F.isnotnull(key)), [key], order_by or rows.columns)
-    new = materialize(conform(offered, table.spec).join(table.read(), key, "left_anti"))
+    offered = materialize(conform(offered, table.spec))
+    new = offered.join(stored_rows(table, offered, [key]), key, "left_anti")
     table.append(new)
     return new
 
 
 def insert_rows(table: Table, rows: DataFrame) -> DataFrame:
     """Append all of `rows` and return them as stored, or raise KeyViolation and append none."""
-    stored, key = table.read(), table.spec.key
-    require_columns(stored, rows.columns)
-    given = (field for field in table.spec.fields if field.name in rows.columns)
-    checked = rows.withColumns({field.name: _strictly(F.col(quoted(field.name)), field) for field in given})
-    new = materialize(conform(checked, table.spec))
-    _require_key(table, new.select(key).union(stored.select(key).join(new, key, "left_semi")))
+    rows, key = with_settings(rows, _STRICT), table.spec.key
+    new = materialize(conform(_assigned(table, rows, {name: F.col(quoted(name)) for name in rows.columns}), table.spec))
+    _require_key(table, new.select(key).union(stored_rows(table, new, [key])))
     table.append(new)
     return new
 
 
-def update_rows(table: Table, assignments: Mapping[str, Column | str], where: Column | str = "true") -> DataFrame:
+def update_rows(
+    table: Table, assignments: Mapping[str, Column | str], where: Column | str = "true", view: View = as_stored
+) -> DataFrame:
     """Set columns in the rows that meet `where`, and return those rows' former keys.
 
-    All assignments see the row as it was.
+    All assignments see the row as it was, and as `view` shows it.
     """
-    stored, chosen = table.read().alias(table.spec.name), is_true(where)
-    require_columns(stored, assignments)
-    fields = {field.name: field for field in table.spec.fields}
+    chosen, key = is_true(where), table.spec.key
+    before = _shown(table, table.read(), view).where(chosen)
+    after = _assigned(table, before, assignments)
+    if key in assignments:
+        staying = stored_rows(table, after, [key]).join(before.select(key), key, "left_anti")
+        _require_key(table, after.select(key).union(staying))
 
-    def assigned(name: str, value: Column | str) -> Column:
-        value = F.expr(value) if isinstance(value, str) else value
-        return F.when(chosen, _strictly(value, fields[name])).otherwise(F.col(quoted(name)))
+    def change(rows: DataFrame) -> DataFrame:
+        return _assigned(table, _shown(table, rows, view), assignments, chosen)
 
-    updated = stored.withColumns({name: assigned(name, value) for name, value in assignments.items()})
-    if table.spec.key in assignments:
-        _require_key(table, updated)
-    table.replace(updated)
-    return stored.where(chosen).select(table.spec.key)
+    table.rewrite(conform(before, table.spec).union(conform(after, table.spec)), change)
+    return before.select(key)
 
 
-def delete_rows(table: Table, where: Column | str = "true", referenced_by: Sequence[DataFrame] = ()) -> Deletion:
+def delete_rows(
+    table: Table, where: Column | str = "true", referenced_by: Sequence[DataFrame] = (), view: View = as_stored
+) -> Deletion:
     """Remove the rows that meet `where`, except those whose key occurs in a table of `referenced_by`."""
-    stored, chosen, key = table.read().alias(table.spec.name), is_true(where), table.spec.key
-    doomed = stored.where(chosen)
+    chosen, key = is_true(where), table.spec.key
+    doomed = _shown(table, table.read(), view).where(chosen)
     protected = doomed.limit(0)
     if referenced_by:
-        references = union_all(child.select(key) for child in referenced_by).distinct()
-        protected = materialize(doomed.join(references, key))
-    table.replace(stored.where(~chosen).unionByName(protected))
-    return Deletion(doomed.select(key).join(protected, key, "left_anti"), protected.select(key))
+        references = union_all(rows_with_keys(child.select(key), doomed.select(key), True) for child in referenced_by)
+        protected = materialize(doomed.join(references, key, "left_semi"))
+    deleted = doomed.join(protected, key, "left_anti")
+    table.rewrite(deleted, lambda rows: _shown(table, rows, view).where(~chosen).unionByName(protected))
+    return Deletion(deleted.select(key), protected.select(key))
 
 
 def apply_differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Make `new` stand where the table holds its rows `old`, and return the rows that this changes.
+    """Make `new` stand where the table holds its rows `old`, and return the keys that this changes.
 
-    Each has its `action` (insert, update or delete) and its new values, or its old ones if it is deleted. The table
-    is written only if there are any.
+    Each has its `action` (insert, update or delete) and its `old` and `new` row, of which one may be null. Only
+    partitions in which a row really differs are written.
     """
     key = table.spec.key
-    before, after = (rows.select(key, F.struct(*table.spec.columns)) for rows in (old, new))
+    before, after = (conform(rows, table.spec).select(key, F.struct("*")) for rows in (old, new))
     pairs = before.toDF(key, "old").join(after.toDF(key, "new"), key, "full").where("NOT (old <=> new)")
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("action")
-    differences = materialize(pairs.select(action, F.coalesce("new", "old").alias("row")).select("action", "row.*"))
-    if not differences.isEmpty():
-        written = differences.where("action <> 'delete'").drop("action")
-        table.replace(table.read().join(differences, key, "left_anti").unionByName(written))
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    differences = materialize(pairs.withColumn("action", action))
+    written = differences.where("action <> 'delete'").select("new.*")
+    touched = differences.select(F.inline(F.array_compact(F.array("old", "new"))))
+    table.rewrite(touched, lambda rows: rows.join(differences, key, "left_anti").unionByName(written))
     return differences
 
 
-def _strictly(value: Column, field: Field) -> Column:
-    """`value` in the column's type. It raises where it does not fit, whether or not the session is in ANSI mode."""
-    typed = value.try_cast(field.type)
+def _shown(table: Table, rows: DataFrame, view: View) -> DataFrame:
+    return view(with_settings(rows, _STRICT)).alias(table.spec.name)
+
+
+def _assigned(
+    table: Table, rows: DataFrame, assignments: Mapping[str, Column | str], only: Column | None = None
+) -> DataFrame:
+    require_columns(table.spec, assignments)
+
+    def column(field: Field) -> Column:
+        value = assignments[field.name]
+        value = _strictly(rows, F.expr(value) if isinstance(value, str) else value, field)
+        return value if only is None else F.when(only, value).otherwise(F.col(quoted(field.name)).cast(field.type))
+
+    return rows.withColumns({field.name: column(field) for field in table.spec.fields if field.name in assignments})
+
+
+def _strictly(rows: DataFrame, value: Column, field: Field) -> Column:
+    """`value` in the column's type. It raises if it is too long, cannot be converted, or is a number that changes."""
+    typed, own_type = value.try_cast(field.type), rows.select(value).schema[0].dataType
     fits = typed.isNotNull() if field.length is None else F.length(typed) <= field.length
+    if isinstance(own_type, NumericType) and field.type not in _APPROXIMATE_TYPES:
+        fits &= typed.try_cast(own_type) == value
     limit = field.type if field.length is None else f"text of up to {field.length} characters"
     message = F.concat(F.lit(f"{field.name} takes {limit}, not: "), value.cast("string"))
     return F.when(value.isNull() | fits, typed).otherwise(F.raise_error(message))

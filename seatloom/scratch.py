@@ -41,12 +41,12 @@ def scratch_database() -> str:
     return f"seatloom_{_RUN_ID}_{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and continue from a written copy.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and continue from a written copy, in the session `spark` or their own.
 
     Unlike a cache, the copy cuts the lineage, prunes columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

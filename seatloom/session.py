@@ -1,5 +1,6 @@
 """Spark session settings, and small helpers for working with a session."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -48,6 +49,21 @@ def fork_session(spark: SparkSession) -> SparkSession:
     return fork
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """`rows` in a copy of their session that has these SQL settings, so that other threads do not notice them."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(name) == value for name, value in settings.items()):
+        return rows
+    copy, name = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), f"rows_{uuid.uuid4().hex}"
+    for setting in settings.items():
+        copy.conf.set(*setting)
+    rows.createGlobalTempView(name)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the session for the length of a `with` block."""

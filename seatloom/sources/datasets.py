@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatloom.schema import TableSpec
+from seatloom.session import map_concurrently
 from seatloom.sources.folders import WATCH_OPTIONS
 from seatloom.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 
 def working_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
-    """A temporary warehouse with copies of some input tables, for jobs that change them."""
+    """A temporary warehouse with partitioned copies of some input tables, for jobs that change them."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.store_all(load_all(spark, data_dir, *specs))
+    map_concurrently(spark, lambda spec: warehouse.store_partitioned(spec, load(spark, data_dir, spec)), specs)
     return warehouse

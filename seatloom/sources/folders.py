@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # How streams watch a folder: subfolders included, a backlog taken in pieces, and no file skipped for its age.
@@ -10,7 +12,8 @@ class Folder:
     """A path on local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._to_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         path = self._to_path(path)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
@@ -23,11 +26,21 @@ class Folder:
     def contains(self, relative_path: str) -> bool:
         return self._fs.exists(self._to_path(self._path, relative_path))
 
-    def names(self) -> list[str]:
-        """The entries directly inside, sorted; none if the folder is missing."""
+    def names(self, pattern: str | None = None) -> list[str]:
+        """The entries directly inside, or those that match a glob, sorted; none if the folder is missing."""
         if not self._fs.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        only = [self._to_filter(pattern)] if pattern else []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path, *only))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._fs.open(self._to_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._fs.create(self._to_path(self._path, name))) as stream:
+            stream.write(text.encode())
 
     def create(self) -> None:
         self._fs.mkdirs(self._path)

@@ -8,17 +8,19 @@ from itself, and nothing is deleted unasked. One writer per table at a time is a
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from hashlib import sha256
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.functions.columns import quoted, sql_text
 from seatloom.schema import Field, TableSpec
 from seatloom.session import small_frame
+from seatloom.sources.builds import BuildLog, Inputs
 from seatloom.sources.folders import Folder
 
-_VERSION = re.compile(r"v([0-9]+)")
+_VERSION = re.compile(r"v([0-9]+)(?:-[a-z]+)?")
 _SINK_LOG = "_spark_metadata"
 # Only what this process wrote may be removed by it.
 _own_locations: set[str] = set()
@@ -58,6 +60,10 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*map(column, spec.fields))
 
 
+def _number(version: str) -> int:
+    return int(_VERSION.fullmatch(version)[1])
+
+
 class Table:
     """One stored table. With a `catalog_name`, Spark SQL finds its current version under that name."""
 
@@ -79,13 +85,22 @@ class Table:
 
     def location(self) -> str | None:
         """The folder of the newest finished version, if there is one."""
-        names = (f"v{number:06d}" for number in sorted(self._versions(), reverse=True))
-        finished = next((name for name in names if self._folder.contains(f"{name}/_SUCCESS")), None)
+        finished = next(filter(self._is_finished, reversed(self._versions())), None)
         return finished and f"{self._folder.uri}/{finished}"
 
     def next_location(self) -> str:
         """The folder that the next version will be written to."""
-        return f"{self._folder.uri}/v{max(self._versions(), default=0) + 1:06d}"
+        return f"{self._folder.uri}/v{max(map(_number, self._versions()), default=0) + 1:06d}"
+
+    def build_id(self) -> str | None:
+        """A text that changes whenever `ensure` builds the table anew, but not when its rows are edited."""
+        return self._builds().latest()
+
+    def content_id(self) -> str | None:
+        """A text that changes with every write to the table."""
+        location = self.location()
+        names = location and [location.rpartition("/")[2], *Folder(self.spark, location).names("[^_.]*")]
+        return names and f"{names[0]}-{sha256(repr((self.build_id(), names)).encode()).hexdigest()}"
 
     def stored_spec(self) -> TableSpec:
         """The columns of a finished table as its files have them."""
@@ -95,6 +110,10 @@ class Table:
         """Whether there is a finished version with at least one row."""
         return self.location() is not None and not self.read().isEmpty()
 
+    def is_current(self, inputs: Inputs) -> bool:
+        """Whether there is a finished version that was built from these `inputs`, and no rebuild has broken off."""
+        return self.location() is not None and self._builds().is_current(inputs)
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the result. A table never written is empty."""
         location = self.location()
@@ -104,6 +123,10 @@ class Table:
         rows = reader.schema(self.spec.ddl).load(location)
         return conform(rows, self.spec) if self._partition_by else rows
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that equal one of `keys` in its columns. A partitioned table leaves out what it can."""
+        return self.read()
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table, or change nothing if the write fails."""
         location = self.next_location()
@@ -111,6 +134,29 @@ class Table:
         self._note_written([location])
         self._register()
 
+    def replace_bucketed(self, rows: DataFrame, key: Sequence[str], n_buckets: int) -> DataFrame:
+        """`replace` with one sorted file per bucket of `key`, and return the rows as the catalog knows them.
+
+        Two tables stored with the same buckets join on `key` without a shuffle. Any later write drops the buckets.
+        """
+        if not self.catalog_name:
+            raise ValueError("Spark keeps buckets in its catalog, so the warehouse needs a database")
+        location, pending = self.next_location(), f"{self.catalog_name.removesuffix('`')}_{uuid.uuid4().hex}`"
+        writer = self._writer(conform(rows, self.spec).repartition(n_buckets, *key))
+        writer.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(pending, path=location)
+        self._note_written([location])
+        self._unregister()
+        self.spark.sql(f"ALTER TABLE {pending} RENAME TO {self.catalog_name}")
+        return self.spark.table(self.catalog_name)
+
+    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by their `change`: those in which a row of `touched` lies or would lie.
+
+        A plain table is one partition. If nothing is touched, nothing is written.
+        """
+        if not touched.isEmpty():
+            self.replace(change(self.read()))
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without rewriting the stored ones."""
         location = self.location()
@@ -120,20 +166,30 @@ class Table:
             self._write(rows, location, "append")
             self._register()
 
-    def ensure(self, build: Callable[[], DataFrame], overwrite: bool = False) -> bool:
-        """Store `build()` unless a finished version with rows exists. Returns whether that one was reused."""
-        reused = not overwrite and self.is_filled()
+    def ensure(
+        self,
+        build: Callable[[], DataFrame],
+        overwrite: bool = False,
+        inputs: Inputs | None = None,
+        keep_empty: bool = False,
+    ) -> bool:
+        """Store `build()` unless the table is finished, current and has rows. Returns whether it was reused.
+
+        `inputs` are the `build_id` or `content_id` of the stored tables that `build` reads; see `is_current`. With
+        `keep_empty` the table is reused even without rows.
+        """
+        reused = not overwrite and self.is_current(inputs or {}) and (keep_empty or self.is_filled())
         if reused:
             self._register()
         else:
-            self.replace(build())
+            with self._builds().building(inputs or {}):
+                self.replace(build())
         return reused
 
     def replaced_locations(self) -> list[str]:
         """The folders of earlier versions, which no new reader needs."""
-        current = self.location()
-        older = (number for number in sorted(self._versions()) if current and number < int(current.rsplit("/v")[-1]))
-        return [f"{self._folder.uri}/v{number:06d}" for number in older]
+        locations, current = [f"{self._folder.uri}/{version}" for version in self._versions()], self.location()
+        return locations[: locations.index(current)] if current else []
 
     def expire_replaced(self) -> list[str]:
         """Remove the `replaced_locations` that this process wrote, and return those that other runs left."""
@@ -144,38 +200,54 @@ class Table:
         _own_locations.difference_update(own)
         return [location for location in replaced if location not in own]
 
-    def create_statement(self) -> str:
+    def create_statements(self) -> list[str]:
         """The SQL that declares the current version to a catalog, as an external table with its defaults."""
-        columns = ", ".join(
+        location = sql_text(self.location())
+        return [f"CREATE TABLE {self._sql_name()} ({self._sql_columns()}) USING parquet LOCATION {location}"]
+
+    def _sql_name(self) -> str:
+        return self.catalog_name or quoted(self.spec.name)
+
+    def _sql_columns(self) -> str:
+        return ", ".join(
             f"{quoted(field.name)} {field.type}" + ("" if field.default is None else f" DEFAULT {field.default}")
             for field in self.spec.fields
         )
-        name = self.catalog_name or quoted(self.spec.name)
-        return f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_text(self.location())}"
 
     def _note_written(self, locations: Iterable[str]) -> None:
         _own_locations.update(locations)
 
-    def _versions(self) -> list[int]:
-        return [int(match[1]) for match in map(_VERSION.fullmatch, self._folder.names()) if match]
+    def _builds(self) -> BuildLog:
+        return BuildLog(Folder(self.spark, f"{self._folder.uri}/_builds"))
 
-    def _write(self, rows: DataFrame, location: str, mode: str) -> None:
+    def _versions(self) -> list[str]:
+        return sorted(filter(_VERSION.fullmatch, self._folder.names()), key=_number)
+
+    def _is_finished(self, version: str) -> bool:
+        return self._folder.contains(f"{version}/_SUCCESS")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         commit = {
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
             # Under the usual id 0, the commit would also adopt the files that a killed append left pending.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        writer = conform(rows, self.spec).write.options(**_FORMAT_OPTIONS[self._format], **commit)
-        writer.save(location, self._format, mode, self._partition_by or None)
+        return rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format], **commit)
 
-    def _register(self) -> None:
-        if not self.catalog_name:
-            return
+    def _write(self, rows: DataFrame, location: str, mode: str) -> None:
+        self._writer(conform(rows, self.spec)).save(location, mode=mode, partitionBy=self._partition_by or None)
+
+    def _unregister(self) -> None:
         if self.spark.catalog.tableExists(self.catalog_name):
             if self.spark.catalog.getTable(self.catalog_name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.catalog_name} is not an external table; dropping it could delete its data")
             self.spark.sql(f"DROP TABLE {self.catalog_name}")
-        self.spark.sql(self.create_statement())
+
+    def _register(self) -> None:
+        if self.catalog_name:
+            self._unregister()
+            for statement in self.create_statements():
+                self.spark.sql(statement)
 
 
 class StreamTable(Table):

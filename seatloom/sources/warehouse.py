@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seatloom.functions.columns import quoted, sql_text
 from seatloom.schema import NORMALIZED_TABLES, OPERATIONAL_TABLES, TableSpec
 from seatloom.scratch import scratch_database, scratch_path
 from seatloom.session import listing_per_core, map_concurrently, shuffle_partitions
+from seatloom.sources.change_logs import ChangeLog
 from seatloom.sources.folders import Folder
-from seatloom.sources.keyed_tables import KeyedTable
+from seatloom.sources.partitioned import PartitionedTable, Partitioning, bucket_count
 from seatloom.sources.tables import StreamTable, Table, spec_of
 
 
@@ -32,16 +33,13 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The Parquet table of that name, whether or not it has been written yet. A stream's table is read-only."""
-        path = f"{self.root}/{spec.name}"
-        folder = Folder(self.spark, path)
-        if kept := KeyedTable.find(self.spark, folder, spec.name) or StreamTable.find(self.spark, folder, spec.name):
-            return kept
-        catalog_name = self.database and f"{quoted(self.database)}.{quoted(spec.name)}"
-        return Table(self.spark, path, spec, catalog_name=catalog_name)
+        folder, plain = Folder(self.spark, f"{self.root}/{spec.name}"), self._plain_table(spec)
+        kept = ChangeLog.find(self.spark, folder, spec.name) or StreamTable.find(self.spark, folder, spec.name)
+        return kept or PartitionedTable.find(plain) or plain
 
-    def keyed_table(self, spec: TableSpec, key: Sequence[str], *part_by: Column) -> KeyedTable:
-        """The table of that name, for the streaming job that keeps it."""
-        return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec, key, part_by)
+    def change_log(self, spec: TableSpec, key: Sequence[str]) -> ChangeLog:
+        """The table of that name, for the streaming job that publishes it."""
+        return ChangeLog(self.spark, f"{self.root}/{spec.name}", spec, key)
 
     def csv_table(self, spec: TableSpec) -> Table:
         """The CSV folder of that name. It lies below `csv`, so a Parquet table may have the same name."""
@@ -76,6 +74,26 @@ class Warehouse:
         stored = map_concurrently(self.spark, lambda name: self.store(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def store_partitioned(self, spec: TableSpec, rows: DataFrame, by: Partitioning | None = None) -> Table:
+        """Replace the table by `rows` in partitions, which all later writes keep.
+
+        By default they are buckets of flights if the table names one, else of bookings, else of its key.
+        """
+        column = next(name for name in ("flight_id", "passenger_id", spec.key) if name in spec.columns)
+        by = by or Partitioning(column, bucket_count(rows))
+        table = PartitionedTable(self.spark, f"{self.root}/{spec.name}", spec, by, self._catalog_name(spec))
+        table.replace(rows)
+        return table
+
+    def store_bucketed(self, tables: Mapping[TableSpec, DataFrame], key: Sequence[str]) -> dict[str, DataFrame]:
+        """Replace several tables so that they join on `key` without a shuffle, and return them by name."""
+        n_buckets = max(bucket_count(*tables.values()), shuffle_partitions(self.spark))
+
+        def store(spec: TableSpec) -> tuple[str, DataFrame]:
+            return spec.name, self._plain_table(spec).replace_bucketed(tables[spec], key, n_buckets)
+
+        return dict(map_concurrently(self.spark, store, tables))
+
     def publish(self, name: str, rows: DataFrame, folder_by: str, order_by: Sequence[str]) -> DataFrame:
         """`store` with one folder of sorted files per value of `folder_by`.
 
@@ -87,5 +105,11 @@ class Warehouse:
         with listing_per_core(self.spark):
             return table.read()
 
+    def _catalog_name(self, spec: TableSpec) -> str | None:
+        return self.database and f"{quoted(self.database)}.{quoted(spec.name)}"
+
+    def _plain_table(self, spec: TableSpec) -> Table:
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, catalog_name=self._catalog_name(spec))
+
     def _tables(self) -> list[Table]:
         return [self.table(TableSpec(name, ())) for name in Folder(self.spark, self.root).names()]

@@ -2,26 +2,24 @@
 
 A record may be delivered again, or arbitrarily late, and must still count exactly once. So no job here uses
 a watermark, which would drop late records. Those that add records up remember every record id in the state
-store. Those that serve a queue only keep its head, which no repeat can change.
+store. Those that serve a queue keep only its head there, which no repeat can change.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seatloom.cabins import STANDARD_LAYOUT, Layout
 from seatloom.functions.columns import is_true
 from seatloom.functions.seats import per_cabin
-from seatloom.operators.allocation import allocate, is_servable, seat_requests, seats_taken, take_columns
-from seatloom.operators.ordering import queue_head
+from seatloom.operators.allocation import is_servable, serve_in_order, take_columns
 from seatloom.operators.records import PROBLEMS, type_records, typed_value, with_problems
-from seatloom.operators.relational import union_all
 from seatloom.schema import BOOKED_FLIGHT, BOOKING_FEED, BOOKING_FIELDS, TableSpec, fields
-from seatloom.scratch import cached, materialize
-from seatloom.sources.keyed_tables import date_range, id_range
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import StreamJob
+from seatloom.streaming.state import first_arrivals, queue_heads
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _CABIN = [*BOOKED_FLIGHT, "requested_class"]
 _FLIGHT_FIELDS = fields(source="string", dest="string", travel_date="date")
 _CABIN_FIELDS = _FLIGHT_FIELDS + fields(requested_class="string")
@@ -32,7 +30,6 @@ QUARANTINED_RECORDS = TableSpec("quarantined_records", (*BOOKING_FEED.fields, PR
 BOOKING_WINDOWS = TableSpec(
     "booking_windows", fields(window_start="timestamp_ntz", source="string", n_bookings="bigint", seats_wanted="bigint")
 )
-CABIN_QUEUE_HEADS = TableSpec("cabin_queue_heads", _CABIN_FIELDS + _ENVELOPE_FIELDS + fields(npass="int"))
 SELLOUT_ALERTS = TableSpec("sellout_alerts", _CABIN_FIELDS + _ENVELOPE_FIELDS + fields(seats_wanted="bigint"))
 
 
@@ -48,7 +45,7 @@ class BookingLoader(StreamJob):
         typed = type_records(stream.withColumn("record", F.struct("*")))
         rejected = with_problems(typed.where(~is_true(is_servable())).select("record.*"))
         return {
-            spec.name: rows.dropDuplicates(["record_id"]).writeStream.format("parquet").option("path", self._path(spec))
+            spec.name: first_arrivals(rows, ["record_id"]).writeStream.format("parquet").options(path=self._path(spec))
             for spec, rows in [(LOADED_BOOKINGS, servable_bookings(stream)), (QUARANTINED_RECORDS, rejected)]
         }
 
@@ -79,7 +76,7 @@ class FlightDemand(StreamJob):
             oversold="boolean",
         )
         spec = TableSpec("flight_demand", _FLIGHT_FIELDS + measures)
-        self._flights = warehouse.keyed_table(spec, BOOKED_FLIGHT, date_range("travel_date"))
+        self._flights = warehouse.change_log(spec, BOOKED_FLIGHT)
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -87,10 +84,9 @@ class FlightDemand(StreamJob):
             F.sum(F.when(F.col("requested_class") == name, F.col("npass")).otherwise(0)).alias(f"want_{name}")
             for name in self._layout.classes
         )
+        bookings = servable_bookings(stream, self._layout).select("record_id", "sent_at", *_CABIN, "npass")
         demand = (
-            servable_bookings(stream, self._layout)
-            .select("record_id", "sent_at", *_CABIN, "npass")
-            .dropDuplicates(["record_id"])
+            first_arrivals(bookings, ["record_id"])
             .groupBy(BOOKED_FLIGHT)
             .agg(
                 F.count("*").alias("n_bookings"),
@@ -100,7 +96,7 @@ class FlightDemand(StreamJob):
                 (F.sum("npass") > self._layout.seats).alias("oversold"),
             )
         )
-        return {"flight_demand": demand.writeStream.outputMode("update").foreachBatch(self._flights.upsert)}
+        return {"flight_demand": demand.writeStream.outputMode("update").foreachBatch(self._flights.publish)}
 
     def result(self) -> DataFrame:
         return self._flights.read()
@@ -111,19 +107,18 @@ class BookingWindows(StreamJob):
 
     def __init__(self, warehouse: Warehouse, days: int = 7):
         super().__init__(warehouse)
-        self._windows = warehouse.keyed_table(BOOKING_WINDOWS, ["window_start", "source"], date_range("window_start"))
+        self._windows = warehouse.change_log(BOOKING_WINDOWS, ["window_start", "source"])
         self._days = days
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        records = stream.select("record_id", "sent_at", typed_value("source"), typed_value("npass"))
         volumes = (
-            stream.select("record_id", "sent_at", typed_value("source"), typed_value("npass"))
-            .where(F.isnotnull("source"))
-            .dropDuplicates(["record_id"])
+            first_arrivals(records.where(F.isnotnull("source")), ["record_id"])
             .groupBy(F.window("sent_at", f"{self._days} days", "1 day"), "source")
             .agg(F.count("*").alias("n_bookings"), F.sum(F.greatest("npass", F.lit(0))).alias("seats_wanted"))
             .withColumn("window_start", F.col("window.start"))
         )
-        return {BOOKING_WINDOWS.name: volumes.writeStream.outputMode("update").foreachBatch(self._windows.upsert)}
+        return {BOOKING_WINDOWS.name: volumes.writeStream.outputMode("update").foreachBatch(self._windows.publish)}
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -132,42 +127,44 @@ class BookingWindows(StreamJob):
 class SeatAllocator(StreamJob):
     """Keeps every servable record's seats per class, as if all records so far had been allocated at once.
 
-    A new booking can only push others back, so one without a seat never gets one. Each batch is therefore
-    allocated together with just the parties that its flights have seated before, and only what changes is stored.
+    A new booking can only push others back, so one without a seat never gets one. The state store therefore holds
+    just the parties that a flight has seated, and a batch publishes those from its first newcomer on.
     """
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
-        request = fields(record_id="bigint", booking_secs="int", npass="int") + _CABIN_FIELDS
-        takes = fields(**dict.fromkeys(take_columns(layout), "int"))
-        seated = TableSpec("seated_parties", request + takes)
-        allocations = seated.project("allocations", "record_id", *take_columns(layout))
-        self._seated = warehouse.keyed_table(seated, ["record_id"], date_range("travel_date"))
-        self._allocations = warehouse.keyed_table(allocations, ["record_id"], id_range("record_id"))
+        spec = TableSpec("allocations", fields(record_id="bigint", **dict.fromkeys(take_columns(layout), "int")))
+        self._allocations = warehouse.change_log(spec, ["record_id"])
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = seat_requests(type_records(stream).withColumnRenamed("record_id", "passenger_id"), self._layout)
-        return {"allocations": requests.writeStream.foreachBatch(self._revise)}
+        layout, classes = self._layout, F.lit(self._layout.classes)
+        heads = queue_heads(
+            servable_bookings(stream, layout),
+            queue=F.to_json(F.struct(*BOOKED_FLIGHT)),
+            room=F.lit(layout.seats),
+            rank=F.coalesce("booking_secs", F.lit(-1)),
+            id=F.col("record_id"),
+            size=F.col("npass"),
+            tag=F.array_position(classes, F.col("requested_class")) - 1,
+        )
+
+        def party(entry: Column, place: Column) -> Column:
+            return F.struct(
+                entry["id"].alias("record_id"),
+                entry["size"].alias("npass"),
+                classes[entry["tag"]].alias("requested_class"),
+                (place >= F.col("n_unchanged")).alias("is_news"),
+            )
+
+        left = (F.expr(f"IF(is_head, {cabin.seats}L, 0)").alias(f"left_{cabin.name}") for cabin in layout.cabins)
+        served = serve_in_order(heads.select(F.transform("entries", party).alias("parties"), *left), layout)
+        news = served.where("is_news").writeStream.outputMode("update")
+        return {"allocations": news.foreachBatch(self._allocations.publish)}
 
     def result(self) -> DataFrame:
         return self._allocations.read()
 
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        takes, unseated = take_columns(self._layout), seats_taken(self._layout) == 0
-        with cached(batch) as requests:
-            rivals = self._seated.matching(requests, BOOKED_FLIGHT).withColumnRenamed("record_id", "passenger_id")
-            queue = union_all([requests, rivals]).groupBy(requests.columns)
-            queue = queue.agg(F.array(*map(F.max, takes)).alias("before"))
-            served = allocate(queue, self._layout, rescan=False).select("passenger_id", *takes)
-            decided = queue.join(served, "passenger_id", "left").fillna(0, takes)
-            changed = decided.where(F.array(*takes) != F.col("before")).withColumnRenamed("passenger_id", "record_id")
-            changed = materialize(changed)
-        # The seated parties go last. Until they are stored, a repeated batch finds the same changes again.
-        self._allocations.upsert(changed, batch_id)
-        moved = changed.where(~unseated | F.isnotnull(F.col("before")[0]))
-        self._seated.upsert(moved.withColumn("_deleted", unseated), batch_id)
-
 
 class SelloutAlerts(StreamJob):
     """Keeps one alert per cabin whose demand exceeds its seats, naming the record that first took it over.
@@ -177,26 +174,28 @@ class SelloutAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT):
         super().__init__(warehouse)
-        self._heads = warehouse.keyed_table(CABIN_QUEUE_HEADS, ["record_id"], date_range("travel_date"))
-        self._alerts = warehouse.keyed_table(SELLOUT_ALERTS, _CABIN, date_range("travel_date"))
+        self._alerts = warehouse.change_log(SELLOUT_ALERTS, _CABIN)
         self._layout = layout
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        records = servable_bookings(stream, self._layout).select(CABIN_QUEUE_HEADS.columns)
-        return {SELLOUT_ALERTS.name: records.writeStream.foreachBatch(self._revise)}
+        seats = per_cabin(F.col("requested_class"), self._layout, lambda cabin: cabin.seats)
+        heads = queue_heads(
+            servable_bookings(stream, self._layout),
+            queue=F.to_json(F.struct(*_CABIN)),
+            room=seats + 1,
+            rank=F.expr(f"(sent_at - {_EPOCH})::decimal(19, 6) * 1000000"),
+            id=F.col("record_id"),
+            size=F.col("npass"),
+            tag=seats,
+        )
+        cabins = heads.where("is_head").select(
+            F.from_json("queue", TableSpec("cabin", _CABIN_FIELDS).ddl).alias("cabin"),
+            F.element_at("entries", -1).alias("last"),
+            F.expr("aggregate(entries.size, 0L, (total, size) -> total + size)").alias("seats_wanted"),
+        )
+        sent_at = f"{_EPOCH} + make_dt_interval(0, 0, 0, last.rank::decimal(19, 0) / 1000000) AS sent_at"
+        alerts = cabins.where("seats_wanted > last.tag").selectExpr("cabin.*", "last.id AS record_id", sent_at, "*")
+        return {SELLOUT_ALERTS.name: alerts.writeStream.outputMode("update").foreachBatch(self._alerts.publish)}
 
     def result(self) -> DataFrame:
         return self._alerts.read()
-
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        seats = per_cabin(F.col("requested_class"), self._layout, lambda cabin: cabin.seats)
-        with cached(batch) as records:
-            earlier = materialize(self._heads.matching(records, _CABIN))
-            queue = records.unionByName(earlier).distinct()
-            heads = materialize(queue_head(queue, F.col("npass"), seats + 1, ["sent_at", "record_id"], _CABIN))
-
-            totals = heads.withColumn("seats_wanted", F.col("demand_ahead") + F.col("npass"))
-            self._alerts.upsert(totals.where(F.col("seats_wanted") > seats), batch_id)
-            joined = heads.join(earlier, "record_id", "left_anti").withColumn("_deleted", F.lit(False))
-            pushed_out = earlier.join(heads, "record_id", "left_anti").withColumn("_deleted", F.lit(True))
-            self._heads.upsert(union_all([joined, pushed_out]), batch_id)

@@ -8,26 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seatloom.functions.columns import quoted
 from seatloom.operators.dependencies import Dependency
-from seatloom.operators.relational import lookup, require_columns
+from seatloom.operators.relational import require_columns
 from seatloom.schema import TableSpec, fields
-from seatloom.scratch import materialize
-from seatloom.sources.keyed_tables import id_range
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import StreamJob
+from seatloom.streaming.state import first_arrivals
 
-_ID = ["lhs", "lhs_value"]
-_ID_FIELDS = fields(lhs="string", lhs_value="bigint")
-
-SEEN_VERSIONS = TableSpec("seen_versions", _ID_FIELDS + fields(version="array<string>"))
-DEPENDENCY_CONFLICTS = TableSpec("dependency_conflicts", _ID_FIELDS + fields(attribute="string", n_values="bigint"))
+DEPENDENCY_CONFLICTS = TableSpec(
+    "dependency_conflicts", fields(lhs="string", lhs_value="bigint", attribute="string", n_values="bigint")
+)
+_CLAIM = ["lhs", "lhs_value", "attribute"]
 
 
 class DependencyMonitor(StreamJob):
     """Keeps one row per id column, id and attribute for which several values were seen, and their number.
 
     Each dependency must have a single whole-number column on its left; rows without that id are skipped.
-    The distinct right sides of every id are kept in a table rather than in the state store, where all of one
-    id's values would have to fit a single row.
+    Every distinct value is a row of its own in the state store, so an id may have any number of them.
     """
 
     def __init__(self, warehouse: Warehouse, dependencies: Sequence[Dependency]):
@@ -38,32 +35,21 @@ class DependencyMonitor(StreamJob):
                 raise ValueError(f"Expected one id column on the left, got {dependency.label!r}")
             known = self._attributes.setdefault(dependency.label, [])
             known.extend(name for name in dependency.rhs if name not in known)
-        part_by = F.col("lhs"), id_range("lhs_value")
-        self._versions = warehouse.keyed_table(SEEN_VERSIONS, SEEN_VERSIONS.columns, *part_by)
-        self._conflicts = warehouse.keyed_table(DEPENDENCY_CONFLICTS, [*_ID, "attribute"], *part_by)
+        self._conflicts = warehouse.change_log(DEPENDENCY_CONFLICTS, _CLAIM)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        require_columns(stream, (name for lhs, rhs in self._attributes.items() for name in (lhs, *rhs)))
+        pairs = [(lhs, name) for lhs, rhs in self._attributes.items() for name in rhs]
+        require_columns(stream, (name for pair in pairs for name in pair))
 
-        def sighting(lhs: str) -> Column:
-            version = F.array(*(F.col(quoted(name)).cast("string") for name in self._attributes[lhs]))
-            lhs_value = F.col(quoted(lhs)).cast("bigint")
-            return F.struct(F.lit(lhs).alias("lhs"), lhs_value.alias("lhs_value"), version.alias("version"))
+        def sighting(lhs: str, name: str) -> Column:
+            values = F.lit(lhs), F.col(quoted(lhs)).cast("bigint"), F.lit(name), F.col(quoted(name)).cast("string")
+            return F.struct(*(value.alias(alias) for value, alias in zip(values, [*_CLAIM, "value"])))
 
-        sightings = stream.select(F.inline(F.array(*map(sighting, self._attributes)))).where(F.isnotnull("lhs_value"))
-        return {DEPENDENCY_CONFLICTS.name: sightings.writeStream.foreachBatch(self._revise)}
+        sightings = stream.select(F.inline(F.array(*(sighting(*pair) for pair in pairs))))
+        values = first_arrivals(sightings.where(F.isnotnull("lhs_value")), sightings.columns)
+        conflicts = values.groupBy(_CLAIM).agg(F.count("*").alias("n_values")).where("n_values > 1")
+        writer = conflicts.writeStream.outputMode("update").foreachBatch(self._conflicts.publish)
+        return {DEPENDENCY_CONFLICTS.name: writer}
 
     def result(self) -> DataFrame:
         return self._conflicts.read()
-
-    def _revise(self, sightings: DataFrame, batch_id: int) -> None:
-        arrived = self._versions.upsert(sightings.distinct(), batch_id)
-        touched = materialize(self._versions.matching(arrived, _ID, with_replaced=True))
-        mixed = touched.groupBy(_ID).agg((F.min("version") != F.max("version")).alias("mixed")).where("mixed")
-
-        names = F.coalesce(*(F.when(F.col("lhs") == lhs, F.lit(rhs)) for lhs, rhs in self._attributes.items()))
-        values = lookup(touched, mixed, _ID, "left_semi").select(
-            *_ID, F.inline(F.arrays_zip(names, "version")).alias("attribute", "value")
-        )
-        counts = values.distinct().groupBy(*_ID, "attribute").agg(F.count("*").alias("n_values"))
-        self._conflicts.upsert(counts.where("n_values > 1"), batch_id)

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from seatloom.operators.audits import link_checkins
 from seatloom.operators.changes import is_kind, latest_changes
 from seatloom.schema import PASSENGERS, RESERVATIONS, TableSpec, fields
-from seatloom.scratch import cached, materialize
-from seatloom.sources.keyed_tables import id_range
+from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import StreamJob
 
@@ -30,12 +29,12 @@ class PassengerMirror(StreamJob):
 
     def __init__(self, warehouse: Warehouse, bookings: DataFrame):
         super().__init__(warehouse)
-        self._passengers = warehouse.keyed_table(CURRENT_PASSENGERS, [PASSENGERS.key], id_range(PASSENGERS.key))
+        self._passengers = warehouse.change_log(CURRENT_PASSENGERS, [PASSENGERS.key])
         self._passengers.seed(bookings)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        winners = latest_changes(stream).withColumn("_deleted", is_kind("delete"))
-        return {CURRENT_PASSENGERS.name: winners.writeStream.outputMode("update").foreachBatch(self._passengers.upsert)}
+        winners = latest_changes(stream).withColumn("_deleted", is_kind("delete")).writeStream.outputMode("update")
+        return {CURRENT_PASSENGERS.name: winners.foreachBatch(self._passengers.publish)}
 
     def result(self) -> DataFrame:
         return self._passengers.read()
@@ -45,34 +44,29 @@ class CheckinProgress(StreamJob):
     """Keeps, per known flight with check-in rows, its reserved seats and how many of them have checked in.
 
     Rows that match no reservation are counted apart as `n_unmatched`. Narrow copies of `reservations` and `flights`
-    are stored by id range when the job is made, and a batch reads only the ranges that it names.
+    are stored in buckets when the job is made, so that a batch scans them but shuffles only its own rows.
     """
 
     def __init__(self, warehouse: Warehouse, reservations: DataFrame, flights: DataFrame):
         super().__init__(warehouse)
-        copies = Warehouse.temporary(warehouse.spark)
-        self._progress = warehouse.keyed_table(CHECKIN_PROGRESS, ["flight_id"], id_range("flight_id"))
-        self._tickets = copies.keyed_table(_TICKETS, ["reservation_id"], id_range("reservation_id"))
-        self._flights = copies.keyed_table(_SOLD_SEATS, ["flight_id"], id_range("flight_id"))
+        copies = Warehouse.temporary(warehouse.spark, in_catalog=True)
         sold = reservations.groupBy("flight_id").agg(F.count("*").alias("n_reserved"))
-        self._tickets.seed(reservations)
-        self._flights.seed(flights.select("flight_id").join(sold, "flight_id", "left").fillna(0))
+        sold = flights.select("flight_id").join(sold, "flight_id", "left").fillna(0)
+        (self._tickets,) = copies.store_bucketed({_TICKETS: reservations}, _TICKETS.columns).values()
+        (self._flights,) = copies.store_bucketed({_SOLD_SEATS: materialize(sold)}, ["flight_id"]).values()
+        self._progress = warehouse.change_log(CHECKIN_PROGRESS, ["flight_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {CHECKIN_PROGRESS.name: stream.select(*_TICKETS.columns, "check_in").writeStream.foreachBatch(self._add)}
+        linked = F.col("linked")
+        totals = link_checkins(stream, self._tickets).groupBy("flight_id")
+        totals = totals.agg(F.count_if(linked & F.col("check_in")), F.count_if(~linked))
+        totals = totals.toDF("flight_id", "n_checked_in", "n_unmatched")
+        return {CHECKIN_PROGRESS.name: totals.writeStream.outputMode("update").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
         return self._progress.read()
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == self._progress.last_batch():
-            return
-        tallies = {"n_checked_in": F.col("linked") & F.col("check_in"), "n_unmatched": ~F.col("linked")}
-        with cached(batch) as checkins:
-            linked = link_checkins(checkins, self._tickets.matching(checkins, ["reservation_id"]))
-            new = materialize(linked.groupBy("flight_id").agg(*(F.count_if(c).alias(n) for n, c in tallies.items())))
-        so_far = self._progress.matching(new, ["flight_id"]).select(new.columns)
-        totals = new.union(so_far).groupBy("flight_id").agg(*(F.sum(name).alias(name) for name in tallies))
-        progress = totals.join(self._flights.matching(new, ["flight_id"]), "flight_id")
-        n_outstanding = F.col("n_reserved") - F.col("n_checked_in")
-        self._progress.upsert(progress.withColumn("n_outstanding", n_outstanding), batch_id)
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
+        # A join may stop reading its input early, and Spark saves a batch's state only once it is read to the end.
+        progress = materialize(totals).join(self._flights, "flight_id")
+        self._progress.publish(progress.withColumn("n_outstanding", F.expr("n_reserved - n_checked_in")), batch_id)

@@ -11,8 +11,6 @@ from seatloom.sources.warehouse import Warehouse
 from seatloom.sources.workbooks import booking_records, is_booking, is_short
 from seatloom.streaming.base import StreamJob
 
-# Staged records never change, so they are partitioned by arrival and old ones are not rewritten.
-BATCHES_PER_PERIOD = 100
 _COUNTS = ["n_short", "n_blank", "n_bookings"]
 
 WORKBOOK_RECEIPTS = TableSpec(
@@ -20,9 +18,7 @@ WORKBOOK_RECEIPTS = TableSpec(
     fields(file_id="bigint", received_at="timestamp_ntz", path="string", digest="string", defect="string")
     + fields(**dict.fromkeys(_COUNTS, "bigint")),
 )
-WORKBOOK_RECORDS = TableSpec(
-    "workbook_records", fields(period="bigint", digest="string", row_no="bigint") + RECORD_FIELDS
-)
+WORKBOOK_RECORDS = TableSpec("workbook_records", fields(digest="string", row_no="bigint") + RECORD_FIELDS)
 
 
 class WorkbookIntake(StreamJob):
@@ -35,16 +31,17 @@ class WorkbookIntake(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._receipts = warehouse.keyed_table(WORKBOOK_RECEIPTS, ["file_id"])
-        self._records = warehouse.keyed_table(WORKBOOK_RECORDS, ["digest", "row_no"], F.col("period"))
+        self._receipts = warehouse.change_log(WORKBOOK_RECEIPTS, ["path"])
+        self._records = warehouse.change_log(WORKBOOK_RECORDS, ["digest", "row_no"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"workbook_intake": stream.writeStream.foreachBatch(self._take_in)}
 
     def result(self) -> DataFrame:
         """The ledger: each file's `status` (malformed, no_rows, resent or staged) and, if staged, its row counts."""
-        receipts = lookup(self._receipts.read(), self._originals().toDF("digest", "original_id"), ["digest"])
-        status = F.coalesce("defect", F.when(F.col("file_id") == F.col("original_id"), "staged").otherwise("resent"))
+        originals = self._originals().select("digest", F.col("path").alias("original"))
+        receipts = lookup(self._receipts.read(), originals, ["digest"])
+        status = F.coalesce("defect", F.when(F.col("path") == F.col("original"), "staged").otherwise("resent"))
         counts = (F.when(status == "staged", F.col(name)).otherwise(0).alias(name) for name in _COUNTS)
         return receipts.select("file_id", status.alias("status"), *counts)
 
@@ -57,16 +54,15 @@ class WorkbookIntake(StreamJob):
         return self._receipts.read().where("defect = 'malformed'").select("file_id", "path")
 
     def _originals(self) -> DataFrame:
-        receipts = self._receipts.read().select("digest", "received_at", "file_id")
-        return first_per_key(receipts, ["digest"], ["received_at", "file_id"]).drop("received_at")
+        receipts = self._receipts.read().select("digest", "received_at", "file_id", "path")
+        return first_per_key(receipts, ["digest"], ["received_at", "file_id", "path"])
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         files = materialize(batch)
-        contents = files.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+        contents = files.groupBy("digest").agg(F.min("path").alias("path"))
         unseen = contents.join(self._originals(), "digest", "left_anti")
         # Records go first: a receipt is the promise that its file's records are stored.
-        records = booking_records(files.join(unseen, "file_id", "left_semi"), "digest")
-        self._records.upsert(records.withColumn("period", F.lit(batch_id // BATCHES_PER_PERIOD)), batch_id)
+        self._records.publish(booking_records(files.join(unseen, "path", "left_semi"), "digest"), batch_id)
 
         body = F.filter("rows", lambda _, index: index > 0)
         n_short, n_bookings = F.size(F.filter(body, is_short)), F.size(F.filter(body, is_booking))
@@ -76,4 +72,4 @@ class WorkbookIntake(StreamJob):
             "n_blank": F.size(body) - n_short - n_bookings,
             "n_bookings": n_bookings,
         }
-        self._receipts.upsert(files.withColumns(receipt), batch_id)
+        self._receipts.publish(files.withColumns(receipt), batch_id)

@@ -227,7 +227,8 @@ def test_refreshed_normalized_tables_equal_a_fresh_build(spark, awkward_dir, giv
     normalization_job.store_normalized(warehouse, tables)
     assert not normalization_job.refresh_normalized(warehouse, tables, given(PASSENGER_CHANGES)).isEmpty()
     assert normalization_job.refresh_normalized(warehouse, tables, given(PASSENGER_CHANGES)).isEmpty()
-    assert [warehouse.table(spec).location()[-1] for spec in NORMALIZED_TABLES] == ["1", "2", "2", "1"]
+    versions = [warehouse.table(spec).location().rpartition("/")[2] for spec in NORMALIZED_TABLES]
+    assert versions == ["v000001", "v000002-changed", "v000002-changed", "v000001"]
 
     fresh = working_copy(spark, awkward_dir, PASSENGERS)
     maintenance.upsert_passengers(fresh, given(PASSENGER_CHANGES))

@@ -115,3 +115,34 @@ def test_only_written_values_are_checked_and_quoted_text_is_left_alone(run, ware
     )
     assert [(outcome.error, outcome.n_rows) for outcome in outcomes] == [(None, 0), (None, 1)]
     assert_rows(warehouse.read(SEATS).where("seat_id = 1"), [(1, 1, None, "d = 1", True)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_number_that_its_column_would_alter_is_refused(run, warehouse, settings, ansi):
+    with settings({"spark.sql.ansi.enabled": ansi}):
+        *refused, whole = run(
+            """
+            UPDATE flights SET first_class_seats = 41.9;
+            UPDATE seats SET is_reserved = 7;
+            INSERT INTO flights (flight_id, first_class_seats) VALUES (3, 41.9);
+            INSERT INTO seats (seat_id, is_reserved) VALUES (3, 7);
+            UPDATE flights SET first_class_seats = 82 / 2
+            """
+        )
+    assert all("takes" in outcome.error for outcome in refused) and whole.error is None
+    assert_rows(warehouse.read(FLIGHTS).select("first_class_seats"), [(41,), (41,)])
+
+
+def test_flags_compare_with_numbers_in_any_form_and_values_stay_strict(run, warehouse):
+    *failed, counted, updated, deleted = run(
+        """
+        SELECT CAST('abc' AS INT) FROM seats WHERE is_reserved = 1;
+        DELETE FROM seats WHERE is_reserved = 1 AND CAST(seat_class AS INT) IS NULL;
+        SELECT sum(is_reserved) FROM seats;
+        UPDATE seats SET is_reserved = false WHERE 1 = is_reserved;
+        DELETE FROM seats WHERE coalesce(is_reserved, 1) IN (1, 2)
+        """
+    )
+    assert all("CAST_INVALID_INPUT" in outcome.error for outcome in failed)
+    assert tuples(counted.rows) == [(1,)] and (updated.n_rows, deleted.n_rows) == (1, 1)
+    assert_rows(warehouse.read(SEATS), [(1, 1, "first", "1A", False)])

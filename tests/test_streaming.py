@@ -1,7 +1,6 @@
 """Streaming jobs give the batch answer whatever is delivered twice, late, or in the middle of a failure."""
 
 from contextlib import suppress
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,8 +22,8 @@ from seatloom.schema import (
     fields,
 )
 from seatloom.session import small_frame
+from seatloom.sources.change_logs import ChangeLog
 from seatloom.sources.datasets import load, stream
-from seatloom.sources.keyed_tables import ID_BITS_PER_RANGE, KeyedTable, id_range
 from seatloom.sources.workbooks import HEADER_NAMES, stream_workbooks
 from seatloom.streaming.bookings import BookingLoader, BookingWindows, FlightDemand, SeatAllocator, SelloutAlerts
 from seatloom.streaming.dependencies import DependencyMonitor
@@ -51,16 +50,15 @@ JOBS = {
 @pytest.fixture
 def failing_once(monkeypatch):
     """Make the second batch fail once after each of its writes, so that Spark runs it again."""
-    upsert, failed = KeyedTable.upsert, set()
+    publish, failed = ChangeLog.publish, set()
 
-    def upsert_then_fail(table, rows, batch_id):
-        stored = upsert(table, rows, batch_id)
+    def publish_then_fail(table, rows, batch_id):
+        publish(table, rows, batch_id)
         if batch_id == 1 and table.spec.name not in failed:
             failed.add(table.spec.name)
             raise RuntimeError("power cut")
-        return stored
 
-    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_fail)
+    monkeypatch.setattr(ChangeLog, "publish", publish_then_fail)
 
 
 @pytest.mark.parametrize("kind", JOBS)
@@ -124,17 +122,14 @@ def test_a_small_batch_stores_only_the_allocations_that_change(spark, warehouse,
         (folder := tmp_path / "inbox" / str(number)).mkdir(parents=True)
         write_table(folder, BOOKING_FEED, rows)
         SeatAllocator(warehouse).catch_up(stream(spark, str(folder.parent), BOOKING_FEED))
-    written = spark.read.parquet(f"{warehouse.root}/allocations/w000002-batch1").select("record_id", "take_first")
+    written = spark.read.parquet(f"{warehouse.root}/allocations/_batch=1").select("record_id", "take_first")
     assert_rows(written, [(2, 0), (3, 20)])
 
 
-def test_keyed_table_across_compactions(spark, warehouse):
+def test_a_change_log_shows_the_latest_row_of_each_key_and_only_its_stream_may_change_it(spark, warehouse):
     spec = TableSpec("prices", fields(item="string", price="int"))
-
-    def table() -> KeyedTable:
-        return KeyedTable(spark, f"{warehouse.root}/prices", spec, ["item"], [F.col("item") < "c"], compact_every=2)
-
-    table().seed(small_frame(spark, [("a", 1), ("b", 1), ("c", 1)], "item string, price int"))
+    for price in 1, 9:
+        warehouse.change_log(spec, ["item"]).seed(small_frame(spark, [(item, price) for item in "abce"], spec.ddl))
     batches = [
         [("a", 2, False)],
         [("b", None, True), ("d", 4, False)],
@@ -142,34 +137,23 @@ def test_keyed_table_across_compactions(spark, warehouse):
         [("b", 5, False)],
     ]
     for batch_id in (0, 1, 2, 2, 3):
-        table().upsert(small_frame(spark, batches[batch_id], "item string, price int, _deleted boolean"), batch_id)
-    assert_rows(warehouse.read(spec), [("a", 3), ("b", 5), ("d", 4)])
-    wanted = small_frame(spark, [("b",), ("c",), ("b",)], "item string")
-    assert_rows(table().matching(wanted, ["item"]), [("b", 5)])
+        rows = small_frame(spark, batches[batch_id], "item string, price int, _deleted boolean")
+        warehouse.change_log(spec, ["item"]).publish(rows, 4 * batch_id)
+    assert_rows(warehouse.read(spec), [("a", 3), ("b", 5), ("d", 4), ("e", 1)])
     (refused,) = run_statements(warehouse, warehouse.stored_specs(), ["DELETE FROM prices"])
-    assert "kept by a streaming job" in refused.error and table().last_batch() == 3
-
-
-def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, warehouse):
-    spec, root = TableSpec("counters", fields(id="bigint", n="int")), Path(warehouse.root, "counters")
-    table = KeyedTable(spark, str(root), spec, ["id"], [id_range("id")], compact_every=3)
-    ids = [(part << ID_BITS_PER_RANGE) + offset for part in range(5) for offset in range(10)]
-    table.seed(small_frame(spark, [(key, -1) for key in ids], spec.ddl))
-    for batch_id in range(4):
-        batch = small_frame(spark, [(ids[12], batch_id)], spec.ddl)
-        table.upsert(batch, batch_id)
-
-    (own,) = {Path(file).parent.name for file in table.matching(batch, ["id"]).inputFiles()}
-    assert len(list(root.glob("*-whole"))) == 2
-    assert {part.name for part in root.glob("*/_part=*") if part.parent.name != "w000001-whole"} == {own}
-    assert warehouse.expire_replaced() == [] and len(list(root.glob("*/_part=*"))) == 6
-    assert_rows(warehouse.read(spec), [(key, 3 if key == ids[12] else -1) for key in ids])
-
-
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_a_batch_from_many_tasks_is_stored_as_one_file_per_partition(spark, warehouse, settings, adaptive):
-    table = warehouse.keyed_table(TableSpec("counters", fields(id="bigint")), ["id"], id_range("id"))
-    batch = spark.range(400, numPartitions=8).selectExpr(f"shiftleft(id % 5, {ID_BITS_PER_RANGE}) + id AS id")
-    with settings({"spark.sql.adaptive.enabled": adaptive}):
-        stored = table.upsert(batch, 0)
-    assert len(stored.inputFiles()) == 5 and stored.count() == 400
+    assert "kept by a streaming job" in refused.error
+
+
+def test_a_hot_key_is_thinned_before_it_reaches_the_state_store(spark, warehouse, tmp_path):
+    flight = "Ann", "Ode", "", "30", "AAA", "BBB", "2025-06-01", "first", "08:00:00", "1"
+    write_table(tmp_path, BOOKING_FEED, [(key, START, *flight) for key in [*range(2_000), *[7] * 1_000]])
+
+    def state_after_one_batch(job) -> list:
+        (query,) = job.start(stream(spark, f"{tmp_path}/*.parquet", BOOKING_FEED), availableNow=True)
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators
+
+    (seated,), (_, seen) = map(state_after_one_batch, [SeatAllocator(warehouse), FlightDemand(warehouse)])
+    assert seated.numRowsTotal == 1 and seen.numRowsTotal == 2_000
+    assert seen.customMetrics["numDroppedDuplicateRows"] == 0
+    assert SeatAllocator(warehouse).result().where("take_economy + take_business + take_first = 0").count() == 1_700
