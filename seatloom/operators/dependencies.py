@@ -95,27 +95,31 @@ def implied_keys(columns: Sequence[str], dependencies: Sequence[Dependency]) ->
     return keys
 
 
-def as_delimited_text(rows: DataFrame) -> DataFrame:
+def as_delimited_text(rows: DataFrame, null_is_value: bool = True) -> DataFrame:
     """The columns as `c0`, `c1` and so on, in a text form that stays unambiguous when values are joined.
 
-    Each value is preceded by its length, and null is a dash.
+    Each value is preceded by its length, and null is a dash, or stays null if it is no value.
     """
 
     def delimited(index: int, field: StructField) -> str:
         column = quoted(field.name)
         text = f"string({column})" if isinstance(field.dataType, AtomicType) else f"to_json(array({column}))"
-        return f"coalesce(concat(octet_length({text}), ':', {text}), '-') AS c{index}"
+        return f"coalesce(concat(octet_length({text}), ':', {text}), IF({null_is_value}, '-', NULL)) AS c{index}"
 
     return rows.selectExpr(*(delimited(index, field) for index, field in enumerate(rows.schema)))
 
 
-def stack_projections(rows: DataFrame, projections: Sequence[dict[str, Sequence[str]]]) -> DataFrame:
+def stack_projections(
+    rows: DataFrame, projections: Sequence[dict[str, Sequence[str]]], null_is_value: bool = True
+) -> DataFrame:
     """Give every row once per projection, numbered from 0 as `no`, so that one grouping serves them all.
 
     A projection maps output names to lists of columns. Each list is packed into one text, and two such texts
-    are equal exactly if all their values are.
+    are equal exactly if all their values are. Without `null_is_value`, a null makes the whole text null.
     """
-    require_columns(rows, (name for parts in projections for columns in parts.values() for name in columns))
+    named = dict.fromkeys(name for parts in projections for columns in parts.values() for name in columns)
+    require_columns(rows, named)
+    rows = rows.select(*map(quoted, named))
     widths = {alias: max(len(parts[alias]) for parts in projections) for alias in projections[0]}
 
     # The projections are rows of column positions, not expressions, so the generated code stays small enough
@@ -133,7 +137,7 @@ def stack_projections(rows: DataFrame, projections: Sequence[dict[str, Sequence[
         f"concat({', '.join(f'get(cells, {alias}_{at})' for at in range(width))}) AS {alias}"
         for alias, width in widths.items()
     )
-    cells = as_delimited_text(spread(rows)).selectExpr("array(*, '') AS cells")
+    cells = as_delimited_text(spread(rows), null_is_value).selectExpr("array(*, '') AS cells")
     return cells.selectExpr("cells", f"inline(array({plan}))").selectExpr("no", *texts)
 
 

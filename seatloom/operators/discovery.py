@@ -6,6 +6,9 @@ show that no part of S is a key or determines a column outside S. Such agreement
 from neighbouring rows. The smallest claims that survive them are then tested on the whole table, and each
 failure yields a new agreement, until all standing claims are proven. The result is exact.
 
+Claims that share most of their columns are tested on a stripped table (Huhtala et al., "TANE", 1999): a row that is
+unique on those columns cannot contradict any of them, so only the other rows are shuffled.
+
 Sets of columns are bit masks here. Only those, never rows, leave the executors.
 """
 
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatloom.functions.columns import quoted
 from seatloom.operators.dependencies import (
     Dependency,
     as_delimited_text,
@@ -26,7 +30,7 @@ from seatloom.operators.dependencies import (
     stack_projections,
 )
 from seatloom.operators.relational import lookup, spread
-from seatloom.scratch import materialize
+from seatloom.scratch import materialize, materialize_observing
 from seatloom.session import small_frame
 
 # Claims tested in one pass over the table; the rest wait for the next pass.
@@ -35,6 +39,9 @@ CLAIMS_PER_PASS = 48
 WITNESSES_PER_CLAIM = 256
 # Agreements taken from neighbouring rows. More would only save passes, not change the result.
 MAX_INITIAL_AGREEMENTS = 5_000
+# A stem is tried if so many claimed keys contain it, and the stems are used that keep at most this share of the rows.
+MIN_KEYS_PER_STEM = 2
+MAX_STRIPPED_SHARE = 0.75
 # Arrow batches whose rows are compared with each other.
 BATCHES_PER_BLOCK = 10
 
@@ -127,27 +134,76 @@ def _search(
     rows: DataFrame, propose: Callable[[set[int]], dict[int, int]], claims_are_keys: bool
 ) -> list[Dependency]:
     """Alternate between proposing claims, as left mask to right mask, and testing those not yet proven."""
-    names = rows.columns
 
     def spell(lhs: int, rhs: int) -> Dependency:
-        return Dependency(*(tuple(names[bit.bit_length() - 1] for bit in _members(mask)) for mask in (lhs, rhs)))
+        return Dependency(_names(rows, lhs), _names(rows, rhs))
 
-    agreements, proven = _neighbour_agreements(rows), defaultdict(int)
+    agreements, proven, stripped = _neighbour_agreements(rows), defaultdict(int), _Stripped(rows)
     for pass_no in count():
         claims = sorted(propose(agreements).items(), key=lambda claim: (claim[0].bit_count(), claim[0]))
         still_open = [(lhs, rhs & ~proven[lhs]) for lhs, rhs in claims if rhs & ~proven[lhs]][:CLAIMS_PER_PASS]
         if not still_open:
             return [spell(*claim) for claim in claims]
+        tested = rows
+        if claims_are_keys and (covered := stripped.cover(still_open)):
+            tested, still_open = stripped.rows, covered
         # A new hash in every pass, so that a collision cannot keep a true claim open.
         group, spelt = F.xxhash64(F.lit(pass_no), "no", "key"), [spell(*claim) for claim in still_open]
-        suspects = _suspects(rows, spelt, claims_are_keys, group)
+        suspects = _suspects(tested, spelt, claims_are_keys, group)
         if suspects:
-            agreements |= _counterexamples(rows, spelt, group, [*chain.from_iterable(suspects.values())])
+            agreements |= _counterexamples(tested, spelt, group, [*chain.from_iterable(suspects.values())])
         for no, (lhs, rhs) in enumerate(still_open):
             if no not in suspects:
                 proven[lhs] |= rhs
 
 
+class _Stripped:
+    """The `rows` of a relation that repeat on at least one of some stems, which are parts of several claimed keys."""
+
+    def __init__(self, relation: DataFrame):
+        self.rows = self._relation = relation
+        self._stems: list[int] = []
+        self._tried: set[int] = set()
+
+    def cover(self, claims: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Those of `claims` that `rows` can decide. If there are none, the relation is stripped anew for them."""
+        if not self._covered(claims) and (stems := self._shared_stems([lhs for lhs, _ in claims])):
+            self._strip(stems)
+        return self._covered(claims)
+
+    def _covered(self, claims: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        return [claim for claim in claims if any(not stem & ~claim[0] for stem in self._stems)]
+
+    def _shared_stems(self, keys: list[int]) -> list[int]:
+        """Keys without one column, picked by how many keys they lie in. A stem of one key would save nothing."""
+        stems, offered = [], sorted({key - bit for key in keys for bit in _members(key)} - self._tried - {0})
+        while offered:
+            stem = max(offered, key=lambda stem: (sum(not stem & ~key for key in keys), stem.bit_count()))
+            others = [key for key in keys if stem & ~key]
+            if len(keys) - len(others) < MIN_KEYS_PER_STEM:
+                break
+            stems, keys = [*stems, stem], others
+        self._tried.update(stems)
+        return stems
+
+    def _strip(self, stems: list[int]) -> None:
+        """Rows are grouped by hashes, and a collision only keeps a row that could have gone."""
+        relation = self._relation
+        hashes = F.array(*(F.xxhash64(*map(quoted, _names(relation, stem))) for stem in stems))
+        grouped = relation.select("*", F.posexplode(hashes).alias("_stem", "_group"))
+        repeats = grouped.groupBy("_stem", "_group").agg(F.count("*").alias("n")).where("n > 1")
+        sizes = {f"n{no}": F.sum(F.when(F.col("_stem") == no, F.col("n"))) for no in range(len(stems))}
+        repeats, sizes = materialize_observing(repeats, **sizes)
+        allowed = MAX_STRIPPED_SHARE * relation.count() / len(stems)
+        if useful := [no for no in range(len(stems)) if (sizes[f"n{no}"] or 0) <= allowed]:
+            kept = lookup(grouped.where(F.col("_stem").isin(useful)), repeats, ["_stem", "_group"], "left_semi")
+            self.rows, self._stems = materialize(kept.drop("_stem", "_group").distinct()), [stems[no] for no in useful]
+
+
+def _names(rows: DataFrame, mask: int) -> tuple[str, ...]:
+    return tuple(name for at, name in enumerate(rows.columns) if mask >> at & 1)
+
+
 def _members(mask: int) -> list[int]:
     return [1 << bit for bit in range(mask.bit_length()) if mask >> bit & 1]
 

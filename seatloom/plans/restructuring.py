@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from seatloom.functions.columns import quoted
 from seatloom.operators.decomposition import Part, majority_versions, outvoted_rows, project, rejoin, same_rows
-from seatloom.operators.dependencies import Dependency
+from seatloom.operators.dependencies import Dependency, examine
 from seatloom.operators.profiling import unpack_column
+from seatloom.operators.synthesis import by_holder, confirmed_cover, design_3nf, rejoin_by_cover
 from seatloom.scratch import materialize
+from seatloom.session import map_concurrently, small_frame
 from seatloom.sources.warehouse import Warehouse
 
 
@@ -17,6 +20,7 @@ from seatloom.sources.warehouse import Warehouse
 class StoredDesign:
     """The tables of a design as stored, and whether they join back to exactly the rows they came from."""
 
+    design: Sequence[Part]
     tables: dict[str, DataFrame]
     lossless: bool
 
@@ -25,7 +29,27 @@ def store_design(warehouse: Warehouse, wide: DataFrame, design: Sequence[Part])
     """Create and fill one typed table per part of `design`, then verify the stored tables against `wide`."""
     tables = warehouse.store_all(project(wide, design))
     columns = dict.fromkeys(quoted(name) for part in design for name in part.columns)
-    return StoredDesign(tables, same_rows(wide.select(*columns), rejoin(tables, design)))
+    return StoredDesign(design, tables, same_rows(wide.select(*columns), rejoin(tables, design)))
+
+
+def store_3nf(warehouse: Warehouse, wide: DataFrame, left_sides: Sequence[Sequence[str]]) -> StoredDesign:
+    """Design and store third-normal-form tables that keep all that `left_sides` determine in the rows of `wide`.
+
+    Each kept dependency is then tested inside one stored table, with the outcome in `kept_dependencies`, and the stored
+    tables are joined and compared with `wide` both ways.
+    """
+    cover = confirmed_cover(wide, left_sides)
+    design = design_3nf(wide.columns, cover)
+    tables, held = warehouse.store_all(project(wide, design)), by_holder(design, cover)
+
+    def verify(part: Part) -> list[tuple]:
+        findings = zip(held[part], examine(tables[part.name], held[part]))
+        return [(part.name, item.label, ",".join(item.rhs), not found.n_bad_groups) for item, found in findings]
+
+    checks = chain.from_iterable(map_concurrently(warehouse.spark, verify, held))
+    report = small_frame(warehouse.spark, checks, "table_name string, lhs string, rhs string, holds boolean")
+    warehouse.store("kept_dependencies", report)
+    return StoredDesign(design, tables, same_rows(wide, rejoin_by_cover(tables, design, cover)))
 
 
 def repair_table(warehouse: Warehouse, name: str, relation: DataFrame, dependency: Dependency) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatloom.operators import audits, constraints
+from seatloom.operators import audits, constraints, references
 from seatloom.operators.constraints import Rule
 from seatloom.schema import (
     AIRPORT_LINES,
@@ -47,6 +47,12 @@ def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.discover_references(tables)
 
 
+def discover_composite_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of several columns that refer to another operational table with at most 5% of orphans."""
+    tables = load_all(spark, data_dir, PASSENGERS, FLIGHTS, SEATS, RESERVATIONS, CHECKINS)
+    return references.discover_composite_references(tables)
+
+
 def find_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that repeat one with a lower id in all ten fields."""
     return constraints.find_copies(load(spark, data_dir, PASSENGERS), PASSENGERS.key)

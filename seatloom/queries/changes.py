@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from seatloom.cabins import STANDARD_LAYOUT
 from seatloom.operators.changes import CHANGE_ORDER, is_kind, replay_summary
 from seatloom.operators.relational import flag_members
-from seatloom.plans import maintenance, sql, table_changes
+from seatloom.plans import maintenance, monthly_bookings, sql, table_changes
 from seatloom.schema import BOOKING_FEED, CHECKINS, PASSENGER_CHANGES, PASSENGERS, RESERVATIONS, SEATS
 from seatloom.sources.datasets import load, working_copy
+from seatloom.sources.warehouse import Warehouse
 
 IMPOSSIBLE_BOOKING = "npass <= 0 OR age > 120"
 
@@ -79,6 +80,13 @@ def upsert_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PASSENGERS).join(winners, "passenger_id", "left")
 
 
+def maintain_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The travel months that each quarter's changes rewrite, with the bookings added, removed and changed in them."""
+    warehouse = Warehouse.temporary(spark)
+    monthly_bookings.store_by_month(warehouse, load(spark, data_dir, PASSENGERS))
+    return monthly_bookings.apply_in_batches(warehouse, load(spark, data_dir, PASSENGER_CHANGES))
+
+
 def replay_passenger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed booking's final state, and its applied and refused changes, when the log is run in order."""
     warehouse = working_copy(spark, data_dir, PASSENGERS)

@@ -119,3 +119,30 @@ ENFORCE_COLUMN_LIMITS = """
         _measured(6, "false", "(SELECT count(*) FROM fitting)", "after6", _BOOKING_TEXTS),
     ]
 )
+
+MAINTAIN_MONTHLY_BOOKINGS = f"""
+    WITH history AS (
+        SELECT NULL::DATE AS batch_start, true AS present, passenger_id, {BOOKING_FIELDS} FROM passengers
+        UNION ALL
+        SELECT date_trunc('quarter', changed_at)::DATE AS batch_start, lower(change_kind) <> 'delete', passenger_id,
+               {BOOKING_FIELDS}
+        FROM passenger_changes WHERE lower(change_kind) IN ('insert', 'update', 'delete')
+        QUALIFY row_number() OVER (PARTITION BY passenger_id, batch_start ORDER BY changed_at DESC, change_id DESC) = 1
+    ), states AS (
+        SELECT batch_start, passenger_id, IF(present, struct_pack(
+            month := date_trunc('month', travel_date)::DATE, seats := coalesce(npass, 0)::BIGINT,
+            content := to_json(row({BOOKING_FIELDS}))::VARCHAR), NULL) AS new
+        FROM history),
+    steps AS (
+        SELECT *, lag(new) OVER (PARTITION BY passenger_id ORDER BY batch_start NULLS FIRST) AS old FROM states),
+    moves AS (
+        SELECT batch_start, unnest([old, new]) AS side, unnest([-1, 1]) AS sign,
+               old IS NOT NULL AND new IS NOT NULL AND old.month IS NOT DISTINCT FROM new.month AS stays
+        FROM steps WHERE old.content IS DISTINCT FROM new.content)
+    SELECT batch_start, side.month AS travel_month, count(*) FILTER (sign > 0 AND NOT stays) AS n_added,
+           count(*) FILTER (sign < 0 AND NOT stays) AS n_removed, count(*) FILTER (sign > 0 AND stays) AS n_changed,
+           (sum(sum(sign)) OVER so_far)::BIGINT AS n_rows,
+           (sum(sum(sign * side.seats)) OVER so_far)::BIGINT AS total_npass
+    FROM moves WHERE side IS NOT NULL GROUP BY batch_start, side.month
+    WINDOW so_far AS (PARTITION BY side.month ORDER BY batch_start NULLS FIRST) QUALIFY batch_start IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatloom.operators import decomposition, wide_table
+from seatloom.operators import decomposition, synthesis, wide_table
 from seatloom.operators.dependencies import Dependency, as_relation
 from seatloom.operators.relational import union_all
 from seatloom.operators.wide_table import (
@@ -15,7 +15,7 @@ from seatloom.operators.wide_table import (
     PASSENGER_DEPENDENCY,
     RESERVATION_DEPENDENCY,
 )
-from seatloom.plans import booking_job, csv_loads, normalization_job, restructuring, sql
+from seatloom.plans import booking_job, csv_loads, normalization_job, reconciliation, restructuring, schema_script, sql
 from seatloom.schema import (
     BOOKING_WORKBOOKS,
     CSV_FILES,
@@ -24,8 +24,10 @@ from seatloom.schema import (
     PASSENGERS,
     PASSENGERS_NORM,
     PERSON_COLUMNS,
+    PLACE,
     RESERVATIONS_NORM,
     SEAT_EXPORT,
+    STORED_FLIGHT,
 )
 from seatloom.session import small_frame
 from seatloom.sources import archives
@@ -40,6 +42,17 @@ SPLIT_PROPOSALS = {
     "unlinked": Dependency((), ("reservation_id", "passenger_id", *PERSON_COLUMNS)),
 }
 
+# The ids and the natural keys of the wide table.
+LEFT_SIDES = (["seat_id"], ["flight_id"], ["passenger_id"], ["reservation_id"], STORED_FLIGHT, PLACE)
+
+# A table per declared dependency, and two variants whose seats lack the link to the reservation, or to the flight too.
+_SEAT_TABLE, *_OTHER_TABLES = (item.lhs + item.rhs for item in DECLARED_DEPENDENCIES)
+_OMITTED_LINKS = {"linked": [], "stored": ["reservation_id"], "planned": ["reservation_id", "flight_id"]}
+DESIGNS = {
+    name: [[column for column in _SEAT_TABLE if column not in omitted], *_OTHER_TABLES]
+    for name, omitted in _OMITTED_LINKS.items()
+}
+
 ROUTE_OCCUPANCY = """
     WITH cabins AS (
         SELECT flight_id, seat_class, count(*) AS seats, count_if(is_reserved) AS reserved
@@ -62,6 +75,13 @@ def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization_job.export_wide_table(Warehouse.temporary(spark), tables)
 
 
+def export_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`export_wide_table` from seats and reservations that are stored in buckets, and so paired without a shuffle."""
+    warehouse = Warehouse.temporary(spark, in_catalog=True)
+    tables = normalization_job.bucket_by_place(warehouse, load_all(spark, data_dir, *normalization_job.SOURCE_TABLES))
+    return normalization_job.export_wide_table(warehouse, tables)
+
+
 def normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four normalized CSV folders made from the wide table, each tagged with its `table_name`."""
     warehouse = Warehouse.temporary(spark)
@@ -114,6 +134,17 @@ def refresh_normalized_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization_job.refresh_normalized(warehouse, tables, load(spark, data_dir, PASSENGER_CHANGES))
 
 
+def reconcile_normalized_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operational row that the normalization job loses or alters, with the reason."""
+    warehouse = normalization_job.run_normalization_job(spark, data_dir, Warehouse.temporary(spark).root)
+    return reconciliation.reconcile_normalized(warehouse, load_all(spark, data_dir, *normalization_job.SOURCE_TABLES))
+
+
+def generate_schema_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type, length and keys that each normalized column gets in a SQL script that its rows really satisfy."""
+    return schema_script.write_schema_script(Warehouse.temporary(spark), load(spark, data_dir, SEAT_EXPORT))
+
+
 def sql_route_occupancy(spark: SparkSession, data_dir: str, question: str = ROUTE_OCCUPANCY) -> DataFrame:
     """The answer to a SQL question about the normalized tables; by default, reserved seats by route and class."""
     wide = load(spark, data_dir, SEAT_EXPORT)
@@ -170,8 +201,24 @@ def discover_bcnf_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_and_describe(wide, decomposition.design_bcnf(wide))
 
 
+def synthesize_3nf_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables of a third-normal-form design that keeps all that the ids and natural keys determine."""
+    warehouse = Warehouse.temporary(spark, in_catalog=True)
+    stored = restructuring.store_3nf(warehouse, load(spark, data_dir, SEAT_EXPORT), LEFT_SIDES)
+    return _describe(stored).select("column_names", "key_columns", "n_rows", "lossless")
+
+
+def dependency_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared dependencies each proposed design can still enforce, and the rows that its tables would invent."""
+    return synthesis.review_designs(load(spark, data_dir, SEAT_EXPORT), DECLARED_DEPENDENCIES, DESIGNS)
+
+
 def _store_and_describe(wide: DataFrame, design: Sequence[decomposition.Part]) -> DataFrame:
-    stored = restructuring.store_design(Warehouse.temporary(wide.sparkSession, in_catalog=True), wide, design)
+    return _describe(restructuring.store_design(Warehouse.temporary(wide.sparkSession, in_catalog=True), wide, design))
+
+
+def _describe(stored: restructuring.StoredDesign) -> DataFrame:
+    design = stored.design
     return union_all(
         stored.tables[part.name].agg(
             F.lit(part.name).alias("table_name"),

@@ -19,6 +19,8 @@ EXPORT_WIDE_TABLE = f"""
         LEFT JOIN passengers p ON p.passenger_id = r.passenger_id)
 """
 
+EXPORT_FROM_BUCKETS = EXPORT_WIDE_TABLE
+
 NORMALIZE_EXPORT = f"""
     WITH wide AS (SELECT {_WITHOUT_EMPTY_TEXT} FROM seat_export)
     SELECT DISTINCT table_name, {_EXPORT_COLUMNS} FROM (
@@ -140,3 +142,33 @@ REFRESH_NORMALIZED_TABLES = f"""
     SELECT table_name, row_key, 'delete', * EXCLUDE (table_name, row_key)
     FROM earlier ANTI JOIN later USING (table_name, row_key)
 """
+
+
+def _altered(**lengths: int) -> str:
+    cut = (f"IF(length({name}) NOT BETWEEN 1 AND {length}, '{name}', NULL)" for name, length in lengths.items())
+    return f"concat_ws(',', {', '.join(cut)})"
+
+
+RECONCILE_NORMALIZED_TABLES = f"""
+    WITH carried AS (FROM seats SEMI JOIN flights USING (flight_id)),
+    matched AS (FROM reservations SEMI JOIN carried USING (flight_id, seat_class, seat_number)),
+    judged (table_name, row_id, lost, altered) AS (
+        SELECT 'seats', seat_id, IF(seat_id IN (SELECT seat_id FROM carried), NULL, 'no_flight'),
+               {_altered(seat_class=20, seat_number=5)} FROM seats
+        UNION ALL
+        SELECT 'flights', flight_id, IF(flight_id IN (SELECT flight_id FROM carried), NULL, 'no_seat'),
+               {_altered(origin=3, destination=3)} FROM flights
+        UNION ALL
+        SELECT 'reservations', reservation_id,
+               CASE WHEN reservation_id NOT IN (SELECT reservation_id FROM matched) THEN 'no_seat'
+                    WHEN passenger_id IN (SELECT passenger_id FROM passengers) THEN NULL ELSE 'no_passenger' END, ''
+        FROM reservations
+        UNION ALL
+        SELECT 'passengers', passenger_id,
+               CASE WHEN passenger_id IN (SELECT passenger_id FROM matched) THEN NULL
+                    WHEN passenger_id IN (SELECT passenger_id FROM reservations) THEN 'no_seat'
+                    ELSE 'no_reservation' END,
+               {_altered(firstname=50, lastname=50, address=255, requested_class=20)} FROM passengers)
+    SELECT table_name, row_id, coalesce(lost, 'altered') AS finding, IF(lost IS NULL, altered, NULL) AS column_names
+    FROM judged WHERE lost IS NOT NULL OR altered <> ''
+"""
