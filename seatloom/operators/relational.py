@@ -86,7 +86,9 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, distinct: bool = False) ->
 def join_keys(rows: DataFrame, keys: DataFrame, distinct: bool) -> DataFrame:
     """The plan of `rows_with_keys`. Unless the keys are broadcast, a runtime Bloom filter thins the scan by them."""
     (key,) = keys.columns
-    column = F.col(quoted(key))
+    rows, column = rows.distinct() if distinct else rows, F.col(quoted(key))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(*map(quoted, rows.columns))
     keys, seen = materialize_observing(keys.distinct(), n=F.count(column), least=F.min(column).cast("string"))
     n_keys = max(seen["n"], MIN_BLOOM_KEYS)
     n_bits = min(BLOOM_BITS_PER_KEY * n_keys, MAX_BLOOM_BITS)
@@ -101,7 +103,7 @@ def join_keys(rows: DataFrame, keys: DataFrame, distinct: bool) -> DataFrame:
     rows = with_settings(rows, {f"spark.sql.optimizer.runtime.bloomFilter.{n}": v for n, v in bloom_filter.items()})
     # It also wants a comparison on that side. This one drops no key, and lets the scan skip row groups below them.
     keys = keys.where(column >= F.lit(seen["least"]).cast(keys.schema[0].dataType))
-    return (rows.distinct() if distinct else rows).join(keys, key).select(*map(quoted, rows.columns))
+    return rows.join(keys, key).select(*map(quoted, rows.columns))
 
 
 class HotKeys:
