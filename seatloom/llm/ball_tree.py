@@ -42,7 +42,7 @@ def build_tree(points: np.ndarray, rows: np.ndarray, leaf_size: int) -> Ball:
 class TopSearch:
     """The `k` best rows of `vectors` for each of `queries`, both integer matrices, with ties to the smaller id.
 
-    A query skips the rows of its own id and those that score less than its entry in `floors`. After `run`, `rows`
+    A query skips the rows of its own id and those that score less than its entry in `floors`. After `search`, `rows`
     and `scores` hold the results, best first, with row -1 where there are fewer than `k`.
     """
 
@@ -61,8 +61,7 @@ class TopSearch:
         self.rows, self.scores = np.full((len(queries), k), -1), np.full((len(queries), k), LOWEST)
         self.n_scored = 0
 
-    def run(self, leaf_size: int) -> "TopSearch":
-        root = build_tree(self._points, np.arange(len(self._ids)), leaf_size)
+    def search(self, root: Ball) -> "TopSearch":
         self._visit(root, np.arange(len(self._queries)), root.bound(self._directions, self._norms))
         return self
 

@@ -1,26 +1,24 @@
 """Exact top-k inner-product search of a set of queries against all vectors.
 
-Vectors are hashed to shards and queries to blocks, both of bounded size, and a task searches one shard's ball tree
-for one block. A pilot wave of shards goes first. Its kth score for each query is shared with all other shards,
-which start from it and so prune more and return only rows that can still matter.
+A task builds the ball tree of its shard once, and searches it for one block of queries after another (see `sweep`).
+The kth score that earlier waves of shards reached for a query is shared with all later ones, which start from it and
+so prune more and return only rows that can still matter.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatloom.llm.ball_tree import LOWEST, TopSearch
+from seatloom.llm.ball_tree import LOWEST, TopSearch, build_tree
+from seatloom.llm.sweep import QUERIES_PER_BLOCK, ROWS_PER_SHARD, Shards, as_matrix
 from seatloom.scratch import materialize
-from seatloom.session import shuffle_partitions
 
-ROWS_PER_SHARD = 16_384
-QUERIES_PER_BLOCK = 8_192
 LEAF_SIZE = 128
-PILOT_SHARE = 1 / 8
 _FOUND_COLUMNS = ("query_id", "query_hash", "vec_id", "score")
 
 
@@ -44,41 +42,27 @@ def top_inner_products(
     rows of its own id. Rows with a null id, vector or component take no part. Shorter vectors are padded with
     zeros, and a score beyond the bigint range counts as the end of that range. Repeated rows of `vectors` are each
     ranked. Repeated queries count once, and different ones under one id get a ranking each. An empty side gives no
-    rows. The three sizes change only the cost.
+    rows, and other columns are ignored whatever their names. The three sizes change only the cost.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors, query = materialize(_usable(vectors)), ["query_id", "query_hash"]
+    shards, query = Shards(_usable(vectors), rows_per_shard), ["query_id", "query_hash"]
     queries = _usable(queries).distinct().toDF("query_id", "vector").withColumn("query_hash", F.xxhash64("vector"))
     queries = materialize(queries)
-    n_rows, n_blocks = vectors.count(), max(math.ceil(queries.count() / queries_per_block), 1)
-    n_worth_a_task = min(shuffle_partitions(vectors.sparkSession), n_rows // (4 * leaf_size))
-    n_shards = max(math.ceil(n_rows / rows_per_shard), n_worth_a_task, 1)
-    # The place in the written file parts even equal rows, and is the same when a task is retried.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    sharded = vectors.withColumn("shard", F.pmod(place, F.lit(n_shards)))
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(shard, block, k, leaf_size)
-
-    def wave(shards: range, asking: DataFrame) -> DataFrame:
-        held = sharded.where(F.col("shard").between(shards[0], shards[-1])).withColumn("block", _each(range(n_blocks)))
-        asked = asking.withColumn("block", F.pmod(F.xxhash64(*query), F.lit(n_blocks)))
-        asked = asked.withColumn("shard", _each(shards))
-        tiles = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        return tiles.applyInArrow(search_shard, ", ".join(f"{name} long" for name in _FOUND_COLUMNS))
-
-    def best(found: DataFrame) -> DataFrame:
-        order = Window.partitionBy(query).orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    n_pilots = math.ceil(n_shards * PILOT_SHARE)
-    ranked = best(wave(range(n_pilots), queries.withColumn("floor", F.lit(LOWEST))))
-    if n_pilots < n_shards:
-        ranked = materialize(ranked)
-        floors = ranked.where(F.col("rank") == k).select(*query, F.col("score").alias("floor"))
-        floored = queries.join(floors, query, "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
-        ranked = best(ranked.drop("rank").union(wave(range(n_pilots, n_shards), floored)))
+    search = partial(_search, k=k, leaf_size=leaf_size, width=shards.width)
+    schema = ", ".join(f"{name} long" for name in _FOUND_COLUMNS)
+    order = Window.partitionBy(query).orderBy(F.desc("score"), "vec_id")
+
+    ranked = None
+    for wave in shards.waves():
+        asking = queries.withColumn("floor", F.lit(LOWEST))
+        if ranked is not None:
+            ranked = materialize(ranked)
+            floors = ranked.where(F.col("rank") == k).select(*query, "score")
+            asking = asking.join(floors, query, "left").withColumn("floor", F.coalesce("score", "floor"))
+        found = shards.sweep(wave, asking, search, schema, queries_per_block)
+        found = found if ranked is None else found.union(ranked.drop("rank"))
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -87,23 +71,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _each(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
-
-
-def _search(shard: pa.Table, block: pa.Table, k: int, leaf_size: int) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
-        return pa.table(dict.fromkeys(_FOUND_COLUMNS, np.empty(0, np.int64)))
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block))
-    ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
-    vectors, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
-    found = TopSearch(ids, vectors, query_ids, queries, block["floor"].to_numpy(), k).run(leaf_size)
-    by, rank = np.nonzero(found.rows >= 0)
-    columns = query_ids[by], block["query_hash"].to_numpy()[by], ids[found.rows[by, rank]], found.scores[by, rank]
-    return pa.table(dict(zip(_FOUND_COLUMNS, columns)))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _search(
+    shard: pa.Table, blocks: Iterable[pa.RecordBatch], k: int, leaf_size: int, width: int
+) -> Iterator[pa.RecordBatch]:
+    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width)
+    tree = build_tree(vectors.astype(np.float64), np.arange(len(ids)), leaf_size)
+    for block in blocks:
+        query_ids, hashes, floors = (block[name].to_numpy() for name in ("query_id", "query_hash", "floor"))
+        found = TopSearch(ids, vectors, query_ids, as_matrix(block["vector"], width), floors, k).search(tree)
+        by, rank = np.nonzero(found.rows >= 0)
+        columns = query_ids[by], hashes[by], ids[found.rows[by, rank]], found.scores[by, rank]
+        yield pa.record_batch(dict(zip(_FOUND_COLUMNS, columns)))

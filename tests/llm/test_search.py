@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from seatloom.llm import queries, queries_sql
-from seatloom.llm.ball_tree import HIGHEST, LOWEST, TopSearch
+from seatloom.llm.ball_tree import HIGHEST, LOWEST, TopSearch, build_tree
 from seatloom.llm.search import quantize, top_inner_products
+from seatloom.llm.sweep import Shards
 from seatloom.session import small_frame
 from tests.llm.made_up import with_clashing
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, shuffled_rows, tuples
 
 
 def frame(spark, rows):
@@ -46,13 +47,27 @@ def test_fewer_rows_than_k_and_empty_sides(spark):
     assert top_inner_products(frame(spark, rows), frame(spark, [])).isEmpty()
 
 
+def test_each_vector_is_shuffled_once_however_many_blocks_of_queries_there_are(spark, monkeypatch):
+    rows, n_shuffled = list(enumerate(np.random.default_rng(2).integers(-9, 9, (400, 3)).tolist())), []
+
+    def counting(shards, *arguments, sweep=Shards.sweep):
+        found = sweep(shards, *arguments)
+        n_shuffled.extend(shuffled_rows(found))
+        return found
+
+    monkeypatch.setattr(Shards, "sweep", counting)
+    found = top_inner_products(frame(spark, rows), frame(spark, rows[:90]), rows_per_shard=50, queries_per_block=3)
+    assert_rows(found, by_hand(rows, rows[:90], 10))
+    assert sum(n_shuffled) == len(rows)
+
+
 def test_bounds_prune_clustered_vectors_and_a_shared_score_prunes_more():
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.integers(-1000, 1000, (32, 16)), 128, axis=0) + draw.integers(-9, 9, (4096, 16))
     ids = np.arange(len(vectors))
 
     def search(floors):
-        return TopSearch(ids, vectors, ids[::64], vectors[::64], floors, 10).run(leaf_size=16)
+        return TopSearch(ids, vectors, ids[::64], vectors[::64], floors, 10).search(build_tree(1.0 * vectors, ids, 16))
 
     alone = search(np.full(64, LOWEST))
     shared = search(alone.scores[:, -1])
