@@ -18,11 +18,15 @@ from pyspark.sql.types import StructType
 
 from seatloom.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, turn
 from seatloom.llm.documents import or_empty
-from seatloom.operators.ordering import number_rows
+from seatloom.operators.ordering import totals_ahead
 from seatloom.operators.relational import lookup
 from seatloom.scratch import materialize
 
 TURNS_PER_PART = 256
+# For the size of a part, a turn counts once more for each so many bytes of its text.
+BYTES_PER_TURN = 8 << 10
+# A longer text is spelt in pieces, because Spark's JSON parser refuses very long strings.
+CHARS_PER_PIECE = 1_000_000
 # A conversation with more text than this is digested part by part.
 MAX_ROW_BYTES = 32 << 20
 PART_COLUMNS = ("conv_id", "part", "is_whole")
@@ -76,10 +80,11 @@ def format_chats(
 ) -> DataFrame:
     """Format each row's JSON `record`, whichever of `layouts` it has. Nothing is shuffled and no row is dropped.
 
-    The result has the columns `keep`, the `paths`, `fingerprint` and `layout` of `canonical_turns`, the `formatted`
-    text, and its `loss_spans`: the code points, from 0 with `end` exclusive, of each text of `trained_role`. A null
-    role or text is empty, and a record without turns gives the empty text. Both results are null for a record that
-    is null, malformed or of no declared layout.
+    The result has the columns `keep`, the `paths`, `fingerprint`, `layout` and `problem` of `canonical_turns`, the
+    `formatted` text, and its `loss_spans`: the code points, from 0 with `end` exclusive, of each text of
+    `trained_role`. A null role or text is empty, and a record without turns gives the empty text. Both results are null
+    for a record that has a `problem`, such as a string that is too long for the parser; `as_messages` avoids those.
+    Other columns are dropped whatever their names, and no rows give no rows.
     """
 
     def spelt(one: Column) -> Column:
@@ -106,7 +111,7 @@ def format_chats(
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as the PART_COLUMNS and up to `turns_per_part` ordered `turns`.
 
-    A long conversation has several parts, whose formatted texts join up in the order of `part`. Every row is a turn,
+    Many turns or long texts make several parts, whose formatted texts join up in their order. Every row is a turn,
     repeated ones too. Rows without a number come first, and ties go by role and then by a hash of the text. Rows
     without a `conv_id` form one conversation. A null role or text is empty. `is_whole` marks a part that is known
     to be its conversation's only one.
@@ -114,24 +119,34 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     order = ["turn", "role", "text_hash"]
     rows = rows.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     rows = rows.withColumns({"text_hash": F.xxhash64("text"), "part": F.floor(F.col("turn") / turns_per_part)})
-    sizes = rows.groupBy("conv_id", "part").count().groupBy("conv_id")
-    sizes = sizes.agg(F.count("*").alias("n_parts"), (F.max("count") > turns_per_part).alias("crowded"))
+    weight = 1 + F.floor(F.octet_length("text") / BYTES_PER_TURN)
+    sizes = rows.groupBy("conv_id", "part").agg(F.sum(weight).alias("size")).groupBy("conv_id")
+    sizes = sizes.agg(F.count("*").alias("n_parts"), (F.max("size") > turns_per_part).alias("crowded"))
     long = materialize(sizes.where("n_parts > 1 OR crowded"))
-    # Turn numbers cut the parts for free, unless so many of them tie that the rows have to be counted.
+    # Turn numbers cut the parts for free, unless ties or long texts crowd one, so that the rows have to be weighed.
     if not long.where("crowded").isEmpty():
-        numbered = number_rows(rows, "place", order, ["conv_id"], after=-1)
-        rows = numbered.withColumn("part", F.floor(F.col("place") / turns_per_part))
+        placed = totals_ahead(rows, {"place": weight}, order, ["conv_id"])
+        rows = placed.withColumn("part", F.floor(F.col("place") / turns_per_part))
     ordered = F.sort_array(F.collect_list(F.struct(*order, "text")))
     turns = F.transform(ordered, lambda row: turn(row.role, row.text))
     parts = lookup(rows.groupBy("conv_id", "part").agg(turns.alias("turns")), long, ["conv_id"], "left", keys_from=rows)
     return parts.withColumn("is_whole", F.isnotnull("conv_id") & F.isnull("crowded")).select(*PART_COLUMNS, "turns")
 
 
+def as_messages(turns: Column | str) -> Column:
+    """Turns as a JSON record in the `messages` layout, with each text in pieces of up to CHARS_PER_PIECE."""
+
+    def message(one: Column) -> Column:
+        pieces = F.regexp_extract_all(one.text, F.lit(f"(?s).{{1,{CHARS_PER_PIECE}}}+"), 0)
+        content = F.transform(pieces, lambda piece: F.struct(piece.alias("text")))
+        return F.struct(one.role.alias("role"), content.alias("content"))
+
+    return F.to_json(F.struct(F.transform(turns, message).alias("messages")))
+
+
 def message_records(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The parts of `gather_turns` as input for `format_chats`: the PART_COLUMNS and a JSON `record`."""
-    messages = F.transform("turns", lambda one: F.struct(one.role.alias("role"), one.text.alias("content")))
-    record = F.to_json(F.struct(messages.alias("messages")))
-    return gather_turns(rows, turns_per_part).select(*PART_COLUMNS, record.alias("record"))
+    return gather_turns(rows, turns_per_part).select(*PART_COLUMNS, as_messages("turns").alias("record"))
 
 
 def audit_chats(formatted: DataFrame, template: Template = Template(), max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
@@ -139,11 +154,14 @@ def audit_chats(formatted: DataFrame, template: Template = Template(), max_row_b
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` all text under the
     mask. Compare them with the source to prove that formatting lost nothing. Whole conversations are digested in
-    place, those of up to `max_row_bytes` are gathered into one row, and larger ones are streamed part by part.
+    place, those of up to `max_row_bytes` are gathered into one row, and larger ones are streamed part by part. A part
+    that could not be formatted fails the job, since its turns would be missing from the figures.
     """
     turns, line_break, is_whole = F.col("turns"), F.lit("\n"), F.col("is_whole")
     spoken = F.transform(turns, lambda one: F.concat(one.role, line_break, one.text, line_break))
-    read_back = {"turns": template.parse("formatted"), "masked": template.masked_texts("formatted", "loss_spans")}
+    complaint = F.format_string("Part %s of conversation %s is not formatted: %s", "part", "conv_id", "problem")
+    text = F.coalesce("formatted", F.raise_error(complaint))
+    read_back = {"turns": template.parse(text), "masked": template.masked_texts("formatted", "loss_spans")}
     parts = formatted.withColumns(read_back).select(
         *PART_COLUMNS,
         F.size(turns).alias("n_turns"),

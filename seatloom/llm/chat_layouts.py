@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import quoted
 from seatloom.llm.documents import let, or_empty
 
+# The longest string that Spark's JSON parser takes. No shorter record is beyond any of its size limits.
+MAX_JSON_STRING = 20_000_000
+
 
 def turn(role: Column | str, text: Column | str) -> Column:
     """A canonical turn. A missing role or text is empty."""
@@ -100,10 +103,10 @@ LAYOUTS: dict[str, Layout] = {
 def canonical_turns(
     records: DataFrame, keep: Sequence[str] = ("conv_id",), layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
-    """For each row's JSON `record`: the columns `keep`, its `paths`, `fingerprint`, `layout` and `turns`.
+    """For each row's JSON `record`: the columns `keep`, its `paths`, `fingerprint`, `layout`, `problem` and `turns`.
 
-    No row is dropped. A record that is null, malformed or of no declared layout has a null `layout` and null
-    `turns`; group those by `paths` to see which layouts are missing.
+    No row is dropped. `turns` are null where there is a `problem`: the record is missing, malformed, too_large for the
+    parser to say, or of an unknown_layout. Group the last by `paths` to see which layouts are not declared.
     """
     by_shape = _layouts_by_shape(layouts)
     vocabulary = sorted(set().union(*by_shape))
@@ -111,12 +114,14 @@ def canonical_turns(
     record, layout = F.col("_parsed"), F.col("layout")
     turns = (F.when(layout == name, F.concat(*(part.turns(record) for part in layouts[name]))) for name in layouts)
     keep = [quoted(name) for name in keep]
+    unparsed = F.when(F.isnull("record"), "missing").when(F.octet_length("record") > MAX_JSON_STRING, "too_large")
+    problem = F.when(record.isNull(), F.coalesce("problem", F.lit("malformed"))).when(layout.isNull(), "unknown_layout")
     return (
-        records.select(*keep, F.try_parse_json("record").alias("_parsed"))
+        records.select(*keep, F.try_parse_json("record").alias("_parsed"), unparsed.alias("problem"))
         .withColumn("paths", F.sort_array(field_paths(record, max(path.count(".") for path in vocabulary))))
         .withColumn("fingerprint", _fingerprint(F.array_intersect("paths", F.lit(vocabulary))))
         .withColumn("layout", names[F.col("fingerprint")])
-        .select(*keep, "paths", "fingerprint", "layout", F.coalesce(*turns).alias("turns"))
+        .select(*keep, "paths", "fingerprint", "layout", problem.alias("problem"), F.coalesce(*turns).alias("turns"))
     )
 
 

@@ -123,5 +123,26 @@ def test_parts_stay_small_when_all_turn_numbers_tie(spark):
     assert tuple(parts.agg(F.max(F.size("turns")), F.sum(F.size("turns"))).first()) == (16, 900)
 
 
+def test_very_long_turns_are_all_kept_at_the_default_settings(spark):
+    many = spark.range(300).selectExpr("1L AS conv_id", "id AS turn", "600000 AS n_chars")
+    rows = many.union(spark.range(3).selectExpr("2L", "id", "IF(id = 1, 20000001, 1)"))
+    rows = rows.selectExpr("*", "IF(turn % 2 = 0, 'user', 'assistant') AS role", "repeat('x', n_chars) AS text")
+    expected = []
+    for conv_id, lengths in {1: [600_000] * 300, 2: [1, 20_000_001, 1]}.items():
+        spoken, n_trained = sha256(), sum(lengths[1::2])
+        for number, length in enumerate(lengths):
+            spoken.update(f"{['user', 'assistant'][number % 2]}\n{'x' * length}\n".encode())
+        expected.append((conv_id, len(lengths), spoken.hexdigest(), n_trained, sha256(b"x" * n_trained).hexdigest()))
+    assert_rows(audit_chats(format_chats(message_records(rows), keep=PART_COLUMNS)).drop("formatted_chars"), expected)
+
+
+def test_problems_are_told_apart_and_an_unformatted_part_fails_the_audit(spark):
+    given = records(spark, [None, "{", "{}", json.dumps({"prompt": "x" * 20_000_001, "completion": ""})])
+    assert_rows(format_chats(given).select("problem"), zip(["missing", "malformed", "unknown_layout", "too_large"]))
+    parts = records(spark, ["{"]).withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
+    with pytest.raises(Exception, match="Part 0 of conversation 0 is not formatted: malformed"):
+        audit_chats(format_chats(parts, keep=PART_COLUMNS))
+
+
 def test_an_empty_table(spark):
     assert audit_chats(format_chats(message_records(turn_rows(spark, [])), keep=PART_COLUMNS)).isEmpty()
