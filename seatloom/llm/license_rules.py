@@ -17,24 +17,68 @@ LEGAL_WORDS = (
     "endorse",
     "under",
     "terms",
+    "commercial",
 )
 
 # The patterns are for normalised sentences: lower-case words and version numbers with single spaces between.
 _VERBS = "licensed|released|distributed|published|provided|available|shared|offered|modify it"
 _GRANTED = f"(?:{_VERBS}) (?:to you )?under|subject to the terms of|spdx license identifier"
 _UNDER = f"(?<!not )(?<!never )(?<!no longer )(?:{_GRANTED}) "
-_THE = "(?:either |the terms (?:and conditions )?of |the |an? ){0,3}"
-# In a dual licence, the second name follows a first one.
-_FIRST_OF_TWO = r"(?:mit|isc|bsd|apache|gnu|[al]?gpl\S*|mpl|mozilla|cc0?|creative|unlicense) (?:\S+ ){0,6}?(?:or|and) "
-_NOTICE = f"{_UNDER}{_THE}(?:{_FIRST_OF_TWO}{_THE})??"
+_THE = "(?:either |the terms (?:and conditions )?of |the |an? )*+"
+_NOTICE = _UNDER + _THE
 _VERSION = r"(?: (?:international |public ){0,2}license)?(?: as published by (?:\S+ ){1,6}?version| version)? ?v? ?"
 _NUMBERED = rf"(?:{_VERSION}([1-4](?:\.\d)?))?"
 _BY = "(?:cc by|creative commons (?:attribution|by|cc by))"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 
-# Sentence identifiers with their patterns. A pattern's group, if it has one, is the licence's version.
+
+
+def _ambiguous(name: str) -> str:
+    """A name that means other things too. It needs a word for licence before it, or a fitting word or the end after."""
+    ending = r"$| (?:(?:open source |software )?licenses?|terms|version|v?\d\S*|(?:or |and )*(?:the )?{})\b"
+    others = "(?:mit|isc|apache|bsd|gnu|[al]?gpl\\S*|mpl|epl|mozilla|eclipse|zlib|unlicense|cc0?|creative)"
+    return f"(?:(?<=licensed under |licensed under the |identifier ){name}|{name}(?={ending.format(others)}))"
+
+
+# Identifiers of notices with the licence names that they give. A pattern's group, if it has one, is the version.
+NAMES = {
+    "Mit": _ambiguous("(?:mit|expat)"),
+    "Isc": _ambiguous("isc"),
+    "Zlib": "zlib",
+    "Unlicense": "unlicense",
+    "Bsd2": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "Bsd3": "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
+    "Bsd": "bsd(?! [23] clause)",
+    "Apache": _ambiguous("apache") + "(?: software)?" + _NUMBERED,
+    "Mpl": "(?:mpl|mozilla public)" + _NUMBERED,
+    "Epl": "(?:epl|eclipse public)" + _NUMBERED,
+    "Gpl": "(?:gnu )?(?:gpl|general public)" + _NUMBERED,
+    "Lgpl": "(?:gnu )?(?:lgpl|(?:lesser|library) general public)" + _NUMBERED,
+    "Agpl": "(?:gnu )?(?:agpl|affero general public)" + _NUMBERED,
+    "Gfdl": "(?:gnu )?(?:gfdl|free documentation)" + _NUMBERED,
+    "Cc0": "(?:cc0|creative commons (?:zero|cc0))",
+    "CcBy": rf"{_BY}(?! (?:{_NC}|{_SA}|{_ND})\b)" + _NUMBERED,
+    "CcBySa": f"{_BY} {_SA}" + _NUMBERED,
+    "CcByNd": f"{_BY} {_ND}" + _NUMBERED,
+    "CcByNc": rf"{_BY} {_NC}(?! (?:{_SA}|{_ND})\b)" + _NUMBERED,
+    "CcByNcSa": f"{_BY} {_NC} {_SA}" + _NUMBERED,
+    "CcByNcNd": f"{_BY} {_NC} {_ND}" + _NUMBERED,
+}
+_NAME = rf"{_THE}(?:{'|'.join(NAMES.values())})\b"
+_OTHER_NAME = rf"(?!{_NAME})(?:(?!{_GRANTED}|license\b)\S++ )*+license\b"
+_JOINING = "(?:or|and) (?:or |at your option |under )*+"
+_FILLER = r"(?:licenses?|version|v?[\d.]+|only|or later|international)"
+# One licence of a list, up to the next one. \G is the end of the previous match, so a list may have any length.
+LIST_ITEM = (
+    rf"(?:\b{_UNDER}|\G(?!\A))(?>{_NAME}|{_OTHER_NAME}) "
+    rf"(?:(?:(?!{_NAME}){_FILLER} )*+|(?:(?!{_GRANTED}|{_JOINING}{_NAME})\S++ )*+{_JOINING})(?={_NAME})"
+)
+# The same for an SPDX expression before it is normalised, where an unknown operand still shows as one.
+SPDX_OPERAND = r"((?:spdx-license-identifier:|\G(?!\A))[ \t(]*+[\w.+-]++(?: +with +[\w.-]++)?[ \t)]++)(?:or|and)\b"
+
+# Sentence identifiers with their patterns.
 SENTENCES = {
-    "Copyright": r"copyright (?:c |copyright )?\d{4}",
+    "Copyright": r"(?<!\bthe |above |\bor |\bof )copyright(?: c| copyright)?(?! (?:notice|holder|owner|law))",
     "AllRightsReserved": "all rights reserved",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitKeepNotice": "the above copyright notice and this permission notice (?:\\S+ ){0,6}?shall be included",
@@ -52,32 +96,14 @@ SENTENCES = {
     "ZlibGrant": "permission is granted to anyone to use this software for any purpose including commercial",
     "UnlicenseGrant": "this is free and unencumbered software released into the public domain",
     "ApacheCompliance": "you may not use this file except in compliance with the license",
-    "Mit": _NOTICE + "(?:mit|expat)",
-    "Isc": _NOTICE + "isc",
-    "Zlib": _NOTICE + "zlib",
-    "Unlicense": _NOTICE + "unlicense",
-    "Bsd2": _NOTICE + "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "Bsd3": _NOTICE + "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
-    "Bsd": _NOTICE + "bsd(?! [23] clause)",
-    "Apache": _NOTICE + "apache(?: software)?" + _NUMBERED,
-    "Mpl": _NOTICE + "(?:mpl|mozilla public)" + _NUMBERED,
-    "Epl": _NOTICE + "(?:epl|eclipse public)" + _NUMBERED,
-    "Gpl": _NOTICE + "(?:gnu )?(?:gpl|general public)" + _NUMBERED,
-    "Lgpl": _NOTICE + "(?:gnu )?(?:lgpl|(?:lesser|library) general public)" + _NUMBERED,
-    "Agpl": _NOTICE + "(?:gnu )?(?:agpl|affero general public)" + _NUMBERED,
-    "Gfdl": _NOTICE + "(?:gnu )?(?:gfdl|free documentation)" + _NUMBERED,
+    **{identifier: _NOTICE + name for identifier, name in NAMES.items()},
     "OrLater": r"(?<=\d |\d of the license )or (?:later|(?:at your option )?any later version)",
-    "Cc0": _NOTICE + "(?:cc0|creative commons (?:zero|cc0))",
-    "CcBy": _NOTICE + rf"{_BY}(?! (?:{_NC}|{_SA}|{_ND})\b)" + _NUMBERED,
-    "CcBySa": _NOTICE + f"{_BY} {_SA}" + _NUMBERED,
-    "CcByNd": _NOTICE + f"{_BY} {_ND}" + _NUMBERED,
-    "CcByNc": _NOTICE + rf"{_BY} {_NC}(?! (?:{_SA}|{_ND})\b)" + _NUMBERED,
-    "CcByNcSa": _NOTICE + f"{_BY} {_NC} {_SA}" + _NUMBERED,
-    "CcByNcNd": _NOTICE + f"{_BY} {_NC} {_ND}" + _NUMBERED,
+    "OtherLicense": f"spdx license identifier(?! {_NAME})|{_UNDER}{_OTHER_NAME}",
+    "NoCommercialUse": r"commercial use (?:\S+ ){0,6}?(?:prohibited|forbidden|not permitted)|non ?commercial \S+ only",
     "PublicDomain": "(?<!not )(?:released into|dedicated to|placed in|(?:work|file|code) is in) the public domain",
 }
 # A sentence that sets terms but is none of the above gets the identifier `Unknown`.
-UNKNOWN_TERMS = _UNDER + r"(?:\S+ ){0,8}?license|spdx license|permission is (?:hereby )?granted|redistributions"
+UNKNOWN_TERMS = "spdx license|permission is (?:hereby )?granted|redistributions"
 # These say nothing about the licence on their own.
 NEUTRAL_SENTENCES = ("Copyright", "AsIs", "IscAsIs", "BsdAsIs", "NoLiability", "OrLater")
 
@@ -132,4 +158,4 @@ RULES = (
     Rule("All-Rights-Reserved", "proprietary", "AllRightsReserved"),
 )
 # A copyright line that reserves all rights is customary above open licences too, so every rule may begin with it.
-PREAMBLE = "Copyright AllRightsReserved"
+PREAMBLE = ("Copyright", "AllRightsReserved")

@@ -15,8 +15,12 @@ from seatloom.llm.documents import let
 from seatloom.operators.relational import spread
 
 UNKNOWN = "Unknown"
-# Licence texts are wrapped, so a single line break ends no sentence. Nor does the stop in "v. 2.0".
-_SENTENCE_END = r"[.!?](?<! [vV]\.)\s+|\n\s*\n"
+# Stands for a run of sentences that are not recognised.
+OTHER = "Other"
+# Licence texts are wrapped, so a single line break ends no sentence. Nor does the stop in "v. 2.0" or "Inc. nor".
+_SENTENCE_END = r"[.!?](?<! [vV]\.)(?<! (?:Inc|Ltd|Corp|Co)\.)\s+|\n\s*\n"
+# The number of a clause is cut off like a sentence, but is none.
+_WORDS = r"\p{L}{4}|\p{L}\s+\p{L}"
 _LEGAL = f"(?i){'|'.join(known.LEGAL_WORDS)}"
 
 
@@ -26,13 +30,22 @@ def scan_licenses(
     """The licences that each whole text states, as one row per row of `documents`, whatever its id.
 
     `licenses` are sorted and distinct, and `category` is the most restrictive of theirs. `sentence_ids` lists the
-    recognised sentences in order, as evidence. Terms that no rule explains, such as a licence with a clause added or
-    out of order, give the licence `Unknown`. A text that states none, and an empty or null one, has no licences and
-    the category `none`. Merely naming a licence, or denying it, states nothing.
+    recognised sentences in order, with `Other` for each run of others between them. Terms that no rule explains, such
+    as a licence with a clause put in or out of order, give the licence `Unknown`. A text that states none, and an empty
+    or null one, has no licences and the category `none`. Merely naming a licence, or denying it, states nothing.
+
+    Texts and lists of licences may have any length. Other columns are ignored, and no rows give no rows.
     """
-    legal = F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL))
-    identified = F.transform(F.transform(legal, normalize_sentence), lambda sentence: _identify(sentence, sentences))
-    sentence_ids = F.when(F.col("text").rlike(_LEGAL), F.flatten(identified)).otherwise(F.array())
+
+    def spelt(sentence: Column) -> Column:
+        identifiers = let(normalize_sentence(sentence), lambda normal: _identify(normal, sentences))
+        recognised = F.when(sentence.rlike(_LEGAL), _spelt(identifiers)).otherwise("<>")
+        return F.replace(recognised, F.lit("<>"), F.when(sentence.rlike(_WORDS), f"<{OTHER}>").otherwise(""))
+
+    sequence = F.array_join(F.transform(F.split("text", _SENTENCE_END), spelt), "")
+    sequence = F.regexp_replace(sequence, f"(?:<{OTHER}>)++", f"<{OTHER}>")
+    inner = F.regexp_extract_all(sequence, F.lit(rf"(?!\A<{OTHER}>|<{OTHER}>\z)<([^>]+)>"), 1)
+    sentence_ids = F.when(F.col("text").rlike(_LEGAL), inner).otherwise(F.array())
 
     found = F.when(F.size("sentence_ids") > 0, _apply_rules(F.col("sentence_ids"), rules))
     category = F.get(F.lit(list(known.CATEGORIES)), F.array_max("found.strictness"))
@@ -50,14 +63,27 @@ def scan_licenses(
 
 
 def normalize_sentence(sentence: Column) -> Column:
-    """Lower-case words and version numbers between single spaces, without comment marks or other punctuation."""
-    steps = {"licenc": "licens", r"\blicense:": "licensed under ", "©": " copyright ", r"\.(?!(?<=\d\.)\d)": " "}
+    """Lower-case words and version numbers between single spaces, with a grant before every licence of a list."""
+    steps = {
+        "licenc": "licens",
+        known.SPDX_OPERAND: "$1spdx-license-identifier:",
+        r"\blicense:": "licensed under ",
+        "©": " copyright ",
+        r"\.(?!(?<=\d\.)\d)": " ",
+        "[^a-z0-9.]+": " ",
+        known.LIST_ITEM: "$0licensed under ",
+    }
     sentence = F.lower(sentence)
-    for pattern, replacement in (steps | {"[^a-z0-9.]+": " "}).items():
+    for pattern, replacement in steps.items():
         sentence = F.regexp_replace(sentence, pattern, replacement)
     return F.trim(sentence)
 
 
+def _spelt(identifiers: Column) -> Column:
+    """Identifiers as one string, `<One><Two>`, in which patterns can find sequences."""
+    return F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
+
+
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The identifiers of a normalised sentence, by position: lines without a final stop run several together."""
 
@@ -80,7 +106,7 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
 
 
 def _apply_rules(sentence_ids: Column, rules: Sequence[known.Rule]) -> Column:
-    """The `license` and `strictness` of every match. The identifiers are spelt as one string, `<One><Two>`."""
+    """The `license` and `strictness` of every match."""
 
     def finding(license: Column, strictness: Column) -> Column:
         return F.struct(license.alias("license"), strictness.alias("strictness"))
@@ -96,11 +122,14 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[known.Rule]) -> Column:
         return F.struct(rest.alias("rest"), F.concat(state.found, new).alias("found"))
 
     def finish(state: Column) -> Column:
-        unexplained = state.rest.rlike(f"<(?!(?:{'|'.join(known.NEUTRAL_SENTENCES)})>)")
+        unexplained = state.rest.rlike(f"<(?!(?:{'|'.join([OTHER, *known.NEUTRAL_SENTENCES])})>)")
         unknown = finding(F.lit(UNKNOWN), F.lit(known.CATEGORIES.index("unknown")))
         return F.when(unexplained, F.array_append(state.found, unknown)).otherwise(state.found)
 
-    sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
+    # Any number of copyright lines, with whatever stands between them, count as one.
+    holder, reserved = known.PREAMBLE
+    preamble = f"(<{holder}>)(?:<{holder}>|<{OTHER}>)*+(<{reserved}>)?(?:<{holder}>|<{OTHER}>|<{reserved}>)*+"
+    sequence = F.regexp_replace(_spelt(sentence_ids), preamble, "$1$2")
     nothing = F.array().cast("array<struct<license: string, strictness: int>>")
     start = F.struct(sequence.alias("rest"), nothing.alias("found"))
     return F.aggregate(F.array(*map(compiled, rules)), start, apply, finish)
@@ -108,5 +137,10 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[known.Rule]) -> Column:
 
 def _rule_pattern(rule: known.Rule) -> str:
     """A pattern for the rule's identifiers, whose first group is the version that the first of them carries."""
-    steps = (rf"(?:<{name.rstrip('?')}(-[\d.]+|)>){'?' * name.endswith('?')}" for name in rule.sentences.split())
-    return f"(?:<{'><'.join(known.PREAMBLE.split())}>){{0,16}}{''.join(steps)}"
+
+    def step(name: str) -> str:
+        # An optional sentence may be missing, but not held off by a clause that the rule does not know.
+        absent = f"|(?!<{OTHER}><{name[:-1]}>)" if name.endswith("?") else ""
+        return rf"(?:<{name.rstrip('?')}(-[\d.]+|)>{absent})"
+
+    return f"(?:<{'><'.join(known.PREAMBLE)}>)?{''.join(map(step, rule.sentences.split()))}"

@@ -1,3 +1,6 @@
+import random
+from itertools import groupby
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -28,6 +31,7 @@ Public License as published by the Free Software Foundation; either version {} o
 any later version."""
 ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted"
 ISC_AS_IS = '. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+SPDX = "SPDX-License-Identifier: "
 CASES = [
     (BSD_GRANT + SOURCE + BINARY + AS_IS, ["BSD-2-Clause"], "permissive"),
     (BSD_GRANT + SOURCE + BINARY + NAME + AS_IS, ["BSD-3-Clause"], "permissive"),
@@ -52,6 +56,20 @@ CASES = [
     ("Funds were provided under a grant from Harvard and MIT, subject to MIT rules.", [], "none"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("We compared the MIT License with the GPL. My driving licence expired. Copyright 2020 Nobody.", [], "none"),
+    (SPDX + "MIT OR MPL-2.0 OR BSD-3-Clause OR GPL-3.0", ["BSD-3-Clause", "GPL-3.0", "MIT", "MPL-2.0"], "copyleft"),
+    (SPDX + "Zlib AND (EPL-2.0 OR GPL-2.0 WITH Classpath-exception-2.0)", ["EPL-2.0", "GPL-2.0", "Zlib"], "copyleft"),
+    (SPDX + "ISC OR " * 2000 + "AGPL-3.0-only\nimport org.apache.spark", ["AGPL-3.0", "ISC"], "copyleft"),
+    (SPDX + "MIT AND Pickle-1.0 OR GPL-2.0", ["GPL-2.0", "MIT", "Unknown"], "unknown"),
+    ("Shared under Zlib, " + "ISC, " * 2000 + "MPL 2.0, GPLv3.", ["GPL-3.0", "ISC", "MPL-2.0", "Zlib"], "copyleft"),
+    (f"Licensed under the EPL{', as said' * 2000} or, at your option, the GPL.", ["EPL", "GPL"], "copyleft"),
+    ("Licensed under the Invented Pickle License or the LGPL.", ["LGPL", "Unknown"], "unknown"),
+    ("Copyright 2001 Nobody Inc. and others. All rights reserved.\n" * 2000 + MIT, ["MIT"], "permissive"),
+    (BSD_GRANT.replace("(c) 2001 ", "") + SOURCE + BINARY + AS_IS, ["BSD-2-Clause"], "permissive"),
+    (BSD_GRANT + SOURCE + BINARY + NAME.replace("name", "Nobody Inc. nor we") + AS_IS, ["BSD-3-Clause"], "permissive"),
+    (MIT.replace("# THE", "The Software shall be used for Good, not Evil.\n# THE"), ["Unknown"], "unknown"),
+    (MIT.replace("# The", "Resale needs written permission under this license.\n# The"), ["Unknown"], "unknown"),
+    (MIT + " Commercial use is prohibited.", ["MIT", "Unknown"], "unknown"),
+    ("The course is offered under MIT supervision. It is offered under MIT and Harvard rules.", [], "none"),
     (prose(1, 200_000) + " Released under the MIT License.", ["MIT"], "permissive"),
     ("Released under the MIT License. " * 3000 + "-" * 100_000, ["MIT"], "permissive"),
 ]
@@ -71,6 +89,55 @@ def test_sentences_are_listed_in_order(scanned):
     assert scanned[0][2] == ["Copyright", "AllRightsReserved", "BsdGrant", "BsdSource", "BsdBinary", "BsdAsIs"]
 
 
+SAMPLES = {
+    "Copyright": "Copyright Nobody",
+    "AllRightsReserved": "All rights reserved",
+    "MitGrant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+    "MitKeepNotice": "The above copyright notice and this permission notice shall be included",
+    "AsIs": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND',
+    "BsdGrant": BSD_GRANT.partition("\n")[2].strip(),
+    "BsdSource": SOURCE,
+    "BsdBinary": BINARY,
+    "BsdAdvertising": ADVERTS,
+    "BsdNoEndorsement": NAME,
+    "BsdAsIs": AS_IS,
+    "Gpl": "Released under the GPL",
+    "Other": "Nothing to see under the rug",
+}
+
+
+def licenses_by_hand(identifiers: list[str]) -> list[str]:
+    rest, found = [], set()
+    for name, _ in groupby(identifiers):
+        in_preamble = rest[-1:] == ["Copyright"] or rest[-2:] == [*license_rules.PREAMBLE]
+        if not (in_preamble and name in ("Other", "Copyright", rest[-1])):
+            rest.append(name)
+    for rule in license_rules.RULES:
+        needed = [name for name in rule.sentences.split() if not name.endswith("?")]
+        optional = [name[:-1] for name in rule.sentences.split() if name.endswith("?")]
+        for at in range(len(rest)):
+            end = at + len(needed)
+            if rest[at:end] == needed and not (optional and rest[end : end + 2] == ["Other", *optional]):
+                start = at - 2 * (rest[:at][-2:] == [*license_rules.PREAMBLE])
+                end += len(optional) * (rest[end : end + 1] == optional)
+                rest[start:end] = [None] * (end - start)
+                found.add(rule.license.format(""))
+    unexplained = set(rest) - {None, "Other", *license_rules.NEUTRAL_SENTENCES}
+    return sorted(found | {"Unknown"} if unexplained else found)
+
+
+def test_random_sequences_of_sentences_agree_with_a_plain_matcher(spark):
+    draw, sequences = random.Random(0), []
+    whole = [rule.sentences.replace("?", "").split() for rule in license_rules.RULES] + [[*license_rules.PREAMBLE]] * 3
+    whole = [names for names in whole if set(names) <= SAMPLES.keys()]
+    for _ in range(400):
+        names = (name for rule in draw.choices(whole, k=draw.randrange(4)) for name in rule)
+        changes = (draw.choice([[name]] * 9 + [[], ["Other", name], [draw.choice([*SAMPLES])]]) for name in names)
+        sequences.append([name for change in changes for name in change])
+    found = scan_licenses(documents(spark, [*enumerate(". ".join(map(SAMPLES.get, own)) for own in sequences)]))
+    assert dict(tuples(found.select("doc_id", "licenses"))) == dict(enumerate(map(licenses_by_hand, sequences)))
+
+
 def test_every_form_of_a_grant_is_examined(spark):
     grants = [f"{verb} {whom}under" for verb in license_rules._VERBS.split("|") for whom in ("", "to you ")]
     grants += ["subject to the terms of", "SPDX-License-Identifier:"]
