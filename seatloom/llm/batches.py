@@ -56,3 +56,11 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
 def positions_within(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... starting again for each of the given lengths."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def ranges_from(starts: np.ndarray, lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
+    """For each of `starts` in turn, that many consecutive numbers as its entry in `lengths` says."""
+    ends = np.cumsum(lengths, dtype=dtype)
+    numbers = np.repeat(starts + lengths - ends, lengths)
+    numbers += np.arange(len(numbers), dtype=dtype)
+    return numbers

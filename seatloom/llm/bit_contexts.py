@@ -1,23 +1,22 @@
 """Turns texts into binary decisions, and finds the keys of the contexts that predict them."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from seatloom.llm.batches import lists_of, split_words, text_slices, utf8_bytes
+from seatloom.llm.batches import lists_of, split_words, utf8_bytes
 
 END, SPACE = b"\n "
 HISTORY = 8
 N_PAIRS = 1 << 16
-WINDOW_BYTES = 1 << 19
 # For each context: how many bytes it looks back, and whether a space stops it.
 CONTEXTS = ((2, False), (5, True), (4, False), (HISTORY, True))
 # The odd constant of Fibonacci hashing, 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -65,9 +64,9 @@ def _huffman_ways(counts: np.ndarray) -> list[bytes]:
     return [ways[byte] for byte in range(256)]
 
 
-def byte_pairs(window: np.ndarray) -> np.ndarray:
-    """For each byte of `window` but the HISTORY bytes that lead in, 256 times the byte before it plus itself."""
-    return window[HISTORY - 1 : -1].astype(np.int64) << 8 | window[HISTORY:]
+def byte_pairs(stream: np.ndarray, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """For the bytes of a `byte_stream` after its lead-in, or some of them, 256 times the byte before plus itself."""
+    return stream[HISTORY - 1 : -1][places].astype(np.int64) << 8 | stream[HISTORY:][places]
 
 
 def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,41 +80,30 @@ def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.append(np.full(HISTORY, END, np.uint8), data), np.diff(offsets)
 
 
-def text_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The `byte_stream` of every `text` in `batches`, in windows of WINDOW_BYTES."""
-    for batch in batches:
-        for piece in text_slices(batch["text"]):
-            yield from cut_windows(byte_stream(piece)[0], WINDOW_BYTES)
+def histories(stream: np.ndarray) -> np.ndarray:
+    """For each byte of a `byte_stream` after its lead-in, the HISTORY bytes before it as a number, the last on top."""
+    return np.ndarray(len(stream) - HISTORY, "<u8", stream, strides=1)
 
 
-def cut_windows(stream: np.ndarray, n_bytes: int) -> Iterator[np.ndarray]:
-    """Consecutive windows of `n_bytes`, each led in by the HISTORY bytes before it."""
-    return (stream[start - HISTORY : start + n_bytes] for start in range(HISTORY, len(stream), n_bytes))
-
-
-def context_keys(window: np.ndarray) -> list[np.ndarray]:
-    """For each of CONTEXTS, the key of the context of each byte of `window` but the HISTORY bytes that lead in.
+def context_keys(history: np.ndarray, numbers: Iterable[int] = range(len(CONTEXTS))) -> list[np.ndarray]:
+    """For each of the CONTEXTS with these `numbers`, the key of its context in each of some `histories`.
 
     No two contexts share a key: the bytes out of reach are replaced by one that UTF-8 never uses, another for each
     of CONTEXTS, and the result is scrambled reversibly. No context reaches past an END into another text.
     """
-    n_bytes = len(window) - HISTORY
-    history = np.ndarray(n_bytes, "<u8", window, strides=1).copy()
-
-    def reach(stops: np.ndarray) -> np.ndarray:
-        nearest = np.full(n_bytes, HISTORY, np.uint8)
-        for back in range(1, HISTORY):
-            np.minimum(nearest, HISTORY - stops[HISTORY - back : -back].view(np.uint8) * (HISTORY - back), out=nearest)
-        return nearest
-
-    reaches = {False: reach(window == END), True: reach((window == END) | (window == SPACE))}
-    keys = []
-    for number, (order, within_word) in enumerate(CONTEXTS):
-        n_bits = 8 * np.minimum(reaches[within_word], order)
-        seen = history >> 8 * HISTORY - n_bits
-        seen |= np.uint64(int.from_bytes([0xFF - number] * HISTORY)) << n_bits
-        seen *= _MULTIPLIER
+    history, keys = np.ascontiguousarray(history), []
+    for number in numbers:
+        order, within_word = CONTEXTS[number]
+        stops = history.view(np.uint8) == END
+        if within_word:
+            stops |= history.view(np.uint8) == SPACE
+        hidden = stops.view("<u8") >> 8
+        for shift in 8, 16, 32:
+            hidden |= hidden >> shift
+        hidden |= np.uint64(int.from_bytes([1] * (HISTORY - order)))
+        seen = (history | hidden * 0xFF) - hidden * number
+        seen *= MULTIPLIER
         seen ^= seen >> 32
-        seen *= _MULTIPLIER
+        seen *= MULTIPLIER
         keys.append(seen.view(np.int64))
     return keys

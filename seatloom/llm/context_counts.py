@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatloom.llm.batches import lists_of, utf8_bytes
-from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, context_keys, text_windows
+from seatloom.llm.batches import lists_of, text_slices, utf8_bytes
+from seatloom.llm.bit_contexts import CONTEXTS, ByteCode, byte_stream
 from seatloom.llm.mixer import predictions_from
+from seatloom.llm.repeats import REPEAT_BYTES, find_repeats
 from seatloom.session import shuffle_partitions
 
 # What a context takes in a table besides its predictions: its key, its offset and up to two buckets.
@@ -89,16 +90,16 @@ class _Tally:
 
 
 def count_contexts(texts: DataFrame, code: ByteCode, n_bytes: int) -> DataFrame:
-    """One row per `context` in `texts`, which hold `n_bytes` bytes: how often it occurs, `n`, and its `predictions`."""
+    """One row per `context` in `texts` of `n_bytes`: its `n` uses, its `predictions`, and the `following` pairs."""
     n_shards = max(shuffle_partitions(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [_Tally() for _ in CONTEXTS]
-        for window in text_windows(batches):
-            for tally, counts in zip(tallies, _count_window(window)):
-                tally.add(counts)
-                if tally.n_summed >= _COUNTS_PER_FLUSH:
-                    yield from (_by_shard(sums, n_shards) for sums in tally.drain())
+        for piece in (piece for batch in batches for piece in text_slices(batch["text"], REPEAT_BYTES)):
+            for number, counts in _count_texts(piece):
+                tallies[number].add(counts)
+                if tallies[number].n_summed >= _COUNTS_PER_FLUSH:
+                    yield from (_by_shard(sums, n_shards) for sums in tallies[number].drain())
         yield from (_by_shard(sums, n_shards) for tally in tallies for sums in tally.drain())
 
     def predict(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +109,24 @@ def count_contexts(texts: DataFrame, code: ByteCode, n_bytes: int) -> DataFrame:
         yield from (_predictions(sums, code) for sums in tally.drain())
 
     partial = texts.mapInArrow(count, "shard long, context array<long>, pair array<int>, n array<long>")
-    return partial.groupBy("shard").applyInArrow(predict, "context long, n long, predictions binary")
+    schema = "context long, n long, predictions binary, following array<struct<pair: int, n: long>>"
+    return partial.groupBy("shard").applyInArrow(predict, schema)
 
 
-def _count_window(window: np.ndarray) -> Iterator[pa.Table]:
-    pairs = byte_pairs(window)
-    for keys in context_keys(window):
-        # Numbering the contexts leaves room for the pair in the same integer.
-        encoded = pa.array(keys).dictionary_encode()
-        events, times = np.unique(encoded.indices.to_numpy().astype(np.int64) << 16 | pairs, return_counts=True)
-        contexts = encoded.dictionary.to_numpy().take(events >> 16)
-        yield pa.table([contexts, (events & N_PAIRS - 1).astype(np.int32), times], _COUNT_COLUMNS)
+def held_out_predictions(counts: pa.Table, code: ByteCode, keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """What each row of context `keys` predicts for the decisions of `pairs`, by `counts` that lack that very byte."""
+    known, _, cells, tallies = _node_tallies(counts, code)
+    lengths, nodes, outcomes = code.decisions(pairs)
+    own = np.column_stack([1 - outcomes, outcomes])
+    wanted = (np.repeat(np.searchsorted(known, row), lengths) << 8 | nodes for row in keys)
+    return np.stack([predictions_from(tallies[np.searchsorted(cells, row)] - own) for row in wanted])
+
+
+def _count_texts(texts: pa.Array) -> Iterator[tuple[int, pa.Table]]:
+    for repeats in find_repeats(byte_stream(texts)[0]):
+        for piece, pairs, contexts in repeats.pieces():
+            events = pairs.astype(np.int32), repeats.times[piece].astype(np.int64)
+            yield from ((no, pa.table([keys, *events], _COUNT_COLUMNS)) for no, keys in zip(repeats.numbers, contexts))
 
 
 def _by_shard(counts: pa.Table, n_shards: int) -> pa.RecordBatch:
@@ -129,17 +137,29 @@ def _by_shard(counts: pa.Table, n_shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, **lists})
 
 
-def _predictions(counts: pa.Table, code: ByteCode) -> pa.RecordBatch:
+def _node_tallies(counts: pa.Table, code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys, the key of each row, the cells seen as 256 * key's place + node, and their zeros and ones."""
     contexts, pairs, times = (counts[name].to_numpy() for name in _COUNT_COLUMNS)
     keys, rows = np.unique(contexts, return_inverse=True)
     lengths, nodes, outcomes = code.decisions(pairs)
     seen, places = np.unique(np.repeat(rows, lengths) << 8 | nodes, return_inverse=True)
-    tallies = np.bincount(2 * places + outcomes, np.repeat(times, lengths), 2 * len(seen)).reshape(-1, 2)
+    return keys, rows, seen, np.bincount(2 * places + outcomes, np.repeat(times, lengths), 2 * len(seen)).reshape(-1, 2)
+
+
+def _predictions(counts: pa.Table, code: ByteCode) -> pa.RecordBatch:
+    keys, rows, seen, tallies = _node_tallies(counts, code)
     widths = np.zeros(len(keys), np.int64)
     np.maximum.at(widths, seen >> 8, (seen & 255) + 2)
     offsets = np.append(0, np.cumsum(widths))
     cells = np.zeros(offsets[-1], np.int8)
     cells[offsets[seen >> 8] + (seen & 255)] = predictions_from(tallies)
     spelt = pa.Array.from_buffers(pa.large_binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])
-    totals = np.bincount(rows, times).astype(np.int64)
-    return pa.record_batch({"context": keys, "n": totals, "predictions": spelt.cast(pa.binary())})
+    following = counts.select(["pair", "n"]).take(np.argsort(rows)).to_struct_array().combine_chunks()
+    return pa.record_batch(
+        {
+            "context": keys,
+            "n": np.bincount(rows, counts["n"].to_numpy()).astype(np.int64),
+            "predictions": spelt.cast(pa.binary()),
+            "following": lists_of(following, np.bincount(rows)),
+        }
+    )

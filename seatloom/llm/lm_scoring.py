@@ -17,7 +17,8 @@ def score_language(documents: DataFrame, is_training: Column, table_bits: int =
     `n_bytes` and the `bits_per_byte`. Low values of the last mark boilerplate, and high ones noise or other scripts.
 
     A null or empty text is just its end. Repeated rows are learnt from and scored each time, with the same result.
-    Rows where `is_training` is null are not learnt from. With nothing to learn from, each byte starts at 8 bits.
+    Rows where `is_training` is null are not learnt from. With nothing to learn from, each byte starts at 8 bits. What
+    the mixer learns in a text lasts to its end, however long. Other columns are ignored, and no rows give no rows.
     """
     documents = documents.select("doc_id", "text")
     model = train_context_mixing(documents.where(is_training), table_bits)

@@ -1,11 +1,12 @@
 """Online logistic mixing of bit predictors, after Mahoney, "Adaptive weighing of context models" (2005).
 
 Each predictor gives log-odds. A gate, which of the last two predictors rest on enough evidence, selects the weights
-with which they are added. An adaptive map over the sum then refines it. Weights and map learn by gradient descent
-while a text is read, and every decision is charged before anything is learnt from it.
+with which they are added. An adaptive map over the sum then refines it. Weights and map start from fitted values
+and go on learning by gradient descent while a text is read. Every decision is charged before it is learnt from.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,8 +16,11 @@ LOG_ODDS_UNIT = 1 / 8
 MIN_TRUSTED_COUNT = 12
 PRIOR_COUNT = 0.1
 MAX_LOG_ODDS = 12
-N_GATES = 4
+N_INPUTS = N_GATES = 4
 N_MAP_CELLS = 2 * MAX_LOG_ODDS + 1
+# A fit takes this many Newton steps, and is drawn towards even weights and an empty map this strongly.
+FIT_STEPS = 10
+FIT_PRIOR = 20
 
 
 def predictions_from(counts: np.ndarray) -> np.ndarray:
@@ -28,15 +32,40 @@ def predictions_from(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Mixer:
-    """How fast and how often the weights and the map learn."""
+    """The `weights` of each gate and the map's `corrections` at the start of a text, and how they learn in it."""
 
+    weights: np.ndarray = field(default_factory=lambda: np.full((N_GATES, N_INPUTS), 1 / N_INPUTS))
+    corrections: np.ndarray = field(default_factory=lambda: np.zeros(N_MAP_CELLS))
     weight_rate: float = 0.004
     map_rate: float = 0.01
-    # Decisions between two updates.
+    # Decisions between two updates, a multiple of four.
     step: int = 512
     # A monotonous text would otherwise make one update overshoot by far.
     max_change: float = 0.15
 
+    @classmethod
+    def fitted(cls, predictions: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> Self:
+        """The mixer that starts from the best weights, and then the best map, for decisions that count `times` each."""
+        mixer, inputs, gates = cls(), LOG_ODDS_UNIT * (predictions >> 1), _gates(predictions)
+
+        def slope_and_curve(log_odds: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
+            chance = 1 / (1 + np.exp(-log_odds))
+            return times[chosen] * (outcomes[chosen] - chance), times[chosen] * chance * (1 - chance)
+
+        for gate, weights in enumerate(mixer.weights):
+            own = inputs[:, (chosen := np.flatnonzero(gates == gate))]
+            for _ in range(FIT_STEPS):
+                slope, curve = slope_and_curve(weights @ own, chosen)
+                pull = own @ slope - FIT_PRIOR * (weights - 1 / N_INPUTS)
+                change = np.linalg.solve(own * curve @ own.T + FIT_PRIOR * np.eye(N_INPUTS), pull)
+                weights += change / max(np.abs(change).max() / mixer.max_change, 1)
+        mixed = (mixer.weights[gates].T * inputs).sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        cells, corrections = (mixed + MAX_LOG_ODDS + 0.5).astype(np.int64), mixer.corrections
+        for _ in range(FIT_STEPS):
+            slope, curve = (np.bincount(cells, own, N_MAP_CELLS) for own in slope_and_curve(mixed + corrections[cells]))
+            corrections += mixer._limited((slope - FIT_PRIOR * corrections) / (curve + FIT_PRIOR))
+        return mixer
+
     def code_lengths(self, predictions: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits that each lane costs. Lanes are consecutive runs of `lengths` decisions and learn separately.
 
@@ -45,15 +74,15 @@ class Mixer:
         n_inputs, n_lanes = len(predictions), len(lengths)
         columns = np.zeros((n_inputs + 2, len(outcomes) + self.step), np.int8)
         columns[:n_inputs, : len(outcomes)] = predictions >> 1
-        columns[n_inputs:, : len(outcomes)] = 2 * (predictions[-1] & 1) + (predictions[-2] & 1), 2 * outcomes - 1
+        columns[n_inputs:, : len(outcomes)] = _gates(predictions), 2 * outcomes - 1
         steps_from = sliding_window_view(columns, self.step, axis=1).swapaxes(0, 1)
         order = np.argsort(-lengths)
         starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
 
         gates, places = np.arange(N_GATES, dtype=np.int8)[:, None], np.arange(self.step, dtype=np.int32)
         first_cells = N_MAP_CELLS * np.arange(n_lanes)[:, None]
-        weights = np.full((n_lanes, N_GATES, n_inputs), 1 / n_inputs, np.float32)
-        corrections, bits = np.zeros(n_lanes * N_MAP_CELLS, np.float32), np.zeros(n_lanes)
+        weights = np.tile(self.weights.astype(np.float32), (n_lanes, 1, 1))
+        corrections, bits = np.tile(self.corrections.astype(np.float32), n_lanes), np.zeros(n_lanes)
         for done in range(0, lengths[0], self.step):
             n_live = np.count_nonzero(lengths > done)
             block = steps_from[starts[:n_live] + done]
@@ -65,7 +94,8 @@ class Mixer:
             mixed = mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
             cells = (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.int64) + first_cells[:n_live]
             chance = 1 / (1 + np.exp(-sign * (mixed + corrections.take(cells))))
-            bits[:n_live] -= np.log2(chance).sum(axis=1, dtype=np.float64)
+            # A logarithm costs ten products, so one is taken of four chances at a time.
+            bits[:n_live] -= np.log2(chance.reshape(n_live, 4, -1).prod(axis=1)).sum(axis=1, dtype=np.float64)
 
             error = sign * (1 - chance)
             chosen *= error[:, None]
@@ -77,3 +107,7 @@ class Mixer:
 
     def _limited(self, changes: np.ndarray) -> np.ndarray:
         return changes.clip(-self.max_change, self.max_change)
+
+
+def _gates(predictions: np.ndarray) -> np.ndarray:
+    return 2 * (predictions[-1] & 1) + (predictions[-2] & 1)

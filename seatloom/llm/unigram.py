@@ -16,7 +16,7 @@ SMOOTHING = 0.1
 # The common words are broadcast and take at most this. The others are joined, and none of them is a hot key.
 COMMON_WORD_BYTES = 64 << 20
 _ENTRY_BYTES = 16
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 12 << 20
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _PART_SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<string>"

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatloom.llm import mixer, queries
-from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, byte_stream, context_keys
-from seatloom.llm.context_mixing import LANE_BYTES, train_context_mixing
+from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, byte_stream, context_keys, histories
+from seatloom.llm.context_mixing import train_context_mixing
 from seatloom.llm.lm_scoring import score_language
 from seatloom.llm.unigram import unigram_scores
 from tests.llm.made_up import ASCII_LOWER, ODD_DOCUMENTS, documents, prose
@@ -72,6 +72,17 @@ def test_the_mixer_matches_a_version_that_takes_one_decision_at_a_time():
     assert settings.code_lengths(predictions, outcomes, lengths) == pytest.approx(expected, rel=1e-4)
 
 
+def test_a_fitted_mixer_finds_the_predictor_that_is_right_behind_each_gate():
+    draw = np.random.default_rng(1)
+    predictions = draw.integers(-60, 60, (4, 40_000)).astype(np.int8)
+    truth = (predictions >> 1)[2 * (predictions[3] & 1) + (predictions[2] & 1), np.arange(40_000)] / 8
+    outcomes = (draw.random(40_000) < 1 / (1 + np.exp(-truth))).astype(np.int8)
+    fitted, short_texts = mixer.Mixer.fitted(predictions, outcomes, np.ones(40_000)), np.full(1_000, 40)
+    assert fitted.weights == pytest.approx(np.eye(4), abs=0.06)
+    bits = [own.code_lengths(predictions, outcomes, short_texts).sum() for own in (fitted, mixer.Mixer())]
+    assert bits[0] < 0.7 * bits[1]
+
+
 def test_the_byte_code_is_complete_and_short_for_frequent_bytes():
     pairs = byte_pairs(byte_stream(pa.array([prose(1, 9000)]))[0])
     code = ByteCode.from_counts(np.bincount(pairs, minlength=N_PAIRS))
@@ -88,7 +99,7 @@ def test_distributed_counts_equal_those_of_one_text_at_a_time(spark, settings, n
     for _, text in rows:
         stream, _ = byte_stream(pa.array([text or ""]))
         lengths, nodes, outcomes = model.code.decisions(byte_pairs(stream))
-        for keys in context_keys(stream):
+        for keys in context_keys(histories(stream)):
             events = Counter(zip(np.repeat(keys, lengths).tolist(), nodes.tolist(), outcomes.tolist()))
             for (key, node, outcome), times in events.items():
                 counts[key][node, outcome] += times
@@ -121,15 +132,19 @@ def test_scores_are_those_of_exact_counts_however_few_contexts_are_broadcast(spa
     code, counts = ByteCode.from_counts(np.bincount(pairs, minlength=N_PAIRS)), Counter()
     for _, text in learnt:
         counts.update((one, *step) for contexts, way in spelt_decisions(text, code) for one in contexts for step in way)
-    expected = {}
+
+    def predicted(text, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """The predictions for a text's decisions, with `own` taken off the count of each outcome, and the outcomes."""
+        steps = [(contexts, *step) for contexts, way in spelt_decisions(text, code) for step in way]
+        tallies = [[counts[c, node, b] - own * (b == bit) for b in (0, 1)] for cs, node, bit in steps for c in cs]
+        return mixer.predictions_from(np.array(tallies)).reshape(-1, len(CONTEXTS)).T, np.array([s[2] for s in steps])
+
+    predictions, outcomes = map(np.hstack, zip(*(predicted(text, own=1) for _, text in learnt)))
+    fitted, expected = mixer.Mixer.fitted(predictions, outcomes, np.ones(len(outcomes))), {}
     for doc_id, text in rows:
-        spelt = spelt_decisions(text, code)
-        steps = [(contexts, *step) for contexts, way in spelt for step in way]
-        tallies = [(counts[one, node, 0], counts[one, node, 1]) for contexts, node, _ in steps for one in contexts]
-        predictions = mixer.predictions_from(np.array(tallies)).reshape(-1, len(CONTEXTS)).T
-        lanes = np.add.reduceat([len(way) for _, way in spelt], range(0, len(spelt), LANE_BYTES))
-        bits = mixer.Mixer().code_lengths(predictions, np.array([step[2] for step in steps]), lanes).sum()
-        expected[doc_id] = bits / len(spelt)
+        predictions, outcomes = predicted(text, own=0)
+        (bits,) = fitted.code_lengths(predictions, outcomes, np.array([len(outcomes)]))
+        expected[doc_id] = bits / len(spelt_decisions(text, code))
     scored = score_language(documents(spark, rows), F.col("doc_id") < 100, table_bits).collect()
     assert len(scored) == len(rows)
     assert [row.bits_per_byte for row in scored] == pytest.approx([expected[row.doc_id] for row in scored], rel=1e-6)
