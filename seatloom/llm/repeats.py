@@ -13,8 +13,8 @@ import pyarrow as pa
 from seatloom.llm.batches import ranges_from
 from seatloom.llm.bit_contexts import CONTEXTS, END, HISTORY, MULTIPLIER, SPACE, byte_pairs, context_keys, histories
 
-# Text that is searched for repeats at once. More finds more, and takes some thirty times its size in memory.
-REPEAT_BYTES = 6 << 20
+# Text that is searched for repeats at once. More finds more, and takes some forty times its size in memory.
+REPEAT_BYTES = 3 << 20
 # Few enough for the working arrays to stay in the processor's cache.
 PLACES_PER_PIECE = 1 << 15
 
