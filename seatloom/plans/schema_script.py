@@ -59,7 +59,7 @@ def write_schema_script(warehouse: Warehouse, wide: DataFrame) -> DataFrame:
     columns = [column if column.primary_key else replace(column, parent=owners.get(column.name)) for column in columns]
 
     folder = Folder(spark, f"{warehouse.root}/{SCRIPT_FOLDER}")
-    if folder.contains(SCRIPT_NAME) and folder.read_text(SCRIPT_NAME):
+    if folder.size_of(SCRIPT_NAME):
         logger.warning("Kept the existing script %s/%s", folder.uri, SCRIPT_NAME)
     else:
         statements = _statements(columns, {export.spec.name: Folder(spark, export.location()) for export in exports})

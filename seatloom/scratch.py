@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +10,8 @@ from seatloom.sources.folders import Folder
 
 _RUN_ID = uuid.uuid4().hex
 _own_folders: set[str] = set()
+# Parquet otherwise writes at least a hundred rows at a time, and Spark reads thousands.
+_FEW_ROWS_AT_A_TIME = {"parquet.block.row.count.limit": 16, "parquet.page.size.row.check.min": 1}
 
 
 @cache
@@ -41,14 +41,15 @@ def scratch_database() -> str:
     return f"seatloom_{_RUN_ID}_{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, large_rows: bool = False) -> DataFrame:
     """Compute `rows` once and continue from a written copy, in the session `spark` or their own.
 
-    Unlike a cache, the copy cuts the lineage, prunes columns and tells the optimizer its true size.
+    Unlike a cache, the copy cuts the lineage, prunes columns and tells the optimizer its true size. With
+    `large_rows`, of a megabyte or so, only a few are held in memory at a time.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**_FEW_ROWS_AT_A_TIME if large_rows else {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -67,15 +68,6 @@ def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame
     return materialize(rows), observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a `with` block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def release_scratch(spark: SparkSession) -> None:
     """Remove the working files and databases that this process made. DataFrames that read them stop working."""
     for (database,) in spark.sql(f"SHOW DATABASES LIKE 'seatloom_{_RUN_ID}_*'").collect():

@@ -12,7 +12,16 @@ from seatloom.schema import TableSpec
 from seatloom.scratch import materialize
 from seatloom.sources.csv_records import read_records
 
-_DIALECT = {"escape": '"', "multiLine": True, "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
+# The types that a column may be given, narrowest first, with the spelling that all its values must have.
+_SPELLINGS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "decimal(38, 0)": r"[+-]?\d+",
+    "double": r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?",
+    "boolean": "(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d(?:[ T][\d:.]+)?",
+}
 _TYPE_NAMES = ["empty", "integer", "decimal", "text"]
 
 
@@ -49,8 +58,24 @@ def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, Sequenc
 
 
 def read_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of one layout as a table, with names from the header and types inferred from all records."""
-    return spark.read.options(**_DIALECT).csv(path, header=True, inferSchema=True)
+    """CSV files of one layout as a table, with names from the first header and types inferred from all records.
+
+    An empty field is null. A name that is empty or repeats gets its position appended.
+    """
+    records = read_records(spark, path)
+    header = records.where("record_no = 0").agg(F.min_by("fields", "file_id")).first()[0] or []
+    names = [name if name and header.count(name) == 1 else f"{name}_{at}" for at, name in enumerate(header)]
+    body, texts = records.where("record_no > 0"), [empty_to_null(F.get("fields", at)) for at in range(len(names))]
+
+    def narrowest(text: Column) -> Column:
+        def fits(sql_type: str) -> Column:
+            is_spelt = text.rlike(rf"\A{_SPELLINGS[sql_type]}\z")
+            return F.bool_and(F.when(text.isNotNull(), is_spelt & text.try_cast(sql_type).isNotNull()))
+
+        return F.coalesce(*(F.when(fits(sql_type), sql_type) for sql_type in _SPELLINGS), F.lit("string"))
+
+    _, *types = body.agg(F.count("*"), *map(narrowest, texts)).first()
+    return body.select(*(text.try_cast(sql_type).alias(name) for text, sql_type, name in zip(texts, types, names)))
 
 
 def infer_column_types(spark: SparkSession, path: str) -> DataFrame:

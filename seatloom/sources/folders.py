@@ -33,6 +33,10 @@ class Folder:
         only = [self._to_filter(pattern)] if pattern else []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path, *only))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file in the folder; 0 if it is missing."""
+        return self._fs.getFileStatus(self._to_path(self._path, name)).getLen() if self.contains(name) else 0
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         with closing(self._fs.open(self._to_path(self._path, name))) as stream:

@@ -26,7 +26,7 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
 
 _CHANGED, _ADDED = "-changed", "-added"
 _NO_VALUE = "none"
-_FOLDER_NAME = re.compile(r"(\w+)_(?:month|bucket_of_([0-9]+))=.+")
+_FOLDER_NAME = re.compile(r"(\w+)__(?:month|bucket_of_([0-9]+))=.+")
 
 
 def bucket_count(*tables: DataFrame) -> int:
@@ -48,7 +48,7 @@ class Partitioning:
     @property
     def name(self) -> str:
         """The partition column, whose name tells later runs how the table is partitioned."""
-        return f"{self.column}_bucket_of_{self.n_buckets}" if self.n_buckets else f"{self.column}_month"
+        return f"{self.column}__bucket_of_{self.n_buckets}" if self.n_buckets else f"{self.column}__month"
 
     def part(self, spec: TableSpec) -> Column:
         """A row's partition in the table `spec`, as text that is never null."""

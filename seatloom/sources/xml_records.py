@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from seatloom.scratch import materialize, materialize_observing
+from seatloom.scratch import materialize, observing
 from seatloom.sources.splits import BYTE_ORDER_MARK_BYTES, by_split, read_pieces
 from seatloom.sources.xml_cuts import Chunk, Outline, cut_sections, describe_chunk
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _TAGS, _NUMBERS = pa.list_(pa.binary()), pa.list_(pa.int64())
 _OUTLINE = pa.struct(zip(Outline._fields, [pa.int64(), _TAGS, _NUMBERS, _TAGS, pa.binary()]))
@@ -55,11 +55,12 @@ class XmlRecords:
 
         pieces = read_pieces(spark, path, f"{self.tag}>").withColumn("piece", F.col("piece").cast("binary"))
         chunks = pieces.mapInArrow(gather, from_arrow_schema(schema, prefer_timestamp_ntz=True))
-        chunks, seen = materialize_observing(chunks, n_cut=F.count_if(~F.col("is_whole")))
+        chunks, seen = observing(chunks, n_cut=F.count_if(~F.col("is_whole")))
+        chunks = materialize(chunks, large_rows=True)
         whole = chunks.where("is_whole").selectExpr(
             "path", "modified", "0L AS n_before", "get(records, 0) AS first", "records"
         )
-        return whole.unionByName(self._read_sections(chunks.where("NOT is_whole"))) if seen["n_cut"] else whole
+        return whole.unionByName(self._read_sections(chunks.where("NOT is_whole"))) if seen.get["n_cut"] else whole
 
     def _chunks(self, split: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         separator, opening = f"{self.tag}>".encode(), next(split)
@@ -95,10 +96,10 @@ class XmlRecords:
                 yield pa.RecordBatch.from_pylist([shared | fragment._asdict() for fragment in section], _FRAGMENTS)
 
     def _read_sections(self, chunks: DataFrame) -> DataFrame:
-        records_type = pa.list_(self.record_type)
-
-        def decode(sections: pa.Array) -> pa.Array:
-            return pa.concat_arrays([pa.array([self.decode(b"".join(own.as_py()))], records_type) for own in sections])
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
+                records = pa.array([self.decode(b"".join(row["texts"][0].as_py()))], pa.list_(self.record_type))
+                yield row.drop_columns("texts").append_column("records", records)
 
         outlines = chunks.select(*_FILE, *_CHUNK).repartition("path").sortWithinPartitions("path", "place")
         fragments = materialize(outlines.mapInArrow(self._plan, from_arrow_schema(_FRAGMENTS)))
@@ -109,10 +110,9 @@ class XmlRecords:
         alone = fragments.where("is_alone").select(*section, F.array("text").alias("texts"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "text"))).text
         texts = alone.union(fragments.where("NOT is_alone").groupBy(section).agg(in_order))
-        # Marked nondeterministic only so that the optimizer does not copy it and decode twice.
-        records = F.arrow_udf(decode, from_arrow_type(records_type)).asNondeterministic()("texts").alias("records")
+        schema = texts.select(section).schema.add("records", chunks.schema["records"].dataType)
         summary = {"n": F.array_size("records"), "first": F.get("records", 0)}
-        return _stitched(materialize(texts.select(*section, records).withColumns(summary)))
+        return _stitched(materialize(texts.mapInArrow(decode, schema).withColumns(summary), large_rows=True))
 
 
 def _filled[Item](items: Iterator[Item], size: Callable[[Item], int]) -> Iterator[list[Item]]:

@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from seatloom.plans.csv_loads import load_with_ledger
 from seatloom.plans.intake import stage_by_position
 from seatloom.schema import PASSENGERS_NORM
+from seatloom.sources.csv_files import read_with_header
 from seatloom.sources.csv_records import read_records
 from seatloom.sources.workbooks import malformed_workbooks, read_workbooks, workbook_rows
 from seatloom.sources.xml_cuts import cut_sections, describe_chunk
 from tests import by_hand
 from tests.made_up import SPREADSHEET, workbook
-from tests.support import assert_rows, stored, tuples
+from tests.support import DAY, assert_rows, stored, tuples
 
 PROLOGS = [
     "",
@@ -120,6 +121,15 @@ def test_quotes_are_followed_across_the_batches_of_a_compressed_file(spark, sett
     assert sorted(tuples(found)) == by_hand.numbered_csv_records(content)
 
 
+def test_types_are_inferred_from_the_records_of_all_splits(spark, settings, tmp_path):
+    lines = ["n,x,x,,day,note", *['1,2,3,true,2025-06-01,"7"'] * 50, f'{2**31},,1e3,FALSE,,"7\n"']
+    (tmp_path / "table.csv").write_text("\n".join(lines))
+    with settings({"spark.sql.files.maxPartitionBytes": 200}):
+        table = read_with_header(spark, str(tmp_path))
+    assert table.schema.toDDL() == "n BIGINT,x_1 INT,x_2 DOUBLE,_3 BOOLEAN,day DATE,note STRING"
+    assert_rows(table, [(1, 2, 3.0, True, DAY, "7")] * 50 + [(2**31, None, 1000.0, False, None, "7\n")])
+
+
 def test_a_load_accounts_for_every_record_and_sets_the_others_aside(warehouse, tmp_path):
     content = 'id,name\n1,"Ann\nMarie"\n\n1.0,again\nx,none\n2\n'
     (tmp_path / "people.csv").write_text(content)

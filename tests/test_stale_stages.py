@@ -18,6 +18,12 @@ def deliver(inbox, lastname: str, npass: int) -> tuple[str, str]:
     return str(inbox / "june.xml"), str(inbox / "codes.txt")
 
 
+@pytest.fixture(autouse=True)
+def few_tasks(settings):
+    with settings({"spark.sql.shuffle.partitions": 1}):
+        yield
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """`stop_before(name, job)` runs `job` and has it die just before it writes the table of that name."""
