@@ -40,6 +40,7 @@ def find_contamination(
     `n_words`, `n_hit` (words inside a quotation), the sorted distinct `item_ids`, and the merged `spans` as word
     positions from 0, with `end` exclusive. Null and empty texts have no words and match nothing, on either side.
     An item without an id hits words but is not listed. An empty benchmark leaves every document clean.
+    Texts of any length are searched whole. Other columns are ignored, and no documents give no rows.
     """
     quotations = _quotations(documents, benchmark, window, gram, max_broadcast_bytes)
     hits = quotations.groupBy("key").agg(

@@ -36,7 +36,10 @@ def training_costs(
 
 
 def pack_documents(documents: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float] | None = None) -> DataFrame:
-    """`pack_lengths` for the texts of `documents`. Each has an end token, so a null or empty text takes one slot."""
+    """`pack_lengths` for the texts of `documents`. Each has an end token, so a null or empty text takes one slot.
+
+    A very long text is placed in pieces, of which none is lost. Other columns are ignored whatever their names.
+    """
     texts = spread(documents.select("doc_id", "text"))
     return pack_lengths(texts.select("doc_id", tokenizer.count("text").alias("n_tokens")), costs)
 

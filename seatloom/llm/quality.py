@@ -55,7 +55,10 @@ def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
 
 
 def score_quality(documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per row of `documents`, whatever its id: `doc_id`, `score`, and `predicted` as 1 from `threshold` up."""
+    """One row per row of `documents`, whatever its id: `doc_id`, `score`, and `predicted` as 1 from `threshold` up.
+
+    A text of any length is scored whole, and null as the empty one. Other columns are ignored, and no rows give none.
+    """
     scored = spread(documents.select("doc_id", "text")).select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

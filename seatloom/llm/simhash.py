@@ -46,7 +46,8 @@ def near_duplicate_groups(
     `component_id`, the smallest id in the group. Texts without words form a group like any other. A row without an
     id still links others; a group in which no row has an id has a null `component_id`. No rows give no rows.
 
-    Copies are reduced to one fingerprint before the search, so a group may be of any size.
+    Copies are reduced to one fingerprint before the search, so a group may be of any size. A text of any length is
+    hashed whole, and other columns are ignored whatever their names.
     """
     prints, components = _components(documents, shingle, max_distance, n_segments)
     grouped = lookup(prints, components, ["fingerprint"])

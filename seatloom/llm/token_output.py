@@ -36,7 +36,7 @@ def write_packed_ids(
 ) -> DataFrame:
     """Write `pack_token_ids` as Parquet to the new folder `path`, and return what is stored there.
 
-    Spark's writer commits the files, so a retried task leaves no second copy.
+    Spark's writer commits the files, so a retried task leaves no second copy. Other columns are ignored.
     """
     pack_token_ids(documents, tokenizer, sequence_length, bytes_per_shard).write.parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(SEQUENCE_SCHEMA).parquet(path)

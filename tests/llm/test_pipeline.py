@@ -1,8 +1,11 @@
+from itertools import accumulate
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from seatloom.llm.documents import read_table
+from seatloom.llm.tokenizer import Tokenizer
 from seatloom.scratch import materialize
 from tests.llm.made_up import ODD_DOCUMENTS, prose, with_clashing
 from tests.llm.test_quality import made_up_text
@@ -38,6 +41,15 @@ def test_odd_rows_pass_through_without_labels_or_benchmark(spark, tmp_path):
     assert plan.count() == len(set(ODD_DOCUMENTS)) - 3  # the four texts without words are one group
 
 
+def test_very_long_texts_are_read_to_their_end_and_packed_whole(spark, tmp_path):
+    texts = [prose(1, 150_000), prose(1, 150_000), f"{prose(2, 150_000)} {prose(777, 12)}"]
+    plan = corpus_pipeline.run(spark, write_tables(tmp_path, enumerate(texts), [], [(1, prose(777, 30))]))
+    pieces = sorted(plan.select("doc_id", "doc_offset", "n_tokens").collect())
+    (ids,) = Tokenizer(spark).encoder()(pa.array(texts[:1]))
+    assert {piece.doc_id for piece in pieces} == {0} and len(pieces) > 10
+    assert [*(piece.doc_offset for piece in pieces), len(ids)] == [0, *accumulate(piece.n_tokens for piece in pieces)]
+
+
 def test_a_text_that_is_not_utf8_stops_no_stage(spark, tmp_path):
     folder = write_tables(tmp_path, [], [], [(1, "absent")])
     docs = spark.sql("SELECT 1L AS doc_id, string(X'4F6B20FFC3206F6B') AS text")  # made-up corrupted text

@@ -38,6 +38,28 @@ def test_features_are_finite_and_do_not_depend_on_the_batch():
     assert np.array_equal(together, np.vstack([text_features(texts[i : i + 1]) for i in range(len(texts))]))
 
 
+def test_tables_sum_to_the_predictions_of_trees_grown_on_the_rows_themselves():
+    draw, boosting = np.random.default_rng(3), Boosting(n_cycles=5, n_pairs=0)
+    values = draw.integers(0, 6, (400, 3)).astype(float)
+    truth = (draw.random(400) < (values[:, 0] % 3 + values[:, 1]) / 8).astype(float)
+    log_odds = np.full(400, np.log((truth.sum() + 1) / (401 - truth.sum())))
+
+    def grow(column, chance, rows, depth):
+        def newton(own, power):
+            return (truth - chance)[own].sum() ** power / ((chance * (1 - chance))[own].sum() + boosting.l2)
+
+        splits = [(rows & (column <= cut), rows & (column > cut)) for cut in range(5) if depth]
+        gains = [newton(left, 2) + newton(right, 2) - newton(rows, 2) for left, right in splits]
+        if max(gains, default=0) <= boosting.min_gain:
+            return rows * newton(rows, 1)
+        return sum(grow(column, chance, side, depth - 1) for side in splits[np.argmax(gains)])
+
+    for column in [*values.T] * boosting.n_cycles:
+        chance = 1 / (1 + np.exp(-log_odds))
+        log_odds += boosting.learning_rate * grow(column, chance, np.ones(400, bool), boosting.tree_depth)
+    assert fit_additive_model(values, truth, boosting).probability(values) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_a_pair_table_learns_what_no_sum_of_single_tables_can():
     values = np.random.default_rng(0).normal(size=(4000, 5))
     truth = (values[:, 1] > 0) != (values[:, 3] > 0)
