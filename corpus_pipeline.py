@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. The three filters return
 rows of `docs` unchanged, with all their columns. Nulls, empty texts, repeated rows and empty tables are treated as
-each operator says: a null text is an empty one, and of repeated rows only one passes deduplication.
+each operator says: a null text is an empty one, and of repeated rows only one passes deduplication. Every stage
+reads a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -78,19 +78,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, distinct: bool = False) -> DataFrame:
-    """The rows of a large stored table, or the `distinct` ones, that have one of the values of the column `keys`."""
-    return materialize(join_keys(rows, keys, distinct), rows.sparkSession)
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large stored table that have one of the values of `keys`, a table of one column."""
+    return materialize(join_keys(rows, keys), rows.sparkSession)
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, distinct: bool) -> DataFrame:
+def join_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The plan of `rows_with_keys`. Unless the keys are broadcast, a runtime Bloom filter thins the scan by them."""
-    (key,) = keys.columns
-    rows, column = rows.distinct() if distinct else rows, F.col(quoted(key))
+    (key,), columns = keys.columns, [quoted(name) for name in rows.columns]
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi").select(*map(quoted, rows.columns))
-    keys, seen = materialize_observing(keys.distinct(), n=F.count(column), least=F.min(column).cast("string"))
-    n_keys = max(seen["n"], MIN_BLOOM_KEYS)
+        return rows.join(F.broadcast(keys), key, "left_semi").select(columns)
+    keys, seen = materialize_observing(keys.distinct(), n_keys=F.count("*"))
+    n_keys = max(seen["n_keys"], MIN_BLOOM_KEYS)
     n_bits = min(BLOOM_BITS_PER_KEY * n_keys, MAX_BLOOM_BITS)
     # By default Spark builds such a filter only from a side of up to 10 MB for a scan of at least 10 GB.
     bloom_filter = {
@@ -101,9 +100,8 @@ def join_keys(rows: DataFrame, keys: DataFrame, distinct: bool) -> DataFrame:
         **dict.fromkeys(["numBits", "maxNumBits"], n_bits),
     }
     rows = with_settings(rows, {f"spark.sql.optimizer.runtime.bloomFilter.{n}": v for n, v in bloom_filter.items()})
-    # It also wants a comparison on that side. This one drops no key, and lets the scan skip row groups below them.
-    keys = keys.where(column >= F.lit(seen["least"]).cast(keys.schema[0].dataType))
-    return rows.join(keys, key).select(*map(quoted, rows.columns))
+    # It also wants a comparison on that side. This one drops no key.
+    return rows.join(keys.where(F.xxhash64(quoted(key)) >= -(2**63)), key).select(columns)
 
 
 class HotKeys:

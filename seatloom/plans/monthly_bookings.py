@@ -23,12 +23,14 @@ def store_by_month(warehouse: Warehouse, bookings: DataFrame) -> Table:
     return warehouse.store_partitioned(PASSENGERS, bookings, Partitioning("travel_date"))
 
 
-def apply_in_batches(warehouse: Warehouse, changes: DataFrame, period: str = "quarter") -> DataFrame:
+def apply_in_batches(
+    warehouse: Warehouse, changes: DataFrame, period: str = "quarter", expire: bool = False
+) -> DataFrame:
     """Merge `changes` into the passengers table, one calendar `period` at a time, and return `monthly_log`.
 
     Within a batch a booking's last change counts. Only the months in which a row really differs are written, all at
     once, and the log gets a row for each: the bookings that entered it, left it or changed in it, and its rows and
-    seats afterwards.
+    seats afterwards. With `expire`, each batch then removes the replaced files, as far as this process wrote them.
     """
     passengers, log = warehouse.table(PASSENGERS), warehouse.table(MONTHLY_LOG)
     batch_start = F.trunc(F.col("changed_at").cast("date"), period).cast("string")
@@ -38,6 +40,8 @@ def apply_in_batches(warehouse: Warehouse, changes: DataFrame, period: str = "qu
     for start in sorted(seen["starts"].split()):
         differences = merge_latest(passengers, latest.where(F.col("batch_start") == start))
         log.append(_touched_months(passengers, differences).withColumn("batch_start", F.lit(start)))
+        if expire:
+            passengers.expire_replaced()
     return log.read()
 
 

@@ -104,7 +104,8 @@ def delete_rows(
     doomed = _shown(table, table.read(), view).where(chosen)
     protected = doomed.limit(0)
     if referenced_by:
-        references = union_all(rows_with_keys(child.select(key), doomed.select(key), True) for child in referenced_by)
+        keys = materialize(doomed.select(key))
+        references = union_all(rows_with_keys(child.select(key).distinct(), keys) for child in referenced_by)
         protected = materialize(doomed.join(references, key, "left_semi"))
     deleted = doomed.join(protected, key, "left_anti")
     table.rewrite(deleted, lambda rows: _shown(table, rows, view).where(~chosen).unionByName(protected))

@@ -84,7 +84,7 @@ def maintain_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel months that each quarter's changes rewrite, with the bookings added, removed and changed in them."""
     warehouse = Warehouse.temporary(spark)
     monthly_bookings.store_by_month(warehouse, load(spark, data_dir, PASSENGERS))
-    return monthly_bookings.apply_in_batches(warehouse, load(spark, data_dir, PASSENGER_CHANGES))
+    return monthly_bookings.apply_in_batches(warehouse, load(spark, data_dir, PASSENGER_CHANGES), expire=True)
 
 
 def replay_passenger_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,14 @@ class ChangeLog(StreamTable):
 
     def read(self) -> DataFrame:
         log = self.spark.read.schema(f"{self._logged.ddl}, _batch bigint").parquet(self._folder.uri)
-        return last_per_key(log, self._key, ["_batch"]).where(~F.col(DELETED.name)).select(self.spec.columns)
+        rows = last_per_key(log.where(F.col("_batch") > _SEED_BATCH), self._key, ["_batch"])
+        if self._is_seeded():
+            rows = log.where(F.col("_batch") == _SEED_BATCH).join(rows, self._key, "left_anti").unionByName(rows)
+        return rows.where(~F.col(DELETED.name)).select(self.spec.columns)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with `rows`, unless that has been done."""
-        if not self._folder.contains(f"_batch={_SEED_BATCH}/_SUCCESS"):
+        if not self._is_seeded():
             self.publish(rows, _SEED_BATCH)
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
@@ -50,3 +53,6 @@ class ChangeLog(StreamTable):
         marked = (F.col(name).alias(name, metadata={"key": name in self._key}) for name in self._logged.columns)
         writer = self._writer(conform(rows, self._logged).select(*marked))
         writer.save(f"{self._folder.uri}/_batch={batch_id}", mode="append")
+
+    def _is_seeded(self) -> bool:
+        return self._folder.contains(f"_batch={_SEED_BATCH}/_SUCCESS")

@@ -19,11 +19,12 @@ def test_from_one_workbook_to_sql_and_reports(spark, warehouse, tmp_path, capsys
     options = ["--airports", f"{tmp_path}/codes.txt", "--normalize"]
     assert main(["book", f"{tmp_path}/sales.xml", warehouse.root, *options]) == 0
 
+    assert main(["partition", warehouse.root, "seats_norm"]) == 0
     script = tmp_path / "script.sql"
     script.write_text("DELETE FROM Seats_norm WHERE NOT is_reserved; SELECT lastname FROM passengers_norm")
     assert main(["sql", warehouse.root, str(script)]) == 0
     assert "Vane" in capsys.readouterr().out
-    assert warehouse.read(SEATS_NORM).count() == 3
+    assert warehouse.read(SEATS_NORM).count() == 3 and warehouse.table(SEATS_NORM).partitioning.column == "flight_id"
 
     assert main(["query", "cabin_load_factors", warehouse.root, "--output", f"{tmp_path}/loads"]) == 0
     assert spark.read.parquet(f"{tmp_path}/loads").where("seat_class = 'first'").first().n_sold == 3
