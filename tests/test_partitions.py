@@ -90,7 +90,7 @@ def test_a_key_check_shuffles_no_more_when_the_table_grows_tenfold(spark, no_bro
     batch = spark.range(-500, 500).select((F.col("id") * 37).alias("key"))
 
     def shuffled(n_stored: int) -> list[int]:
-        found = join_keys(materialize(spark.range(n_stored).toDF("key")), batch, distinct=False)
+        found = join_keys(materialize(spark.range(n_stored).toDF("key")), batch)
         assert_rows(found, zip(range(0, 500 * 37, 37)))
         return shuffled_rows(found)
 
