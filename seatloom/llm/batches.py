@@ -33,7 +33,13 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0] if offsets[0] else offsets
+
+
+def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of `data` cut at 64-bit `offsets`, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def nonempty_parts(parts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
@@ -53,6 +59,11 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to exist. Checking them would take longer than fetching them."""
+    return values.take(places, mode="wrap")
+
+
 def positions_within(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... starting again for each of the given lengths."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -1,16 +1,16 @@
 """Turns texts into binary decisions, and finds the keys of the contexts that predict them."""
 
 import heapq
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from seatloom.llm.batches import lists_of, split_words, utf8_bytes
+from seatloom.llm.batches import pick, ranges_from, utf8_bytes
 
 END, SPACE = b"\n "
+_TAB, _CARRIAGE_RETURN = b"\t\r"
 HISTORY = 8
 N_PAIRS = 1 << 16
 # For each context: how many bytes it looks back, and whether a space stops it.
@@ -43,10 +43,9 @@ class ByteCode:
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of decisions for each of some `byte_pairs`, and the node and outcome of each decision."""
-        lengths = self.lengths.take(pairs)
-        steps = np.repeat(self.starts.take(pairs) - (np.cumsum(lengths) - lengths), lengths)
-        steps += np.arange(len(steps))
-        return lengths, self.nodes.take(steps), self.bits.take(steps)
+        lengths = pick(self.lengths, pairs)
+        steps = ranges_from(pick(self.starts, pairs), lengths)
+        return lengths, pick(self.nodes, steps), pick(self.bits, steps)
 
 
 def _huffman_ways(counts: np.ndarray) -> list[bytes]:
@@ -74,10 +73,15 @@ def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A text is modelled as its words with A to Z lowered, joined by single spaces, and then one END.
     """
-    words, rows = split_words(texts.cast(pa.string()))
-    joined = pc.binary_join(lists_of(words, np.bincount(rows, minlength=len(texts))), chr(SPACE))
-    data, offsets = utf8_bytes(pc.binary_join_element_wise(joined, "", chr(END)))
-    return np.append(np.full(HISTORY, END, np.uint8), data), np.diff(offsets)
+    data, offsets = utf8_bytes(pc.ascii_lower(pc.binary_join_element_wise(texts.cast(pa.string()), "", chr(SPACE))))
+    in_word = (data != SPACE) & (data - _TAB > _CARRIAGE_RETURN - _TAB)
+    # A word is kept with one byte after it, which is the END after a text's last word.
+    kept = in_word | np.roll(in_word, 1)
+    lengths = np.diff(offsets - np.searchsorted(np.flatnonzero(~kept), offsets))
+    kept[offsets[:-1][lengths == 0]], lengths = True, np.maximum(lengths, 1)
+    stream = np.append(np.full(HISTORY, END, np.uint8), np.maximum(data, (~in_word).view(np.uint8) * SPACE)[kept])
+    stream[HISTORY - 1 + np.cumsum(lengths)] = END
+    return stream, lengths
 
 
 def histories(stream: np.ndarray) -> np.ndarray:
@@ -85,25 +89,31 @@ def histories(stream: np.ndarray) -> np.ndarray:
     return np.ndarray(len(stream) - HISTORY, "<u8", stream, strides=1)
 
 
-def context_keys(history: np.ndarray, numbers: Iterable[int] = range(len(CONTEXTS))) -> list[np.ndarray]:
-    """For each of the CONTEXTS with these `numbers`, the key of its context in each of some `histories`.
+def in_reach(history: np.ndarray, number: int) -> np.ndarray:
+    """Some `histories` as the context with this `number` sees them.
 
-    No two contexts share a key: the bytes out of reach are replaced by one that UTF-8 never uses, another for each
-    of CONTEXTS, and the result is scrambled reversibly. No context reaches past an END into another text.
+    The bytes out of reach are replaced by one that UTF-8 never uses, another for each of CONTEXTS. No context reaches
+    past an END into another text.
     """
-    history, keys = np.ascontiguousarray(history), []
-    for number in numbers:
-        order, within_word = CONTEXTS[number]
-        stops = history.view(np.uint8) == END
-        if within_word:
-            stops |= history.view(np.uint8) == SPACE
-        hidden = stops.view("<u8") >> 8
-        for shift in 8, 16, 32:
-            hidden |= hidden >> shift
-        hidden |= np.uint64(int.from_bytes([1] * (HISTORY - order)))
-        seen = (history | hidden * 0xFF) - hidden * number
-        seen *= MULTIPLIER
-        seen ^= seen >> 32
-        seen *= MULTIPLIER
-        keys.append(seen.view(np.int64))
-    return keys
+    (order, within_word), history = CONTEXTS[number], np.ascontiguousarray(history)
+    stops = history.view(np.uint8) == END
+    if within_word:
+        stops |= history.view(np.uint8) == SPACE
+    hidden = stops.view("<u8") >> 8
+    for shift in 8, 16, 32:
+        hidden |= hidden >> shift
+    hidden |= np.uint64(int.from_bytes([1] * (HISTORY - order)))
+    return (history | hidden * 0xFF) - hidden * number
+
+
+def key_of(seen: np.ndarray) -> np.ndarray:
+    """The keys of histories that are `in_reach` of a context. They are scrambled reversibly, so no two share one."""
+    keys = seen * MULTIPLIER
+    keys ^= keys >> 32
+    keys *= MULTIPLIER
+    return keys.view(np.int64)
+
+
+def context_keys(history: np.ndarray) -> list[np.ndarray]:
+    """For each of the CONTEXTS, the key of its context in each of some `histories`."""
+    return [key_of(in_reach(history, number)) for number in range(len(CONTEXTS))]

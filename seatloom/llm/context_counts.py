@@ -12,20 +12,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatloom.llm.batches import lists_of, text_slices, utf8_bytes
-from seatloom.llm.bit_contexts import CONTEXTS, ByteCode, byte_stream
+from seatloom.llm.batches import byte_strings, lists_of, pick, text_slices, utf8_bytes
+from seatloom.llm.bit_contexts import CONTEXTS, ByteCode, byte_stream, in_reach, key_of
 from seatloom.llm.mixer import predictions_from
-from seatloom.llm.repeats import REPEAT_BYTES, find_repeats
+from seatloom.llm.repeats import REPEAT_BYTES, distinct, find_repeats, in_pieces
 from seatloom.session import shuffle_partitions
 
 # What a context takes in a table besides its predictions: its key, its offset and up to two buckets.
 ENTRY_BYTES = 20
-# A task sends off the counts of one of CONTEXTS when it holds this many different ones.
+# A task sends off its counts when it holds this many different ones.
 _COUNTS_PER_FLUSH = 1 << 20
 _COUNTS_PER_SUM = 1 << 19
 _TEXT_BYTES_PER_SHARD = 1 << 21
 _COUNT_COLUMNS = ("context", "pair", "n")
 
+type _Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ContextTable:
@@ -50,63 +52,65 @@ class ContextTable:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each key, and the positions of the keys that the table lacks."""
-        rows = self.buckets.take((keys >> self.shift) + len(self.buckets) // 2).astype(np.int64)
-        others = behind = np.flatnonzero(self.keys.take(rows) != keys)
-        while len(behind := behind[self.keys.take(rows.take(behind)) < keys.take(behind)]):
+        rows = pick(self.buckets, (keys >> self.shift) + len(self.buckets) // 2).astype(np.int64)
+        others = behind = np.flatnonzero(pick(self.keys, rows) != keys)
+        while len(behind := behind[pick(self.keys, pick(rows, behind)) < pick(keys, behind)]):
             rows[behind] += 1
-        lacking = others[self.keys.take(rows.take(others)) != keys.take(others)]
+        lacking = others[pick(self.keys, pick(rows, others)) != pick(keys, others)]
         rows[lacking] = len(self.keys) - 1
         return rows, lacking
 
     def predict(self, rows: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The prediction for each of `nodes`, by the context in `rows` that its entry of `owners` points to."""
-        firsts = self.offsets.take(rows).astype(np.int64)
-        highest = (self.offsets[1:].take(rows) - firsts - 1).astype(np.uint8)
-        places = firsts.take(owners)
-        places += np.minimum(nodes, highest.take(owners))
-        return self.cells.take(places)
+        firsts = pick(self.offsets, rows).astype(np.int64)
+        highest = (pick(self.offsets[1:], rows) - firsts - 1).astype(np.uint8)
+        places = pick(firsts, owners)
+        places += np.minimum(nodes, pick(highest, owners))
+        return pick(self.cells, places)
 
 
 class _Tally:
-    """Counts by context and pair, which are summed whenever enough new ones have come in."""
+    """Counts by a 64-bit key and a pair, which are summed whenever enough new ones have come in."""
 
     def __init__(self):
         self._parts, self.n_summed = [], 0
 
-    def add(self, counts: pa.Table) -> None:
-        self._parts.append(counts)
-        if sum(map(len, self._parts)) - self.n_summed >= _COUNTS_PER_SUM:
+    def add(self, keys: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
+        self._parts.append((keys, pairs, times))
+        if sum(len(keys) for keys, _, _ in self._parts) - self.n_summed >= _COUNTS_PER_SUM:
             self._parts = self.drain()
-            self.n_summed = len(self._parts[0])
+            self.n_summed = len(self._parts[0][0])
 
-    def drain(self) -> list[pa.Table]:
+    def drain(self) -> list[_Counts]:
         """Hand over the sums, if there are any, and start afresh."""
-        parts, self._parts, self.n_summed = self._parts, [], 0
-        if parts:
-            sums = pa.concat_tables(parts).group_by(["context", "pair"], use_threads=False).aggregate([("n", "sum")])
-            parts = [sums.select(["context", "pair", "n_sum"]).rename_columns(_COUNT_COLUMNS)]
-            pa.default_memory_pool().release_unused()
-        return parts
+        columns, self._parts, self.n_summed = [np.hstack(column) for column in zip(*self._parts)], [], 0
+        return [_summed(*columns)] if columns else []
 
 
 def count_contexts(texts: DataFrame, code: ByteCode, n_bytes: int) -> DataFrame:
     """One row per `context` in `texts` of `n_bytes`: its `n` uses, its `predictions`, and the `following` pairs."""
     n_shards = max(shuffle_partitions(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_SHARD)
 
+    def flush(tally: _Tally) -> Iterator[pa.RecordBatch]:
+        for history, pairs, times in tally.drain():
+            for number in range(len(CONTEXTS)):
+                keys = np.hstack([key_of(in_reach(piece, number)) for piece in in_pieces(history)])
+                yield _by_shard(*_summed(keys, pairs, times), n_shards)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [_Tally() for _ in CONTEXTS]
+        # Only the widest context of each byte is tallied. The counts of the others follow from the sums.
+        tally = _Tally()
         for piece in (piece for batch in batches for piece in text_slices(batch["text"], REPEAT_BYTES)):
-            for number, counts in _count_texts(piece):
-                tallies[number].add(counts)
-                if tallies[number].n_summed >= _COUNTS_PER_FLUSH:
-                    yield from (_by_shard(sums, n_shards) for sums in tallies[number].drain())
-        yield from (_by_shard(sums, n_shards) for tally in tallies for sums in tally.drain())
+            tally.add(*_count_texts(piece))
+            if tally.n_summed >= _COUNTS_PER_FLUSH:
+                yield from flush(tally)
+        yield from flush(tally)
 
     def predict(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
         for batch in batches:
-            tally.add(pa.table({name: batch[name].flatten() for name in _COUNT_COLUMNS}))
-        yield from (_predictions(sums, code) for sums in tally.drain())
+            tally.add(*(batch[name].flatten().to_numpy() for name in _COUNT_COLUMNS))
+        yield from (_predictions(pa.table(list(sums), _COUNT_COLUMNS), code) for sums in tally.drain())
 
     partial = texts.mapInArrow(count, "shard long, context array<long>, pair array<int>, n array<long>")
     schema = "context long, n long, predictions binary, following array<struct<pair: int, n: long>>"
@@ -122,19 +126,23 @@ def held_out_predictions(counts: pa.Table, code: ByteCode, keys: np.ndarray, pai
     return np.stack([predictions_from(tallies[np.searchsorted(cells, row)] - own) for row in wanted])
 
 
-def _count_texts(texts: pa.Array) -> Iterator[tuple[int, pa.Table]]:
-    for repeats in find_repeats(byte_stream(texts)[0]):
-        for piece, pairs, contexts in repeats.pieces():
-            events = pairs.astype(np.int32), repeats.times[piece].astype(np.int64)
-            yield from ((no, pa.table([keys, *events], _COUNT_COLUMNS)) for no, keys in zip(repeats.numbers, contexts))
+def _count_texts(texts: pa.Array) -> _Counts:
+    repeats = find_repeats(byte_stream(texts)[0])
+    occurs = (times := repeats.times()) > 0
+    return repeats.histories[occurs], repeats.pairs()[occurs], times[occurs]
+
+
+def _summed(keys: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> _Counts:
+    kinds, chosen = distinct(keys, pairs)
+    return pick(keys, chosen), pick(pairs, chosen), np.bincount(kinds, times).astype(np.int64)
 
 
-def _by_shard(counts: pa.Table, n_shards: int) -> pa.RecordBatch:
+def _by_shard(keys: np.ndarray, pairs: np.ndarray, times: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """One row of lists per range of keys. Sorted, the repeats of a key compress well."""
-    order = np.argsort(keys := counts["context"].to_numpy())
-    shards, sizes = np.unique(((keys[order] >> 32) + (1 << 31)) * n_shards >> 32, return_counts=True)
-    lists = {name: lists_of(counts[name].to_numpy()[order], sizes) for name in _COUNT_COLUMNS}
-    return pa.record_batch({"shard": shards, **lists})
+    order = np.argsort(keys)
+    columns = [pick(column, order) for column in (keys, pairs, times)]
+    shards, sizes = np.unique(((columns[0] >> 32) + (1 << 31)) * n_shards >> 32, return_counts=True)
+    return pa.record_batch([shards, *(lists_of(column, sizes) for column in columns)], ["shard", *_COUNT_COLUMNS])
 
 
 def _node_tallies(counts: pa.Table, code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -153,13 +161,12 @@ def _predictions(counts: pa.Table, code: ByteCode) -> pa.RecordBatch:
     offsets = np.append(0, np.cumsum(widths))
     cells = np.zeros(offsets[-1], np.int8)
     cells[offsets[seen >> 8] + (seen & 255)] = predictions_from(tallies)
-    spelt = pa.Array.from_buffers(pa.large_binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])
     following = counts.select(["pair", "n"]).take(np.argsort(rows)).to_struct_array().combine_chunks()
     return pa.record_batch(
         {
             "context": keys,
             "n": np.bincount(rows, counts["n"].to_numpy()).astype(np.int64),
-            "predictions": spelt.cast(pa.binary()),
+            "predictions": byte_strings(cells, offsets).cast(pa.binary()),
             "following": lists_of(following, np.bincount(rows)),
         }
     )

@@ -5,12 +5,15 @@ with which they are added. An adaptive map over the sum then refines it. Weights
 and go on learning by gradient descent while a text is read. Every decision is charged before it is learnt from.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from seatloom.llm.batches import pick
+
 # A prediction is one signed byte: log-odds in eighths in the upper seven bits, and "trusted" in the lowest.
 LOG_ODDS_UNIT = 1 / 8
 MIN_TRUSTED_COUNT = 12
@@ -21,6 +24,9 @@ N_MAP_CELLS = 2 * MAX_LOG_ODDS + 1
 # A fit takes this many Newton steps, and is drawn towards even weights and an empty map this strongly.
 FIT_STEPS = 10
 FIT_PRIOR = 20
+# For packed decisions: the shifts that bring each input to the top, and the "trusted" bits that stand for each gate.
+_INPUT_SHIFTS = np.array([24, 16, 8, 0], np.int32)[:, None, None]
+_GATE_BITS = np.array([0, 1 << 16, 1 << 24, 1 << 24 | 1 << 16], np.int32)[:, None, None]
 
 
 def predictions_from(counts: np.ndarray) -> np.ndarray:
@@ -30,6 +36,11 @@ def predictions_from(counts: np.ndarray) -> np.ndarray:
     return (2 * steps + (counts.sum(axis=1) >= MIN_TRUSTED_COUNT)).astype(np.int8)
 
 
+def pack_decisions(predictions: Sequence[np.ndarray], outcomes: np.ndarray) -> np.ndarray:
+    """A number per decision whose bytes are its N_INPUTS predictions. The outcome replaces "trusted" in the first."""
+    return np.column_stack([predictions[0] & -2 | outcomes.astype(np.int8), *predictions[1:]]).view("<i4").ravel()
+
+
 @dataclass(frozen=True)
 class Mixer:
     """The `weights` of each gate and the map's `corrections` at the start of a text, and how they learn in it."""
@@ -66,47 +77,55 @@ class Mixer:
             corrections += mixer._limited((slope - FIT_PRIOR * corrections) / (curve + FIT_PRIOR))
         return mixer
 
-    def code_lengths(self, predictions: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The bits that each lane costs. Lanes are consecutive runs of `lengths` decisions and learn separately.
+    def code_lengths(self, decisions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bits that each lane costs. Lanes are consecutive runs of `lengths` packed decisions and learn separately.
 
-        `predictions` has one row per input. All lanes advance together, longest first, one step at a time.
+        All lanes advance together, longest first, one step at a time.
         """
-        n_inputs, n_lanes = len(predictions), len(lengths)
-        columns = np.zeros((n_inputs + 2, len(outcomes) + self.step), np.int8)
-        columns[:n_inputs, : len(outcomes)] = predictions >> 1
-        columns[n_inputs:, : len(outcomes)] = _gates(predictions), 2 * outcomes - 1
-        steps_from = sliding_window_view(columns, self.step, axis=1).swapaxes(0, 1)
-        order = np.argsort(-lengths)
-        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
-
-        gates, places = np.arange(N_GATES, dtype=np.int8)[:, None], np.arange(self.step, dtype=np.int32)
-        first_cells = N_MAP_CELLS * np.arange(n_lanes)[:, None]
-        weights = np.tile(self.weights.astype(np.float32), (n_lanes, 1, 1))
-        corrections, bits = np.tile(self.corrections.astype(np.float32), n_lanes), np.zeros(n_lanes)
+        steps_from = sliding_window_view(np.append(decisions, np.zeros(self.step, decisions.dtype)), self.step)
+        n_live, order = len(lengths), np.argsort(-lengths)
+        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order].tolist()
+        first_cells = np.repeat(N_MAP_CELLS * np.arange(n_live, dtype=np.int32), self.step).reshape(n_live, -1)
+        weights = np.tile(self.weights.astype(np.float32), (n_live, 1, 1))
+        corrections, bits = np.tile(self.corrections.astype(np.float32), n_live), np.zeros(n_live)
+
         for done in range(0, lengths[0], self.step):
-            n_live = np.count_nonzero(lengths > done)
-            block = steps_from[starts[:n_live] + done]
-            inputs, chosen = block[:, :n_inputs].astype(np.float32), (block[:, -2:-1] == gates).astype(np.float32)
-            # Past its end a lane has the sign 0, which teaches nothing and costs exactly one bit.
-            sign = (block[:, -1] * (places < (lengths[:n_live, None] - done).astype(np.int32))).astype(np.float32)
-
-            mixed = np.einsum("lgd,lgd->ld", (LOG_ODDS_UNIT * weights[:n_live]) @ inputs, chosen)
-            mixed = mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-            cells = (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.int64) + first_cells[:n_live]
-            chance = 1 / (1 + np.exp(-sign * (mixed + corrections.take(cells))))
-            # A logarithm costs ten products, so one is taken of four chances at a time.
-            bits[:n_live] -= np.log2(chance.reshape(n_live, 4, -1).prod(axis=1)).sum(axis=1, dtype=np.float64)
-
-            error = sign * (1 - chance)
-            chosen *= error[:, None]
-            weights[:n_live] += self._limited(self.weight_rate * LOG_ODDS_UNIT * (chosen @ inputs.swapaxes(1, 2)))
-            by_cell = np.bincount(cells.ravel(), error.ravel())
-            corrections[: len(by_cell)] += self._limited(self.map_rate * by_cell)
-        n_padded = -lengths % self.step
-        return (bits - n_padded)[np.argsort(order)]
+            live = slice(n_live)
+            (inputs, chosen, against), weights = _unpacked(steps_from[starts[live] + done]), weights[live]
+            # Past its end a lane has no outcome, which teaches nothing and costs exactly one bit.
+            while n_live and (n_left := lengths[n_live - 1] - done) <= self.step:
+                n_live -= 1
+                against[n_live, n_left:] = 0
+                bits[n_live] -= self.step - n_left
+
+            mixed = np.einsum("lgd,gld->ld", LOG_ODDS_UNIT * weights @ inputs, chosen)
+            mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
+            cells = ((mixed + (MAX_LOG_ODDS + 0.5)).astype(np.int32) + first_cells[live]).astype(np.int64)
+            mixed += pick(corrections, cells)
+            odds = np.exp(np.multiply(mixed, against, out=mixed), out=mixed)
+            surprise = odds + 1
+            slopes = np.multiply(np.divide(odds, surprise, out=odds), against, out=odds)
+            bits[live] += np.add.reduce(np.log2(surprise, out=surprise), axis=1)
+
+            chosen *= slopes
+            by_weight = chosen.swapaxes(0, 1) @ inputs.swapaxes(1, 2)
+            by_cell = np.bincount(cells.ravel(), slopes.ravel())
+            weights -= self._limited(self.weight_rate * LOG_ODDS_UNIT * by_weight)
+            corrections[: len(by_cell)] -= self._limited(self.map_rate * by_cell)
+        return bits[np.argsort(order)]
 
     def _limited(self, changes: np.ndarray) -> np.ndarray:
-        return changes.clip(-self.max_change, self.max_change)
+        return np.minimum(np.maximum(changes, -self.max_change), self.max_change)
+
+
+def _unpacked(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of packed decisions: each row's inputs, a mask per gate, and 1 where the outcome is 0, otherwise -1."""
+    inputs, against = block << _INPUT_SHIFTS, block & 1
+    inputs >>= 25
+    against *= -2
+    against += 1
+    chosen = (block & _GATE_BITS[-1] == _GATE_BITS).view(np.int8)
+    return inputs.astype(np.float32).swapaxes(0, 1), chosen.astype(np.float32), against.astype(np.float32)
 
 
 def _gates(predictions: np.ndarray) -> np.ndarray:

@@ -1,119 +1,169 @@
-"""Finds the bytes of a text that repeat others in all their contexts of one kind, so that each is worked on once.
+"""Finds the bytes of some texts that repeat others in all their contexts, so that each kind is worked on once.
 
-Contexts that stop at a space follow from the word alone. So do those that reach across it, except in the first bytes of
-a word, where they follow from those bytes and the few before them. Only the bytes of distinct words and seams are
-then compared one by one.
+The contexts of a word's first bytes reach back into the word before; these bytes are a seam. Those of the others, its
+tail, follow from the word alone. Only the bytes of distinct seams and tails are compared one by one. What is worked
+out for their kinds is then copied to the seams and tails, and from there to the texts, as whole byte strings.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from seatloom.llm.batches import ranges_from
-from seatloom.llm.bit_contexts import CONTEXTS, END, HISTORY, MULTIPLIER, SPACE, byte_pairs, context_keys, histories
+from seatloom.llm.batches import byte_strings, pick, ranges_from, utf8_bytes
+from seatloom.llm.bit_contexts import CONTEXTS, END, HISTORY, MULTIPLIER, SPACE, histories, in_reach
 
-# Text that is searched for repeats at once. More finds more, and takes some forty times its size in memory.
-REPEAT_BYTES = 3 << 20
+# Text that is searched for repeats at once. More finds more, and takes some twenty times its size in memory.
+REPEAT_BYTES = 6 << 20
 # Few enough for the working arrays to stay in the processor's cache.
-PLACES_PER_PIECE = 1 << 15
+KINDS_PER_PIECE = 1 << 14
 
-_WITHIN_WORD, _CROSSING = ([no for no, (_, stops) in enumerate(CONTEXTS) if stops == kind] for kind in (True, False))
-_REACH = max(CONTEXTS[number][0] for number in _CROSSING)
+_WIDEST_IN_WORD = CONTEXTS.index(max(context for context in CONTEXTS if context[1]))
+_WIDEST_CROSSING = CONTEXTS.index(max(context for context in CONTEXTS if not context[1]))
+_REACH = CONTEXTS[_WIDEST_CROSSING][0]
+_SEAM_BYTES = _REACH - 1
+_BYTE_VALUES = np.array([256**place for place in range(HISTORY)], np.uint64)
 
 
+@dataclass(frozen=True)
+class Runs:
+    """Run r consists of the `parts` from `bounds[r]` up to `bounds[r + 1]`."""
+
+    parts: np.ndarray
+    bounds: np.ndarray
+
+    def join(self, values: pa.Array, groups: Iterable[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each group of runs, the byte strings that `values` has for their parts, and the offsets of the runs."""
+        parts, bounds, is_filled = self.parts, self.bounds, np.diff(utf8_bytes(values)[1]) > 0
+        if not is_filled.all():
+            filled = np.flatnonzero(pick(is_filled, parts))
+            parts, bounds = pick(parts, filled), np.searchsorted(filled, bounds)
+        for own in (bounds[runs.start : runs.stop + 1] for runs in groups):
+            data, offsets = utf8_bytes(pc.take(values, parts[own[0] : own[-1]], boundscheck=False))
+            yield data, pick(offsets, own - own[0])
+
+
+@dataclass(frozen=True)
 class Repeats:
-    """For the CONTEXTS with the given `numbers`, the places in a `stream` that stand for all its bytes, `times` each.
+    """`texts` are runs of `pieces`, which are seams or tails, and those are runs of kinds.
 
-    It is made from `candidates`, places that stand for `weights` bytes each. Their runs from `starts` to `ends` spell
-    the stream, and text t begins with the run `bounds[t]`.
+    A kind is a byte of `following` after one of `histories`, as far as it is `in_reach` of the widest context there.
     """
 
-    def __init__(
-        self,
-        numbers: list[int],
-        stream: np.ndarray,
-        candidates: np.ndarray,
-        weights: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        bounds: np.ndarray,
-    ):
-        longest = [max(numbers, key=CONTEXTS.__getitem__)]
-        pieces = np.split(candidates, range(PLACES_PER_PIECE, len(candidates), PLACES_PER_PIECE))
-        contexts = np.hstack([context_keys(histories(stream)[piece], longest)[0] for piece in pieces])
-        self._kinds, chosen = _mostly_distinct(contexts, stream[HISTORY:][candidates])
-        self._places = candidates.take(chosen)
-        self._stream, self._starts, self._ends, self._bounds = stream, starts, ends, bounds
-        self.numbers, self.times = numbers, np.bincount(self._kinds, weights).astype(np.int64)
-
-    def pieces(self) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
-        """Consecutive slices of the places, each with its byte pairs and the keys of its contexts."""
-        for start in range(0, len(self._places), PLACES_PER_PIECE):
-            places = self._places[(piece := slice(start, start + PLACES_PER_PIECE))]
-            yield piece, byte_pairs(self._stream, places), context_keys(histories(self._stream)[places], self.numbers)
+    histories: np.ndarray
+    following: np.ndarray
+    pieces: Runs
+    texts: Runs
+
+    def pairs(self) -> np.ndarray:
+        """The byte pair that each kind ends in."""
+        return (self.histories >> 56).astype(np.int32) << 8 | self.following
+
+    def times(self) -> np.ndarray:
+        """How often each kind occurs, which may be never."""
+        of_pieces = np.bincount(self.texts.parts, minlength=len(self.pieces.bounds) - 1).astype(np.float64)
+        return np.bincount(self.pieces.parts, np.repeat(of_pieces, np.diff(self.pieces.bounds))).astype(np.int64)
 
     def spell(self, items: np.ndarray, sizes: np.ndarray, groups: Iterable[slice]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Given `sizes` consecutive `items` per place: those of each group of texts in order, and how many per text."""
-        firsts, sizes = (np.cumsum(sizes, dtype=np.int32) - sizes)[self._kinds], sizes[self._kinds]
-        cuts = range(PLACES_PER_PIECE, len(sizes), PLACES_PER_PIECE)
-        items = np.hstack([items.take(ranges_from(*own)) for own in zip(np.split(firsts, cuts), np.split(sizes, cuts))])
-        offsets = np.cumsum(np.insert(sizes, 0, 0), dtype=np.int32)
-        for texts in groups:
-            runs = slice(self._bounds[texts.start], self._bounds[texts.stop])
-            firsts = offsets.take(self._starts[runs])
-            sizes = offsets.take(self._ends[runs]) - firsts
-            yield items.take(ranges_from(firsts, sizes)), np.add.reduceat(sizes, self._bounds[texts] - runs.start)
-
-
-def find_repeats(stream: np.ndarray) -> tuple[Repeats, Repeats]:
-    """The repeats of a `byte_stream` for the contexts that stop at a space, and for those that do not."""
-    body = stream[HISTORY:]
-    offsets = np.append(0, np.flatnonzero((body == SPACE) | (body == END)) + 1).astype(np.int32)
-    starts, lengths = offsets[:-1], np.diff(offsets)
-    opens_text = stream[HISTORY - 1 :].take(starts) == END
-    bounds = np.append(np.flatnonzero(opens_text), len(starts))
-
-    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(body)])
-    word_kinds = 2 * words.dictionary_encode().indices.to_numpy() + opens_text
-    n_leading = np.minimum(lengths, _REACH - 1)
-    seams = np.ndarray(len(body), "<u8", np.append(stream, stream[:HISTORY]), HISTORY - _REACH, 1)[starts]
-    seams <<= (8 * (HISTORY - _REACH - n_leading)).astype(np.uint8)
-
-    places, times, firsts = _first_of_each_kind(word_kinds, starts, lengths)
-    within = Repeats(_WITHIN_WORD, stream, places, times, firsts, firsts + lengths, bounds)
-    leading = _first_of_each_kind(_mostly_distinct(seams, n_leading.astype(np.uint8))[0], starts, n_leading)
-    rest = _first_of_each_kind(word_kinds, starts + n_leading, lengths - n_leading)
-    places, times = np.append(leading[0], rest[0]), np.append(leading[1], rest[1])
-    firsts = np.column_stack([leading[2], rest[2] + len(leading[0])]).ravel()
-    ends = firsts + np.column_stack([n_leading, lengths - n_leading]).ravel()
-    return within, Repeats(_CROSSING, stream, places, times, firsts, ends, 2 * bounds)
-
-
-def _first_of_each_kind(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places of one run of bytes per kind, how many runs each stands for, and where every run is among them."""
-    times = np.bincount(kinds).astype(np.int32)
-    chosen = np.zeros(len(times), np.int32)
-    chosen[kinds] = np.arange(len(kinds), dtype=np.int32)
-    sizes = lengths.take(chosen) * (times > 0)
-    firsts = np.cumsum(sizes, dtype=np.int32) - sizes
-    return ranges_from(starts.take(chosen), sizes, np.int32), np.repeat(times, sizes), firsts[kinds]
-
-
-def _mostly_distinct(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A kind for each pair of a 64-bit key and a byte, and the position of one of each kind.
-
-    Only equal pairs share a kind. Those that lose their slot in a table without probing each get their own, which costs
-    a little repeated work and is several times faster than an exact dictionary.
+        """Given `sizes` consecutive `items` per kind: those of each group of texts in order, and how many per text."""
+        item, values = items.dtype, byte_strings(items, items.itemsize * np.append(0, np.cumsum(sizes)))
+        (of_pieces,) = self.pieces.join(values, [slice(0, len(self.pieces.bounds))])
+        of_texts = self.texts.join(byte_strings(*of_pieces), groups)
+        return ((data.view(item), np.diff(offsets) // item.itemsize) for data, offsets in of_texts)
+
+
+def find_repeats(stream: np.ndarray) -> Repeats:
+    """The repeats in a `byte_stream` of one text or more."""
+    body, before = stream[HISTORY:], stream[HISTORY - 1 :]
+    offsets = np.flatnonzero((before == SPACE) | (before == END))
+    firsts = np.flatnonzero(pick(before, offsets) == END)
+    seams, seam_sizes, seam_kinds, seam_places = _seams(stream, offsets)
+    tails, tail_sizes, tail_kinds, tail_places = _tails(stream, *_distinct_words(body, offsets, firsts[:-1]))
+
+    sides = (seam_places, _WIDEST_CROSSING), (tail_places, _WIDEST_IN_WORD)
+    seen = [in_reach(histories(stream)[own], widest) for places, widest in sides for own in in_pieces(places)]
+    pieces = Runs(np.append(seam_kinds, tail_kinds + len(seam_places)), np.hstack([0, seam_sizes, tail_sizes]).cumsum())
+    texts = Runs(np.column_stack([seams, tails + len(seam_sizes)]).ravel(), 2 * firsts)
+    return Repeats(np.hstack(seen), pick(body, np.append(seam_places, tail_places)), pieces, texts)
+
+
+def in_pieces(values: np.ndarray) -> list[np.ndarray]:
+    """`values` in slices of KINDS_PER_PIECE."""
+    return np.split(values, range(KINDS_PER_PIECE, len(values), KINDS_PER_PIECE))
+
+
+def distinct(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A kind, from 0, for each different pair of a 64-bit key and a small tag, and the position of one of each kind.
+
+    All pairs claim a slot in a table at once. Those that find another pair there try again with another hash.
+    """
+    holders, pending, hashes = None, None, keys.view(np.uint64) * MULTIPLIER
+    hashes += tags.view(f"u{tags.itemsize}")
+    while holders is None or len(pending):
+        n_bits = max(len(keys).bit_length(), 1)
+        hashes ^= hashes >> 32
+        hashes *= MULTIPLIER
+        slots, table = (hashes >> 64 - n_bits).view(np.int64), np.empty(1 << n_bits, np.int32)
+        table[slots] = np.arange(len(keys), dtype=np.int32)
+        slots[:] = pick(table, slots)
+        lost = np.flatnonzero((pick(keys, slots) != keys) | (pick(tags, slots) != tags))
+        if holders is None:
+            holders, pending = slots, lost
+        else:
+            holders[pending], pending = pending.take(slots), pending.take(lost)
+        keys, tags, hashes = keys.take(lost), tags.take(lost), hashes.take(lost)
+    chosen, kinds = np.flatnonzero(holders == np.arange(len(holders))), np.empty(len(holders), np.int32)
+    kinds[chosen] = np.arange(len(chosen), dtype=np.int32)
+    return pick(kinds, holders), chosen
+
+
+def _seams(stream: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The seam of each word between `offsets`, the size of each seam, the kinds of their bytes and a place per kind."""
+    starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), _SEAM_BYTES).astype(np.uint8)
+    with_history = _eight_bytes(stream, "<u8")[HISTORY - _REACH :][starts]
+    with_history <<= 8 * (HISTORY - _REACH - sizes)
+    seams, chosen = distinct(with_history, sizes)
+    sizes = pick(sizes, chosen).astype(np.int64)
+    places = ranges_from(pick(starts, chosen), sizes)
+    kinds, chosen = distinct(histories(stream)[places] >> 8 * (HISTORY - _REACH), pick(stream[HISTORY:], places))
+    return seams, sizes, kinds, pick(places, chosen)
+
+
+def _distinct_words(body: np.ndarray, offsets: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A number for each word between `offsets`, and the place and length of one word of each number.
+
+    The `firsts` of texts follow an end and no space, so they get numbers of their own.
     """
-    n_bits, positions = len(keys).bit_length() + 1, np.arange(len(keys), dtype=np.int32)
-    slots = keys.view(np.uint64) + tags
-    slots ^= slots >> 32
-    slots *= MULTIPLIER
-    slots >>= 64 - n_bits
-    table = np.empty(1 << n_bits, np.int32)
-    table[slots.view(np.int64)] = positions
-    holders = table.take(slots.view(np.int64))
-    holders = np.where((keys[holders] == keys) & (tags[holders] == tags), holders, positions)
-    holds = holders == positions
-    return (np.cumsum(holds, dtype=np.int32) - 1)[holders], np.flatnonzero(holds)
+    encoded = byte_strings(body, offsets).dictionary_encode()
+    words, chosen = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int32)
+    chosen[words[firsts]], words[firsts] = firsts, len(chosen) + np.arange(len(firsts))
+    chosen = np.append(chosen, firsts.astype(np.int32))
+    chosen[words] = np.arange(len(words), dtype=np.int32)
+    starts = pick(offsets, chosen)
+    return words, starts, pick(offsets[1:], chosen) - starts
+
+
+def _tails(stream: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As `_seams`, for tails. Sorted words form a trie: only what one does not share with the one before is new."""
+    # The space or end before a word is a part of its contexts, and so of its prefix.
+    order = np.argsort(prefixes := _eight_bytes(stream, ">u8")[HISTORY - 1 :][starts].astype(np.uint64))
+    prefixes, starts, sizes = (pick(own, order) for own in (prefixes, starts, np.maximum(lengths - _SEAM_BYTES, 0)))
+    n_equal = HISTORY - np.searchsorted(_BYTE_VALUES, prefixes[1:] ^ prefixes[:-1], "right")
+    n_shared = np.append(0, n_equal - 1 - _SEAM_BYTES).clip(0, sizes)
+
+    first_kinds, first_bytes = np.cumsum(sizes - n_shared) - sizes, np.cumsum(sizes) - sizes
+    kinds = ranges_from(first_kinds.astype(np.int32), sizes.astype(np.int32), np.int32)
+    for depth in range(n_shared.max()):
+        sharing = np.flatnonzero(shares := n_shared > depth)
+        owners = pick(np.flatnonzero(~shares), sharing - np.arange(1, len(sharing) + 1))
+        kinds[pick(first_bytes, sharing) + depth] = pick(first_kinds, owners) + depth
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.arange(len(order))
+    return pick(ranks, words), sizes, kinds, ranges_from(starts + _SEAM_BYTES + n_shared, sizes - n_shared)
+
+
+def _eight_bytes(stream: np.ndarray, dtype: str) -> np.ndarray:
+    """For each place, the eight bytes from there on as a number."""
+    return np.ndarray(len(stream), dtype, np.append(stream, stream[:HISTORY]), strides=1)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.llm.batches import lists_of, split_words, text_slices
+from seatloom.llm.batches import lists_of, split_words, text_slices, utf8_bytes
 from seatloom.operators.relational import spread
 from seatloom.scratch import materialize
 
@@ -17,6 +17,11 @@ SMOOTHING = 0.1
 COMMON_WORD_BYTES = 64 << 20
 _ENTRY_BYTES = 16
 _SLICE_BYTES = 4 << 20
+_SHARDS_PER_PARTITION = 4
+_COUNTS_PER_SUM = 1 << 19
+_COUNT_COLUMNS = ("word", "n_train", "n_all")
+# A word's shard follows from the sum of these over its bytes.
+_BYTE_HASHES = np.array([pow(7, byte + 99, 2**31 - 1) for byte in range(256)])
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _PART_SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<string>"
@@ -35,9 +40,8 @@ def unigram_scores(
     `train_tokens` and `base_score`, the log10 probability.
     """
     texts = spread(documents.select("doc_id", "text"))
-    counted = texts.select("text", F.coalesce(is_training, F.lit(False)).alias("trains"))
-    counted = counted.mapInArrow(_count_tokens, "word string, n_train long, n_all long")
-    vocabulary = materialize(counted.groupBy("word").sum("n_train", "n_all").toDF("word", "n_train", "n_all"))
+    marked = texts.select("text", F.coalesce(is_training, F.lit(False)).alias("trains"))
+    vocabulary = materialize(_vocabulary(marked, max(documents.rdd.getNumPartitions(), 1) * _SHARDS_PER_PARTITION))
     totals = vocabulary.agg(F.sum("n_train"), F.count_if(F.col("n_train") > 0), F.sum("n_all")).first()
     train_tokens, n_distinct, all_tokens = (total or 0 for total in totals)
 
@@ -75,6 +79,34 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([words, pa.repeat(_END, len(texts))]), np.append(rows, np.arange(len(texts)))
 
 
+def _vocabulary(texts: DataFrame, n_shards: int) -> DataFrame:
+    """Each `word` with its counts `n_train` and `n_all`. Partial counts are shuffled as one row of lists per shard."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _count_tokens(batches):
+            data, offsets = utf8_bytes(counts["word"])
+            shards = np.diff(np.append(0, np.cumsum(_BYTE_HASHES.take(data))).take(offsets)) % n_shards
+            counts = counts.take(pc.array_sort_indices(shards))
+            shards, sizes = np.unique(shards, return_counts=True)
+            yield pa.record_batch({"shard": shards} | {name: lists_of(counts[name], sizes) for name in _COUNT_COLUMNS})
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            parts.append(pa.table({name: batch[name].flatten() for name in _COUNT_COLUMNS}))
+            if sum(map(len, parts[1:])) >= _COUNTS_PER_SUM:
+                parts = [_summed(parts)]
+        yield from _summed(parts).to_batches()
+
+    partial = texts.mapInArrow(count, "shard long, word array<string>, n_train array<long>, n_all array<long>")
+    return partial.groupBy("shard").applyInArrow(add_up, "word string, n_train long, n_all long")
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n_train", "sum"), ("n_all", "sum")])
+    return sums.select(["word", "n_train_sum", "n_all_sum"]).rename_columns(_COUNT_COLUMNS)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trains = batch["trains"].to_numpy(zero_copy_only=False)

@@ -5,16 +5,29 @@ import string
 import zlib
 from collections import Counter, defaultdict
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seatloom.llm import mixer, queries
-from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, byte_stream, context_keys, histories
+from seatloom.llm.bit_contexts import (
+    CONTEXTS,
+    N_PAIRS,
+    ByteCode,
+    byte_pairs,
+    byte_stream,
+    context_keys,
+    histories,
+    key_of,
+)
 from seatloom.llm.context_mixing import train_context_mixing
 from seatloom.llm.lm_scoring import score_language
+from seatloom.llm.repeats import distinct, find_repeats
 from seatloom.llm.unigram import unigram_scores
 from tests.llm.made_up import ASCII_LOWER, ODD_DOCUMENTS, documents, prose
 from tests.support import tuples
@@ -69,7 +82,8 @@ def test_the_mixer_matches_a_version_that_takes_one_decision_at_a_time():
             weight_changes[:, gate] += settings.weight_rate * (outcomes[at] - chance_of_one) * inputs
             correction_changes[cell] += settings.map_rate * (outcomes[at] - chance_of_one)
         expected.append(bits)
-    assert settings.code_lengths(predictions, outcomes, lengths) == pytest.approx(expected, rel=1e-4)
+    found = settings.code_lengths(mixer.pack_decisions(predictions, outcomes), lengths)
+    assert found == pytest.approx(expected, rel=1e-4)
 
 
 def test_a_fitted_mixer_finds_the_predictor_that_is_right_behind_each_gate():
@@ -79,7 +93,8 @@ def test_a_fitted_mixer_finds_the_predictor_that_is_right_behind_each_gate():
     outcomes = (draw.random(40_000) < 1 / (1 + np.exp(-truth))).astype(np.int8)
     fitted, short_texts = mixer.Mixer.fitted(predictions, outcomes, np.ones(40_000)), np.full(1_000, 40)
     assert fitted.weights == pytest.approx(np.eye(4), abs=0.06)
-    bits = [own.code_lengths(predictions, outcomes, short_texts).sum() for own in (fitted, mixer.Mixer())]
+    decisions = mixer.pack_decisions(predictions, outcomes)
+    bits = [own.code_lengths(decisions, short_texts).sum() for own in (fitted, mixer.Mixer())]
     assert bits[0] < 0.7 * bits[1]
 
 
@@ -90,6 +105,37 @@ def test_the_byte_code_is_complete_and_short_for_frequent_bytes():
     assert code.lengths[pairs].mean() <= 3 and code.lengths.max() <= 16
 
 
+# Made-up texts of few letters, so that words share their beginnings and ends.
+MONOTONOUS_TEXTS = st.lists(
+    st.lists(st.sampled_from(["a", "B", "abab", "ababab", "é", "\0", "\x08", "\x0e", " ", "\n", "\t\r"])).map("".join),
+    min_size=1,
+)
+
+
+@given(MONOTONOUS_TEXTS)
+@hypothesis.settings(deadline=None, max_examples=300)
+def test_the_kinds_of_repeats_spell_every_byte_with_all_its_contexts(texts):
+    stream, lengths = byte_stream(pa.array(texts))
+    modelled = [" ".join(tokens_of(text)[:-1]).encode() + b"\n" for text in texts]
+    assert stream[8:].tobytes() == b"".join(modelled) and lengths.tolist() == [*map(len, modelled)]
+    repeats = find_repeats(stream)
+    numbers = np.arange(len(repeats.histories))
+    ((kinds, counts),) = repeats.spell(numbers, np.ones_like(numbers), [slice(0, len(texts))])
+    assert np.array_equal(counts, lengths) and np.array_equal(repeats.pairs()[kinds], byte_pairs(stream))
+    assert np.array_equal(context_keys(repeats.histories[kinds]), keys := context_keys(histories(stream)))
+    assert (key_of(repeats.histories[kinds]) == keys).any(axis=0).all()
+    assert np.array_equal(repeats.times(), np.bincount(kinds, minlength=len(numbers)))
+
+
+@pytest.mark.parametrize("n_pairs", [0, 1, 2, 50_000])
+def test_distinct_pairs_get_one_kind_each(n_pairs):
+    draw = np.random.default_rng(n_pairs)
+    keys, tags = draw.integers(-900, 900, n_pairs) << 53, draw.integers(0, 40, n_pairs).astype(np.int32)
+    kinds, chosen = distinct(keys, tags)
+    assert np.array_equal(keys[chosen][kinds], keys) and np.array_equal(tags[chosen][kinds], tags)
+    assert len(chosen) == len({*zip(keys, tags)})
+
+
 @pytest.mark.parametrize("n_partitions", ["2", "16"])
 def test_distributed_counts_equal_those_of_one_text_at_a_time(spark, settings, n_partitions):
     rows = CORPUS[:10] + ODD_DOCUMENTS
@@ -143,7 +189,7 @@ def test_scores_are_those_of_exact_counts_however_few_contexts_are_broadcast(spa
     fitted, expected = mixer.Mixer.fitted(predictions, outcomes, np.ones(len(outcomes))), {}
     for doc_id, text in rows:
         predictions, outcomes = predicted(text, own=0)
-        (bits,) = fitted.code_lengths(predictions, outcomes, np.array([len(outcomes)]))
+        (bits,) = fitted.code_lengths(mixer.pack_decisions(predictions, outcomes), np.array([len(outcomes)]))
         expected[doc_id] = bits / len(spelt_decisions(text, code))
     scored = score_language(documents(spark, rows), F.col("doc_id") < 100, table_bits).collect()
     assert len(scored) == len(rows)
