@@ -1,17 +1,26 @@
-"""Keeping the bookings by travel month through batches of changes, with a log of what each batch touched."""
+"""Keeping the bookings by travel month through batches of changes, with a log of what each batch touched.
+
+The table and its log cannot change in one step. So each batch first notes its differences in a journal, from which a
+later run can finish it, wherever it was stopped.
+"""
+
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.operators.changes import CHANGE_ORDER, is_known_kind
+from seatloom.operators.changes import CHANGE_ORDER, is_kind, is_known_kind
 from seatloom.operators.relational import last_per_key, union_all
-from seatloom.plans.maintenance import merge_latest
+from seatloom.plans.table_changes import find_differences, stored_rows, write_differences
 from seatloom.schema import PASSENGERS, TableSpec, fields
-from seatloom.scratch import materialize_observing
+from seatloom.scratch import materialize
+from seatloom.sources.builds import BuildLog
+from seatloom.sources.folders import Folder
 from seatloom.sources.partitioned import Partitioning
-from seatloom.sources.tables import Table
+from seatloom.sources.tables import Table, conform, spec_of
 from seatloom.sources.warehouse import Warehouse
 
+_DONE = "done"
 _COUNTS = ["n_added", "n_removed", "n_changed", "n_rows", "total_npass"]
 MONTHLY_LOG = TableSpec(
     "monthly_log", fields(batch_start="date", travel_month="date", **dict.fromkeys(_COUNTS, "bigint"))
@@ -19,8 +28,12 @@ MONTHLY_LOG = TableSpec(
 
 
 def store_by_month(warehouse: Warehouse, bookings: DataFrame) -> Table:
-    """Make `bookings` the passengers table, with a partition for each travel month and one for missing dates."""
-    return warehouse.store_partitioned(PASSENGERS, bookings, Partitioning("travel_date"))
+    """Make `bookings` the passengers table, with a partition for each travel month and one for missing dates.
+
+    No batch counts as applied to it.
+    """
+    with BuildLog(_journal(warehouse, "loads")).building({}):
+        return warehouse.store_partitioned(PASSENGERS, bookings, Partitioning("travel_date"))
 
 
 def apply_in_batches(
@@ -31,18 +44,38 @@ def apply_in_batches(
     Within a batch a booking's last change counts. Only the months in which a row really differs are written, all at
     once, and the log gets a row for each: the bookings that entered it, left it or changed in it, and its rows and
     seats afterwards. With `expire`, each batch then removes the replaced files, as far as this process wrote them.
+
+    A run with the same changes goes on where an earlier one stopped, and applies and logs no batch twice. If the
+    changes of a period differ, that batch and all after it are new ones.
     """
-    passengers, log = warehouse.table(PASSENGERS), warehouse.table(MONTHLY_LOG)
     batch_start = F.trunc(F.col("changed_at").cast("date"), period).cast("string")
-    known = changes.where(is_known_kind()).withColumn("batch_start", batch_start)
-    latest = last_per_key(known, ["batch_start", "passenger_id"], CHANGE_ORDER)
-    latest, seen = materialize_observing(latest, starts=F.array_join(F.collect_set("batch_start"), " "))
-    for start in sorted(seen["starts"].split()):
-        differences = merge_latest(passengers, latest.where(F.col("batch_start") == start))
-        log.append(_touched_months(passengers, differences).withColumn("batch_start", F.lit(start)))
+    known = changes.where(is_known_kind()).withColumn("batch_start", batch_start).dropna(subset="batch_start")
+    latest = materialize(last_per_key(known, ["batch_start", "passenger_id"], CHANGE_ORDER))
+    contents = latest.groupBy("batch_start").agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))
+    history = sha256(str(BuildLog(_journal(warehouse, "loads")).latest()).encode())
+    for start, *content in sorted(contents.collect()):
+        history.update(repr(content).encode())
+        entry = _journal(warehouse, f"{start}-{history.hexdigest()}")
+        if not entry.contains(_DONE):
+            _apply_batch(warehouse, latest.where(F.col("batch_start") == start), start, entry)
+            entry.write_text(_DONE, "")
         if expire:
-            passengers.expire_replaced()
-    return log.read()
+            warehouse.table(PASSENGERS).expire_replaced()
+    return warehouse.table(MONTHLY_LOG).read()
+
+
+def _journal(warehouse: Warehouse, name: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/{MONTHLY_LOG.name}/_journal/{name}")
+
+
+def _apply_batch(warehouse: Warehouse, latest: DataFrame, start: str, entry: Folder) -> None:
+    passengers, log, kept = warehouse.table(PASSENGERS), warehouse.table(MONTHLY_LOG), latest.where(~is_kind("delete"))
+    found = find_differences(passengers, stored_rows(passengers, latest), kept)
+    noted = Table(warehouse.spark, entry.uri, spec_of("differences", found))
+    resumed = noted.ensure(lambda: found, keep_empty=True)
+    write_differences(passengers, differences := noted.read())
+    months = conform(_touched_months(passengers, differences).withColumn("batch_start", F.lit(start)), MONTHLY_LOG)
+    log.append(materialize(months.exceptAll(log.read())) if resumed else months)
 
 
 def _touched_months(passengers: Table, differences: DataFrame) -> DataFrame:

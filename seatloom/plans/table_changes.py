@@ -113,20 +113,29 @@ def delete_rows(
 
 
 def apply_differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Make `new` stand where the table holds its rows `old`, and return the keys that this changes.
+    """Make `new` stand where the table holds its rows `old`, and return what `find_differences` gives for them."""
+    differences = materialize(find_differences(table, old, new))
+    write_differences(table, differences)
+    return differences
+
+
+def find_differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys of the table whose rows in `old` and `new` differ.
 
-    Each has its `action` (insert, update or delete) and its `old` and `new` row, of which one may be null. Only
-    partitions in which a row really differs are written.
+    Each has its `action` (insert, update or delete) and its `old` and `new` row, of which one may be null.
     """
     key = table.spec.key
     before, after = (conform(rows, table.spec).select(key, F.struct("*")) for rows in (old, new))
     pairs = before.toDF(key, "old").join(after.toDF(key, "new"), key, "full").where("NOT (old <=> new)")
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    differences = materialize(pairs.withColumn("action", action))
+    return pairs.withColumn("action", action)
+
+
+def write_differences(table: Table, differences: DataFrame) -> None:
+    """Rewrite only the partitions that stored `differences` touch. Doing so a second time leaves the same rows."""
     written = differences.where("action <> 'delete'").select("new.*")
     touched = differences.select(F.inline(F.array_compact(F.array("old", "new"))))
-    table.rewrite(touched, lambda rows: rows.join(differences, key, "left_anti").unionByName(written))
-    return differences
+    table.rewrite(touched, lambda rows: rows.join(differences, table.spec.key, "left_anti").unionByName(written))
 
 
 def _shown(table: Table, rows: DataFrame, view: View) -> DataFrame:

@@ -17,6 +17,7 @@ from seatloom.schema import PASSENGER_CHANGES, PASSENGERS, RESERVATIONS, SEATS
 from seatloom.scratch import materialize
 from seatloom.sources.datasets import load_all
 from seatloom.sources.partitioned import PartitionedTable, Partitioning
+from seatloom.sources.tables import Table
 from seatloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, booking, frame, shuffled_rows, tuples
 
@@ -126,3 +127,37 @@ def test_a_batch_writes_only_the_months_that_it_alters_and_a_failed_one_none(spa
     expected = [(quarter, date(2025, 2, 1), 0, 1, 0, 0, 0), (quarter, date(2025, 3, 1), 1, 0, 0, 2, 2)]
     assert_rows(apply_in_batches(warehouse, changes), expected)
     assert sorted(re.search("month=2025-(..)", path)[1] for path in before & files(table)) == ["01", "04"]
+
+
+@pytest.mark.parametrize("logged", [False, True])
+def test_a_stopped_run_goes_on_and_logs_every_batch_once(spark, warehouse, monkeypatch, logged):
+    stored, march = booking(1, travel_date=date(2025, 3, 9)), date(2025, 3, 1)
+    table = store_by_month(warehouse, frame(spark, PASSENGERS, [stored]))
+    updates = [{"changed_at": datetime(2024, month, 5), "change_kind": "update", "npass": month} for month in (4, 7)]
+    changes = frame(spark, PASSENGER_CHANGES, [stored | update for update in updates])
+
+    def stop_at_second_batch(log, rows, append=Table.append):
+        is_second = log.location() is not None
+        if logged or not is_second:
+            append(log, rows)
+        if is_second:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Table, "append", stop_at_second_batch)
+        apply_in_batches(warehouse, changes)
+    expected = [(date(2024, month, 1), march, 0, 0, 1, 1, month) for month in (4, 7)]
+    assert_rows(apply_in_batches(warehouse, changes), expected)
+    before = files(table)
+    assert_rows(apply_in_batches(warehouse, changes), expected)
+    assert files(table) == before
+
+
+def test_late_changes_and_a_table_stored_anew_are_not_taken_for_done(spark, warehouse):
+    stored = booking(1, travel_date=date(2025, 3, 9))
+    update = stored | {"changed_at": datetime(2024, 5, 5), "change_kind": "update"}
+    for stored_anew, npass in (True, 5), (False, 6), (True, 6):
+        if stored_anew:
+            table = store_by_month(warehouse, frame(spark, PASSENGERS, [stored]))
+        apply_in_batches(warehouse, frame(spark, PASSENGER_CHANGES, [update | {"npass": npass}]))
+        assert tuples(table.read().select("npass")) == [(npass,)]
