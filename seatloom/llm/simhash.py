@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import quoted
 from seatloom.llm.batches import runs_of
 from seatloom.llm.components import smallest_in_component
-from seatloom.llm.documents import KEY_TYPE, document_key, lower_words, sliding
+from seatloom.llm.documents import KEY_TYPE, document_key, drop_documents, lower_words, sliding
 from seatloom.llm.hamming import close_pairs
-from seatloom.operators.relational import lookup, spread
+from seatloom.operators.relational import fits_broadcast, flag_members, lookup, spread
 from seatloom.scratch import materialize
 
 # In Spark's patterns, white space is that of ASCII: the space, and tab to carriage return.
@@ -60,14 +60,27 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
     It is the one with the smallest id. Rows without an id come last, and ties are settled by content.
+
+    Only the keys of rows that go or repeat are joined to the documents. While Spark can broadcast those, no text is
+    shuffled but that of a repeated row.
     """
-    _, components = _components(documents, shingle, max_distance, n_segments)
-    keys = components.select(F.struct("first.doc_id", "first.text_hash").alias("key")).distinct()
+    prints, components = _components(documents, shingle, max_distance, n_segments)
+    firsts = components.select(F.struct("first.doc_id", "first.text_hash").alias("key")).distinct()
+    counted = flag_members(prints.groupBy("key").count(), firsts, "stays")
+    contested = materialize(counted.where("NOT stays OR count > 1"))
+    kept, repeated = drop_documents(documents, contested), contested.where("stays").select("key")
+    return kept if repeated.isEmpty() else kept.union(_one_row_each(documents, materialize(repeated)))
+
+
+def _one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of the rows that share one of `keys`, the least by their other columns. Copies shrink before the shuffle."""
     others = [quoted(name) for name in documents.columns if name != "text"]
     # Texts are shuffled once only if the join reuses the grouping's partitions. That takes keys of exactly one type,
     # and an inner join, since the optimizer would move a semi-join below the grouping.
     key = document_key().cast(KEY_TYPE).alias("key")
     packed = documents.select(key, F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("tie"))
+    if fits_broadcast(keys):
+        packed = packed.join(F.broadcast(keys), "key", "left_semi")
     once = packed.groupBy("key").agg(F.min_by("row", "tie").alias("row"))
     return once.join(keys, "key").select("row.*")
 

@@ -11,6 +11,7 @@ from seatloom.llm import queries
 from seatloom.llm.components import smallest_in_component
 from seatloom.llm.hamming import close_pairs
 from seatloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from seatloom.scratch import materialize
 from seatloom.session import small_frame
 from tests.llm.made_up import ASCII_LOWER, ODD_DOCUMENTS, documents, prose
 from tests.support import assert_rows
@@ -77,6 +78,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), {*ODD_DOCUMENTS, (7, prose(1, 30).replace(" ", "\n"))} - set(gone))
 
 
+def test_copies_go_without_a_shuffle_of_the_texts(spark):
+    kept = drop_near_duplicates(materialize(documents(spark, [(i, prose(i % 5, 40)) for i in range(20)])))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_rows(kept.select("doc_id"), [(i,) for i in range(5)])
+
+
+def test_one_of_many_repeated_rows_stays_without_broadcasts(spark, no_broadcast):
+    rows = [(None, prose(1, 40), f"note {i}") for i in range(50)] + [(i, prose(2, 40), "note") for i in (1, 2, 2)]
+    kept = drop_near_duplicates(small_frame(spark, rows, "doc_id long, text string, key string"))
+    assert_rows(kept, [(None, prose(1, 40), "note 0"), (1, prose(2, 40), "note")])
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
