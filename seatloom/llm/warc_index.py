@@ -8,7 +8,7 @@ loser tree. The sort key ends in the place of the record, so even the history of
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, batched, groupby, pairwise
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from seatloom.llm.warc import PAGE_ID_FIELD, list_archives, records_of
 from seatloom.llm.warc_records import Record, digest_of
 from seatloom.operators.relational import lookup
 from seatloom.scratch import materialize
+from seatloom.session import shuffle_partitions
 
 CAPTURES_PER_RUN = 16_384
 CAPTURES_PER_RANGE = 131_072
@@ -69,28 +70,25 @@ def index_warc(
     revisit, whose `target_id` names a `record_id`. `page_id` is null where a record has none. Repeated records are
     each listed, no archives give no rows, and a damaged archive fails the job. The two sizes change only the cost.
     """
+    return _merge(_sorted_runs(list_archives(spark, path), _read_captures, captures_per_run), captures_per_range)
 
-    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in batch["file"].to_pylist())
-        for run in batched((found for file in files for found in _captures(file, records_of(file))), captures_per_run):
-            yield pa.record_batch({"captures": pa.array([sorted(run)], pa.list_(pa.struct(_CAPTURE)))})
-
-    runs = materialize(list_archives(spark, path).mapInArrow(sort_runs, _CAPTURES))
-    points = spark.sparkContext.broadcast(_split_points(runs, captures_per_range))
-    n_ranges = len(points.value) + 1
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (stored.values for batch in batches for stored in batch["captures"]):
-            ranges = groupby(bisect_right(points.value, key) for key in run.field("sort_key").to_pylist())
-            numbers, sizes = zip(*((number, len(list(members))) for number, members in ranges))
-            yield pa.record_batch({"range_no": pa.array(numbers, pa.int32()), "captures": lists_of(run, sizes)})
+def extend_index(
+    index: DataFrame,
+    path: str,
+    captures_per_run: int = CAPTURES_PER_RUN,
+    captures_per_range: int = CAPTURES_PER_RANGE,
+) -> DataFrame:
+    """`index` merged with the archives below `path` that it does not list, as `index_warc` would index them all.
 
-    pieces = runs.mapInArrow(cut, f"range_no int, {_CAPTURES}").repartitionById(n_ranges, "range_no")
-    merged = materialize(pieces.mapInArrow(_merge_range, from_arrow_schema(_MERGED)))
-    sizes = dict(merged.groupBy("range_no").count().collect())
-    starts = ",".join(map(str, accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0)))
-    position = F.get(F.split(F.lit(starts), ",").cast("array<long>"), "range_no") + F.col("place")
-    return merged.select(position.alias("position"), *_CAPTURE.names[1:])
+    Listed archives are taken to be unchanged and are not opened, so extending twice adds nothing. Positions are
+    numbered anew. The rows of `index` may come in any order or be none, and its other columns are ignored.
+    """
+    spark = index.sparkSession
+    unlisted = list_archives(spark, path).join(index.select("file").distinct(), "file", "left_anti")
+    added = _sorted_runs(unlisted.repartition(shuffle_partitions(spark), "file"), _read_captures, captures_per_run)
+    listed = _sorted_runs(index.select(_CAPTURE.names[1:]), _listed_captures, captures_per_run)
+    return _merge(listed.union(added), captures_per_range)
 
 
 def resolve_revisits(index: DataFrame) -> DataFrame:
@@ -115,6 +113,46 @@ def capture_histories(index: DataFrame) -> DataFrame:
     return lookup(index, spans, ["url_key"]).select(*index.columns, capture_no, "n_captures")
 
 
+def _sorted_runs(rows: DataFrame, captures_of: Callable[[pa.RecordBatch], Iterable[tuple]], size: int) -> DataFrame:
+    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in batched((capture for batch in batches for capture in captures_of(batch)), size):
+            yield pa.record_batch({"captures": pa.array([sorted(run)], pa.list_(pa.struct(_CAPTURE)))})
+
+    return rows.mapInArrow(sort_runs, _CAPTURES)
+
+
+def _merge(runs: DataFrame, captures_per_range: int) -> DataFrame:
+    runs = materialize(runs)
+    points = runs.sparkSession.sparkContext.broadcast(_split_points(runs, captures_per_range))
+    n_ranges = len(points.value) + 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (stored.values for batch in batches for stored in batch["captures"]):
+            ranges = groupby(bisect_right(points.value, key) for key in run.field("sort_key").to_pylist())
+            numbers, sizes = zip(*((number, len(list(members))) for number, members in ranges))
+            yield pa.record_batch({"range_no": pa.array(numbers, pa.int32()), "captures": lists_of(run, sizes)})
+
+    pieces = runs.mapInArrow(cut, f"range_no int, {_CAPTURES}").repartitionById(n_ranges, "range_no")
+    merged = materialize(pieces.mapInArrow(_merge_range, from_arrow_schema(_MERGED)))
+    sizes = dict(merged.groupBy("range_no").count().collect())
+    starts = ",".join(map(str, accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0)))
+    position = F.get(F.split(F.lit(starts), ",").cast("array<long>"), "range_no") + F.col("place")
+    return merged.select(position.alias("position"), *_CAPTURE.names[1:])
+
+
+def _read_captures(archives: pa.RecordBatch) -> Iterator[tuple]:
+    return (capture for file in archives["file"].to_pylist() for capture in _captures(file, records_of(file)))
+
+
+def _listed_captures(index: pa.RecordBatch) -> Iterator[tuple]:
+    for row in index.to_pylist():
+        yield _sort_key(row["url_key"], row["timestamp"], row["file"], row["offset"]), *row.values()
+
+
+def _sort_key(key: str, timestamp: str, file: str, offset: int) -> str:
+    return f"{key} {timestamp} {file}\0{offset:016x}"
+
+
 def _captures(file: str, records: Iterable[Record]) -> Iterator[tuple]:
     for offset, length, fields, payload in records:
         if (kind := fields.get("warc-type")) not in ("response", "revisit"):
@@ -123,8 +161,7 @@ def _captures(file: str, records: Iterable[Record]) -> Iterator[tuple]:
         timestamp = re.sub("[^0-9]", "", fields.get("warc-date", "")).ljust(_TIMESTAMP_DIGITS, "0")[:_TIMESTAMP_DIGITS]
         key, ids = url_key(url), (fields.get("warc-record-id"), fields.get("warc-refers-to"), page_id and int(page_id))
         measured = (len(payload), digest_of(payload)) if kind == "response" else (None, None)
-        sort_key = f"{key} {timestamp} {file}\0{offset:016x}"
-        yield sort_key, key, timestamp, url, kind, *ids, *measured, file, offset, length
+        yield _sort_key(key, timestamp, file, offset), key, timestamp, url, kind, *ids, *measured, file, offset, length
 
 
 def _split_points(runs: DataFrame, captures_per_range: int) -> list[str]:

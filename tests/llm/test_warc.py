@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from seatloom.llm import queries
 from seatloom.llm.loser_tree import merge_runs
 from seatloom.llm.warc import fetch_payloads, write_warc
-from seatloom.llm.warc_index import capture_histories, index_warc, resolve_revisits, url_key
+from seatloom.llm.warc_index import capture_histories, extend_index, index_warc, resolve_revisits, url_key
 from seatloom.session import small_frame
 from tests.llm.made_up import prose, with_clashing
 from tests.support import assert_rows, tuples
@@ -111,6 +111,23 @@ def test_the_merged_index_is_in_one_order_and_numbers_each_history(index):
     assert history == [(time, number, len(times)) for number, time in enumerate(times, 1)]
 
 
+def test_a_later_crawl_is_merged_in_without_opening_the_indexed_archives(spark, tmp_path, no_broadcast):
+    write_warc(frame(spark, PAGES[:150]), str(tmp_path / "first"))
+    first = index_warc(spark, str(tmp_path))
+    write_warc(frame(spark, PAGES[100:-1]), str(tmp_path / "second"))
+    expected = tuples(index_warc(spark, str(tmp_path)))
+    for file in tmp_path.glob("first/*.warc.gz"):
+        file.write_text("damaged for the test")
+    extended = extend_index(first.orderBy("record_id").selectExpr("*", "1 AS sort_key"), str(tmp_path), 9, 25)
+    assert len(expected) == len(PAGES) + 49
+    assert_rows(extended, expected)
+    assert_rows(extend_index(extended, str(tmp_path)), expected)
+
+
+def test_an_empty_index_is_extended_by_all_archives(archives, index):
+    assert_rows(extend_index(index.where("false"), str(archives)), tuples(index))
+
+
 def test_small_payloads_are_stored_each_time(spark, tmp_path, no_broadcast):
     write_warc(frame(spark, PAGES).drop("fetched_at"), str(tmp_path), min_revisit_bytes=16)
     assert_rows(resolve_revisits(index_warc(spark, str(tmp_path))).select(OUTCOME), by_hand(PAGES, 16))
