@@ -36,8 +36,12 @@ class ChangeLog(StreamTable):
         key = [field.name for field in rows.schema if field.metadata["key"]]
         return cls(spark, folder.uri, spec_of(name, rows), key)
 
+    def history(self) -> DataFrame:
+        """Every row that was published, with `_batch` and `_deleted`. A batch that was run again shows twice."""
+        return self.spark.read.schema(f"{self._logged.ddl}, _batch bigint").parquet(self._folder.uri)
+
     def read(self) -> DataFrame:
-        log = self.spark.read.schema(f"{self._logged.ddl}, _batch bigint").parquet(self._folder.uri)
+        log = self.history()
         rows = last_per_key(log.where(F.col("_batch") > _SEED_BATCH), self._key, ["_batch"])
         if self._is_seeded():
             rows = log.where(F.col("_batch") == _SEED_BATCH).join(rows, self._key, "left_anti").unionByName(rows)

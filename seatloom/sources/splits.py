@@ -5,6 +5,7 @@ its split begins. The readers built on this work out every split for each state
 over the few facts per split picks the right one.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 
@@ -20,13 +21,17 @@ SPLIT = ["path", "split"]
 BYTE_ORDER_MARK_BYTES = 3
 
 
-def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_pieces(spark: SparkSession, path: str | list[str], separator: str) -> DataFrame:
     """Each `piece` between separators, with the `path`, `file_size` and `modified` time of its file.
 
     `split` is the first byte of its split, and `split_size` the length of that. A task gets a split's pieces in order.
+    `path` is a file, a folder or a pattern, or else a list of files whose names are taken literally.
     """
-    pieces = spark.read.text(path, lineSep=separator)
-    require_distinct_ids(spark, path, pieces.inputFiles())
+    if isinstance(path, str):
+        pieces = spark.read.text(path, lineSep=separator)
+        require_distinct_ids(spark, path, pieces.inputFiles())
+    else:
+        pieces = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in path], lineSep=separator)
     return pieces.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_size",

@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.schema import RECORD_COLUMNS
+from seatloom.scratch import materialize, materialize_observing
+from seatloom.sources.digests import block_digests
 from seatloom.sources.file_names import file_id, plain_path, time_of_receipt
 from seatloom.sources.folders import WATCH_OPTIONS
 from seatloom.sources.xml_records import XmlRecords
 
+# An arriving file of up to one block is hashed and decoded by one task. The digests of larger ones depend on this size.
+BLOCK_BYTES = 16 << 20
+
 _NAMESPACE = "{urn:schemas-microsoft-com:office:spreadsheet}"
 _ROW, _CELL, _DATA = (_NAMESPACE + tag for tag in ("Row", "Cell", "Data"))
 _CELLS = pa.list_(pa.string())
@@ -43,27 +48,43 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     A row lists its cell texts, null for an empty cell. A run has `n_before` rows before it, and the `file_id`,
     `received_at`, `path` and `header` row of its file. A file that is not well-formed gives one run of null `rows`.
     """
-    runs = XmlRecords("Row", _rows_of, _CELLS).read(spark, path)
-    content = F.col("n_before"), F.col("first").alias("header"), F.col("records").alias("rows")
-    return runs.select(file_id(spark, path), time_of_receipt(), plain_path(), *content)
+    runs = _read_runs(spark, path)
+    return runs.select(file_id(spark, path), time_of_receipt(), plain_path(), "n_before", "header", "rows")
 
 
 def stream_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_workbooks` for the files that arrive anywhere below `folder`, each with a `digest` of its bytes.
+    """A row for each uncompressed file that arrives anywhere below `folder`. Pass its batches to `read_arrivals`.
 
-    The digest needs a whole file, so here each is one run and must fit the memory of a task.
+    A file of up to BLOCK_BYTES comes with its `digest` and `rows`. A larger one is only named, and not opened.
     """
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**WATCH_OPTIONS).load(folder)
     # Marked nondeterministic only so that the optimizer does not copy it into filters and parse twice.
     cell_texts = F.arrow_udf(_cell_texts, "array<array<string>>").asNondeterministic()
-    decoded = files.select(
+    named = (
         file_id(spark, folder, "_metadata.file_path"),
         time_of_receipt("_metadata.file_path", "modificationTime"),
+        F.col("_metadata.file_path").alias("uri"),
         "path",
-        F.sha2("content", 256).alias("digest"),
-        cell_texts("content").alias("rows"),
+        "length",
     )
-    return decoded.withColumns({"n_before": F.lit(0).cast("long"), "header": F.get("rows", 0)})
+    is_small = F.col("length") <= BLOCK_BYTES
+    decoded = F.sha2("content", 256).alias("digest"), cell_texts("content").alias("rows")
+    small, large = files.where(is_small).select(*named, *decoded), files.where(~is_small).select(*named)
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def read_arrivals(batch: DataFrame) -> DataFrame:
+    """`read_workbooks` for a batch of `stream_workbooks`, with the `digest` of its file on every run."""
+    is_large = F.isnull("digest")
+    # A batch is limited in bytes, so it holds a few thousand large files at most.
+    files, seen = materialize_observing(batch, large=F.collect_set(F.when(is_large, F.col("path"))))
+    runs = files.where(~is_large).withColumns({"n_before": F.lit(0).cast("long"), "header": F.get("rows", 0)})
+    if seen["large"]:
+        large = files.where(is_large).drop("digest", "rows")
+        large = materialize(large.join(block_digests(large, BLOCK_BYTES), "path"))
+        cut = _read_runs(batch.sparkSession, sorted(seen["large"])).drop("modified").withColumnRenamed("path", "uri")
+        runs = runs.unionByName(cut.join(F.broadcast(large), "uri"))
+    return runs.drop("uri", "length")
 
 
 def malformed_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -112,6 +133,11 @@ def positional_records(workbooks: DataFrame) -> DataFrame:
     return _booking_rows(workbooks).select("file_id", "row_no", F.size("cells").alias("n_cells"), *fields)
 
 
+def _read_runs(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    runs = XmlRecords("Row", _rows_of, _CELLS).read(spark, path)
+    return runs.withColumnsRenamed({"first": "header", "records": "rows"})
+
+
 def _booking_rows(workbooks: DataFrame, *keep: str) -> DataFrame:
     return workbook_rows(workbooks, *keep).where((F.col("row_no") > 1) & is_booking(F.col("cells")))
 

@@ -40,7 +40,7 @@ class XmlRecords:
     decode: Callable[[bytes], list | None]
     record_type: pa.DataType
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
         """Runs of consecutive `records`, with `n_before` and the file's `path`, `modified` time and `first` record.
 
         Every file gives at least one row. One that is not well-formed gives exactly one, whose `records` are null.

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from seatloom.operators.relational import first_per_key, lookup
+from seatloom.operators.relational import first_per_key, lookup, rows_with_keys
 from seatloom.schema import RECORD_FIELDS, STAGED_RECORDS, TableSpec, fields
 from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
-from seatloom.sources.workbooks import booking_records, is_booking, is_short
+from seatloom.sources.workbooks import booking_records, is_booking, is_short, read_arrivals
 from seatloom.streaming.base import StreamJob
 
 _COUNTS = ["n_short", "n_blank", "n_bookings"]
@@ -26,7 +26,8 @@ class WorkbookIntake(StreamJob):
 
     Takes the stream of `stream_workbooks`. Bookings are stored under the digest of their file's content. Which
     copy counts as the original is decided when reading, so an earlier copy that turns up late takes the
-    bookings over without anything being staged twice.
+    bookings over without anything being staged twice. A large file is hashed and decoded by many tasks, and a
+    batch shuffles only those entries of the ledger that may match its own files.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -58,18 +59,24 @@ class WorkbookIntake(StreamJob):
         return first_per_key(receipts, ["digest"], ["received_at", "file_id", "path"])
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        files = materialize(batch)
-        contents = files.groupBy("digest").agg(F.min("path").alias("path"))
-        unseen = contents.join(self._originals(), "digest", "left_anti")
+        runs = read_arrivals(batch)
+        receipts = materialize(_receipts_of(runs))
+        known = rows_with_keys(self._receipts.history().select("digest"), receipts.select("digest"))
+        contents = receipts.groupBy("digest").agg(F.min("path").alias("path"))
+        unseen = materialize(contents.join(known.distinct(), "digest", "left_anti").select("path"))
         # Records go first: a receipt is the promise that its file's records are stored.
-        self._records.publish(booking_records(files.join(unseen, "path", "left_semi"), "digest"), batch_id)
-
-        body = F.filter("rows", lambda _, index: index > 0)
-        n_short, n_bookings = F.size(F.filter(body, is_short)), F.size(F.filter(body, is_booking))
-        receipt = {
-            "defect": F.when(F.isnull("rows"), "malformed").when(F.size("rows") == 0, "no_rows"),
-            "n_short": n_short,
-            "n_blank": F.size(body) - n_short - n_bookings,
-            "n_bookings": n_bookings,
-        }
-        self._receipts.publish(files.withColumns(receipt), batch_id)
+        self._records.publish(booking_records(lookup(runs, unseen, ["path"], "left_semi"), "digest"), batch_id)
+        self._receipts.publish(receipts, batch_id)
+
+
+def _receipts_of(runs: DataFrame) -> DataFrame:
+    """One row of WORKBOOK_RECEIPTS per file, summed over its runs of rows."""
+    body = F.filter("rows", lambda _, index: F.col("n_before") + index > 0)
+    n_short, n_bookings = F.sum(F.size(F.filter(body, is_short))), F.sum(F.size(F.filter(body, is_booking)))
+    defect = F.when(F.bool_or(F.isnull("rows")), "malformed").when(F.sum(F.size("rows")) == 0, "no_rows")
+    return runs.groupBy("file_id", "received_at", "path", "digest").agg(
+        defect.alias("defect"),
+        n_short.alias("n_short"),
+        (F.sum(F.size(body)) - n_short - n_bookings).alias("n_blank"),
+        n_bookings.alias("n_bookings"),
+    )

@@ -22,6 +22,7 @@ from seatloom.schema import (
     fields,
 )
 from seatloom.session import small_frame
+from seatloom.sources import workbooks
 from seatloom.sources.change_logs import ChangeLog
 from seatloom.sources.datasets import load, stream
 from seatloom.sources.workbooks import HEADER_NAMES, stream_workbooks
@@ -100,6 +101,40 @@ def test_each_distinct_workbook_is_staged_once(spark, awkward_dir, warehouse):
     assert_rows(job.malformed_files().select("file_id"), [(key,) for key in status if status[key] == "malformed"])
 
 
+def test_large_workbooks_are_taken_in_without_being_read_whole(
+    spark, settings, warehouse, tmp_path, monkeypatch, failing_once
+):
+    # Made-up workbooks: sent again, altered near the end, cut off, without rows, and small.
+    rows = [[f"{row}.{cell}" if row % 7 else "" for cell in range(9 + row % 3)] for row in range(200)]
+    large, small = workbook([[HEADER_NAMES, *rows[:80]], rows[80:]]), workbook([[HEADER_NAMES, rows[1]]])
+    contents = [large, large, large.replace("199.1", "199.x"), large[:-20], f"<a>{' ' * 30_000}</a>", small]
+    files = [{"file_id": key, "received_at": START, "content": content} for key, content in enumerate(contents)]
+    monkeypatch.setattr(workbooks, "BLOCK_BYTES", 10_000)
+    (inbox := tmp_path / "in box+1").mkdir()
+    job = WorkbookIntake(warehouse)
+    with settings({"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.sources.binaryFile.maxLength": 10_000}):
+        for delivery in [1, 3, 5], [0, 2, 4], [], []:
+            for key in delivery:
+                (inbox / f"{key}@{START:%Y%m%dT%H%M%S.%f}.xml").write_text(contents[key])
+            with suppress(StreamingQueryException):
+                job.catch_up(stream_workbooks(spark, str(inbox)))
+    ledger = sorted(by_hand.ledger(files))
+    assert [status for _, status, *_ in ledger] == ["staged", "resent", "staged", "malformed", "no_rows", "staged"]
+    assert_rows(job.result(), ledger)
+    assert_rows(job.staged_records(), by_hand.staged_records([files[key] for key in (0, 2, 5)]))
+
+
+def test_the_name_of_a_large_workbook_is_no_pattern(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "BLOCK_BYTES", 100)
+    (inbox := tmp_path / "inbox").mkdir()
+    job, names = WorkbookIntake(warehouse), ["a1", "a[1]", "a*", "{a,b}%20"]
+    for name in names:
+        (inbox / f"{name}.xml").write_text(workbook([[HEADER_NAMES, [name] * 10]]))
+    job.catch_up(stream_workbooks(spark, str(inbox)))
+    assert_rows(job.result().drop("file_id"), [("staged", 0, 0, 1)] * len(names))
+    assert_rows(job.staged_records().select("firstname"), zip(names))
+
+
 @pytest.mark.parametrize("name", ["bookings.xml", "1.xml"])
 def test_files_of_one_name_in_several_folders_all_keep_their_bookings(spark, warehouse, tmp_path, name):
     job, days = WorkbookIntake(warehouse), ("mon", "tue", "wed")
