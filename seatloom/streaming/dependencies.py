@@ -8,23 +8,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seatloom.functions.columns import quoted
 from seatloom.operators.dependencies import Dependency
-from seatloom.operators.relational import require_columns
+from seatloom.operators.relational import join_keys, lookup, require_columns
 from seatloom.schema import TableSpec, fields
+from seatloom.scratch import materialize
 from seatloom.sources.warehouse import Warehouse
 from seatloom.streaming.base import StreamJob
-from seatloom.streaming.state import first_arrivals
 
 DEPENDENCY_CONFLICTS = TableSpec(
     "dependency_conflicts", fields(lhs="string", lhs_value="bigint", attribute="string", n_values="bigint")
 )
-_CLAIM = ["lhs", "lhs_value", "attribute"]
+DEPENDENCY_VERSIONS = TableSpec("dependency_versions", fields(lhs="string", lhs_value="bigint", rhs="array<string>"))
+_ID = ["lhs", "lhs_value"]
+_CLAIM = [*_ID, "attribute"]
 
 
 class DependencyMonitor(StreamJob):
     """Keeps one row per id column, id and attribute for which several values were seen, and their number.
 
     Each dependency must have a single whole-number column on its left; rows without that id are skipped.
-    Every distinct value is a row of its own in the state store, so an id may have any number of them.
+    Each batch logs its distinct right sides, the versions of an id, of which there may be any number. They stay on
+    disk, and only the ids that a batch brings a further version of are compared attribute by attribute.
     """
 
     def __init__(self, warehouse: Warehouse, dependencies: Sequence[Dependency]):
@@ -35,21 +38,31 @@ class DependencyMonitor(StreamJob):
                 raise ValueError(f"Expected one id column on the left, got {dependency.label!r}")
             known = self._attributes.setdefault(dependency.label, [])
             known.extend(name for name in dependency.rhs if name not in known)
+        self._versions = warehouse.change_log(DEPENDENCY_VERSIONS, DEPENDENCY_VERSIONS.columns)
         self._conflicts = warehouse.change_log(DEPENDENCY_CONFLICTS, _CLAIM)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        pairs = [(lhs, name) for lhs, rhs in self._attributes.items() for name in rhs]
-        require_columns(stream, (name for pair in pairs for name in pair))
-
-        def sighting(lhs: str, name: str) -> Column:
-            values = F.lit(lhs), F.col(quoted(lhs)).cast("bigint"), F.lit(name), F.col(quoted(name)).cast("string")
-            return F.struct(*(value.alias(alias) for value, alias in zip(values, [*_CLAIM, "value"])))
-
-        sightings = stream.select(F.inline(F.array(*(sighting(*pair) for pair in pairs))))
-        values = first_arrivals(sightings.where(F.isnotnull("lhs_value")), sightings.columns)
-        conflicts = values.groupBy(_CLAIM).agg(F.count("*").alias("n_values")).where("n_values > 1")
-        writer = conflicts.writeStream.outputMode("update").foreachBatch(self._conflicts.publish)
-        return {DEPENDENCY_CONFLICTS.name: writer}
+        require_columns(stream, (name for lhs, rhs in self._attributes.items() for name in (lhs, *rhs)))
+        return {DEPENDENCY_VERSIONS.name: stream.writeStream.foreachBatch(self._take)}
 
     def result(self) -> DataFrame:
         return self._conflicts.read()
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Values are counted as sets, so a batch that is run again after a failure changes nothing."""
+
+        def version(lhs: str, rhs: list[str]) -> Column:
+            values = F.array(*(F.col(quoted(name)).cast("string") for name in rhs))
+            parts = F.lit(lhs), F.col(quoted(lhs)).cast("bigint"), values
+            return F.struct(*(part.alias(name) for part, name in zip(parts, DEPENDENCY_VERSIONS.columns)))
+
+        versions = batch.select(F.inline(F.array(*(version(*sides) for sides in self._attributes.items()))))
+        self._versions.publish(versions.where(F.isnotnull("lhs_value")).distinct(), batch_id)
+
+        log = self._versions.history()
+        touched = join_keys(log.select(_ID), log.where(F.col("_batch") == batch_id).select("lhs_value"))
+        contested = materialize(touched.groupBy(_ID).count().where("count > 1").select(_ID), log.sparkSession)
+        names = F.create_map(*(F.lit(side) for sides in self._attributes.items() for side in sides))
+        values = lookup(log, contested, _ID, "left_semi").select(*_ID, F.posexplode("rhs")).distinct()
+        counts = values.groupBy(*_ID, "pos").agg(F.count("*").alias("n_values")).where("n_values > 1")
+        self._conflicts.publish(counts.withColumn("attribute", names[F.col("lhs")][F.col("pos")]), batch_id)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from seatloom.operators.wide_table import DECLARED_DEPENDENCIES
+from seatloom.operators.wide_table import DECLARED_DEPENDENCIES, FLIGHT_DEPENDENCY
 from seatloom.plans.sql import run_statements
 from seatloom.queries import streams, streams_sql
 from seatloom.schema import (
@@ -33,7 +33,7 @@ from seatloom.streaming.replay import replay_rows, replay_workbooks
 from seatloom.streaming.workbooks import WorkbookIntake
 from tests import by_hand
 from tests.made_up import START, workbook, write_table
-from tests.support import assert_matches_sql, assert_rows, records, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, records, tuples
 
 # Per job: its stream, the tables that it also takes, and the statement of its result.
 JOBS = {
@@ -192,3 +192,11 @@ def test_a_hot_key_is_thinned_before_it_reaches_the_state_store(spark, warehouse
     assert seated.numRowsTotal == 1 and seen.numRowsTotal == 2_000
     assert seen.customMetrics["numDroppedDuplicateRows"] == 0
     assert SeatAllocator(warehouse).result().where("take_economy + take_business + take_first = 0").count() == 1_700
+
+
+def test_the_monitor_keeps_one_row_per_version_of_an_id(spark, warehouse):
+    seats = [{"seat_id": no, "flight_id": 7, "origin": "AAA", "destination": "BBB" if no else None} for no in range(9)]
+    job = DependencyMonitor(warehouse, [FLIGHT_DEPENDENCY])
+    assert_rows(replay_rows(job, frame(spark, SEAT_EXPORT, seats), 1), [("flight_id", 7, "destination", 2)])
+    kept = spark.read.parquet(f"{warehouse.root}/dependency_versions")
+    assert kept.count() == 2
