@@ -18,7 +18,7 @@ from seatloom.cabins import STANDARD_LAYOUT, Layout
 from seatloom.functions.columns import add_up, all_present
 from seatloom.operators.relational import union_all
 from seatloom.schema import BOOKED_FLIGHT
-from seatloom.scratch import materialize
+from seatloom.scratch import materialize, scratch_path
 
 # Every fifth booking id is held out.
 HOLD_OUT_EVERY = 5
@@ -173,7 +173,10 @@ def _fit_classifier(examples: DataFrame, traits: list[str], n_labels: int) -> tu
         FeatureHasher(inputCols=traits, outputCol="features", numFeatures=2_048),
         LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(union_all([cells.where("NOT held_out"), prior]))
+    # A fresh model's training summary holds the session, which cannot always be sent to tasks. A stored one has none.
+    path = scratch_path(examples.sparkSession, "model")
+    Pipeline(stages=stages).fit(union_all([cells.where("NOT held_out"), prior])).save(path)
+    model = PipelineModel.load(path)
     return model, _score(model, cells)
 
 

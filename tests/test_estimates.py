@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seatloom.operators import models
 from seatloom.queries import dependencies, reports, travellers
 from seatloom.schema import CHECKINS, PASSENGERS, SEAT_EXPORT
+from seatloom.scratch import materialize_observing
 from seatloom.sources.datasets import load
 from tests.made_up import CLASSES
 from tests.support import booking, frame, records, tuples
@@ -118,3 +119,11 @@ def test_models_cope_without_anything_to_learn_from(spark):
     assert tuples(models.predict_checkin(bookings, checkins).rows) == [(5, True, True, pytest.approx(0.5))]
     assert tuples(models.impute_class(bookings).rows.select("role", "predicted_class")) == [("test", "economy")]
     assert tuples(models.forecast_demand(bookings).rows.select("held_out", "forecast")) == [(True, 1.0)]
+
+
+def test_checkin_model_works_in_a_session_that_has_observed_a_write(spark):
+    bookings, _ = materialize_observing(frame(spark, PASSENGERS, map(booking, range(1, 11))), n=F.count("*"))
+    checkins = frame(spark, CHECKINS, [{"passenger_id": no, "check_in": no % 2 == 0} for no in range(1, 11)])
+    predictions = models.predict_checkin(bookings, checkins)
+    assert predictions.quality == {"n_held_out": 2, "area_under_roc": 0.5}
+    assert [row.probability for row in predictions.rows.collect()] == pytest.approx([0.5] * 10, abs=0.01)
