@@ -14,29 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.llm.batches import byte_lengths, lists_of, positions_within, ranges_from, runs_of, text_slices
-from seatloom.llm.bit_contexts import (
-    CONTEXTS,
-    N_PAIRS,
-    ByteCode,
-    byte_pairs,
-    byte_stream,
-    context_keys,
-    histories,
-    key_of,
-)
-from seatloom.llm.context_counts import ENTRY_BYTES, ContextTable, count_contexts, held_out_predictions
-from seatloom.llm.documents import or_empty
+from seatloom.llm.batches import byte_lengths, lists_of, ranges_from, runs_of, text_slices
+from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, byte_stream, context_keys, key_of
+from seatloom.llm.context_counts import ENTRY_BYTES, ContextTable, count_contexts
 from seatloom.llm.mixer import Mixer, pack_decisions
+from seatloom.llm.mixer_fit import fit_mixer
 from seatloom.llm.repeats import REPEAT_BYTES, find_repeats, in_pieces
 from seatloom.operators.relational import spread
 from seatloom.scratch import materialize
 
 # The broadcast contexts take at most 2 ** TABLE_BITS bytes. No score depends on it.
 TABLE_BITS = 26
-# The mixer's starting weights are fitted to at most this many bytes, drawn evenly from all training texts in runs.
-MAX_FIT_BYTES = 1 << 16
-_FIT_RUN_BYTES = 16
 # At most about so many bytes and texts are mixed side by side. With more texts, a step outgrows the processor's cache.
 _MIXED_BYTES = 1 << 20
 _MIXED_TEXTS = 48
@@ -120,19 +108,17 @@ class _Scorer:
         return pack_decisions(predictions, outcomes), lengths.astype(np.int8)
 
 
-def train_context_mixing(
-    documents: DataFrame, table_bits: int = TABLE_BITS, max_fit_bytes: int = MAX_FIT_BYTES
-) -> ContextMixingModel:
+def train_context_mixing(documents: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixingModel:
     """Learn from every whole text of `documents`. Without any, every byte is equally likely.
 
     The most frequent contexts are broadcast, in at most 2 ** `table_bits` bytes. The others stay in a Spark table, as
-    do all that were seen only once. The mixer is a logistic classifier of 41 numbers, fitted to `max_fit_bytes`.
+    do all that were seen only once. The mixer is a logistic classifier of 41 numbers, fitted to every byte.
     """
     spark, texts = documents.sparkSession, spread(documents.select("text"))
     pair_counts = dict(texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").sum("n").collect())
     code = ByteCode.from_counts(np.array([pair_counts.get(pair, 0) for pair in range(N_PAIRS)]))
     contexts = materialize(count_contexts(texts, code, sum(pair_counts.values())))
-    mixer = _fit_mixer(_sample_bytes(documents, sum(pair_counts.values()), max_fit_bytes), contexts, code)
+    mixer = fit_mixer(contexts, code)
 
     # Contexts are graded by their uses, and whole grades are broadcast from the top.
     size = F.octet_length("predictions") + ENTRY_BYTES
@@ -152,36 +138,3 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (piece for batch in batches for piece in text_slices(batch["text"], _MIXED_BYTES)):
         counts += np.bincount(byte_pairs(byte_stream(piece)[0]), minlength=N_PAIRS)
     yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
-def _sample_bytes(documents: DataFrame, n_bytes: int, n_wanted: int) -> pa.Table:
-    """The `contexts` and the `pair` of about `n_wanted` of the `n_bytes` bytes, with the `count` of equal ones."""
-    stride = _FIT_RUN_BYTES * max(-(-n_bytes // n_wanted), 1)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            phases = batch["phase"].to_numpy()
-            for stream, lengths in map(byte_stream, text_slices(batch["text"])):
-                own, phases = np.split(phases, [len(lengths)])
-                places = np.flatnonzero((positions_within(lengths) + own.repeat(lengths)) % stride < _FIT_RUN_BYTES)
-                keys = np.column_stack(context_keys(histories(stream)[places]))
-                contexts = lists_of(keys.ravel(), np.full(len(keys), len(CONTEXTS)))
-                yield pa.record_batch({"contexts": contexts, "pair": byte_pairs(stream, places)})
-
-    phase = F.pmod(F.xxhash64("doc_id", "text"), F.lit(stride))
-    drawn = documents.where((phase < _FIT_RUN_BYTES) | (phase + F.octet_length(or_empty("text")) >= stride))
-    drawn = drawn.select("text", phase.alias("phase")).mapInArrow(draw, "contexts array<long>, pair long")
-    return drawn.groupBy(drawn.columns).count().orderBy(F.xxhash64(*drawn.columns)).limit(n_wanted).toArrow()
-
-
-def _fit_mixer(sample: pa.Table, contexts: DataFrame, code: ByteCode) -> Mixer:
-    """Each decision is predicted without its own count, or the mixer would learn to trust rare contexts blindly."""
-    if not sample.num_rows:
-        return Mixer()
-    keys = sample["contexts"].combine_chunks().flatten()
-    wanted = F.broadcast(contexts.sparkSession.createDataFrame(pa.table({"context": keys.unique()})))
-    counts = contexts.join(wanted, "context", "left_semi").select("context", F.inline("following")).toArrow()
-    keys, pairs = keys.to_numpy().reshape(-1, len(CONTEXTS)).T, sample["pair"].to_numpy()
-    lengths, _, outcomes = code.decisions(pairs)
-    predictions = held_out_predictions(counts, code, keys, pairs)
-    return Mixer.fitted(predictions, outcomes, np.repeat(sample["count"].to_numpy(), lengths))

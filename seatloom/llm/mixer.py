@@ -5,7 +5,7 @@ with which they are added. An adaptive map over the sum then refines it. Weights
 and go on learning by gradient descent while a text is read. Every decision is charged before it is learnt from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -28,6 +28,9 @@ FIT_PRIOR = 20
 _INPUT_SHIFTS = np.array([24, 16, 8, 0], np.int32)[:, None, None]
 _GATE_BITS = np.array([0, 1 << 16, 1 << 24, 1 << 24 | 1 << 16], np.int32)[:, None, None]
 
+# Sums over some decisions, given as rows of predictions, outcomes, and how many times each counts.
+type Sums = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def predictions_from(counts: np.ndarray) -> np.ndarray:
     """The prediction of each slot, from rows of its counts of zeros and ones."""
@@ -41,6 +44,11 @@ def pack_decisions(predictions: Sequence[np.ndarray], outcomes: np.ndarray) -> n
     return np.column_stack([predictions[0] & -2 | outcomes.astype(np.int8), *predictions[1:]]).view("<i4").ravel()
 
 
+def unpack_decisions(decisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of predictions and the outcomes of `pack_decisions`."""
+    return decisions.astype("<i4").view(np.int8).reshape(-1, N_INPUTS).T, decisions & 1
+
+
 @dataclass(frozen=True)
 class Mixer:
     """The `weights` of each gate and the map's `corrections` at the start of a text, and how they learn in it."""
@@ -57,26 +65,40 @@ class Mixer:
     @classmethod
     def fitted(cls, predictions: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> Self:
         """The mixer that starts from the best weights, and then the best map, for decisions that count `times` each."""
-        mixer, inputs, gates = cls(), LOG_ODDS_UNIT * (predictions >> 1), _gates(predictions)
+        return cls.fitted_by(lambda sums: sums(predictions, outcomes, times))
 
-        def slope_and_curve(log_odds: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
-            chance = 1 / (1 + np.exp(-log_odds))
-            return times[chosen] * (outcomes[chosen] - chance), times[chosen] * chance * (1 - chance)
-
-        for gate, weights in enumerate(mixer.weights):
-            own = inputs[:, (chosen := np.flatnonzero(gates == gate))]
-            for _ in range(FIT_STEPS):
-                slope, curve = slope_and_curve(weights @ own, chosen)
-                pull = own @ slope - FIT_PRIOR * (weights - 1 / N_INPUTS)
-                change = np.linalg.solve(own * curve @ own.T + FIT_PRIOR * np.eye(N_INPUTS), pull)
+    @classmethod
+    def fitted_by(cls, total: Callable[[Sums], np.ndarray]) -> Self:
+        """`fitted` for decisions that lie elsewhere. Once per step, `total` adds up some sums over all of them."""
+        mixer = cls()
+        for _ in range(FIT_STEPS):
+            for weights, sums in zip(mixer.weights, total(mixer._weight_sums).reshape(N_GATES, -1, N_INPUTS)):
+                pull = sums[0] - FIT_PRIOR * (weights - 1 / N_INPUTS)
+                change = np.linalg.solve(sums[1:] + FIT_PRIOR * np.eye(N_INPUTS), pull)
                 weights += change / max(np.abs(change).max() / mixer.max_change, 1)
-        mixed = (mixer.weights[gates].T * inputs).sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-        cells, corrections = (mixed + MAX_LOG_ODDS + 0.5).astype(np.int64), mixer.corrections
+        corrections = mixer.corrections
         for _ in range(FIT_STEPS):
-            slope, curve = (np.bincount(cells, own, N_MAP_CELLS) for own in slope_and_curve(mixed + corrections[cells]))
+            slope, curve = total(mixer._map_sums).reshape(2, N_MAP_CELLS)
             corrections += mixer._limited((slope - FIT_PRIOR * corrections) / (curve + FIT_PRIOR))
         return mixer
 
+    def _weight_sums(self, predictions: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """For each gate, the slope of the likelihood by its weights, and below that the rows of the curvature."""
+        inputs, gates, sums = LOG_ODDS_UNIT * (predictions >> 1), _gates(predictions), []
+        for gate, weights in enumerate(self.weights):
+            own = inputs[:, (chosen := np.flatnonzero(gates == gate))]
+            slope, curve = _slope_and_curve(weights @ own, outcomes[chosen], times[chosen])
+            sums.append(np.vstack([own @ slope, own * curve @ own.T]))
+        return np.stack(sums)
+
+    def _map_sums(self, predictions: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The slope and the curvature of the likelihood by each cell of the map."""
+        mixed = (self.weights[_gates(predictions)].T * (LOG_ODDS_UNIT * (predictions >> 1))).sum(axis=0)
+        mixed = mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        cells = (mixed + MAX_LOG_ODDS + 0.5).astype(np.int64)
+        both = _slope_and_curve(mixed + self.corrections[cells], outcomes, times)
+        return np.stack([np.bincount(cells, own, N_MAP_CELLS) for own in both])
+
     def code_lengths(self, decisions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits that each lane costs. Lanes are consecutive runs of `lengths` packed decisions and learn separately.
 
@@ -128,5 +150,10 @@ def _unpacked(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return inputs.astype(np.float32).swapaxes(0, 1), chosen.astype(np.float32), against.astype(np.float32)
 
 
+def _slope_and_curve(log_odds: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    chance = 1 / (1 + np.exp(-log_odds))
+    return times * (outcomes - chance), times * chance * (1 - chance)
+
+
 def _gates(predictions: np.ndarray) -> np.ndarray:
     return 2 * (predictions[-1] & 1) + (predictions[-2] & 1)

@@ -25,6 +25,7 @@ from seatloom.llm.bit_contexts import (
     histories,
     key_of,
 )
+from seatloom.llm.context_counts import held_out_predictions
 from seatloom.llm.context_mixing import train_context_mixing
 from seatloom.llm.lm_scoring import score_language
 from seatloom.llm.repeats import distinct, find_repeats
@@ -196,6 +197,20 @@ def test_scores_are_those_of_exact_counts_however_few_contexts_are_broadcast(spa
     assert [row.bits_per_byte for row in scored] == pytest.approx([expected[row.doc_id] for row in scored], rel=1e-6)
 
 
+def test_the_mixer_is_fitted_to_every_byte_of_a_larger_corpus(spark, no_broadcast):
+    rows = CORPUS + ODD_DOCUMENTS
+    model = train_context_mixing(documents(spark, rows))
+    stream, _ = byte_stream(pa.array([text or "" for _, text in rows]))
+    keys, pairs = context_keys(histories(stream)), byte_pairs(stream)
+    uses = {"context": np.hstack(keys), "pair": np.tile(pairs, len(keys)), "n": np.ones(len(keys) * len(pairs))}
+    predictions = held_out_predictions(pa.table(uses), model.code, keys, pairs)
+    _, _, outcomes = model.code.decisions(pairs)
+    expected = mixer.Mixer.fitted(predictions, outcomes, np.ones(len(outcomes)))
+    assert len(pairs) > 1 << 16
+    assert model.mixer.weights == pytest.approx(expected.weights, abs=1e-8)
+    assert model.mixer.corrections == pytest.approx(expected.corrections, abs=1e-8)
+
+
 def test_the_chances_of_all_short_texts_add_up_to_nearly_one(spark):
     letters = "abc"
     model = train_context_mixing(documents(spark, [(1, letter) for letter in letters * 2000]), table_bits=16)
