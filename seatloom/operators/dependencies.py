@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, AtomicType, MapType, StructField
 from seatloom.functions.columns import quoted
 from seatloom.operators.relational import require_columns, spread
 from seatloom.session import small_frame
+from seatloom.task_sizes import small_tasks
 
 
 @dataclass(frozen=True)
@@ -116,6 +117,7 @@ def stack_projections(
 
     A projection maps output names to lists of columns. Each list is packed into one text, and two such texts
     are equal exactly if all their values are. Without `null_is_value`, a null makes the whole text null.
+    Run what is built on the result in `small_tasks`.
     """
     named = dict.fromkeys(name for parts in projections for columns in parts.values() for name in columns)
     require_columns(rows, named)
@@ -173,8 +175,10 @@ def examine(rows: DataFrame, dependencies: Sequence[Dependency]) -> list[Finding
         F.count_if(bad),
         F.sum(F.when(bad, F.col("n")).otherwise(0)),
     )
+    with small_tasks(rows):
+        summaries = summary.collect()
     findings = [Finding(item, item.rhs) for item in dependencies]
-    for no, varies, *counts in summary.collect():
+    for no, varies, *counts in summaries:
         determined = tuple(name for name, varied in zip(dependencies[no].rhs, varies) if not varied)
         findings[no] = Finding(dependencies[no], determined, *counts)
     return findings
