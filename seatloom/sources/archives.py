@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.scratch import scratch_path
+from seatloom.session import with_settings
 from seatloom.sources.file_names import compose_name
 from seatloom.sources.folders import Folder
-from seatloom.sources.task_files import whole_file
+from seatloom.sources.task_files import SMALL_BATCHES, whole_file
 
 _OTHER_ENCODING = r"""\A(<\?xml\s[^>]*?encoding\s*=\s*["'])(?!(?i:utf-8)["'])[A-Za-z][\w.-]*"""
 
@@ -51,14 +52,15 @@ def _write_files(files: DataFrame, folder: str | None) -> str:
     folder = folder or scratch_path(files.sparkSession, "files")
     target = Folder(files.sparkSession, folder)
     target.create()
-    written = files.toDF("name", "text").mapInArrow(partial(_write_batches, target.uri), "n_files bigint")
+    files = with_settings(files.toDF("name", "text"), SMALL_BATCHES)
+    written = files.mapInArrow(partial(_write_batches, target.uri), "n_files bigint")
     written.write.format("noop").mode("append").save()
     return folder
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for name, text in zip(batch["name"].to_pylist(), batch["text"]):
             with whole_file(f"{uri}/{name}") as stream:
-                stream.write(text.encode())
+                stream.write(text.as_buffer())
         yield pa.record_batch({"n_files": [batch.num_rows]})
