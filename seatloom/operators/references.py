@@ -2,8 +2,8 @@
 
 The search goes level by level, after De Marchi, Lopes and Petit, "Unary and n-ary inclusion dependency discovery in
 relational databases" (2009): a pairing of n columns is tested only if all pairings of n - 1 within it passed. The
-pairings of a level are tested together. Value combinations are counted per table before the shuffle, and then each
-meets the column lists that hold it, so a frequent value makes no task larger. The result is exact.
+pairings of a level that have the same types are tested together. Value combinations are counted before their one
+shuffle, so a frequent value makes no task larger. The result is exact.
 """
 
 from collections import defaultdict
@@ -11,16 +11,18 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import batched, combinations, permutations, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.operators.dependencies import stack_projections
+from seatloom.functions.columns import all_present, quoted
 from seatloom.operators.relational import union_all
-from seatloom.session import small_frame
+from seatloom.session import map_concurrently, small_frame
+from seatloom.task_sizes import small_tasks
 
 # Pairings tested in one pass over the tables; the rest of a level wait for the next pass.
 PAIRINGS_PER_PASS = 256
 
+_PLAIN_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "date", "timestamp_ntz", "string"}
 _REPORT = """
     child_table string, child_columns string, parent_table string, parent_columns string,
     n_checked bigint, n_orphan_rows bigint, n_repeated_keys bigint, is_maximal boolean
@@ -90,30 +92,63 @@ def _grown(passing: Collection[Pairing]) -> list[Pairing]:
 
 def _count(tables: Mapping[str, DataFrame], pairings: Sequence[Pairing]) -> dict[Pairing, tuple[int, int, int]]:
     """The rows checked, the orphan rows and the repeated parent keys of each pairing."""
+    by_types, types = defaultdict(list), {table: rows.dtypes for table, rows in tables.items()}
+    for pairing in pairings:
+        by_types[tuple(types[pairing.child][at][1] for at, _ in pairing.pairs)].append(pairing)
+    spark = next(iter(tables.values())).sparkSession
+    with small_tasks(*tables.values()):
+        counted = map_concurrently(spark, lambda alike: _count_alike(tables, alike), by_types.values())
+    return {pairing: counts for found in counted for pairing, counts in found.items()}
+
+
+def _count_alike(tables: Mapping[str, DataFrame], pairings: Sequence[Pairing]) -> dict[Pairing, tuple[int, int, int]]:
+    """`_count` for pairings whose columns have the same types."""
     sides = sorted({side for pairing in pairings for side in pairing.sides()})
+    met = _overlaps(tables, sides).collect()
+    found = defaultdict(lambda: (0, 0), {(sides[no], sides[other]): counts for no, other, *counts in met})
+
+    def counts(child: _Side, parent: _Side) -> tuple[int, int, int]:
+        n_checked = found[child, child][0]
+        return n_checked, n_checked - found[child, parent][0], found[parent, parent][1]
+
+    return {pairing: counts(*pairing.sides()) for pairing in pairings}
+
+
+def _overlaps(tables: Mapping[str, DataFrame], sides: Sequence[_Side]) -> DataFrame:
+    """For side `no` and each `other` side: the rows of the first with a value of both, and such values that repeat."""
 
     def values(table: str) -> DataFrame:
-        rows, own = tables[table], [side for side in sides if side[0] == table]
-        projections = [{"value": [rows.columns[at] for at in positions]} for _, positions in own]
-        stacked = stack_projections(rows, projections, null_is_value=False).where(F.isnotnull("value"))
-        return stacked.withColumn("no", F.col("no") + sides.index(own[0]))
-
-    # A value's list has at most one entry per side, however many rows hold it.
-    met = (
-        union_all(map(values, dict(sides)))
-        .groupBy("no", "value")
-        .agg(F.count("*").alias("n"))
-        .groupBy("value")
-        .agg(F.collect_list(F.struct("no", "n")).alias("holders"))
+        columns = [_comparable(*column) for column in tables[table].dtypes]
+        own = (
+            f"struct({no} AS no, {', '.join(f'{columns[at]} AS v{place}' for place, at in enumerate(positions))})"
+            for no, (name, positions) in enumerate(sides)
+            if name == table
+        )
+        return tables[table].selectExpr(f"inline(array({', '.join(own)}))")
+
+    def each(template: str) -> list[Column]:
+        return [F.expr(template.format(no)) for no in range(len(sides))]
+
+    stacked = union_all(map(values, dict(sides)))
+    value = stacked.columns[1:]
+    # Values that the same sides hold are summed first, so that sides are paired per pattern and not per value.
+    return (
+        stacked.where(all_present(value))
+        .groupBy(value)
+        .agg(*each("count_if(no = {0}) AS n{0}"))
+        .groupBy(each("n{0} > 0 AS held{0}"))
+        .agg(F.array(each("struct({0} AS no, sum(n{0}) AS n, count_if(n{0} > 1) AS n_repeated)")).alias("sides"))
+        .selectExpr("filter(sides, side -> side.n > 0) AS holders")
         .select(F.col("holders.no").alias("others"), F.inline("holders"))
-        .select("no", "n", F.explode("others").alias("other"))
+        .select("no", "n", "n_repeated", F.explode("others").alias("other"))
         .groupBy("no", "other")
-        .agg(F.sum("n"), F.count_if(F.col("n") > 1))
+        .agg(F.sum("n"), F.sum("n_repeated"))
     )
-    found = defaultdict(lambda: (0, 0), {(sides[no], sides[other]): counts for no, other, *counts in met.collect()})
 
-    def counts(child: _Side, parent: _Side) -> tuple[int, int, int]:
-        n_checked = found[child, child][0]
-        return n_checked, n_checked - found[child, parent][0], found[parent, parent][1]
 
-    return {pairing: counts(*pairing.sides()) for pairing in pairings}
+def _comparable(name: str, sql_type: str) -> str:
+    """SQL for a column's values in a form that groups exactly: as they are where possible, otherwise as text."""
+    column = quoted(name)
+    if sql_type in _PLAIN_TYPES:
+        return column
+    return f"IF({column} IS NULL, NULL, to_json(array({column})))" if "<" in sql_type else f"string({column})"

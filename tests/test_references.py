@@ -10,7 +10,7 @@ from seatloom.queries import audits
 from seatloom.schema import CHECKINS, FLIGHTS, PASSENGERS, PLACE, RESERVATIONS, SEATS, TableSpec, fields
 from seatloom.session import small_frame
 from tests import by_hand
-from tests.support import assert_rows, frame, records
+from tests.support import assert_rows, frame, records, shuffled_rows
 
 
 def references_by_hand(tables: dict[TableSpec, list[dict]], tolerance_percent: int = 5):
@@ -71,3 +71,10 @@ def test_rows_that_are_unique_on_a_shared_stem_are_left_out_of_its_keys_tests(sp
     keys = discovery.candidate_keys(small_frame(spark, rows, "a int, b int, c int, d int, e int").coalesce(1))
     assert sorted(keys) == sorted(tuple("abcde"[at] for at in key) for key in by_hand.candidate_keys(rows, 5))
     assert len(keys) == 3 and sum(n_stacked) < 50
+
+
+def test_a_value_is_shuffled_once_per_table_however_many_columns_hold_it(spark):
+    rows = spark.range(1000, numPartitions=2).selectExpr("id AS a", "id AS b", "id AS c")
+    tables = {"child": rows, "parent": rows}
+    overlaps = references._overlaps(tables, [(name, (at,)) for name in tables for at in range(3)])
+    assert 2000 <= sum(shuffled_rows(overlaps)) < 2100
