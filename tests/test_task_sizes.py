@@ -17,6 +17,7 @@ DECLARED = [Dependency.of("a -> b"), Dependency.of("b -> c")]
 STEPS = {
     "both_reports": lambda rows: dependencies.validate_with_normal_forms(rows, ["a"], DECLARED),
     "validate": lambda rows: dependencies.validate(rows, DECLARED),
+    "transitive": lambda rows: dependencies.transitive_dependencies(rows, ["a"], DECLARED),
 }
 
 
