@@ -18,6 +18,7 @@ STEPS = {
     "both_reports": lambda rows: dependencies.validate_with_normal_forms(rows, ["a"], DECLARED),
     "validate": lambda rows: dependencies.validate(rows, DECLARED),
     "transitive": lambda rows: dependencies.transitive_dependencies(rows, ["a"], DECLARED),
+    "bcnf": lambda rows: dependencies.bcnf_violations(rows, DECLARED),
 }
 
 
