@@ -19,6 +19,7 @@ STEPS = {
     "validate": lambda rows: dependencies.validate(rows, DECLARED),
     "transitive": lambda rows: dependencies.transitive_dependencies(rows, ["a"], DECLARED),
     "bcnf": lambda rows: dependencies.bcnf_violations(rows, DECLARED),
+    "keys": lambda rows: dependencies.verify_implied_keys(rows, DECLARED),
 }
 
 
