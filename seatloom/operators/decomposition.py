@@ -14,6 +14,7 @@ from seatloom.operators.discovery import minimal_dependencies
 from seatloom.operators.relational import lookup, lookup_null_safe, require_columns, union_all
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
+from seatloom.task_sizes import small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -179,7 +180,8 @@ def check_splits(relation: DataFrame, proposals: Mapping[str, Dependency]) -> Da
         .groupBy("proposal")
         .agg(F.sum("n_left"), F.sum("n_right"), F.sum(n_pairs), F.sum("n"))
     )
-    counted = {number: counts for number, *counts in sizes.collect()}
+    with small_tasks(relation):
+        counted = {number: counts for number, *counts in sizes.collect()}
 
     def report(number: int, name: str) -> tuple:
         n_left, n_right, n_joined, n_rows = map(int, counted.get(number, (0, 0, 0, 0)))

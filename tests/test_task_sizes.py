@@ -20,6 +20,7 @@ STEPS = {
     "transitive": lambda rows: dependencies.transitive_dependencies(rows, ["a"], DECLARED),
     "bcnf": lambda rows: dependencies.bcnf_violations(rows, DECLARED),
     "keys": lambda rows: dependencies.verify_implied_keys(rows, DECLARED),
+    "splits": lambda rows: decomposition.check_splits(rows, {"b": DECLARED[1]}),
     "forms": lambda rows: dependencies.normal_forms(rows, ["a"], DECLARED),
 }
 
