@@ -22,6 +22,7 @@ STEPS = {
     "keys": lambda rows: dependencies.verify_implied_keys(rows, DECLARED),
     "splits": lambda rows: decomposition.check_splits(rows, {"b": DECLARED[1]}),
     "forms": lambda rows: dependencies.normal_forms(rows, ["a"], DECLARED),
+    "discover": lambda rows: discovery.minimal_dependencies(rows, 1),
 }
 
 
