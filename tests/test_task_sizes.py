@@ -23,6 +23,7 @@ STEPS = {
     "splits": lambda rows: decomposition.check_splits(rows, {"b": DECLARED[1]}),
     "forms": lambda rows: dependencies.normal_forms(rows, ["a"], DECLARED),
     "discover": lambda rows: discovery.minimal_dependencies(rows, 1),
+    "review": lambda rows: synthesis.review_designs(rows, DECLARED, {"whole": [["a", "b", "c"]]}),
 }
 
 
