@@ -76,6 +76,18 @@ def minimal_dependencies(rows: DataFrame, max_lhs: int | None = None) -> list[De
         return _search(rows, propose, claims_are_keys=False)
 
 
+def unrefuted(rows: DataFrame, claims: Iterable[Dependency]) -> list[Dependency]:
+    """`claims` without the right columns that neighbouring rows contradict. What is left still has to be tested."""
+    with small_tasks(rows):
+        agreements = [set(_names(rows, agreed)) for agreed in _neighbour_agreements(rows)]
+
+    def narrowed(claim: Dependency) -> Dependency:
+        standing = set(claim.rhs).intersection(*(agreed for agreed in agreements if agreed.issuperset(claim.lhs)))
+        return Dependency(claim.lhs, tuple(name for name in claim.rhs if name in standing))
+
+    return [narrowed(claim) for claim in claims]
+
+
 def near_dependencies(relation: DataFrame, tolerance_percent: int = 1) -> DataFrame:
     """For every ordered pair of columns, the fewest rows to remove so that `lhs` determines `attribute`.
 

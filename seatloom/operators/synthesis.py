@@ -22,6 +22,7 @@ from seatloom.operators.dependencies import (
     minimal_key,
     stack_dependencies,
 )
+from seatloom.operators.discovery import unrefuted
 from seatloom.operators.relational import lookup_null_safe, match_all, require_columns
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
@@ -34,9 +35,12 @@ _REVIEW = "design string, lhs string, attribute string, status string, n_bad_gro
 
 
 def confirmed_cover(rows: DataFrame, left_sides: Iterable[Sequence[str]]) -> list[Dependency]:
-    """A `minimal_cover` of all that `left_sides` determine in `rows`. One scan tests them against every column."""
+    """A `minimal_cover` of all that `left_sides` determine in `rows`.
+
+    One scan rules out the columns that neighbouring rows contradict, so that the exact test shuffles only the others.
+    """
     claims = [Dependency(tuple(lhs), tuple(name for name in rows.columns if name not in lhs)) for lhs in left_sides]
-    findings = examine(rows, claims)
+    findings = examine(rows, unrefuted(rows, claims))
     return minimal_cover([Dependency(found.dependency.lhs, found.determined) for found in findings])
 
 

@@ -187,3 +187,8 @@ def test_a_single_witness_per_claim_still_gives_the_exact_dependencies(spark, mo
     monkeypatch.setattr(discovery, "MAX_INITIAL_AGREEMENTS", 0)
     found = {(item.lhs, name) for item in discovery.minimal_dependencies(table(spark, rows)) for name in item.rhs}
     assert found == {(spelled(lhs), NAMES[rhs]) for lhs, rhs in by_hand.dependencies(rows, 5, 5)}
+
+
+def test_columns_that_neighbours_contradict_are_left_out_of_the_exact_test(spark):
+    rows = table(spark, [("1", None, "x"), ("1", None, "y"), ("2", "", "y")]).coalesce(1)
+    assert discovery.unrefuted(rows, [Dependency.of("a -> b, c")]) == [Dependency.of("a -> b")]
