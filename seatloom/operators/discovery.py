@@ -14,10 +14,12 @@ Sets of columns are bit masks here. Only those, never rows, leave the executors.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain, count, permutations
+from functools import partial
+from itertools import batched, chain, combinations, count, permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ from seatloom.operators.dependencies import (
     stack_dependencies,
     stack_projections,
 )
-from seatloom.operators.relational import lookup, spread
+from seatloom.operators.relational import HotKeys, lookup, spread
 from seatloom.scratch import materialize, materialize_observing
-from seatloom.session import small_frame
+from seatloom.session import map_concurrently, small_frame
 from seatloom.task_sizes import small_tasks
 
 # Claims tested in one pass over the table; the rest wait for the next pass.
@@ -45,6 +47,9 @@ MIN_KEYS_PER_STEM = 2
 MAX_STRIPPED_SHARE = 0.75
 # Arrow batches whose rows are compared with each other.
 BATCHES_PER_BLOCK = 10
+# The value combinations of two columns are summed in one shard for so many rows of the table.
+ROWS_PER_SHARD = 500_000
+_SHARD_PRIME = 1_000_003
 
 
 def candidate_keys(relation: DataFrame) -> list[tuple[str, ...]]:
@@ -93,10 +98,10 @@ def near_dependencies(relation: DataFrame, tolerance_percent: int = 1) -> DataFr
 
     `error` is their share of the table. The `verdict` is exact, near (within the tolerance) or none.
     """
-    texts = as_delimited_text(spread(relation)).select(F.array("*").alias("cells"))
-    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-    names, n_rows = relation.columns, numbered.count()
-    further_rows = _further_rows(numbered, len(names))
+    with small_tasks(relation):
+        texts = materialize(as_delimited_text(spread(relation)))
+        names, n_rows = relation.columns, texts.count()
+        further_rows = _further_rows(texts, n_rows)
 
     def report(lhs: int, rhs: int) -> tuple:
         n_to_remove = further_rows[lhs, lhs] - further_rows[lhs, rhs]
@@ -111,33 +116,32 @@ def near_dependencies(relation: DataFrame, tolerance_percent: int = 1) -> DataFr
     )
 
 
-def _further_rows(numbered: DataFrame, n_columns: int) -> dict[tuple[int, int], int]:
+def _further_rows(texts: DataFrame, n_rows: int) -> dict[tuple[int, int], int]:
     """Per pair of column positions, the most rows beyond one per left value that agree on the right value.
 
     A column paired with itself gives the most that could be kept. Only combinations that repeat matter, and one
     count of them serves both directions. So values that occur once are dropped before pairs are formed, and each
-    other value is replaced by the number of its first row.
+    other value is replaced by a number. Combinations are counted per block of rows, and shuffled in lists.
     """
-    cells = numbered.select("row", F.posexplode("cells").alias("i", "value"))
-    values = cells.groupBy("i", "value").agg(F.count("*").alias("n"), F.min("row").alias("code"))
-    values = materialize(values.where("n > 1"))
-
-    coded = lookup(cells, values.drop("n"), ["i", "value"]).groupBy("row")
-    coded = coded.agg(F.array(*(F.max(F.expr(f"IF(i = {i}, code, NULL)")) for i in range(n_columns))))
-    repeated = (
-        coded.toDF("row", "codes")
-        .select("codes", F.posexplode("codes").alias("i", "left"))
-        .where("left IS NOT NULL")
-        .select("i", "left", F.posexplode("codes").alias("j", "right"))
-        .where("i < j AND right IS NOT NULL")
-        .groupBy("i", "j", "left", "right")
-        .count()
-        .where("count > 1")
+    cells = texts.select(F.posexplode(F.array("*")).alias("i", "value"))
+    values = cells.groupBy("i", "value").agg(F.count("*").alias("n")).where("n > 1")
+    values = materialize(values.withColumn("code", F.monotonically_increasing_id()))
+
+    def codes_of(i: int) -> DataFrame:
+        return materialize(values.where(F.col("i") == i).selectExpr(f"value AS c{i}", f"code AS code{i}"))
+
+    coded, hot_keys = texts, HotKeys(texts, *([name] for name in texts.columns))
+    for name, codes in zip(texts.columns, map_concurrently(texts.sparkSession, codes_of, range(len(texts.columns)))):
+        coded = lookup(coded, codes, [name], "left", hot_keys).drop(name)
+    counted = coded.mapInArrow(
+        partial(_count_combinations, n_rows // ROWS_PER_SHARD + 1),
+        "i long, j long, shard long, combinations array<struct<left: long, right: long, n: long>>",
     )
     kept = (
-        repeated.selectExpr("stack(2, i, j, left, j, i, right) AS (lhs, rhs, code)", "count")
+        counted.groupBy("i", "j", "shard")
+        .applyInArrow(_largest_combinations, "lhs long, rhs long, code long, n long")
         .groupBy("lhs", "rhs", "code")
-        .agg(F.max("count").alias("n"))
+        .agg(F.max("n").alias("n"))
         .union(values.select("i", "i", "code", "n"))
         .groupBy("lhs", "rhs")
         .agg(F.sum(F.col("n") - 1))
@@ -145,6 +149,38 @@ def _further_rows(numbered: DataFrame, n_columns: int) -> dict[tuple[int, int],
     return defaultdict(int, {(lhs, rhs): total for lhs, rhs, total in kept.collect()})
 
 
+def _count_combinations(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and pair of columns, how often their codes occur together. Both codes decide a combination's shard."""
+    for block in batched(batches, BATCHES_PER_BLOCK):
+        columns = [column.fill_null(-1).to_numpy() for column in pa.Table.from_batches(block).columns]
+        codes, places = zip(*(np.unique(column, return_inverse=True) for column in columns))
+        repeats = [column >= 0 for column in columns]
+        for i, j in combinations(range(len(columns)), 2):
+            both, times = np.unique((places[i] << 32 | places[j])[repeats[i] & repeats[j]], return_counts=True)
+            left, right = codes[i][both >> 32], codes[j][both & 0xFFFFFFFF]
+            owners = (left * _SHARD_PRIME + right) % n_shards
+            order, (shards, sizes) = np.argsort(owners, kind="stable"), np.unique(owners, return_counts=True)
+            entries = pa.StructArray.from_arrays([left[order], right[order], times[order]], ["left", "right", "n"])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), entries)
+            pair = {"i": np.full(len(shards), i), "j": np.full(len(shards), j)}
+            yield pa.record_batch(pair | {"shard": shards, "combinations": lists})
+
+
+def _largest_combinations(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    """For each code of either column, the rows of its most frequent combination in the shard, if that repeats."""
+    i, j, _ = (part.as_py() for part in key)
+    entries = pa.Table.from_struct_array(pc.list_flatten(shard["combinations"]))
+    totals = entries.group_by(["left", "right"], use_threads=False).aggregate([("n", "sum")])
+    repeated = totals.filter(pc.greater(totals["n_sum"], 1))
+
+    def largest(side: str, lhs: int, rhs: int) -> pa.Table:
+        found = repeated.group_by(side, use_threads=False).aggregate([("n_sum", "max")])
+        pair = {"lhs": np.full(len(found), lhs), "rhs": np.full(len(found), rhs)}
+        return pa.table(pair | {"code": found[side], "n": found["n_sum_max"]})
+
+    return pa.concat_tables([largest("left", i, j), largest("right", j, i)])
+
+
 def _search(
     rows: DataFrame, propose: Callable[[set[int]], dict[int, int]], claims_are_keys: bool
 ) -> list[Dependency]:

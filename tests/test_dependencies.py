@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -189,6 +190,18 @@ def test_a_single_witness_per_claim_still_gives_the_exact_dependencies(spark, mo
     assert found == {(spelled(lhs), NAMES[rhs]) for lhs, rhs in by_hand.dependencies(rows, 5, 5)}
 
 
+def test_near_dependencies_add_up_over_shards_without_broadcasts(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(discovery, "ROWS_PER_SHARD", 40)
+    draw = random.Random(0)
+    rows = [(str(no), draw.choice([None, "", "x"]), str(draw.randrange(60))) for no in range(200)]
+    found = discovery.near_dependencies(table(spark, rows)).collect()
+    assert len(found) == 6
+    for lhs, attribute, n_to_remove, *_ in found:
+        counts = Counter((row[NAMES.index(lhs)], row[NAMES.index(attribute)]) for row in rows)
+        largest = {left: n for (left, _), n in reversed(counts.most_common())}
+        assert n_to_remove == len(rows) - sum(largest.values())
+
+
 def test_columns_that_neighbours_contradict_are_left_out_of_the_exact_test(spark):
     rows = table(spark, [("1", None, "x"), ("1", None, "y"), ("2", "", "y")]).coalesce(1)
     assert discovery.unrefuted(rows, [Dependency.of("a -> b, c")]) == [Dependency.of("a -> b")]
