@@ -165,23 +165,37 @@ def examine(rows: DataFrame, dependencies: Sequence[Dependency]) -> list[Finding
     """Test all `dependencies` on all rows. Raises ValueError if one names something that is not a column."""
     if not dependencies:
         return []
-    bad = F.size("varying") > 0
-    width = max(len(item.rhs) for item in dependencies)
-    summary = group_by_determinant(stack_dependencies(rows, dependencies)).groupBy("no").agg(
+    # Dependencies with the same left side share one copy of each row.
+    right_sides: dict[tuple[str, ...], tuple[str, ...]] = {}
+    for item in dependencies:
+        right_sides[item.lhs] = tuple(dict.fromkeys((*right_sides.get(item.lhs, ()), *item.rhs)))
+    merged = [Dependency(*sides) for sides in right_sides.items()]
+    asked = [tuple(map(right_sides[item.lhs].index, item.rhs)) for item in dependencies]
+    questions = list(dict.fromkeys(asked))
+
+    def contradicting(positions: Sequence[int]) -> str:
+        bad = " OR ".join(["false", *(f"array_contains(varying, {at})" for at in positions)])
+        return f"array(count_if({bad}), sum(IF({bad}, n, 0)))"
+
+    width = max(len(item.rhs) for item in merged)
+    summary = group_by_determinant(stack_dependencies(rows, merged)).groupBy("no").agg(
         F.expr(f"array({', '.join(f'bool_or(array_contains(varying, {at}))' for at in range(width))})"),
+        F.expr(f"array({', '.join(map(contradicting, questions))})"),
         F.sum("n"),
         F.count("*"),
         F.max("n"),
-        F.count_if(bad),
-        F.sum(F.when(bad, F.col("n")).otherwise(0)),
     )
     with small_tasks(rows):
-        summaries = summary.collect()
-    findings = [Finding(item, item.rhs) for item in dependencies]
-    for no, varies, *counts in summaries:
-        determined = tuple(name for name, varied in zip(dependencies[no].rhs, varies) if not varied)
-        findings[no] = Finding(dependencies[no], determined, *counts)
-    return findings
+        summaries = {merged[no].lhs: figures for no, *figures in summary.collect()}
+
+    def finding(item: Dependency, positions: tuple[int, ...]) -> Finding:
+        if item.lhs not in summaries:
+            return Finding(item, item.rhs)
+        varies, contradictions, *counts = summaries[item.lhs]
+        determined = tuple(name for name, at in zip(item.rhs, positions) if not varies[at])
+        return Finding(item, determined, *counts, *contradictions[questions.index(positions)])
+
+    return list(map(finding, dependencies, asked))
 
 
 def validate(rows: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
