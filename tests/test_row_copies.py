@@ -30,3 +30,9 @@ def test_dependencies_with_one_left_side_share_a_copy_but_not_a_verdict(rows, co
     expected = [(1, 6, 0, 0, True), (2, 60, 0, 0, True), (3, 6, 6, 60, False), (4, 6, 0, 0, True)]
     assert_rows(dependencies.validate(rows, declared), expected)
     assert max(copies) == 2
+
+
+def test_only_pairs_that_do_not_hold_get_a_copy_of_their_own(rows, copies):
+    found = dependencies.transitive_dependencies(rows, ["a"], [Dependency.of("b -> c, d, e")])
+    assert_rows(found, [("b", "c", True, 54), ("b", "d", True, 54), ("b", "e", False, 48)])
+    assert max(copies) == 1
