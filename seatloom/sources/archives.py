@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.scratch import scratch_path
-from seatloom.session import with_settings
 from seatloom.sources.file_names import compose_name
 from seatloom.sources.folders import Folder
-from seatloom.sources.task_files import SMALL_BATCHES, whole_file
+from seatloom.sources.task_files import whole_file
+from seatloom.task_sizes import small_batches
 
 _OTHER_ENCODING = r"""\A(<\?xml\s[^>]*?encoding\s*=\s*["'])(?!(?i:utf-8)["'])[A-Za-z][\w.-]*"""
 
@@ -52,9 +52,9 @@ def _write_files(files: DataFrame, folder: str | None) -> str:
     folder = folder or scratch_path(files.sparkSession, "files")
     target = Folder(files.sparkSession, folder)
     target.create()
-    files = with_settings(files.toDF("name", "text"), SMALL_BATCHES)
-    written = files.mapInArrow(partial(_write_batches, target.uri), "n_files bigint")
-    written.write.format("noop").mode("append").save()
+    written = files.toDF("name", "text").mapInArrow(partial(_write_batches, target.uri), "n_files bigint")
+    with small_batches(files.sparkSession):
+        written.write.format("noop").mode("append").save()
     return folder
 
 

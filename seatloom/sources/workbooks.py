@@ -17,6 +17,7 @@ from seatloom.sources.digests import block_digests
 from seatloom.sources.file_names import file_id, plain_path, time_of_receipt
 from seatloom.sources.folders import WATCH_OPTIONS
 from seatloom.sources.xml_records import XmlRecords
+from seatloom.task_sizes import small_batches
 
 # An arriving file of up to one block is hashed and decoded by one task. The digests of larger ones depend on this size.
 BLOCK_BYTES = 16 << 20
@@ -134,7 +135,8 @@ def positional_records(workbooks: DataFrame) -> DataFrame:
 
 
 def _read_runs(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    runs = XmlRecords("Row", _rows_of, _CELLS).read(spark, path)
+    with small_batches(spark):
+        runs = XmlRecords("Row", _rows_of, _CELLS).read(spark, path)
     return runs.withColumnsRenamed({"first": "header", "records": "rows"})
 
 

@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from seatloom.sources import archives
+from seatloom.sources import archives, workbooks, xml_records
 
 
 def test_python_gets_only_a_few_large_workbooks_at_a_time(spark, tmp_path, monkeypatch):
@@ -19,3 +19,19 @@ def test_python_gets_only_a_few_large_workbooks_at_a_time(spark, tmp_path, monke
     archives.restore_workbooks(workbooks)
     sizes = [int(size) for size in (tmp_path / "sizes").read_text().split()]
     assert sum(sizes) == 12 and max(sizes) <= 3
+
+
+def test_python_gets_only_a_few_long_rows_of_workbooks_at_a_time(spark, tmp_path, monkeypatch):
+    by_split, inbox, before = xml_records.by_split, tmp_path / "inbox", spark.conf.getAll
+
+    def note_size(batch):
+        (tmp_path / f"{batch.nbytes}.size").touch()
+        return batch
+
+    monkeypatch.setattr(xml_records, "by_split", lambda batches: by_split(map(note_size, batches)))
+    rows = f"<Row><Cell><Data>{'x' * 100_000}</Data></Cell></Row>" * 80
+    inbox.mkdir()
+    (inbox / "1.xml").write_text(f'<Workbook xmlns="urn:schemas-microsoft-com:office:spreadsheet">{rows}</Workbook>')
+    assert workbooks.workbook_rows(workbooks.read_workbooks(spark, str(inbox))).count() == 80
+    assert max(int(path.stem) for path in tmp_path.glob("*.size")) < 2_500_000
+    assert spark.conf.getAll == before
