@@ -32,6 +32,7 @@ from seatloom.scratch import materialize
 from seatloom.sources.builds import Inputs
 from seatloom.sources.code_lists import read_airport_codes
 from seatloom.sources.warehouse import Warehouse
+from seatloom.task_sizes import small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -110,8 +111,10 @@ def book_records(
     reused, builds = [], {}
     for spec, (build, sources) in stages.items():
         table = warehouse.table(spec)
-        if table.ensure(build, overwrite, {source.name: builds[source] for source in sources} or origin):
-            reused.append(spec.name)
+        n_rows = read(FLIGHTS).count() * layout.seats if spec == SEATS else 0
+        with small_tasks(*map(read, sources) if sources else [records], n_rows=n_rows):
+            if table.ensure(build, overwrite, {source.name: builds[source] for source in sources} or origin):
+                reused.append(spec.name)
         builds[spec] = table.build_id()
     return reused
 

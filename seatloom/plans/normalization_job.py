@@ -34,6 +34,7 @@ from seatloom.session import map_concurrently
 from seatloom.sources.builds import Inputs
 from seatloom.sources.datasets import load_all
 from seatloom.sources.warehouse import Warehouse
+from seatloom.task_sizes import small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +70,8 @@ def export_wide_table(
 ) -> DataFrame:
     """Export the wide table as CSV, unless that was done for these `versions` of `tables`; returns it as read back."""
     export = warehouse.csv_table(SEAT_EXPORT)
-    export.ensure(lambda: denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), overwrite, versions)
+    with small_tasks(*(tables[spec.name] for spec in SOURCE_TABLES)):
+        export.ensure(lambda: denormalize(*(tables[spec.name] for spec in SOURCE_TABLES)), overwrite, versions)
     return export.read()
 
 
@@ -93,7 +95,8 @@ def split_export(
         folder = warehouse.csv_table(spec)
         return spec.name, folder.ensure(lambda: normalized_rows(wide, spec), inputs=origin, keep_empty=True)
 
-    return dict(map_concurrently(warehouse.spark, write, specs))
+    with small_tasks(wide):
+        return dict(map_concurrently(warehouse.spark, write, specs))
 
 
 def load_split(warehouse: Warehouse) -> dict[str, bool]:
@@ -106,7 +109,8 @@ def load_split(warehouse: Warehouse) -> dict[str, bool]:
         folder = warehouse.csv_table(spec)
         rows = _as_loaded(first_per_key(folder.read(), [spec.key], spec.columns), spec)
         rows, seen = observing(rows, n_rows=F.count("*"))
-        skipped = warehouse.table(spec).ensure(lambda: rows, inputs={spec.name: folder.build_id()})
+        with small_tasks(folder.read()):
+            skipped = warehouse.table(spec).ensure(lambda: rows, inputs={spec.name: folder.build_id()})
         if not skipped:
             logger.info("%s: %d rows loaded", spec.name, seen.get["n_rows"])
         return spec.name, skipped

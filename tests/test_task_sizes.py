@@ -1,6 +1,7 @@
 """Steps that multiply their rows cut a table into more tasks as it grows, and leave the session as it was."""
 
 import uuid
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +10,11 @@ import pytest
 from seatloom import task_sizes
 from seatloom.operators import decomposition, dependencies, discovery, synthesis
 from seatloom.operators.dependencies import Dependency
+from seatloom.plans.booking_job import book_feed
+from seatloom.schema import BOOKING_FEED, FLIGHTS, SEATS
 from seatloom.scratch import materialize
 from seatloom.sources.task_files import locate
+from tests.support import frame
 
 N_SPLITS = 20
 DECLARED = [Dependency.of("a -> b"), Dependency.of("b -> c")]
@@ -63,3 +67,16 @@ def test_overlapping_blocks_give_the_session_its_settings_back(spark, rows):
 def test_a_working_copy_can_be_split_however_well_it_compresses(spark):
     (uri,) = materialize(spark.range(600_000, numPartitions=1).selectExpr("id % 2 AS bit")).inputFiles()
     assert pq.read_metadata(locate(uri)[1]).num_row_groups == 3
+
+
+def test_a_stored_table_can_be_split_however_well_it_compresses(spark, warehouse):
+    (uri,) = warehouse.store("bits", spark.range(600_000, numPartitions=1).selectExpr("id % 2 AS bit")).inputFiles()
+    assert pq.read_metadata(locate(unquote(uri))[1]).num_row_groups == 3
+
+
+def test_more_seats_are_made_by_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_PARTITION", 1500, raising=False)
+    flights = [{"record_id": no, "source": "AAA", "dest": f"{no:03}", "travel_date": "2025-06-01"} for no in range(100)]
+    book_feed(warehouse, frame(spark, BOOKING_FEED, flights))
+    assert (warehouse.read(FLIGHTS).count(), warehouse.read(SEATS).count()) == (100, 30_000)
+    assert len(warehouse.read(SEATS).inputFiles()) > 15
