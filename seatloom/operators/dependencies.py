@@ -185,7 +185,7 @@ def examine(rows: DataFrame, dependencies: Sequence[Dependency]) -> list[Finding
         F.count("*"),
         F.max("n"),
     )
-    with small_tasks(rows):
+    with small_tasks(rows, copies=len(merged)):
         summaries = {merged[no].lhs: figures for no, *figures in summary.collect()}
 
     def finding(item: Dependency, positions: tuple[int, ...]) -> Finding:

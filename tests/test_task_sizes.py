@@ -1,6 +1,7 @@
 """Steps that multiply their rows cut a table into more tasks as it grows, and leave the session as it was."""
 
 import uuid
+from itertools import permutations
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from seatloom.plans.booking_job import book_feed
 from seatloom.schema import BOOKING_FEED, FLIGHTS, SEATS
 from seatloom.scratch import materialize
 from seatloom.sources.task_files import locate
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 N_SPLITS = 20
 DECLARED = [Dependency.of("a -> b"), Dependency.of("b -> c")]
@@ -80,3 +81,16 @@ def test_more_seats_are_made_by_more_tasks(spark, warehouse, monkeypatch):
     book_feed(warehouse, frame(spark, BOOKING_FEED, flights))
     assert (warehouse.read(FLIGHTS).count(), warehouse.read(SEATS).count()) == (100, 30_000)
     assert len(warehouse.read(SEATS).inputFiles()) > 15
+
+
+def test_more_dependencies_are_tested_by_more_tasks(spark, rows):
+    declared = [Dependency(lhs, ("c",)) for size in (1, 2, 3) for lhs in permutations("abc", size)]
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert_rows(dependencies.bcnf_violations(rows, declared), [("b", "c", 10, 200, 1990)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 3 * N_SPLITS
