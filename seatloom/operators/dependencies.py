@@ -2,7 +2,8 @@
 
 Null equals null, as in a grouping, and text compares exactly. Counts are meant for a relation, that is, a
 table without repeated rows; `as_relation` makes one. However many dependencies are tested, they share one
-scan and one shuffle, and large groups shrink before that shuffle.
+scan and one shuffle, and large groups shrink before that shuffle. In a large table the left sides are counted
+first, so that rows which are alone in their group need not take part.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, MapType, StructField
 
 from seatloom.functions.columns import quoted
-from seatloom.operators.relational import require_columns, spread
+from seatloom.operators.relational import fits_broadcast, require_columns, spread
+from seatloom.operators.screening import Screen
+from seatloom.scratch import materialize, observing
 from seatloom.session import small_frame
 from seatloom.task_sizes import small_tasks
 
@@ -178,7 +181,7 @@ def examine(rows: DataFrame, dependencies: Sequence[Dependency]) -> list[Finding
         return f"array(count_if({bad}), sum(IF({bad}, n, 0)))"
 
     width = max(len(item.rhs) for item in merged)
-    summary = group_by_determinant(stack_dependencies(rows, merged)).groupBy("no").agg(
+    figures = (
         F.expr(f"array({', '.join(f'bool_or(array_contains(varying, {at}))' for at in range(width))})"),
         F.expr(f"array({', '.join(map(contradicting, questions))})"),
         F.sum("n"),
@@ -186,18 +189,32 @@ def examine(rows: DataFrame, dependencies: Sequence[Dependency]) -> list[Finding
         F.max("n"),
     )
     with small_tasks(rows, copies=len(merged)):
-        summaries = {merged[no].lhs: figures for no, *figures in summary.collect()}
+        stacked, n_rows = stack_dependencies(rows, merged), None
+        if width and not fits_broadcast(rows):
+            stacked, n_rows = _without_lone_rows(stacked, rows, merged)
+        summary = group_by_determinant(stacked).groupBy("no").agg(*figures)
+        summaries = {merged[no].lhs: found for no, *found in summary.collect()}
 
     def finding(item: Dependency, positions: tuple[int, ...]) -> Finding:
-        if item.lhs not in summaries:
-            return Finding(item, item.rhs)
-        varies, contradictions, *counts = summaries[item.lhs]
+        nothing = [False] * width, [(0, 0)] * len(questions), 0, 0, int(bool(n_rows))
+        varies, contradictions, n_grouped, n_groups, largest = summaries.get(item.lhs, nothing)
+        n_lone = 0 if n_rows is None else n_rows - n_grouped
         determined = tuple(name for name, at in zip(item.rhs, positions) if not varies[at])
-        return Finding(item, determined, *counts, *contradictions[questions.index(positions)])
+        counts = n_grouped + n_lone, n_groups + n_lone, largest, *contradictions[questions.index(positions)]
+        return Finding(item, determined, *counts)
 
     return list(map(finding, dependencies, asked))
 
 
+def _without_lone_rows(stacked: DataFrame, rows: DataFrame, claims: Sequence[Dependency]) -> tuple[DataFrame, int]:
+    """`stacked` without most of its groups of one row, which contradict nothing, and the number of `rows`."""
+    sizes = stack_projections(rows, [{"key": item.lhs} for item in claims]).groupBy("no", "key").count()
+    sizes, seen = observing(sizes, n_stacked=F.sum("count"))
+    group = F.xxhash64("no", "key").alias("group")
+    shared = Screen(materialize(sizes.where("count > 1").select(group)), "group")
+    return shared.split(stacked.select("*", group))[0].drop("group"), (seen.get["n_stacked"] or 0) // len(claims)
+
+
 def validate(rows: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     """Per dependency, numbered from 1: its groups, the groups and rows that contradict it, and if it `holds`."""
     return _validation_report(rows, examine(rows, dependencies))

@@ -7,6 +7,7 @@ from seatloom.functions.columns import all_present
 from seatloom.functions.text import empty_to_null
 from seatloom.operators.dependencies import Dependency
 from seatloom.operators.relational import HotKeys, lookup, match_all, union_all
+from seatloom.operators.screening import Screen
 from seatloom.schema import PERSON_COLUMNS, PLACE, RESERVATIONS_NORM, SEAT_EXPORT, STORED_FLIGHT, TableSpec
 from seatloom.scratch import materialize
 
@@ -25,7 +26,8 @@ def denormalize(seats: DataFrame, flights: DataFrame, reservations: DataFrame, p
 
     The booking's columns, `passenger_id` included, are null unless the reservation's booking exists.
     """
-    people = passengers.select(F.col("passenger_id").alias("holder_id"), "passenger_id", *PERSON_COLUMNS)
+    people = Screen(reservations, "passenger_id").thin(passengers.select("passenger_id", *PERSON_COLUMNS))
+    people = people.withColumn("holder_id", F.col("passenger_id"))
     sales = reservations.withColumnRenamed("passenger_id", "holder_id")
     routes = flights.select("flight_id", *STORED_FLIGHT)
     # Sold and unsold seats are joined apart, so that the unsold ones do not meet under one null booking id,

@@ -7,14 +7,15 @@ are still the same. So a job that broke off, or whose tables have changed, is si
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seatloom.functions.parsing import parse_field
 from seatloom.operators.changes import is_kind, latest_changes
 from seatloom.operators.dependencies import validate_with_normal_forms
 from seatloom.operators.profiling import describe_columns
-from seatloom.operators.relational import first_per_key, lookup, spread, union_all
+from seatloom.operators.relational import lookup, spread, union_all
+from seatloom.operators.screening import first_per_rare_repeat
 from seatloom.operators.wide_table import DECLARED_DEPENDENCIES, DECLARED_KEY, denormalize, normalized_rows
 from seatloom.plans.table_changes import apply_differences
 from seatloom.schema import (
@@ -29,7 +30,7 @@ from seatloom.schema import (
     SEATS,
     TableSpec,
 )
-from seatloom.scratch import materialize, materialize_observing, observing
+from seatloom.scratch import materialize, materialize_observing
 from seatloom.session import map_concurrently
 from seatloom.sources.builds import Inputs
 from seatloom.sources.datasets import load_all
@@ -42,14 +43,20 @@ SOURCE_TABLES = (SEATS, FLIGHTS, RESERVATIONS, PASSENGERS)
 
 
 def run_normalization_job(
-    spark: SparkSession, tables_dir: str, output: str, database: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    output: str,
+    database: str | None = None,
+    overwrite: bool = False,
+    csv_compression: str | None = None,
 ) -> Warehouse:
     """Normalize the operational tables in `tables_dir`; returns the warehouse at `output`.
 
     Beside the data it leaves three reports on the wide table: `export_columns`, `dependency_checks` and
-    `normal_forms`. With `overwrite`, finished outputs are rebuilt too.
+    `normal_forms`. With `overwrite`, finished outputs are rebuilt too. The CSV files are most of what it writes, and
+    `csv_compression` names a codec for them, such as gzip.
     """
-    warehouse = Warehouse(spark, output, database)
+    warehouse = Warehouse(spark, output, database, csv_compression)
     source = Warehouse(spark, tables_dir)
     versions = {spec.name: source.table(spec).content_id() for spec in SOURCE_TABLES}
     wide = export_wide_table(warehouse, load_all(spark, tables_dir, *SOURCE_TABLES), overwrite, versions)
@@ -106,11 +113,14 @@ def load_split(warehouse: Warehouse) -> dict[str, bool]:
     """
 
     def load(spec: TableSpec) -> tuple[str, bool]:
-        folder = warehouse.csv_table(spec)
-        rows = _as_loaded(first_per_key(folder.read(), [spec.key], spec.columns), spec)
-        rows, seen = observing(rows, n_rows=F.count("*"))
+        folder, seen = warehouse.csv_table(spec), Observation()
+
+        def build() -> DataFrame:
+            rows = _as_loaded(first_per_rare_repeat(folder.read(), spec.key, spec.columns), spec)
+            return rows.observe(seen, F.count("*").alias("n_rows"))
+
         with small_tasks(folder.read()):
-            skipped = warehouse.table(spec).ensure(lambda: rows, inputs={spec.name: folder.build_id()})
+            skipped = warehouse.table(spec).ensure(build, inputs={spec.name: folder.build_id()})
         if not skipped:
             logger.info("%s: %d rows loaded", spec.name, seen.get["n_rows"])
         return spec.name, skipped

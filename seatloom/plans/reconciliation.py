@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatloom.operators.relational import flag_members, lookup, union_all
+from seatloom.operators.screening import Screen
 from seatloom.schema import (
     FLIGHTS,
     FLIGHTS_NORM,
@@ -21,6 +22,7 @@ from seatloom.schema import (
 from seatloom.scratch import materialize, observing
 from seatloom.session import map_concurrently, small_frame
 from seatloom.sources.warehouse import Warehouse
+from seatloom.task_sizes import small_tasks
 
 COPIES = {SEATS: SEATS_NORM, FLIGHTS: FLIGHTS_NORM, RESERVATIONS: RESERVATIONS_NORM, PASSENGERS: PASSENGERS_NORM}
 _SUMMARY = "table_name string, n_unchanged bigint, n_altered bigint, n_lost bigint"
@@ -36,10 +38,11 @@ def reconcile_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame])
 
     def compare(spec: TableSpec) -> tuple[DataFrame, tuple]:
         copy = COPIES[spec]
-        stored = warehouse.read(copy).select(spec.key, F.struct("*").alias("stored"))
-        differing = (F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in copy.columns)
+        values = {name: f"stored_{name}" for name in copy.columns if name != spec.key}
+        stored = warehouse.read(copy).withColumnsRenamed(values).withColumn("stored", F.lit(True))
+        differing = (F.when(~F.col(name).eqNullSafe(F.col(other)), name) for name, other in values.items())
         lost = F.isnull("stored")
-        compared = tables[spec.name].join(stored, spec.key, "left")
+        compared = Screen(stored, spec.key).join(tables[spec.name], "left")
         compared = compared.withColumn("column_names", F.when(~lost, F.concat_ws(",", *differing)))
         altered = F.col("column_names") != ""
         counts = {"n_unchanged": F.count_if(~altered), "n_altered": F.count_if(altered), "n_lost": F.count_if(lost)}
@@ -51,7 +54,8 @@ def reconcile_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame])
         named = F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id")
         return found.select(*named, "finding", "column_names"), (spec.name, *(seen.get[name] for name in counts))
 
-    findings, summary = zip(*map_concurrently(warehouse.spark, compare, COPIES))
+    with small_tasks(*tables.values()):
+        findings, summary = zip(*map_concurrently(warehouse.spark, compare, COPIES))
     warehouse.store("reconciliation_summary", small_frame(warehouse.spark, summary, _SUMMARY))
     return union_all(findings)
 

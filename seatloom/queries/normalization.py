@@ -136,7 +136,8 @@ def refresh_normalized_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_normalized_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operational row that the normalization job loses or alters, with the reason."""
-    warehouse = normalization_job.run_normalization_job(spark, data_dir, Warehouse.temporary(spark).root)
+    output = Warehouse.temporary(spark).root
+    warehouse = normalization_job.run_normalization_job(spark, data_dir, output, csv_compression="gzip")
     return reconciliation.reconcile_normalized(warehouse, load_all(spark, data_dir, *normalization_job.SOURCE_TABLES))
 
 
