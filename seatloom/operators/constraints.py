@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import all_present, quoted
 from seatloom.operators.dependencies import as_delimited_text
 from seatloom.operators.relational import lookup, lookup_null_safe, require_columns, union_all
+from seatloom.operators.screening import Screen
 from seatloom.schema import TableSpec
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
@@ -74,7 +75,8 @@ def find_copies(rows: DataFrame, key: str) -> DataFrame:
     content = [name for name in rows.columns if name != key]
     hashed = rows.withColumn("_hash", F.xxhash64(*content))
     shared_hashes = materialize(hashed.groupBy("_hash").count().where("count > 1"))
-    suspects = materialize(lookup(hashed, shared_hashes, ["_hash"], "left_semi"))
+    possible = Screen(shared_hashes, "_hash").thin(hashed)
+    suspects = materialize(lookup(possible, shared_hashes, ["_hash"], "left_semi"))
     groups = suspects.groupBy(*content).agg(F.min(key).alias("original_id"), F.count("*").alias("n_copies"))
     copies = lookup_null_safe(suspects, groups, content).where(F.col(key) > F.col("original_id"))
     return copies.select(key, "original_id", "n_copies")

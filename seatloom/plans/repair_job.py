@@ -15,6 +15,7 @@ from seatloom.operators.constraints import Rule, check_rules, find_copies, find_
 from seatloom.operators.inventory import rank_seats
 from seatloom.operators.ordering import number_rows
 from seatloom.operators.relational import lookup, union_all
+from seatloom.operators.screening import Screen
 from seatloom.plans.repairs import pair_checkins
 from seatloom.plans.table_changes import KeyViolation
 from seatloom.schema import (
@@ -33,6 +34,7 @@ from seatloom.scratch import materialize
 from seatloom.session import map_concurrently
 from seatloom.sources.datasets import load_all
 from seatloom.sources.warehouse import Warehouse
+from seatloom.task_sizes import small_tasks
 
 REPAIRED_TABLES = (PASSENGERS, FLIGHTS, SEATS, RESERVATIONS, CHECKINS)
 REPAIR_OUTCOMES = TableSpec(
@@ -51,7 +53,17 @@ def run_repair_job(
     with its earliest reservation. `repair_outcomes` says of each reservation whether it was kept, moved within its
     class, reclassed, cancelled for lack of a seat, or an orphan without a booking or a seat.
     """
-    bookings, flights, seats, reservations, checkins = load_all(spark, tables_dir, *REPAIRED_TABLES).values()
+    tables, warehouse = load_all(spark, tables_dir, *REPAIRED_TABLES), Warehouse(spark, output, database)
+    # Bookings are left out of the measure, since few of them are shuffled whole.
+    with small_tasks(*(tables[spec.name] for spec in (SEATS, RESERVATIONS, CHECKINS))):
+        _verify(warehouse.store_all(_repaired(tables, layout)))
+    return warehouse
+
+
+def _repaired(tables: Mapping[str, DataFrame], layout: Layout) -> dict[str, DataFrame]:
+    """The repaired tables, the rows removed from each and the outcomes, by the names under which they are stored."""
+    bookings, flights, seats, reservations, checkins = (tables[spec.name] for spec in REPAIRED_TABLES)
+    spark = bookings.sparkSession
     latest = flights.groupBy(STORED_FLIGHT).agg(F.max("flight_id").alias("survivor"))
     repeats = {
         "flight_id": lookup(flights, latest, STORED_FLIGHT).where("flight_id <> survivor"),
@@ -74,7 +86,7 @@ def run_repair_job(
     relinked, surplus = pair_checkins(checkins_now, held)
 
     kept = {
-        PASSENGERS: bookings.join(repeats["passenger_id"], "passenger_id", "left_anti"),
+        PASSENGERS: Screen(repeats["passenger_id"], "passenger_id").join(bookings, "left_anti"),
         FLIGHTS: flights.join(repeats["flight_id"], "flight_id", "left_anti"),
         SEATS: places.join(held.select("seat_id", "outcome"), "seat_id", "left").withColumn(
             "is_reserved", F.isnotnull("outcome")
@@ -95,11 +107,12 @@ def run_repair_job(
         CHECKINS: surplus.selectExpr("reservation_id", "'has no reservation'"),
     }
     outputs = {spec.name: rows.select(spec.columns) for spec, rows in (kept | {REPAIR_OUTCOMES: outcomes}).items()}
-    for spec, given in zip(REPAIRED_TABLES, (bookings, flights, seats, reservations, checkins)):
-        outputs[f"removed_{spec.name}"] = given.join(reasons[spec].toDF(spec.key, "reason"), spec.key)
-    warehouse = Warehouse(spark, output, database)
-    _verify(warehouse.store_all(outputs))
-    return warehouse
+
+    def removed(spec: TableSpec) -> tuple[str, DataFrame]:
+        leaving = materialize(reasons[spec].toDF(spec.key, "reason"))
+        return f"removed_{spec.name}", Screen(leaving, spec.key).join(tables[spec.name])
+
+    return outputs | dict(map_concurrently(spark, removed, REPAIRED_TABLES))
 
 
 def _decide(reservations: DataFrame, bookings: DataFrame, places: DataFrame, layout: Layout) -> DataFrame:
@@ -107,8 +120,9 @@ def _decide(reservations: DataFrame, bookings: DataFrame, places: DataFrame, lay
     booked = lookup(reservations, bookings.select("passenger_id"), ["passenger_id"], "left_semi")
     claims = materialize(lookup(booked, places, PLACE, keys_from=reservations))
     first_sales = materialize(claims.groupBy("seat_id").agg(F.min("reservation_id").alias("reservation_id")))
-    kept = claims.join(first_sales, "reservation_id", "left_semi").withColumn("outcome", F.lit("kept"))
     displaced = materialize(claims.join(first_sales, "reservation_id", "left_anti"))
+    kept = Screen(displaced, "reservation_id").join(claims.dropna(subset="reservation_id"), "left_anti")
+    kept = kept.withColumn("outcome", F.lit("kept"))
 
     nearby = lookup(places, displaced.select("flight_id").distinct(), ["flight_id"], "left_semi")
     reseated = _reseat(displaced, materialize(nearby.join(first_sales, "seat_id", "left_anti")), layout)

@@ -11,6 +11,7 @@ from seatloom.operators.dependencies import Dependency, Finding, examine
 from seatloom.operators.screening import Screen, first_per_rare_repeat
 from seatloom.plans.normalization_job import run_normalization_job
 from seatloom.plans.reconciliation import reconcile_normalized
+from seatloom.queries.repairs import repair_run
 from seatloom.schema import CHECKINS, FLIGHTS, PASSENGERS, RESERVATIONS, SEATS
 from seatloom.scratch import materialize
 from seatloom.sources.datasets import load_all
@@ -83,3 +84,8 @@ def test_bookings_without_a_seat_are_reconciled_without_their_text(spark, few_se
     assert_rows(found, [("passengers", key, *finding) for key, finding in enumerate(findings)])
     assert 0 < sum(shuffled) < ALL_TEXT / 4
     assert {path.suffix for path in Path(warehouse.root).glob("csv/*/v*/part-*")} == {".gz"}
+
+
+def test_sound_bookings_are_repaired_without_their_text(spark, few_seated, shuffled):
+    assert_rows(repair_run(spark, few_seated), [(0, "kept", 0, 1, 0), (1, "kept", 0, 1, 1), (2, "kept", 2, 1, 2)])
+    assert 0 < sum(shuffled) < ALL_TEXT / 4
