@@ -159,8 +159,9 @@ def group_by_determinant(stacked: DataFrame) -> DataFrame:
     """One row per group of `stack_dependencies`: `no`, its size `n`, and the `varying` right-side positions."""
     positions = (f"IF(min(v{at}) <> max(v{at}), {at}, NULL)" for at in range(len(stacked.columns) - 2))
     varying = F.expr(f"array_compact(array({', '.join(positions)}))").cast("array<int>")
-    # The hash comes first only to make sorting cheap; the key itself decides.
-    groups = stacked.groupBy(F.xxhash64("no", "key"), "no", "key")
+    # The hash comes first only to make sorting cheap; the key itself decides. Keys without values are not sorted.
+    prefix = [F.xxhash64("no", "key")] if len(stacked.columns) > 2 else []
+    groups = stacked.groupBy(*prefix, "no", "key")
     return groups.agg(F.count("*").alias("n"), varying.alias("varying")).select("no", "n", "varying")
 
 

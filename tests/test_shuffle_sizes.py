@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from seatloom.operators import screening
-from seatloom.operators.dependencies import Dependency, Finding, examine
+from seatloom.operators.dependencies import Dependency, Finding, examine, verify_implied_keys
 from seatloom.operators.screening import Screen, first_per_rare_repeat
 from seatloom.plans.normalization_job import run_normalization_job
 from seatloom.plans.reconciliation import reconcile_normalized
@@ -89,3 +89,10 @@ def test_bookings_without_a_seat_are_reconciled_without_their_text(spark, few_se
 def test_sound_bookings_are_repaired_without_their_text(spark, few_seated, shuffled):
     assert_rows(repair_run(spark, few_seated), [(0, "kept", 0, 1, 0), (1, "kept", 0, 1, 1), (2, "kept", 2, 1, 2)])
     assert 0 < sum(shuffled) < ALL_TEXT / 4
+
+
+def test_keys_are_verified_with_nothing_but_a_count_beside_them(spark, shuffled):
+    rows = spark.range(N_BOOKINGS).selectExpr("greatest(id, 1) AS a", "id AS b")
+    assert_rows(verify_implied_keys(rows, [Dependency.of("a -> b")]), [("a", 1, N_BOOKINGS - 1, 1, False)])
+    # Eight bytes each for the null flags, the key's number, its place, its text and the count.
+    assert 0 < max(shuffled) < 41 * N_BOOKINGS
