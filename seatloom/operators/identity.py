@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import add_up, all_present
 from seatloom.functions.text import ascii_lower, empty_to_null
 from seatloom.operators.graphs import connected_groups
-from seatloom.operators.relational import lookup, lookup_null_safe, spread, union_all
+from seatloom.operators.relational import HotKeys, lookup, spread, union_all, with_group_figures
 from seatloom.scratch import materialize
+from seatloom.task_sizes import small_tasks
 
 # What people type into a field that they cannot fill, in simplified form.
 PLACEHOLDERS = ["", "na", "none", "null", "unknown"]
@@ -51,21 +52,34 @@ def match_travellers(bookings: DataFrame) -> DataFrame:
     Every rule is an equality of derived keys, so bookings are never compared in pairs.
     """
     traits = materialize(_comparable_traits(spread(bookings)))
-    profile = [*_TRAITS, "anonymous_id"]
-    profiles = materialize(traits.groupBy(profile).agg(F.min("passenger_id").alias("node")))
+    with small_tasks(traits):
+        # Bookings with the same traits are one node. Its lowest booking stands for it, and alone keeps the text.
+        nodes = with_group_figures(traits, [*_TRAITS, "anonymous_id"], {"node": F.min("passenger_id")})
+        is_lowest = F.col("passenger_id").eqNullSafe(F.col("node"))
+        nodes = materialize(nodes.withColumns({name: F.when(is_lowest, F.col(name)) for name in _TRAITS}))
+        groups = connected_groups(materialize(_links(nodes.where(is_lowest).select("node", *_TRAITS))))
+        members = lookup(nodes.select("passenger_id", "node"), groups, ["node"], "left")
+        members = materialize(members.select("passenger_id", F.coalesce("group", "node").alias("group")))
+    return _name_groups(bookings, members, "traveller_id")
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """Each `node` with the keys that may link it to others. They are numbers, so no text is shuffled from here on."""
     full_name = ["firstname", "lastname"]
-    rules = [
-        profiles.where(all_present([*full_name, "age"])).select("node", F.array(*full_name, "age").alias("key")),
-        _links_despite(profiles, "firstname", ["lastname", "address", "age"], _misspellings),
-        _links_despite(profiles, "lastname", ["firstname", "address", "age"], _misspellings),
-        _links_despite(profiles, "age", [*full_name, "address"], _now_and_next_year),
-        _links_despite(profiles, "age", full_name, F.array),
+    sufficient = [*full_name, "age"]
+    tolerances = [
+        ("firstname", ["lastname", "address", "age"], _misspellings),
+        ("lastname", ["firstname", "address", "age"], _misspellings),
+        ("age", [*full_name, "address"], _now_and_next_year),
+        ("age", full_name, _now),
     ]
-    links = union_all(rule.withColumn("key", F.array_prepend("key", str(number))) for number, rule in enumerate(rules))
-    grouped = profiles.join(connected_groups(materialize(links)), "node", "left")
-    groups = materialize(grouped.select(*profile, F.coalesce("group", "node").alias("group")))
-    members = materialize(lookup_null_safe(traits, groups, profile).select("passenger_id", "group"))
-    return _name_groups(bookings, members, "traveller_id")
+    hot_keys = HotKeys(profiles, sufficient, *(agreeing for _, agreeing, _ in tolerances))
+    namesakes = _in_blocks(profiles, hot_keys, sufficient, size=F.count("*")).where("size > 1")
+    rules = [namesakes.withColumn("suffix", F.lit(0)), *(_links_despite(profiles, hot_keys, *t) for t in tolerances)]
+    return union_all(
+        rule.select("node", F.array(F.lit(number), "lowest", "highest", "suffix").alias("key"))
+        for number, rule in enumerate(rules)
+    )
 
 
 def _name_groups(bookings: DataFrame, members: DataFrame, id_name: str) -> DataFrame:
@@ -107,27 +121,33 @@ def _misspellings(name: Column) -> Column:
         return F.when(F.length(name) < MIN_FUZZY_LENGTH, unordered).otherwise(F.overlay(name, F.lit(""), at, 1))
 
     forms = F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: F.xxhash64(form(at)))
-    return F.array_distinct(F.array_append(forms, F.xxhash64(name))).cast("array<string>")
+    return F.array_distinct(F.array_append(forms, F.xxhash64(name)))
 
 
 def _now_and_next_year(age: Column) -> Column:
-    return F.array(age, (age.cast("int") + 1).cast("string"))
+    return F.array(age.cast("bigint"), age.cast("bigint") + 1)
+
+
+def _now(age: Column) -> Column:
+    return F.array(age.cast("bigint"))
+
+
+def _in_blocks(profiles: DataFrame, hot_keys: HotKeys, agreeing: Sequence[str], **figures: Column) -> DataFrame:
+    """The profiles that know all of `agreeing`, with the `lowest` and `highest` node and `figures` of those alike."""
+    figures |= {"lowest": F.min("node"), "highest": F.max("node")}
+    return with_group_figures(profiles.where(all_present(agreeing)), agreeing, figures, hot_keys)
 
 
 def _links_despite(
-    profiles: DataFrame, trait: str, agreeing: Sequence[str], variants: Callable[[Column], Column]
+    profiles: DataFrame, hot_keys: HotKeys, trait: str, agreeing: Sequence[str], variants: Callable[[Column], Column]
 ) -> DataFrame:
-    """Keys that link profiles which are equal in `agreeing` but not in `trait`.
+    """Profiles that are equal in `agreeing` but not in `trait`, once per `suffix` that links them within their block.
 
     If they know just one value of the trait, those that lack it join in. If they know several, only values
     with a common variant are linked.
     """
-    blocks = (
-        profiles.where(all_present(agreeing))
-        .groupBy(*agreeing)
-        .agg((F.min(trait) == F.max(trait)).alias("unanimous"), F.bool_or(F.isnull(trait)).alias("has_gap"))
-        .where("NOT unanimous OR (unanimous AND has_gap)")
-    )
-    suffixes = F.when(F.col("unanimous"), F.array(F.lit(""))).when(F.isnotnull(trait), variants(F.col(trait)))
-    members = lookup(profiles, blocks, agreeing).withColumn("suffix", F.explode(suffixes))
-    return members.select("node", F.array(*agreeing, "suffix").alias("key"))
+    figures = {"lowest_value": F.min(trait), "highest_value": F.max(trait), "has_gap": F.max(F.isnull(trait))}
+    unanimous = F.col("lowest_value") == F.col("highest_value")
+    members = _in_blocks(profiles, hot_keys, agreeing, **figures).where(~unanimous | (unanimous & F.col("has_gap")))
+    suffixes = F.when(unanimous, F.array(F.lit(0))).when(F.isnotnull(trait), variants(F.col(trait)))
+    return members.withColumn("suffix", F.explode(suffixes))

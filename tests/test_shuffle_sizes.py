@@ -4,10 +4,13 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from seatloom.operators import screening
 from seatloom.operators.dependencies import Dependency, Finding, examine, verify_implied_keys
+from seatloom.operators.identity import match_travellers
+from seatloom.operators.relational import HotKeys, with_group_figures
 from seatloom.operators.screening import Screen, first_per_rare_repeat
 from seatloom.plans.normalization_job import run_normalization_job
 from seatloom.plans.reconciliation import reconcile_normalized
@@ -96,3 +99,20 @@ def test_keys_are_verified_with_nothing_but_a_count_beside_them(spark, shuffled)
     assert_rows(verify_implied_keys(rows, [Dependency.of("a -> b")]), [("a", 1, N_BOOKINGS - 1, 1, False)])
     # Eight bytes each for the null flags, the key's number, its place, its text and the count.
     assert 0 < max(shuffled) < 41 * N_BOOKINGS
+
+
+def test_travellers_are_matched_with_one_shuffle_of_their_text_per_rule(spark, shuffled):
+    home = f"rpad(id DIV 2, {ADDRESS_LENGTH}, 'x') AS address"
+    names = "'Ann' AS firstname", "md5(string(id DIV 2)) AS lastname"
+    bookings = spark.range(N_BOOKINGS).selectExpr("id AS passenger_id", *names, home, "int(30 + id % 2) AS age")
+    assert_rows(match_travellers(bookings), [(key, key - key % 2, 2) for key in range(N_BOOKINGS)])
+    # Once to spread the bookings, once to find equal ones, and once for each of the three rules that name the address.
+    assert 0 < sum(shuffled) < 7 * ALL_TEXT
+
+
+def test_hot_and_rare_keys_get_the_figures_of_their_whole_group(spark, no_broadcast):
+    rows = spark.range(20_000).selectExpr("IF(id < 10000, id DIV 2, NULL) AS key", "id")
+    assert HotKeys(rows, ["key"]).has_hot(["key"])
+    found = with_group_figures(rows, ["key"], {"lowest": F.min("id"), "size": F.count("*")})
+    rare = [(no // 2, no, no - no % 2, 2) for no in range(10_000)]
+    assert_rows(found, rare + [(None, no, 10_000, 10_000) for no in range(10_000, 20_000)])
