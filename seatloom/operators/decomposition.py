@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seatloom.functions.columns import all_present, quoted
 from seatloom.operators.dependencies import Dependency, closure, examine, implied_keys, minimal_key, stack_projections
 from seatloom.operators.discovery import minimal_dependencies
-from seatloom.operators.relational import lookup, lookup_null_safe, require_columns, union_all
+from seatloom.operators.relational import HotKeys, lookup, lookup_null_safe, require_columns, union_all
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
 from seatloom.task_sizes import small_tasks
@@ -19,6 +19,8 @@ from seatloom.task_sizes import small_tasks
 logger = logging.getLogger(__name__)
 
 REMAINDER = "remainder"
+# Rows are compared in lanes. There are many to a task, but a lane's number takes only two bytes.
+N_LANES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,18 @@ def rejoin(tables: Mapping[str, DataFrame], design: Sequence[Part]) -> DataFrame
     return joined[design[0].name]
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether every row of each table occurs in the other, found with one shuffle."""
+def same_rows(left: DataFrame, right: DataFrame, together: Sequence[str] = ()) -> bool:
+    """Whether every row of each table occurs in the other, found with one shuffle.
+
+    Rows that agree in the columns `together` travel side by side, so that whatever else they have in common is
+    compressed away. The rows of a very frequent value are still spread over all tasks.
+    """
     columns = [quoted(name) for name in left.columns]
     sides = left.select(*columns, F.lit(0).alias("_side")).union(right.select(*columns, F.lit(1)))
+    if together:
+        is_hot = HotKeys(left, together).is_hot(together)
+        lane = F.when(is_hot, F.hash(*columns)).otherwise(F.hash(*map(quoted, together)))
+        sides, columns = sides.withColumn("_lane", F.pmod(lane, N_LANES)).repartition("_lane"), ["_lane", *columns]
     one_sided = sides.groupBy(*columns).agg((F.min("_side") == F.max("_side")).alias("_alone")).where("_alone")
     return one_sided.count() == 0
 

@@ -14,6 +14,7 @@ from seatloom.operators.synthesis import by_holder, confirmed_cover, design_3nf,
 from seatloom.scratch import materialize
 from seatloom.session import map_concurrently, small_frame
 from seatloom.sources.warehouse import Warehouse
+from seatloom.task_sizes import small_tasks
 
 
 @dataclass(frozen=True)
@@ -27,9 +28,12 @@ class StoredDesign:
 
 def store_design(warehouse: Warehouse, wide: DataFrame, design: Sequence[Part]) -> StoredDesign:
     """Create and fill one typed table per part of `design`, then verify the stored tables against `wide`."""
-    tables = warehouse.store_all(project(wide, design))
     columns = dict.fromkeys(quoted(name) for part in design for name in part.columns)
-    return StoredDesign(design, tables, same_rows(wide.select(*columns), rejoin(tables, design)))
+    # The rejoined rows come in the order of the last join, and repeat what that join adds.
+    last_join = [theirs for part in design[1:2] for theirs, _ in part.link]
+    with small_tasks(wide):
+        tables = warehouse.store_all(project(wide, design))
+        return StoredDesign(design, tables, same_rows(wide.select(*columns), rejoin(tables, design), last_join))
 
 
 def store_3nf(warehouse: Warehouse, wide: DataFrame, left_sides: Sequence[Sequence[str]]) -> StoredDesign:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from seatloom.operators import screening
+from seatloom.operators.decomposition import same_rows
 from seatloom.operators.dependencies import Dependency, Finding, examine, verify_implied_keys
 from seatloom.operators.identity import match_travellers
 from seatloom.operators.relational import HotKeys, with_group_figures
@@ -116,3 +117,11 @@ def test_hot_and_rare_keys_get_the_figures_of_their_whole_group(spark, no_broadc
     found = with_group_figures(rows, ["key"], {"lowest": F.min("id"), "size": F.count("*")})
     rare = [(no // 2, no, no - no % 2, 2) for no in range(10_000)]
     assert_rows(found, rare + [(None, no, 10_000, 10_000) for no in range(10_000, 20_000)])
+
+
+def test_rows_that_travel_together_are_still_compared_one_by_one(spark):
+    rows = spark.range(20_000).selectExpr("IF(id < 10000, id DIV 4, NULL) AS key", "id")
+    assert same_rows(rows, rows.union(rows), ["key"])
+    for missing in 5, 15_000:
+        fewer = rows.where(F.col("id") != missing)
+        assert not same_rows(rows, fewer, ["key"]) and not same_rows(fewer, rows, ["key"])

@@ -12,13 +12,19 @@ from seatloom import task_sizes
 from seatloom.operators import decomposition, dependencies, discovery, synthesis
 from seatloom.operators.dependencies import Dependency
 from seatloom.plans.booking_job import book_feed
+from seatloom.plans.restructuring import store_design
 from seatloom.schema import BOOKING_FEED, FLIGHTS, SEATS
 from seatloom.scratch import materialize
 from seatloom.sources.task_files import locate
+from seatloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
 
 N_SPLITS = 20
 DECLARED = [Dependency.of("a -> b"), Dependency.of("b -> c")]
+DESIGN = [
+    decomposition.Part("root", ("a", "b"), ("a",)),
+    decomposition.Part("by_b", ("b", "c"), ("b",), "root", (("b", "b"),)),
+]
 STEPS = {
     "both_reports": lambda rows: dependencies.validate_with_normal_forms(rows, ["a"], DECLARED),
     "validate": lambda rows: dependencies.validate(rows, DECLARED),
@@ -27,6 +33,7 @@ STEPS = {
     "keys": lambda rows: dependencies.verify_implied_keys(rows, DECLARED),
     "splits": lambda rows: decomposition.check_splits(rows, {"b": DECLARED[1]}),
     "forms": lambda rows: dependencies.normal_forms(rows, ["a"], DECLARED),
+    "store": lambda rows: store_design(Warehouse.temporary(rows.sparkSession), rows, DESIGN),
     "discover": lambda rows: discovery.minimal_dependencies(rows, 1),
     "review": lambda rows: synthesis.review_designs(rows, DECLARED, {"whole": [["a", "b", "c"]]}),
 }
