@@ -19,7 +19,7 @@ from seatloom.operators.relational import fits_broadcast, require_columns, sprea
 from seatloom.operators.screening import Screen
 from seatloom.scratch import materialize, observing
 from seatloom.session import small_frame
-from seatloom.task_sizes import small_tasks
+from seatloom.task_sizes import small_tasks, tasks_needed
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,8 @@ def stack_projections(
         f"concat({', '.join(f'get(cells, {alias}_{at})' for at in range(width))}) AS {alias}"
         for alias, width in widths.items()
     )
-    cells = as_delimited_text(spread(rows), null_is_value).selectExpr("array(*, '') AS cells")
+    rows = spread(rows, tasks_needed(rows, copies=len(projections)))
+    cells = as_delimited_text(rows, null_is_value).selectExpr("array(*, '') AS cells")
     return cells.selectExpr("cells", f"inline(array({plan}))").selectExpr("no", *texts)
 
 

@@ -101,3 +101,8 @@ def test_more_dependencies_are_tested_by_more_tasks(spark, rows):
     tracker = context.statusTracker()
     stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 3 * N_SPLITS
+
+
+def test_a_table_in_few_files_is_not_held_to_one_task_per_core(rows):
+    stacked = dependencies.stack_dependencies(dependencies.as_relation(rows), DECLARED)
+    assert stacked.selectExpr("spark_partition_id()").distinct().count() >= N_SPLITS
