@@ -114,13 +114,6 @@ def key_of(seen: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def seen_by(keys: np.ndarray) -> np.ndarray:
-    """The inverse of `key_of`."""
-    inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-    seen = keys.view(np.uint64) * inverse
-    return (seen ^ seen >> 32) * inverse
-
-
 def context_keys(history: np.ndarray) -> list[np.ndarray]:
     """For each of the CONTEXTS, the key of its context in each of some `histories`."""
     return [key_of(in_reach(history, number)) for number in range(len(CONTEXTS))]

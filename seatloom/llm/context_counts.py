@@ -1,32 +1,37 @@
 """Exact counts of what follows each context, and tables of the predictions that they give.
 
+Only the widest context of each byte is counted in the texts, and those that end in the same four bytes are kept
+together. The counts of any context that sees these four bytes then follow from one block. The other contexts are
+narrow: each sees at most two bytes besides a space or an end, so the alphabet bounds their number, not the corpus.
+
 A context's `predictions` are one byte per node, up to the highest node that it has seen, and then a zero that stands
 for all higher ones. Zero means even odds and no evidence.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seatloom.llm.batches import byte_strings, lists_of, pick, text_slices, utf8_bytes
-from seatloom.llm.bit_contexts import CONTEXTS, ByteCode, byte_stream, in_reach, key_of
+from seatloom.llm.batches import byte_strings, pick, text_slices, utf8_bytes
+from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_stream, in_reach, key_of
+from seatloom.llm.count_blocks import FAMILY_SHIFT, CountBlocks, Counts, sum_counts, summed
 from seatloom.llm.mixer import predictions_from
-from seatloom.llm.repeats import REPEAT_BYTES, distinct, find_repeats, in_pieces
+from seatloom.llm.repeats import REPEAT_BYTES, find_repeats
+from seatloom.operators.relational import spread
 from seatloom.session import shuffle_partitions
 
 # What a context takes in a table besides its predictions: its key, its offset and up to two buckets.
 ENTRY_BYTES = 20
-# A task sends off its counts when it holds this many different ones.
-_COUNTS_PER_FLUSH = 1 << 20
-_COUNTS_PER_SUM = 1 << 19
 _TEXT_BYTES_PER_SHARD = 1 << 21
 _COUNT_COLUMNS = ("context", "pair", "n")
-
-type _Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A one in each byte that is out of a narrow context's reach: the oldest of the last four, and all before it.
+_BEYOND_NARROW = int.from_bytes([1] * (FAMILY_SHIFT // 8 + 1))
 
 
 @dataclass(frozen=True)
@@ -69,52 +74,47 @@ class ContextTable:
         return pick(self.cells, places)
 
 
-class _Tally:
-    """Counts by a 64-bit key and a pair, which are summed whenever enough new ones have come in."""
+@dataclass(frozen=True)
+class ContextCounts:
+    """How often each pair follows the `widest` contexts and the `narrow` ones, keyed by what is `in_reach` of them."""
+
+    widest: CountBlocks
+    narrow: CountBlocks
+
+    def of_pairs(self) -> np.ndarray:
+        """The counts of all N_PAIRS byte pairs."""
+        found = dict(self.widest.map(_count_pairs, "pair long, n long").groupBy("pair").sum("n").collect())
+        return np.array([found.get(pair, 0) for pair in range(N_PAIRS)])
+
+    def predictions(self, code: ByteCode) -> DataFrame:
+        """One row per `context` of every width: its key, its `n` uses and its `predictions`."""
 
-    def __init__(self):
-        self._parts, self.n_summed = [], 0
+        def of_narrow(blocks: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
+            return (_predictions(as_table(counts), code) for counts in blocks if len(counts[0]))
 
-    def add(self, keys: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
-        self._parts.append((keys, pairs, times))
-        if sum(len(keys) for keys, _, _ in self._parts) - self.n_summed >= _COUNTS_PER_SUM:
-            self._parts = self.drain()
-            self.n_summed = len(self._parts[0][0])
+        def of_wide(blocks: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
+            return of_narrow(_implied(block, narrow=False) for block in blocks)
 
-    def drain(self) -> list[_Counts]:
-        """Hand over the sums, if there are any, and start afresh."""
-        columns, self._parts, self.n_summed = [np.hstack(column) for column in zip(*self._parts)], [], 0
-        return [_summed(*columns)] if columns else []
+        schema = "context long, n long, predictions binary"
+        return self.widest.map(of_wide, schema).union(self.narrow.map(of_narrow, schema))
 
 
-def count_contexts(texts: DataFrame, code: ByteCode, n_bytes: int) -> DataFrame:
-    """One row per `context` in `texts` of `n_bytes`: its `n` uses, its `predictions`, and the `following` pairs."""
+def count_contexts(texts: DataFrame) -> ContextCounts:
+    """Count every byte of every `text`."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(shuffle_partitions(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_SHARD)
+    widest = sum_counts(spread(texts.select("text")), _count_texts, n_shards)
+    return ContextCounts(widest, widest.recounted(partial(_implied, narrow=True)))
 
-    def flush(tally: _Tally) -> Iterator[pa.RecordBatch]:
-        for history, pairs, times in tally.drain():
-            for number in range(len(CONTEXTS)):
-                keys = np.hstack([key_of(in_reach(piece, number)) for piece in in_pieces(history)])
-                yield _by_shard(*_summed(keys, pairs, times), n_shards)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only the widest context of each byte is tallied. The counts of the others follow from the sums.
-        tally = _Tally()
-        for piece in (piece for batch in batches for piece in text_slices(batch["text"], REPEAT_BYTES)):
-            tally.add(*_count_texts(piece))
-            if tally.n_summed >= _COUNTS_PER_FLUSH:
-                yield from flush(tally)
-        yield from flush(tally)
+def is_narrow(seen: np.ndarray, number: int) -> np.ndarray:
+    """By what is `in_reach` of the context with this `number`: whether its uses may lie in several blocks."""
+    return seen & 0xFF * _BEYOND_NARROW == (0xFF - number) * _BEYOND_NARROW
 
-    def predict(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
-        for batch in batches:
-            tally.add(*(batch[name].flatten().to_numpy() for name in _COUNT_COLUMNS))
-        yield from (_predictions(pa.table(list(sums), _COUNT_COLUMNS), code) for sums in tally.drain())
 
-    partial = texts.mapInArrow(count, "shard long, context array<long>, pair array<int>, n array<long>")
-    schema = "context long, n long, predictions binary, following array<struct<pair: int, n: long>>"
-    return partial.groupBy("shard").applyInArrow(predict, schema)
+def as_table(counts: Counts) -> pa.Table:
+    """`counts` as the columns `context`, `pair` and `n`."""
+    return pa.table(list(counts), _COUNT_COLUMNS)
 
 
 def held_out_predictions(counts: pa.Table, code: ByteCode, keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -126,23 +126,30 @@ def held_out_predictions(counts: pa.Table, code: ByteCode, keys: np.ndarray, pai
     return np.stack([predictions_from(tallies[np.searchsorted(cells, row)] - own) for row in wanted])
 
 
-def _count_texts(texts: pa.Array) -> _Counts:
+def _count_texts(batch: pa.RecordBatch) -> Iterator[Counts]:
+    return map(_count_widest, text_slices(batch["text"], REPEAT_BYTES))
+
+
+def _count_widest(texts: pa.Array) -> Counts:
     repeats = find_repeats(byte_stream(texts)[0])
     occurs = (times := repeats.times()) > 0
-    return repeats.histories[occurs], repeats.pairs()[occurs], times[occurs]
+    return repeats.histories[occurs], repeats.pairs()[occurs].astype(np.uint16), times[occurs]
 
 
-def _summed(keys: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> _Counts:
-    kinds, chosen = distinct(keys, pairs)
-    return pick(keys, chosen), pick(pairs, chosen), np.bincount(kinds, times).astype(np.int64)
+def _count_pairs(blocks: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(N_PAIRS, np.int64)
+    for _, pairs, times in blocks:
+        np.add.at(counts, pairs, times)
+    yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _by_shard(keys: np.ndarray, pairs: np.ndarray, times: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """One row of lists per range of keys. Sorted, the repeats of a key compress well."""
-    order = np.argsort(keys)
-    columns = [pick(column, order) for column in (keys, pairs, times)]
-    shards, sizes = np.unique(((columns[0] >> 32) + (1 << 31)) * n_shards >> 32, return_counts=True)
-    return pa.record_batch([shards, *(lists_of(column, sizes) for column in columns)], ["shard", *_COUNT_COLUMNS])
+def _implied(widest: Counts, narrow: bool) -> Counts:
+    """What a block of the `widest` counts adds to the `narrow` contexts, or else to the others."""
+    (history, pairs, times), parts = widest, []
+    for number in range(len(CONTEXTS)):
+        chosen = is_narrow(seen := in_reach(history, number), number) == narrow
+        parts.append(summed(seen[chosen], pairs[chosen], times[chosen])[0])
+    return tuple(map(np.hstack, zip(*parts)))
 
 
 def _node_tallies(counts: pa.Table, code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -155,18 +162,16 @@ def _node_tallies(counts: pa.Table, code: ByteCode) -> tuple[np.ndarray, np.ndar
 
 
 def _predictions(counts: pa.Table, code: ByteCode) -> pa.RecordBatch:
-    keys, rows, seen, tallies = _node_tallies(counts, code)
-    widths = np.zeros(len(keys), np.int64)
+    contexts, rows, seen, tallies = _node_tallies(counts, code)
+    widths = np.zeros(len(contexts), np.int64)
     np.maximum.at(widths, seen >> 8, (seen & 255) + 2)
     offsets = np.append(0, np.cumsum(widths))
     cells = np.zeros(offsets[-1], np.int8)
     cells[offsets[seen >> 8] + (seen & 255)] = predictions_from(tallies)
-    following = counts.select(["pair", "n"]).take(np.argsort(rows)).to_struct_array().combine_chunks()
     return pa.record_batch(
         {
-            "context": keys,
+            "context": key_of(contexts),
             "n": np.bincount(rows, counts["n"].to_numpy()).astype(np.int64),
             "predictions": byte_strings(cells, offsets).cast(pa.binary()),
-            "following": lists_of(following, np.bincount(rows)),
         }
     )

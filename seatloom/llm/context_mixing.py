@@ -5,7 +5,7 @@ its own, so the model grows with the corpus. Scoring broadcasts the most frequen
 others that it needs, and mixes their predictions online from the first byte of the text to its last.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.llm.batches import byte_lengths, lists_of, ranges_from, runs_of, text_slices
-from seatloom.llm.bit_contexts import CONTEXTS, N_PAIRS, ByteCode, byte_pairs, byte_stream, context_keys, key_of
+from seatloom.llm.batches import byte_lengths, lists_of, pick, ranges_from, runs_of, text_slices
+from seatloom.llm.bit_contexts import CONTEXTS, HISTORY, ByteCode, byte_stream, context_keys, in_reach, key_of
 from seatloom.llm.context_counts import ENTRY_BYTES, ContextTable, count_contexts
 from seatloom.llm.mixer import Mixer, pack_decisions
 from seatloom.llm.mixer_fit import fit_mixer
-from seatloom.llm.repeats import REPEAT_BYTES, find_repeats, in_pieces
-from seatloom.operators.relational import spread
+from seatloom.llm.repeats import REPEAT_BYTES, Repeats, Words, distinct, find_repeats, find_words, in_pieces, repeats_of
 from seatloom.scratch import materialize
 
 # The broadcast contexts take at most 2 ** TABLE_BITS bytes. No score depends on it.
@@ -28,6 +27,9 @@ TABLE_BITS = 26
 # At most about so many bytes and texts are mixed side by side. With more texts, a step outgrows the processor's cache.
 _MIXED_BYTES = 1 << 20
 _MIXED_TEXTS = 48
+_LAST = len(CONTEXTS) - 1
+# How far the contexts before the last look back.
+_NEAR_BYTES = max(order for order, _ in CONTEXTS[:_LAST])
 
 
 @dataclass(frozen=True)
@@ -39,27 +41,36 @@ class ContextMixingModel:
     rare: DataFrame
     mixer: Mixer
 
-    def with_cost(self, documents: DataFrame) -> DataFrame:
+    def with_cost(
+        self, documents: DataFrame, read: Callable[[Words], dict] = lambda words: {}, fields: tuple[str, ...] = ()
+    ) -> DataFrame:
         """Add `cost`, a struct of the `bits` that the `text` costs and its `n_bytes`, as `byte_stream` spells it.
 
         Null is the empty text, which costs its END. A text's cost does not depend on which texts it is scored with.
+        Another model can `read` the same words: its columns, declared in `fields`, are added to the struct.
         """
         scorer = _Scorer(self.code, self.common, self.mixer)
 
+        def costs_of(texts: pa.Array, rare: ContextTable) -> pa.StructArray:
+            words = find_words(byte_stream(texts)[0])
+            others, repeats, n_bytes = read(words), repeats_of(words), words.n_bytes()
+            del words
+            own = {"bits": scorer.bits_of(repeats, n_bytes, rare), "n_bytes": n_bytes}
+            return pa.record_batch(own | others).to_struct_array()
+
         def costs(texts: pa.Array, rare: pa.Array) -> pa.Array:
             found = []
             for piece in text_slices(texts, REPEAT_BYTES):
                 table, rare = ContextTable.of(*rare[: len(piece)].flatten().flatten()), rare[len(piece) :]
                 # Texts advance side by side, so those of like length belong together.
                 order = np.argsort(byte_lengths(piece))
-                found.append(scorer.cost_of(*byte_stream(piece.take(order)), table)[:, np.argsort(order)])
-            bits, n_bytes = np.hstack(found)
-            return pa.StructArray.from_arrays([bits, n_bytes.astype(np.int64)], ["bits", "n_bytes"])
+                found.append(costs_of(piece.take(order), table).take(np.argsort(order)))
+            return pa.concat_arrays(found)
 
         def lacking(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([scorer.lacking(piece) for piece in text_slices(texts, REPEAT_BYTES)])
 
-        cost = F.arrow_udf(costs, "bits double, n_bytes long")
+        cost = F.arrow_udf(costs, ", ".join(["bits double", "n_bytes long", *fields]))
         # Rows whose hashes agree merely receive each other's contexts as well.
         keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
         wanted = keyed.select("_row", F.arrow_udf(lacking, "array<long>")("text").alias("contexts"))
@@ -87,25 +98,47 @@ class _Scorer:
         n_lacking = np.bincount(kinds[lacking // len(CONTEXTS)], minlength=len(repeats.histories))
         return lists_of(*next(repeats.spell(keys[lacking], n_lacking, [slice(0, len(texts))])))
 
-    def cost_of(self, stream: np.ndarray, n_bytes: np.ndarray, rare: ContextTable) -> np.ndarray:
-        repeats, groups = find_repeats(stream), runs_of(np.maximum(n_bytes, _MIXED_BYTES // _MIXED_TEXTS), _MIXED_BYTES)
-        pieces = (self._predict(*own, rare) for own in zip(in_pieces(repeats.histories), in_pieces(repeats.pairs())))
-        spelt = repeats.spell(*map(np.hstack, zip(*pieces)), groups)
-        return np.stack([np.hstack([self.mixer.code_lengths(*texts) for texts in spelt]), n_bytes])
+    def bits_of(self, repeats: Repeats, n_bytes: np.ndarray, rare: ContextTable) -> np.ndarray:
+        groups = runs_of(np.maximum(n_bytes, _MIXED_BYTES // _MIXED_TEXTS), _MIXED_BYTES)
+        spelt = repeats.spell(*self._decisions(repeats.histories, repeats.pairs(), rare), groups)
+        return np.hstack([self.mixer.code_lengths(*texts) for texts in spelt])
+
+    def _decisions(self, history: np.ndarray, pairs: np.ndarray, rare: ContextTable) -> tuple[np.ndarray, np.ndarray]:
+        """The packed decisions of some bytes, and their number per byte.
 
-    def _predict(self, history: np.ndarray, pairs: np.ndarray, rare: ContextTable) -> tuple[np.ndarray, np.ndarray]:
-        """The packed decisions of some bytes, and their number per byte."""
+        Many bytes differ only in what the last context sees, so the others are asked once for all of those.
+        """
+        kinds, chosen = distinct(history >> 8 * (HISTORY - _NEAR_BYTES), pairs)
+        near = np.hstack([self._near(pick(history, own), pick(pairs, own), rare) for own in in_pieces(chosen)])
+        lengths = pick(self.code.lengths.astype(np.int8), pairs)
+        ends, found = np.cumsum(pick(lengths, chosen)), []
+        for own, own_kinds, sizes in zip(*map(in_pieces, (history, kinds, lengths))):
+            sizes = sizes.astype(np.int64)
+            found.append(pick(near, ranges_from(pick(ends, own_kinds) - sizes, sizes)))
+            last = found[-1].view(np.int8)[_LAST :: len(CONTEXTS)]
+            (last[:],) = self._predict(own, [_LAST], sizes, last.astype(np.uint8), rare)
+        return np.hstack(found), lengths
+
+    def _near(self, history: np.ndarray, pairs: np.ndarray, rare: ContextTable) -> np.ndarray:
+        """Packed decisions that still hold their node in place of the last context's prediction."""
         lengths, nodes, outcomes = self.code.decisions(pairs)
+        predictions = self._predict(history, range(_LAST), lengths, nodes, rare)
+        return pack_decisions([*predictions, nodes.view(np.int8)], outcomes)
+
+    def _predict(
+        self, history: np.ndarray, numbers: Iterable[int], lengths: np.ndarray, nodes: np.ndarray, rare: ContextTable
+    ) -> list[np.ndarray]:
+        """What the contexts with these `numbers` predict for `nodes`, of which each byte has its entry of `lengths`."""
         owners, starts = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
         common, predictions = self.common.value, []
-        for keys in context_keys(history):
-            rows, lacking = common.find(keys)
+        for number in numbers:
+            rows, lacking = common.find(keys := key_of(in_reach(history, number)))
             predictions.append(found := common.predict(rows, owners, nodes))
             if len(lacking):
                 rare_owners = np.repeat(np.arange(len(lacking)), lengths[lacking])
                 places = ranges_from(starts[lacking], lengths[lacking])
                 found[places] = rare.predict(rare.find(keys[lacking])[0], rare_owners, nodes[places])
-        return pack_decisions(predictions, outcomes), lengths.astype(np.int8)
+        return predictions
 
 
 def train_context_mixing(documents: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixingModel:
@@ -114,11 +147,10 @@ def train_context_mixing(documents: DataFrame, table_bits: int = TABLE_BITS) ->
     The most frequent contexts are broadcast, in at most 2 ** `table_bits` bytes. The others stay in a Spark table, as
     do all that were seen only once. The mixer is a logistic classifier of 41 numbers, fitted to every byte.
     """
-    spark, texts = documents.sparkSession, spread(documents.select("text"))
-    pair_counts = dict(texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").sum("n").collect())
-    code = ByteCode.from_counts(np.array([pair_counts.get(pair, 0) for pair in range(N_PAIRS)]))
-    contexts = materialize(count_contexts(texts, code, sum(pair_counts.values())))
-    mixer = fit_mixer(contexts, code)
+    spark, counts = documents.sparkSession, count_contexts(documents)
+    code = ByteCode.from_counts(counts.of_pairs())
+    contexts = materialize(counts.predictions(code))
+    mixer = fit_mixer(counts, code)
 
     # Contexts are graded by their uses, and whole grades are broadcast from the top.
     size = F.octet_length("predictions") + ENTRY_BYTES
@@ -131,10 +163,3 @@ def train_context_mixing(documents: DataFrame, table_bits: int = TABLE_BITS) ->
     common, rare = (graded.where(chosen).select("context", "predictions") for chosen in (is_common, ~is_common))
     table = ContextTable.of(*(column.combine_chunks() for column in common.toArrow().columns))
     return ContextMixingModel(code, spark.sparkContext.broadcast(table), rare, mixer)
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(N_PAIRS, np.int64)
-    for piece in (piece for batch in batches for piece in text_slices(batch["text"], _MIXED_BYTES)):
-        counts += np.bincount(byte_pairs(byte_stream(piece)[0]), minlength=N_PAIRS)
-    yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})

@@ -10,82 +10,72 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from seatloom.llm.batches import byte_strings, runs_of, utf8_bytes
-from seatloom.llm.bit_contexts import CONTEXTS, HISTORY, ByteCode, in_reach, seen_by
-from seatloom.llm.context_counts import held_out_predictions
+from seatloom.llm.batches import byte_strings, pick, ranges_from
+from seatloom.llm.bit_contexts import CONTEXTS, ByteCode, in_reach, key_of
+from seatloom.llm.context_counts import ContextCounts, ContextTable, as_table, held_out_predictions, is_narrow
+from seatloom.llm.count_blocks import FAMILY_SHIFT, CountBlocks, Counts, summed
 from seatloom.llm.mixer import Mixer, Sums, pack_decisions, unpack_decisions
-from seatloom.operators.relational import HotKeys, lookup
-from seatloom.scratch import materialize
 
-# Of CONTEXTS, the first two are never the widest. Which of the last two is depends on where the word began.
-_SHORT, _STEM, _ACROSS, _WORD = range(len(CONTEXTS))
-_NARROWER = ("short", "stem", "rival")
-_COUNTS_PER_PIECE = 1 << 15
 
-
-def fit_mixer(contexts: DataFrame, code: ByteCode) -> Mixer:
+def fit_mixer(counts: ContextCounts, code: ByteCode) -> Mixer:
     """The mixer for all bytes that `count_contexts` has counted."""
-    decisions = materialize(held_out_decisions(contexts, code))
+    decisions = held_out_decisions(counts, code)
 
     def total(sums: Sums) -> np.ndarray:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = sum(sums(*unpack_decisions(own["decision"].to_numpy()), own["n"].to_numpy()) for own in batches)
+        def add_up(blocks: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
+            found = sum(sums(*unpack_decisions(_decisions_of(keys)), times) for keys, _, times in blocks)
             if np.ndim(found):
                 yield pa.record_batch({"sums": [found.ravel()]})
 
-        return np.sum([row.sums for row in decisions.mapInArrow(add_up, "sums array<double>").collect()], axis=0)
-
-    return Mixer() if decisions.isEmpty() else Mixer.fitted_by(total)
-
-
-def held_out_decisions(contexts: DataFrame, code: ByteCode) -> DataFrame:
-    """Each distinct packed `decision` of the counted bytes, and the number `n` of times that it was made."""
-    schema = "number byte, is_widest boolean, pair int, n long, own binary, short long, stem long, rival long"
-    uses = materialize(contexts.select("context", "following").mapInArrow(partial(_uses, code), schema))
-    widest = uses.where("is_widest").drop("is_widest")
-    hot_keys = HotKeys(widest, *([name, "pair"] for name in _NARROWER))
-    for number, name in enumerate(_NARROWER):
-        narrower = uses.where(~F.col("is_widest") & (F.least("number", F.lit(_ACROSS)) == number))
-        narrower = narrower.select(name, "pair", F.col("own").alias(f"by_{name}"))
-        widest = lookup(widest, materialize(narrower), [name, "pair"], keys_from=hot_keys).drop(name)
-    decisions = widest.mapInArrow(partial(_decisions, code), "decision int, n long")
-    return decisions.groupBy("decision").agg(F.sum("n").alias("n"))
-
-
-def _uses(code: ByteCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per context and following pair, with its `own` held-out predictions and what narrower contexts see."""
-    for batch in batches:
-        sizes = batch["following"].value_lengths().to_numpy()
-        for run in runs_of(sizes, _COUNTS_PER_PIECE):
-            keys = batch["context"].to_numpy()[run].repeat(sizes[run])
-            pairs, times = (column.to_numpy() for column in batch["following"][run].flatten().flatten())
-            (own,) = held_out_predictions(pa.table({"context": keys, "pair": pairs, "n": times}), code, [keys], pairs)
-            own = byte_strings(own, np.append(0, np.cumsum(code.lengths[pairs]))).cast(pa.binary())
-            number, is_widest, narrower = _kin(seen_by(keys))
-            columns = {"number": number, "is_widest": is_widest, "pair": pairs, "n": times, "own": own}
-            yield pa.record_batch(columns | {name: seen.view(np.int64) for name, seen in zip(_NARROWER, narrower)})
-
-
-def _kin(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """By what some contexts see: their numbers, whether each is the widest of its bytes, and what _NARROWER see."""
-    number = np.minimum(0xFF - (seen & 0xFF), _WORD).astype(np.int8)
-    across, word = in_reach(seen, _ACROSS), in_reach(seen, _WORD)
-    word_is_short = (in_reach(word, _ACROSS).view(np.uint8).reshape(-1, HISTORY) == 0xFF - _WORD).any(axis=1)
-    is_widest = number == np.where(word_is_short, _ACROSS, _WORD)
-    return number, is_widest, [in_reach(seen, _SHORT), in_reach(seen, _STEM), np.where(word_is_short, word, across)]
-
-
-def _decisions(code: ByteCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths, _, outcomes = code.decisions(batch["pair"].to_numpy())
-        columns = (batch[name] for name in ("own", "by_short", "by_stem", "by_rival"))
-        own, short, stem, rival = (utf8_bytes(column)[0].view(np.int8) for column in columns)
-        is_word = (batch["number"].to_numpy() == _WORD).repeat(lengths)
-        # No gate asks whether the stem is trusted, so decisions that differ only in that are merged.
-        predictions = [short, stem & -2, np.where(is_word, rival, own), np.where(is_word, own, rival)]
-        decisions, kinds = np.unique(pack_decisions(predictions, outcomes), return_inverse=True)
-        times = np.bincount(kinds, batch["n"].to_numpy().repeat(lengths)).astype(np.int64)
-        yield pa.record_batch({"decision": decisions, "n": times})
+        return np.sum([row.sums for row in decisions.map(add_up, "sums array<double>").collect()], axis=0)
+
+    return Mixer() if decisions.rows.isEmpty() else Mixer.fitted_by(total)
+
+
+def held_out_decisions(counts: ContextCounts, code: ByteCode) -> CountBlocks:
+    """How many times each distinct packed decision of the counted bytes was made. Each is a family of its own."""
+    narrow = counts.narrow.map(partial(_narrow_predictions, code), "key long, predictions binary").toArrow()
+    table = ContextTable.of(*(column.combine_chunks() for column in narrow.columns))
+    shared = counts.narrow.rows.sparkSession.sparkContext.broadcast(table)
+    return counts.widest.recounted(lambda block: _decisions(code, shared.value, *block))
+
+
+def _decisions_of(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.int64) >> FAMILY_SHIFT
+
+
+def _narrow_keys(seen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """A key for each narrow context with a pair. The pair is put among the bytes that are out of reach."""
+    return key_of(seen ^ pairs)
+
+
+def _own_predictions(code: ByteCode, counts: Counts) -> np.ndarray:
+    """The held-out predictions for the decisions of each of `counts` in turn, which must be all of their contexts'."""
+    return held_out_predictions(as_table(counts), code, [counts[0]], counts[1])[0]
+
+
+def _narrow_predictions(code: ByteCode, blocks: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
+    for seen, pairs, times in blocks:
+        own = byte_strings(_own_predictions(code, (seen, pairs, times)), np.append(0, np.cumsum(code.lengths[pairs])))
+        yield pa.record_batch({"key": _narrow_keys(seen, pairs), "predictions": own.cast(pa.binary())})
+
+
+def _predicted(code: ByteCode, narrow: ContextTable, block: Counts, number: int) -> np.ndarray:
+    """What the context with this `number` predicts for each decision in a `block` of the widest counts."""
+    sums, kinds = summed(in_reach(block[0], number), *block[1:])
+    (seen, pairs, _), elsewhere = sums, is_narrow(sums[0], number)
+    lengths = pick(code.lengths, pairs)
+    rows, _ = narrow.find(_narrow_keys(seen[elsewhere], pairs[elsewhere]))
+    cells, is_sent = np.empty(lengths.sum(), np.int8), elsewhere.repeat(lengths)
+    cells[is_sent] = pick(narrow.cells, ranges_from(pick(narrow.offsets, rows), lengths[elsewhere]))
+    cells[~is_sent] = _own_predictions(code, tuple(column[~elsewhere] for column in sums))
+    return pick(cells, ranges_from(pick(np.cumsum(lengths) - lengths, kinds), pick(lengths, kinds)))
+
+
+def _decisions(code: ByteCode, narrow: ContextTable, widest: np.ndarray, pairs: np.ndarray, n: np.ndarray) -> Counts:
+    lengths, _, outcomes = code.decisions(pairs)
+    short, stem, *gated = (_predicted(code, narrow, (widest, pairs, n), number) for number in range(len(CONTEXTS)))
+    # No gate asks whether the stem is trusted, so decisions that differ only in that are merged.
+    decisions = pack_decisions([short, stem & -2, *gated], outcomes)
+    return decisions.astype(np.uint64) << FAMILY_SHIFT, np.zeros(len(decisions), np.uint16), n.repeat(lengths)

@@ -5,12 +5,11 @@ tail, follow from the word alone. Only the bytes of distinct seams and tails are
 out for their kinds is then copied to the seams and tails, and from there to the texts, as whole byte strings.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from seatloom.llm.batches import byte_strings, pick, ranges_from, utf8_bytes
 from seatloom.llm.bit_contexts import CONTEXTS, END, HISTORY, MULTIPLIER, SPACE, histories, in_reach
@@ -24,6 +23,8 @@ _WIDEST_IN_WORD = CONTEXTS.index(max(context for context in CONTEXTS if context[
 _WIDEST_CROSSING = CONTEXTS.index(max(context for context in CONTEXTS if not context[1]))
 _REACH = CONTEXTS[_WIDEST_CROSSING][0]
 _SEAM_BYTES = _REACH - 1
+# Longer words seldom repeat, so each is worked on by itself.
+_COMPARED_BYTES = 64
 _BYTE_VALUES = np.array([256**place for place in range(HISTORY)], np.uint64)
 
 
@@ -40,8 +41,9 @@ class Runs:
         if not is_filled.all():
             filled = np.flatnonzero(pick(is_filled, parts))
             parts, bounds = pick(parts, filled), np.searchsorted(filled, bounds)
+        take = _taker(values)
         for own in (bounds[runs.start : runs.stop + 1] for runs in groups):
-            data, offsets = utf8_bytes(pc.take(values, parts[own[0] : own[-1]], boundscheck=False))
+            data, offsets = utf8_bytes(take(parts[own[0] : own[-1]]))
             yield data, pick(offsets, own - own[0])
 
 
@@ -74,13 +76,43 @@ class Repeats:
         return ((data.view(item), np.diff(offsets) // item.itemsize) for data, offsets in of_texts)
 
 
-def find_repeats(stream: np.ndarray) -> Repeats:
-    """The repeats in a `byte_stream` of one text or more."""
-    body, before = stream[HISTORY:], stream[HISTORY - 1 :]
+@dataclass(frozen=True)
+class Words:
+    """The words of a `byte_stream`, each with the byte after it, between `offsets`. Those at `firsts` bound texts.
+
+    Only equal words share one of `numbers`. For each number, `starts` and `lengths` give one word that has it.
+    """
+
+    stream: np.ndarray
+    offsets: np.ndarray
+    firsts: np.ndarray
+    numbers: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def n_bytes(self) -> np.ndarray:
+        """How many bytes of the stream each text has."""
+        return np.diff(pick(self.offsets, self.firsts))
+
+
+def find_words(stream: np.ndarray) -> Words:
+    """The words in a `byte_stream` of one text or more."""
+    before = stream[HISTORY - 1 :]
     offsets = np.flatnonzero((before == SPACE) | (before == END))
     firsts = np.flatnonzero(pick(before, offsets) == END)
-    seams, seam_sizes, seam_kinds, seam_places = _seams(stream, offsets)
-    tails, tail_sizes, tail_kinds, tail_places = _tails(stream, *_distinct_words(body, offsets, firsts[:-1]))
+    return Words(stream, offsets, firsts, *_distinct_words(stream, offsets, firsts[:-1]))
+
+
+def find_repeats(stream: np.ndarray) -> Repeats:
+    """The repeats in a `byte_stream` of one text or more."""
+    return repeats_of(find_words(stream))
+
+
+def repeats_of(words: Words) -> Repeats:
+    """`find_repeats` for a stream whose words are already found."""
+    stream, body, firsts = words.stream, words.stream[HISTORY:], words.firsts
+    seams, seam_sizes, seam_kinds, seam_places = _seams(stream, words.offsets)
+    tails, tail_sizes, tail_kinds, tail_places = _tails(stream, words.numbers, words.starts, words.lengths)
 
     sides = (seam_places, _WIDEST_CROSSING), (tail_places, _WIDEST_IN_WORD)
     seen = [in_reach(histories(stream)[own], widest) for places, widest in sides for own in in_pieces(places)]
@@ -119,6 +151,15 @@ def distinct(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pick(kinds, holders), chosen
 
 
+def _taker(values: pa.Array) -> Callable[[np.ndarray], pa.Array]:
+    """`values.take`, but by views where Arrow can address the bytes so. Views are faster to take and then to copy."""
+    if values.nbytes >= 1 << 31:
+        return values.take
+    _, heads, *data = values.cast(pa.binary_view()).buffers()
+    views, data = np.frombuffer(heads, "V16", len(values)), [own for own in data if own is not None]
+    return lambda at: pa.Array.from_buffers(pa.binary_view(), len(at), [None, pa.py_buffer(pick(views, at)), *data])
+
+
 def _seams(stream: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The seam of each word between `offsets`, the size of each seam, the kinds of their bytes and a place per kind."""
     starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), _SEAM_BYTES).astype(np.uint8)
@@ -131,18 +172,36 @@ def _seams(stream: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return seams, sizes, kinds, pick(places, chosen)
 
 
-def _distinct_words(body: np.ndarray, offsets: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct_words(stream: np.ndarray, offsets: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
     """A number for each word between `offsets`, and the place and length of one word of each number.
 
-    The `firsts` of texts follow an end and no space, so they get numbers of their own.
+    Only equal words share a number. They are compared eight bytes at a time, which is faster than hashing strings.
+    The `firsts` of texts follow an end and no space, so they share numbers only with one another.
     """
-    encoded = byte_strings(body, offsets).dictionary_encode()
-    words, chosen = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int32)
-    chosen[words[firsts]], words[firsts] = firsts, len(chosen) + np.arange(len(firsts))
-    chosen = np.append(chosen, firsts.astype(np.int32))
-    chosen[words] = np.arange(len(words), dtype=np.int32)
-    starts = pick(offsets, chosen)
-    return words, starts, pick(offsets[1:], chosen) - starts
+    eight, starts, lengths = _eight_bytes(stream, "<u8")[HISTORY:], offsets[:-1], np.diff(offsets)
+
+    def refined(numbers: np.ndarray, places: np.ndarray, n_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A size of nine tells a word that goes on from one that ends here.
+        sizes, keys = np.minimum(n_left, 9).astype(np.uint8), eight[places]
+        keys <<= 8 * (8 - sizes + (sizes > 8))
+        return distinct(keys, numbers << 4 | sizes)
+
+    is_first = np.zeros(len(starts), np.uint8)
+    is_first[firsts] = 1
+    words, chosen = refined(is_first, starts, lengths)
+    words, longer, done = words.astype(np.int64), np.flatnonzero(lengths > 8), 8
+    while len(longer):
+        n_left = pick(lengths, longer) - done
+        if done < _COMPARED_BYTES:
+            kinds, holders = refined(pick(words, longer), pick(starts, longer) + done, n_left)
+        else:
+            kinds = holders = np.arange(len(longer))
+            n_left[:] = 0
+        words[longer] = np.add(kinds, len(chosen), dtype=np.int64)
+        chosen, longer, done = np.append(chosen, pick(longer, holders)), longer[n_left > 8], done + 8
+    # A number that stands only for the beginning of longer words is left out.
+    is_used = pick(words, chosen) == np.arange(len(chosen))
+    return pick(np.cumsum(is_used) - 1, words), pick(starts, chosen[is_used]), pick(lengths, chosen[is_used])
 
 
 def _tails(stream: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,6 +1,6 @@
 """An exact add-k unigram model with a vocabulary of any size, as a yardstick for stronger models."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatloom.llm.batches import lists_of, split_words, text_slices, utf8_bytes
+from seatloom.llm.batches import (
+    byte_lengths,
+    byte_strings,
+    lists_of,
+    nonempty_parts,
+    pick,
+    ranges_from,
+    runs_of,
+    text_slices,
+    utf8_bytes,
+)
+from seatloom.llm.bit_contexts import HISTORY, byte_stream
+from seatloom.llm.repeats import Words, find_words
 from seatloom.operators.relational import spread
 from seatloom.scratch import materialize
+from seatloom.session import shuffle_partitions
 
 SMOOTHING = 0.1
 # The common words are broadcast and take at most this. The others are joined, and none of them is a hot key.
@@ -19,25 +32,29 @@ _ENTRY_BYTES = 16
 _SLICE_BYTES = 4 << 20
 _SHARDS_PER_PARTITION = 4
 _COUNTS_PER_SUM = 1 << 19
+_TEXTS_PER_SHARD = 1 << 12
 _COUNT_COLUMNS = ("word", "n_train", "n_all")
 # A word's shard follows from the sum of these over its bytes.
 _BYTE_HASHES = np.array([pow(7, byte + 99, 2**31 - 1) for byte in range(256)])
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_PART_SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<string>"
+_COMMON_FIELDS = ("common struct<n_tokens: long, n_known: long, log_counts: double, rare: string>",)
+
+# Adds to some texts a struct `cost`, with the columns that a function reads from their words as the given fields.
+type Scan = Callable[[DataFrame, Callable[[Words], dict], tuple[str, ...]], DataFrame]
 
 
 def unigram_scores(
     documents: DataFrame,
     is_training: Column,
-    beside: Callable[[DataFrame], DataFrame] = lambda texts: texts,
+    beside: Scan | None = None,
     common_word_bytes: int = COMMON_WORD_BYTES,
 ) -> DataFrame:
     """Score each row of `documents` by the token counts of those where `is_training`, a condition on id and text.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and then one end. The result has `doc_id`,
-    the columns that `beside` adds to the texts in the same scan, `n_tokens`, `n_known` (tokens seen in training),
-    `train_tokens` and `base_score`, the log10 probability.
+    `n_tokens`, `n_known` (tokens seen in training), `train_tokens` and `base_score`, the log10 probability. `beside`
+    is the scan of another model, which then finds the words for both. Its `cost` follows `doc_id`.
     """
     texts = spread(documents.select("doc_id", "text"))
     marked = texts.select("text", F.coalesce(is_training, F.lit(False)).alias("trains"))
@@ -50,55 +67,101 @@ def unigram_scores(
     common = vocabulary.where(is_common | (F.col("word") == _END)).select("word", "n_train").toArrow()
     common = documents.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
-    def score_common(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_score_common(piece, common.value) for piece in text_slices(texts, _SLICE_BYTES)])
-
-    scanned = beside(texts).withColumn("common", F.arrow_udf(score_common, _PART_SCHEMA)("text")).drop("text")
-    scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-    n_train = F.col("n_train")
-    rare = (
-        scanned.select("row_id", F.explode("common.rare").alias("word"))
-        .join(vocabulary.where(~is_common), "word")
-        .groupBy("row_id")
-        .agg(F.count_if(n_train > 0).alias("n_known"), F.sum(F.log10(n_train + SMOOTHING)).alias("logs"))
-    )
-    log_counts = F.col("common.log_counts") + F.coalesce("logs", F.lit(0.0))
+    scanned = (beside or _scan)(texts, lambda words: {"common": _score_common(words, common.value)}, _COMMON_FIELDS)
+    scanned = materialize(scanned.select("doc_id", "cost", F.monotonically_increasing_id().alias("row_id")))
+    rare = _score_rare(scanned.select("row_id", "cost.common.rare"), vocabulary.where(~is_common))
+    log_counts = F.col("cost.common.log_counts") + F.coalesce("logs", F.lit(0.0))
     log_total = F.log10(F.lit(train_tokens + SMOOTHING * (n_distinct + 1)))
     return scanned.join(rare, "row_id", "left").select(
-        *scanned.drop("common", "row_id").columns,
-        "common.n_tokens",
-        (F.col("common.n_known") + F.coalesce("n_known", F.lit(0))).alias("n_known"),
+        "doc_id",
+        *([F.col("cost").dropFields("common").alias("cost")] if beside else []),
+        "cost.common.n_tokens",
+        (F.col("cost.common.n_known") + F.coalesce("n_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("common.n_tokens") * log_total).alias("base_score"),
+        (log_counts - F.col("cost.common.n_tokens") * log_total).alias("base_score"),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, followed by the end of each text, and the row of each."""
-    words, rows = split_words(texts.cast(pa.string()))
-    return pa.concat_arrays([words, pa.repeat(_END, len(texts))]), np.append(rows, np.arange(len(texts)))
+def _scan(texts: DataFrame, read: Callable[[Words], dict], fields: tuple[str, ...]) -> DataFrame:
+    def read_all(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.record_batch(read(words)).to_struct_array() for words in _in_slices(texts)])
+
+    return texts.withColumn("cost", F.arrow_udf(read_all, ", ".join(fields))("text"))
+
+
+def _in_slices(texts: pa.Array) -> Iterator[Words]:
+    return (find_words(byte_stream(piece)[0]) for piece in text_slices(texts, _SLICE_BYTES))
+
+
+def _tokens(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Some strings, the place among them of each token of each text in turn, and how many tokens each text has."""
+    sizes = words.lengths - 1
+    letters, bounds = pick(words.stream[HISTORY:], ranges_from(words.starts, sizes)), np.hstack([0, sizes, 0]).cumsum()
+    # The last of the strings is the end. The stream of a text without words already has it as its only word.
+    has_words = words.n_bytes() > 1
+    codes = np.insert(words.numbers, words.firsts[1:][has_words], len(sizes))
+    return byte_strings(letters, bounds).cast(pa.binary()).view(pa.string()), codes, np.diff(words.firsts) + has_words
+
+
+def _by_word(rows: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
+    """`rows`, `_packed` by the shard of their `word`."""
+    data, offsets = utf8_bytes(rows["word"])
+    return _packed(rows, np.diff(np.append(0, np.cumsum(_BYTE_HASHES.take(data))).take(offsets)) % n_shards)
+
+
+def _packed(rows: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+    """`rows` as one row per `shard`, in which words stand between spaces and longs follow one another as bytes."""
+    order = pc.array_sort_indices(shards).to_numpy()
+    rows, shards = rows.take(order), shards[order]
+    bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
+
+    def pack(column: pa.Array) -> pa.Array:
+        if column.type != pa.int64():
+            return pc.binary_join(lists_of(column.cast(pa.string()), np.diff(bounds)), " ")
+        return byte_strings(column.to_numpy(), 8 * bounds).cast(pa.binary())
+
+    return pa.record_batch([shards[bounds[:-1]], *map(pack, rows.columns)], ["shard", *rows.column_names])
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    """The inverse of `_packed`."""
+
+    def unpack(column: pa.Array) -> pa.Array | np.ndarray:
+        if column.type in (pa.string(), pa.large_string()):
+            return pc.split_pattern(column, " ").flatten().cast(pa.string())
+        return utf8_bytes(column)[0].view(np.int64)
+
+    rows = pa.table(rows).drop_columns("shard")
+    return pa.record_batch([unpack(column.combine_chunks()) for column in rows.columns], rows.column_names)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, in batches large enough to be worth packing."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= _SLICE_BYTES:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _vocabulary(texts: DataFrame, n_shards: int) -> DataFrame:
-    """Each `word` with its counts `n_train` and `n_all`. Partial counts are shuffled as one row of lists per shard."""
+    """Each `word` with its counts `n_train` and `n_all`. Partial counts are shuffled as one packed row per shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _count_tokens(batches):
-            data, offsets = utf8_bytes(counts["word"])
-            shards = np.diff(np.append(0, np.cumsum(_BYTE_HASHES.take(data))).take(offsets)) % n_shards
-            counts = counts.take(pc.array_sort_indices(shards))
-            shards, sizes = np.unique(shards, return_counts=True)
-            yield pa.record_batch({"shard": shards} | {name: lists_of(counts[name], sizes) for name in _COUNT_COLUMNS})
+        return (_by_word(counts, n_shards) for counts in _count_tokens(batches))
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            parts.append(pa.table({name: batch[name].flatten() for name in _COUNT_COLUMNS}))
+            parts.append(pa.table(_unpacked(batch)))
             if sum(map(len, parts[1:])) >= _COUNTS_PER_SUM:
                 parts = [_summed(parts)]
         yield from _summed(parts).to_batches()
 
-    partial = texts.mapInArrow(count, "shard long, word array<string>, n_train array<long>, n_all array<long>")
+    partial = texts.mapInArrow(count, "shard long, word string, n_train binary, n_all binary")
     return partial.groupBy("shard").applyInArrow(add_up, "word string, n_train long, n_all long")
 
 
@@ -110,25 +173,60 @@ def _summed(parts: list[pa.Table]) -> pa.Table:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trains = batch["trains"].to_numpy(zero_copy_only=False)
-        for piece in text_slices(batch["text"], _SLICE_BYTES):
-            tokens, rows = _tokens(piece)
-            encoded = tokens.dictionary_encode()
-            codes = encoded.indices.to_numpy()
-            n_train = np.bincount(codes[trains[rows]], minlength=len(encoded.dictionary))
-            yield pa.record_batch({"word": encoded.dictionary, "n_train": n_train, "n_all": np.bincount(codes)})
-            trains = trains[len(piece) :]
-
-
-def _score_common(texts: pa.Array, common: pa.Table) -> pa.StructArray:
-    """Per text, the sums over its common tokens and the list of its other words."""
-    tokens, rows = _tokens(texts)
-    found = pc.index_in(tokens, common["word"]).fill_null(-1).to_numpy()
-    is_rare = found < 0
-    counts, owners = common["n_train"].to_numpy()[found[~is_rare]], rows[~is_rare]
+        for words, codes, n_tokens in map(_tokens, _in_slices(batch["text"])):
+            n_train = np.bincount(codes[trains[: len(n_tokens)].repeat(n_tokens)], minlength=len(words))
+            yield pa.record_batch([words, n_train, np.bincount(codes, minlength=len(words))], _COUNT_COLUMNS)
+            trains = trains[len(n_tokens) :]
+
+
+def _score_common(found: Words, common: pa.Table) -> pa.StructArray:
+    """Per text, the sums over its common tokens, and its other words between spaces."""
+    words, codes, n_tokens = _tokens(found)
+    counts = common["n_train"].take(pc.index_in(words, common["word"])).fill_null(-1).to_numpy()
+    logs = np.where(counts < 0, 0, np.log10(np.maximum(counts, 0) + SMOOTHING))
+    rows = np.arange(n_texts := len(n_tokens)).repeat(n_tokens)
+    rare, unknown = (np.flatnonzero(pick(chosen, codes)) for chosen in (counts < 0, counts <= 0))
     parts = {
-        "n_tokens": np.bincount(rows),
-        "n_known": np.bincount(owners[counts > 0], minlength=len(texts)),
-        "log_counts": np.bincount(owners, np.log10(counts + SMOOTHING)),
-        "rare": lists_of(tokens.filter(is_rare), np.bincount(rows[is_rare], minlength=len(texts))),
+        "n_tokens": n_tokens,
+        "n_known": n_tokens - np.bincount(rows[unknown], minlength=n_texts),
+        "log_counts": np.bincount(rows, pick(logs, codes)),
+        "rare": pc.binary_join(lists_of(words.take(codes[rare]), np.bincount(rows[rare], minlength=n_texts)), " "),
     }
     return pa.record_batch(parts).to_struct_array()
+
+
+def _score_rare(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per `row_id`, the sums over its `rare` words. These go to their counts, and those back, in packed rows."""
+    n_bytes = vocabulary.agg(F.sum(F.col("n_all") * (F.octet_length("word") + _ENTRY_BYTES))).first()[0] or 0
+    # A shard is held in memory, so their number grows with the uses of rare words.
+    n_shards = max(shuffle_partitions(texts.sparkSession), n_bytes // _SLICE_BYTES)
+
+    def uses_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (batch[run] for batch in batches for run in runs_of(byte_lengths(batch["rare"]), _SLICE_BYTES)):
+            words, rows = nonempty_parts(pc.split_pattern(piece["rare"], " "))
+            yield pa.record_batch({"word": words, "row_id": piece["row_id"].take(rows)})
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_by_word(rows, n_shards) for rows in _gathered(batches))
+
+    def look_up(uses: pa.Table, counts: pa.Table) -> pa.Table:
+        uses, counts = _unpacked(uses), _unpacked(counts)
+        n_train = counts["n_train"].take(pc.index_in(uses["word"], counts["word"])).fill_null(0)
+        found = pa.record_batch({"row_id": uses["row_id"], "n_train": n_train})
+        return pa.table(_packed(found, uses["row_id"].to_numpy() // _TEXTS_PER_SHARD))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, sums = key[0].as_py() * _TEXTS_PER_SHARD, np.zeros((3, _TEXTS_PER_SHARD))
+        for found in map(_unpacked, batches):
+            rows, n_train = found["row_id"].to_numpy() - first, found["n_train"].to_numpy()
+            terms = None, n_train > 0, np.log10(n_train + SMOOTHING)
+            sums += [np.bincount(rows, own, _TEXTS_PER_SHARD) for own in terms]
+        _, n_known, logs = sums[:, (rows := np.flatnonzero(sums[0]))]
+        yield pa.record_batch({"row_id": first + rows, "n_known": n_known.astype(np.int64), "logs": logs})
+
+    uses = texts.mapInArrow(lambda batches: send(uses_in(batches)), "shard long, word string, row_id binary")
+    counts = vocabulary.where("n_train > 0").select("word", "n_train")
+    counts = counts.mapInArrow(send, "shard long, word string, n_train binary")
+    both = uses.groupBy("shard").cogroup(counts.groupBy("shard"))
+    found = both.applyInArrow(look_up, "shard long, row_id binary, n_train binary")
+    return found.groupBy("shard").applyInArrow(add_up, "row_id long, n_known long, logs double")
